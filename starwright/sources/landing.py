@@ -21,6 +21,8 @@ LINES_PER_PART = 1_000_000
 
 # Either quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# How Spark spells empty text in a folder name.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _NUMBER_PATTERNS = {"bigint": r"\A\d+\z", "double": r"\A-?\d+(\.\d+)?\z"}
 
 
@@ -114,7 +116,7 @@ def data_lines(scan: DataFrame) -> DataFrame:
 def _folder_value(name: str) -> Column:
     """The value of a ``name=value`` folder in the path: escaped once as a folder name and once as a URI."""
     escaped = F.regexp_extract("file_path", f"/{name}=([^/]+)/", 1)
-    return _unescape(_unescape(F.nullif(escaped, F.lit(""))))
+    return F.replace(_unescape(_unescape(F.nullif(escaped, F.lit("")))), F.lit(_EMPTY_FOLDER_VALUE))
 
 
 def _unescape(text: Column) -> Column:
