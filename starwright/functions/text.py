@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
-# The look-behind tries each run of white space once, which keeps trimming linear in long texts.
-_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+_FIRST_TO_LAST_VISIBLE = r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?"
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
 # A name: Latin letters with or without accents, white space, apostrophes and hyphens.
 _NAME = rf"\A[A-Za-z\u00C0-\u00FF{_SPACE}'-]++\z"
 # Text without a character from U+0300 on is in composed form already.
@@ -18,7 +18,7 @@ _MAY_COMPOSE = r"[^\u0000-\u02FF]"
 
 def trim(text: Column) -> Column:
     """Remove leading and trailing Unicode white space; Spark's own ``trim`` removes only spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
 
 
 def is_trimmed(text: Column) -> Column:
@@ -37,7 +37,8 @@ def title_case(text: Column) -> Column:
     ``initcap`` starts a word only after a space, so one is lent to every uncased character meanwhile.
     """
     spaced = F.regexp_replace(text, f"({_UNCASED})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    unspaced = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(unspaced)
 
 
 def is_name(text: Column) -> Column:

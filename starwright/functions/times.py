@@ -27,13 +27,14 @@ def is_time(text: Column) -> Column:
     return F.isnotnull(parse_time(text))
 
 
-def parse_mixed_time(text: Column) -> Column:
-    """Read ``yyyy-MM-dd`` or ``MM/dd/yyyy``, alone or followed by a space or ``T`` and ``HH:mm:ss``.
+def normalize_time(text: Column) -> Column:
+    """Rewrite a time as ``yyyy-MM-dd HH:mm:ss`` text, or as null if it cannot be read.
 
-    Padding is ignored. Slash dates are always month first, and anything unreadable is null.
+    Accepts ``yyyy-MM-dd`` and ``MM/dd/yyyy``, alone or followed by a space or ``T`` and ``HH:mm:ss``, with any
+    padding. Slash dates are always month first.
     """
     year_first = F.regexp_replace(trim(text), _MONTH_FIRST_DATE, "$3-$1-$2")
-    return F.coalesce(parse_time(text), _cast_matching(year_first, f"{_DATE}([ T]{_CLOCK})?"))
+    return F.when(is_time(text), text).otherwise(format_time(_cast_matching(year_first, f"{_DATE}([ T]{_CLOCK})?")))
 
 
 def format_time(time: Column) -> Column:

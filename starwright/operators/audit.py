@@ -98,18 +98,17 @@ class AuditedTable:
 
         ``reason`` is one text for all columns, or one per column. Each value must keep its column's type.
         """
-        table, alive = self._with_removals_marked(), F.isnull(_REMOVAL)
+        table, alive = self.with_removals_marked(), is_alive()
         events = [
             _Event(f"{_BOOKKEEPING}{index}", step, CHANGED, column)
             for index, column in enumerate(values, start=len(self._events))
         ]
         # The new values first go into the slots, so that each is computed once.
-        staged = table._frame.withColumns(
-            {event.slot: F.when(alive, values[event.column]).otherwise(F.col(event.column)) for event in events}
-        )
+        staged = table._frame.withColumns({event.slot: values[event.column] for event in events})
         swapped = {}
         for event in events:
-            before, after = F.col(event.column), F.col(event.slot)
+            before = F.col(event.column)
+            after = F.when(alive, F.col(event.slot)).otherwise(before)
             why = F.lit(reason if isinstance(reason, str) else reason[event.column])
             swapped[event.column] = after
             swapped[event.slot] = F.when(~F.equal_null(before, after), _details(before, after, why))
@@ -117,7 +116,7 @@ class AuditedTable:
 
     def append(self, step: str, rows: DataFrame, reason: Column) -> AuditedTable:
         """Add ``rows`` and log each; ``reason`` may use further columns of ``rows``."""
-        table = self._with_removals_marked()
+        table = self.with_removals_marked()
         event = _Event(f"{_BOOKKEEPING}{len(self._events)}", step, ADDED, None)
         added = rows.select(*self.columns, _details(F.lit(None), self._as_json(), reason).alias(event.slot))
         frame = table._frame.unionByName(added, allowMissingColumns=True)
@@ -140,14 +139,29 @@ class AuditedTable:
         """
         return replace(self, _removals=(*self._removals, _Removal(step, reason, keys)))
 
+    def with_removals_marked(self) -> AuditedTable:
+        """The same table after the joins that mark the rows of all deferred deletions."""
+        frame = self._frame
+        for columns, keys in self._deferred_keys().items():
+            earliest = keys.groupBy(*columns).agg(F.min("_deletion").alias("_deletion"))
+            frame = lookup(frame, earliest, columns)
+            frame = frame.withColumn(_REMOVAL, F.least(_REMOVAL, "_deletion")).drop("_deletion")
+        marked = tuple(removal._replace(keys=None) for removal in self._removals)
+        return replace(self, _frame=frame, _removals=marked)
+
     def materialized(self) -> AuditedTable:
         """The same table and history, computed once and stored."""
-        table = self._with_removals_marked()
+        table = self.with_removals_marked()
         return replace(table, _frame=materialize(table._frame, self.name))
 
+    def touched(self) -> AuditedTable:
+        """The part of the table that was changed, added or deleted; its log is that of the whole."""
+        table = self.with_removals_marked()
+        return replace(table, _frame=table._frame.filter(self._has_history()))
+
     def removed(self) -> DataFrame:
         """The deleted rows as they were when deleted, with ``removed_in`` (the step) and ``removed_for``."""
-        deleted = self._with_removals_marked()._frame.filter(F.isnotnull(_REMOVAL))
+        deleted = self.with_removals_marked()._frame.filter(F.isnotnull(_REMOVAL))
         step, reason = self._removal_cause()
         return deleted.select(*self.columns, step.alias("removed_in"), reason.alias("removed_for"))
 
@@ -156,20 +170,16 @@ class AuditedTable:
         return not self.removed().filter(F.col("removed_in") == step).isEmpty()
 
     def fates(self) -> DataFrame:
-        """Row counts by the step that added them and the step and reason that removed them, null for none."""
+        """``row_count`` by the step that rows were ``added_in`` and ``removed_in``, each null for none."""
         additions = [F.when(F.isnotnull(event.slot), event.step) for event in self._events if event.action == ADDED]
-        step, reason = self._removal_cause()
         return (
-            self._with_removals_marked()
-            ._frame.groupBy(F.coalesce(*additions, _no_text()).alias("added_in"), _REMOVAL)
-            .agg(F.count("*").alias("row_count"))
-            .select(
+            self.with_removals_marked()
+            ._frame.groupBy(
                 F.lit(self.name).alias("table_name"),
-                "added_in",
-                step.alias("removed_in"),
-                reason.alias("removed_for"),
-                "row_count",
+                F.coalesce(*additions, _no_text()).alias("added_in"),
+                self._removal_cause()[0].alias("removed_in"),
             )
+            .agg(F.count("*").alias("row_count"))
         )
 
     def log(self) -> DataFrame:
@@ -181,10 +191,11 @@ class AuditedTable:
             **{e.slot: _entry(F.lit(e.step), e.action, e.column, F.col(e.slot)) for e in self._events},
         }
         present = F.array(*(F.when(F.isnotnull(slot), entry) for slot, entry in entries.items()))
+        # A filter for touched rows would be pushed below the repairs, and so compute each of them again.
+        if_touched = F.when(self._has_history(), present)
         by_row = (
-            self._with_removals_marked()
-            ._frame.filter(any_of(F.isnotnull(slot) for slot in entries))
-            .select(F.concat_ws("/", *self.key).alias("row_key"), F.explode(present).alias("entry"))
+            self.with_removals_marked()
+            ._frame.select(F.concat_ws("/", *self.key).alias("row_key"), F.explode(if_touched).alias("entry"))
             .dropna(subset="entry")
         )
         notes = [
@@ -203,6 +214,9 @@ class AuditedTable:
             "entry.details.*",
         )
 
+    def _has_history(self) -> Column:
+        return any_of(F.isnotnull(slot) for slot in (_REMOVAL, *(event.slot for event in self._events)))
+
     def _as_json(self) -> Column:
         return F.to_json(F.struct(*self.columns), {"ignoreNullFields": "false"})
 
@@ -222,19 +236,15 @@ class AuditedTable:
         return {columns: stack(key_sets) for columns, key_sets in by_columns.items()}
 
     def _surviving(self) -> DataFrame:
-        frame = self._frame.filter(F.isnull(_REMOVAL))
+        frame = self._frame.filter(is_alive())
         for columns, keys in self._deferred_keys().items():
             frame = lookup(frame, keys, columns, "left_anti")
         return frame
 
-    def _with_removals_marked(self) -> AuditedTable:
-        frame = self._frame
-        for columns, keys in self._deferred_keys().items():
-            earliest = keys.groupBy(*columns).agg(F.min("_deletion").alias("_deletion"))
-            frame = lookup(frame, earliest, columns)
-            frame = frame.withColumn(_REMOVAL, F.least(_REMOVAL, "_deletion")).drop("_deletion")
-        marked = tuple(removal._replace(keys=None) for removal in self._removals)
-        return replace(self, _frame=frame, _removals=marked)
+
+def is_alive() -> Column:
+    """Inside :meth:`AuditedTable.transform`: whether the row has not been marked as deleted."""
+    return F.isnull(_REMOVAL)
 
 
 def _no_text() -> Column:
@@ -268,11 +278,7 @@ def summarize_steps(log: DataFrame) -> DataFrame:
     )
 
 
-def removal_counts(tables: Iterable[AuditedTable]) -> DataFrame:
+def removal_counts(log: DataFrame) -> DataFrame:
     """How many rows each step removed from each table, and why."""
-    return (
-        stack(table.fates() for table in tables)
-        .dropna(subset="removed_in")
-        .groupBy(F.col("removed_in").alias("step"), "table_name", F.col("removed_for").alias("reason"))
-        .agg(F.sum("row_count").alias("rows_removed"))
-    )
+    removals = log.filter(F.col("action") == REMOVED)
+    return removals.groupBy("step", "table_name", "reason").agg(F.count("*").alias("rows_removed"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,20 +90,14 @@ def conform(frame: DataFrame, schema: TableSchema) -> DataFrame:
     return nan_as_null(frame.select(*schema.columns).withColumns(_casts(frame, schema)))
 
 
-def _count_each(frame: DataFrame, conditions: Iterable[tuple[Sequence[str], Column]], layout: str) -> DataFrame:
-    """Count several conditions in one pass, giving a row of labels and count for each."""
-    counts = [F.struct(*map(F.lit, labels), F.count_if(condition)) for labels, condition in conditions]
-    counted = frame.agg(F.array(*counts).cast(f"array<struct<{layout}>>").alias("counts"))
-    return counted.select(F.inline("counts"))
-
-
 def failed_casts(frame: DataFrame, schema: TableSchema) -> DataFrame:
     """For each column that :func:`conform` converts, how many non-null values it turns into null."""
-    failures = [
-        ((schema.name, column), F.isnotnull(column) & F.isnull(value))
+    counts = [
+        F.struct(F.lit(schema.name), F.lit(column), F.count(column) - F.count(value))
         for column, value in _casts(frame, schema).items()
     ]
-    return _count_each(frame, failures, "table_name: string, column_name: string, failed_casts: long")
+    layout = "array<struct<table_name: string, column_name: string, failed_casts: long>>"
+    return frame.agg(F.array(*counts).cast(layout).alias("counts")).select(F.inline("counts"))
 
 
 def _length_failures(schema: TableSchema) -> dict[str, Column]:
@@ -116,35 +111,65 @@ def orphan_values(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataF
     return orphans.withColumnRenamed(key.column, "orphan_value")
 
 
-def table_violations(tables: Mapping[str, DataFrame], schema: TableSchema) -> DataFrame:
-    """``(table_name, column_name, constraint_kind, violations)`` for each constraint that one table breaks.
+class _Constraint(NamedTuple):
+    """How a constraint is named in a report. A key of several columns is listed under its last one."""
 
-    Constraints are counted independently, in rows. A key of several columns is listed under its last one.
-    """
+    table_name: str
+    column_name: str
+    constraint_kind: str
 
-    def total(rows: DataFrame, count: str, column: str, kind: str) -> DataFrame:
-        labels = {"table_name": schema.name, "column_name": column, "constraint_kind": kind}
-        return rows.agg(*(F.lit(label).alias(name) for name, label in labels.items()), F.sum(count).alias("violations"))
 
-    frame = tables[schema.name]
-    nulls = [((schema.name, field.name, "not_null"), F.isnull(field.name)) for field in schema.fields if field.required]
-    lengths = [((schema.name, column, "max_length"), fails) for column, fails in _length_failures(schema).items()]
-    layout = "table_name: string, column_name: string, constraint_kind: string, violations: long"
-    keys = [("primary_key", schema.primary_key), *(("unique", columns) for columns in schema.unique)]
-    counts = [
-        _count_each(frame, nulls + lengths, layout),
-        *(total(repeated_keys(frame, columns), "copies", columns[-1], kind) for kind, columns in keys),
-        *(
-            total(orphan_values(frame, tables[key.parent], key), "row_count", key.column, "foreign_key")
-            for key in schema.foreign_keys
-        ),
-    ]
-    return stack(counts).filter(F.col("violations") > 0)
+def _report(frame: DataFrame, counts: Mapping[_Constraint, Column]) -> DataFrame:
+    """``(constraint, violations)`` for the rows of ``frame`` in which one of the counts is not null."""
+    listed = [F.struct(F.lit(list(name)).alias("constraint"), counts[name].alias("violations")) for name in counts]
+    return frame.filter(F.isnotnull(F.coalesce(*counts.values()))).select(F.inline(F.array(*listed)))
+
 
+def _cell_violations(frame: DataFrame, schema: TableSchema) -> Iterator[DataFrame]:
+    nulls = {_Constraint(schema.name, f.name, "not_null"): F.isnull(f.name) for f in schema.fields if f.required}
+    lengths = {_Constraint(schema.name, name, "max_length"): fails for name, fails in _length_failures(schema).items()}
+    if nulls or lengths:
+        yield _report(frame, {constraint: F.when(fails, 1) for constraint, fails in (nulls | lengths).items()})
 
-def count_violations(tables: Mapping[str, DataFrame], schemas: Iterable[TableSchema]) -> DataFrame:
-    """:func:`table_violations` of several related tables."""
-    return stack(table_violations(tables, schema) for schema in schemas)
+
+def _key_violations(
+    tables: Mapping[str, DataFrame], schema: TableSchema, references: Sequence[ForeignKey]
+) -> Iterator[DataFrame]:
+    """Count each key's values together with the references to them: one shuffle per key, and no join."""
+    kinds = {tuple(columns): "unique" for columns in schema.unique} | {tuple(schema.primary_key): "primary_key"}
+    for columns in dict.fromkeys([*kinds, *((key.parent_column,) for key in references)]):
+        incoming = [key for key in references if (key.parent_column,) == columns]
+        sides = [tables[schema.name].select(*columns), *(tables[key.child].select(key.column) for key in incoming)]
+        tallies = (
+            stack(side.toDF(*columns).withColumn("_side", F.lit(index)) for index, side in enumerate(sides))
+            .groupBy(*columns)
+            .agg(*(F.count_if(F.col("_side") == index).alias(f"_rows_{index}") for index in range(len(sides))))
+        )
+        own = F.col("_rows_0")
+        absent = (own == 0) & F.isnotnull(columns[0])
+        counts = {
+            _Constraint(key.child, key.column, "foreign_key"): F.when(absent, F.col(f"_rows_{index}"))
+            for index, key in enumerate(incoming, start=1)
+        }
+        if columns in kinds:
+            counts[_Constraint(schema.name, columns[-1], kinds[columns])] = F.when(own > 1, own)
+        yield _report(tallies, counts)
+
+
+def count_violations(tables: Mapping[str, DataFrame], schemas: Collection[TableSchema]) -> DataFrame:
+    """``(table_name, column_name, constraint_kind, violations)`` for each constraint that the tables break.
+
+    Constraints are counted independently of each other, in rows. ``schemas`` must include every parent table.
+    """
+    foreign_keys = [key for schema in schemas for key in schema.foreign_keys]
+    if unknown := {key.parent for key in foreign_keys} - {schema.name for schema in schemas}:
+        raise ValueError(f"No schema is given for the parent tables {sorted(unknown)}")
+    reports = []
+    for schema in schemas:
+        reports += _cell_violations(tables[schema.name], schema)
+        reports += _key_violations(tables, schema, [key for key in foreign_keys if key.parent == schema.name])
+    names = [F.col("constraint")[index].alias(name) for index, name in enumerate(_Constraint._fields)]
+    return stack(reports).groupBy(*names).agg(F.sum("violations").alias("violations")).filter(F.col("violations") > 0)
 
 
 def admit(frame: DataFrame, schema: TableSchema, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.audit import AuditedTable
-from starwright.operators.joins import flag_members, lookup
+from starwright.operators.audit import AuditedTable, is_alive
+from starwright.operators.joins import lookup
+from starwright.sources.workspace import materialize
 
 
 def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,11 +21,6 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
-def flag_duplicates(frame: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean ``flag``, true in every row of a repeated key, the first included."""
-    return flag_members(frame, repeated_keys(frame, keys).select(*keys), flag, nulls_match=True)
-
-
 def duplicate_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, with the key's ``copies`` (all rows) and ``versions`` (different rows)."""
     repeated = (
@@ -48,18 +44,19 @@ def keep_first(
 
     With ``count_as``, a column of that name tells how many other rows each key had.
     """
-    # Exact copies can only be told apart by a row number, which must be stored to be the same on each read.
-    table = table.with_columns({"_row": F.monotonically_increasing_id()}).materialized()
-    winners = (
-        table.rows.groupBy(*keys)
-        .agg(
-            F.min(_ascending_nulls_last([*order, "_row"]))["_row"].alias("_winner"),
-            (F.count("*") - 1).alias("_others"),
-        )
-        .filter(F.col("_others") > 0)
-    )
-    table = table.transform(lambda frame: lookup(frame, winners, keys, nulls_match=True))
+    repeated = materialize(repeated_keys(table.rows, keys).withColumnRenamed("copies", "_copies"), "repeated-keys")
+
+    def with_winners(frame: DataFrame) -> DataFrame:
+        # Exact copies can only be told apart by a row number, which must be stored to be the same on each read.
+        contested = lookup(frame, repeated, keys, "inner", nulls_match=True)
+        contested = materialize(contested.withColumn("_row", F.monotonically_increasing_id()), "repeated-rows")
+        first = F.min(_ascending_nulls_last([*order, "_row"]))["_row"]
+        winners = contested.filter(is_alive()).groupBy(*keys).agg(first.alias("_winner"))
+        single = lookup(frame, repeated, keys, "left_anti", nulls_match=True)
+        return single.unionByName(lookup(contested, winners, keys, nulls_match=True), allowMissingColumns=True)
+
+    table = table.with_removals_marked().transform(with_winners)
     table = table.remove_where(step, F.col("_row") != F.col("_winner"), f"repeats {', '.join(keys)}")
     if count_as:
-        table = table.with_columns({count_as: F.zeroifnull("_others")})
-    return table.drop("_row", "_winner", "_others")
+        table = table.with_columns({count_as: F.zeroifnull(F.col("_copies") - 1)})
+    return table.drop("_row", "_winner", "_copies")

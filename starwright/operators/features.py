@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import number
 from starwright.operators.joins import lookup
-from starwright.operators.numbering import number_rows
+from starwright.operators.numbering import number_in_order
 from starwright.operators.profiling import Distributions
 from starwright.sources.workspace import materialize
 
@@ -68,8 +68,7 @@ def index_levels(frame: DataFrame, column: str, index: str) -> tuple[DataFrame,
     ``index`` is the position, from 1 and in code point order, of the row's one set indicator. It is 0 for
     the dropped level and for null.
     """
-    distinct = frame.select(column).dropna().distinct()
-    levels = materialize(number_rows(distinct, index, 0, F.substring(column, 1, 2), [column]), "levels")
+    levels = materialize(number_in_order(frame.select(column).dropna().distinct(), index, 0, [column]), "levels")
     indexed = lookup(frame, levels, [column]).withColumn(index, F.zeroifnull(index).cast("int"))
     return indexed, max(levels.count() - 1, 0)
 

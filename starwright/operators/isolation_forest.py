@@ -29,6 +29,8 @@ from starwright.sources.workspace import materialize
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MAX_GRID_CELLS = np.iinfo(np.int16).max
+
 
 class Tree(NamedTuple):
     """A complete binary tree in level order. Below an early leaf, infinite cuts send every point left."""
@@ -76,6 +78,42 @@ def _path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
     return np.array(tree.path_lengths)[nodes - len(cuts)]
 
 
+class _PathLengths:
+    """The summed path lengths of points in all trees.
+
+    With few features, a tree's cuts divide space into a small grid. Each cell is walked once, after which a
+    point costs one table lookup per tree instead of one step per level.
+    """
+
+    def __init__(self, trees: list[Tree], feature_count: int):
+        self.walked, self.tabulated = [], []
+        self.cuts = [_cuts_of(trees, feature) for feature in range(feature_count)]
+        for tree in trees:
+            own_cuts = [_cuts_of([tree], feature) for feature in range(feature_count)]
+            if math.prod(map(len, own_cuts)) > _MAX_GRID_CELLS:
+                self.walked.append(tree)
+                continue
+            corners = np.stack(np.meshgrid(*own_cuts, indexing="ij"), axis=-1).reshape(-1, feature_count)
+            offsets = [
+                np.searchsorted(own_cuts[feature], cuts).astype(np.int16) * math.prod(map(len, own_cuts[feature + 1 :]))
+                for feature, cuts in enumerate(self.cuts)
+            ]
+            self.tabulated.append((offsets, _path_lengths(tree, corners)))
+
+    def total(self, points: np.ndarray) -> np.ndarray:
+        ranks = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, points.T)]
+        total = sum((_path_lengths(tree, points) for tree in self.walked), np.zeros(len(points)))
+        for offsets, lengths in self.tabulated:
+            total += lengths[sum(offset[rank] for offset, rank in zip(offsets, ranks))]
+        return total
+
+
+def _cuts_of(trees: list[Tree], feature: int) -> np.ndarray:
+    """The trees' distinct cuts on one feature, ascending and ending in infinity."""
+    cuts = [np.array(tree.cuts)[np.equal(tree.features, feature)] for tree in trees]
+    return np.unique(np.concatenate([*cuts, [np.inf]]))
+
+
 @dataclass(frozen=True)
 class IsolationForest:
     """A fitted forest with the scaling of its inputs and the anomaly score above which a row is an outlier."""
@@ -87,15 +125,14 @@ class IsolationForest:
 
     def anomaly(self) -> Column:
         """Each row's anomaly score, from 0 to 1; null if the forest was fitted on no rows."""
-        trees, normal_length = self.trees, _expected_path_length(self.sample_size) or 1.0
-        if not trees:
+        if not self.trees:
             return number(None)
+        lengths = _PathLengths(self.trees, len(self.scales))
+        normal_total = len(self.trees) * (_expected_path_length(self.sample_size) or 1.0)
 
         @F.pandas_udf("double")
         def anomaly_score(*features: pd.Series) -> pd.Series:
-            points = np.column_stack(features)
-            mean_length = sum(_path_lengths(tree, points) for tree in trees) / len(trees)
-            return pd.Series(np.exp2(-mean_length / normal_length))
+            return pd.Series(np.exp2(-lengths.total(np.column_stack(features)) / normal_total))
 
         return anomaly_score(*(scale.feature() for scale in self.scales))
 

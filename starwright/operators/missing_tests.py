@@ -32,11 +32,13 @@ MAR_SIGNALS = {"strong_mar": 0.1, "weak_mar": 0.02}
 
 def _counts_with_totals(frame: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Missing counts per column and level of ``group``, each beside the totals of its column."""
-    counts = materialize(count_missing(frame, columns, [group]), "missing-counts")
+    # One empty level per column keeps every column in the result, even for an empty table.
+    blank = count_missing(frame.limit(0), columns)
+    counts = materialize(count_missing(frame, columns, [group]).unionByName(blank, allowMissingColumns=True), "counts")
     totals = counts.groupBy("column_name").agg(
         F.sum("row_count").alias("total_rows"),
         F.sum("missing_count").alias("total_missing"),
-        F.count("*").alias("levels"),
+        F.count_if(F.col("row_count") > 0).alias("levels"),
         F.min(group).alias("least_level"),
     )
     return lookup(counts, totals, ["column_name"], "inner")
@@ -47,11 +49,11 @@ def chi_square_tests(frame: DataFrame, columns: Sequence[str], group: str) -> Da
 
     Yates' correction applies at one degree of freedom. At none, the statistic is 0 and the p-value 1.
     """
-    rate, rows = F.col("total_missing") / F.col("total_rows"), F.col("row_count")
+    rate, rows = F.try_divide("total_missing", "total_rows"), F.col("row_count")
     dof = F.when((rate > 0) & (rate < 1), F.col("levels") - 1).otherwise(0)
     gap = F.greatest(F.abs(F.col("missing_count") - rows * rate) - F.when(dof == 1, 0.5).otherwise(0.0), F.lit(0.0))
     # A level's missing and present cells are equally far from their expected counts, so they share one term.
-    term = F.when(dof > 0, gap * gap / (rows * rate * (1 - rate))).otherwise(0.0)
+    term = F.zeroifnull(F.try_divide(gap * gap, rows * rate * (1 - rate)))
     p_value = F.col("p_value")
     return (
         _counts_with_totals(frame, columns, group)

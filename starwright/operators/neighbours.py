@@ -24,7 +24,7 @@ from starwright.functions.numbers import hashed_fraction
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POINTS_PER_CELL = 10_000
+POINTS_PER_CELL = 5_000
 # These two limit the sample that places the cell borders. It affects the balance of the work, not the result.
 MAX_CELL_LEVELS = 16
 SAMPLE_PER_CELL = 24
@@ -141,7 +141,8 @@ def nearest_neighbours(
 
     def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
         residents = visitors[visitors["home"] == visitors["cell"]]
-        found = _closest(visitors[axes].to_numpy(), visitors["radius"].to_numpy(), residents[axes].to_numpy(), count + 1)
+        radii = visitors["radius"].to_numpy()
+        found = _closest(visitors[axes].to_numpy(), radii, residents[axes].to_numpy(), count + 1)
         seekers, neighbours, distances = map(np.concatenate, zip(*found))
         return pd.DataFrame(
             {

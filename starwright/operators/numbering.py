@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
+from starwright.sources.workspace import materialize
 
 
 def running_total(
@@ -39,3 +40,9 @@ def number_rows(frame: DataFrame, name: str, first: int, bucket: Column, order:
     """Number rows that are distinct in ``order`` from ``first`` on, without gaps and the same in every run."""
     counted = running_total(frame, name, F.lit(1), bucket, order)
     return counted.select((F.col(name) + (first - 1)).alias(name), *frame.columns)
+
+
+def number_in_order(frame: DataFrame, name: str, first: int, order: Sequence[str]) -> DataFrame:
+    """:func:`number_rows` in the order of any columns; the buckets are the partitions of a stored global sort."""
+    ordered = materialize(frame.orderBy(*order).withColumn("_range", F.spark_partition_id()), "ordered")
+    return number_rows(ordered, name, first, F.col("_range"), order).drop("_range")

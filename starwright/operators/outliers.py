@@ -155,10 +155,10 @@ def _named(columns: Mapping[str, Column]) -> Column:
 
 def flagged_cells(frame: DataFrame, rules: Sequence[Rule], *identity: str) -> DataFrame:
     """``(*identity, column_name, amount)`` and the evidence for each cell that rules of one kind flag."""
-    cells = [
-        F.when(rule.flags(), _named({"column_name": F.lit(rule.column), "amount": _value(rule.column), **rule.evidence()}))
-        for rule in rules
-    ]
+    cells = []
+    for rule in rules:
+        cell = _named({"column_name": F.lit(rule.column), "amount": _value(rule.column), **rule.evidence()})
+        cells.append(F.when(rule.flags(), cell))
     return frame.filter(flags_any(rules)).select(*identity, F.inline(F.array_compact(F.array(*cells))))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import first_label
@@ -128,7 +128,7 @@ def estimate_percentiles(
     frame: DataFrame, columns: Sequence[str], percentiles: Sequence[int], keys: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:
     """Sketch percentiles per group and column; an estimate's rank is off by about ``1 / accuracy`` at most."""
-    estimates: Column = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
+    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
     return (
         long_form(frame, columns, keys)
         .dropna(subset="value")

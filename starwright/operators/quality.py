@@ -32,6 +32,9 @@ STATUS_FLOORS = {"green": 0.95, "yellow": 0.80, "red": 0.0}
 
 SCORE_COLUMNS = ("table_name", "dimension", "score", "issues", "status")
 
+_TALLY_TYPE = "struct<dimension: string, rows_affected: long, checks: array<struct<name: string, failures: long>>>"
+_CELL_TYPE = "struct<column_name: string, text_value: string, number_value: double>"
+
 
 @dataclass(frozen=True)
 class OneOf:
@@ -136,9 +139,7 @@ class Assessment:
             is_number = isinstance(self._table.schema[column].dataType, NumericType)
             values = (F.lit(None), F.col(column)) if is_number else (F.col(column), F.lit(None))
             cell = F.struct(F.lit(column), *values)
-            cells.append(
-                F.when(F.col(flag), cell.cast("struct<column_name: string, text_value: string, number_value: double>"))
-            )
+            cells.append(F.when(F.col(flag), cell.cast(_CELL_TYPE)))
         listed = self.flagged.filter(self.fails(VALIDITY))
         return listed.select(
             F.lit(self.table_name).alias("table_name"), *identity, F.inline(F.array_compact(F.array(*cells)))
@@ -155,7 +156,7 @@ class Assessment:
                 F.lit(dimension),
                 F.count_if(self.fails(dimension)),
                 F.array(*(F.struct(F.lit(name), F.count_if(flag)) for name, flag in flags.items())),
-            ).cast("struct<dimension: string, rows_affected: long, checks: array<struct<name: string, failures: long>>>")
+            ).cast(_TALLY_TYPE)
             for dimension, flags in self.checks.items()
         ]
         counted = self.flagged.agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))

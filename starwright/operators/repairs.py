@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import text
 from starwright.functions.numbers import clip, number
-from starwright.functions.times import format_time, parse_mixed_time
+from starwright.functions.times import normalize_time
 from starwright.operators.audit import AuditedTable
 from starwright.operators.joins import lookup
 
@@ -69,7 +69,7 @@ def repair_place_names(table: AuditedTable, column: str) -> AuditedTable:
 
 def normalize_dates(table: AuditedTable, columns: Sequence[str]) -> AuditedTable:
     """Rewrite times of mixed formats as ``yyyy-MM-dd HH:mm:ss`` text; unreadable ones become null."""
-    values = {column: format_time(parse_mixed_time(F.col(column))) for column in columns}
+    values = {column: normalize_time(F.col(column)) for column in columns}
     return table.update("normalize_dates", values, "times are written yyyy-MM-dd HH:mm:ss")
 
 

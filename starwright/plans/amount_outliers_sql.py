@@ -66,7 +66,8 @@ _OWN_LOWER, _OWN_UPPER = fences("price", 3, "OVER (PARTITION BY product_category
 
 PRICE_OUTLIERS_PER_CATEGORY = f"""
 SELECT product_category_name, count(*) AS item_rows, lower_fence, upper_fence,
-       {tally(outside("price", "lower_fence", "upper_fence"))} AS outlier_rows, {tally("overall")} AS global_outlier_rows
+       {tally(outside("price", "lower_fence", "upper_fence"))} AS outlier_rows,
+       {tally("overall")} AS global_outlier_rows
 FROM (
     SELECT product_category_name, price, {_OWN_LOWER} AS lower_fence, {_OWN_UPPER} AS upper_fence,
            {outside("price", *fences("price", 3, "OVER ()"))} AS overall

@@ -141,9 +141,8 @@ def consistency_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Count, rule by rule, the rows with a repeated key and the order times that precede the purchase."""
     tables = m.read_tables(spark, source, [m.ORDER, m.ITEM])
     stages = {"approved": m.APPROVED, "carrier": m.CARRIER, "delivered": m.DELIVERED}
-    too_early = m.with_parsed_times(tables[m.ORDER]).agg(
-        *(F.count_if(F.col(time) < F.col(m.PURCHASE)).alias(f"{stage}_before_purchase") for stage, time in stages.items())
-    )
+    rules = {f"{stage}_before_purchase": F.col(time) < F.col(m.PURCHASE) for stage, time in stages.items()}
+    too_early = m.with_parsed_times(tables[m.ORDER]).agg(*(F.count_if(rules[name]).alias(name) for name in rules))
     counts = [(m.ORDER, too_early)]
     for table, frame in tables.items():
         repeated = repeated_keys(frame, m.RECONCILED[table].primary_key)

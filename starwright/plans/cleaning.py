@@ -105,16 +105,21 @@ def clean_raw_tables(spark: SparkSession, source: str, output: str | None = None
     """
     output = output or new_folder(spark, "cleaning")
     cleaned = clean(spark, source)
-    cleaned = Cleaned(_stored(spark, cleaned.tables, *m.TABLES), cleaned.orders_with_gaps)
-    tables, rows = cleaned.tables.values(), cleaned.rows()
-    gaps = compare_missing(cleaned.orders_with_gaps, rows[m.ORDER], m.PROGRESS_TIMES)
-    run_together(
-        spark,
-        lambda: map_together(spark, lambda name: write_csv(rows[name], m.cleaned_path(output, name)), m.TABLES),
-        lambda: write_report(summarize_steps(save_audit_log(tables, output)), f"{output}/audit_summary"),
-        lambda: write_report(removal_counts(tables), f"{output}/rows_removed", "step", "table_name"),
-        lambda: write_report(gaps, f"{output}/missing_before_after", "column_name"),
-    )
+    rows = cleaned.rows()
+
+    def save_log() -> None:
+        log = save_audit_log(cleaned.tables.values(), output)
+        write_report(summarize_steps(log), f"{output}/audit_summary", F.desc("changes"), "step")
+        write_report(removal_counts(log), f"{output}/rows_removed", "step", "table_name")
+
+    def save_gaps() -> None:
+        gaps = compare_missing(cleaned.orders_with_gaps, cleaned.tables[m.ORDER].rows, m.PROGRESS_TIMES)
+        write_report(gaps, f"{output}/missing_before_after", "column_name")
+
+    def save_tables() -> None:
+        map_together(spark, lambda name: write_csv(rows[name], m.cleaned_path(output, name)), m.TABLES)
+
+    run_together(spark, save_tables, save_log, save_gaps)
     orders, items = (m.read_cleaned(spark, output, table) for table in (m.ORDER, m.ITEM))
     item_counts = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return lookup(m.with_parsed_times(orders), item_counts, ["order_id"])

@@ -41,7 +41,8 @@ _STEPS = {
     "items_1": f"FROM {ITEMS} WHERE NOT {among('product_id', 'one_off_products')}",
     "orders_1": f"""
         FROM raw_orders
-        WHERE {among("order_id", "items_1")} OR (SELECT count(*) FROM items_1) = (SELECT count(*) FROM raw_order_items)""",
+        WHERE {among("order_id", "items_1")}
+           OR (SELECT count(*) FROM items_1) = (SELECT count(*) FROM raw_order_items)""",
     "repaired_sellers": f"SELECT seller_id, {REPAIRED_SELLER_CITY} AS seller_city, seller_state FROM raw_sellers",
     "customers_2": f"SELECT customer_id, customer_city, customer_state FROM raw_customers WHERE NOT ({INVALID_CITY})",
     "homeless_orders": f"FROM orders_1 WHERE {among('customer_id', 'raw_customers', INVALID_CITY)}",
@@ -50,7 +51,8 @@ _STEPS = {
     "sellers_3": f"FROM repaired_sellers WHERE NOT {_BLOCKED}",
     "items_3": f"FROM items_2 WHERE NOT {_BLOCKED}",
     "orders_3": f"""
-        FROM orders_2 WHERE {among("order_id", "items_3")} OR NOT EXISTS (FROM repaired_sellers WHERE {BLOCKED_CITY})""",
+        FROM orders_2
+        WHERE {among("order_id", "items_3")} OR NOT EXISTS (FROM repaired_sellers WHERE {BLOCKED_CITY})""",
     "dated_orders": f"SELECT * REPLACE ({each(mixed_time('@') + ' AS @', m.ORDER_TIMES)}) FROM orders_3",
     "orders_4": f"FROM dated_orders WHERE NOT {_EARLY}",
     "items_4": f"FROM items_3 WHERE NOT {_EARLY}",

@@ -17,10 +17,11 @@ from starwright.operators.duplicates import keep_first
 from starwright.operators.imputation import impute_mean_times
 from starwright.operators.joins import lookup
 from starwright.operators.matching import apply_corrections, find_corrections
-from starwright.operators.numbering import number_rows
+from starwright.operators.numbering import number_in_order
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
 from starwright.plans.amount_outliers import VOTERS, vote_on_amounts
+from starwright.session import run_together
 from starwright.sources.workspace import materialize
 
 # The names under which the deleting steps appear in the audit log.
@@ -57,9 +58,20 @@ def correct_categories(tables: Tables) -> Tables:
 def _promote(dictionary: AuditedTable, recurring: DataFrame) -> AuditedTable:
     """Append categories to the dictionary in code point order, each translated as itself."""
     last_line = dictionary.rows.agg(F.max("line_no")).first()[0] or 0
-    entries = number_rows(recurring, "line_no", last_line + 1, F.substring(m.CATEGORY_NAME, 1, 3), [m.CATEGORY_NAME])
+    entries = number_in_order(recurring, "line_no", last_line + 1, [m.CATEGORY_NAME])
+    entries = entries.withColumn(m.CATEGORY_TRANSLATION, F.col(m.CATEGORY_NAME))
     reason = F.format_string("unknown category of %d products", "row_count")
-    return dictionary.append(PROMOTE_OR_DROP, entries.withColumn(m.CATEGORY_TRANSLATION, F.col(m.CATEGORY_NAME)), reason)
+    return dictionary.append(PROMOTE_OR_DROP, entries, reason).materialized()
+
+
+def _drop_products(tables: Tables, categories: DataFrame) -> Tables:
+    products = tables[m.PRODUCT]
+    dropped = lookup(products.rows, categories, [m.CATEGORY_NAME], "left_semi")
+    tables = deletion.delete_descendants(tables, PROMOTE_OR_DROP, dropped, [m.ITEM_PRODUCT])
+    if tables[m.ITEM].lost_rows_in(PROMOTE_OR_DROP):
+        tables = deletion.delete_childless(tables, PROMOTE_OR_DROP, m.ITEM_ORDER)
+    reason = "no other product has its unknown category"
+    return {**tables, m.PRODUCT: products.remove_keys(PROMOTE_OR_DROP, categories, reason)}
 
 
 def promote_or_drop_categories(tables: Tables) -> Tables:
@@ -67,20 +79,15 @@ def promote_or_drop_categories(tables: Tables) -> Tables:
 
     Their items go with them. If there were any, so does every order that has no item.
     """
-    products, dictionary = tables[m.PRODUCT], tables[m.CATEGORY]
-    unknown = orphan_values(products.rows, dictionary.rows, m.PRODUCT_CATEGORY)
+    unknown = orphan_values(tables[m.PRODUCT].rows, tables[m.CATEGORY].rows, m.PRODUCT_CATEGORY)
     unknown = materialize(unknown.withColumnRenamed("orphan_value", m.CATEGORY_NAME), "unknown-categories")
     recurs = F.col("row_count") >= PROMOTION_MINIMUM
-    one_off = unknown.filter(~recurs).select(m.CATEGORY_NAME)
-    dropped = lookup(products.rows, one_off, [m.CATEGORY_NAME], "left_semi")
-    tables = {
-        **deletion.delete_descendants(tables, PROMOTE_OR_DROP, dropped, [m.ITEM_PRODUCT]),
-        m.PRODUCT: products.remove_keys(PROMOTE_OR_DROP, one_off, "no other product has its unknown category"),
-        m.CATEGORY: _promote(dictionary, unknown.filter(recurs)),
-    }
-    if tables[m.ITEM].lost_rows_in(PROMOTE_OR_DROP):
-        return deletion.delete_childless(tables, PROMOTE_OR_DROP, m.ITEM_ORDER)
-    return tables
+    dictionary, others = run_together(
+        unknown.sparkSession,
+        lambda: _promote(tables[m.CATEGORY], unknown.filter(recurs)),
+        lambda: _drop_products(tables, unknown.filter(~recurs).select(m.CATEGORY_NAME)),
+    )
+    return {**others, m.CATEGORY: dictionary}
 
 
 def repair_seller_cities(tables: Tables) -> Tables:
@@ -168,13 +175,13 @@ def delete_uncategorized_products(tables: Tables) -> Tables:
 
 def standardize_cities(tables: Tables) -> Tables:
     """Trim and title-case the cities of customers and sellers."""
-    cities = {name: repairs.standardize_strings(tables[name], [city], "title") for name, (city, _) in m.LOCATIONS.items()}
+    cities = {name: repairs.standardize_strings(tables[name], [city], "title") for name, city in m.CITIES.items()}
     return {**tables, **cities}
 
 
 def canonicalize_cities(tables: Tables, aliases: DataFrame) -> Tables:
     """Replace known variant spellings of customer and seller cities by their canonical name."""
-    cities = {name: repairs.canonicalize(tables[name], city, aliases) for name, (city, _) in m.LOCATIONS.items()}
+    cities = {name: repairs.canonicalize(tables[name], city, aliases) for name, city in m.CITIES.items()}
     return {**tables, **cities}
 
 

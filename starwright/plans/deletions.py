@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.audit import ADDED, AuditedTable, removal_counts
+from starwright.operators.audit import ADDED, removal_counts
 from starwright.operators.constraints import ForeignKey
 from starwright.operators.deletion import Tables, affected_rows, delete_until_consistent
 from starwright.operators.joins import stack
@@ -24,15 +24,18 @@ from starwright.sources.workspace import new_folder
 
 
 def _save(spark: SparkSession, tables: Tables, output: str | None) -> Tables:
+    """Write the survivors and the log, and return the few rows of each table that the log is about."""
     output = output or new_folder(spark, "deletion")
-    stored = map_together(spark, AuditedTable.materialized, tables.values())
-    run_together(
-        spark,
-        lambda: map_together(spark, lambda table: write_table(table.rows, f"{output}/tables/{table.name}"), stored),
-        lambda: save_audit_log(stored, output),
-        lambda: write_report(removal_counts(stored), f"{output}/rows_removed", "table_name"),
-    )
-    return dict(zip(tables, stored))
+
+    def save_log() -> Tables:
+        touched = map_together(spark, lambda table: table.touched().materialized(), tables.values())
+        write_report(removal_counts(save_audit_log(touched, output)), f"{output}/rows_removed", "table_name")
+        return dict(zip(tables, touched))
+
+    def save_survivors() -> None:
+        map_together(spark, lambda name: write_table(tables[name].rows, f"{output}/tables/{name}"), tables)
+
+    return run_together(spark, save_log, save_survivors)[0]
 
 
 def _deleted_rows(tables: Tables) -> DataFrame:

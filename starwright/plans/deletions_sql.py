@@ -87,7 +87,8 @@ DELETED_AS_ORPHANS = _deleted(
 
 DELETION_IMPACT = f"""
 SELECT 'invalid_customers' AS scenario,
-       (SELECT count(DISTINCT customer_id) FROM raw_customers WHERE {INVALID_CITY}) AS root_count, count(*) AS item_rows,
+       (SELECT count(DISTINCT customer_id) FROM raw_customers WHERE {INVALID_CITY}) AS root_count,
+       count(*) AS item_rows,
        (SELECT count(DISTINCT order_id) FROM raw_orders WHERE {_OF_INVALID_CUSTOMER}) AS order_count
 FROM raw_order_items WHERE {_OF_INVALID_CUSTOMERS_ORDER}
 UNION ALL
@@ -95,6 +96,7 @@ SELECT 'blocked_sellers', (SELECT count(DISTINCT seller_id) FROM raw_sellers WHE
        count(*), count(DISTINCT order_id)
 FROM raw_order_items WHERE {_OF_BLOCKED_SELLER}
 UNION ALL
-SELECT 'uncategorized_products', (SELECT count(DISTINCT product_id) FROM raw_products WHERE product_category_name IS NULL),
+SELECT 'uncategorized_products',
+       (SELECT count(DISTINCT product_id) FROM raw_products WHERE product_category_name IS NULL),
        count(*), count(DISTINCT order_id)
 FROM raw_order_items WHERE {_OF_UNCATEGORIZED}"""

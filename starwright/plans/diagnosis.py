@@ -40,7 +40,8 @@ def _diagnose_categories(spark: SparkSession, source: str, output: str) -> list[
     )
     write_csv(tests, f"{output}/welch_tests")
     signals = F.count_if("significant")
-    welch = tests.agg(signals.alias("signals"), first_label({"possible_mnar": signals > 0}, "no_signal").alias("verdict"))
+    verdict = first_label({"possible_mnar": signals > 0}, "no_signal")
+    welch = tests.agg(signals.alias("signals"), verdict.alias("verdict"))
     return [_findings(logit, "logit", "pseudo_r2"), _findings(welch, "welch", "signals", F.lit(m.CATEGORY_NAME))]
 
 
@@ -56,7 +57,8 @@ def _diagnose_amounts(spark: SparkSession, source: str, output: str) -> list[Dat
     map_together(spark, lambda name: write_report(reports[name], f"{output}/{name}"), reports)
     flagged = voted.agg(F.count_if("by_iqr").alias("iqr"), F.count_if("by_modified_z").alias("modified_z"))
     counts = flagged.unpivot([], flagged.columns, "method", "flagged").withColumn("verdict", F.lit(None))
-    return [_findings(profile_skew(amounts), "skewness", "skewness"), _findings(counts, "outliers", "flagged", "method")]
+    skew = _findings(profile_skew(amounts), "skewness", "skewness")
+    return [skew, _findings(counts, "outliers", "flagged", "method")]
 
 
 def diagnose_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,7 @@ def _input_digest(spark: SparkSession, folder: str) -> str:
     """Changes whenever one of the input tables in ``folder`` is rewritten."""
     tables = {*m.INPUT_SCHEMAS, *(f"cleaned_{name}" for name in m.STORED_NAMES.values())}
     present = [name for name in files.list_names(spark, folder) if name.partition(".")[0] in tables]
-    return hashlib.sha256("".join(files.fingerprint(spark, f"{folder}/{name}") for name in present).encode()).hexdigest()
+    return files.fingerprint(spark, *(f"{folder}/{name}" for name in present))
 
 
 def run_stage(spark: SparkSession, source: str, output: str, stage: str, force: bool = False) -> bool:
@@ -64,7 +64,7 @@ def run_stages(
     ran = {}
     for independent in ((ASSESSMENT, CLEANING), (WAREHOUSE,)):
         chosen = [stage for stage in independent if stage in stages]
-        ran.update(zip(chosen, map_together(spark, lambda stage: run_stage(spark, source, output, stage, force), chosen)))
+        ran.update(zip(chosen, map_together(spark, partial(run_stage, spark, source, output, force=force), chosen)))
     return ran
 
 

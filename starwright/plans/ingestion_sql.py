@@ -10,7 +10,8 @@ PARSED_LINES = rf"""(
            regexp_full_match(line, '(?:{_FIELD})+') AND len(quoted) = if(feed = 'order_items', 7, 4) AS sound,
            [if(field IN {NULL_TOKENS}, NULL, field)
             FOR field IN [if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell) FOR cell IN quoted]] AS fields
-    FROM (SELECT *, regexp_replace(line_text, '\r$', '') || ',' AS line, regexp_extract_all(line, '{_FIELD}', 1) AS quoted
+    FROM (SELECT *, regexp_replace(line_text, '\r$', '') || ',' AS line,
+                 regexp_extract_all(line, '{_FIELD}', 1) AS quoted
           FROM csv_lines)
     WHERE line_no <> 1 AND line <> ',')"""
 
@@ -20,7 +21,8 @@ SELECT file_name, fields[1] AS order_id,
        fields[3] AS product_id, fields[4] AS seller_id, {time("fields[5]")} AS shipping_limit_date,
        CASE WHEN regexp_full_match(fields[6], '-?\d+(\.\d+)?') THEN try_cast(fields[6] AS DOUBLE) END AS price,
        CASE WHEN regexp_full_match(fields[7], '-?\d+(\.\d+)?') THEN try_cast(fields[7] AS DOUBLE) END AS freight_value,
-       (fields[2] IS NOT NULL AND order_item_id IS NULL)::INT + (fields[5] IS NOT NULL AND shipping_limit_date IS NULL)::INT
+       (fields[2] IS NOT NULL AND order_item_id IS NULL)::INT
+       + (fields[5] IS NOT NULL AND shipping_limit_date IS NULL)::INT
        + (fields[6] IS NOT NULL AND price IS NULL)::INT + (fields[7] IS NOT NULL AND freight_value IS NULL)::INT
        AS failed_casts
 FROM {PARSED_LINES} WHERE feed = 'order_items' AND sound"""

@@ -12,7 +12,7 @@ from starwright.functions.numbers import nan_as_null
 from starwright.functions.times import parse_time
 from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import Field, ForeignKey, TableSchema
-from starwright.session import SKEW_SETTINGS, set_defaults
+from starwright.session import JOIN_SETTINGS, set_defaults
 from starwright.sources import files
 from starwright.sources.csv_files import read_csv, read_text_columns, with_declared_types
 
@@ -40,6 +40,7 @@ CATEGORY_NAME = "product_category_name"
 CATEGORY_TRANSLATION = "product_category_name_english"
 # The city and state columns of the tables that have an address.
 LOCATIONS = {CUSTOMER: ("customer_city", "customer_state"), SELLER: ("seller_city", "seller_state")}
+CITIES = {table: city for table, (city, _) in LOCATIONS.items()}
 
 # Each of the six tables is stored as raw_<name> or, once cleaned, as cleaned_<name>.
 STORED_NAMES = {
@@ -141,7 +142,7 @@ TABLES = tuple(RECONCILED)
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of :data:`INPUT_SCHEMAS` from ``<name>.parquet`` or the headed export ``<name>.csv``; NaN is null."""
-    set_defaults(spark, SKEW_SETTINGS)
+    set_defaults(spark, JOIN_SETTINGS)
     schema, stem = INPUT_SCHEMAS[name], f"{source}/{name}"
     if files.exists(spark, f"{stem}.parquet"):
         return nan_as_null(spark.read.schema(schema).parquet(f"{stem}.parquet"))

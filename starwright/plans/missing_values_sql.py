@@ -69,7 +69,8 @@ STATUS_LOGITS = f"""
 WITH coded AS (SELECT *, nullif(order_status, min(order_status) OVER ()) AS level FROM ({_GAPS})),
 fitted AS (
     SELECT *,
-           count(*) OVER (PARTITION BY column_name, level, missing) / count(*) OVER (PARTITION BY column_name, level) AS fit,
+           count(*) OVER (PARTITION BY column_name, level, missing)
+           / count(*) OVER (PARTITION BY column_name, level) AS fit,
            count(*) OVER (PARTITION BY column_name, missing) / count(*) OVER (PARTITION BY column_name) AS base
     FROM coded),
 tests AS (
@@ -87,7 +88,8 @@ WITH observations AS (
            CASE WHEN price > -1 THEN ln(1 + price) END AS log_price,
            CASE WHEN freight > -1 THEN ln(1 + freight) END AS log_freight, seller_state
     FROM (SELECT DISTINCT product_id, seller_id FROM raw_order_items)
-    JOIN (SELECT product_id, avg(price) AS price, avg(freight_value) AS freight FROM {ITEMS} GROUP BY 1) USING (product_id)
+    JOIN (SELECT product_id, avg(price) AS price, avg(freight_value) AS freight FROM {ITEMS} GROUP BY 1)
+    USING (product_id)
     JOIN (SELECT product_id, min(product_category_name) AS category FROM raw_products GROUP BY 1) USING (product_id)
     JOIN (SELECT seller_id, min(seller_state) AS seller_state FROM raw_sellers GROUP BY 1) USING (seller_id))
 SELECT *, if(seller_state IS NULL, 0, dense_rank() OVER (ORDER BY seller_state NULLS LAST) - 1)::INT AS state_index,

@@ -52,7 +52,8 @@ CONSTRAINT_VIOLATIONS = union_all(
 )
 
 FAILED_CASTS = union_all(
-    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, count({column}) - count({time(column)}) AS failed_casts
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name,
+               count({column}) - count({time(column)}) AS failed_casts
         FROM {RAW[name]}"""
     for name, columns in {m.ORDER: m.ORDER_TIMES, m.ITEM: [m.SHIPPING_LIMIT]}.items()
     for column in columns

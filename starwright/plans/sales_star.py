@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null, first_label, holds
@@ -13,6 +13,7 @@ from starwright.operators.constraints import Field
 from starwright.operators.joins import flag_members, lookup
 from starwright.operators.star import Dimension, Star
 from starwright.plans import marketplace as m
+from starwright.sources.workspace import materialize
 
 FACT_TABLE = "FactTable"
 
@@ -22,7 +23,10 @@ def _time_dimension(name: str, time: str, prefix: str) -> Dimension:
 
 
 CATEGORIES = Dimension(
-    "ProductCategories", [m.name_field(m.CATEGORY_NAME)], first_id=1000, attributes=[m.name_field(m.CATEGORY_TRANSLATION)]
+    "ProductCategories",
+    [m.name_field(m.CATEGORY_NAME)],
+    first_id=1000,
+    attributes=[m.name_field(m.CATEGORY_TRANSLATION)],
 )
 CUSTOMER_LOCATIONS = Dimension("CustomerInformation", m.location_fields(m.CUSTOMER), first_id=200_000)
 SELLER_LOCATIONS = Dimension("SellerInformation", m.location_fields(m.SELLER), first_id=300_000)
@@ -50,8 +54,8 @@ SALES = Star(
     measures=[Field(amount, "double") for amount in m.AMOUNTS],
 )
 
-# The joins from an item to everything that describes it.
-JOIN_PATH = (m.ITEM_ORDER, m.ITEM_PRODUCT, m.ORDER_CUSTOMER, m.ITEM_SELLER)
+# Finding a group's first row sorts by its key, which is fastest with a nearly unique column in front.
+_GROUP_KEY = (m.PURCHASE, *(column for column in SALES.grain if column != m.PURCHASE), "outcome")
 
 
 def category_catalog(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -88,43 +92,71 @@ def candidate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
             "no_amount": any_null(m.AMOUNTS),
         }
     )
-    copies = math.prod(F.coalesce(f"{key.parent}_copies", F.lit(1)) for key in JOIN_PATH)
-    return rows.select(*SALES.grain, "order_id", *m.AMOUNTS, outcome.alias("outcome"), copies.alias("copies"))
+    copies = math.prod(F.coalesce(f"{parent}_copies", F.lit(1)) for parent in (m.ORDER, m.PRODUCT, *m.LOCATIONS))
+    # Rows that are left out lose their identity, so that grouping by the grain sums them up per outcome.
+    identity = [F.when(F.isnull("outcome"), F.col(column)).alias(column) for column in (*SALES.grain, "order_id")]
+    return rows.withColumn("outcome", outcome).select(*identity, "outcome", *m.AMOUNTS, copies.alias("copies"))
 
 
-def select_facts(candidates: DataFrame) -> DataFrame:
-    """One complete candidate per grain: the least by order id, price and freight.
+def _weights() -> dict[str, Column]:
+    """What one row adds to each total."""
+    return {"row_count": F.lit(1), "price_total": F.col("price"), "freight_total": F.col("freight_value")}
 
-    The grain leaves out the order id, so equal items of orders with the same times and places become one fact.
-    """
+
+def _collapse(candidates: DataFrame, *more_keys: str) -> DataFrame:
+    """Per grain or reason for leaving out: the amounts of the first row, and the totals of all."""
     first = F.min(F.struct("order_id", *m.AMOUNTS))
-    return candidates.filter(F.isnull("outcome")).groupBy(*SALES.grain).agg(*(first[a].alias(a) for a in m.AMOUNTS))
+    totals = [F.zeroifnull(F.sum(F.col("copies") * weight)).alias(name) for name, weight in _weights().items()]
+    return candidates.groupBy(*_GROUP_KEY, *more_keys).agg(*(first[name].alias(name) for name in m.AMOUNTS), *totals)
+
 
+def fact_groups(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All joined item rows, grouped and stored once for both :func:`facts_of` and :func:`losses_of`."""
+    return materialize(_collapse(candidate_rows(tables)), "facts")
 
-def reconcile(candidates: DataFrame) -> DataFrame:
-    """Rows and amounts by what became of them: left out and why, ``loaded``, ``repeated`` or ``collapsed``.
 
-    A row that shares a fact's grain is repeated if it is of the same order, and collapsed if of another.
+def facts_of(groups: DataFrame) -> DataFrame:
+    """One complete row per grain: the least by order id, price and freight.
+
+    The grain leaves out the order id, so equal items of orders with the same times and places become one fact.
     """
-    weights = {"row_count": F.lit(1), "price_total": F.col("price"), "freight_total": F.col("freight_value")}
-    totals = [F.zeroifnull(F.sum(F.col("copies") * weight)).alias(name) for name, weight in weights.items()]
-    sums = [F.sum(name).alias(name) for name in weights]
-    left_out = candidates.filter(F.isnotnull("outcome")).groupBy("outcome").agg(*totals)
-    by_grain = (
-        candidates.filter(F.isnull("outcome"))
-        .groupBy(*SALES.grain, "order_id")
-        .agg(F.min(F.struct(*(weight.alias(name) for name, weight in weights.items()))).alias("fact"), *totals)
-        .groupBy(*SALES.grain)
-        .agg(F.min(F.struct("order_id", "fact", *weights)).alias("first_order"), *sums)
+    return groups.filter(F.isnull("outcome")).select(*SALES.grain, *m.AMOUNTS)
+
+
+def _total_shares(groups: DataFrame, shares: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Totals per outcome, where ``shares`` divide each total of a complete group among further outcomes."""
+
+    def share(outcome: Column, part: Callable[[str], Column]) -> Column:
+        return F.struct(outcome.alias("outcome"), *(part(total).alias(total) for total in _weights()))
+
+    complete = F.array(*(share(F.lit(outcome), part) for outcome, part in shares.items()))
+    divided = F.when(F.isnull("outcome"), complete).otherwise(F.array(share(F.col("outcome"), F.col)))
+    occurring = groups.select(F.inline(divided)).filter(F.col("row_count") > 0)
+    return occurring.groupBy("outcome").agg(*(F.sum(total).alias(total) for total in _weights()))
+
+
+def losses_of(groups: DataFrame) -> DataFrame:
+    """Rows and amounts that were ``loaded``, ``lost_to_key`` by sharing a fact's grain, or left out, and why."""
+    fact = _weights()
+    return _total_shares(groups, {"loaded": fact.get, "lost_to_key": lambda total: F.col(total) - fact[total]})
+
+
+def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`losses_of`, telling rows ``repeated`` within a fact's own order from those ``collapsed`` from others."""
+    fact = _weights()
+    first_order = F.min(F.struct("order_id", *m.AMOUNTS, *fact))
+    groups = (
+        _collapse(candidate_rows(tables), "order_id")
+        .groupBy(*_GROUP_KEY)
+        .agg(
+            first_order.alias("first_order"),
+            *(first_order[name].alias(name) for name in m.AMOUNTS),
+            *(F.sum(total).alias(total) for total in fact),
+        )
     )
     shares = {
-        "loaded": lambda name: F.col(f"first_order.fact.{name}"),
-        "repeated": lambda name: F.col(f"first_order.{name}") - F.col(f"first_order.fact.{name}"),
-        "collapsed": lambda name: F.col(name) - F.col(f"first_order.{name}"),
+        "loaded": fact.get,
+        "repeated": lambda total: F.col("first_order")[total] - fact[total],
+        "collapsed": lambda total: F.col(total) - F.col("first_order")[total],
     }
-    split = [
-        F.struct(F.lit(outcome).alias("outcome"), *(share(name).alias(name) for name in weights))
-        for outcome, share in shares.items()
-    ]
-    complete = by_grain.select(F.inline(F.array(*split))).filter(F.col("row_count") > 0)
-    return left_out.unionByName(complete.groupBy("outcome").agg(*sums))
+    return _total_shares(groups, shares)

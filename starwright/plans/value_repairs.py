@@ -33,7 +33,7 @@ def _log(spark: SparkSession, output: str | None, *tables: AuditedTable) -> Data
 
 def _read_addresses(spark: SparkSession, source: str) -> Tables:
     tables = m.read_audited(spark, source, m.LOCATIONS)
-    return {name: tables[name].with_columns({"city_before": F.col(city)}) for name, (city, _) in m.LOCATIONS.items()}
+    return {name: tables[name].with_columns({"city_before": F.col(city)}) for name, city in m.CITIES.items()}
 
 
 def _city_changes(tables: Tables) -> DataFrame:
@@ -41,7 +41,7 @@ def _city_changes(tables: Tables) -> DataFrame:
         tables[name]
         .rows.select(F.lit(name), *tables[name].key, "city_before", city)
         .toDF("table_name", "row_key", "city_before", "city_after")
-        for name, (city, _) in m.LOCATIONS.items()
+        for name, city in m.CITIES.items()
     )
 
 
@@ -92,11 +92,8 @@ def normalize_order_dates(spark: SparkSession, source: str, output: str | None =
     orders = repairs.normalize_dates(raw, m.ORDER_TIMES)
     failed = {time: F.col(f"_had_{time}") & F.isnull(time) for time in m.ORDER_TIMES}
     failures = orders.rows.agg(*(F.count_if(lost).alias(time) for time, lost in failed.items()))
-    run_together(
-        spark,
-        lambda: _log(spark, output, orders),
-        lambda: write_report(failures.unpivot([], list(failed), "column_name", "failed_count"), f"{output}/failed_dates"),
-    )
+    report = failures.unpivot([], list(failed), "column_name", "failed_count")
+    run_together(spark, lambda: _log(spark, output, orders), lambda: write_report(report, f"{output}/failed_dates"))
     return orders.rows.select("order_id", *m.ORDER_TIMES, count_true(failed.values()).alias("failed_count"))
 
 

@@ -1,5 +1,7 @@
 """The results of the single repair jobs, stated in DuckDB SQL."""
 
+from collections.abc import Iterator
+
 from starwright.plans import marketplace as m
 from starwright.plans.marketplace_sql import (
     ITEMS,
@@ -42,8 +44,8 @@ REPAIRED_TIMES = {
 }
 
 _CITIES = union_all(
-    f"SELECT '{name}' AS table_name, {m.RECONCILED[name].primary_key[0]} AS row_key, {city} AS city_before FROM {RAW[name]}"
-    for name, (city, _) in m.LOCATIONS.items()
+    f"SELECT '{name}' AS table_name, {name.lower()}_id AS row_key, {city} AS city_before FROM {RAW[name]}"
+    for name, city in m.CITIES.items()
 )
 
 STANDARDIZED_CITIES = f"SELECT *, {title_case(trim('city_before'))} AS city_after FROM ({_CITIES})"
@@ -68,14 +70,16 @@ near AS MATERIALIZED (
     WHERE least(length(a), length(b)) >= 5 AND abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 4),
 links AS MATERIALIZED (
     SELECT * FROM near WHERE list_bool_or(
-        [a[:i] = b[:i] AND (a[i + 2:] IN (b[i + 2:], b[i + 1:]) OR a[i + 1:] = b[i + 2:]) FOR i IN range(length(a) + 1)])),
+        [a[:i] = b[:i] AND (a[i + 2:] IN (b[i + 2:], b[i + 1:]) OR a[i + 1:] = b[i + 2:])
+         FOR i IN range(length(a) + 1)])),
 reach(state, origin, city) AS (
     SELECT state, city, city FROM places
     UNION SELECT reach.state, origin, b FROM reach JOIN links ON links.state = reach.state AND a = city),
 clusters AS (
     SELECT state, origin, first(city ORDER BY row_count DESC, city) AS canonical_city, count(*) AS cluster_size
     FROM reach JOIN places USING (state, city) GROUP BY state, origin)
-SELECT places.*, canonical_city, cluster_size FROM places JOIN clusters ON clusters.state = places.state AND origin = city"""
+SELECT places.*, canonical_city, cluster_size
+FROM places JOIN clusters ON clusters.state = places.state AND origin = city"""
 
 NORMALIZED_ORDER_DATES = f"""
 SELECT order_id, {each(f"({mixed_time('@')})::VARCHAR AS @", m.ORDER_TIMES)},
@@ -94,7 +98,8 @@ _PRODUCT_FILLS = ("product_length_cm", "product_weight_g", "product_photos_qty")
 _ITEM_FILLS = ("seller_id", "price", "freight_value")
 
 PRODUCTS_FILLED_GLOBALLY = f"""
-SELECT product_id, {each("coalesce(@, @_fill) AS @", _PRODUCT_FILLS)}, {each(_FILLED, _PRODUCT_FILLS, " + ")} AS filled_count
+SELECT product_id, {each("coalesce(@, @_fill) AS @", _PRODUCT_FILLS)},
+       {each(_FILLED, _PRODUCT_FILLS, " + ")} AS filled_count
 FROM (
     SELECT *, avg(product_length_cm) OVER () AS product_length_cm_fill,
            median(product_weight_g::DOUBLE) OVER () AS product_weight_g_fill,
@@ -130,7 +135,8 @@ kept AS (SELECT * FROM plausible WHERE order_status IS DISTINCT FROM 'canceled')
 filled AS {with_filled_times("kept")}
 """ + each(
     """SELECT '@' AS column_name, (SELECT count(*) FROM plausible) AS rows_before, count(*) AS rows_after,
-              (SELECT 100 * avg((@ IS NULL)::INT) FROM plausible) AS pct_before, 100 * avg((@ IS NULL)::INT) AS pct_after
+              (SELECT 100 * avg((@ IS NULL)::INT) FROM plausible) AS pct_before,
+              100 * avg((@ IS NULL)::INT) AS pct_after
        FROM filled""",
     m.PROGRESS_TIMES,
     " UNION ALL ",
@@ -192,16 +198,18 @@ def _cell_changes(step: str, name: str, column: str, before: str, after: str) ->
     WHERE value_before <> value_after"""
 
 
-_TITLED = {(name, city): title_case(trim(city)) for name, (city, _) in m.LOCATIONS.items()}
+def _chain_of_repairs() -> Iterator[str]:
+    lowered = f"lower({trim(m.CATEGORY_NAME)})"
+    yield _cell_changes("standardize_strings", m.PRODUCT, m.CATEGORY_NAME, m.CATEGORY_NAME, lowered)
+    for name, city in m.CITIES.items():
+        titled = title_case(trim(city))
+        yield _cell_changes("standardize_strings", name, city, city, titled)
+        yield _cell_changes("canonicalize_enum", name, city, titled, canonical_city(titled))
+    for time, repaired in REPAIRED_TIMES.items():
+        yield _cell_changes("fix_temporal_inconsistency", m.ORDER, time, time, repaired)
 
-CELL_CHANGES = union_all(
-    [
-        _cell_changes("standardize_strings", m.PRODUCT, m.CATEGORY_NAME, m.CATEGORY_NAME, f"lower({trim(m.CATEGORY_NAME)})"),
-        *(_cell_changes("standardize_strings", *cell, cell[1], titled) for cell, titled in _TITLED.items()),
-        *(_cell_changes("canonicalize_enum", *cell, titled, canonical_city(titled)) for cell, titled in _TITLED.items()),
-        *(_cell_changes("fix_temporal_inconsistency", m.ORDER, time, time, after) for time, after in REPAIRED_TIMES.items()),
-    ]
-)
+
+CELL_CHANGES = union_all(_chain_of_repairs())
 
 CHANGES_PER_STEP = f"""
 SELECT step, count(*) AS changes, string_agg(DISTINCT column_name, ', ' ORDER BY column_name) AS columns_affected

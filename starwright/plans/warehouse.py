@@ -22,27 +22,31 @@ from starwright.sources.workspace import materialize, new_folder
 _LOCATION_COLUMNS = (*m.LOCATIONS[m.CUSTOMER], *m.LOCATIONS[m.SELLER])
 
 
-def write_star(tables: Mapping[str, DataFrame], candidates: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the star's nine tables under ``output``, each by its name, and return them as stored."""
-    facts = materialize(sales_star.select_facts(candidates), "facts")
-    return SALES.load(facts, lambda name, rows: write_table(rows, f"{output}/{name}"), sales_star.category_catalog(tables))
+def _write_star(tables: Mapping[str, DataFrame], groups: DataFrame, output: str) -> dict[str, DataFrame]:
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{output}/{name}")
+
+    return SALES.load(sales_star.facts_of(groups), save, sales_star.category_catalog(tables))
 
 
 def build_star(spark: SparkSession, source: str, output: str | None = None) -> dict[str, DataFrame]:
-    """Read the six tables and write the star, without the reports of :func:`build_star_schema`."""
+    """Write the star's nine tables under ``output``, each by its name, and return them as stored."""
     tables = m.read_tables(spark, source)
-    return write_star(tables, sales_star.candidate_rows(tables), output or new_folder(spark, "warehouse"))
+    return _write_star(tables, sales_star.fact_groups(tables), output or new_folder(spark, "warehouse"))
 
 
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine tables that :func:`write_star` wrote."""
+    """The nine tables that :func:`build_star` wrote."""
     return {schema.name: spark.read.schema(schema.ddl).parquet(f"{folder}/{schema.name}") for schema in SALES.schemas}
 
 
 def describe_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per table its rows, and the range of its ids for a dimension or the sums of its amounts for the facts."""
     no_id, no_amount = F.lit(None).cast("long"), number(None)
-    figures = {each.name: [F.min(each.id_column), F.max(each.id_column), no_amount, no_amount] for each in SALES.dimensions}
+    figures = {
+        dimension.name: [F.min(dimension.id_column), F.max(dimension.id_column), no_amount, no_amount]
+        for dimension in SALES.dimensions
+    }
     figures[FACT_TABLE] = [no_id, no_id, *map(F.sum, m.AMOUNTS)]
     names = ("table_name", "row_count", "min_id", "max_id", "price_total", "freight_total")
     return stack(star[name].agg(F.lit(name), F.count("*"), *columns).toDF(*names) for name, columns in figures.items())
@@ -56,11 +60,11 @@ def build_star_schema(spark: SparkSession, source: str, output: str | None = Non
     """
     output = output or new_folder(spark, "warehouse")
     tables = m.read_tables(spark, source)
-    candidates = materialize(sales_star.candidate_rows(tables), "candidates")
+    groups = sales_star.fact_groups(tables)
     star, _ = run_together(
         spark,
-        lambda: write_star(tables, candidates, output),
-        lambda: write_report(sales_star.reconcile(candidates), f"{output}/reconciliation", "outcome"),
+        lambda: _write_star(tables, groups, output),
+        lambda: write_report(sales_star.losses_of(groups), f"{output}/reconciliation", "outcome"),
     )
     violations = count_violations(star, SALES.schemas)
     write_report(violations, f"{output}/constraint_violations", "table_name", "column_name", "constraint_kind")
@@ -80,7 +84,7 @@ def fact_table(spark: SparkSession, source: str, output: str | None = None) -> D
 
 def fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Account for every item and its amounts on the way into the fact table."""
-    return sales_star.reconcile(materialize(sales_star.candidate_rows(m.read_tables(spark, source)), "candidates"))
+    return sales_star.reconcile(m.read_tables(spark, source))
 
 
 def warehouse_base(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,8 @@ _GRAIN = ", ".join((m.CATEGORY_NAME, *_PLACES, *m.ORDER_TIMES, "order_item_id"))
 def _judged_items(tables: Mapping[str, str]) -> str:
     return f"""
     SELECT *, coalesce(fault, CASE WHEN row_number() OVER grain = 1 THEN 'loaded'
-                                   WHEN order_id = first(order_id) OVER grain THEN 'repeated' ELSE 'collapsed' END) AS outcome
+                                   WHEN order_id = first(order_id) OVER grain THEN 'repeated'
+                                   ELSE 'collapsed' END) AS outcome
     FROM (
         SELECT *, CASE WHEN NOT {among("order_id", tables[m.ORDER])} THEN 'no_order'
                        WHEN NOT {among(m.CATEGORY_NAME, tables[m.CATEGORY])} THEN 'no_category'

@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Without this, Spark leaves a hot key in one task whenever splitting it would cost a further shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+JOIN_SETTINGS = {
+    # Without this, Spark leaves a hot key in one task whenever splitting it would cost a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,7 +26,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **SKEW_SETTINGS,
+    **JOIN_SETTINGS,
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
 # A file whose fields may hold line breaks is read by one task, so no file may grow without limit.
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 500_000
 
 _DIALECT = {
     "header": True,

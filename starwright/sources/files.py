@@ -28,13 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the files at or below ``path``."""
-    file_system, location = locate(spark, path)
-    listing, entries = file_system.listFiles(location, True), []
-    while listing.hasNext():
-        status = listing.next()
-        entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and modification times of the files at or below the paths."""
+    entries = []
+    for path in paths:
+        file_system, location = locate(spark, path)
+        listing = file_system.listFiles(location, True)
+        while listing.hasNext():
+            status = listing.next()
+            entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A row group is read by one task. Small ones let the next step spread out even if few tasks wrote the table.
+ROW_GROUP_BYTES = 16 * 2**20
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, "overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

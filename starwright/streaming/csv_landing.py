@@ -33,7 +33,9 @@ def landed_tables(spark: SparkSession, output: str, feeds: Sequence[Feed] = FEED
     return BatchedTables(spark, output, schemas)
 
 
-def load_landed_files(spark: SparkSession, inbox: Inbox, output: str, feeds: Sequence[Feed] = FEEDS) -> DataStreamWriter:
+def load_landed_files(
+    spark: SparkSession, inbox: Inbox, output: str, feeds: Sequence[Feed] = FEEDS
+) -> DataStreamWriter:
     """The stream that feeds :func:`landed_tables` from a landing folder."""
     loaded = F.col("loaded")
 

@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.functions.numbers import nan_as_null
@@ -22,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -52,8 +52,7 @@ def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Inbo
     """
     spark = table.sparkSession
     if not files.exists(spark, f"{folder}/_SUCCESS"):
-        deliveries = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-        deliveries.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "delivery")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder, "overwrite")
     return Inbox.in_batches(spark, folder, batches)
 
 

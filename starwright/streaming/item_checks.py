@@ -26,8 +26,9 @@ from starwright.sources.workspace import new_folder
 from starwright.streaming.file_streams import Inbox, catch_up, replay
 from starwright.streaming.sinks import CurrentTable, append_to, route_to
 
-# Over how many state keys the items of one order are spread.
-ORDER_SALTS = 256
+# Over how many state keys one order can be spread, and how many of its items with one deadline stay together.
+ORDER_SALTS = 4096
+ITEMS_PER_SALT = 64
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -44,7 +45,8 @@ def _replay(spark: SparkSession, source: str, table: str, output: str) -> Inbox:
 
 def routed_items(spark: SparkSession, output: str) -> BatchedTables:
     """The stored tables of accepted and of quarantined items."""
-    return BatchedTables(spark, output, dict.fromkeys([ACCEPTED, QUARANTINED], f"{_ITEM_SCHEMA}, failed_columns string"))
+    schema = f"{_ITEM_SCHEMA}, failed_columns string"
+    return BatchedTables(spark, output, {ACCEPTED: schema, QUARANTINED: schema})
 
 
 def route_items(spark: SparkSession, inbox: Inbox, rules: QualityRules, output: str) -> DataStreamWriter:
@@ -52,8 +54,10 @@ def route_items(spark: SparkSession, inbox: Inbox, rules: QualityRules, output:
 
     def check(items: DataFrame) -> DataFrame:
         checked = Assessment(items, m.ITEM, rules, [VALIDITY])
-        failures = {column: checked.fails(VALIDITY, column) for column in rules.validity}
-        failures.update({column: failures[column] | F.isnull(column) for column in rules.required if column in failures})
+        failures = {
+            column: checked.fails(VALIDITY, column) | (F.isnull(column) & (column in rules.required))
+            for column in rules.validity
+        }
         return checked.flagged.select(*items.columns, all_labels(failures).alias("failed_columns"))
 
     sound = F.col("failed_columns") == ""
@@ -77,11 +81,12 @@ def deadline_alerts(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One alert per distinct item deadline and later hand-over of its order, whichever of them arrives first.
 
     Adaptive execution cannot split a hot key of a stateful join, so deadlines are salted. A hand-over is copied
-    only to the salts that its order's items really use: to all of them for a huge order, to one for a single item.
+    only to the salts that its order's items really use: to all of them for a huge order, to one for a usual order.
     """
     limit, carrier = F.col(m.SHIPPING_LIMIT), F.col(m.CARRIER)
     deadlines = m.with_parsed_times(items.select(*m.ITEM_KEY, m.SHIPPING_LIMIT)).dropna(subset=m.SHIPPING_LIMIT)
-    deadlines = deadlines.withColumn("salt", F.pmod(F.xxhash64("order_item_id", limit), F.lit(ORDER_SALTS)))
+    block = F.floor(F.col("order_item_id") / ITEMS_PER_SALT)
+    deadlines = deadlines.withColumn("salt", F.pmod(F.xxhash64(block, limit), F.lit(ORDER_SALTS)))
     handovers = m.with_parsed_times(orders.select("order_id", m.CARRIER)).dropna().distinct()
     salted_handovers = handovers.join(deadlines.select("order_id", "salt").distinct(), "order_id")
     return (
@@ -127,7 +132,8 @@ def screen_items(spark: SparkSession, inbox: Inbox, fences: Sequence[Fences], ou
     counts = items.groupBy("seller_id").agg(
         F.count("*").alias("screened_rows"), F.count_if(is_outlier).alias("outlier_rows")
     )
-    return [append_to(items.filter(is_outlier), f"{output}/outliers"), seller_counts_table(spark, output).fed_by(counts)]
+    outliers = items.filter(is_outlier)
+    return [append_to(outliers, f"{output}/outliers"), seller_counts_table(spark, output).fed_by(counts)]
 
 
 def stream_outlier_screen(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions import text
 from tests.support import values_of
 
-TEXTS = st.lists(st.text("abZÉéßǆőÿ '-_1\t\n  ̧̃🏠", max_size=12), min_size=30, max_size=60)
+TEXTS = st.lists(st.text("abZÉéßǆőÿ '-_1\t\n\u00a0\u2003\u0303\u0327🏠", max_size=12), min_size=30, max_size=60)
 
 
 @pytest.mark.parametrize(
@@ -35,7 +35,8 @@ def apply(frame, expression, cases):
 
 
 def test_names_hold_only_latin_letters_spaces_apostrophes_and_hyphens(frame):
-    cases = {"vila d'orma-luz": True, "são brano\n": True, "": False, "km 14": False, "são": False, None: None}
+    cases = {"vila d'orma-luz": True, "são\u00a0brano\n": True, None: None}
+    cases |= dict.fromkeys(["", "km 14", "sa\u0303o"], False)
     assert apply(frame, text.is_name, cases) == cases
 
 

@@ -23,7 +23,7 @@ def test_mixed_formats_are_read_month_first(frame):
     cases = {
         "03/12/2017 02:30:00": "2017-03-12 02:30:00",
         "03/12/2017T02:30:00": "2017-03-12 02:30:00",
-        " 2017-03-12\t": "2017-03-12 00:00:00",
+        "\u00a02017-03-12\t": "2017-03-12 00:00:00",
         "02/29/2016": "2016-02-29 00:00:00",
         "02/29/2017": None,
         "25/03/2017": None,
@@ -32,7 +32,7 @@ def test_mixed_formats_are_read_month_first(frame):
         "2017-03-12 02:30": None,
         "2017-03-12 02:30:00Z": None,
     }
-    rewritten = times.format_time(times.parse_mixed_time(F.col("value")))
+    rewritten = times.normalize_time(F.col("value"))
     assert values_of(frame("value string", list(cases)), rewritten) == list(cases.values())
 
 

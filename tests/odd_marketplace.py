@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 CITIES = ["vila d'orma-luz", "são brano", "porto zel", "porto zal", "porto zals", "vbr"]
-ODD_CITIES = [None, "", " ", " PORTO zel\t", "são brano", "km 14", "porto\nzel", "z" * 120, "casa 🏠", " VBR"]
+ODD_CITIES = [None, "", " ", "\u00a0PORTO zel\t", "sa\u0303o brano", "km 14", "porto\nzel", "z" * 120, "casa 🏠", " VBR"]
 SELLER_CITIES = ["porto zel / aa", "porto zel\\aa", "vbr, aa", "vila d´orma-luz", "(x) vbr (y)", "12 / aa", "0000"]
 STATES, ODD_STATES = ["AA", "BB", "CC"], [None, "", "aa", "BB ", "ZZ", "ABROAD"]
 STATUSES = ["delivered"] * 5 + ["shipped", "canceled"]
@@ -48,7 +48,7 @@ CATEGORIES = [
 ]
 ODD_CATEGORIES = [None, None, "", "home_good", "abcdx", "JARDIM", "pc_gamer", "pc_gamer", "only_once", "y" * 130]
 ODD_LINES = ["", "\r", " ", "a,b", 'a,"b,c,d', '"a"x,b,c,d', 'a"a,b,c,d', "a,b,c,d,e,f,g,h", ",,,", ",,,,,,"]
-SELLER_LINES = ['s1,00123, vbr ,"A""A"', '"s2","NA","a,b",""\r', "s3,n/a,a\\,#N/A", "s4,1,a\rb,None", "#s5,1,'a',\"\\\""]
+SELLER_LINES = ['s1,00123, vbr ,"A""A"', '"s2","NA","a,b",""\r', "s3,n/a,a\\,#N/A", "s4,1,a\rb,None", '#s5,1,a,"\\"']
 ITEM_LINES = [
     "o1,1,p1,s1,2017-03-12 02:30:00,10.5,-2",
     '"o1","02","p1","NULL","2017-03-12","10,5",".5"\r',
@@ -96,12 +96,13 @@ class _Maker:
 def _csv_lines() -> list[tuple]:
     seller_header = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
     files = {
-        ("a b+c%20=é.csv", "sellers"): [f"﻿{seller_header}\r", *SELLER_LINES, seller_header, *ODD_LINES],
+        ("a b+c%20=é.csv", "sellers"): [f"\ufeff{seller_header}\r", *SELLER_LINES, seller_header, *ODD_LINES],
         ("_blank_header.csv", "sellers"): ["", *SELLER_LINES[:1] * 2],
         ("header_only.csv", "sellers"): [seller_header],
         ("items.csv", "order_items"): ["a,b,c,d,e,f,g", *ODD_LINES, *ITEM_LINES, ITEM_LINES[0]],
     }
-    return [(name, n, feed, line) for (name, feed), lines in files.items() for n, line in enumerate(lines, start=1)][::-1]
+    rows = [(name, n, feed, line) for (name, feed), lines in files.items() for n, line in enumerate(lines, start=1)]
+    return rows[::-1]
 
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:

@@ -41,9 +41,11 @@ def test_a_row_is_removed_by_the_first_step_that_names_it_and_changes_no_more(au
     for state in (table, table.materialized()):
         assert_same_rows(state.rows, [("4", "D")])
         assert_same_rows(
-            state.removed(), [("1", "a", "first", "listed"), ("2", "b", "second", "early"), ("3", "c", "third", "listed")]
+            state.removed(),
+            [("1", "a", "first", "listed"), ("2", "b", "second", "early"), ("3", "c", "third", "listed")],
         )
-    assert_same_rows(removal_counts([table]).select("step", "rows_removed"), [("first", 1), ("second", 1), ("third", 1)])
+    counts = removal_counts(table.log()).select("step", "rows_removed")
+    assert_same_rows(counts, [("first", 1), ("second", 1), ("third", 1)])
     assert entries(table).filter("action = 'changed'").count() == 1
 
 

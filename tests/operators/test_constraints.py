@@ -2,10 +2,20 @@
 
 import math
 
-from starwright.operators.constraints import Field, ForeignKey, TableSchema, admit, conform, count_violations, failed_casts
+from starwright.operators.constraints import (
+    Field,
+    ForeignKey,
+    TableSchema,
+    admit,
+    conform,
+    count_violations,
+    failed_casts,
+)
 from tests.support import assert_same_rows
 
-PARENT = TableSchema("Parent", [Field("id", "string"), Field("code", "string", max_length=2)], ["id"], unique=[["code"]])
+PARENT = TableSchema(
+    "Parent", [Field("id", "string"), Field("code", "string", max_length=2)], ["id"], unique=[["code"]]
+)
 CHILD = TableSchema(
     "Child",
     [Field("owner", "string"), Field("line", "int"), Field("note", "string", required=False, max_length=3)],

@@ -32,7 +32,8 @@ def test_children_go_with_any_parent_row_and_emptied_parents_follow(shop):
 
 
 def test_deleting_a_whole_key_takes_its_sound_rows_too(shop):
-    tables = deletion.delete_whole_keys(shop, "step", shop["Product"].rows.filter(~F.col("sound")), "unsound", ITEM_PRODUCT)
+    unsound = shop["Product"].rows.filter(~F.col("sound"))
+    tables = deletion.delete_whole_keys(shop, "step", unsound, "unsound", ITEM_PRODUCT)
     assert_same_rows(tables["Product"].rows, [("y", None)])
     assert tables["Item"].removed().count() == 2
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from starwright.operators.changes import upsert
 from starwright.operators.deadlines import count_late_events
 from starwright.operators.joins import absent_keys, flag_members, lookup
-from starwright.operators.numbering import number_rows, running_total
-from tests.support import assert_same_rows
+from starwright.operators.numbering import number_in_order, number_rows, running_total
+from tests.support import assert_same_rows, settings
 
 
 def test_null_keys_match_only_when_asked_to(frame):
-    rows, names = frame("key string", ["a", "", None]), frame("key string, name string", [("", "blank"), (None, "null")])
+    rows = frame("key string", ["a", "", None])
+    names = frame("key string, name string", [("", "blank"), (None, "null")])
     assert_same_rows(lookup(rows, names, ["key"]), [("a", None), ("", "blank"), (None, None)])
     assert_same_rows(lookup(rows, names, ["key"], nulls_match=True), [("a", None), ("", "blank"), (None, "null")])
     assert_same_rows(lookup(rows, names, ["key"], "left_anti"), [("a",), (None,)])
@@ -25,7 +26,10 @@ def test_numbers_are_gapless_and_independent_of_partitioning(spark):
     values = spark.range(-50, 950).select((F.col("id") * 7).alias("value"))
     expected = [(1000 + index, (index - 50) * 7) for index in range(1000)]
     for partitions in (1, 7):
-        assert_same_rows(number_rows(values.repartition(partitions), "n", 1000, F.expr("value div 90"), ["value"]), expected)
+        numbered = number_rows(values.repartition(partitions), "n", 1000, F.expr("value div 90"), ["value"])
+        assert_same_rows(numbered, expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(number_in_order(values.repartition(3), "n", 1000, ["value"]), expected)
 
 
 def test_running_totals_restart_in_each_group(frame):
@@ -46,14 +50,13 @@ def test_late_events_are_counted_as_if_all_pairs_were_formed(frame):
         comparable = [happened for happened in paired if due and happened]
         expected.append((key, due, len(paired), len(comparable), sum(due < happened for happened in comparable)))
 
-    counted = count_late_events(
-        frame("key string, due timestamp_ntz", deadlines), frame("key string, at timestamp_ntz", events), "key", "due", "at"
-    )
-    assert_same_rows(counted, expected)
+    sides = frame("key string, due timestamp_ntz", deadlines), frame("key string, at timestamp_ntz", events)
+    assert_same_rows(count_late_events(*sides, "key", "due", "at"), expected)
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_by_its_latest_change(frame):
     target = frame("key string, value string", [("a", "1"), ("a", "2"), ("b", "3"), ("b", "3")])
-    changes = frame("key string, value string, day int, serial int", [("a", "x", 1, 9), ("a", None, 2, 2), ("a", "y", 2, 1)])
+    rows = [("a", "x", 1, 9), ("a", None, 2, 2), ("a", "y", 2, 1)]
+    changes = frame("key string, value string, day int, serial int", rows)
     merged = upsert(target, changes.union(changes.withColumn("key", F.lit("c"))), ["key"], ["day", "serial"])
     assert_same_rows(merged, [("a", None, "updated"), ("b", "3", "kept"), ("b", "3", "kept"), ("c", None, "inserted")])

@@ -59,5 +59,5 @@ def test_clusters_are_the_chains_of_single_edits_within_a_group(frame):
 def test_long_chains_and_stars_are_single_components(spark):
     chain = spark.range(3000).select(F.col("id").alias("source"), (F.col("id") + 1).alias("target"))
     star = spark.range(10_001, 11_000).select(F.col("id").alias("source"), F.lit(10_000).alias("target"))
-    sizes = connected_components(chain.union(star)).groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
-    assert rows_of(sizes) == [(0, 3001), (10_000, 1000)]
+    sizes = connected_components(chain.union(star)).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert rows_of(sizes.drop("component")) == [(0, 3001), (10_000, 1000)]

@@ -20,7 +20,8 @@ def from_counts(frame, counts):
 def test_the_status_follows_the_rounded_percent(spark):
     table = spark.range(100_000).selectExpr("nullif(id, 0) AS rare", "if(id < 9996, NULL, 1) AS common", "id")
     assert_same_rows(
-        summarize_missing(table), [("rare", 1, 99_999, 0.0, "OK", "bigint"), ("common", 9996, 90_004, 10.0, "High", "int")]
+        summarize_missing(table),
+        [("rare", 1, 99_999, 0.0, "OK", "bigint"), ("common", 9996, 90_004, 10.0, "High", "int")],
     )
 
 
@@ -39,6 +40,7 @@ def test_nan_is_missing_and_empty_text_is_not(frame):
         ({"a": (0, 10), "b": (5, 5), "c": (10, 0)}, (20.0, 2, 0.000045, "mar", "***")),
         ({"a": (0, 10), "b": (0, 5)}, (0.0, 0, 1.0, "mcar", "ns")),
         ({"a": (3, 10)}, (0.0, 0, 1.0, "mcar", "ns")),
+        ({}, (0.0, 0, 1.0, "mcar", "ns")),
     ],
 )
 def test_chi_square(frame, counts, expected):
@@ -52,6 +54,7 @@ def test_chi_square(frame, counts, expected):
         ({"a": (0, 5), "b": (5, 0)}, (10, 5, 1, 1.0, "strong_mar")),
         ({"a": (0, 5), None: (5, 0)}, (10, 5, 0, 0.0, "mcar")),
         ({"a": (0, 5), "b": (0, 5)}, (10, 0, 1, None, "failed")),
+        ({}, (0, 0, 0, None, "failed")),
     ],
 )
 def test_both_regressions_agree_on_a_single_category(frame, counts, expected):
@@ -66,7 +69,8 @@ def test_regression_on_numbers_reaches_the_optimum_even_under_separation(frame,
     random = np.random.default_rng(2)
     x, level = random.normal(size=400), random.integers(0, 4, 400)
     missing = (slope * x + 0.4 * level + random.logistic(size=400) > 1) & (level < 3)
-    rows = [(bool(m), None if i % 50 == 0 else float(v), 7.0, int(k)) for i, (m, v, k) in enumerate(zip(missing, x, level))]
+    x[::50] = np.nan
+    rows = list(zip(missing.tolist(), x.tolist(), [7.0] * 400, level.tolist()))
     table = frame("missing boolean, x double, flat double, level int", rows)
 
     fit = logit_on_features(table, "subject", "missing", ["x", "flat"], "level").first()

@@ -12,7 +12,7 @@ from starwright.operators.isolation_forest import IsolationForest, fit_isolation
 from starwright.operators.local_outliers import flag_local_outliers
 from starwright.operators.profiling import Distributions
 from tests.brute_force import local_outlier_factors, standardized
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +101,7 @@ def test_scores_follow_from_walking_each_tree(spark, columns):
     normal_length = 2 * (math.log(255) + np.euler_gamma) - 2 * 255 / 256
     lengths = np.array([[path_length(tree, point) for tree in forest.trees] for point in standardized(values)])
     assert len(forest.trees) == 10
-    assert table.select(forest.anomaly()).toPandas().iloc[:, 0].tolist() == pytest.approx(2 ** (-lengths.mean(1) / normal_length))
+    assert values_of(table, forest.anomaly()) == pytest.approx(2 ** (-lengths.mean(1) / normal_length))
 
 
 @pytest.mark.parametrize("rows", [[], [(1.0, None)], [(1.0, 2.0)] * 5])

@@ -68,7 +68,8 @@ def test_findings_are_ranked_by_rows_and_name_the_failing_checks(frame):
     table = frame("key int, a int, b int, c int", [(1, None, None, None), (2, 1, 1, 1), (2, 1, 1, 1)])
     findings = reports.findings(Assessment(table, "T", QualityRules(unique=["key"])).scorecard())
     first, second = findings.orderBy("priority").collect()
-    assert (first.dimension, first.rows_affected, second.dimension, second.priority) == ("Uniqueness", 2, "Completeness", 2)
+    assert (first.dimension, first.rows_affected) == ("Uniqueness", 2)
+    assert (second.dimension, second.priority) == ("Completeness", 2)
     assert second.task.endswith("(a, b, c).")
 
 

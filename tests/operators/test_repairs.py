@@ -42,7 +42,7 @@ def test_the_last_alias_wins_and_is_applied_once(audited, frame):
 
 
 def test_a_place_is_repaired_only_if_a_name_remains(audited):
-    table = audited("city string", ["zel / aa", "são (x)", "123 / aa", "/aa", None])
+    table = audited("city string", ["zel / aa", "sa\u0303o (x)", "123 / aa", "/aa", None])
     assert values_of(repairs.repair_place_names(table, "city").rows, "city") == ["zel", "são", "123 / aa", "/aa", None]
 
 
@@ -58,7 +58,8 @@ def test_times_are_moved_to_the_right_side_of_the_anchor_once(audited):
     table = audited("anchor timestamp_ntz, early timestamp_ntz, late timestamp_ntz", rows)
     for _ in range(2):
         table = repairs.repair_time_order(table, "anchor", ["early"], {"late": 24 * HOUR})
-    assert_same_rows(table.rows_with_change_count("n"), [(NOON, NOON, NOON + 24 * HOUR, 2), (*rows[1], 0), (*rows[2], 0)])
+    repaired = (NOON, NOON, NOON + 24 * HOUR)
+    assert_same_rows(table.rows_with_change_count("n"), [(*repaired, 2), (*rows[1], 0), (*rows[2], 0)])
 
 
 @pytest.mark.parametrize(("strategy", "expected"), [("mean", 3.5), ("median", 2.0), ("mode", 1)])

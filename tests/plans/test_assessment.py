@@ -15,10 +15,14 @@ def test_assessment_saves_its_scores_and_evidence_in_place_of_earlier_ones(spark
     unscored = assessment.assess_raw_tables(spark, empty, str(tmp_path))
     assert rows_of(unscored.select("score", "issues", "status")) == [(None, 0, None)] * 25
 
-    scores = {(row.table_name, row.dimension): row for row in assessment.assess_raw_tables(spark, odd, str(tmp_path)).collect()}
-
-    saved = {(table, row["dimension"]): row for table in m.TABLES for row in read_report(tmp_path / f"scorecards/table_name={table}")}
-    assert {key: float(row["score"]) for key, row in saved.items()} == {key: row.score for key, row in scores.items()}
+    scores = {row[:2]: row for row in assessment.assess_raw_tables(spark, odd, str(tmp_path)).collect()}
+
+    saved = {
+        (table, row["dimension"]): float(row["score"])
+        for table in m.TABLES
+        for row in read_report(tmp_path / f"scorecards/table_name={table}")
+    }
+    assert saved == {key: row.score for key, row in scores.items()}
     assert scores[m.ORDER, "Timeliness"].details.startswith("stale: ")
     assert "order_approved_at: " in scores[m.ORDER, "Completeness"].details
     assert [row["table_name"] for row in read_report(tmp_path / "overall_scores")] == sorted(m.TABLES)

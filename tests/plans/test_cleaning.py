@@ -41,8 +41,9 @@ def test_the_log_and_the_reports_account_for_every_row(spark, odd, cleaned):
         actions = log[log.table_name == table].action
         growth = m.read_table(spark, str(cleaned), table).count() - m.read_table(spark, odd, table).count()
         assert growth == (actions == "added").sum() - (actions == "removed").sum()
-    assert sum(int(row["rows_removed"]) for row in read_report(cleaned / "rows_removed")) == (log.action == "removed").sum()
-    assert {row["step"]: int(row["changes"]) for row in read_report(cleaned / "audit_summary")} == dict(log.step.value_counts())
+    removals, summary = read_report(cleaned / "rows_removed"), read_report(cleaned / "audit_summary")
+    assert sum(int(row["rows_removed"]) for row in removals) == (log.action == "removed").sum()
+    assert {row["step"]: int(row["changes"]) for row in summary} == dict(log.step.value_counts())
     assert [row["pct_after"] for row in read_report(cleaned / "missing_before_after")] == ["0.0"] * 3
 
 
@@ -69,7 +70,8 @@ def test_orders_without_items_stay_unless_the_step_has_a_reason_to_look(spark, t
 
 def test_repairs_report_what_they_could_not_mend(spark, odd, tmp_path):
     sellers = value_repairs.repair_seller_cities(spark, odd, str(tmp_path)).toPandas()
-    assert {row["city"] for row in read_report(tmp_path / "invalid_cities")} == set(sellers[sellers.outcome == "invalid"].city_before)
+    invalid = set(sellers[sellers.outcome == "invalid"].city_before)
+    assert {row["city"] for row in read_report(tmp_path / "invalid_cities")} == invalid
     assert spark.read.parquet(f"{tmp_path}/audit_log").count() == (sellers.outcome == "repaired").sum()
 
     failures = value_repairs.normalize_order_dates(spark, odd, str(tmp_path)).toPandas().failed_count.sum()

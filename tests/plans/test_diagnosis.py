@@ -32,7 +32,8 @@ def test_the_forest_flags_the_extreme_two_percent(spark, sample, tmp_path):
     assert extreme.is_outlier.mean() >= 0.9 and not central.is_outlier.any()
     assert scored.groupby(AMOUNTS, dropna=False).score.nunique().max() == 1
     [statistics] = read_report(tmp_path / "statistics")
-    assert (int(statistics["flagged_rows"]), float(statistics["least_score"])) == (scored.is_outlier.sum(), scored.score.min())
+    assert int(statistics["flagged_rows"]) == scored.is_outlier.sum()
+    assert float(statistics["least_score"]) == scored.score.min()
 
 
 def test_a_saved_forest_finds_the_extremes_among_later_items(spark, sample, items, tmp_path):
@@ -111,14 +112,16 @@ def test_the_diagnosis_agrees_with_its_single_tests(spark, sample, tmp_path):
     votes = duck.sql(amount_outliers_sql.UNIVARIATE_VOTES).df()
     assert found["outliers", "iqr"] == (votes.by_iqr.sum(), None)
     assert found["outliers", "modified_z"] == (votes.by_modified_z.sum(), None)
-    assert found["welch", m.CATEGORY_NAME] == (duck.sql(missing_values_sql.WELCH_TESTS).df().significant.sum(), "possible_mnar")
+    signals = duck.sql(missing_values_sql.WELCH_TESTS).df().significant.sum()
+    assert found["welch", m.CATEGORY_NAME] == (signals, "possible_mnar")
     sizes = {"outlier_scorecard": 4, "outlier_fences": 2, "dearest_outliers": 10, "findings": 12}
     assert {name: len(read_report(tmp_path / name)) for name in sizes} == sizes
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, sample, items):
     estimates = profiles.approx_amount_quantiles(spark, sample).toPandas()
-    periods = pd.concat([items.assign(period="all"), items.assign(period=items.shipping_limit_date.dt.strftime("%Y-%m"))])
+    months = items.shipping_limit_date.dt.strftime("%Y-%m")
+    periods = pd.concat([items.assign(period="all"), items.assign(period=months)])
     values = periods.melt("period", AMOUNTS, "column_name").dropna().groupby(["period", "column_name"]).value
     assert len(estimates) == 5 * values.ngroups
     for row in estimates.itertuples():

@@ -8,9 +8,8 @@ from starwright.plans import end_to_end, incremental, sales_star, warehouse, war
 from starwright.plans import marketplace as m
 from starwright.plans.sales_star import SALES
 from starwright.sources.batches import BatchedTables
-from starwright.sources.workspace import materialize
 from tests import odd_marketplace
-from tests.support import assert_matches_sql, assert_same_rows, read_report, rows_of, values_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report, rows_of, values_of
 
 
 def stop(*arguments):
@@ -20,9 +19,12 @@ def stop(*arguments):
 def test_the_built_star_comes_with_its_reconciliation_and_violations(spark, odd, tmp_path):
     sizes = dict(rows_of(warehouse.build_star_schema(spark, odd, str(tmp_path)).select("table_name", "row_count")))
     for schema in SALES.schemas:
-        assert spark.read.parquet(f"{tmp_path}/{schema.name}").dtypes == [(field.name, field.type) for field in schema.fields]
+        declared = [(field.name, field.type) for field in schema.fields]
+        assert spark.read.parquet(f"{tmp_path}/{schema.name}").dtypes == declared
     outcomes = {row["outcome"]: int(row["row_count"]) for row in read_report(tmp_path / "reconciliation")}
-    assert outcomes["loaded"] == sizes[SALES.fact_name] and outcomes["collapsed"] and outcomes["no_order"]
+    expected = dict(duckdb_on(odd).sql(warehouse_sql.ITEM_OUTCOMES).select("outcome", "row_count").fetchall())
+    expected["lost_to_key"] = expected.pop("repeated") + expected.pop("collapsed")
+    assert outcomes == expected and outcomes["loaded"] == sizes[SALES.fact_name]
     kinds = {row["constraint_kind"] for row in read_report(tmp_path / "constraint_violations")}
     assert kinds == {"max_length", "not_null", "unique"}
 
@@ -38,10 +40,10 @@ def test_location_ids_are_gapless_and_the_same_in_every_run(spark, odd):
 @pytest.fixture(scope="module")
 def facts_and_catalog(spark, odd):
     tables = m.read_tables(spark, odd)
-    return materialize(sales_star.select_facts(sales_star.candidate_rows(tables)), "facts"), sales_star.category_catalog(tables)
+    return sales_star.facts_of(sales_star.fact_groups(tables)), sales_star.category_catalog(tables)
 
 
-def test_a_stopped_load_changes_nothing_and_a_repeated_one_adds_nothing(spark, odd, facts_and_catalog, tmp_path, monkeypatch):
+def test_a_stopped_or_repeated_load_changes_nothing(spark, odd, facts_and_catalog, tmp_path, monkeypatch):
     facts, catalog = facts_and_catalog
     store = incremental.open_star(spark, str(tmp_path))
     incremental.load_facts(store, facts.filter(F.year(m.PURCHASE) == 2018), catalog)
@@ -90,7 +92,8 @@ def staged(spark, tmp_path, monkeypatch):
         monkeypatch.setitem(end_to_end.STAGES, stage, write_something)
 
     def run(**options):
-        return {stage for stage, ran in end_to_end.run_stages(spark, source, f"{tmp_path}/output", **options).items() if ran}
+        ran = end_to_end.run_stages(spark, source, f"{tmp_path}/output", **options)
+        return {stage for stage in ran if ran[stage]}
 
     return run
 

@@ -9,7 +9,8 @@ from starwright.sources.csv_files import read_csv, read_text_columns, with_decla
 from starwright.sources.scorecards import SCORECARD_SCHEMA, read_scorecards, write_scorecards
 from tests.support import assert_same_rows, read_report, rows_of
 
-AWKWARD = [None, "", " ", " a\t", "a\r\nb", "a\r", "\n", '"', '""', '"a"', "\\", '\\"', "#a", "﻿a", "NA", "a,b", "007"]
+BLANKS = [None, "", " ", " a\t", "a\r\nb", "a\r", "\n"]
+AWKWARD = [*BLANKS, '"', '""', '"a"', "\\", '\\"', "#a", "\ufeffa", "NA", "a,b", "007"]
 
 
 def test_writing_and_reading_changes_no_value(spark, frame, tmp_path):
@@ -27,7 +28,7 @@ def test_a_file_with_other_columns_is_refused(spark, frame, tmp_path):
 
 def test_exports_are_read_by_name_with_null_tokens_and_leading_zeros(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes('﻿Weight,unused,zip\r\n12,x,00123\r\nheavy,x,NA\r\nN/A,x,"a\r\nb"'.encode())
+    path.write_bytes('\ufeffWeight,unused,zip\r\n12,x,00123\r\nheavy,x,NA\r\nN/A,x,"a\r\nb"'.encode())
     typed = with_declared_types(read_text_columns(spark, str(path)), StructType.fromDDL("zip string, weight int"))
     assert_same_rows(typed, [("00123", 12), (None, None), ("a\nb", None)])
 
@@ -42,7 +43,8 @@ def test_a_split_report_replaces_all_earlier_parts(frame, tmp_path):
 def test_unusable_scorecards_are_skipped_and_reported(spark, frame, tmp_path, caplog):
     saved = [("Order", "Validity", 0.5, 2, "red", 'a: 1, "b": 1')]
     write_scorecards(frame(SCORECARD_SCHEMA, saved), str(tmp_path))
-    for table, content in {"Foreign": "Score,Dimension\n0.25,Validity\n", "Broken": "a,b\n1,2\n", "Empty": None}.items():
+    others = {"Foreign": "Score,Dimension\n0.25,Validity\n", "Broken": "a,b\n1,2\n", "Empty": None}
+    for table, content in others.items():
         (tmp_path / f"table_name={table}").mkdir()
         if content:
             (tmp_path / f"table_name={table}" / "scorecard.csv").write_text(content)

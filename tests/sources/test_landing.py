@@ -45,7 +45,7 @@ def test_a_very_long_field_is_kept_whole(frame):
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     (tmp_path / "feed=pairs").mkdir()
-    (tmp_path / "feed=pairs" / "day 1+2.csv").write_bytes(("﻿a,b\r\n" + "a,b\r\n\r\n" * 500).encode())
+    (tmp_path / "feed=pairs" / "day 1+2.csv").write_bytes(("\ufeffa,b\r\n" + "a,b\r\n\r\n" * 500).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
         counts = data_lines(scan_landing(spark.read, str(tmp_path))).groupBy("feed", "file_name", "line_text").count()
         assert_same_rows(counts, [("pairs", "day 1+2.csv", "a,b", 500)])

@@ -7,7 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from starwright.plans import marketplace as m
 from starwright.sources.batches import BatchedTables
-from starwright.streaming import csv_landing, csv_landing_sql, item_checks, item_checks_sql, order_changes, order_changes_sql, sinks
+from starwright.streaming import (
+    csv_landing,
+    csv_landing_sql,
+    item_checks,
+    item_checks_sql,
+    order_changes,
+    order_changes_sql,
+    sinks,
+)
 from starwright.streaming.file_streams import Inbox, catch_up
 from tests import odd_marketplace
 from tests.support import assert_matches_sql, assert_same_rows
@@ -23,6 +31,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_stopping_just_before_or_after_a_commit_loses_and_repeats_nothing(spark, odd, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(sinks, "SNAPSHOT_INTERVAL", 2)
     commit = BatchedTables.commit
     for stop_after_commit in (False, True):
 
