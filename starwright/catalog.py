@@ -68,6 +68,7 @@ _JOBS = (
     amount_outliers.outlier_local_factor,
     amount_outliers.outlier_consensus,
     amount_outliers.outlier_scorecard,
+    amount_outliers.outlier_all_methods,
     amount_outliers.outlier_top_prices,
     amount_outliers.outlier_iqr_by_category,
     cleaning.clean_raw_tables,
@@ -101,6 +102,7 @@ _JOBS = (
     deletions.delete_orphans,
     deletions.delete_impact,
     warehouse.build_star_schema,
+    warehouse.export_star_csv,
     warehouse.warehouse_violations,
     warehouse.fact_table,
     warehouse.fact_reconciliation,

@@ -30,7 +30,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
-def any_null(columns: Iterable[str]) -> Column:
+def any_null(columns: Iterable[Column | str]) -> Column:
     """Whether at least one of the columns is null."""
     return any_of(F.isnull(column) for column in columns)
 

@@ -94,7 +94,7 @@ class AuditedTable:
         return self.transform(lambda frame: frame.drop(*columns))
 
     def update(self, step: str, values: Mapping[str, Column], reason: str | Mapping[str, str]) -> AuditedTable:
-        """Set columns of the surviving rows, logging each cell whose text changes.
+        """Set columns of the surviving rows, logging each cell that changes.
 
         ``reason`` is one text for all columns, or one per column. Each value must keep its column's type.
         """

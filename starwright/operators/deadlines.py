@@ -24,10 +24,10 @@ def count_late_events(deadlines: DataFrame, events: DataFrame, key: str, due: st
         F.min(happened).alias("_first"),
         F.max(happened).alias("_last"),
     )
-    deadline, timed = F.col(due), F.col("_timed")
-    spanned = lookup(deadlines, spans, [key])
-    undecided = holds((F.col("_first") <= deadline) & (deadline < F.col("_last")))
-    between = materialize(spanned.filter(undecided), "deadlines")
+    deadline, timed, first, last = F.col(due), F.col("_timed"), F.col("_first"), F.col("_last")
+    undecided = holds((first <= deadline) & (deadline < last))
+    conflicting = materialize(spans.filter(first < last), "event-spans")
+    between = materialize(lookup(deadlines, conflicting, [key], "inner").filter(undecided), "deadlines")
 
     their_events = lookup(events.filter(F.isnotnull(happened)), between.select(key).distinct(), [key], "left_semi")
     timeline = (
@@ -38,7 +38,8 @@ def count_late_events(deadlines: DataFrame, events: DataFrame, key: str, due: st
     )
     in_time = running_total(timeline, "_in_time", F.col("_events"), deadline.cast("date"), [due], [key])
 
-    settled = spanned.filter(~undecided).withColumn("_in_time", F.when(deadline < F.col("_first"), 0).otherwise(timed))
+    settled = lookup(deadlines, spans, [key]).filter(~undecided)
+    settled = settled.withColumn("_in_time", F.when(deadline < first, 0).otherwise(timed))
     placed = lookup(between, in_time.drop("_events"), [key, due])
     return settled.unionByName(placed).select(
         *deadlines.columns,

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import number
 from starwright.operators.joins import lookup
-from starwright.operators.numbering import number_in_order
+from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
-from starwright.sources.workspace import materialize
+from starwright.session import run_together
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,10 @@ class Scale:
 
 def fit_scales(distributions: Distributions) -> list[Scale]:
     """One scale per column. The moments after filling follow from those before, without another pass."""
-    scales = []
-    for column, moments in distributions.moments.items():
-        median = distributions.quartiles[column].median_value
+    spark, scales = distributions.values.sparkSession, []
+    all_moments, quartiles = run_together(spark, lambda: distributions.moments, lambda: distributions.quartiles)
+    for column, moments in all_moments.items():
+        median = quartiles[column].median_value
         if median is None or moments.min_value == moments.max_value:
             scales.append(Scale(column, median, median, None if median is None else 0.0))
             continue
@@ -68,7 +69,7 @@ def index_levels(frame: DataFrame, column: str, index: str) -> tuple[DataFrame,
     ``index`` is the position, from 1 and in code point order, of the row's one set indicator. It is 0 for
     the dropped level and for null.
     """
-    levels = materialize(number_in_order(frame.select(column).dropna().distinct(), index, 0, [column]), "levels")
+    levels = number_rows(frame.select(column).dropna().distinct(), index, 0, [column])
     indexed = lookup(frame, levels, [column]).withColumn(index, F.zeroifnull(index).cast("int"))
     return indexed, max(levels.count() - 1, 0)
 

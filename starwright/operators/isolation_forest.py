@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,32 +41,31 @@ class Tree(NamedTuple):
     path_lengths: list[float]
 
 
-def _expected_path_length(size: int) -> float:
+def _expected_path_length(size: np.ndarray | int) -> np.ndarray:
     """The mean depth at which a random tree would isolate one of ``size`` points."""
-    if size <= 2:
-        return max(size - 1.0, 0.0)
-    return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+    others = np.maximum(size - 1, 1)
+    return np.where(size > 2, 2 * (np.log(others) + np.euler_gamma - others / (others + 1)), size - 1)
 
 
 def _grow_tree(points: np.ndarray, random: np.random.Generator) -> Tree:
+    """Split all nodes of a level at once, each on a random feature that varies in it and at a random value."""
     height = math.ceil(math.log2(max(len(points), 2)))
-    inner_nodes = 2**height - 1
-    tree = Tree([0] * inner_nodes, [math.inf] * inner_nodes, [0.0] * 2**height)
-    open_nodes = [(0, 0, points)]
-    while open_nodes:
-        node, depth, members = open_nodes.pop()
-        low, high = members.min(axis=0), members.max(axis=0)
-        varying = np.flatnonzero(high > low)
-        if depth == height or not len(varying):
-            leftmost_leaf = (node + 1) * 2 ** (height - depth) - 1
-            tree.path_lengths[leftmost_leaf - inner_nodes] = depth + _expected_path_length(len(members))
-            continue
-        feature = int(varying[random.integers(len(varying))])
-        cut = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))
-        tree.features[node], tree.cuts[node] = feature, float(cut)
-        goes_right = members[:, feature] > cut
-        open_nodes += [(2 * node + 1, depth + 1, members[~goes_right]), (2 * node + 2, depth + 1, members[goes_right])]
-    return tree
+    features, cuts = [], []
+    nodes, depths = np.zeros(len(points), dtype=np.intp), np.zeros(len(points))
+    for level in range(height):
+        low, high = (np.full((2**level, points.shape[1]), start) for start in (points.max(), points.min()))
+        np.minimum.at(low, nodes, points)
+        np.maximum.at(high, nodes, points)
+        feature = np.argmax(random.random(low.shape) + (high > low), axis=1)
+        low, high = (bound[np.arange(2**level), feature] for bound in (low, high))
+        cut = np.where(high > low, low + random.random(2**level) * (high - low), np.inf)
+        depths += np.isfinite(cut[nodes])
+        nodes = 2 * nodes + (points[np.arange(len(points)), feature[nodes]] > cut[nodes])
+        features += feature.tolist()
+        cuts += cut.tolist()
+    path_lengths = np.zeros(2**height)
+    path_lengths[nodes] = depths + _expected_path_length(np.bincount(nodes)[nodes])
+    return Tree(features, cuts, path_lengths.tolist())
 
 
 def _path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
@@ -128,7 +128,7 @@ class IsolationForest:
         if not self.trees:
             return number(None)
         lengths = _PathLengths(self.trees, len(self.scales))
-        normal_total = len(self.trees) * (_expected_path_length(self.sample_size) or 1.0)
+        normal_total = len(self.trees) * (float(_expected_path_length(self.sample_size)) or 1.0)
 
         @F.pandas_udf("double")
         def anomaly_score(*features: pd.Series) -> pd.Series:
@@ -193,16 +193,17 @@ def fit_isolation_forest(
     if not row_count:
         return IsolationForest(scales, [], 0)
 
-    def grow(key: tuple[int], candidates: pd.DataFrame) -> pd.DataFrame:
-        sample = candidates.nsmallest(sample_size, "draw")[columns].to_numpy()
-        return pd.DataFrame([(key[0], *_grow_tree(sample, np.random.default_rng([seed, key[0]])))])
+    def grow(candidates: pa.Table) -> pa.Table:
+        tree, sample = candidates["tree"][0].as_py(), candidates.sort_by("draw").slice(0, sample_size)
+        grown = _grow_tree(np.column_stack(sample.select(columns).columns), np.random.default_rng([seed, tree]))
+        return pa.Table.from_pylist([{"tree": tree, **grown._asdict()}])
 
     points = materialize(distinct_points(distributions.values, scales), "points")
     grown = (
         _draw_samples(points, columns, row_count, tree_count, sample_size, seed)
         .select("tree", "draw", *(scale.feature().alias(scale.column) for scale in scales))
         .groupBy("tree")
-        .applyInPandas(grow, "tree int, features array<int>, cuts array<double>, path_lengths array<double>")
+        .applyInArrow(grow, "tree long, features array<long>, cuts array<double>, path_lengths array<double>")
     )
     forest = IsolationForest(scales, [Tree(*row[1:]) for row in sorted(grown.collect())], min(sample_size, row_count))
     scores = Histogram.of(points, forest.anomaly(), weight=F.col("weight"))

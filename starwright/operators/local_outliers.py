@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +34,17 @@ def _factors(edges: DataFrame) -> DataFrame:
 
 def flag_local_outliers(
     frame: DataFrame,
-    columns: Sequence[str],
+    distributions: Distributions,
     neighbour_count: int = 20,
     contamination: float = 0.05,
     points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """Add the exact ``factor`` of every row, and ``is_outlier`` for the ``contamination`` share with the highest.
 
-    Columns are median-filled and standardised first. Equal rows are searched once, as one weighted point,
-    so a very common price costs no more than a rare one. A table's only row has no factor.
+    The columns of ``distributions`` are median-filled and standardised first. Equal rows are searched once, as
+    one weighted point, so a very common price costs no more than a rare one. A table's only row has no factor.
     """
-    scales = fit_scales(Distributions(frame, columns))
+    scales = fit_scales(distributions)
     axes = {f"_axis_{index}": scale.feature() for index, scale in enumerate(scales)}
     placed = frame.withColumns(axes)
     points = materialize(

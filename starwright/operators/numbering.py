@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +13,13 @@ from starwright.sources.workspace import materialize
 
 
 def running_total(
-    frame: DataFrame, name: str, weight: Column, bucket: Column, order: Sequence[str], keys: Sequence[str] = ()
+    frame: DataFrame, name: str, weight: Column, bucket: Column, order: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the group's rows up to this one, by ``bucket`` then ``order``.
 
     Rows are summed within their bucket, and only one total per bucket passes through the group's window.
-    ``bucket`` must therefore be a deterministic expression with a limited number of limited buckets,
-    such as a hash modulo a constant or the day of distinct times.
+    ``bucket`` must therefore be a deterministic expression that makes a limited number of limited buckets,
+    such as the day of distinct times.
     """
     bucket_key = [*keys, "_bucket"]
     bucketed = frame.withColumn("_bucket", bucket)
@@ -36,13 +37,18 @@ def running_total(
     )
 
 
-def number_rows(frame: DataFrame, name: str, first: int, bucket: Column, order: Sequence[str]) -> DataFrame:
-    """Number rows that are distinct in ``order`` from ``first`` on, without gaps and the same in every run."""
-    counted = running_total(frame, name, F.lit(1), bucket, order)
-    return counted.select((F.col(name) + (first - 1)).alias(name), *frame.columns)
+def number_rows(frame: DataFrame, name: str, first: int, order: Sequence[Column | str]) -> DataFrame:
+    """Put the column ``name`` in front, which numbers the rows by ``order`` from ``first`` on, without gaps.
 
-
-def number_in_order(frame: DataFrame, name: str, first: int, order: Sequence[str]) -> DataFrame:
-    """:func:`number_rows` in the order of any columns; the buckets are the partitions of a stored global sort."""
-    ordered = materialize(frame.orderBy(*order).withColumn("_range", F.spark_partition_id()), "ordered")
-    return number_rows(ordered, name, first, F.col("_range"), order).drop("_range")
+    A sort across tasks gives each row a position within its partition. The partitions' sizes, which are all that
+    is collected, then tell how far each one's positions must be shifted.
+    """
+    positions = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ordered = materialize(frame.orderBy(*order).withColumns(positions), "ordered")
+    partitions = sorted(ordered.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
+    shifts, next_number = [0] * (partitions[-1][0] + 1 if partitions else 0), first
+    for partition, start, size in partitions:
+        shifts[partition] = next_number - start
+        next_number += size
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), "_partition")
+    return ordered.select((F.col("_position") + shift).alias(name), *frame.columns)

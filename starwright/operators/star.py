@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.constraints import ConstraintError, Field, ForeignKey, TableSchema
@@ -13,9 +13,6 @@ from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
 from starwright.session import map_together
 
-# Members are numbered within this many hash buckets. Changing it changes the ids of a rebuilt dimension.
-ID_BUCKETS = 8192
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -59,7 +56,7 @@ class Dimension:
         )
 
     def members(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The dimension rows for the non-null natural keys in ``rows``, with the same ids in every run.
+        """The dimension rows for the non-null natural keys in ``rows``, numbered in the order of those keys.
 
         Given the ``stored`` dimension, only keys that it lacks are returned, numbered on from its last id.
         """
@@ -68,15 +65,9 @@ class Dimension:
         if stored is not None:
             members = members.join(stored, keys, "left_anti")
             first_id += stored.count()
-        numbered = number_rows(members, self.id_column, first_id, self._bucket(), keys)
+        numbered = number_rows(members, self.id_column, first_id, keys)
         return numbered.withColumns(dict(zip(self.calendar_columns, (F.month(keys[0]), F.year(keys[0])))))
 
-    def _bucket(self) -> Column:
-        """Times are numbered day by day, which makes their ids chronological; other keys by their hash."""
-        if self.calendar_prefix:
-            return F.col(self.key_columns[0]).cast("date")
-        return F.pmod(F.xxhash64(*self.key_columns), F.lit(ID_BUCKETS))
-
 
 @dataclass(frozen=True)
 class Star:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import holds
@@ -14,6 +14,7 @@ from starwright.operators import outliers
 from starwright.operators.isolation_forest import IsolationForest, fit_isolation_forest
 from starwright.operators.joins import lookup
 from starwright.operators.local_outliers import flag_local_outliers
+from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
 from starwright.session import run_together
@@ -66,7 +67,7 @@ def dearest_outliers(voted: DataFrame) -> DataFrame:
     """The :data:`TOP_COUNT` highest-priced rows that won the vote, numbered by ``place``."""
     order = [F.desc_nulls_last("price"), *map(F.asc_nulls_last, (*m.ITEM_KEY, "product_id", "freight_value"))]
     top = voted.filter("is_outlier").select(*m.ITEM_KEY, "product_id", *m.AMOUNTS).orderBy(*order).limit(TOP_COUNT)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    return number_rows(top, "place", 1, order).withColumn("place", F.col("place").cast("int"))
 
 
 def _flag_cells(
@@ -119,7 +120,8 @@ def outlier_forest_reuse(spark: SparkSession, source: str, output: str | None =
 
 def outlier_local_factor(spark: SparkSession, source: str) -> DataFrame:
     """Flag the items whose amounts lie in a much thinner neighbourhood than their neighbours' do."""
-    return flag_local_outliers(read_amounts(spark, source), m.AMOUNTS)
+    items = read_amounts(spark, source)
+    return flag_local_outliers(items, Distributions(items, m.AMOUNTS))
 
 
 def outlier_consensus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -131,13 +133,29 @@ def outlier_consensus(spark: SparkSession, source: str, output: str | None = Non
     return voted
 
 
+def _default_univariate_flags(amounts: Distributions) -> dict[str, Column]:
+    fits = {"iqr": outliers.fit_fences, "zscore": outliers.fit_z_scores, "modified_z": outliers.fit_modified_z_scores}
+    return {method: outliers.flags_any(fit(amounts)) for method, fit in fits.items()}
+
+
 def outlier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Compare how many items each single-column method flags at its default setting, and how many two do."""
     items = read_amounts(spark, source)
+    methods = _default_univariate_flags(Distributions(items, m.AMOUNTS))
+    return outliers.tally_votes(outliers.vote(items, methods), dict.fromkeys(methods, outliers.UNIVARIATE))
+
+
+def outlier_all_methods(spark: SparkSession, source: str) -> DataFrame:
+    """Compare how many items each of the five methods flags at its default setting, and how many two do."""
+    items = read_amounts(spark, source)
     amounts = Distributions(items, m.AMOUNTS)
-    fits = {"iqr": outliers.fit_fences, "zscore": outliers.fit_z_scores, "modified_z": outliers.fit_modified_z_scores}
-    voted = outliers.vote(items, {method: outliers.flags_any(fit(amounts)) for method, fit in fits.items()})
-    return outliers.tally_votes(voted, dict.fromkeys(fits, outliers.UNIVARIATE))
+    univariate = _default_univariate_flags(amounts)
+    forest, with_factors = run_together(
+        spark, lambda: fit_isolation_forest(amounts), lambda: flag_local_outliers(items, amounts)
+    )
+    multivariate = {"isolation_forest": forest.flags(), "local_factor": F.col("is_outlier")}
+    kinds = dict.fromkeys(univariate, outliers.UNIVARIATE) | dict.fromkeys(multivariate, outliers.MULTIVARIATE)
+    return outliers.tally_votes(outliers.vote(with_factors, univariate | multivariate), kinds)
 
 
 def outlier_top_prices(spark: SparkSession, source: str) -> DataFrame:

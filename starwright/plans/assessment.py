@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from starwright.operators.quality_reports import compare_tables, overall_scores
 from starwright.plans import marketplace as m
 from starwright.plans.quality_rules import Rulebook
 from starwright.session import map_together, run_together
+from starwright.sources import files
 from starwright.sources.csv_files import write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.scorecards import read_scorecards, write_scorecards
-from starwright.sources.workspace import materialize, new_folder
+from starwright.sources.workspace import new_folder
 
 COMPARISON_COLUMNS = {
     m.CUSTOMER: "customer_score",
@@ -40,10 +42,17 @@ def score_tables(
     return stack(map_together(spark, lambda table: rulebook.assess(table, dimensions).scorecard(), tables))
 
 
-def save_scorecards(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Score all six tables, save one scorecard for each under ``output``, and return them as read back."""
-    write_scorecards(materialize(score_tables(spark, Rulebook.of(spark, source)), "scorecards"), f"{output}/scorecards")
-    return read_scorecards(spark, f"{output}/scorecards", m.TABLES)[0]
+def save_scorecards(spark: SparkSession, source: str, output: str) -> None:
+    """Score all six tables and save one scorecard for each in ``scorecards`` under ``output``."""
+    scorecards = score_tables(spark, Rulebook.of(spark, source))
+    write_scorecards(scorecards, f"{output}/scorecards")
+
+
+def saved_scorecards(spark: SparkSession, output: str) -> DataFrame:
+    """The scorecards under ``output``. Those that are absent or unusable are listed in ``skipped_scorecards.json``."""
+    scorecards, skipped = read_scorecards(spark, f"{output}/scorecards", m.TABLES)
+    files.write_text(spark, f"{output}/skipped_scorecards.json", json.dumps(skipped))
+    return scorecards
 
 
 def save_comparison(scorecards: DataFrame, output: str) -> DataFrame:
@@ -62,7 +71,8 @@ def assess_raw_tables(spark: SparkSession, source: str, output: str | None = Non
     output = output or new_folder(spark, "assessment")
 
     def save_scores() -> DataFrame:
-        scorecards = save_scorecards(spark, source, output)
+        save_scorecards(spark, source, output)
+        scorecards = saved_scorecards(spark, output)
         write_report(overall_scores(scorecards), f"{output}/overall_scores", "table_name")
         save_comparison(scorecards, output)
         return scorecards
@@ -108,7 +118,8 @@ def quality_overall_scores(spark: SparkSession, source: str) -> DataFrame:
 def quality_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compare the tables' saved scorecards in one matrix, with null where a dimension was not scored."""
     output = output or new_folder(spark, "comparison")
-    return save_comparison(save_scorecards(spark, source, output), output)
+    save_scorecards(spark, source, output)
+    return save_comparison(saved_scorecards(spark, output), output)
 
 
 def quality_row_flags(spark: SparkSession, source: str) -> DataFrame:

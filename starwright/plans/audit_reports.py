@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.quality_reports import documents, findings, narratives
 from starwright.plans import marketplace as m
-from starwright.plans.assessment import save_scorecards, score_tables
+from starwright.plans.assessment import save_scorecards, saved_scorecards, score_tables
 from starwright.plans.quality_rules import Rulebook
 from starwright.sources import files
 from starwright.sources.csv_files import write_report
@@ -34,7 +34,8 @@ def audit_documents(spark: SparkSession, source: str, output: str | None = None)
     output = output or new_folder(spark, "audit")
     rulebook = Rulebook.of(spark, source)
     tables = {table: rulebook.rows(table) for table in m.TABLES}
-    built = materialize(documents(save_scorecards(spark, source, output), tables), "documents")
+    save_scorecards(spark, source, output)
+    built = materialize(documents(saved_scorecards(spark, output), tables), "documents")
     _write_file_per_table(built, "document", f"{output}/documents", "json")
     return built
 

@@ -17,7 +17,7 @@ from starwright.operators.duplicates import keep_first
 from starwright.operators.imputation import impute_mean_times
 from starwright.operators.joins import lookup
 from starwright.operators.matching import apply_corrections, find_corrections
-from starwright.operators.numbering import number_in_order
+from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
 from starwright.plans.amount_outliers import VOTERS, vote_on_amounts
@@ -58,10 +58,10 @@ def correct_categories(tables: Tables) -> Tables:
 def _promote(dictionary: AuditedTable, recurring: DataFrame) -> AuditedTable:
     """Append categories to the dictionary in code point order, each translated as itself."""
     last_line = dictionary.rows.agg(F.max("line_no")).first()[0] or 0
-    entries = number_in_order(recurring, "line_no", last_line + 1, [m.CATEGORY_NAME])
+    entries = number_rows(recurring, "line_no", last_line + 1, [m.CATEGORY_NAME])
     entries = entries.withColumn(m.CATEGORY_TRANSLATION, F.col(m.CATEGORY_NAME))
     reason = F.format_string("unknown category of %d products", "row_count")
-    return dictionary.append(PROMOTE_OR_DROP, entries, reason).materialized()
+    return dictionary.append(PROMOTE_OR_DROP, entries, reason)
 
 
 def _drop_products(tables: Tables, categories: DataFrame) -> Tables:
@@ -161,8 +161,8 @@ def impute_order_times(tables: Tables) -> Tables:
 
 def delete_incomplete_orders(tables: Tables) -> Tables:
     """Delete order rows with a missing value or unreadable time, and the items that have no order left."""
-    orders = parse_order_times(tables)[m.ORDER]
-    orders = orders.remove_where(INCOMPLETE_ORDERS, any_null(m.ORDER_COLUMNS), "a value is missing")
+    values = [*m.ORDER_COLUMNS, *m.parsed_times(tables[m.ORDER].all_rows).values()]
+    orders = tables[m.ORDER].remove_where(INCOMPLETE_ORDERS, any_null(values), "a value is missing")
     return deletion.delete_dangling({**tables, m.ORDER: orders}, INCOMPLETE_ORDERS, m.ITEM_ORDER)
 
 

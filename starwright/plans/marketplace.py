@@ -196,10 +196,15 @@ def read_audited(spark: SparkSession, source: str, tables: Iterable[str] = TABLE
     return {table: audited(frame, table) for table, frame in read_tables(spark, source, tables).items()}
 
 
-def with_parsed_times(frame: DataFrame) -> DataFrame:
-    """Turn order times and shipping limits that are still text into times; unreadable text becomes null."""
+def parsed_times(frame: DataFrame) -> dict[str, Column]:
+    """The order times and shipping limits that are still text, as times; unreadable text becomes null."""
     as_text = [name for name, kind in frame.dtypes if name in (*ORDER_TIMES, SHIPPING_LIMIT) and kind == "string"]
-    return frame.withColumns({name: parse_time(F.col(name)) for name in as_text})
+    return {name: parse_time(F.col(name)) for name in as_text}
+
+
+def with_parsed_times(frame: DataFrame) -> DataFrame:
+    """The frame with :func:`parsed_times` in place of their text."""
+    return frame.withColumns(parsed_times(frame))
 
 
 def labelled(frame: DataFrame, table: str) -> DataFrame:

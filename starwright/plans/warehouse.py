@@ -15,7 +15,7 @@ from starwright.plans import marketplace as m
 from starwright.plans import sales_star
 from starwright.plans.sales_star import FACT_TABLE, SALES
 from starwright.session import map_together, run_together
-from starwright.sources.csv_files import write_report
+from starwright.sources.csv_files import read_csv, write_csv, write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import materialize, new_folder
 
@@ -71,6 +71,18 @@ def build_star_schema(spark: SparkSession, source: str, output: str | None = Non
     return describe_star(star)
 
 
+def export_star_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Build the star and export each table as ``<table>.csv`` for a database's loader; describe what was exported."""
+    output = output or new_folder(spark, "export")
+    star = build_star(spark, source)
+
+    def export(name: str) -> DataFrame:
+        write_csv(star[name], f"{output}/{name}.csv")
+        return read_csv(spark, f"{output}/{name}.csv", star[name].schema)
+
+    return describe_star(dict(zip(star, map_together(spark, export, star))))
+
+
 def warehouse_violations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the star and count how often its written tables break their constraints."""
     return count_violations(build_star(spark, source, output), SALES.schemas)

@@ -75,7 +75,9 @@ TIME_MEMBERS = union_all(
 )
 
 LOCATION_MEMBERS = f"""
-SELECT * FROM (
+SELECT *, if(dimension = 'SellerInformation', 299999, 199999)
+          + row_number() OVER (PARTITION BY dimension ORDER BY city, state) AS location_id
+FROM (
     SELECT 'CustomerInformation' AS dimension, customer_city AS city, customer_state AS state
     FROM raw_customers WHERE {among("customer_id", "raw_orders", _HAS_ITEMS)}
     UNION SELECT 'SellerInformation', seller_city, seller_state
@@ -83,10 +85,22 @@ SELECT * FROM (
 WHERE city IS NOT NULL AND state IS NOT NULL"""
 
 CATEGORY_MEMBERS = """
-SELECT product_category_name, product_category_name_english,
+SELECT 999 + dense_rank() OVER (ORDER BY product_category_name) AS id_product_category_name,
+       product_category_name, product_category_name_english,
        (SELECT count(*) FROM raw_products WHERE product_category_name = entry.product_category_name) AS product_rows
 FROM raw_categories entry QUALIFY line_no = min(line_no) OVER (PARTITION BY product_category_name)"""
 
+_IDS = ", ".join(
+    f"{it.first_id - 1} + dense_rank() OVER (ORDER BY {', '.join(it.key_columns)}) AS {it.id_column}"
+    for it in SALES.dimensions
+    if it is not CATEGORIES
+)
+
+FACTS_WITH_IDS = f"""
+SELECT id_product_category_name, {_IDS}, order_item_id, price, freight_value,
+       product_category_name, {", ".join((*_PLACES, *m.ORDER_TIMES))}
+FROM ({FACTS}) JOIN ({CATEGORY_MEMBERS}) USING (product_category_name)"""
+
 # Keys and references hold by construction. What can break is what the star takes over from its input.
 _CUSTOMER_PLACES = "(SELECT DISTINCT customer_city, customer_state FROM facts)"
 _SELLER_PLACES = "(SELECT DISTINCT seller_city, seller_state FROM facts)"

@@ -37,7 +37,19 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the library's settings; ``settings`` override them."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, local_defaults(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core in place of Spark's 200; on a cluster, nothing."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

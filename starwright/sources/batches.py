@@ -30,6 +30,10 @@ class BatchedTables:
         names = files.list_names(self.spark, f"{self.root}/_commits")
         return sorted(int(name) for name in names if name.isdigit())
 
+    def is_committed(self, batch: int) -> bool:
+        """Whether the batch is complete."""
+        return files.exists(self.spark, f"{self.root}/_commits/{batch}")
+
     def next_batch(self) -> int:
         """The number after the last complete batch."""
         return max(self.committed(), default=-1) + 1
@@ -51,7 +55,7 @@ class BatchedTables:
 
     def append(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
         """Stage and commit a batch, unless it is committed already."""
-        if batch not in self.committed():
+        if not self.is_committed(batch):
             map_together(self.spark, lambda table: self.stage(table, batch, tables[table]), tables)
             self.commit(batch)
 

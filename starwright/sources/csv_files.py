@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
+
+from starwright.sources.files import replacing_writer
 
 # The ways in which exporting tools write a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -29,9 +31,7 @@ def write_csv(frame: DataFrame, path: str, split_by: str | None = None) -> None:
 
     Null is an empty field and empty text is ``""``, so :func:`read_csv` gets every value back.
     """
-    writer = frame.write.mode("overwrite").options(
-        **_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static"
-    )
+    writer = replacing_writer(frame, path).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE)
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
 
 
@@ -59,8 +59,14 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     return fields.toDF(*(name.lower() for name in fields.columns))
 
 
+def _typed(field: StructField) -> Column:
+    text = null_tokens_as_null(F.col(field.name))
+    if isinstance(field.dataType, IntegralType):
+        # Tools that hold gaps as NaN export whole numbers as 12.0.
+        text = F.regexp_replace(text, r"\.0+\z", "")
+    return text.try_cast(field.dataType).alias(field.name)
+
+
 def with_declared_types(fields: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns from text columns by name; null tokens and failed casts become null."""
-    return fields.select(
-        *(null_tokens_as_null(F.col(field.name)).try_cast(field.dataType).alias(field.name) for field in schema)
-    )
+    return fields.select(*map(_typed, schema))

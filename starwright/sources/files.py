@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
+import posixpath
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+OUTPUT_RECORDS = "_outputs"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -30,14 +33,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of the files at or below the paths."""
-    entries = []
-    for path in paths:
-        file_system, location = locate(spark, path)
-        listing = file_system.listFiles(location, True)
-        while listing.hasNext():
-            status = listing.next()
-            entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -60,3 +58,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def replacing_writer(frame: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces all of ``folder``, provided that it is empty or the library's own earlier output.
+
+    Outputs are recorded beside their folder, so that the record outlasts a write that stops halfway.
+
+    Raises:
+        FileExistsError: If the folder holds something that the library did not write.
+    """
+    spark, (parent, name) = frame.sparkSession, posixpath.split(folder.rstrip("/"))
+    record = posixpath.join(parent, OUTPUT_RECORDS, name)
+    if not exists(spark, record):
+        if list_names(spark, folder):
+            raise FileExistsError(f"Refusing to replace {folder}, which starwright did not write")
+        write_text(spark, record, "")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starwright.functions.logic import count_true
 from starwright.functions.times import parse_time
 from starwright.sources.csv_files import null_tokens_as_null
+from starwright.sources.files import replacing_writer
 
 LINES_PER_PART = 1_000_000
 
@@ -74,16 +75,13 @@ def land_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PA
     headers = parts.groupBy(*part_key).agg(
         F.max(F.when(is_header, F.col("line_text")).otherwise("")).alias("line_text")
     )
-    (
+    in_order = (
         headers.unionByName(parts.filter(~is_header), allowMissingColumns=True)
         .repartition(*part_key)
         .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
         .select(*part_key, "line_text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*part_key)
-        .text(folder, lineSep="\n")
     )
+    replacing_writer(in_order, folder).partitionBy(*part_key).text(folder, lineSep="\n")
 
 
 def scan_landing(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

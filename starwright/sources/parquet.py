@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from starwright.sources import files
 
 # A row group is read by one task. Small ones let the next step spread out even if few tasks wrote the table.
 ROW_GROUP_BYTES = 16 * 2**20
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, "overwrite")
+def _save(frame: DataFrame, writer: DataFrameWriter, path: str) -> DataFrame:
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def create_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table where there is nothing yet, and return it as stored."""
+    return _save(frame, frame.write, path)
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier run's, and return it as stored."""
+    return _save(frame, files.replacing_writer(frame, path), path)

@@ -8,8 +8,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.session import is_local
 from starwright.sources import files
-from starwright.sources.parquet import write_table
+from starwright.sources.parquet import create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +26,7 @@ def _local_folder() -> str:
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         shared = _local_folder()
     return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
@@ -42,7 +43,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, it also lets later plans
     read only the columns they need and choose their join strategy from the table's real size.
     """
-    return write_table(frame, new_folder(frame.sparkSession, label))
+    return create_table(frame, new_folder(frame.sparkSession, label))
 
 
 def discard_scratch(spark: SparkSession) -> None:

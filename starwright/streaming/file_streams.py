@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.functions.numbers import nan_as_null
-from starwright.session import temporary_defaults
+from starwright.session import local_defaults, temporary_defaults
 from starwright.sources import files
 
-# In how many micro-batches a stored table is replayed.
+# A stored table is replayed in about this many micro-batches, and in more if it has very many files.
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 # Rows count however late they arrive, so no state ever expires. RocksDB keeps it on disk, off the heap.
 STATE_SETTINGS = {
@@ -31,13 +34,13 @@ class Inbox:
     """A folder in which files keep arriving, taken ``files_per_batch`` at a time."""
 
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int = MAX_FILES_PER_BATCH
 
     @classmethod
     def in_batches(cls, spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
         """An inbox whose present files make up about ``batches`` micro-batches."""
         present = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-        return cls(folder, max(math.ceil(len(present) / batches), 1))
+        return cls(folder, min(math.ceil(len(present) / batches) or 1, MAX_FILES_PER_BATCH))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving Parquet files as a stream; NaN is null."""
@@ -52,14 +55,28 @@ def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Inbo
     """
     spark = table.sparkSession
     if not files.exists(spark, f"{folder}/_SUCCESS"):
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder, "overwrite")
+        rows_per_file = math.ceil(table.count() / batches)
+        files.replacing_writer(table, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return Inbox.in_batches(spark, folder, batches)
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The first row of each key, by default of all columns, however late its repeats arrive.
+
+    Streaming deduplication has no step before its shuffle, so one task would receive every copy of a row.
+    Identical rows are therefore thinned out first, within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys or stream.columns))
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with disk-backed state, and one state partition per core unless the session says otherwise."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_defaults(spark, {**STATE_SETTINGS, **partitions}):
+    """Start a stream with disk-backed state. The first start fixes the number of state partitions for good."""
+    with temporary_defaults(spark, STATE_SETTINGS | local_defaults(spark)):
         return writer.start()
 
 

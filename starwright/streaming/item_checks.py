@@ -23,7 +23,8 @@ from starwright.session import map_together
 from starwright.sources import files
 from starwright.sources.batches import BatchedTables
 from starwright.sources.workspace import new_folder
-from starwright.streaming.file_streams import Inbox, catch_up, replay
+from starwright.streaming.backfill import inbox_of
+from starwright.streaming.file_streams import Inbox, catch_up, drop_repeats
 from starwright.streaming.sinks import CurrentTable, append_to, route_to
 
 # Over how many state keys one order can be spread, and how many of its items with one deadline stay together.
@@ -32,17 +33,14 @@ ITEMS_PER_SALT = 64
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
-_ITEM_SCHEMA = m.INPUT_SCHEMAS["raw_order_items"]
+_ITEMS, _ORDERS = "raw_order_items", "raw_orders"
+_ITEM_SCHEMA = m.INPUT_SCHEMAS[_ITEMS]
 _ALERT_SCHEMA = (
     f"order_id string, order_item_id bigint, {m.SHIPPING_LIMIT} timestamp_ntz, {m.CARRIER} timestamp_ntz,"
     " seconds_late bigint"
 )
 
 
-def _replay(spark: SparkSession, source: str, table: str, output: str) -> Inbox:
-    return replay(m.read_table(spark, source, table), f"{output}/inbox/{table}")
-
-
 def routed_items(spark: SparkSession, output: str) -> BatchedTables:
     """The stored tables of accepted and of quarantined items."""
     schema = f"{_ITEM_SCHEMA}, failed_columns string"
@@ -68,7 +66,7 @@ def route_items(spark: SparkSession, inbox: Inbox, rules: QualityRules, output:
 def stream_item_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream the items into ``accepted`` and ``quarantined``; return each one's outcome and failed columns."""
     output = output or new_folder(spark, "item-quarantine")
-    inbox = _replay(spark, source, m.ITEM, output)
+    inbox = inbox_of(spark, source, _ITEMS, output)
     catch_up(spark, route_items(spark, inbox, Rulebook.of(spark, source).rules(m.ITEM), output))
     store = routed_items(spark, output)
     return stack(
@@ -87,10 +85,10 @@ def deadline_alerts(items: DataFrame, orders: DataFrame) -> DataFrame:
     deadlines = m.with_parsed_times(items.select(*m.ITEM_KEY, m.SHIPPING_LIMIT)).dropna(subset=m.SHIPPING_LIMIT)
     block = F.floor(F.col("order_item_id") / ITEMS_PER_SALT)
     deadlines = deadlines.withColumn("salt", F.pmod(F.xxhash64(block, limit), F.lit(ORDER_SALTS)))
-    handovers = m.with_parsed_times(orders.select("order_id", m.CARRIER)).dropna().distinct()
-    salted_handovers = handovers.join(deadlines.select("order_id", "salt").distinct(), "order_id")
+    handovers = drop_repeats(m.with_parsed_times(orders.select("order_id", m.CARRIER)).dropna())
+    salted_handovers = handovers.join(drop_repeats(deadlines.select("order_id", "salt")), "order_id")
     return (
-        deadlines.distinct()
+        drop_repeats(deadlines)
         .join(salted_handovers, ["order_id", "salt"])
         .filter(limit < carrier)
         .select(*m.ITEM_KEY, limit, carrier, seconds_between(limit, carrier).alias("seconds_late"))
@@ -99,14 +97,14 @@ def deadline_alerts(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def raise_deadline_alerts(spark: SparkSession, items: Inbox, orders: Inbox, output: str) -> DataStreamWriter:
     """The stream that appends :func:`deadline_alerts` to ``alerts`` under ``output``."""
-    alerts = deadline_alerts(items.read(spark, _ITEM_SCHEMA), orders.read(spark, m.INPUT_SCHEMAS["raw_orders"]))
+    alerts = deadline_alerts(items.read(spark, _ITEM_SCHEMA), orders.read(spark, m.INPUT_SCHEMAS[_ORDERS]))
     return append_to(alerts, f"{output}/alerts")
 
 
 def stream_deadline_breaches(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream items and orders separately, and return an alert for each item handed over after its limit."""
     output = output or new_folder(spark, "deadline-alerts")
-    items, orders = map_together(spark, lambda table: _replay(spark, source, table, output), [m.ITEM, m.ORDER])
+    items, orders = map_together(spark, lambda name: inbox_of(spark, source, name, output), [_ITEMS, _ORDERS])
     catch_up(spark, raise_deadline_alerts(spark, items, orders, output))
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{output}/alerts")
 
@@ -140,5 +138,5 @@ def stream_outlier_screen(spark: SparkSession, source: str, output: str | None =
     """Screen the streamed items against fences from past ones, and return the counts per seller."""
     output = output or new_folder(spark, "outlier-screen")
     fences = saved_fences(m.read_table(spark, source, m.ITEM).filter(is_history()), f"{output}/fences.json")
-    catch_up(spark, *screen_items(spark, _replay(spark, source, m.ITEM, output), fences, output))
+    catch_up(spark, *screen_items(spark, inbox_of(spark, source, _ITEMS, output), fences, output))
     return seller_counts_table(spark, output).read()

@@ -13,7 +13,8 @@ from starwright.plans import marketplace as m
 from starwright.plans.incremental import CHANGE_ORDER
 from starwright.plans.quality_rules import chronology_rules
 from starwright.sources.workspace import new_folder
-from starwright.streaming.file_streams import Inbox, catch_up, replay
+from starwright.streaming.backfill import inbox_of
+from starwright.streaming.file_streams import Inbox, catch_up, drop_repeats
 from starwright.streaming.sinks import CurrentTable
 
 # A change that is sent later than this after it happened counts as late.
@@ -30,7 +31,7 @@ def order_state_table(spark: SparkSession, output: str) -> CurrentTable:
 
 def track_order_state(spark: SparkSession, inbox: Inbox, output: str) -> DataStreamWriter:
     """The stream that feeds :func:`order_state_table`. An older change never overwrites a newer one."""
-    updates = inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES]).drop("sent_at").dropDuplicates(["update_id"])
+    updates = drop_repeats(inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES]).drop("sent_at"), ["update_id"])
     states = latest_per_key(updates, ["order_id"], CHANGE_ORDER, F.count("*").alias("update_count"))
     return order_state_table(spark, output).fed_by(states)
 
@@ -52,31 +53,25 @@ def track_daily_quality(spark: SparkSession, inbox: Inbox, output: str) -> DataS
         "inconsistent_rows": ~all_of(chronology_rules().values()),
         "late_rows": F.col("sent_at") > F.col("changed_at") + F.expr(ALLOWED_DELAY),
     }
-    days = (
-        inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES])
-        .select(
-            "update_id",
-            F.col("changed_at").cast("date").alias("change_day"),
-            *(figure.cast("int").alias(name) for name, figure in figures.items()),
-        )
-        .dropDuplicates(["update_id"])
-        .groupBy("change_day")
-        .agg(F.count("*").alias("update_count"), *(F.sum(name).alias(name) for name in figures))
+    updates = inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES]).select(
+        "update_id",
+        F.col("changed_at").cast("date").alias("change_day"),
+        *(figure.cast("int").alias(name) for name, figure in figures.items()),
     )
+    totals = [F.count("*").alias("update_count"), *(F.sum(name).alias(name) for name in figures)]
+    days = drop_repeats(updates, ["update_id"]).groupBy("change_day").agg(*totals)
     return daily_quality_table(spark, output).fed_by(days)
 
 
 def stream_order_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream ``order_updates`` into a table of each order's current state, and return that table."""
     output = output or new_folder(spark, "order-state")
-    inbox = replay(m.read_input(spark, source, _UPDATES), f"{output}/inbox/{_UPDATES}")
-    catch_up(spark, track_order_state(spark, inbox, output))
+    catch_up(spark, track_order_state(spark, inbox_of(spark, source, _UPDATES, output), output))
     return order_state_table(spark, output).read()
 
 
 def stream_quality_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream ``order_updates`` into a table of quality and delay per day, and return that table."""
     output = output or new_folder(spark, "daily-quality")
-    inbox = replay(m.read_input(spark, source, _UPDATES), f"{output}/inbox/{_UPDATES}")
-    catch_up(spark, track_daily_quality(spark, inbox, output))
+    catch_up(spark, track_daily_quality(spark, inbox_of(spark, source, _UPDATES, output), output))
     return daily_quality_table(spark, output).read()

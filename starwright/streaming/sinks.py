@@ -62,7 +62,7 @@ class CurrentTable:
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Store one micro-batch, unless it is stored already."""
-        if batch in self._store.committed():
+        if self._store.is_committed(batch):
             # Spark saves a micro-batch's state only while its rows are being read.
             changes.write.format("noop").mode("append").save()
             return

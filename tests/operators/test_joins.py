@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.operators.changes import upsert
 from starwright.operators.deadlines import count_late_events
 from starwright.operators.joins import absent_keys, flag_members, lookup
-from starwright.operators.numbering import number_in_order, number_rows, running_total
+from starwright.operators.numbering import number_rows, running_total
 from tests.support import assert_same_rows, settings
 
 
@@ -25,11 +25,10 @@ def test_null_keys_match_only_when_asked_to(frame):
 def test_numbers_are_gapless_and_independent_of_partitioning(spark):
     values = spark.range(-50, 950).select((F.col("id") * 7).alias("value"))
     expected = [(1000 + index, (index - 50) * 7) for index in range(1000)]
-    for partitions in (1, 7):
-        numbered = number_rows(values.repartition(partitions), "n", 1000, F.expr("value div 90"), ["value"])
-        assert_same_rows(numbered, expected)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(number_in_order(values.repartition(3), "n", 1000, ["value"]), expected)
+    for coalesce in ("true", "false"):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):
+            assert_same_rows(number_rows(values.repartition(3), "n", 1000, ["value"]), expected)
+    assert_same_rows(number_rows(values.limit(0), "n", 1000, ["value"]), [])
 
 
 def test_running_totals_restart_in_each_group(frame):

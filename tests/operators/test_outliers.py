@@ -107,8 +107,9 @@ def test_scores_follow_from_walking_each_tree(spark, columns):
 @pytest.mark.parametrize("rows", [[], [(1.0, None)], [(1.0, 2.0)] * 5])
 def test_tables_without_variation_have_no_outliers(frame, rows):
     table = frame("x double, y double", rows)
-    by_forest = fit_isolation_forest(Distributions(table, ["x", "y"]), tree_count=3).score(table)
-    for flagged in (by_forest, flag_local_outliers(table, ["x", "y"])):
+    distributions = Distributions(table, ["x", "y"])
+    by_forest = fit_isolation_forest(distributions, tree_count=3).score(table)
+    for flagged in (by_forest, flag_local_outliers(table, distributions)):
         assert rows_of(flagged.select("is_outlier")) == [(False,)] * len(rows)
 
 
@@ -118,6 +119,7 @@ def test_tables_without_variation_have_no_outliers(frame, rows):
 def test_local_factors_equal_those_from_all_pairs(spark, size, columns, points_per_cell):
     values = cloud(size, columns)
     table = spark.createDataFrame(values.reset_index())
-    flagged = flag_local_outliers(table, list(columns), points_per_cell=points_per_cell).toPandas().sort_values("index")
+    flagged = flag_local_outliers(table, Distributions(table, list(columns)), points_per_cell=points_per_cell)
+    flagged = flagged.toPandas().sort_values("index")
     assert flagged.factor.tolist() == pytest.approx(local_outlier_factors(values, 20), rel=1e-6)
     assert (flagged.is_outlier == (flagged.factor > flagged.factor.quantile(0.95))).all()

@@ -8,7 +8,7 @@ from starwright.plans import amount_outliers, amount_outliers_sql, diagnosis, mi
 from starwright.plans import marketplace as m
 from starwright.plans import profiles, profiles_sql, value_repairs
 from tests.brute_force import local_outlier_factors, pseudo_r2
-from tests.support import duckdb_on, read_report
+from tests.support import duckdb_on, read_report, rows_of
 
 AMOUNTS = list(m.AMOUNTS)
 
@@ -66,6 +66,14 @@ def test_winsorizing_clips_exactly_the_voted_rows(spark, sample, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/audit_log").count() == changes
 
 
+def test_all_five_methods_vote(spark, sample, items):
+    flagged = dict(rows_of(amount_outliers.outlier_all_methods(spark, sample).select("method", "flagged")))
+    three = dict(duckdb_on(sample).sql(amount_outliers_sql.FLAGGED_PER_METHOD).select("method", "flagged").fetchall())
+    assert three.pop("consensus") < flagged.pop("consensus") <= sum(flagged.values()) / 2
+    five_percent = pytest.approx(0.05 * len(items), rel=0.02)
+    assert flagged == {**three, "isolation_forest": five_percent, "local_factor": five_percent}
+
+
 def test_the_dearest_items_lead_the_outliers(spark, sample, items):
     top = amount_outliers.outlier_top_prices(spark, sample).toPandas().sort_values("place")
     dearest = items.sort_values(["price", *m.ITEM_KEY], ascending=[False, True, True]).head(10)

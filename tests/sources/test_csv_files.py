@@ -28,7 +28,7 @@ def test_a_file_with_other_columns_is_refused(spark, frame, tmp_path):
 
 def test_exports_are_read_by_name_with_null_tokens_and_leading_zeros(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes('\ufeffWeight,unused,zip\r\n12,x,00123\r\nheavy,x,NA\r\nN/A,x,"a\r\nb"'.encode())
+    path.write_bytes('\ufeffWeight,unused,zip\r\n12.0,x,00123\r\n1.5,x,NA\r\nN/A,x,"a\r\nb"'.encode())
     typed = with_declared_types(read_text_columns(spark, str(path)), StructType.fromDDL("zip string, weight int"))
     assert_same_rows(typed, [("00123", 12), (None, None), ("a\nb", None)])
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.session import temporary_defaults
-from starwright.sources import files
+from starwright.sources import files, workspace
 from starwright.sources.batches import BatchedTables
+from starwright.sources.parquet import write_table
 from starwright.sources.workspace import SHARED_FOLDER_SETTING, materialize, new_folder
 from tests.support import assert_same_rows, rows_of
 
@@ -30,6 +31,26 @@ def test_a_committed_batch_is_never_written_again(spark, frame, tmp_path):
     assert_same_rows(store.read("numbers"), [(1,)])
 
 
+def test_only_the_librarys_own_output_is_ever_replaced(frame, tmp_path):
+    for number in (1, 2):
+        assert_same_rows(write_table(frame("n int", [number]), f"{tmp_path}/own"), [(number,)])
+    precious = tmp_path / "other" / "precious.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    for path in (precious, precious.parent):
+        with pytest.raises(FileExistsError):
+            write_table(frame("n int", [1]), str(path))
+    assert precious.read_text() == "keep"
+
+
+def test_discarding_scratch_leaves_the_rest_of_the_shared_folder(spark, monkeypatch):
+    others = materialize(spark.range(1), "others")
+    monkeypatch.setattr(workspace, "_RUN_FOLDER", "another-run")
+    own = materialize(spark.range(1), "own")
+    workspace.discard_scratch(spark)
+    assert files.exists(spark, others.inputFiles()[0]) and not files.exists(spark, own.inputFiles()[0])
+
+
 def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(5).select(F.expr("uuid()").alias("token")), "tokens")
     assert rows_of(stored) == rows_of(stored.repartition(2))

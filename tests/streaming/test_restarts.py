@@ -47,6 +47,14 @@ def test_stopping_just_before_or_after_a_commit_loses_and_repeats_nothing(spark,
     assert_matches_sql(stream(spark, odd, str(tmp_path)), odd, STREAMS[stream])
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    m.read_input(spark, odd, "order_updates").repartition(4).write.parquet(f"{source}/order_updates.parquet")
+    states = order_changes.stream_order_state(spark, str(source), str(output))
+    assert_matches_sql(states, odd, order_changes_sql.ORDER_STATES)
+    assert not (output / "inbox").exists()
+
+
 def test_either_side_of_a_breach_may_arrive_first_and_repeats_alert_once(spark, tmp_path):
     limit, carrier = datetime(2017, 3, 12, 1), datetime(2017, 3, 12, 4)
     inboxes = [Inbox(str(tmp_path / name)) for name in ("raw_order_items", "raw_orders")]

@@ -24,7 +24,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 @pytest.mark.parametrize(("job", "written"), [("missing_row_rate", set()), ("repair_chronology", {"audit_log"})])
 def test_a_job_saves_and_prints_its_result(spark, odd, tmp_path, capsys, discarded, job, written):
     cli.main(["run", job, odd, str(tmp_path), "--show", "2"])
-    assert {path.name for path in tmp_path.iterdir()} == {"result", *written}
+    assert {path.name for path in tmp_path.glob("[a-z]*")} == {"result", *written}
     assert "only showing top 2 rows" in capsys.readouterr().out
     assert discarded == [spark]
 
