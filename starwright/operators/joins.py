@@ -39,6 +39,20 @@ def absent_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return frame.select(*keys).distinct().join(other.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def padded_for(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``parents`` with a blank row for each key of ``children`` that they lack, for use in :func:`fan_out`."""
+    blanks = absent_keys(children, parents, keys)
+    return parents.dropna(subset=list(keys)).unionByName(blanks, allowMissingColumns=True)
+
+
+def fan_out(children: DataFrame, padded_parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to parents whose keys repeat, and so may be hot themselves.
+
+    Spark splits the right side only of an inner join, which loses no row once the parents are :func:`padded_for`.
+    """
+    return lookup(children, padded_parents, keys, "inner", nulls_match=True)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -53,7 +53,8 @@ UNIVARIATE_VOTES = f"SELECT * EXCLUDE (by_zscore) FROM ({_flags(3)})"
 
 FLAGGED_PER_METHOD = f"WITH flags AS MATERIALIZED ({_flags(1.5)}) " + union_all(
     f"""SELECT '{method}' AS method, {tally(flag)} AS flagged,
-               round_even(10000 * flagged / count(*), 0) / 100 AS flagged_pct, '{kind}' AS kind FROM flags"""
+               round_even(10000 * flagged / nullif(count(*), 0), 0) / 100 AS flagged_pct, '{kind}' AS kind
+        FROM flags"""
     for method, flag, kind in (
         ("iqr", "by_iqr", "Univariate"),
         ("zscore", "by_zscore", "Univariate"),

@@ -30,14 +30,17 @@ def scorecard(name: str, table: str, required: Sequence[str], **failures: str) -
     """A table's scores, from its required columns and the failure condition of each other dimension."""
     nulls = each("(@ IS NULL)::INT", required, " + ")
     flags = ", ".join(f"coalesce({failure}, false)::INT AS {dimension}" for dimension, failure in failures.items())
-    return f"""
-    SELECT '{name}' AS table_name, dimension,
-           round(1 - sum(faults) / (count(*) * if(dimension = 'Completeness', {len(required)}, 1)), 6) AS score,
-           sum(faults)::BIGINT AS issues,
-           CASE WHEN score >= 0.95 THEN 'green' WHEN score >= 0.8 THEN 'yellow' ELSE 'red' END AS status,
-           {tally("faults > 0")} AS rows_affected
-    FROM (UNPIVOT (SELECT {nulls} AS Completeness, {flags} FROM {table}) ON COLUMNS(*) INTO NAME dimension VALUE faults)
-    GROUP BY dimension"""
+    dimensions = union_all(
+        f"""SELECT '{name}' AS table_name, '{dimension}' AS dimension,
+                   round(1 - sum({dimension}) / (count(*) * {cells_per_row}), 6) AS score,
+                   coalesce(sum({dimension}), 0)::BIGINT AS issues,
+                   CASE WHEN score >= 0.95 THEN 'green' WHEN score >= 0.8 THEN 'yellow' WHEN score >= 0 THEN 'red' END
+                   AS status,
+                   {tally(f"{dimension} > 0")} AS rows_affected
+            FROM faults"""
+        for dimension, cells_per_row in {"Completeness": len(required), **dict.fromkeys(failures, 1)}.items()
+    )
+    return f"WITH faults AS MATERIALIZED (SELECT {nulls} AS Completeness, {flags} FROM {table}) {dimensions}"
 
 
 def invalid_cells(tables: Mapping[str, str]) -> dict[str, dict[str, str]]:
@@ -110,7 +113,7 @@ CATALOG_SCORES = _scores(m.PRODUCT, m.CATEGORY)
 ALL_SCORES = _scores(*m.TABLES)
 
 OVERALL_SCORES = f"""
-SELECT table_name, round_even(sum(round(score * 1e6)) / (100 * count(*)), 0) / 1e4 AS overall_score
+SELECT table_name, coalesce(round_even(sum(round(score * 1e6)) / (100 * count(*)), 0) / 1e4, 0) AS overall_score
 FROM ({ALL_SCORES}) GROUP BY table_name"""
 
 SCORE_MATRIX = f"""

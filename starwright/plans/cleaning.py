@@ -57,9 +57,9 @@ class Cleaned:
         return {**frames, m.ORDER: frames[m.ORDER].withColumns(as_text)}
 
 
-def _stored(spark: SparkSession, tables: Tables, *names: str) -> Tables:
-    """Compute the named tables once, because several later steps read them."""
-    return {**tables, **dict(zip(names, map_together(spark, lambda name: tables[name].materialized(), names)))}
+def _stored(tables: Tables, name: str) -> Tables:
+    """Compute one table once, because several later steps read it."""
+    return {**tables, name: tables[name].materialized()}
 
 
 def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
@@ -75,7 +75,7 @@ def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
     tables = steps.delete_invalid_customers(tables)
     tables = steps.delete_blocked_sellers(tables, m.read_input(spark, source, "blocked_cities"))
     tables = steps.normalize_order_dates(tables)
-    tables = _stored(spark, steps.parse_order_times(tables), m.ORDER)
+    tables = _stored(steps.parse_order_times(tables), m.ORDER)
     tables = steps.delete_shipped_before_purchase(tables)
     orders_with_gaps = tables[m.ORDER].rows
     tables = steps.delete_canceled_orders(tables)
@@ -86,7 +86,7 @@ def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
     tables = steps.canonicalize_cities(tables, m.read_input(spark, source, "city_aliases"))
     tables = steps.normalize_category_labels(tables)
     if winsorize:
-        tables = steps.winsorize_amounts(_stored(spark, tables, m.ITEM))
+        tables = steps.winsorize_amounts(_stored(tables, m.ITEM))
     tables = steps.repair_chronology(tables)
     tables = steps.dedupe_categories(tables)
     return Cleaned(tables, orders_with_gaps)
@@ -129,6 +129,7 @@ def clean_step_counts(spark: SparkSession, source: str) -> DataFrame:
     """Trace how many rows of each table are left after each deleting step of the cleaning job."""
     step_names = F.lit(["raw", *DELETING_STEPS])
     fates = stack(table.fates() for table in clean(spark, source, winsorize=False).tables.values())
+    # A row is there from the step that added it, or from the start, until the step before the one that removed it.
     first = F.coalesce(F.array_position(step_names, F.col("added_in")), F.lit(1)) - 1
     last = F.coalesce(F.array_position(step_names, F.col("removed_in")) - 2, F.lit(len(DELETING_STEPS)))
     present = fates.withColumn("step_no", F.explode(F.sequence(first, last)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null, first_label, holds
 from starwright.operators.constraints import Field
-from starwright.operators.joins import flag_members, lookup
+from starwright.operators.joins import fan_out, flag_members, lookup, padded_for
 from starwright.operators.star import Dimension, Star
 from starwright.plans import marketplace as m
 from starwright.sources.workspace import materialize
@@ -78,11 +78,12 @@ def candidate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     known_names = tables[m.CATEGORY].select(m.CATEGORY_NAME).distinct()
     products = flag_members(_versions(tables, m.PRODUCT), known_names, "known_category")
-    orders = lookup(_versions(tables, m.ORDER), _versions(tables, m.CUSTOMER), ["customer_id"])
+    orders = padded_for(tables[m.ITEM], _versions(tables, m.ORDER), ["order_id"])
+    orders = lookup(orders, _versions(tables, m.CUSTOMER), ["customer_id"])
     # The wide order rows come last, so that they pass through a single shuffle together with the items.
     rows = lookup(tables[m.ITEM], products, ["product_id"])
     rows = lookup(rows, _versions(tables, m.SELLER), ["seller_id"])
-    rows = lookup(rows, orders, ["order_id"])
+    rows = fan_out(rows, orders, ["order_id"])
     outcome = first_label(
         {
             "no_order": F.isnull(f"{m.ORDER}_copies"),

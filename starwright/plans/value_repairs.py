@@ -65,7 +65,7 @@ def repair_seller_cities(spark: SparkSession, source: str, output: str | None =
     before, after = F.col("city_before"), F.col("seller_city")
     raw = m.read_table(spark, source, m.SELLER).withColumn("city_before", after)
     sellers = repairs.repair_place_names(m.audited(raw, m.SELLER), "seller_city").materialized()
-    outcome = first_label({"invalid": ~text.is_name(after), "repaired": before != after}, "unchanged")
+    outcome = first_label({"invalid": ~text.is_name(text.trim(after)), "repaired": before != after}, "unchanged")
     result = sellers.rows.select("seller_id", before, after.alias("city_after"), outcome.alias("outcome"))
     _log(spark, output, sellers)
     still_invalid = result.filter(F.col("outcome") == "invalid").groupBy(before.alias("city"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import number
 from starwright.operators.constraints import count_violations
-from starwright.operators.joins import lookup, stack
+from starwright.operators.joins import fan_out, lookup, padded_for, stack
 from starwright.operators.star import Dimension
 from starwright.plans import marketplace as m
 from starwright.plans import sales_star
@@ -102,9 +102,11 @@ def fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def warehouse_base(spark: SparkSession, source: str) -> DataFrame:
     """Denormalise the items that have an order into one wide table; repeated parent ids multiply the rows."""
     tables = m.read_tables(spark, source, [m.ITEM, m.ORDER, m.PRODUCT, m.CUSTOMER, m.SELLER])
-    orders = lookup(m.with_parsed_times(tables[m.ORDER]), tables[m.CUSTOMER], ["customer_id"])
-    items = lookup(lookup(tables[m.ITEM], tables[m.PRODUCT], ["product_id"]), tables[m.SELLER], ["seller_id"])
-    return lookup(items, orders, ["order_id"], "inner").select(
+    joined = {m.ITEM: tables[m.ITEM], m.ORDER: m.with_parsed_times(tables[m.ORDER])}
+    for key in (m.ORDER_CUSTOMER, m.ITEM_PRODUCT, m.ITEM_SELLER):
+        parents = padded_for(tables[key.child], tables[key.parent], [key.column])
+        joined[key.child] = fan_out(joined[key.child], parents, [key.column])
+    return lookup(joined[m.ITEM], joined[m.ORDER], ["order_id"], "inner").select(
         *m.ITEM_KEY,
         *("product_id", "seller_id", "customer_id", "order_status", m.CATEGORY_NAME),
         *_LOCATION_COLUMNS,

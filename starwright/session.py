@@ -13,12 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-JOIN_SETTINGS = {
-    # Without this, Spark leaves a hot key in one task whenever splitting it would cost a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Joins by hashing instead of sorting wherever every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+# Without this, Spark leaves a hot key in one task whenever splitting it would cost a further shuffle.
+JOIN_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

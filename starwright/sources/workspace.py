@@ -42,8 +42,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, it also lets later plans
     read only the columns they need and choose their join strategy from the table's real size.
+    The table is removed when the application ends.
     """
-    return create_table(frame, new_folder(frame.sparkSession, label))
+    path = new_folder(frame.sparkSession, label)
+    table = create_table(frame, path)
+    file_system, location = files.locate(frame.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return table
 
 
 def discard_scratch(spark: SparkSession) -> None:

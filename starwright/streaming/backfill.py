@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 from starwright.plans import marketplace as m
 from starwright.sources import files
-from starwright.streaming.file_streams import REPLAY_BATCHES, Inbox, replay
+from starwright.streaming.file_streams import REPLAY_BATCHES, Inbox
 
 
 def inbox_of(spark: SparkSession, source: str, name: str, output: str) -> Inbox:
-    """An input table as an inbox: its own folder if that holds enough Parquet files, else a copy under ``output``."""
-    table, own_folder = m.read_input(spark, source, name), f"{source}/{name}.parquet"
-    if files.exists(spark, own_folder) and len(table.inputFiles()) >= REPLAY_BATCHES:
+    """An input table, whole and unchanged, as an inbox.
+
+    A folder of enough Parquet files is streamed where it lies. Any other table is cut into files under ``output``.
+    """
+    table, own_folder, copy = m.read_input(spark, source, name), f"{source}/{name}.parquet", f"{output}/inbox/{name}"
+    if files.exists(spark, own_folder) and len(table.inputFiles()) >= REPLAY_BATCHES and not files.exists(spark, copy):
         return Inbox.in_batches(spark, own_folder)
-    return replay(table, f"{output}/inbox/{name}")
+
+    def cut_into_files(folder: str) -> None:
+        rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
+        files.replacing_writer(table, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+    return Inbox.filled_once(spark, copy, cut_into_files)

@@ -42,24 +42,21 @@ class Inbox:
         present = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
         return cls(folder, min(math.ceil(len(present) / batches) or 1, MAX_FILES_PER_BATCH))
 
+    @classmethod
+    def filled_once(cls, spark: SparkSession, folder: str, fill: Callable[[str], None]) -> Inbox:
+        """An inbox that ``fill`` writes unless it has before, so that a restarted stream gets no row twice."""
+        marker = f"{folder}/_FILLED"
+        if not files.exists(spark, marker):
+            fill(folder)
+            files.write_text(spark, marker, "")
+        return cls.in_batches(spark, folder)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving Parquet files as a stream; NaN is null."""
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return nan_as_null(reader.parquet(self.folder, recursiveFileLookup=True))
 
 
-def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
-    """Deliver a stored table, whole and unchanged, to an inbox, to backfill a stream from it.
-
-    An inbox that is filled already is left alone, so that a restarted stream does not get the rows twice.
-    """
-    spark = table.sparkSession
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(table.count() / batches)
-        files.replacing_writer(table, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return Inbox.in_batches(spark, folder, batches)
-
-
 def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """The first row of each key, by default of all columns, however late its repeats arrive.
 

@@ -6,6 +6,7 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -109,8 +110,12 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     make = _Maker(seed)
 
-    def address(odd_cities: Sequence) -> tuple:
-        return "00123", make.pick(CITIES, odd_cities, 0.35), make.pick(STATES, ODD_STATES)
+    def addresses(prefix: str, count: int, odd_cities: Sequence) -> list[tuple]:
+        """Random addresses, and one more for each odd city and state so that none is left to chance."""
+        keys = make.ids(prefix, count)
+        drawn = [(key, make.pick(CITIES, odd_cities, 0.35), make.pick(STATES, ODD_STATES)) for key in keys]
+        listed = [(f"{prefix}-odd{n}", *place) for n, place in enumerate(zip(odd_cities, cycle(ODD_STATES)))]
+        return [(key, "00123", city, state) for key, city, state in drawn + listed]
 
     def product(product_id: str) -> tuple:
         category = make.pick([name for name, _ in CATEGORIES], ODD_CATEGORIES, 0.35)
@@ -123,14 +128,13 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         return update_id, changed, sent, *make.order(f"o{make.random.randrange(110, 130)}")
 
     orders = [make.order(order_id) for order_id in make.ids("o", 120)]
+    orders += [(*make.order(f"o{100 + n}")[:-1], time) for n, time in enumerate(ODD_TIMES)]
     items = [make.item(order_id, n + 1) for order_id in make.ids("o", 124) for n in range(make.random.randrange(5))]
     twins = {f"o{number}" for number in range(12)}
     day = datetime(1996, 1, 1)
     return {
-        "raw_customers": make.with_copies([(key, "person", *address(ODD_CITIES)) for key in make.ids("c", 40)]),
-        "raw_sellers": make.with_copies(
-            [(key, *address(ODD_CITIES + SELLER_CITIES)) for key in make.ids("s", 24)] + [("s0", "1", "0000", "AA")]
-        ),
+        "raw_customers": make.with_copies([(key, "person", *rest) for key, *rest in addresses("c", 40, ODD_CITIES)]),
+        "raw_sellers": make.with_copies([*addresses("s", 24, ODD_CITIES + SELLER_CITIES), ("s0", "1", "0000", "AA")]),
         "raw_categories": [(line, *names) for line, names in enumerate(CATEGORIES, start=1)][::-1],
         "raw_products": make.with_copies([product(key) for key in make.ids("p", 40)]) + [("p0", "qqq", *[1] * 7)],
         "raw_orders": make.with_copies(orders + [(f"twin {row[0]}", *row[1:]) for row in orders if row[0] in twins]),

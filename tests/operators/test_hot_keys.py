@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.operators.audit import AuditedTable
 from starwright.operators.duplicates import duplicate_rows, keep_first
 from starwright.operators.imputation import Fill, impute
-from starwright.operators.joins import lookup
+from starwright.operators.joins import fan_out, lookup, padded_for
 from starwright.operators.quality import Assessment, OneOf, QualityRules
 from tests.support import executed_plan, settings
 
@@ -18,7 +18,19 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
 }
 
+
+def join_to_hot_parents(rows):
+    children = rows.sparkSession.range(-100, 2000).toDF("key")
+    return fan_out(children, padded_for(children, rows, ["key"]), ["key"])
+
+
+def remove_odd_keys(rows):
+    odd_keys = rows.select("key").distinct().filter("key % 2 = 1")
+    return AuditedTable.of(rows, "T", ["key"]).remove_keys("delete", odd_keys, "odd").rows
+
+
 OPERATIONS = {
+    "fan_out": join_to_hot_parents,
     "lookup": lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"]),
     "duplicate_rows": lambda rows: duplicate_rows(rows, ["key"]),
     "quality_flags": lambda rows: Assessment(
@@ -26,9 +38,7 @@ OPERATIONS = {
     ).row_flags("payload"),
     "keep_first": lambda rows: keep_first(AuditedTable.of(rows, "T", ["key"]), "dedupe", ["key"], ["payload"]).rows,
     "impute": lambda rows: impute(AuditedTable.of(rows, "T", ["key"]), [Fill("amount", "median", "key")]).rows,
-    "remove_keys": lambda rows: AuditedTable.of(rows, "T", ["key"])
-    .remove_keys("delete", rows.select("key").distinct().filter("key % 2 = 1"), "odd")
-    .rows,
+    "remove_keys": remove_odd_keys,
 }
 
 

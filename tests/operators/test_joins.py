@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.changes import upsert
 from starwright.operators.deadlines import count_late_events
-from starwright.operators.joins import absent_keys, flag_members, lookup
+from starwright.operators.joins import absent_keys, fan_out, flag_members, lookup, padded_for
 from starwright.operators.numbering import number_rows, running_total
 from tests.support import assert_same_rows, settings
 
@@ -17,6 +17,7 @@ def test_null_keys_match_only_when_asked_to(frame):
     names = frame("key string, name string", [("", "blank"), (None, "null")])
     assert_same_rows(lookup(rows, names, ["key"]), [("a", None), ("", "blank"), (None, None)])
     assert_same_rows(lookup(rows, names, ["key"], nulls_match=True), [("a", None), ("", "blank"), (None, "null")])
+    assert_same_rows(fan_out(rows, padded_for(rows, names, ["key"]), ["key"]), lookup(rows, names, ["key"]))
     assert_same_rows(lookup(rows, names, ["key"], "left_anti"), [("a",), (None,)])
     assert_same_rows(flag_members(rows, names.select("key"), "known"), [("a", False), ("", True), (None, False)])
     assert_same_rows(absent_keys(rows.union(rows), names, ["key"]), [("a",), (None,)])
