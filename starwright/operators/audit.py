@@ -269,13 +269,9 @@ def audit_log(tables: Iterable[AuditedTable], run_time: datetime | None = None)
 
 
 def summarize_steps(log: DataFrame) -> DataFrame:
-    """Entries and affected columns per step, most entries first."""
+    """The number of entries and the affected columns of each step."""
     columns = F.array_join(F.array_sort(F.collect_set("column_name")), ", ")
-    return (
-        log.groupBy("step")
-        .agg(F.count("*").alias("changes"), columns.alias("columns_affected"))
-        .orderBy(F.desc("changes"), "step")
-    )
+    return log.groupBy("step").agg(F.count("*").alias("changes"), columns.alias("columns_affected"))
 
 
 def removal_counts(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starwright.functions.logic import any_null, any_of, first_label
 from starwright.functions.numbers import nan_as_null
 from starwright.functions.times import parse_time
 from starwright.operators.duplicates import repeated_keys
-from starwright.operators.joins import flag_members, stack
+from starwright.operators.joins import count_absent_keys, flag_members, stack
 from starwright.sources.workspace import materialize
 
 LOADED = "loaded"
@@ -106,8 +106,7 @@ def _length_failures(schema: TableSchema) -> dict[str, Column]:
 
 def orphan_values(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     """``(orphan_value, row_count)`` for each non-null value of a foreign key that no parent row has."""
-    used = child.filter(F.isnotnull(key.column)).groupBy(key.column).agg(F.count("*").alias("row_count"))
-    orphans = used.join(key.parent_keys(parent).distinct(), key.column, "left_anti")
+    orphans = count_absent_keys(child.dropna(subset=key.column), key.parent_keys(parent), [key.column])
     return orphans.withColumnRenamed(key.column, "orphan_value")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import ForeignKey
 from starwright.operators.joins import absent_keys, lookup
+from starwright.session import map_together
 from starwright.sources.workspace import materialize
 
 Tables = Mapping[str, AuditedTable]
@@ -96,9 +97,9 @@ def delete_until_consistent(
     needs = [*map(_Need.of_child, foreign_keys), *(_Need.of_child(key).mirrored() for key in need_children)]
     waiting = list(needs)
     while waiting:
-        need = waiting.pop(0)
-        unmet = need.unmet_keys(tables[need.table].rows, tables)
-        if not unmet.isEmpty():
+        ready = [need for i, need in enumerate(waiting) if all(prior.table != need.partner for prior in waiting[:i])]
+        waiting = [need for need in waiting if need not in ready]
+        for need, unmet in _unmet_needs(tables, ready).items():
             tables = need.remove(tables, step, unmet)
             # Rows that had no partner were nobody's partner in turn, so the mirrored rule still holds.
             settled = [*waiting, need.mirrored()]
@@ -106,6 +107,17 @@ def delete_until_consistent(
     return tables
 
 
+def _unmet_needs(tables: Tables, needs: Sequence[_Need]) -> dict[_Need, DataFrame]:
+    """Check several rules at once, and return the offending keys of those that surviving rows break."""
+
+    def check(need: _Need) -> DataFrame | None:
+        keys = need.unmet_keys(tables[need.table].rows, tables)
+        return None if keys.isEmpty() else keys
+
+    results = map_together(tables[needs[0].table].rows.sparkSession, check, needs)
+    return {need: keys for need, keys in zip(needs, results) if keys is not None}
+
+
 def affected_rows(tables: Mapping[str, DataFrame], roots: DataFrame, path: Sequence[ForeignKey]) -> list[DataFrame]:
     """Dry run of :func:`delete_descendants`: the rows that it would delete at each level of ``path``."""
     levels = [roots]

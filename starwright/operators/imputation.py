@@ -93,7 +93,10 @@ def flag_missing(table: AuditedTable, column: str) -> AuditedTable:
 
 def _mean_instant(time: Column) -> Column:
     """The mean to the second, half to even. Whole numbers keep it exact and independent of partitioning."""
-    total, count = F.sum(epoch_seconds(time).cast("decimal(20, 0)")), F.nullifzero(F.count(time))
+    seconds, count = epoch_seconds(time), F.nullifzero(F.count(time))
+    # One sum of longs would overflow on billions of rows, and a sum of wide decimals is slow.
+    high, low = F.sum(F.shiftright(seconds, 20)), F.sum(seconds.bitwiseAND(2**20 - 1))
+    total = high.cast("decimal(20, 0)") * 2**20 + low
     remainder = F.pmod(total, count)
     below = F.call_function("div", total - remainder, count)
     rounds_up = (2 * remainder > count) | ((2 * remainder == count) & (below % 2 != 0))

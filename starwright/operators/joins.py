@@ -34,9 +34,20 @@ def flag_members(frame: DataFrame, members: DataFrame, flag: str, nulls_match: b
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def count_absent_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, row_count)`` for the keys of ``frame`` that match no row of ``other``; a null key matches nothing.
+
+    Both sides go through one aggregate, which takes a single shuffle and combines hot keys before it.
+    """
+    own = frame.select(*keys, F.lit(True).alias("_own"))
+    others = other.select(*keys, F.lit(False).alias("_own")).dropna()
+    counted = own.union(others).groupBy(*keys).agg(F.count("*").alias("row_count"), F.every("_own").alias("_absent"))
+    return counted.filter("_absent").drop("_absent")
+
+
 def absent_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of ``frame`` that match no row of ``other``; a null key matches nothing."""
-    return frame.select(*keys).distinct().join(other.select(*keys).distinct(), list(keys), "left_anti")
+    """The keys of :func:`count_absent_keys`."""
+    return count_absent_keys(frame, other, keys).drop("row_count")
 
 
 def padded_for(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from starwright.sources.csv_files import write_csv, write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import materialize, new_folder
 
+Step = Callable[[Tables], Tables]
+
 DELETING_STEPS = (
     steps.PROMOTE_OR_DROP,
     steps.INVALID_CUSTOMERS,
@@ -57,9 +60,11 @@ class Cleaned:
         return {**frames, m.ORDER: frames[m.ORDER].withColumns(as_text)}
 
 
-def _stored(tables: Tables, name: str) -> Tables:
-    """Compute one table once, because several later steps read it."""
-    return {**tables, name: tables[name].materialized()}
+def _side_by_side(spark: SparkSession, tables: Tables, *lanes: Sequence[Step]) -> Tables:
+    """Run several sequences of steps at once. No lane may read a table that another one changes."""
+    results = map_together(spark, lambda lane: reduce(lambda state, step: step(state), lane, tables), lanes)
+    changed = {name: table for result in results for name, table in result.items() if table is not tables[name]}
+    return {**tables, **changed}
 
 
 def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
@@ -68,27 +73,31 @@ def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
     The order matters: corrections save categories from being dropped, repairs expose blocked cities, and
     deleting orders changes the means that fill the times of the rest.
     """
-    tables = m.read_audited(spark, source)
-    tables = steps.correct_categories(tables)
-    tables = steps.promote_or_drop_categories(tables)
-    tables = steps.repair_seller_cities(tables)
+    blocked_cities, aliases = (m.read_input(spark, source, name) for name in ("blocked_cities", "city_aliases"))
+    tables = _side_by_side(
+        spark,
+        m.read_audited(spark, source),
+        [steps.correct_categories, steps.promote_or_drop_categories],
+        [steps.repair_seller_cities, partial(steps.store, name=m.SELLER)],
+    )
     tables = steps.delete_invalid_customers(tables)
-    tables = steps.delete_blocked_sellers(tables, m.read_input(spark, source, "blocked_cities"))
+    tables = steps.delete_blocked_sellers(tables, blocked_cities)
     tables = steps.normalize_order_dates(tables)
-    tables = _stored(steps.parse_order_times(tables), m.ORDER)
+    tables = steps.store(steps.parse_order_times(tables), m.ORDER)
     tables = steps.delete_shipped_before_purchase(tables)
     orders_with_gaps = tables[m.ORDER].rows
     tables = steps.delete_canceled_orders(tables)
     tables = steps.impute_order_times(tables)
     tables = steps.delete_incomplete_orders(tables)
-    tables = steps.delete_uncategorized_products(tables)
-    tables = steps.standardize_cities(tables)
-    tables = steps.canonicalize_cities(tables, m.read_input(spark, source, "city_aliases"))
-    tables = steps.normalize_category_labels(tables)
-    if winsorize:
-        tables = steps.winsorize_amounts(_stored(tables, m.ITEM))
-    tables = steps.repair_chronology(tables)
-    tables = steps.dedupe_categories(tables)
+    tables = steps.delete_uncategorized_products(tables, store_items=True)
+    tables = _side_by_side(
+        spark,
+        tables,
+        [steps.standardize_cities, partial(steps.canonicalize_cities, aliases=aliases)],
+        [steps.normalize_category_labels, steps.dedupe_categories],
+        [steps.winsorize_amounts] if winsorize else [],
+        [steps.repair_chronology],
+    )
     return Cleaned(tables, orders_with_gaps)
 
 
@@ -109,8 +118,11 @@ def clean_raw_tables(spark: SparkSession, source: str, output: str | None = None
 
     def save_log() -> None:
         log = save_audit_log(cleaned.tables.values(), output)
-        write_report(summarize_steps(log), f"{output}/audit_summary", F.desc("changes"), "step")
-        write_report(removal_counts(log), f"{output}/rows_removed", "step", "table_name")
+        run_together(
+            spark,
+            lambda: write_report(summarize_steps(log), f"{output}/audit_summary", F.desc("changes"), "step"),
+            lambda: write_report(removal_counts(log), f"{output}/rows_removed", "step", "table_name"),
+        )
 
     def save_gaps() -> None:
         gaps = compare_missing(cleaned.orders_with_gaps, cleaned.tables[m.ORDER].rows, m.PROGRESS_TIMES)

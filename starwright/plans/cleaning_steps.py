@@ -44,6 +44,11 @@ WINSOR_QUANTILES = {"low": 0.01, "high": 0.99}
 CARRIER_MARGINS = {m.DELIVERED: timedelta(hours=1), m.ESTIMATED: timedelta(days=1)}
 
 
+def store(tables: Tables, name: str) -> Tables:
+    """Change nothing, but compute one table once, for when several later steps read it."""
+    return {**tables, name: tables[name].materialized()}
+
+
 def category_corrections(tables: Tables) -> DataFrame:
     """The dictionary name, with its similarity, for each product category that is a misspelling of one."""
     names = tables[m.CATEGORY].rows.select(m.CATEGORY_NAME)
@@ -114,10 +119,10 @@ def blocked_sellers(sellers: DataFrame, blocked_cities: DataFrame) -> DataFrame:
 def delete_blocked_sellers(tables: Tables, blocked_cities: DataFrame) -> Tables:
     """Delete sellers with a blocked city and their items and, if there were any, every order that has no item."""
     blocked = blocked_sellers(tables[m.SELLER].rows, blocked_cities)
+    if blocked.isEmpty():
+        return tables
     tables = deletion.delete_whole_keys(tables, BLOCKED_SELLERS, blocked, "city is on the deny list", m.ITEM_SELLER)
-    if tables[m.SELLER].lost_rows_in(BLOCKED_SELLERS):
-        return deletion.delete_childless(tables, BLOCKED_SELLERS, m.ITEM_ORDER)
-    return tables
+    return deletion.delete_childless(tables, BLOCKED_SELLERS, m.ITEM_ORDER)
 
 
 def normalize_order_dates(tables: Tables) -> Tables:
@@ -166,11 +171,14 @@ def delete_incomplete_orders(tables: Tables) -> Tables:
     return deletion.delete_dangling({**tables, m.ORDER: orders}, INCOMPLETE_ORDERS, m.ITEM_ORDER)
 
 
-def delete_uncategorized_products(tables: Tables) -> Tables:
-    """Delete products without a category, their items, and every order that has no item."""
+def delete_uncategorized_products(tables: Tables, store_items: bool = False) -> Tables:
+    """Delete products without a category, their items, and every order that has no item.
+
+    ``store_items`` stores the items before the orders are checked against them, which saves repeating their joins.
+    """
     step = UNCATEGORIZED_PRODUCTS
     tables = deletion.delete_cascading(tables, step, F.isnull(m.CATEGORY_NAME), "has no category", [m.ITEM_PRODUCT])
-    return deletion.delete_childless(tables, step, m.ITEM_ORDER)
+    return deletion.delete_childless(store(tables, m.ITEM) if store_items else tables, step, m.ITEM_ORDER)
 
 
 def standardize_cities(tables: Tables) -> Tables:

@@ -65,9 +65,16 @@ def category_catalog(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _versions(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
-    """The different rows of a parent table, each with its number of copies in ``<table>_copies``."""
+    """The different rows of a parent table, each with its number of copies in ``<table>_copies``.
+
+    An order id can have any number of versions, so orders are padded for a join that splits hot keys on both sides.
+    """
+    copies = f"{table}_copies"
     rows = m.with_parsed_times(tables[table]).drop("order_status")
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{table}_copies"))
+    counted = rows.withColumn(copies, F.lit(1))
+    if table == m.ORDER:
+        counted = padded_for(tables[m.ITEM], counted, ["order_id"])
+    return counted.groupBy(*rows.columns).agg(F.sum(copies).alias(copies))
 
 
 def candidate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,8 +85,7 @@ def candidate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     known_names = tables[m.CATEGORY].select(m.CATEGORY_NAME).distinct()
     products = flag_members(_versions(tables, m.PRODUCT), known_names, "known_category")
-    orders = padded_for(tables[m.ITEM], _versions(tables, m.ORDER), ["order_id"])
-    orders = lookup(orders, _versions(tables, m.CUSTOMER), ["customer_id"])
+    orders = lookup(_versions(tables, m.ORDER), _versions(tables, m.CUSTOMER), ["customer_id"])
     # The wide order rows come last, so that they pass through a single shuffle together with the items.
     rows = lookup(tables[m.ITEM], products, ["product_id"])
     rows = lookup(rows, _versions(tables, m.SELLER), ["seller_id"])

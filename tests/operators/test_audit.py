@@ -27,7 +27,7 @@ def test_each_step_logs_the_cells_that_it_changed(audited):
         [("trim", "1", "changed", " a", "a"), ("upper", "1", "changed", "a", "A")] * 2
         + [("upper", "3", "changed", None, "?")],
     )
-    assert [tuple(row) for row in summarize_steps(table.log()).collect()] == [("upper", 3, "city"), ("trim", 2, "city")]
+    assert_same_rows(summarize_steps(table.log()), [("upper", 3, "city"), ("trim", 2, "city")])
 
 
 def test_a_row_is_removed_by_the_first_step_that_names_it_and_changes_no_more(audited, frame):

@@ -44,6 +44,7 @@ def test_the_log_and_the_reports_account_for_every_row(spark, odd, cleaned):
     removals, summary = read_report(cleaned / "rows_removed"), read_report(cleaned / "audit_summary")
     assert sum(int(row["rows_removed"]) for row in removals) == (log.action == "removed").sum()
     assert {row["step"]: int(row["changes"]) for row in summary} == dict(log.step.value_counts())
+    assert [int(row["changes"]) for row in summary] == log.step.value_counts().tolist()
     assert [row["pct_after"] for row in read_report(cleaned / "missing_before_after")] == ["0.0"] * 3
 
 
