@@ -30,6 +30,9 @@ from starwright.sources.workspace import materialize
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The trees draw from a common pool of at least this many samples, so that they share few rows.
+_MIN_SAMPLES_IN_POOL = 100
+# A tree is tabulated only if a 16-bit number can address its grid.
 _MAX_GRID_CELLS = np.iinfo(np.int16).max
 
 
@@ -101,6 +104,7 @@ class _PathLengths:
             self.tabulated.append((offsets, _path_lengths(tree, corners)))
 
     def total(self, points: np.ndarray) -> np.ndarray:
+        """Each point is ranked among all cuts once; ``offsets`` turn those ranks into a cell of each tree's grid."""
         ranks = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, points.T)]
         total = sum((_path_lengths(tree, points) for tree in self.walked), np.zeros(len(points)))
         for offsets, lengths in self.tabulated:
@@ -168,7 +172,7 @@ def _draw_samples(
     The draws are hashes of the values, so they don't depend on partitioning or on retried tasks. A point
     enters the common pool in proportion to its weight, as if its rows had been drawn one by one.
     """
-    pool_size = min(row_count, max(tree_count, 100) * sample_size)
+    pool_size = min(row_count, max(tree_count, _MIN_SAMPLES_IN_POOL) * sample_size)
     copies = F.floor(F.col("weight") * (pool_size / row_count) + hashed_fraction(F.lit(seed), *columns))
     pool = points.withColumn("copies", copies).filter(F.col("copies") > 0)
     draws = (
@@ -176,7 +180,9 @@ def _draw_samples(
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))))
         .withColumn("draw", hashed_fraction(F.lit(seed), "tree", "copy", *columns))
     )
-    return draws.filter(F.col("draw") < (2 * sample_size + 64) / pool_size)
+    # With this margin, falling short of a full sample would take more than ten standard deviations.
+    expected_per_tree = 2 * sample_size + 100
+    return draws.filter(F.col("draw") < expected_per_tree / pool_size)
 
 
 def fit_isolation_forest(

@@ -14,7 +14,7 @@ from starwright.operators.components import connected_components
 from starwright.operators.joins import absent_keys, lookup
 from starwright.sources.workspace import materialize
 
-# From this similarity on, two texts have at most one unmatched character for every two matched pairs.
+# From this similarity on there is at most one unmatched character per two matched ones, so pieces can be pairs.
 _PAIRS_SURVIVE_FROM = 0.8
 _ROUNDING_SLACK = 1e-9
 

@@ -51,9 +51,9 @@ def route_items(spark: SparkSession, inbox: Inbox, rules: QualityRules, output:
     """The stream that feeds :func:`routed_items`. A column fails if it is invalid, or required and null."""
 
     def check(items: DataFrame) -> DataFrame:
-        checked = Assessment(items, m.ITEM, rules, [VALIDITY])
+        checked, required = Assessment(items, m.ITEM, rules, [VALIDITY]), rules.required or items.columns
         failures = {
-            column: checked.fails(VALIDITY, column) | (F.isnull(column) & (column in rules.required))
+            column: checked.fails(VALIDITY, column) | (F.isnull(column) & (column in required))
             for column in rules.validity
         }
         return checked.flagged.select(*items.columns, all_labels(failures).alias("failed_columns"))
