@@ -16,9 +16,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
-    """``(node, component)``: for each node, the one with the least hash among itself and its neighbours."""
+    """``(node, component)``: for each node, the first in rank among itself and its neighbours.
+
+    The first pass ranks nodes by value, which collapses at once every star around its least node. Later passes
+    rank them by a fresh hash.
+    """
     ends = ("source", "target")
-    best = F.least(*(F.struct(F.xxhash64(F.lit(level), end).alias("rank"), F.col(end).alias("node")) for end in ends))
+    ranks = {end: F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in ends}
+    best = F.least(*(F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()))
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), best.alias("best"))
     return materialize(offers.groupBy("node").agg(F.min("best")["node"].alias("component")), "leaders")
 

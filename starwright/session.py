@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,8 +40,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_defaults(spark: SparkSession) -> dict[str, str]:
@@ -72,7 +73,7 @@ def map_together(
 ) -> list[Result]:
     """Submit one Spark action per item at the same time, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

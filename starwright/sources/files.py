@@ -38,16 +38,21 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return f"{count}:{digest}"
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = locate(spark, path)

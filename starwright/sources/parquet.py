@@ -15,9 +15,9 @@ def _save(frame: DataFrame, writer: DataFrameWriter, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def create_table(frame: DataFrame, path: str) -> DataFrame:
+def create_table(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a Parquet table where there is nothing yet, and return it as stored."""
-    return _save(frame, frame.write, path)
+    return _save(frame, frame.write.options(**options), path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

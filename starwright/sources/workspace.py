@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +16,13 @@ from starwright.sources import files
 from starwright.sources.parquet import create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Names the folder for a single-machine session that was started without the setting. A cluster never uses it.
+LOCAL_FOLDER_VARIABLE = "STARWRIGHT_LOCAL_SCRATCH"
 
 # Unique to this process, so that applications sharing the folder never meet.
 _RUN_FOLDER = f"starwright-{uuid.uuid4().hex}"
 
-
-@cache
-def _local_folder() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='starwright-')}"
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -28,7 +30,7 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        shared = _local_folder()
+        shared = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
 
 
@@ -37,21 +39,48 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, and return that table.
+def _store(scope: list[str] | None, frame: DataFrame, label: str, **options: str) -> DataFrame:
+    path = new_folder(frame.sparkSession, label)
+    if scope is not None:
+        scope.append(path)
+    table = create_table(frame, path, **options)
+    if scope is None:
+        file_system, location = files.locate(frame.sparkSession, path)
+        file_system.deleteOnExit(location)
+    return table
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = files.locate(spark, own_path)
+    file_system.delete(location, True)
+
+
+def materialize(frame: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``frame`` once into a scratch table, written with the Parquet ``options``, and return that table.
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, it also lets later plans
     read only the columns they need and choose their join strategy from the table's real size.
-    The table is removed when the application ends.
+    The table is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
-    path = new_folder(frame.sparkSession, label)
-    table = create_table(frame, path)
-    file_system, location = files.locate(frame.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return table
+    return _store(_scoped_tables.get(), frame, label, **options)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, when the block ends, the tables that :func:`materialize` made in it.
+
+    The block is given a function like :func:`materialize` for the results that must outlive it.
+    """
+    outer, tables = _scoped_tables.get(), []
+    token = _scoped_tables.set(tables)
+    try:
+        yield partial(_store, outer)
+    finally:
+        _scoped_tables.reset(token)
+        for path in tables:
+            _remove(spark, path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that were built on it become unreadable."""
-    file_system, location = files.locate(spark, _scratch_root(spark))
-    file_system.delete(location, True)
+    _remove(spark, _scratch_root(spark))
