@@ -81,4 +81,4 @@ def without_repeated_lines(
 ) -> DataFrame:
     """``docs`` with the texts of :func:`dedup_lines`. Null texts and all other columns stay as they are."""
     rewritten = F.col("row").withField("text", F.col("text"))
-    return _reassembled(docs, min_documents, min_chars).select(F.inline(F.array(rewritten)))
+    return _reassembled(docs, min_documents, min_chars).withColumn("row", rewritten).select("row.*")
