@@ -77,6 +77,8 @@ class ByteLevelEncoder:
         space, solid, letter, mark = (np.frombuffer(raw.translate(table), bool) for table in self._byte_classes)
         is_cut = np.zeros(len(raw) + 1, bool)
         is_cut[:-2] = space[:-1] & solid[1:]
+        # What follows the last byte of a text belongs to the next one, and says nothing about this one.
+        is_cut[text_bounds - 1] = False
         is_cut[1:-1] |= letter[:-1] & mark[1:]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)

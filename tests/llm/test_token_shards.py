@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
@@ -77,6 +77,7 @@ def test_impossible_limits_and_other_tokenizers_are_refused():
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(["\n\n", "0"])
 @hypothesis_settings(deadline=None, max_examples=400)
 def test_cutting_texts_changes_no_id(tokenizer, encoder, texts):
     found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
