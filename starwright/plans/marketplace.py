@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,10 @@ from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import Field, ForeignKey, TableSchema
 from starwright.session import JOIN_SETTINGS, set_defaults
 from starwright.sources import files
-from starwright.sources.csv_files import read_csv, read_text_columns, with_declared_types
+from starwright.sources.csv_files import read_csv
+from starwright.sources.exports import parse_export
+
+logger = logging.getLogger(__name__)
 
 CUSTOMER = "Customer"
 SELLER = "Seller"
@@ -140,19 +144,33 @@ RECONCILED = {
 TABLES = tuple(RECONCILED)
 
 
-def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of :data:`INPUT_SCHEMAS` from ``<name>.parquet`` or the headed export ``<name>.csv``; NaN is null."""
+def input_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where ``source`` holds an input table: ``<name>.parquet``, or else the headed export ``<name>.csv``."""
+    for path in (f"{source}/{name}.parquet", f"{source}/{name}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")
+
+
+def read_input_files(spark: SparkSession, name: str, table_path: str, paths: list[str]) -> DataFrame:
+    """The rows in some ``paths`` of the input table at ``table_path``; NaN is null.
+
+    Broken lines of an export are left out and its failed casts are null, with a warning that counts both.
+    """
     set_defaults(spark, JOIN_SETTINGS)
-    schema, stem = INPUT_SCHEMAS[name], f"{source}/{name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return nan_as_null(spark.read.schema(schema).parquet(f"{stem}.parquet"))
-    if not files.exists(spark, f"{stem}.csv"):
-        raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")
-    fields = read_text_columns(spark, f"{stem}.csv")
-    if "line_no" not in fields.columns:
-        # Hand-kept lists need no line numbers of their own: their order in the file is what counts.
-        fields = fields.withColumn("line_no", F.monotonically_increasing_id().cast("string"))
-    return nan_as_null(with_declared_types(fields, StructType.fromDDL(schema)))
+    if table_path.endswith(".parquet"):
+        partitioned_below = {"basePath": table_path} if files.is_folder(spark, table_path) else {}
+        return nan_as_null(spark.read.schema(INPUT_SCHEMAS[name]).options(**partitioned_below).parquet(*paths))
+    export = parse_export(spark, paths, INPUT_SCHEMAS[name])
+    if export.counts["quarantined_lines"] or export.counts["failed_casts"]:
+        logger.warning("%s has faults, which import_csv_exports saves: %s", table_path, export.counts)
+    return nan_as_null(export.rows)
+
+
+def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One of :data:`INPUT_SCHEMAS`, whole."""
+    path = input_path(spark, source, name)
+    return read_input_files(spark, name, path, [path])
 
 
 def used_columns(table: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""CSV tables and reports: a lossless dialect for what the library writes, a lenient one for exports."""
+"""CSV tables and reports: a lossless dialect for what the library writes, and what its readers share."""
 
 from __future__ import annotations
 
@@ -23,7 +23,9 @@ _DIALECT = {
 }
 # Spark reads a quoted empty field as null unless nulls go by another name. This one is made of Unicode
 # noncharacters, which are reserved for such internal use.
-_NULL_STAND_IN = "\uffff\ufffe\uffff"
+NULL_STAND_IN = "\uffff\ufffe\uffff"
+# Either quoted, with inner quotes doubled, or free of quotes and commas.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def write_csv(frame: DataFrame, path: str, split_by: str | None = None) -> None:
@@ -44,23 +46,28 @@ def write_report(summary: DataFrame, path: str, *order: Column | str, split_by:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote; a header or value that does not fit ``schema`` is an error."""
-    options = {"multiLine": True, "lineSep": "\n", "nullValue": _NULL_STAND_IN}
+    options = {"multiLine": True, "lineSep": "\n", "nullValue": NULL_STAND_IN}
     return spark.read.options(**_DIALECT, **options).csv(path, schema, mode="FAILFAST", enforceSchema=False)
 
 
+def record_pattern(field_count: int) -> str:
+    """The regular expression for a soundly quoted line with that many fields."""
+    return rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"
+
+
 def null_tokens_as_null(text: Column) -> Column:
     """Null where the text is one of :data:`NULL_TOKENS`."""
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Read any headed CSV file as text columns, named in lower case."""
+    """Read a small headed CSV report as text columns, named in lower case."""
     fields = spark.read.options(**_DIALECT).csv(path, multiLine=True)
     return fields.toDF(*(name.lower() for name in fields.columns))
 
 
-def _typed(field: StructField) -> Column:
-    text = null_tokens_as_null(F.col(field.name))
+def cast_field(text: Column, field: StructField) -> Column:
+    """The text as a value of the field, or null if it does not fit the type."""
     if isinstance(field.dataType, IntegralType):
         # Tools that hold gaps as NaN export whole numbers as 12.0.
         text = F.regexp_replace(text, r"\.0+\z", "")
@@ -69,4 +76,4 @@ def _typed(field: StructField) -> Column:
 
 def with_declared_types(fields: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns from text columns by name; null tokens and failed casts become null."""
-    return fields.select(*map(_typed, schema))
+    return fields.select(*(cast_field(null_tokens_as_null(F.col(field.name)), field) for field in schema))

@@ -15,13 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starwright.functions.logic import count_true
 from starwright.functions.times import parse_time
-from starwright.sources.csv_files import null_tokens_as_null
+from starwright.sources.csv_files import null_tokens_as_null, record_pattern
 from starwright.sources.files import replacing_writer
 
 LINES_PER_PART = 1_000_000
 
-# Either quoted, with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # How Spark spells empty text in a folder name.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _NUMBER_PATTERNS = {"bigint": r"\A\d+\z", "double": r"\A-?\d+(\.\d+)?\z"}
@@ -42,8 +40,7 @@ class Feed:
 
     def accepts_line(self) -> Column:
         """Whether a line belongs to this feed, is soundly quoted and has the right number of fields."""
-        record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.fields) - 1}}}\z"
-        return (F.col("feed") == self.name) & F.col("line_text").rlike(record)
+        return (F.col("feed") == self.name) & F.col("line_text").rlike(record_pattern(len(self.fields)))
 
     def records(self, lines: DataFrame) -> DataFrame:
         """Parse the accepted lines. Values that don't fit their type become null and count as failed casts."""

@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starwright.session import is_local
 from starwright.sources import files
@@ -65,6 +66,13 @@ def materialize(frame: DataFrame, label: str, **options: str) -> DataFrame:
     return _store(_scoped_tables.get(), frame, label, **options)
 
 
+def materialize_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the values of some aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    table = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
+    return table, observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` made in it.

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.session import temporary_defaults
+from starwright.session import run_together, temporary_defaults
 from starwright.sources import files, workspace
 from starwright.sources.batches import BatchedTables
 from starwright.sources.parquet import write_table
-from starwright.sources.workspace import SHARED_FOLDER_SETTING, materialize, new_folder
+from starwright.sources.workspace import SHARED_FOLDER_SETTING, materialize, new_folder, scratch_scope
 from tests.support import assert_same_rows, rows_of
 
 
@@ -57,6 +57,27 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_tables_from_every_thread_but_not_its_result(spark):
+    def survives(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            (inner,) = run_together(spark, lambda: materialize(spark.range(1), "inner"))
+            result = keep(inner, "result")
+        assert survives(result) and not survives(inner)
+    assert not survives(result)
+
+
+def test_a_single_machine_without_a_shared_folder_uses_one_that_its_owner_named(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
+    monkeypatch.delenv(workspace.LOCAL_FOLDER_VARIABLE, raising=False)
+    assert new_folder(session, "any").startswith("file:/warehouse/")
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, "/named")
+    assert new_folder(session, "any").startswith("/named/")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
