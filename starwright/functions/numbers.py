@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.nanvl(name, F.lit(None).cast(kind)) for name, kind in floating.items()})
 
 
+def finite(value: Column) -> Column:
+    """The value, or null if it is NaN or infinite."""
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
+
+
 def clip(value: Column, low: Column, high: Column) -> Column:
     """Move ``value`` into ``[low, high]``; a null value stays null and a null bound does nothing."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

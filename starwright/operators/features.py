@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.numbers import number
+from starwright.functions.numbers import finite, number
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
@@ -19,18 +19,22 @@ from starwright.session import run_together
 class Scale:
     """How one column is standardised: gaps get the median, then it is centred and divided by its spread.
 
-    ``mean`` and the population ``deviation`` describe the filled column. All are None if it had no values.
+    ``mean`` and the population ``deviation`` describe the filled column, and ``least`` and ``greatest`` are its
+    finite extremes. All are None if it had no finite values. Infinite values count as gaps while fitting.
     """
 
     column: str
     median: float | None
     mean: float | None
     deviation: float | None
+    least: float | None
+    greatest: float | None
 
     def filled(self) -> Column:
-        """The column with the median in place of null and NaN."""
-        median = number(self.median)
-        return F.coalesce(F.nanvl(self.column, median), median)
+        """The column with the median in place of null and NaN, and the nearer extreme in place of infinity."""
+        value = F.nanvl(self.column, number(None))
+        extreme = F.when(value > 0, number(self.greatest)).when(value < 0, number(self.least))
+        return F.coalesce(finite(value), extreme, number(self.median))
 
     def scaled(self) -> Column:
         """The standardised column: 0 if it was constant, and null if it had no values."""
@@ -48,13 +52,13 @@ def fit_scales(distributions: Distributions) -> list[Scale]:
     spark, scales = distributions.values.sparkSession, []
     all_moments, quartiles = run_together(spark, lambda: distributions.moments, lambda: distributions.quartiles)
     for column, moments in all_moments.items():
-        median = quartiles[column].median_value
+        median, extremes = quartiles[column].median_value, (moments.min_value, moments.max_value)
         if median is None or moments.min_value == moments.max_value:
-            scales.append(Scale(column, median, median, None if median is None else 0.0))
+            scales.append(Scale(column, median, median, None if median is None else 0.0, *extremes))
             continue
         present, shift = moments.value_count / moments.row_count, median - moments.mean_value
         variance = present * moments.variance + present * (1 - present) * shift * shift
-        scales.append(Scale(column, median, moments.mean_value + (1 - present) * shift, math.sqrt(variance)))
+        scales.append(Scale(column, median, moments.mean_value + (1 - present) * shift, math.sqrt(variance), *extremes))
     return scales
 
 

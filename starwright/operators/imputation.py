@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null
-from starwright.functions.numbers import nan_as_null
+from starwright.functions.numbers import finite, nan_as_null
 from starwright.functions.times import epoch_seconds, from_epoch_seconds
 from starwright.operators.audit import AuditedTable
 from starwright.operators.joins import lookup
@@ -45,9 +45,9 @@ def _statistic(rows: DataFrame, fill: Fill) -> DataFrame:
     if keys:
         rows = lookup(rows, rows.filter(F.isnull(fill.column)).select(*keys).distinct(), keys, "left_semi")
     if fill.strategy == "mean":
-        statistic = rows.groupBy(*keys).agg(F.avg(fill.column).cast("double").alias("value"))
+        statistic = rows.groupBy(*keys).agg(F.avg(finite(F.col(fill.column))).cast("double").alias("value"))
     elif fill.strategy == "median":
-        statistic = Histogram.of(rows, F.col(fill.column), keys).quantiles(value=0.5)
+        statistic = Histogram.of(rows, finite(F.col(fill.column)), keys).quantiles(value=0.5)
     else:
         statistic = count_values(rows, F.col(fill.column), keys).groupBy(*keys).agg(most_frequent().alias("value"))
     return materialize(statistic, "fill-values")
@@ -56,7 +56,8 @@ def _statistic(rows: DataFrame, fill: Fill) -> DataFrame:
 def impute(table: AuditedTable, fills: Sequence[Fill]) -> AuditedTable:
     """Apply all ``fills`` at once, so that every statistic and group is that of the original values.
 
-    A value stays null if its group is null or has no values. Columns filled by mean or median become doubles.
+    A value stays null if its group is null or has no values. Means and medians skip infinite values, and the
+    columns that they fill become doubles.
     """
     table = table.transform(nan_as_null)
     rows = table.rows

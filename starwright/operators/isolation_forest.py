@@ -30,8 +30,6 @@ from starwright.sources.workspace import materialize
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The trees draw from a common pool of at least this many samples, so that they share few rows.
-_MIN_SAMPLES_IN_POOL = 100
 # A tree is tabulated only if a 16-bit number can address its grid.
 _MAX_GRID_CELLS = np.iinfo(np.int16).max
 
@@ -164,25 +162,30 @@ class IsolationForest:
         return cls(scales, trees, saved["sample_size"], saved["threshold"])
 
 
-def _draw_samples(
+def draw_samples(
     points: DataFrame, columns: list[str], row_count: int, tree_count: int, sample_size: int, seed: int
 ) -> DataFrame:
     """Somewhat more than ``sample_size`` rows per ``tree``; its sample is those with the least ``draw``.
 
-    The draws are hashes of the values, so they don't depend on partitioning or on retried tasks. A point
-    enters the common pool in proportion to its weight, as if its rows had been drawn one by one.
+    Every row of the table has the same chance to be drawn for each tree. A point gets as many draws as its rows
+    would over all trees, and deals them out round the trees from a random start and with a random stride. The draws
+    are hashes of the values, so they don't depend on partitioning or on retried tasks.
     """
-    pool_size = min(row_count, max(tree_count, _MIN_SAMPLES_IN_POOL) * sample_size)
-    copies = F.floor(F.col("weight") * (pool_size / row_count) + hashed_fraction(F.lit(seed), *columns))
-    pool = points.withColumn("copies", copies).filter(F.col("copies") > 0)
-    draws = (
-        pool.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))))
-        .withColumn("draw", hashed_fraction(F.lit(seed), "tree", "copy", *columns))
-    )
+
+    def chance(*purpose: Column) -> Column:
+        return hashed_fraction(F.lit(seed), *purpose, *columns)
+
     # With this margin, falling short of a full sample would take more than ten standard deviations.
-    expected_per_tree = 2 * sample_size + 100
-    return draws.filter(F.col("draw") < expected_per_tree / pool_size)
+    share = min((2 * sample_size + 100) / row_count, 1)
+    strides = [stride for stride in range(1, tree_count + 1) if math.gcd(stride, tree_count) == 1]
+    stride = F.expr(f"array({', '.join(map(str, strides))})")[(chance(F.lit("stride")) * len(strides)).cast("int")]
+    start = F.floor(chance(F.lit("start")) * tree_count)
+    return (
+        points.withColumn("draws", F.floor(F.col("weight") * tree_count * share + chance()))
+        .filter(F.col("draws") > 0)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), "draws")))
+        .withColumns({"tree": (start + F.col("number") * stride) % tree_count, "draw": chance(F.col("number"))})
+    )
 
 
 def fit_isolation_forest(
@@ -204,9 +207,9 @@ def fit_isolation_forest(
         grown = _grow_tree(np.column_stack(sample.select(columns).columns), np.random.default_rng([seed, tree]))
         return pa.Table.from_pylist([{"tree": tree, **grown._asdict()}])
 
-    points = materialize(distinct_points(distributions.values, scales), "points")
+    points = materialize(distinct_points(distributions.rows, scales), "points")
     grown = (
-        _draw_samples(points, columns, row_count, tree_count, sample_size, seed)
+        draw_samples(points, columns, row_count, tree_count, sample_size, seed)
         .select("tree", "draw", *(scale.feature().alias(scale.column) for scale in scales))
         .groupBy("tree")
         .applyInArrow(grow, "tree long, features array<long>, cuts array<double>, path_lengths array<double>")

@@ -12,7 +12,7 @@ from starwright.operators.joins import lookup
 from starwright.operators.neighbours import POINTS_PER_CELL, nearest_neighbours
 from starwright.operators.profiling import Distributions
 from starwright.operators.quantiles import Histogram
-from starwright.sources.workspace import materialize
+from starwright.sources.workspace import materialize, scratch_scope
 
 # Keeps the density finite where all of a row's neighbours coincide with it.
 DENSITY_GUARD = 1e-10
@@ -47,12 +47,11 @@ def flag_local_outliers(
     scales = fit_scales(distributions)
     axes = {f"_axis_{index}": scale.feature() for index, scale in enumerate(scales)}
     placed = frame.withColumns(axes)
-    points = materialize(
-        placed.groupBy(*axes).agg(F.count("*").alias("weight")).withColumn("point", F.monotonically_increasing_id()),
-        "points",
-    )
-    edges = materialize(nearest_neighbours(points, list(axes), neighbour_count, points_per_cell), "neighbours")
-    factors = materialize(points.join(_factors(edges), "point").drop("point"), "factors")
+    with scratch_scope(frame.sparkSession) as keep:
+        points = placed.groupBy(*axes).agg(F.count("*").alias("weight"))
+        points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
+        edges = materialize(nearest_neighbours(points, list(axes), neighbour_count, points_per_cell), "neighbours")
+        factors = keep(points.join(_factors(edges), "point").drop("point"), "factors")
     cut = Histogram.of(factors, F.col("factor"), weight=F.col("weight")).quantiles(cut=1 - contamination).first().cut
     scored = lookup(placed, factors.drop("weight"), list(axes)).drop(*axes)
     return scored.withColumn("is_outlier", holds(F.col("factor") > number(cut)))

@@ -49,9 +49,10 @@ def closest_names(values: DataFrame, names: DataFrame, cutoff: float = 0.8) -> D
     return (
         lookup(value_pieces, name_pieces, ["piece"], "inner")
         .filter(F.abs(F.length(value) - F.length(name)) <= most_unmatched)
-        .filter(F.levenshtein(value, name) <= most_unmatched)
-        .select(value, name)
-        .distinct()
+        .groupBy(value, name)
+        # As an aggregate, the allowance keeps the costly filter from being pushed down to every shared piece.
+        .agg(F.max(most_unmatched).alias("allowance"))
+        .filter(F.levenshtein(value, name) <= F.col("allowance"))
         .withColumn("similarity", similarity(name, value))
         .groupBy(value)
         .agg(F.max(F.struct("similarity", name)).alias("best"))

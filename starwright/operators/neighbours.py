@@ -1,72 +1,36 @@
 """Exact nearest neighbours of weighted points in a few dimensions, without comparing all pairs.
 
-Space is cut into cells of about equally many points. Within its own cell, every point learns a radius
+Space is cut into cells of a bounded number of points. Within its own cell, every point learns a radius
 that surely holds its neighbours. It then visits only the cells within that radius, which for most points
 is their own alone.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starwright.functions.numbers import hashed_fraction
+from starwright.operators.cells import Cells
 
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 5_000
-# These two limit the sample that places the cell borders. It affects the balance of the work, not the result.
-MAX_CELL_LEVELS = 16
-SAMPLE_PER_CELL = 24
 
 # Widens each radius a little, so that rounding cannot push a neighbour just outside it.
 _RADIUS_MARGIN = 1e-9
 
 
-class Cells(NamedTuple):
-    """A k-d tree in level order whose leaves are the cells; a point above a node's cut goes right."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position and a cell that the box of its radius touches."""
-        members, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.intp)
-        for _ in range(len(self.cuts).bit_length()):
-            beyond_cut = points[members, self.axes[nodes]] - self.cuts[nodes]
-            left, right = beyond_cut <= radii[members], beyond_cut > -radii[members]
-            members = np.concatenate([members[left], members[right]])
-            nodes = np.concatenate([2 * nodes[left] + 1, 2 * nodes[right] + 2])
-        return members, nodes - len(self.cuts)
-
-
-def _halve(points: np.ndarray, members: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+def _halve(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     """Split some of the points into two equal halves along the axis in which they spread most."""
-    axis = int(np.argmax(np.ptp(points[members], axis=0)))
-    ordered = members[np.argsort(points[members, axis], kind="stable")]
-    return axis, ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
-
-
-def _place_cells(sample: np.ndarray, levels: int) -> Cells:
-    cells = Cells(np.zeros(2**levels - 1, dtype=np.intp), np.full(2**levels - 1, np.inf))
-    open_nodes = [(0, np.arange(len(sample)))]
-    while open_nodes:
-        node, members = open_nodes.pop()
-        if node < len(cells.cuts) and len(members) > 1:
-            axis, lower, upper = _halve(sample, members)
-            cells.axes[node], cells.cuts[node] = axis, sample[lower[-1], axis]
-            open_nodes += [(2 * node + 1, lower), (2 * node + 2, upper)]
-    return cells
+    axis = np.argmax(np.ptp(points[members], axis=0))
+    return np.array_split(members[np.argsort(points[members, axis], kind="stable")], 2)
 
 
 def _compact_blocks(points: np.ndarray, least_size: int) -> Iterator[np.ndarray]:
@@ -77,7 +41,7 @@ def _compact_blocks(points: np.ndarray, least_size: int) -> Iterator[np.ndarray]
         if len(members) < 2 * least_size:
             yield members
         else:
-            open_blocks += _halve(points, members)[1:]
+            open_blocks += _halve(points, members)
 
 
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -90,7 +54,7 @@ def _safe_radii(points: np.ndarray, count: int) -> np.ndarray:
     for block in _compact_blocks(points, 3 * (count + 1)):
         if len(block) > count:
             radii[block] = np.partition(_distances(points[block], points[block]), count)[:, count]
-    return radii * (1 + _RADIUS_MARGIN) + _RADIUS_MARGIN
+    return radii
 
 
 def _closest(
@@ -108,14 +72,6 @@ def _closest(
         yield block[rows], nearby[columns], distances[rows, columns]
 
 
-def _cut_space(points: DataFrame, axes: list[str], points_per_cell: int) -> Cells:
-    size = max(points.count(), 1)
-    levels = min(math.ceil(math.log2(max(size / points_per_cell, 1))), MAX_CELL_LEVELS)
-    sample_size = SAMPLE_PER_CELL * 2**levels
-    sample = points.select(*axes).filter(hashed_fraction(*axes) < sample_size / size).limit(2 * sample_size)
-    return _place_cells(sample.toArrow().to_pandas().to_numpy(), levels)
-
-
 def nearest_neighbours(
     points: DataFrame, axes: Sequence[str], count: int, points_per_cell: int = POINTS_PER_CELL
 ) -> DataFrame:
@@ -126,18 +82,11 @@ def nearest_neighbours(
     several rows is its own neighbour at distance 0.
     """
     axes = list(axes)
-    cells = _cut_space(points, axes, points_per_cell)
-
-    @F.pandas_udf("long")
-    def home_cell(*coordinates: pd.Series) -> pd.Series:
-        members, reached = cells.reached(np.column_stack(coordinates), np.zeros(len(coordinates[0])))
-        return pd.Series(reached[np.argsort(members)])
+    cells = Cells.of(points.select("point", "weight", *axes), axes, points_per_cell, count)
 
-    def send_visitors(cell: pd.DataFrame) -> pd.DataFrame:
-        coordinates = cell[axes].to_numpy()
-        radii = _safe_radii(coordinates, count)
-        members, reached = cells.reached(coordinates, radii)
-        return cell.iloc[members].assign(radius=radii[members], cell=reached)
+    def narrow_radii(cell: pd.DataFrame) -> pd.DataFrame:
+        radii = np.minimum(cell["radius"], _safe_radii(cell[axes].to_numpy(), count))
+        return cell.assign(radius=radii * (1 + _RADIUS_MARGIN) + _RADIUS_MARGIN)
 
     def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
         residents = visitors[visitors["home"] == visitors["cell"]]
@@ -154,13 +103,10 @@ def nearest_neighbours(
         )
 
     # The work per cell is heavy for its few bytes, so the number of tasks is not left to adaptive coalescing.
-    tasks = min(len(cells.cuts) + 1, 4 * points.sparkSession.sparkContext.defaultParallelism)
-    placed = points.select("point", "weight", *axes, home_cell(*axes).alias("home"))
-    visit_schema = StructType(list(placed.schema)).add("radius", "double").add("cell", "long")
+    tasks = min(2 * points.count() // points_per_cell + 1, 4 * points.sparkSession.sparkContext.defaultParallelism)
+    at_home = cells.placed.repartition(tasks, "cell").groupBy("cell").applyInPandas(narrow_radii, cells.placed.schema)
     candidates = (
-        placed.repartition(tasks, "home")
-        .groupBy("home")
-        .applyInPandas(send_visitors, visit_schema)
+        cells.reached_by(at_home.withColumnRenamed("cell", "home"))
         .repartition(tasks, "cell")
         .groupBy("cell")
         .applyInPandas(search_cell, "point long, neighbour long, weight long, distance double")

@@ -1,6 +1,7 @@
 """Outlier rules for single columns, and a vote among methods.
 
 A rule is fitted once, holds a few numbers, and then applies to any table or stream as a plain expression.
+Rules are fitted on finite values. An infinite value lies beyond every threshold, and NaN beyond none.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_of, count_true, holds
-from starwright.functions.numbers import number, percent
+from starwright.functions.numbers import finite, number, percent
 from starwright.operators.joins import lookup
 from starwright.operators.profiling import Distributions
 from starwright.operators.quantiles import Histogram
@@ -84,7 +85,7 @@ class ZScore:
         """What describes the rule over a whole table."""
         return {
             "mean_value": number(self.mean),
-            "stddev_value": F.stddev_samp(_value(self.column)),
+            "stddev_value": F.stddev_samp(finite(_value(self.column))),
             "largest_score": F.max(F.abs(self._score())),
         }
 
@@ -201,14 +202,14 @@ def count_outliers_by_group(frame: DataFrame, column: str, group: str, multiplie
     """Per group: its values, its own fences, and how many values lie outside those and outside the overall ones."""
     grouped = Histogram.of(frame, _value(column), [group])
     value, weight, q1, q3 = F.col("value"), F.col("weight"), F.col("q1"), F.col("q3")
-    quartiles = Histogram.of(grouped.counts, value, weight=weight).quantiles(q1=0.25, q3=0.75).first()
+    quartiles = Histogram.of(grouped.counts, finite(value), weight=weight).quantiles(q1=0.25, q3=0.75).first()
     overall = Fences("value", quartiles.q1, quartiles.q3, multiplier)
-    fences = grouped.quantiles(q1=0.25, q3=0.75).select(
+    fences = grouped.mapped(finite(value)).quantiles(q1=0.25, q3=0.75).select(
         group, (q1 - multiplier * (q3 - q1)).alias("lower_fence"), (q3 + multiplier * (q3 - q1)).alias("upper_fence")
     )
     outside_own = _outside(value, F.col("lower_fence"), F.col("upper_fence"))
     return (
-        lookup(grouped.counts, fences, [group], "inner", nulls_match=True)
+        lookup(grouped.counts, fences, [group], nulls_match=True)
         .groupBy(group)
         .agg(
             F.sum(weight).alias("value_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import first_label
-from starwright.functions.numbers import nan_as_null, number
+from starwright.functions.numbers import finite, number
 from starwright.operators.quantiles import Histogram, long_form, most_frequent
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -18,12 +18,14 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 class Distributions:
     """Exact statistics of some numeric columns of a table, each computed when first asked for.
 
-    Null and NaN are skipped, and an undefined statistic is None. All quantiles share one pass over the table.
+    Null, NaN and infinite values are skipped, and an undefined statistic is None. All quantiles share one pass
+    over the table, and the named ``further_quantiles`` are read together with the :attr:`quartiles`.
     """
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str]):
-        self.columns = tuple(columns)
-        self.values = nan_as_null(frame.select(*(F.col(column).cast("double") for column in columns)))
+    def __init__(self, frame: DataFrame, columns: Sequence[str], **further_quantiles: float):
+        self.columns, self._further_quantiles = tuple(columns), further_quantiles
+        self.values = frame.select(*(finite(F.col(column).cast("double")).alias(column) for column in columns))
+        self.rows = frame.select(*columns)
 
     @cached_property
     def histogram(self) -> Histogram:
@@ -60,7 +62,7 @@ class Distributions:
     @cached_property
     def quartiles(self) -> dict[str, Row]:
         """``q1``, ``median_value`` and ``q3`` of each column."""
-        return self.quantiles(**QUARTILES)
+        return self.quantiles(**QUARTILES, **self._further_quantiles)
 
     @cached_property
     def median_deviations(self) -> dict[str, float | None]:

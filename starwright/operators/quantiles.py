@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwright.functions.logic import any_of
 from starwright.functions.numbers import nan_as_null
 from starwright.operators.joins import lookup
-from starwright.sources.workspace import materialize
+from starwright.sources.workspace import materialize, materialize_and_measure
 
 # How many distinct values of one group a single task is given to sort.
 RUN_LENGTH = 100_000
@@ -39,13 +39,13 @@ class Histogram:
     """The distinct values of each group with their counts, from which exact quantiles are read.
 
     Counting first spreads even a dominant group over the cluster and usually shrinks it a great deal.
-    A group that still has more than ``run_length`` values is sorted across tasks and cut into runs, and
+    If more than ``run_length`` values remain, they are sorted across tasks and cut into runs, and
     only the runs that hold a wanted rank reach the final aggregate value by value.
     """
 
     counts: DataFrame
     keys: tuple[str, ...]
-    widest_group: int
+    value_count: int
     run_length: int = RUN_LENGTH
 
     @classmethod
@@ -53,13 +53,13 @@ class Histogram:
         cls, frame: DataFrame, value: Column, keys: Sequence[str] = (), weight: Column | None = None
     ) -> Histogram:
         """Count ``value`` per group of ``keys`` in one pass; ``weight`` says how many rows a row stands for."""
-        counts = materialize(count_values(frame, value.cast("double"), keys, weight), "histogram")
-        widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        return cls(counts, tuple(keys), widest or 0)
+        counted = count_values(frame, value.cast("double"), keys, weight)
+        counts, measured = materialize_and_measure(counted, "histogram", values=F.count("*"))
+        return cls(counts, tuple(keys), measured["values"])
 
     def mapped(self, value: Column) -> Histogram:
-        """The histogram of a function of ``value`` and the keys, without reading the table again."""
-        return replace(self, counts=self.counts.withColumn("value", value))
+        """The histogram of a function of ``value`` and the keys, without reading the table again; nulls go."""
+        return replace(self, counts=self.counts.withColumn("value", value).dropna(subset="value"))
 
     def quantiles(self, **probabilities: float) -> DataFrame:
         """One row per group, with a column per named probability.
@@ -67,7 +67,7 @@ class Histogram:
         Quantile p lies at position p(n - 1) of the n sorted values and is interpolated linearly.
         """
         counts = self.counts
-        if self.widest_group > self.run_length:
+        if self.value_count > self.run_length:
             counts = self._merge_unneeded_runs(probabilities.values())
         found = F.percentile("value", list(probabilities.values()), F.col("weight"))
         return counts.groupBy(*self.keys).agg(

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators import outliers
-from starwright.operators.isolation_forest import IsolationForest, fit_isolation_forest
+from starwright.operators.cells import Cells
+from starwright.operators.isolation_forest import IsolationForest, draw_samples, fit_isolation_forest
 from starwright.operators.local_outliers import flag_local_outliers
 from starwright.operators.profiling import Distributions
 from tests.brute_force import local_outlier_factors, standardized
@@ -123,3 +124,21 @@ def test_local_factors_equal_those_from_all_pairs(spark, size, columns, points_p
     flagged = flagged.toPandas().sort_values("index")
     assert flagged.factor.tolist() == pytest.approx(local_outlier_factors(values, 20), rel=1e-6)
     assert (flagged.is_outlier == (flagged.factor > flagged.factor.quantile(0.95))).all()
+
+
+@pytest.mark.parametrize("size", [300, 40_000])
+def test_no_cell_is_overfull_however_many_points_there_are(spark, size):
+    crowded = F.when(F.col("id") % 3 > 0, 1e6).otherwise(F.exp(F.col("id") % 13))
+    points = spark.range(size).select(crowded.alias("x"), (1 / (F.col("id") + 1)).alias("y"))
+    sizes = values_of(Cells.of(points, ["x", "y"], capacity=25, others=5).placed.groupBy("cell").count(), "count")
+    assert sum(sizes) == size and max(sizes) <= 25 and np.mean(sizes) > 8
+
+
+def test_trees_draw_from_the_whole_table_in_proportion_to_the_weights(spark):
+    points = spark.range(400_000).select("id", F.when(F.col("id") == 0, 200_001).otherwise(1).alias("weight"))
+    draws = draw_samples(points, ["id"], 600_000, 100, 256, seed=42).toPandas()
+    samples = draws.sort_values("draw").groupby("tree").head(256)
+    light = samples.id[samples.id > 0]
+    assert samples.groupby("tree").size().tolist() == [256] * 100
+    assert len(light) / len(samples) == pytest.approx(2 / 3, abs=0.02)
+    assert light.nunique() > 0.95 * len(light) and light.mean() == pytest.approx(200_000, rel=0.02)
