@@ -50,10 +50,14 @@ def absent_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return count_absent_keys(frame, other, keys).drop("row_count")
 
 
+def padded_with(parents: DataFrame, absent: DataFrame) -> DataFrame:
+    """``parents`` with a blank row for each of the ``absent`` keys, for use in :func:`fan_out`."""
+    return parents.dropna(subset=absent.columns).unionByName(absent, allowMissingColumns=True)
+
+
 def padded_for(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``parents`` with a blank row for each key of ``children`` that they lack, for use in :func:`fan_out`."""
-    blanks = absent_keys(children, parents, keys)
-    return parents.dropna(subset=list(keys)).unionByName(blanks, allowMissingColumns=True)
+    """``parents``, :func:`padded_with` the keys of ``children`` that they lack."""
+    return padded_with(parents, absent_keys(children, parents, keys))
 
 
 def fan_out(children: DataFrame, padded_parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,6 +68,16 @@ def fan_out(children: DataFrame, padded_parents: DataFrame, keys: Sequence[str])
     return lookup(children, padded_parents, keys, "inner", nulls_match=True)
 
 
+def within_range_of(frame: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The rows of ``stored`` between the least and the greatest value of ``frame``, the only ones that can match.
+
+    The bounds are literals, so the scan skips the files and row groups outside them.
+    """
+    kind = frame.schema[column].dataType
+    low, high = frame.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return stored.filter(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.constraints import ConstraintError, Field, ForeignKey, TableSchema
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, within_range_of
 from starwright.operators.numbering import number_rows
 from starwright.session import map_together
 
@@ -63,7 +63,7 @@ class Dimension:
         keys, first_id = self.key_columns, self.first_id
         members = rows.select(*keys, *(attribute.name for attribute in self.attributes)).dropna(subset=keys).distinct()
         if stored is not None:
-            members = members.join(stored, keys, "left_anti")
+            members = members.join(within_range_of(members, stored, keys[0]), keys, "left_anti")
             first_id += stored.count()
         numbered = number_rows(members, self.id_column, first_id, keys)
         return numbered.withColumns(dict(zip(self.calendar_columns, (F.month(keys[0]), F.year(keys[0])))))
@@ -71,12 +71,18 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table, keyed by the ids of its ``dimensions`` and its ``degenerate`` columns."""
+    """A fact table, keyed by the ids of its ``dimensions`` and its ``degenerate`` columns.
+
+    Attributes:
+        bundles: Groups of large dimensions whose members recur together in many facts. A bundle is resolved once
+            per distinct combination, and joined to the facts in one shuffle rather than one per dimension.
+    """
 
     fact_name: str
     dimensions: Sequence[Dimension]
     degenerate: Sequence[Field]
     measures: Sequence[Field]
+    bundles: Sequence[Sequence[Dimension]] = ()
 
     @property
     def grain(self) -> list[str]:
@@ -110,7 +116,8 @@ class Star:
         """Split ``facts``, which are distinct at the grain, into dimensions and a fact table, and save them.
 
         Args:
-            facts: The natural key of every dimension, the degenerate columns and the measures.
+            facts: The natural key of every dimension, the degenerate columns and the measures. Further columns
+                stay in the fact table.
             save: Stores a table under its name and returns it as stored.
             catalogs: Rows for the dimensions that list all their members, used by facts or not.
             stored: The star's earlier tables. Only rows that they lack are saved and returned.
@@ -135,17 +142,33 @@ class Star:
 
     def with_ids(self, facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The fact table's columns: natural keys replaced by ids, which are null where there is no member."""
-        for dimension in self.dimensions:
-            ids = tables[dimension.name].select(dimension.id_column, *dimension.key_columns)
-            facts = lookup(facts, ids, dimension.key_columns)
-        return facts.select(*self.fact_schema.columns)
+        further = [column for column in facts.columns if column not in {*self.grain, *self.fact_schema.columns}]
+        keyed = self._attach(facts, tables, self.dimensions, lambda dimension: dimension.key_columns)
+        return keyed.select(*self.fact_schema.columns, *further)
 
     def joined(self, tables: Mapping[str, DataFrame], *dimensions: Dimension) -> DataFrame:
         """The fact table with the columns of the given dimensions."""
-        facts = tables[self.fact_name]
-        for dimension in dimensions:
-            facts = lookup(facts, tables[dimension.name], [dimension.id_column], "inner")
-        return facts
+        return self._attach(tables[self.fact_name], tables, dimensions, lambda dimension: [dimension.id_column])
+
+    def _attach(
+        self,
+        facts: DataFrame,
+        tables: Mapping[str, DataFrame],
+        dimensions: Sequence[Dimension],
+        keys_of: Callable[[Dimension], list[str]],
+    ) -> DataFrame:
+        def look_up_each(rows: DataFrame, wanted: Sequence[Dimension]) -> DataFrame:
+            for dimension in wanted:
+                rows = lookup(rows, tables[dimension.name], keys_of(dimension))
+            return rows
+
+        bundles = [[each for each in bundle if each in dimensions] for bundle in self.bundles]
+        bundles = [bundle for bundle in bundles if len(bundle) > 1]
+        attached = look_up_each(facts, [each for each in dimensions if not any(each in bundle for bundle in bundles)])
+        for bundle in bundles:
+            keys = [key for dimension in bundle for key in keys_of(dimension)]
+            attached = lookup(attached, look_up_each(facts.select(*keys).distinct(), bundle), keys, nulls_match=True)
+        return attached
 
     def _require_ids(self, facts: DataFrame) -> None:
         unresolved = facts.agg(*(F.count_if(F.isnull(each.id_column)) for each in self.dimensions)).first()

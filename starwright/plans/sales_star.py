@@ -52,6 +52,8 @@ SALES = Star(
     ),
     degenerate=[Field("order_item_id", "bigint")],
     measures=[Field(amount, "double") for amount in m.AMOUNTS],
+    # Times are exact to the second, so their dimensions outgrow a broadcast. The items of an order share them all.
+    bundles=[TIME_DIMENSIONS],
 )
 
 # Finding a group's first row sorts by its key, which is fastest with a nearly unique column in front.

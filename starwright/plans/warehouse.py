@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import number
-from starwright.operators.constraints import count_violations
-from starwright.operators.joins import fan_out, lookup, padded_for, stack
+from starwright.operators.constraints import ForeignKey, count_violations
+from starwright.operators.joins import absent_keys, fan_out, lookup, padded_with, stack
 from starwright.operators.star import Dimension
 from starwright.plans import marketplace as m
 from starwright.plans import sales_star
@@ -17,7 +17,7 @@ from starwright.plans.sales_star import FACT_TABLE, SALES
 from starwright.session import map_together, run_together
 from starwright.sources.csv_files import read_csv, write_csv, write_report
 from starwright.sources.parquet import write_table
-from starwright.sources.workspace import materialize, new_folder
+from starwright.sources.workspace import materialize, new_folder, scratch_scope
 
 _LOCATION_COLUMNS = (*m.LOCATIONS[m.CUSTOMER], *m.LOCATIONS[m.SELLER])
 
@@ -31,8 +31,9 @@ def _write_star(tables: Mapping[str, DataFrame], groups: DataFrame, output: str)
 
 def build_star(spark: SparkSession, source: str, output: str | None = None) -> dict[str, DataFrame]:
     """Write the star's nine tables under ``output``, each by its name, and return them as stored."""
-    tables = m.read_tables(spark, source)
-    return _write_star(tables, sales_star.fact_groups(tables), output or new_folder(spark, "warehouse"))
+    with scratch_scope(spark):
+        tables = m.read_tables(spark, source)
+        return _write_star(tables, sales_star.fact_groups(tables), output or new_folder(spark, "warehouse"))
 
 
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -59,13 +60,14 @@ def build_star_schema(spark: SparkSession, source: str, output: str | None = Non
     ``constraint_violations``. Raises ``ConstraintError`` if a fact's id cannot be resolved.
     """
     output = output or new_folder(spark, "warehouse")
-    tables = m.read_tables(spark, source)
-    groups = sales_star.fact_groups(tables)
-    star, _ = run_together(
-        spark,
-        lambda: _write_star(tables, groups, output),
-        lambda: write_report(sales_star.losses_of(groups), f"{output}/reconciliation", "outcome"),
-    )
+    with scratch_scope(spark):
+        tables = m.read_tables(spark, source)
+        groups = sales_star.fact_groups(tables)
+        star, _ = run_together(
+            spark,
+            lambda: _write_star(tables, groups, output),
+            lambda: write_report(sales_star.losses_of(groups), f"{output}/reconciliation", "outcome"),
+        )
     violations = count_violations(star, SALES.schemas)
     write_report(violations, f"{output}/constraint_violations", "table_name", "column_name", "constraint_kind")
     return describe_star(star)
@@ -99,13 +101,27 @@ def fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return sales_star.reconcile(m.read_tables(spark, source))
 
 
+def _absent_parents(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
+    """``(column, id)`` for the references that have no parent row, from one pass over each table and one shuffle."""
+
+    def ids(frame: DataFrame, columns: list[str]) -> DataFrame:
+        return frame.unpivot([], columns, "column", "id")
+
+    children = dict.fromkeys(key.child for key in keys)
+    references = stack(ids(tables[child], [key.column for key in keys if key.child == child]) for child in children)
+    present = stack(ids(key.parent_keys(tables[key.parent]), [key.column]) for key in keys)
+    return materialize(absent_keys(references, present, ["column", "id"]), "absent-parents")
+
+
 def warehouse_base(spark: SparkSession, source: str) -> DataFrame:
     """Denormalise the items that have an order into one wide table; repeated parent ids multiply the rows."""
     tables = m.read_tables(spark, source, [m.ITEM, m.ORDER, m.PRODUCT, m.CUSTOMER, m.SELLER])
     joined = {m.ITEM: tables[m.ITEM], m.ORDER: m.with_parsed_times(tables[m.ORDER])}
-    for key in (m.ORDER_CUSTOMER, m.ITEM_PRODUCT, m.ITEM_SELLER):
-        parents = padded_for(tables[key.child], tables[key.parent], [key.column])
-        joined[key.child] = fan_out(joined[key.child], parents, [key.column])
+    keys = (m.ORDER_CUSTOMER, m.ITEM_PRODUCT, m.ITEM_SELLER)
+    absent = _absent_parents(tables, keys)
+    for key in keys:
+        blanks = absent.filter(F.col("column") == key.column).select(F.col("id").alias(key.column))
+        joined[key.child] = fan_out(joined[key.child], padded_with(tables[key.parent], blanks), [key.column])
     return lookup(joined[m.ITEM], joined[m.ORDER], ["order_id"], "inner").select(
         *m.ITEM_KEY,
         *("product_id", "seller_id", "customer_id", "order_status", m.CATEGORY_NAME),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,11 +19,13 @@ class BatchedTables:
 
     A writer that stops midway leaves only uncommitted folders, which its next attempt overwrites.
     Committed folders are never written again. There must be one writer at a time.
+    Within a batch, a table is split into folders by its columns in ``split_by``.
     """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, StructType | str]
+    split_by: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def committed(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -43,11 +45,12 @@ class BatchedTables:
         paths = [self._path(table, batch) for batch in (self.committed() if batches is None else batches)]
         if not paths:
             return self.spark.createDataFrame([], self.schemas[table]).limit(0)
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        reader = self.spark.read.schema(self.schemas[table]).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*paths).drop("batch")
 
     def stage(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table's share of a batch that is not yet committed, and return it as stored."""
-        return write_table(rows, self._path(table, batch))
+        return write_table(rows, self._path(table, batch), self.split_by.get(table, ()))
 
     def commit(self, batch: int) -> None:
         """Make everything staged for the batch visible at once."""

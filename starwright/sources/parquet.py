@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starwright.sources import files
@@ -20,6 +22,10 @@ def create_table(frame: DataFrame, path: str, **options: str) -> DataFrame:
     return _save(frame, frame.write.options(**options), path)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return it as stored."""
-    return _save(frame, files.replacing_writer(frame, path), path)
+def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table in place of an earlier run's, and return it as stored.
+
+    With ``split_by``, each value of those columns gets a folder, so that a filter on them reads no other.
+    """
+    gathered = frame.hint("rebalance", *split_by) if split_by else frame
+    return _save(frame, files.replacing_writer(gathered, path).partitionBy(*split_by), path)
