@@ -5,6 +5,7 @@ from starwright.plans import (
     assessment,
     audit_reports,
     cleaning,
+    csv_import,
     dashboards,
     deletions,
     diagnosis,
@@ -21,6 +22,7 @@ from starwright.plans import (
 from starwright.streaming import csv_landing, item_checks, order_changes
 
 _JOBS = (
+    csv_import.import_csv_exports,
     ingestion.ingest_item_csv,
     ingestion.ingest_seller_csv,
     assessment.assess_raw_tables,
@@ -72,6 +74,8 @@ _JOBS = (
     amount_outliers.outlier_top_prices,
     amount_outliers.outlier_iqr_by_category,
     cleaning.clean_raw_tables,
+    cleaning.cleaned_order_items,
+    cleaning.clean_audit_summary,
     cleaning.clean_step_counts,
     cleaning.quality_before_after,
     value_repairs.standardize_cities,

@@ -6,12 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from starwright.catalog import JOBS
 from starwright.plans.end_to_end import STAGES, run_stages
+from starwright.plans.tuning import Tuning
 from starwright.session import build_session
+from starwright.sources.exports import ExportFormat
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import discard_scratch
 
@@ -24,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and save its result in OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'starwright list'")
     run.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many result rows to print")
+    run.add_argument("--multi-line", action="store_true", help="import_csv_exports: fields may hold line breaks")
     run.set_defaults(action=_run)
 
     build = commands.add_parser("build", help="go from raw exports to the warehouse, skipping finished stages")
@@ -34,17 +38,28 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, build):
         command.add_argument("source", help="the folder of input tables")
         command.add_argument("output", help="the folder for everything that is written")
+        thresholds = command.add_argument_group("thresholds", "each affects the jobs that depend on it")
+        for setting in fields(Tuning):
+            option, meaning = f"--{setting.name.replace('_', '-')}", f"{setting.metadata['meaning']} (%(default)s)"
+            kind = type(setting.default)
+            thresholds.add_argument(option, type=kind, default=setting.default, metavar="N", help=meaning)
     return parser
 
 
+def _tuning(options: argparse.Namespace) -> Tuning:
+    return Tuning(**{setting.name: getattr(options, setting.name) for setting in fields(Tuning)})
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    saves = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    write_table(job(spark, options.source, **saves), f"{options.output}/result").show(options.show, truncate=60)
+    offered = {"output": options.output, "tuning": _tuning(options), "layout": ExportFormat(options.multi_line)}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    write_table(job(spark, options.source, **taken), f"{options.output}/result").show(options.show, truncate=60)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    ran = run_stages(spark, options.source, options.output, options.stage or tuple(STAGES), options.force)
+    stages = options.stage or tuple(STAGES)
+    ran = run_stages(spark, options.source, options.output, stages, options.force, _tuning(options))
     for stage, had_to_run in ran.items():
         print(f"{stage}: {'done' if had_to_run else 'already finished'}")
 
@@ -58,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(f"starwright {options.command}")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{options.output}/_scratch")
     try:
         options.action(spark, options)
     finally:

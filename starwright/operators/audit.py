@@ -159,11 +159,15 @@ class AuditedTable:
         table = self.with_removals_marked()
         return replace(table, _frame=table._frame.filter(self._has_history()))
 
-    def removed(self) -> DataFrame:
-        """The deleted rows as they were when deleted, with ``removed_in`` (the step) and ``removed_for``."""
-        deleted = self.with_removals_marked()._frame.filter(F.isnotnull(_REMOVAL))
+    def with_removal_causes(self) -> DataFrame:
+        """All rows with ``removed_in`` (the step) and ``removed_for``, which are null for the surviving ones."""
         step, reason = self._removal_cause()
-        return deleted.select(*self.columns, step.alias("removed_in"), reason.alias("removed_for"))
+        marked = self.with_removals_marked()._frame
+        return marked.select(*self.columns, step.alias("removed_in"), reason.alias("removed_for"))
+
+    def removed(self) -> DataFrame:
+        """The deleted rows of :meth:`with_removal_causes`, as they were when deleted."""
+        return self.with_removal_causes().dropna(subset="removed_in")
 
     def lost_rows_in(self, step: str) -> bool:
         """Whether the step deleted at least one row."""
@@ -268,10 +272,10 @@ def audit_log(tables: Iterable[AuditedTable], run_time: datetime | None = None)
     return stack(table.log() for table in tables).withColumn("run_time", stamp)
 
 
-def summarize_steps(log: DataFrame) -> DataFrame:
-    """The number of entries and the affected columns of each step."""
+def summarize_steps(log: DataFrame, *more_keys: str) -> DataFrame:
+    """The number of entries and the affected columns of each step, split by ``more_keys`` of the log."""
     columns = F.array_join(F.array_sort(F.collect_set("column_name")), ", ")
-    return log.groupBy("step").agg(F.count("*").alias("changes"), columns.alias("columns_affected"))
+    return log.groupBy("step", *more_keys).agg(F.count("*").alias("changes"), columns.alias("columns_affected"))
 
 
 def removal_counts(log: DataFrame) -> DataFrame:

@@ -17,6 +17,16 @@ from starwright.sources.workspace import materialize
 Tables = Mapping[str, AuditedTable]
 
 
+def parent_deleted(parent: str) -> str:
+    """The logged reason for deleting a row together with its parent."""
+    return f"its {parent} was deleted"
+
+
+def lacks(partner: str) -> str:
+    """The logged reason for deleting a row that no row of the table ``partner`` belongs to."""
+    return f"has no {partner}"
+
+
 def delete_descendants(tables: Tables, step: str, deleted: DataFrame, path: Sequence[ForeignKey]) -> Tables:
     """Delete the children of the ``deleted`` rows, then theirs, down a chain of foreign keys.
 
@@ -26,7 +36,7 @@ def delete_descendants(tables: Tables, step: str, deleted: DataFrame, path: Sequ
     for key in path:
         keys = materialize(key.parent_keys(deleted).distinct(), "deleted-keys")
         deleted = lookup(result[key.child].rows, keys, [key.column], "left_semi")
-        result[key.child] = result[key.child].remove_keys(step, keys, f"its {key.parent} was deleted")
+        result[key.child] = result[key.child].remove_keys(step, keys, parent_deleted(key.parent))
     return result
 
 
@@ -43,7 +53,7 @@ def delete_whole_keys(tables: Tables, step: str, offending: DataFrame, reason: s
     return {
         **tables,
         key.parent: tables[key.parent].remove_keys(step, keys.toDF(key.parent_column), reason),
-        key.child: tables[key.child].remove_keys(step, keys, f"its {key.parent} was deleted"),
+        key.child: tables[key.child].remove_keys(step, keys, parent_deleted(key.parent)),
     }
 
 
@@ -67,7 +77,7 @@ class _Need(NamedTuple):
         return materialize(absent_keys(rows, partners, [self.column]), "deleted-keys")
 
     def remove(self, tables: Tables, step: str, keys: DataFrame) -> Tables:
-        reason = f"has no {self.partner}"
+        reason = lacks(self.partner)
         table = tables[self.table].remove_where(step, F.isnull(self.column), reason).remove_keys(step, keys, reason)
         return {**tables, self.table: table}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,12 @@ from starwright.operators.local_outliers import flag_local_outliers
 from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import run_together
 from starwright.sources.csv_files import write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import new_folder
 
-# Amounts have a long right tail, so the fences are twice as wide as usual and the forest flags only 2%.
-FENCE_MULTIPLIER = 3.0
-FOREST_CONTAMINATION = 0.02
-# Models that are fitted once learn from the items whose shipping limit lies before this year.
-HISTORY_END_YEAR = 2018
 TOP_COUNT = 10
 
 VOTERS = {"by_iqr": outliers.UNIVARIATE, "by_modified_z": outliers.UNIVARIATE, "by_forest": outliers.MULTIVARIATE}
@@ -37,30 +34,30 @@ def read_amounts(spark: SparkSession, source: str) -> DataFrame:
     return m.read_table(spark, source, m.ITEM).select(*m.ITEM_KEY, *m.AMOUNTS)
 
 
-def is_history() -> Column:
+def is_history(tuning: Tuning = DEFAULTS) -> Column:
     """Whether an item belongs to the past that reusable models are fitted on; never null."""
-    return holds(F.year(parse_time(F.col(m.SHIPPING_LIMIT))) < HISTORY_END_YEAR)
+    return holds(F.year(parse_time(F.col(m.SHIPPING_LIMIT))) < tuning.history_end_year)
 
 
-def fit_amount_fences(amounts: Distributions) -> list[outliers.Fences]:
+def fit_amount_fences(amounts: Distributions, tuning: Tuning = DEFAULTS) -> list[outliers.Fences]:
     """The wide fences for price and freight."""
-    return outliers.fit_fences(amounts, FENCE_MULTIPLIER)
+    return outliers.fit_fences(amounts, tuning.fence_multiplier)
 
 
-def vote_on_amounts(items: DataFrame, amounts: Distributions) -> DataFrame:
-    """Add the flags of :data:`VOTERS`, ``votes``, and ``is_outlier`` where at least two of them agree."""
-    fences = fit_amount_fences(amounts)
+def vote_on_amounts(items: DataFrame, amounts: Distributions, tuning: Tuning = DEFAULTS) -> DataFrame:
+    """Add the flags of :data:`VOTERS`, ``votes``, and ``is_outlier`` where enough of them agree."""
+    fences = fit_amount_fences(amounts, tuning)
     forest, modified_z_scores = run_together(
         items.sparkSession,
-        lambda: fit_isolation_forest(amounts, FOREST_CONTAMINATION),
-        lambda: outliers.fit_modified_z_scores(amounts),
+        lambda: fit_isolation_forest(amounts, tuning.forest_contamination),
+        lambda: outliers.fit_modified_z_scores(amounts, tuning.modified_z_threshold),
     )
     methods = {
         "by_iqr": outliers.flags_any(fences),
         "by_modified_z": outliers.flags_any(modified_z_scores),
         "by_forest": forest.flags(),
     }
-    return outliers.vote(items, methods)
+    return outliers.vote(items, methods, tuning.min_votes)
 
 
 def dearest_outliers(voted: DataFrame) -> DataFrame:
@@ -79,26 +76,31 @@ def _flag_cells(
     return outliers.flagged_cells(items, rules, *m.ITEM_KEY)
 
 
-def outlier_iqr(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outlier_iqr(spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS) -> DataFrame:
     """List the amounts beyond the interquartile fences. Writes quartiles, fences and counts to ``statistics``."""
-    return _flag_cells(spark, source, output, fit_amount_fences)
+    return _flag_cells(spark, source, output, partial(fit_amount_fences, tuning=tuning))
 
 
-def outlier_zscore(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """List the amounts more than three standard deviations from the mean. Writes ``statistics``."""
-    return _flag_cells(spark, source, output, outliers.fit_z_scores)
+def outlier_zscore(spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS) -> DataFrame:
+    """List the amounts many standard deviations from the mean, by default three. Writes ``statistics``."""
+    return _flag_cells(spark, source, output, partial(outliers.fit_z_scores, threshold=tuning.z_threshold))
 
 
-def outlier_modified_z(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outlier_modified_z(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """List the amounts far from the median by their modified z-score. Writes ``statistics``."""
-    return _flag_cells(spark, source, output, outliers.fit_modified_z_scores)
+    fit = partial(outliers.fit_modified_z_scores, threshold=tuning.modified_z_threshold)
+    return _flag_cells(spark, source, output, fit)
 
 
-def outlier_isolation_forest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outlier_isolation_forest(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Score price and freight together with an isolation forest. Writes ``scored_items`` and ``statistics``."""
     output = output or new_folder(spark, "forest")
     items = read_amounts(spark, source)
-    forest = fit_isolation_forest(Distributions(items, m.AMOUNTS), FOREST_CONTAMINATION)
+    forest = fit_isolation_forest(Distributions(items, m.AMOUNTS), tuning.forest_contamination)
     scored = write_table(forest.score(items), f"{output}/scored_items")
     statistics = scored.agg(
         F.count_if("is_outlier").alias("flagged_rows"),
@@ -110,25 +112,31 @@ def outlier_isolation_forest(spark: SparkSession, source: str, output: str | Non
     return scored
 
 
-def outlier_forest_reuse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outlier_forest_reuse(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Fit the forest on past items, save it as ``forest.json``, and score all other items with the saved model."""
     path = f"{output or new_folder(spark, 'forest')}/forest.json"
     items = m.read_table(spark, source, m.ITEM)
-    fit_isolation_forest(Distributions(items.filter(is_history()), m.AMOUNTS), FOREST_CONTAMINATION).save(spark, path)
-    return IsolationForest.load(spark, path).score(items.filter(~is_history()).select(*m.ITEM_KEY, *m.AMOUNTS))
+    history = Distributions(items.filter(is_history(tuning)), m.AMOUNTS)
+    fit_isolation_forest(history, tuning.forest_contamination).save(spark, path)
+    return IsolationForest.load(spark, path).score(items.filter(~is_history(tuning)).select(*m.ITEM_KEY, *m.AMOUNTS))
 
 
-def outlier_local_factor(spark: SparkSession, source: str) -> DataFrame:
+def outlier_local_factor(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Flag the items whose amounts lie in a much thinner neighbourhood than their neighbours' do."""
     items = read_amounts(spark, source)
-    return flag_local_outliers(items, Distributions(items, m.AMOUNTS))
+    amounts = Distributions(items, m.AMOUNTS)
+    return flag_local_outliers(items, amounts, tuning.neighbour_count, tuning.local_contamination)
 
 
-def outlier_consensus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outlier_consensus(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Let fences, modified z-score and isolation forest vote on each item. Writes ``votes`` and ``scorecard``."""
     output = output or new_folder(spark, "consensus")
     items = read_amounts(spark, source)
-    voted = write_table(vote_on_amounts(items, Distributions(items, m.AMOUNTS)), f"{output}/votes")
+    voted = write_table(vote_on_amounts(items, Distributions(items, m.AMOUNTS), tuning), f"{output}/votes")
     write_report(outliers.tally_votes(voted, VOTERS), f"{output}/scorecard")
     return voted
 
@@ -158,16 +166,16 @@ def outlier_all_methods(spark: SparkSession, source: str) -> DataFrame:
     return outliers.tally_votes(outliers.vote(with_factors, univariate | multivariate), kinds)
 
 
-def outlier_top_prices(spark: SparkSession, source: str) -> DataFrame:
+def outlier_top_prices(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Show the ten highest-priced items among the voted outliers."""
     items = m.read_table(spark, source, m.ITEM)
-    return dearest_outliers(vote_on_amounts(items, Distributions(items, m.AMOUNTS)))
+    return dearest_outliers(vote_on_amounts(items, Distributions(items, m.AMOUNTS), tuning))
 
 
-def outlier_iqr_by_category(spark: SparkSession, source: str) -> DataFrame:
+def outlier_iqr_by_category(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Judge prices by their own category's fences, so that dear categories don't pass for outliers."""
     tables = m.read_tables(spark, source, [m.ITEM, m.PRODUCT])
     categories = tables[m.PRODUCT].groupBy("product_id").agg(F.min(m.CATEGORY_NAME).alias(m.CATEGORY_NAME))
     priced = lookup(tables[m.ITEM], categories, ["product_id"])
-    counts = outliers.count_outliers_by_group(priced, "price", m.CATEGORY_NAME, FENCE_MULTIPLIER)
+    counts = outliers.count_outliers_by_group(priced, "price", m.CATEGORY_NAME, tuning.fence_multiplier)
     return counts.withColumnRenamed("value_count", "item_rows")

@@ -17,13 +17,15 @@ from starwright.operators.joins import stack
 from starwright.operators.quality import COMPLETENESS, DIMENSIONS, SCORE_COLUMNS, UNIQUENESS, VALIDITY, check_counts
 from starwright.operators.quality_reports import compare_tables, overall_scores
 from starwright.plans import marketplace as m
+from starwright.plans.csv_import import parse_exports, save_faults
 from starwright.plans.quality_rules import Rulebook
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together, run_together
 from starwright.sources import files
 from starwright.sources.csv_files import write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.scorecards import read_scorecards, write_scorecards
-from starwright.sources.workspace import new_folder
+from starwright.sources.workspace import new_folder, scratch_scope
 
 COMPARISON_COLUMNS = {
     m.CUSTOMER: "customer_score",
@@ -42,9 +44,9 @@ def score_tables(
     return stack(map_together(spark, lambda table: rulebook.assess(table, dimensions).scorecard(), tables))
 
 
-def save_scorecards(spark: SparkSession, source: str, output: str) -> None:
+def save_scorecards(spark: SparkSession, source: str, output: str, tuning: Tuning = DEFAULTS) -> None:
     """Score all six tables and save one scorecard for each in ``scorecards`` under ``output``."""
-    scorecards = score_tables(spark, Rulebook.of(spark, source))
+    scorecards = score_tables(spark, Rulebook.of(spark, source, tuning))
     write_scorecards(scorecards, f"{output}/scorecards")
 
 
@@ -62,37 +64,43 @@ def save_comparison(scorecards: DataFrame, output: str) -> DataFrame:
     return comparison
 
 
-def assess_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def assess_raw_tables(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Score the six tables on five quality dimensions, and save the scorecards with the evidence for them.
 
     Writes ``scorecards``, ``overall_scores``, ``comparison``, ``invalid_cells``, ``consistency_violations``,
-    ``deadline_breaches`` and ``deadline_total``. Returns one row per table and dimension.
+    ``deadline_breaches`` and ``deadline_total``, and for CSV exports ``quarantine`` and ``csv_report``.
+    Returns one row per table and dimension.
     """
     output = output or new_folder(spark, "assessment")
 
     def save_scores() -> DataFrame:
-        save_scorecards(spark, source, output)
+        save_scorecards(spark, source, output, tuning)
         scorecards = saved_scorecards(spark, output)
         write_report(overall_scores(scorecards), f"{output}/overall_scores", "table_name")
         save_comparison(scorecards, output)
         return scorecards
 
-    return run_together(
-        spark,
-        save_scores,
-        lambda: write_table(validity_exceptions(spark, source), f"{output}/invalid_cells"),
-        lambda: write_report(consistency_breakdown(spark, source), f"{output}/consistency_violations"),
-        lambda: shipping_deadline_breaches(spark, source, output),
-    )[0]
+    with scratch_scope(spark):
+        if exports := parse_exports(spark, source):
+            save_faults(spark, exports, output)
+        return run_together(
+            spark,
+            save_scores,
+            lambda: write_table(validity_exceptions(spark, source), f"{output}/invalid_cells"),
+            lambda: write_report(consistency_breakdown(spark, source), f"{output}/consistency_violations"),
+            lambda: shipping_deadline_breaches(spark, source, output),
+        )[0]
 
 
-def _scores(spark: SparkSession, source: str, *tables: str) -> DataFrame:
-    return score_tables(spark, Rulebook.of(spark, source), tables).select(*SCORE_COLUMNS)
+def _scores(spark: SparkSession, source: str, *tables: str, tuning: Tuning = DEFAULTS) -> DataFrame:
+    return score_tables(spark, Rulebook.of(spark, source, tuning), tables).select(*SCORE_COLUMNS)
 
 
-def scorecard_orders(spark: SparkSession, source: str) -> DataFrame:
+def scorecard_orders(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Score the orders on all five dimensions."""
-    return _scores(spark, source, m.ORDER)
+    return _scores(spark, source, m.ORDER, tuning=tuning)
 
 
 def scorecard_order_items(spark: SparkSession, source: str) -> DataFrame:
@@ -110,21 +118,23 @@ def scorecard_catalog(spark: SparkSession, source: str) -> DataFrame:
     return _scores(spark, source, m.PRODUCT, m.CATEGORY)
 
 
-def quality_overall_scores(spark: SparkSession, source: str) -> DataFrame:
+def quality_overall_scores(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Give each table one score: the unweighted mean of its dimensions."""
-    return overall_scores(_scores(spark, source, *m.TABLES))
+    return overall_scores(_scores(spark, source, *m.TABLES, tuning=tuning))
 
 
-def quality_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quality_comparison(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Compare the tables' saved scorecards in one matrix, with null where a dimension was not scored."""
     output = output or new_folder(spark, "comparison")
-    save_scorecards(spark, source, output)
+    save_scorecards(spark, source, output, tuning)
     return save_comparison(saved_scorecards(spark, output), output)
 
 
-def quality_row_flags(spark: SparkSession, source: str) -> DataFrame:
+def quality_row_flags(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Mark every order row with the dimensions that it fails."""
-    return Rulebook.of(spark, source).assess(m.ORDER).row_flags("order_id", "order_status")
+    return Rulebook.of(spark, source, tuning).assess(m.ORDER).row_flags("order_id", "order_status")
 
 
 def validity_exceptions(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from starwright.operators.quality_reports import documents, findings, narratives
 from starwright.plans import marketplace as m
 from starwright.plans.assessment import save_scorecards, saved_scorecards, score_tables
 from starwright.plans.quality_rules import Rulebook
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.sources import files
 from starwright.sources.csv_files import write_report
 from starwright.sources.workspace import materialize, new_folder
@@ -18,15 +19,19 @@ def _write_file_per_table(texts: DataFrame, column: str, folder: str, extension:
         files.write_text(texts.sparkSession, f"{folder}/{table}.{extension}", text)
 
 
-def quality_findings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quality_findings(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """List each table's issues as cleaning tasks, most affected rows first. Writes ``findings`` per table."""
     output = output or new_folder(spark, "findings")
-    tasks = materialize(findings(score_tables(spark, Rulebook.of(spark, source))), "findings")
+    tasks = materialize(findings(score_tables(spark, Rulebook.of(spark, source, tuning))), "findings")
     write_report(tasks, f"{output}/findings", "priority", split_by="table_name")
     return tasks
 
 
-def audit_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def audit_documents(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Build one JSON quality document per table from its saved scorecard.
 
     Writes ``scorecards`` and ``documents/<table>.json``.
@@ -34,18 +39,20 @@ def audit_documents(spark: SparkSession, source: str, output: str | None = None)
     output = output or new_folder(spark, "audit")
     rulebook = Rulebook.of(spark, source)
     tables = {table: rulebook.rows(table) for table in m.TABLES}
-    save_scorecards(spark, source, output)
+    save_scorecards(spark, source, output, tuning)
     built = materialize(documents(saved_scorecards(spark, output), tables), "documents")
     _write_file_per_table(built, "document", f"{output}/documents", "json")
     return built
 
 
-def audit_narrative(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def audit_narrative(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Word each table's quality document as a summary, its issues and ordered cleaning tasks.
 
     Writes what :func:`audit_documents` does, and ``reports/<table>.md``.
     """
     output = output or new_folder(spark, "audit")
-    reports = narratives(audit_documents(spark, source, output))
+    reports = narratives(audit_documents(spark, source, output, tuning))
     _write_file_per_table(reports, "report", f"{output}/reports", "md")
     return reports

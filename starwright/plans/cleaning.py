@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,11 +17,13 @@ from starwright.operators.missingness import compare_missing
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
 from starwright.plans.assessment import score_tables
+from starwright.plans.cascade import cascade_to_orders_and_items
 from starwright.plans.quality_rules import Rulebook
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together, run_together
 from starwright.sources.csv_files import write_csv, write_report
 from starwright.sources.parquet import write_table
-from starwright.sources.workspace import materialize, new_folder
+from starwright.sources.workspace import materialize, new_folder, scratch_scope
 
 Step = Callable[[Tables], Tables]
 
@@ -60,45 +62,55 @@ class Cleaned:
         return {**frames, m.ORDER: frames[m.ORDER].withColumns(as_text)}
 
 
-def _side_by_side(spark: SparkSession, tables: Tables, *lanes: Sequence[Step]) -> Tables:
-    """Run several sequences of steps at once. No lane may read a table that another one changes."""
-    results = map_together(spark, lambda lane: reduce(lambda state, step: step(state), lane, tables), lanes)
-    changed = {name: table for result in results for name, table in result.items() if table is not tables[name]}
-    return {**tables, **changed}
+def _apply(table: AuditedTable, *steps_in_order: Step) -> AuditedTable:
+    """One table after steps that need no other, computed once and stored."""
+    return reduce(lambda tables, step: step(tables), steps_in_order, {table.name: table})[table.name].materialized()
 
 
-def clean(spark: SparkSession, source: str, winsorize: bool = True) -> Cleaned:
+def _clean_products(raw: Tables, tuning: Tuning) -> tuple[AuditedTable, DataFrame]:
+    """The finished products, and their categories that the dictionary lacks even after correction."""
+    corrected = steps.correct_categories(raw, tuning)
+    unknown = steps.unknown_categories(corrected)
+    products = steps.without_uncategorized(steps.without_one_offs(corrected[m.PRODUCT], unknown))
+    return _apply(products, steps.normalize_category_labels), unknown
+
+
+def clean(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, winsorize: bool = True) -> Cleaned:
     """Apply all cleaning steps to the tables in ``source``. Winsorizing decides no row's fate and can be left out.
 
     The order matters: corrections save categories from being dropped, repairs expose blocked cities, and
-    deleting orders changes the means that fill the times of the rest.
+    deleting orders changes the means that fill the times of the rest. Parent tables never depend on their
+    children, so they are finished first, side by side, and then all deletions cascade at once.
     """
     blocked_cities, aliases = (m.read_input(spark, source, name) for name in ("blocked_cities", "city_aliases"))
-    tables = _side_by_side(
-        spark,
-        m.read_audited(spark, source),
-        [steps.correct_categories, steps.promote_or_drop_categories],
-        [steps.repair_seller_cities, partial(steps.store, name=m.SELLER)],
-    )
-    tables = steps.delete_invalid_customers(tables)
-    tables = steps.delete_blocked_sellers(tables, blocked_cities)
-    tables = steps.normalize_order_dates(tables)
-    tables = steps.store(steps.parse_order_times(tables), m.ORDER)
-    tables = steps.delete_shipped_before_purchase(tables)
-    orders_with_gaps = tables[m.ORDER].rows
-    tables = steps.delete_canceled_orders(tables)
-    tables = steps.impute_order_times(tables)
-    tables = steps.delete_incomplete_orders(tables)
-    tables = steps.delete_uncategorized_products(tables, store_items=True)
-    tables = _side_by_side(
+    raw = m.read_audited(spark, source)
+    city_steps = (steps.standardize_cities, partial(steps.canonicalize_cities, aliases=aliases))
+
+    def clean_sellers() -> AuditedTable:
+        repaired = _apply(raw[m.SELLER], steps.repair_seller_cities)
+        return _apply(steps.without_blocked(repaired, blocked_cities), *city_steps)
+
+    (products, unknown), sellers, customers = run_together(
         spark,
-        tables,
-        [steps.standardize_cities, partial(steps.canonicalize_cities, aliases=aliases)],
-        [steps.normalize_category_labels, steps.dedupe_categories],
-        [steps.winsorize_amounts] if winsorize else [],
-        [steps.repair_chronology],
+        lambda: _clean_products(raw, tuning),
+        clean_sellers,
+        lambda: _apply(steps.without_invalid_cities(raw[m.CUSTOMER]), *city_steps),
     )
-    return Cleaned(tables, orders_with_gaps)
+
+    def clean_dictionary() -> AuditedTable:
+        promoted = steps.with_promoted(raw[m.CATEGORY], unknown)
+        return _apply(promoted, steps.normalize_category_labels, steps.dedupe_categories)
+
+    def clean_sales() -> tuple[Tables, DataFrame]:
+        parents = {m.PRODUCT: products, m.SELLER: sellers, m.CUSTOMER: customers}
+        tables, orders_with_gaps = cascade_to_orders_and_items({**raw, **parents})
+        items = tables[m.ITEM].materialized()
+        if winsorize:
+            items = _apply(items, partial(steps.winsorize_amounts, tuning=tuning))
+        return steps.repair_chronology({**tables, m.ITEM: items}), orders_with_gaps
+
+    dictionary, (tables, orders_with_gaps) = run_together(spark, clean_dictionary, clean_sales)
+    return Cleaned({**tables, m.CATEGORY: dictionary}, orders_with_gaps)
 
 
 def save_audit_log(tables: Iterable[AuditedTable], output: str) -> DataFrame:
@@ -106,14 +118,7 @@ def save_audit_log(tables: Iterable[AuditedTable], output: str) -> DataFrame:
     return write_table(audit_log(tables), f"{output}/audit_log")
 
 
-def clean_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Repair, impute, winsorize and cascade-delete the six tables; return the orders with their item counts.
-
-    Writes ``cleaned_<table>.csv`` for all six, ``audit_log``, ``audit_summary``, ``rows_removed`` and
-    ``missing_before_after``.
-    """
-    output = output or new_folder(spark, "cleaning")
-    cleaned = clean(spark, source)
+def _save(spark: SparkSession, cleaned: Cleaned, output: str) -> None:
     rows = cleaned.rows()
 
     def save_log() -> None:
@@ -132,15 +137,49 @@ def clean_raw_tables(spark: SparkSession, source: str, output: str | None = None
         map_together(spark, lambda name: write_csv(rows[name], m.cleaned_path(output, name)), m.TABLES)
 
     run_together(spark, save_tables, save_log, save_gaps)
+
+
+def write_cleaned(spark: SparkSession, source: str, output: str | None, tuning: Tuning) -> str:
+    """Run the cleaning job, free its intermediate tables, and return the folder that holds its output."""
+    output = output or new_folder(spark, "cleaning")
+    with scratch_scope(spark):
+        _save(spark, clean(spark, source, tuning), output)
+    return output
+
+
+def clean_raw_tables(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
+    """Repair, impute, winsorize and cascade-delete the six tables; return the orders with their item counts.
+
+    Writes ``cleaned_<table>.csv`` for all six, ``audit_log``, ``audit_summary``, ``rows_removed`` and
+    ``missing_before_after``.
+    """
+    output = write_cleaned(spark, source, output, tuning)
     orders, items = (m.read_cleaned(spark, output, table) for table in (m.ORDER, m.ITEM))
     item_counts = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return lookup(m.with_parsed_times(orders), item_counts, ["order_id"])
 
 
-def clean_step_counts(spark: SparkSession, source: str) -> DataFrame:
+def cleaned_order_items(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
+    """Run the whole cleaning job and return the surviving items as written, with their winsorized amounts."""
+    return m.read_cleaned(spark, write_cleaned(spark, source, output, tuning), m.ITEM)
+
+
+def clean_audit_summary(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
+    """Run the whole cleaning job and count its audit entries per step, table and action."""
+    log = spark.read.parquet(f"{write_cleaned(spark, source, output, tuning)}/audit_log")
+    return summarize_steps(log, "table_name", "action")
+
+
+def clean_step_counts(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Trace how many rows of each table are left after each deleting step of the cleaning job."""
     step_names = F.lit(["raw", *DELETING_STEPS])
-    fates = stack(table.fates() for table in clean(spark, source, winsorize=False).tables.values())
+    fates = stack(table.fates() for table in clean(spark, source, tuning, winsorize=False).tables.values())
     # A row is there from the step that added it, or from the start, until the step before the one that removed it.
     first = F.coalesce(F.array_position(step_names, F.col("added_in")), F.lit(1)) - 1
     last = F.coalesce(F.array_position(step_names, F.col("removed_in")) - 2, F.lit(len(DELETING_STEPS)))
@@ -153,18 +192,16 @@ def clean_step_counts(spark: SparkSession, source: str) -> DataFrame:
     return numbered_steps.join(present, "step_no", "left").groupBy("step_no", "step").agg(*counts)
 
 
-def quality_before_after(spark: SparkSession, source: str) -> DataFrame:
+def quality_before_after(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Score all six tables before and after cleaning, by the same rules and with unclipped amounts."""
 
     def scores(suffix: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         names = {"score": f"score_{suffix}", "issues": f"issues_{suffix}"}
-        scorecards = score_tables(spark, Rulebook.of(spark, source, tables))
+        scorecards = score_tables(spark, Rulebook.of(spark, source, tuning, tables))
         return materialize(scorecards.select("table_name", "dimension", *names).withColumnsRenamed(names), "scores")
 
-    def cleaned_rows() -> dict[str, DataFrame]:
-        rows = clean(spark, source, winsorize=False).rows()
-        return dict(zip(rows, map_together(spark, lambda name: materialize(rows[name], name), rows)))
-
-    before, after = run_together(spark, lambda: scores("before"), lambda: scores("after", cleaned_rows()))
+    before, after = run_together(
+        spark, lambda: scores("before"), lambda: scores("after", clean(spark, source, tuning, winsorize=False).rows())
+    )
     both = before.join(after, ["table_name", "dimension"])
     return both.select("table_name", "dimension", "score_before", "score_after", "issues_before", "issues_after")

@@ -86,6 +86,8 @@ CLEANED = {
 CLEANED_ORDERS = f"""{WITH_CLEANING_STEPS}
 SELECT * FROM orders_7 JOIN (SELECT order_id, count(*) AS item_count FROM items_7 GROUP BY 1) USING (order_id)"""
 
+CLEANED_ITEMS = f"{WITH_CLEANING_STEPS} SELECT * EXCLUDE ({', '.join(m.AMOUNTS)}) FROM items_7"
+
 _COUNT_NAMES = ("order_rows", "item_rows", "customer_rows", "seller_rows", "product_rows", "category_rows")
 _TABLES_AFTER = {
     "raw": "raw_orders raw_order_items raw_customers raw_sellers raw_products raw_categories",

@@ -21,6 +21,7 @@ from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
 from starwright.plans.amount_outliers import VOTERS, vote_on_amounts
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import run_together
 from starwright.sources.workspace import materialize
 
@@ -34,49 +35,57 @@ INCOMPLETE_ORDERS = "delete_incomplete_orders"
 UNCATEGORIZED_PRODUCTS = "delete_uncategorized_products"
 CATEGORY_DEDUPE = "category_dedupe"
 
-# The similarity from which an unknown category counts as a misspelling of a known one.
-SIMILARITY_CUTOFF = 0.8
+SHIPPED_EARLY_REASON = "handed to the carrier before the purchase"
+_BLOCKED_REASON = "city is on the deny list"
+_UNCATEGORIZED_REASON = "has no category"
+
 # The number of products from which an unknown category counts as real.
 PROMOTION_MINIMUM = 2
-# The quantiles to which the amounts of outliers are clipped.
-WINSOR_QUANTILES = {"low": 0.01, "high": 0.99}
 # How long after the hand-over to the carrier a time is put if it wrongly came before it.
 CARRIER_MARGINS = {m.DELIVERED: timedelta(hours=1), m.ESTIMATED: timedelta(days=1)}
 
 
-def store(tables: Tables, name: str) -> Tables:
-    """Change nothing, but compute one table once, for when several later steps read it."""
-    return {**tables, name: tables[name].materialized()}
-
-
-def category_corrections(tables: Tables) -> DataFrame:
+def category_corrections(tables: Tables, tuning: Tuning = DEFAULTS) -> DataFrame:
     """The dictionary name, with its similarity, for each product category that is a misspelling of one."""
     names = tables[m.CATEGORY].rows.select(m.CATEGORY_NAME)
-    return find_corrections(tables[m.PRODUCT].rows, m.CATEGORY_NAME, names, SIMILARITY_CUTOFF)
+    return find_corrections(tables[m.PRODUCT].rows, m.CATEGORY_NAME, names, tuning.similarity_cutoff)
 
 
-def correct_categories(tables: Tables) -> Tables:
+def correct_categories(tables: Tables, tuning: Tuning = DEFAULTS) -> Tables:
     """Correct misspelt product categories to the closest dictionary name."""
-    return {**tables, m.PRODUCT: apply_corrections(tables[m.PRODUCT], m.CATEGORY_NAME, category_corrections(tables))}
+    corrections = category_corrections(tables, tuning)
+    return {**tables, m.PRODUCT: apply_corrections(tables[m.PRODUCT], m.CATEGORY_NAME, corrections)}
+
+
+def unknown_categories(tables: Tables) -> DataFrame:
+    """The product categories that the dictionary lacks, each with its ``row_count``."""
+    unknown = orphan_values(tables[m.PRODUCT].rows, tables[m.CATEGORY].rows, m.PRODUCT_CATEGORY)
+    return materialize(unknown.withColumnRenamed("orphan_value", m.CATEGORY_NAME), "unknown-categories")
 
 
-def _promote(dictionary: AuditedTable, recurring: DataFrame) -> AuditedTable:
-    """Append categories to the dictionary in code point order, each translated as itself."""
-    last_line = dictionary.rows.agg(F.max("line_no")).first()[0] or 0
-    entries = number_rows(recurring, "line_no", last_line + 1, [m.CATEGORY_NAME])
+def with_promoted(dictionary: AuditedTable, unknown: DataFrame) -> AuditedTable:
+    """Append the recurring ``unknown`` categories to the dictionary in code point order, each translated as itself."""
+    last_line = dictionary.rows.select("line_no").orderBy(F.desc("line_no")).dropna().first()
+    recurring = unknown.filter(F.col("row_count") >= PROMOTION_MINIMUM)
+    entries = number_rows(recurring, "line_no", last_line.line_no + 1 if last_line else 1, [m.CATEGORY_NAME])
     entries = entries.withColumn(m.CATEGORY_TRANSLATION, F.col(m.CATEGORY_NAME))
     reason = F.format_string("unknown category of %d products", "row_count")
     return dictionary.append(PROMOTE_OR_DROP, entries, reason)
 
 
-def _drop_products(tables: Tables, categories: DataFrame) -> Tables:
-    products = tables[m.PRODUCT]
-    dropped = lookup(products.rows, categories, [m.CATEGORY_NAME], "left_semi")
-    tables = deletion.delete_descendants(tables, PROMOTE_OR_DROP, dropped, [m.ITEM_PRODUCT])
+def without_one_offs(products: AuditedTable, unknown: DataFrame) -> AuditedTable:
+    """Delete the products whose ``unknown`` category does not recur."""
+    one_offs = unknown.filter(F.col("row_count") < PROMOTION_MINIMUM).select(m.CATEGORY_NAME)
+    return products.remove_keys(PROMOTE_OR_DROP, one_offs, "no other product has its unknown category")
+
+
+def _drop_products(tables: Tables, unknown: DataFrame) -> Tables:
+    products = without_one_offs(tables[m.PRODUCT], unknown)
+    dropped = products.removed().filter(F.col("removed_in") == PROMOTE_OR_DROP)
+    tables = deletion.delete_descendants({**tables, m.PRODUCT: products}, PROMOTE_OR_DROP, dropped, [m.ITEM_PRODUCT])
     if tables[m.ITEM].lost_rows_in(PROMOTE_OR_DROP):
         tables = deletion.delete_childless(tables, PROMOTE_OR_DROP, m.ITEM_ORDER)
-    reason = "no other product has its unknown category"
-    return {**tables, m.PRODUCT: products.remove_keys(PROMOTE_OR_DROP, categories, reason)}
+    return tables
 
 
 def promote_or_drop_categories(tables: Tables) -> Tables:
@@ -84,13 +93,11 @@ def promote_or_drop_categories(tables: Tables) -> Tables:
 
     Their items go with them. If there were any, so does every order that has no item.
     """
-    unknown = orphan_values(tables[m.PRODUCT].rows, tables[m.CATEGORY].rows, m.PRODUCT_CATEGORY)
-    unknown = materialize(unknown.withColumnRenamed("orphan_value", m.CATEGORY_NAME), "unknown-categories")
-    recurs = F.col("row_count") >= PROMOTION_MINIMUM
+    unknown = unknown_categories(tables)
     dictionary, others = run_together(
         unknown.sparkSession,
-        lambda: _promote(tables[m.CATEGORY], unknown.filter(recurs)),
-        lambda: _drop_products(tables, unknown.filter(~recurs).select(m.CATEGORY_NAME)),
+        lambda: with_promoted(tables[m.CATEGORY], unknown),
+        lambda: _drop_products(tables, unknown),
     )
     return {**others, m.CATEGORY: dictionary}
 
@@ -105,10 +112,16 @@ def has_invalid_city() -> Column:
     return ~holds(is_name(F.col("customer_city")))
 
 
+def without_invalid_cities(customers: AuditedTable) -> AuditedTable:
+    """Delete the customers without a valid city."""
+    return customers.remove_where(INVALID_CUSTOMERS, has_invalid_city(), "city is missing or no name")
+
+
 def delete_invalid_customers(tables: Tables) -> Tables:
     """Delete customers without a valid city, their orders, and those orders' items."""
-    path = [m.ORDER_CUSTOMER, m.ITEM_ORDER]
-    return deletion.delete_cascading(tables, INVALID_CUSTOMERS, has_invalid_city(), "city is missing or no name", path)
+    customers, path = tables[m.CUSTOMER], [m.ORDER_CUSTOMER, m.ITEM_ORDER]
+    tables = deletion.delete_descendants(tables, INVALID_CUSTOMERS, customers.rows.filter(has_invalid_city()), path)
+    return {**tables, m.CUSTOMER: without_invalid_cities(customers)}
 
 
 def blocked_sellers(sellers: DataFrame, blocked_cities: DataFrame) -> DataFrame:
@@ -116,12 +129,18 @@ def blocked_sellers(sellers: DataFrame, blocked_cities: DataFrame) -> DataFrame:
     return lookup(sellers, blocked_cities.toDF("seller_city"), ["seller_city"], "left_semi")
 
 
+def without_blocked(sellers: AuditedTable, blocked_cities: DataFrame) -> AuditedTable:
+    """Delete every row of the sellers that have a blocked city in any."""
+    blocked = blocked_sellers(sellers.rows, blocked_cities).select("seller_id")
+    return sellers.remove_keys(BLOCKED_SELLERS, blocked, _BLOCKED_REASON)
+
+
 def delete_blocked_sellers(tables: Tables, blocked_cities: DataFrame) -> Tables:
     """Delete sellers with a blocked city and their items and, if there were any, every order that has no item."""
     blocked = blocked_sellers(tables[m.SELLER].rows, blocked_cities)
-    if blocked.isEmpty():
+    if blocked.dropna(subset="seller_id").isEmpty():
         return tables
-    tables = deletion.delete_whole_keys(tables, BLOCKED_SELLERS, blocked, "city is on the deny list", m.ITEM_SELLER)
+    tables = deletion.delete_whole_keys(tables, BLOCKED_SELLERS, blocked, _BLOCKED_REASON, m.ITEM_SELLER)
     return deletion.delete_childless(tables, BLOCKED_SELLERS, m.ITEM_ORDER)
 
 
@@ -143,8 +162,7 @@ def is_shipped_before_purchase() -> Column:
 def delete_shipped_before_purchase(tables: Tables) -> Tables:
     """Delete all rows and items of an order that, in any of its rows, reached the carrier before it was bought."""
     offending = m.with_parsed_times(tables[m.ORDER].rows).filter(is_shipped_before_purchase())
-    reason = "handed to the carrier before the purchase"
-    return deletion.delete_whole_keys(tables, SHIPPED_BEFORE_PURCHASE, offending, reason, m.ITEM_ORDER)
+    return deletion.delete_whole_keys(tables, SHIPPED_BEFORE_PURCHASE, offending, SHIPPED_EARLY_REASON, m.ITEM_ORDER)
 
 
 def is_canceled() -> Column:
@@ -152,10 +170,15 @@ def is_canceled() -> Column:
     return F.col("order_status") == "canceled"
 
 
+def without_canceled(orders: AuditedTable) -> AuditedTable:
+    """Delete the canceled order rows."""
+    return orders.remove_where(CANCELED_ORDERS, is_canceled(), "canceled")
+
+
 def delete_canceled_orders(tables: Tables) -> Tables:
     """Delete canceled order rows, and the items that have no order left."""
-    orders = tables[m.ORDER].remove_where(CANCELED_ORDERS, is_canceled(), "canceled")
-    return deletion.delete_dangling({**tables, m.ORDER: orders}, CANCELED_ORDERS, m.ITEM_ORDER)
+    tables = {**tables, m.ORDER: without_canceled(tables[m.ORDER])}
+    return deletion.delete_dangling(tables, CANCELED_ORDERS, m.ITEM_ORDER)
 
 
 def impute_order_times(tables: Tables) -> Tables:
@@ -164,55 +187,63 @@ def impute_order_times(tables: Tables) -> Tables:
     return {**tables, m.ORDER: impute_mean_times(orders, m.PROGRESS_TIMES, "order_status")}
 
 
+def without_incomplete(orders: AuditedTable) -> AuditedTable:
+    """Delete the order rows with a missing value or an unreadable time."""
+    values = [*m.ORDER_COLUMNS, *m.parsed_times(orders.all_rows).values()]
+    return orders.remove_where(INCOMPLETE_ORDERS, any_null(values), "a value is missing")
+
+
 def delete_incomplete_orders(tables: Tables) -> Tables:
     """Delete order rows with a missing value or unreadable time, and the items that have no order left."""
-    values = [*m.ORDER_COLUMNS, *m.parsed_times(tables[m.ORDER].all_rows).values()]
-    orders = tables[m.ORDER].remove_where(INCOMPLETE_ORDERS, any_null(values), "a value is missing")
-    return deletion.delete_dangling({**tables, m.ORDER: orders}, INCOMPLETE_ORDERS, m.ITEM_ORDER)
+    tables = {**tables, m.ORDER: without_incomplete(tables[m.ORDER])}
+    return deletion.delete_dangling(tables, INCOMPLETE_ORDERS, m.ITEM_ORDER)
 
 
-def delete_uncategorized_products(tables: Tables, store_items: bool = False) -> Tables:
-    """Delete products without a category, their items, and every order that has no item.
+def without_uncategorized(products: AuditedTable) -> AuditedTable:
+    """Delete the products without a category."""
+    return products.remove_where(UNCATEGORIZED_PRODUCTS, F.isnull(m.CATEGORY_NAME), _UNCATEGORIZED_REASON)
 
-    ``store_items`` stores the items before the orders are checked against them, which saves repeating their joins.
-    """
+
+def delete_uncategorized_products(tables: Tables) -> Tables:
+    """Delete products without a category, their items, and every order that has no item."""
     step = UNCATEGORIZED_PRODUCTS
-    tables = deletion.delete_cascading(tables, step, F.isnull(m.CATEGORY_NAME), "has no category", [m.ITEM_PRODUCT])
-    return deletion.delete_childless(store(tables, m.ITEM) if store_items else tables, step, m.ITEM_ORDER)
+    tables = deletion.delete_cascading(tables, step, F.isnull(m.CATEGORY_NAME), _UNCATEGORIZED_REASON, [m.ITEM_PRODUCT])
+    return deletion.delete_childless(tables, step, m.ITEM_ORDER)
+
+
+def _cities(tables: Tables) -> list[tuple[str, str]]:
+    return [(name, city) for name, city in m.CITIES.items() if name in tables]
 
 
 def standardize_cities(tables: Tables) -> Tables:
-    """Trim and title-case the cities of customers and sellers."""
-    cities = {name: repairs.standardize_strings(tables[name], [city], "title") for name, city in m.CITIES.items()}
+    """Trim and title-case the cities of customers and sellers, whichever are given."""
+    cities = {name: repairs.standardize_strings(tables[name], [city], "title") for name, city in _cities(tables)}
     return {**tables, **cities}
 
 
 def canonicalize_cities(tables: Tables, aliases: DataFrame) -> Tables:
     """Replace known variant spellings of customer and seller cities by their canonical name."""
-    cities = {name: repairs.canonicalize(tables[name], city, aliases) for name, city in m.CITIES.items()}
-    return {**tables, **cities}
+    return {**tables, **{name: repairs.canonicalize(tables[name], city, aliases) for name, city in _cities(tables)}}
 
 
 def normalize_category_labels(tables: Tables) -> Tables:
-    """Normalise the labels of products and dictionary by the same rule, so that they keep matching."""
-    return {
-        **tables,
-        m.PRODUCT: repairs.normalize_labels(tables[m.PRODUCT], [m.CATEGORY_NAME]),
-        m.CATEGORY: repairs.normalize_labels(tables[m.CATEGORY], [m.CATEGORY_NAME, m.CATEGORY_TRANSLATION]),
-    }
+    """Normalise the labels of products and dictionary, whichever are given, by one rule so that they keep matching."""
+    labels = {m.PRODUCT: [m.CATEGORY_NAME], m.CATEGORY: [m.CATEGORY_NAME, m.CATEGORY_TRANSLATION]}
+    normalized = {name: repairs.normalize_labels(tables[name], labels[name]) for name in labels if name in tables}
+    return {**tables, **normalized}
 
 
-def winsorize_items(items: AuditedTable) -> tuple[AuditedTable, repairs.Bounds]:
+def winsorize_items(items: AuditedTable, tuning: Tuning = DEFAULTS) -> tuple[AuditedTable, repairs.Bounds]:
     """Clip both amounts of the items voted outliers; return the items with ``is_outlier``, and the bounds."""
-    amounts = Distributions(items.rows, m.AMOUNTS)
-    voted = items.transform(lambda frame: vote_on_amounts(frame, amounts)).drop(*VOTERS, "votes")
-    bounds = {column: (found.low, found.high) for column, found in amounts.quantiles(**WINSOR_QUANTILES).items()}
+    amounts = Distributions(items.rows, m.AMOUNTS, low=tuning.winsor_low, high=tuning.winsor_high)
+    voted = items.transform(lambda frame: vote_on_amounts(frame, amounts, tuning)).drop(*VOTERS, "votes")
+    bounds = {column: (found.low, found.high) for column, found in amounts.quartiles.items()}
     return repairs.winsorize(voted, bounds, F.col("is_outlier")), bounds
 
 
-def winsorize_amounts(tables: Tables) -> Tables:
+def winsorize_amounts(tables: Tables, tuning: Tuning = DEFAULTS) -> Tables:
     """Clip price and freight to their outer percentiles, but only in the items voted outliers."""
-    return {**tables, m.ITEM: winsorize_items(tables[m.ITEM])[0].drop("is_outlier")}
+    return {**tables, m.ITEM: winsorize_items(tables[m.ITEM], tuning)[0].drop("is_outlier")}
 
 
 def repair_chronology(tables: Tables) -> Tables:

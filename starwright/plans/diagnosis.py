@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from starwright.operators.profiling import Distributions, profile_skew
 from starwright.plans import marketplace as m
 from starwright.plans import missing_values
 from starwright.plans.amount_outliers import VOTERS, dearest_outliers, fit_amount_fences, vote_on_amounts
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together, run_together
 from starwright.sources.csv_files import write_csv, write_report
-from starwright.sources.workspace import materialize, new_folder
+from starwright.sources.workspace import materialize, new_folder, scratch_scope
 
 
 def _findings(results: DataFrame, test: str, statistic: str, subject: str | Column = "column_name") -> DataFrame:
@@ -45,13 +48,13 @@ def _diagnose_categories(spark: SparkSession, source: str, output: str) -> list[
     return [_findings(logit, "logit", "pseudo_r2"), _findings(welch, "welch", "signals", F.lit(m.CATEGORY_NAME))]
 
 
-def _diagnose_amounts(spark: SparkSession, source: str, output: str) -> list[DataFrame]:
+def _diagnose_amounts(spark: SparkSession, source: str, output: str, tuning: Tuning) -> list[DataFrame]:
     items = m.read_table(spark, source, m.ITEM).select(*m.ITEM_KEY, "product_id", *m.AMOUNTS)
     amounts = Distributions(items, m.AMOUNTS)
-    voted = materialize(vote_on_amounts(items, amounts), "votes")
+    voted = materialize(vote_on_amounts(items, amounts, tuning), "votes")
     reports = {
         "outlier_scorecard": tally_votes(voted, VOTERS),
-        "outlier_fences": describe_rules(items, fit_amount_fences(amounts)),
+        "outlier_fences": describe_rules(items, fit_amount_fences(amounts, tuning)),
         "dearest_outliers": dearest_outliers(voted),
     }
     map_together(spark, lambda name: write_report(reports[name], f"{output}/{name}"), reports)
@@ -61,15 +64,18 @@ def _diagnose_amounts(spark: SparkSession, source: str, output: str) -> list[Dat
     return [skew, _findings(counts, "outliers", "flagged", "method")]
 
 
-def diagnose_raw_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def diagnose_raw_tables(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Summarise missing values, test why they are missing, measure skew and count outliers.
 
     Writes ``missing_summary``, ``missing_by_status``, ``welch_tests``, ``outlier_scorecard``, ``outlier_fences``,
     ``dearest_outliers`` and ``findings``. Returns the findings: one statistic and verdict per test and subject.
     """
     output = output or new_folder(spark, "diagnosis")
-    parts = (_diagnose_order_times, _diagnose_categories, _diagnose_amounts)
-    results = map_together(spark, lambda diagnose: diagnose(spark, source, output), parts)
-    findings = materialize(stack(frame for frames in results for frame in frames), "findings")
+    parts = (_diagnose_order_times, _diagnose_categories, partial(_diagnose_amounts, tuning=tuning))
+    with scratch_scope(spark) as keep:
+        results = map_together(spark, lambda diagnose: diagnose(spark, source, output), parts)
+        findings = keep(stack(frame for frames in results for frame in frames), "findings")
     write_report(findings, f"{output}/findings", "test_name", "subject")
     return findings

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.plans import marketplace as m
 from starwright.plans.assessment import assess_raw_tables
 from starwright.plans.cleaning import clean_raw_tables
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.plans.warehouse import build_star_schema, describe_star, read_star
 from starwright.session import map_together
 from starwright.sources import files
@@ -35,44 +36,54 @@ def _input_digest(spark: SparkSession, folder: str) -> str:
     return files.fingerprint(spark, *(f"{folder}/{name}" for name in present))
 
 
-def run_stage(spark: SparkSession, source: str, output: str, stage: str, force: bool = False) -> bool:
-    """Run one stage into ``<output>/<stage>`` unless it has finished on the same input; return whether it ran.
+def run_stage(
+    spark: SparkSession, source: str, output: str, stage: str, force: bool = False, tuning: Tuning = DEFAULTS
+) -> bool:
+    """Run one stage into ``<output>/<stage>`` unless it has finished on the same input and tuning; say if it ran.
 
     A stage is marked as started before it writes anything and as finished only afterwards, so half-written
     output never passes for complete.
     """
+    options = {"tuning": tuning}
     if stage == WAREHOUSE:
-        source = f"{output}/{CLEANING}"
+        source, options = f"{output}/{CLEANING}", {}
         if not (files.read_text(spark, _status_path(output, CLEANING)) or "").startswith(_FINISHED):
             raise RuntimeError(f"The {WAREHOUSE} stage needs a finished {CLEANING} stage in {output}")
-    status_path, finished = _status_path(output, stage), f"{_FINISHED} {_input_digest(spark, source)}"
+    status_path, finished = _status_path(output, stage), f"{_FINISHED} {_input_digest(spark, source)} {options}"
     if not force and files.read_text(spark, status_path) == finished:
         logger.info("Skipping the finished stage %s", stage)
         return False
     files.write_text(spark, status_path, _STARTED)
-    STAGES[stage](spark, source, f"{output}/{stage}")
+    STAGES[stage](spark, source, f"{output}/{stage}", **options)
     files.write_text(spark, status_path, finished)
     return True
 
 
 def run_stages(
-    spark: SparkSession, source: str, output: str, stages: Sequence[str] = tuple(STAGES), force: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    stages: Sequence[str] = tuple(STAGES),
+    force: bool = False,
+    tuning: Tuning = DEFAULTS,
 ) -> dict[str, bool]:
     """Run all stages or the chosen ones, and return for each whether it had to run."""
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
-    ran = {}
+    ran, run = {}, partial(run_stage, spark, source, output, force=force, tuning=tuning)
     for independent in ((ASSESSMENT, CLEANING), (WAREHOUSE,)):
         chosen = [stage for stage in independent if stage in stages]
-        ran.update(zip(chosen, map_together(spark, partial(run_stage, spark, source, output, force=force), chosen)))
+        ran.update(zip(chosen, map_together(spark, run, chosen)))
     return ran
 
 
-def raw_to_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def raw_to_warehouse(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Take the raw exports all the way to the star schema; return the size and id range of its nine tables.
 
     Writes ``assessment``, ``cleaning`` and ``warehouse``. A restart skips the stages that have finished.
     """
     output = output or new_folder(spark, "end-to-end")
-    run_stages(spark, source, output)
+    run_stages(spark, source, output, tuning=tuning)
     return describe_star(read_star(spark, f"{output}/{WAREHOUSE}")).drop("price_total", "freight_total")

@@ -15,9 +15,7 @@ from starwright.functions.times import is_time, parse_time
 from starwright.operators.constraints import ForeignKey
 from starwright.operators.quality import DIMENSIONS, Assessment, OneOf, QualityRules, Unique, ValueRule, YearRange
 from starwright.plans import marketplace as m
-
-# The years in which the marketplace took orders.
-FIRST_YEAR, LAST_YEAR = 2016, 2018
+from starwright.plans.tuning import DEFAULTS, Tuning
 
 
 def chronology_rules() -> dict[str, Column]:
@@ -50,12 +48,15 @@ class Rulebook:
 
     load: Callable[[str], DataFrame]
     load_states: Callable[[], DataFrame]
+    tuning: Tuning = DEFAULTS
 
     @classmethod
-    def of(cls, spark: SparkSession, source: str, tables: Mapping[str, DataFrame] | None = None) -> Rulebook:
+    def of(
+        cls, spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, tables: Mapping[str, DataFrame] | None = None
+    ) -> Rulebook:
         """The rules for the tables in ``source``, or for ``tables`` with the state codes in ``source``."""
         load = tables.__getitem__ if tables else cache(partial(m.read_table, spark, source))
-        return cls(load, partial(m.read_input, spark, source, "state_codes"))
+        return cls(load, partial(m.read_input, spark, source, "state_codes"), tuning)
 
     def rows(self, table: str) -> DataFrame:
         """The columns of a table that are assessed."""
@@ -85,7 +86,7 @@ class Rulebook:
             unique=["order_id"],
             validity={"customer_id": self._has_parent(m.ORDER_CUSTOMER), **{time: [is_time] for time in m.ORDER_TIMES}},
             consistency={"unique_key": Unique(["order_id"]), **chronology_rules()},
-            timeliness=YearRange(parse_time(F.col(m.PURCHASE)), FIRST_YEAR, LAST_YEAR),
+            timeliness=YearRange(parse_time(F.col(m.PURCHASE)), self.tuning.first_year, self.tuning.last_year),
         )
 
     def _item_rules(self) -> QualityRules:

@@ -20,6 +20,7 @@ from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
 from starwright.plans.cleaning import save_audit_log
 from starwright.session import run_together
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.sources.csv_files import write_csv, write_report
 from starwright.sources.workspace import materialize, new_folder
 
@@ -104,11 +105,13 @@ def repair_chronology(spark: SparkSession, source: str, output: str | None = Non
     return orders.rows_with_change_count("repair_count").select("order_id", *m.ORDER_TIMES, "repair_count")
 
 
-def winsorize_amounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def winsorize_amounts(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Clip the amounts of the items voted outliers; return every item's amounts before and after, and the bounds."""
     originals = {f"_raw_{amount}": F.col(amount) for amount in m.AMOUNTS}
     raw = m.read_table(spark, source, m.ITEM).select(*m.ITEM_KEY, *m.AMOUNTS)
-    items, bounds = steps.winsorize_items(m.audited(raw, m.ITEM).with_columns(originals))
+    items, bounds = steps.winsorize_items(m.audited(raw, m.ITEM).with_columns(originals), tuning)
     items = items.materialized()
     _log(spark, output, items)
     limits = [number(limit) for amount in m.AMOUNTS for limit in bounds[amount]]
@@ -163,14 +166,16 @@ def missing_before_after(spark: SparkSession, source: str) -> DataFrame:
     raw = m.with_parsed_times(m.read_table(spark, source, m.ORDER))
     implausible = materialize(raw.filter(steps.is_shipped_before_purchase()).select("order_id").distinct(), "orders")
     before = lookup(raw, implausible, ["order_id"], "left_anti")
-    kept = m.audited(before, m.ORDER).remove_where(steps.CANCELED_ORDERS, steps.is_canceled(), "canceled")
+    kept = steps.without_canceled(m.audited(before, m.ORDER))
     return compare_missing(before, steps.impute_order_times({m.ORDER: kept})[m.ORDER].rows, m.PROGRESS_TIMES)
 
 
-def category_fuzzy_correct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def category_fuzzy_correct(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Correct misspelt categories; return every product whose category was unknown, with the similarity found."""
     tables = m.read_audited(spark, source, [m.PRODUCT, m.CATEGORY])
-    corrections = steps.category_corrections(tables)
+    corrections = steps.category_corrections(tables, tuning)
     _log(spark, output, apply_corrections(tables[m.PRODUCT], m.CATEGORY_NAME, corrections))
     categorized = tables[m.PRODUCT].rows.dropna(subset=m.CATEGORY_NAME)
     unknown = lookup(categorized, tables[m.CATEGORY].rows, [m.CATEGORY_NAME], "left_anti").toDF("product_id", "value")

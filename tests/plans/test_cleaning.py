@@ -1,12 +1,18 @@
 """The laws that the cleaned tables obey, and what the cleaning jobs write."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators.audit import audit_log
 from starwright.plans import cleaning, cleaning_sql, deletions, value_repairs
+from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
+from starwright.sources import files
+from starwright.sources.workspace import new_folder
 from tests import odd_marketplace
-from tests.support import assert_matches_sql, assert_same_rows, read_report
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +54,54 @@ def test_the_log_and_the_reports_account_for_every_row(spark, odd, cleaned):
     assert [row["pct_after"] for row in read_report(cleaned / "missing_before_after")] == ["0.0"] * 3
 
 
+def test_outlying_amounts_are_clipped_and_logged_and_all_others_stay(spark, sample, tmp_path):
+    before = duckdb_on(sample).sql(f"{cleaning_sql.WITH_CLEANING_STEPS} FROM {cleaning_sql.CLEANED[m.ITEM]}").df()
+    after = cleaning.cleaned_order_items(spark, sample, str(tmp_path)).toPandas()
+    log = spark.read.parquet(f"{tmp_path}/audit_log").filter("step = 'winsorize'").toPandas()
+    assert after.price.max() == pytest.approx(before.price.quantile(0.99)) != before.price.max()
+    for amount in m.AMOUNTS:
+        old, new = (log[log.column_name == amount][side].astype(float) for side in ("value_before", "value_after"))
+        assert sorted([*after[amount].dropna(), *old]) == sorted([*before[amount].dropna(), *new])
+        assert new.tolist() == pytest.approx(old.clip(*before[amount].quantile([0.01, 0.99])).tolist())
+
+
+def test_the_fused_cascade_logs_what_the_single_steps_log_one_after_the_other(spark, odd, cleaned):
+    blocked_cities, aliases = (m.read_input(spark, odd, name) for name in ("blocked_cities", "city_aliases"))
+    tables = m.read_audited(spark, odd)
+    for step in (
+        steps.correct_categories,
+        steps.promote_or_drop_categories,
+        steps.repair_seller_cities,
+        steps.delete_invalid_customers,
+        partial(steps.delete_blocked_sellers, blocked_cities=blocked_cities),
+        steps.normalize_order_dates,
+        lambda tables: {name: table.materialized() for name, table in tables.items()},
+        steps.delete_shipped_before_purchase,
+        steps.delete_canceled_orders,
+        steps.impute_order_times,
+        steps.delete_incomplete_orders,
+        steps.delete_uncategorized_products,
+        steps.standardize_cities,
+        partial(steps.canonicalize_cities, aliases=aliases),
+        steps.normalize_category_labels,
+        steps.winsorize_amounts,
+        steps.repair_chronology,
+        steps.dedupe_categories,
+    ):
+        tables = step(tables)
+    fused = spark.read.parquet(f"{cleaned}/audit_log")
+    assert_same_rows(fused.drop("run_time"), audit_log(tables.values()).drop("run_time"))
+
+
+def test_the_audit_summary_counts_the_log_and_the_job_frees_its_scratch_tables(spark, odd, tmp_path):
+    scratch = new_folder(spark, "any").rpartition("/")[0]
+    before = files.list_names(spark, scratch)
+    summary = cleaning.clean_audit_summary(spark, odd, str(tmp_path)).drop("columns_affected")
+    log = spark.read.parquet(f"{tmp_path}/audit_log")
+    assert_same_rows(summary, log.groupBy("step", "table_name", "action").count())
+    assert files.list_names(spark, scratch) == before
+
+
 def test_a_deletion_writes_survivors_in_which_a_second_pass_finds_nothing(spark, odd, tmp_path):
     deleted = deletions.delete_orphans(spark, odd, f"{tmp_path}/first").toPandas()
     untouched = {name: odd_marketplace.tables()[name] for name in ("raw_customers", "raw_sellers", "raw_categories")}

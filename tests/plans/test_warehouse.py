@@ -1,5 +1,7 @@
 """Building, growing and restarting the warehouse."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from starwright.operators.constraints import ConstraintError
 from starwright.plans import end_to_end, incremental, sales_star, warehouse, warehouse_sql
 from starwright.plans import marketplace as m
 from starwright.plans.sales_star import SALES
+from starwright.plans.tuning import Tuning
 from starwright.sources.batches import BatchedTables
 from tests import odd_marketplace
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report, rows_of, values_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report, rows_of, settings, values_of
 
 
 def stop(*arguments):
@@ -61,6 +64,40 @@ def test_a_stopped_or_repeated_load_changes_nothing(spark, odd, facts_and_catalo
     assert all(added.isEmpty() for added in incremental.load_facts(store, facts, catalog).values())
 
 
+def test_a_load_reads_only_the_stored_months_that_it_overlaps(spark, facts_and_catalog, tmp_path):
+    facts, catalog = facts_and_catalog
+    store = incremental.open_star(spark, str(tmp_path))
+    incremental.load_facts(store, facts, catalog)
+    *earlier, latest = sorted(tmp_path.glob(f"{SALES.fact_name}/batch=0/{incremental.PURCHASE_MONTH}=*"))
+    for path in (path for month in earlier for path in month.glob("*.parquet")):
+        path.write_text("deliberately corrupted, so that reading it fails")
+    overlapping = facts.filter(F.year(m.PURCHASE) * 100 + F.month(m.PURCHASE) == int(latest.name[-6:]))
+    assert earlier and not overlapping.isEmpty()
+    assert all(added.isEmpty() for added in incremental.load_facts(store, overlapping, catalog).values())
+
+
+def plan_without_broadcasts(spark, build):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        return build()._jdf.queryExecution().executedPlan()
+
+
+def shuffles_carrying(plan, column):
+    own = plan.nodeName() == "Exchange" and f"{column}#" in plan.output().toString()
+    return own + sum(shuffles_carrying(plan.children().apply(n), column) for n in range(plan.children().size()))
+
+
+def test_facts_are_shuffled_once_for_all_five_times(spark, odd, facts_and_catalog):
+    star, others = warehouse.build_star(spark, odd), len(SALES.dimensions) - len(sales_star.TIME_DIMENSIONS)
+    for build in (lambda: SALES.with_ids(facts_and_catalog[0], star), lambda: SALES.joined(star, *SALES.dimensions)):
+        assert shuffles_carrying(plan_without_broadcasts(spark, build), "price") == others + 1
+
+
+def test_the_wide_table_scans_each_input_once(spark, odd):
+    plan = plan_without_broadcasts(spark, lambda: warehouse.warehouse_base(spark, odd))
+    assert len(re.findall(r"FileScan parquet \[(?:order|product|seller|customer)_id", plan.toString())) == 5
+    assert shuffles_carrying(plan, "price") == 3
+
+
 def test_a_load_that_would_reuse_a_stored_id_is_refused(spark, frame, facts_and_catalog, tmp_path):
     store, sellers = incremental.open_star(spark, str(tmp_path)), sales_star.SELLER_LOCATIONS
     with_gap = {sellers.name: frame(sellers.schema.ddl, [(sellers.first_id + 1, "elsewhere", "ZZ")])}
@@ -84,7 +121,7 @@ def staged(spark, tmp_path, monkeypatch):
     """Runs the end-to-end job with stand-ins for its stages, and returns the stages that had to run."""
     source = odd_marketplace.write(tmp_path / "source", {"state_codes": ["AA"]})
 
-    def write_something(spark, source, output):
+    def write_something(spark, source, output, **options):
         with open(m.cleaned_path(output, m.ORDER), "a") as file:
             file.write("more")
 
@@ -105,6 +142,7 @@ def test_finished_stages_are_skipped_until_their_input_changes(staged, tmp_path)
     assert staged() == {"warehouse"}
     odd_marketplace.write(tmp_path / "source", {"state_codes": ["AA", "BB"]})
     assert staged() == set(end_to_end.STAGES)
+    assert staged(tuning=Tuning(last_year=2030)) == set(end_to_end.STAGES)
 
 
 def test_a_half_written_stage_is_never_taken_for_complete(staged, monkeypatch):

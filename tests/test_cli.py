@@ -29,6 +29,11 @@ def test_a_job_saves_and_prints_its_result(spark, odd, tmp_path, capsys, discard
     assert discarded == [spark]
 
 
+def test_thresholds_can_be_given_as_options(spark, odd, tmp_path, discarded):
+    cli.main(["run", "scorecard_orders", odd, str(tmp_path), "--first-year", "1", "--last-year", "9999"])
+    assert spark.read.parquet(f"{tmp_path}/result").filter("dimension = 'Timeliness'").first().issues == 0
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "nothing", "in", "out"])
