@@ -6,9 +6,9 @@ All rules of a table become boolean columns of one plan, and one aggregate turns
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +16,8 @@ from starwright.functions.logic import all_of, any_of, first_label, holds
 from starwright.functions.numbers import nan_as_null
 from starwright.operators.duplicates import repeated_keys
 from starwright.operators.joins import flag_members
+from starwright.session import map_together
+from starwright.sources.workspace import materialize
 
 COMPLETENESS = "Completeness"
 UNIQUENESS = "Uniqueness"
@@ -45,6 +47,15 @@ class OneOf:
 
     allowed: DataFrame
     normalize: Callable[[Column], Column] | None = None
+    is_distinct: bool = False
+
+    def values(self) -> DataFrame:
+        """Each allowed value once."""
+        return self.allowed if self.is_distinct else self.allowed.distinct()
+
+    def stored(self) -> OneOf:
+        """The same rule with its values computed once."""
+        return replace(self, allowed=materialize(self.values().toDF("value"), "allowed-values"), is_distinct=True)
 
 
 @dataclass(frozen=True)
@@ -84,6 +95,14 @@ class QualityRules:
     consistency: Mapping[str, Column | Unique] = field(default_factory=dict)
     timeliness: YearRange | None = None
 
+    def with_stored_values(self, spark: SparkSession) -> QualityRules:
+        """The same rules with the values of each :class:`OneOf` computed once, for checking many batches."""
+
+        def store(rules: Sequence[ValueRule]) -> list[ValueRule]:
+            return [rule.stored() if isinstance(rule, OneOf) else rule for rule in rules]
+
+        return replace(self, validity=dict(zip(self.validity, map_together(spark, store, self.validity.values()))))
+
 
 class Assessment:
     """A table checked against its rules, in all ``dimensions`` or only some. NaN counts as null.
@@ -191,7 +210,7 @@ class Assessment:
         flag, value = self._flag(VALIDITY, column), F.col(column)
         probed = self.flagged.withColumn("_probe", rule.normalize(value) if rule.normalize else value)
         self.flagged = (
-            flag_members(probed, rule.allowed.toDF("_probe").distinct(), "_allowed")
+            flag_members(probed, rule.values().toDF("_probe"), "_allowed")
             .withColumn(flag, F.col(flag) | (F.isnotnull("_probe") & ~F.col("_allowed")))
             .drop("_probe", "_allowed")
         )

@@ -3,25 +3,49 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import marketplace as m
 from starwright.sources import files
-from starwright.streaming.file_streams import REPLAY_BATCHES, Inbox
+from starwright.sources.workspace import scratch_scope
+from starwright.streaming.file_streams import MAX_FILES_PER_BATCH, REPLAY_BATCHES, Inbox, catch_up
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def inbox_of(spark: SparkSession, source: str, name: str, output: str) -> Inbox:
-    """An input table, whole and unchanged, as an inbox.
 
-    A folder of enough Parquet files is streamed where it lies. Any other table is cut into files under ``output``.
-    """
-    table, own_folder, copy = m.read_input(spark, source, name), f"{source}/{name}.parquet", f"{output}/inbox/{name}"
-    if files.exists(spark, own_folder) and len(table.inputFiles()) >= REPLAY_BATCHES and not files.exists(spark, copy):
-        return Inbox.in_batches(spark, own_folder)
+def cut_into_files(rows: DataFrame, folder: str) -> None:
+    """Write rows as enough Parquet files for several micro-batches."""
+    rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+    files.replacing_writer(rows, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
 
-    def cut_into_files(folder: str) -> None:
-        rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
-        files.replacing_writer(table, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+def inbox_of(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    output: str,
+    deliver: Callable[[DataFrame, str], None] = cut_into_files,
+) -> Inbox:
+    """An inbox under ``output`` that holds every row of an input table exactly once.
 
-    return Inbox.filled_once(spark, copy, cut_into_files)
+    Each call has ``deliver`` write the rows of all files of the table that no earlier call has taken in.
+    A stream over the file names remembers which those are, so a table grows by new files, not by changed ones.
+    """
+    table_path, folder = m.input_path(spark, source, name), f"{output}/inbox/{name}"
+
+    def take_in(listing: DataFrame, number: int) -> None:
+        receipt = f"{folder}/_delivered/{number}"
+        if not files.exists(spark, receipt):
+            with scratch_scope(spark):
+                paths = [files.literal_pattern(row.path) for row in listing.select("path").collect()]
+                deliver(m.read_input_files(spark, name, table_path, paths), f"{folder}/delivery-{number}")
+            files.write_text(spark, receipt, "")
+
+    # A file stream takes a folder or a pattern. As a pattern, the table may be a single file as well.
+    pattern = f"{table_path[:-1]}[{table_path[-1]}]"
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, recursiveFileLookup=True)
+    names = reader.load(pattern, "binaryFile", _FILE_LISTING)
+    catch_up(spark, names.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{folder}/_checkpoint"))
+    return Inbox.in_batches(spark, folder)

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starwright.functions.logic import any_of, holds
-from starwright.plans import marketplace as m
 from starwright.plans.ingestion import FEEDS
 from starwright.sources.batches import BatchedTables
 from starwright.sources.landing import Feed, data_lines, land_lines, scan_landing
 from starwright.sources.workspace import new_folder
+from starwright.streaming.backfill import inbox_of
 from starwright.streaming.file_streams import Inbox, catch_up
 from starwright.streaming.sinks import route_to
 
@@ -64,6 +63,5 @@ def file_tallies(spark: SparkSession, output: str) -> DataFrame:
 def stream_csv_landing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the files in ``csv_lines``, load them as a stream, and return the tally of each file."""
     output = output or new_folder(spark, "csv-landing")
-    inbox = Inbox.filled_once(spark, f"{output}/landing", partial(land_lines, m.read_input(spark, source, "csv_lines")))
-    catch_up(spark, load_landed_files(spark, inbox, output))
+    catch_up(spark, load_landed_files(spark, inbox_of(spark, source, "csv_lines", output, land_lines), output))
     return file_tallies(spark, output)

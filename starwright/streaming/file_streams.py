@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.functions.numbers import nan_as_null
-from starwright.session import local_defaults, temporary_defaults
-from starwright.sources import files
+from starwright.session import JOIN_SETTINGS, local_defaults, set_defaults, temporary_defaults
 
 # A stored table is replayed in about this many micro-batches, and in more if it has very many files.
 REPLAY_BATCHES = 3
@@ -25,7 +24,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -39,17 +37,8 @@ class Inbox:
     @classmethod
     def in_batches(cls, spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
         """An inbox whose present files make up about ``batches`` micro-batches."""
-        present = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-        return cls(folder, min(math.ceil(len(present) / batches) or 1, MAX_FILES_PER_BATCH))
-
-    @classmethod
-    def filled_once(cls, spark: SparkSession, folder: str, fill: Callable[[str], None]) -> Inbox:
-        """An inbox that ``fill`` writes unless it has before, so that a restarted stream gets no row twice."""
-        marker = f"{folder}/_FILLED"
-        if not files.exists(spark, marker):
-            fill(folder)
-            files.write_text(spark, marker, "")
-        return cls.in_batches(spark, folder)
+        present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
+        return cls(folder, min(math.ceil(present / batches) or 1, MAX_FILES_PER_BATCH))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving Parquet files as a stream; NaN is null."""
@@ -57,22 +46,21 @@ class Inbox:
         return nan_as_null(reader.parquet(self.folder, recursiveFileLookup=True))
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each key, by default of all columns, however late its repeats arrive.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, in the micro-batch in which it first arrives, however late its repeats come.
 
-    Streaming deduplication has no step before its shuffle, so one task would receive every copy of a row.
-    Identical rows are therefore thinned out first, within each Arrow batch.
+    Streaming deduplication has no step before its shuffle, so one task would receive every copy of a row. An
+    aggregate combines the copies first. The stream must be written in update mode.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys or stream.columns))
+    row = F.first(F.struct(*stream.columns)).alias("row")
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(row, is_new).filter("is_new").select("row.*")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with disk-backed state. The first start fixes the number of state partitions for good."""
+    set_defaults(spark, JOIN_SETTINGS)
     with temporary_defaults(spark, STATE_SETTINGS | local_defaults(spark)):
         return writer.start()
 

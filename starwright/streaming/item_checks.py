@@ -12,33 +12,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starwright.functions.logic import all_labels
 from starwright.functions.times import seconds_between
-from starwright.operators.joins import stack
+from starwright.operators.joins import lookup, stack
 from starwright.operators.outliers import Fences, flags_any
 from starwright.operators.profiling import Distributions
 from starwright.operators.quality import VALIDITY, Assessment, QualityRules
 from starwright.plans import marketplace as m
 from starwright.plans.amount_outliers import fit_amount_fences, is_history
 from starwright.plans.quality_rules import Rulebook
+from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together
 from starwright.sources import files
 from starwright.sources.batches import BatchedTables
-from starwright.sources.workspace import new_folder
+from starwright.sources.workspace import materialize, new_folder, scratch_scope
 from starwright.streaming.backfill import inbox_of
-from starwright.streaming.file_streams import Inbox, catch_up, drop_repeats
-from starwright.streaming.sinks import CurrentTable, append_to, route_to
-
-# Over how many state keys one order can be spread, and how many of its items with one deadline stay together.
-ORDER_SALTS = 4096
-ITEMS_PER_SALT = 64
+from starwright.streaming.file_streams import Inbox, catch_up, first_arrivals
+from starwright.streaming.sinks import CurrentTable, append_to, drain, route_to
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
+DEADLINES, HANDOVERS, ALERTS = "deadlines", "handovers", "alerts"
 
 _ITEMS, _ORDERS = "raw_order_items", "raw_orders"
 _ITEM_SCHEMA = m.INPUT_SCHEMAS[_ITEMS]
-_ALERT_SCHEMA = (
-    f"order_id string, order_item_id bigint, {m.SHIPPING_LIMIT} timestamp_ntz, {m.CARRIER} timestamp_ntz,"
-    " seconds_late bigint"
-)
 
 
 def routed_items(spark: SparkSession, output: str) -> BatchedTables:
@@ -48,7 +42,11 @@ def routed_items(spark: SparkSession, output: str) -> BatchedTables:
 
 
 def route_items(spark: SparkSession, inbox: Inbox, rules: QualityRules, output: str) -> DataStreamWriter:
-    """The stream that feeds :func:`routed_items`. A column fails if it is invalid, or required and null."""
+    """The stream that feeds :func:`routed_items`. A column fails if it is invalid, or required and null.
+
+    The keys of the parent tables are read and stored once, as they are when this is called.
+    """
+    rules = rules.with_stored_values(spark)
 
     def check(items: DataFrame) -> DataFrame:
         checked, required = Assessment(items, m.ITEM, rules, [VALIDITY]), rules.required or items.columns
@@ -75,30 +73,52 @@ def stream_item_quarantine(spark: SparkSession, source: str, output: str | None
     )
 
 
-def deadline_alerts(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One alert per distinct item deadline and later hand-over of its order, whichever of them arrives first.
+def deadline_tables(spark: SparkSession, output: str) -> BatchedTables:
+    """The distinct deadlines and hand-overs that have arrived so far, and the alerts that they have raised."""
+    deadline = f"order_id string, order_item_id bigint, {m.SHIPPING_LIMIT} timestamp_ntz"
+    schemas = {
+        DEADLINES: deadline,
+        HANDOVERS: f"order_id string, {m.CARRIER} timestamp_ntz",
+        ALERTS: f"{deadline}, {m.CARRIER} timestamp_ntz, seconds_late bigint",
+    }
+    return BatchedTables(spark, output, schemas)
 
-    Adaptive execution cannot split a hot key of a stateful join, so deadlines are salted. A hand-over is copied
-    only to the salts that its order's items really use: to all of them for a huge order, to one for a usual order.
-    """
+
+def deadline_alerts(deadlines: DataFrame, handovers: DataFrame) -> DataFrame:
+    """One alert per deadline and later hand-over of its order. An order that is hot on either side is split."""
     limit, carrier = F.col(m.SHIPPING_LIMIT), F.col(m.CARRIER)
-    deadlines = m.with_parsed_times(items.select(*m.ITEM_KEY, m.SHIPPING_LIMIT)).dropna(subset=m.SHIPPING_LIMIT)
-    block = F.floor(F.col("order_item_id") / ITEMS_PER_SALT)
-    deadlines = deadlines.withColumn("salt", F.pmod(F.xxhash64(block, limit), F.lit(ORDER_SALTS)))
-    handovers = drop_repeats(m.with_parsed_times(orders.select("order_id", m.CARRIER)).dropna())
-    salted_handovers = handovers.join(drop_repeats(deadlines.select("order_id", "salt")), "order_id")
-    return (
-        drop_repeats(deadlines)
-        .join(salted_handovers, ["order_id", "salt"])
-        .filter(limit < carrier)
-        .select(*m.ITEM_KEY, limit, carrier, seconds_between(limit, carrier).alias("seconds_late"))
-    )
+    breaches = lookup(deadlines, handovers, ["order_id"], "inner").filter(limit < carrier)
+    return breaches.withColumn("seconds_late", seconds_between(limit, carrier))
 
 
 def raise_deadline_alerts(spark: SparkSession, items: Inbox, orders: Inbox, output: str) -> DataStreamWriter:
-    """The stream that appends :func:`deadline_alerts` to ``alerts`` under ``output``."""
-    alerts = deadline_alerts(items.read(spark, _ITEM_SCHEMA), orders.read(spark, m.INPUT_SCHEMAS[_ORDERS]))
-    return append_to(alerts, f"{output}/alerts")
+    """The stream that feeds :func:`deadline_tables`, whichever side of a breach arrives first.
+
+    A stateful join could not split a hot order, so each micro-batch is joined to the stored tables instead. It is
+    stored first: knowing its size, Spark shuffles the history only for a batch that is too large to broadcast.
+    """
+    store = deadline_tables(spark, output)
+
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        if store.is_committed(batch):
+            drain(arrived)
+            return
+        with scratch_scope(spark):
+            events = materialize(arrived, "arrivals")
+            deadlines = store.stage(DEADLINES, batch, events.filter(F.isnull(m.CARRIER)).drop(m.CARRIER))
+            handovers = store.stage(HANDOVERS, batch, events.select("order_id", m.CARRIER).dropna())
+        for_new_deadlines = deadline_alerts(deadlines, handovers.union(store.read(HANDOVERS)))
+        store.stage(ALERTS, batch, deadline_alerts(store.read(DEADLINES), handovers).union(for_new_deadlines))
+        store.commit(batch)
+
+    sides = (
+        items.read(spark, _ITEM_SCHEMA).select(*m.ITEM_KEY, m.SHIPPING_LIMIT),
+        orders.read(spark, m.INPUT_SCHEMAS[_ORDERS]).select("order_id", m.CARRIER),
+    )
+    events = m.with_parsed_times(sides[0].unionByName(sides[1], allowMissingColumns=True))
+    timed = events.dropna(subset="order_id").dropna(how="all", subset=[m.SHIPPING_LIMIT, m.CARRIER])
+    writer = first_arrivals(timed, timed.columns).writeStream.outputMode("update").foreachBatch(store_batch)
+    return writer.option("checkpointLocation", f"{output}/_checkpoint")
 
 
 def stream_deadline_breaches(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -106,14 +126,14 @@ def stream_deadline_breaches(spark: SparkSession, source: str, output: str | Non
     output = output or new_folder(spark, "deadline-alerts")
     items, orders = map_together(spark, lambda name: inbox_of(spark, source, name, output), [_ITEMS, _ORDERS])
     catch_up(spark, raise_deadline_alerts(spark, items, orders, output))
-    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{output}/alerts")
+    return deadline_tables(spark, output).read(ALERTS)
 
 
-def saved_fences(history: DataFrame, path: str) -> list[Fences]:
+def saved_fences(history: DataFrame, path: str, tuning: Tuning = DEFAULTS) -> list[Fences]:
     """The amount fences saved at ``path``. They are fitted on ``history`` once, and a restart keeps them."""
     spark = history.sparkSession
     if not files.read_text(spark, path):
-        fitted = fit_amount_fences(Distributions(history, m.AMOUNTS))
+        fitted = fit_amount_fences(Distributions(history, m.AMOUNTS), tuning)
         files.write_text(spark, path, json.dumps([asdict(fences) for fences in fitted]))
     return [Fences(**fences) for fences in json.loads(files.read_text(spark, path))]
 
@@ -121,22 +141,26 @@ def saved_fences(history: DataFrame, path: str) -> list[Fences]:
 def seller_counts_table(spark: SparkSession, output: str) -> CurrentTable:
     """The stored running counts of screened and outlying items per seller."""
     schema = "seller_id string, screened_rows bigint, outlier_rows bigint"
-    return CurrentTable(spark, f"{output}/seller_counts", schema, ["seller_id"])
+    totals = ("screened_rows", "outlier_rows")
+    return CurrentTable(spark, f"{output}/seller_counts", schema, ["seller_id"], totals=totals)
 
 
-def screen_items(spark: SparkSession, inbox: Inbox, fences: Sequence[Fences], output: str) -> list[DataStreamWriter]:
+def screen_items(
+    spark: SparkSession, inbox: Inbox, fences: Sequence[Fences], output: str, tuning: Tuning = DEFAULTS
+) -> list[DataStreamWriter]:
     """The streams that append outlying items to ``outliers`` and feed :func:`seller_counts_table`."""
-    items, is_outlier = inbox.read(spark, _ITEM_SCHEMA).filter(~is_history()), flags_any(fences)
-    counts = items.groupBy("seller_id").agg(
-        F.count("*").alias("screened_rows"), F.count_if(is_outlier).alias("outlier_rows")
-    )
+    items, is_outlier = inbox.read(spark, _ITEM_SCHEMA).filter(~is_history(tuning)), flags_any(fences)
+    counts = items.select("seller_id", F.lit(1).alias("screened_rows"), is_outlier.cast("int").alias("outlier_rows"))
     outliers = items.filter(is_outlier)
     return [append_to(outliers, f"{output}/outliers"), seller_counts_table(spark, output).fed_by(counts)]
 
 
-def stream_outlier_screen(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_outlier_screen(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
     """Screen the streamed items against fences from past ones, and return the counts per seller."""
     output = output or new_folder(spark, "outlier-screen")
-    fences = saved_fences(m.read_table(spark, source, m.ITEM).filter(is_history()), f"{output}/fences.json")
-    catch_up(spark, *screen_items(spark, inbox_of(spark, source, _ITEMS, output), fences, output))
+    history = m.read_table(spark, source, m.ITEM).filter(is_history(tuning))
+    fences = saved_fences(history, f"{output}/fences.json", tuning)
+    catch_up(spark, *screen_items(spark, inbox_of(spark, source, _ITEMS, output), fences, output, tuning))
     return seller_counts_table(spark, output).read()

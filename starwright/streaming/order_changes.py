@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starwright.functions.logic import all_of, any_of, count_true
 from starwright.functions.times import is_time
-from starwright.operators.changes import latest_per_key
 from starwright.plans import marketplace as m
 from starwright.plans.incremental import CHANGE_ORDER
 from starwright.plans.quality_rules import chronology_rules
 from starwright.sources.workspace import new_folder
 from starwright.streaming.backfill import inbox_of
-from starwright.streaming.file_streams import Inbox, catch_up, drop_repeats
+from starwright.streaming.file_streams import Inbox, catch_up, first_arrivals
 from starwright.streaming.sinks import CurrentTable
 
 # A change that is sent later than this after it happened counts as late.
@@ -26,28 +25,26 @@ _UPDATES = "order_updates"
 def order_state_table(spark: SparkSession, output: str) -> CurrentTable:
     """The stored current state of every order."""
     schema = f"{m.INPUT_SCHEMAS['raw_orders']}, update_id bigint, changed_at timestamp_ntz, update_count bigint"
-    return CurrentTable(spark, f"{output}/order_state", schema, ["order_id"])
+    return CurrentTable(spark, f"{output}/order_state", schema, ["order_id"], CHANGE_ORDER, ["update_count"])
 
 
 def track_order_state(spark: SparkSession, inbox: Inbox, output: str) -> DataStreamWriter:
     """The stream that feeds :func:`order_state_table`. An older change never overwrites a newer one."""
-    updates = drop_repeats(inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES]).drop("sent_at"), ["update_id"])
-    states = latest_per_key(updates, ["order_id"], CHANGE_ORDER, F.count("*").alias("update_count"))
-    return order_state_table(spark, output).fed_by(states)
+    updates = first_arrivals(inbox.read(spark, m.INPUT_SCHEMAS[_UPDATES]).drop("sent_at"), ["update_id"])
+    return order_state_table(spark, output).fed_by(updates.withColumn("update_count", F.lit(1)))
 
 
 def daily_quality_table(spark: SparkSession, output: str) -> CurrentTable:
     """The stored quality figures of each day on which orders changed."""
-    schema = (
-        "change_day date, update_count bigint, null_cells bigint, invalid_rows bigint, inconsistent_rows bigint,"
-        " late_rows bigint"
-    )
-    return CurrentTable(spark, f"{output}/daily_quality", schema, ["change_day"])
+    totals = ("update_count", "null_cells", "invalid_rows", "inconsistent_rows", "late_rows")
+    schema = ", ".join(["change_day date", *(f"{total} bigint" for total in totals)])
+    return CurrentTable(spark, f"{output}/daily_quality", schema, ["change_day"], totals=totals)
 
 
 def track_daily_quality(spark: SparkSession, inbox: Inbox, output: str) -> DataStreamWriter:
     """The stream that feeds :func:`daily_quality_table`, counting each change once."""
     figures = {
+        "update_count": F.lit(1),
         "null_cells": count_true(F.isnull(column) for column in m.ORDER_COLUMNS),
         "invalid_rows": any_of(F.isnotnull(time) & ~is_time(F.col(time)) for time in m.ORDER_TIMES),
         "inconsistent_rows": ~all_of(chronology_rules().values()),
@@ -58,9 +55,7 @@ def track_daily_quality(spark: SparkSession, inbox: Inbox, output: str) -> DataS
         F.col("changed_at").cast("date").alias("change_day"),
         *(figure.cast("int").alias(name) for name, figure in figures.items()),
     )
-    totals = [F.count("*").alias("update_count"), *(F.sum(name).alias(name) for name in figures)]
-    days = drop_repeats(updates, ["update_id"]).groupBy("change_day").agg(*totals)
-    return daily_quality_table(spark, output).fed_by(days)
+    return daily_quality_table(spark, output).fed_by(first_arrivals(updates, ["update_id"]).drop("update_id"))
 
 
 def stream_order_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -20,6 +20,11 @@ _ROWS = "rows"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def drain(arrived: DataFrame) -> None:
+    """Read a micro-batch that is stored already. Spark saves its state only while its rows are being read."""
+    arrived.write.format("noop").mode("append").save()
+
+
 def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     """The writer that appends a stream to the Parquet table in ``folder``."""
     return rows.writeStream.format("parquet").options(path=folder, checkpointLocation=f"{folder}/_checkpoint")
@@ -40,41 +45,46 @@ def route_to(store: BatchedTables, rows: DataFrame, prepare: Step, routes: Mappi
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """The latest row per key of a stream in update mode.
+    """One row per key of a stream: the greatest by ``order``, with the sums of the ``totals`` over all its rows.
 
-    A micro-batch stores only the keys that it changed, so its cost does not grow with the table. Regular
-    snapshots limit how many batches a reader has to combine.
+    A micro-batch stores only what it adds to the keys that it touches, so its cost does not grow with the table.
+    Regular snapshots limit how many batches a reader has to combine. By default, the latest batch is the greatest.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    order: Sequence[str] = ("_batch",)
+    totals: Sequence[str] = ()
 
     @property
     def _store(self) -> BatchedTables:
         return BatchedTables(self.spark, self.folder, {_ROWS: f"{self.schema}, _batch bigint"})
 
     def fed_by(self, changes: DataFrame) -> DataStreamWriter:
-        """The writer that keeps this table up to date from a streaming aggregate."""
+        """The writer that keeps this table up to date."""
         writer = changes.writeStream.outputMode("update").foreachBatch(self.apply)
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Store one micro-batch, unless it is stored already."""
         if self._store.is_committed(batch):
-            # Spark saves a micro-batch's state only while its rows are being read.
-            changes.write.format("noop").mode("append").save()
+            drain(changes)
             return
         rows = changes.withColumn("_batch", F.lit(batch).cast("long"))
         if batch and batch % SNAPSHOT_INTERVAL == 0:
-            rows = latest_per_key(rows.unionByName(self._since_snapshot()), self.keys, ["_batch"])
-        self._store.append(batch, {_ROWS: rows})
+            rows = rows.unionByName(self._since_snapshot())
+        self._store.append(batch, {_ROWS: self._combine(rows)})
 
     def read(self) -> DataFrame:
         """The table as of the last complete micro-batch."""
-        rows = self._since_snapshot()
-        return latest_per_key(rows, self.keys, ["_batch"]).select(*rows.columns).drop("_batch")
+        return self._combine(self._since_snapshot()).drop("_batch")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        sums = {name: f"_sum_{name}" for name in self.totals}
+        combined = latest_per_key(rows, self.keys, self.order, *(F.sum(name).alias(sums[name]) for name in sums))
+        return combined.select(*(F.col(sums.get(name, name)).alias(name) for name in rows.columns))
 
     def _since_snapshot(self) -> DataFrame:
         committed = self._store.committed()

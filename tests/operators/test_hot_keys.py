@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.functions.times import from_epoch_seconds
 from starwright.operators.audit import AuditedTable
 from starwright.operators.duplicates import duplicate_rows, keep_first
 from starwright.operators.imputation import Fill, impute
 from starwright.operators.joins import fan_out, lookup, padded_for
 from starwright.operators.quality import Assessment, OneOf, QualityRules
+from starwright.plans import marketplace as m
+from starwright.streaming.item_checks import deadline_alerts
 from tests.support import executed_plan, settings
 
 # Makes a few megabytes behave like a large table: nothing is broadcast, and small partitions count as skewed.
@@ -29,7 +32,17 @@ def remove_odd_keys(rows):
     return AuditedTable.of(rows, "T", ["key"]).remove_keys("delete", odd_keys, "odd").rows
 
 
+def alert_on_hot_order(rows, hot_side):
+    def times(keys, name):
+        return keys.select(F.col("key").alias("order_id"), from_epoch_seconds(F.hash(*keys.columns)).alias(name))
+
+    few = rows.sparkSession.range(2000).toDF("key")
+    return deadline_alerts(*(times(rows if side == hot_side else few, side) for side in (m.SHIPPING_LIMIT, m.CARRIER)))
+
+
 OPERATIONS = {
+    "hot_deadlines": lambda rows: alert_on_hot_order(rows, m.SHIPPING_LIMIT),
+    "hot_handovers": lambda rows: alert_on_hot_order(rows, m.CARRIER),
     "fan_out": join_to_hot_parents,
     "lookup": lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"]),
     "duplicate_rows": lambda rows: duplicate_rows(rows, ["key"]),

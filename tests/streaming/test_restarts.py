@@ -1,11 +1,16 @@
 """Streams give the same result however their input is batched and wherever they are stopped."""
 
 from datetime import datetime
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starwright.plans import marketplace as m
+from starwright.plans.amount_outliers import is_history
+from starwright.plans.quality_rules import Rulebook
+from starwright.session import map_together
 from starwright.sources.batches import BatchedTables
 from starwright.streaming import (
     csv_landing,
@@ -16,17 +21,27 @@ from starwright.streaming import (
     order_changes_sql,
     sinks,
 )
+from starwright.streaming.backfill import inbox_of
 from starwright.streaming.file_streams import Inbox, catch_up
 from tests import odd_marketplace
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows
 
 STREAMS = {
     csv_landing.stream_csv_landing: csv_landing_sql.LINES_PER_FILE,
     order_changes.stream_order_state: order_changes_sql.ORDER_STATES,
     order_changes.stream_quality_by_day: order_changes_sql.QUALITY_PER_DAY,
     item_checks.stream_item_quarantine: item_checks_sql.ROUTED_ITEMS,
+    item_checks.stream_deadline_breaches: item_checks_sql.DEADLINE_ALERTS,
     item_checks.stream_outlier_screen: item_checks_sql.OUTLIERS_PER_SELLER,
 }
+STREAMED_TABLES = {
+    csv_landing.stream_csv_landing: ["csv_lines"],
+    order_changes.stream_order_state: ["order_updates"],
+    order_changes.stream_quality_by_day: ["order_updates"],
+    item_checks.stream_item_quarantine: ["raw_order_items"],
+    item_checks.stream_deadline_breaches: ["raw_order_items", "raw_orders"],
+    item_checks.stream_outlier_screen: ["raw_order_items"],
+}
 
 
 @pytest.mark.parametrize("stream", STREAMS)
@@ -47,12 +62,33 @@ def test_stopping_just_before_or_after_a_commit_loses_and_repeats_nothing(spark,
     assert_matches_sql(stream(spark, odd, str(tmp_path)), odd, STREAMS[stream])
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd, tmp_path):
-    source, output = tmp_path / "source", tmp_path / "output"
-    m.read_input(spark, odd, "order_updates").repartition(4).write.parquet(f"{source}/order_updates.parquet")
-    states = order_changes.stream_order_state(spark, str(source), str(output))
-    assert_matches_sql(states, odd, order_changes_sql.ORDER_STATES)
-    assert not (output / "inbox").exists()
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_file_added_after_a_run_is_taken_in_however_many_came_before(spark, odd, tmp_path, stream):
+    def grow_and_resume(first_files):
+        folder, tables = tmp_path / str(first_files), odd_marketplace.tables()
+        streamed = {name: tables.pop(name) for name in STREAMED_TABLES[stream]}
+        source = odd_marketplace.write(folder / "source", tables)
+        # Fences are fitted once and for all, so they are given the whole history from the start.
+        item_checks.saved_fences(m.read_table(spark, odd, m.ITEM).filter(is_history()), f"{folder}/output/fences.json")
+        for numbers in (range(first_files), [first_files]):
+            for (name, rows), number in product(streamed.items(), numbers):
+                (folder / "source" / f"{name}.parquet").mkdir(exist_ok=True)
+                part = arrow_table(m.INPUT_SCHEMAS[name], rows[number :: first_files + 1])
+                pq.write_table(part, f"{source}/{name}.parquet/part [{number}].parquet")
+            result = stream(spark, source, f"{folder}/output")
+        assert_matches_sql(result, odd, STREAMS[stream])
+
+    map_together(spark, grow_and_resume, [1, 2, 4])
+
+
+def test_parent_keys_are_read_once_per_start(spark, odd, tmp_path):
+    source = odd_marketplace.write(tmp_path / "source", odd_marketplace.tables())
+    inbox, output = inbox_of(spark, source, "raw_order_items", f"{tmp_path}/output"), f"{tmp_path}/output"
+    writer = item_checks.route_items(spark, inbox, Rulebook.of(spark, source).rules(m.ITEM), output)
+    odd_marketplace.write(tmp_path / "source", dict.fromkeys(["raw_orders", "raw_products", "raw_sellers"], []))
+    catch_up(spark, writer)
+    assert len(item_checks.routed_items(spark, output).committed()) > 1
+    assert_matches_sql(item_checks.stream_item_quarantine(spark, source, output), odd, item_checks_sql.ROUTED_ITEMS)
 
 
 def test_either_side_of_a_breach_may_arrive_first_and_repeats_alert_once(spark, tmp_path):
@@ -69,7 +105,7 @@ def test_either_side_of_a_breach_may_arrive_first_and_repeats_alert_once(spark,
     deliver("first", ["item first", "both"], ["order first", "both"])
     deliver("second", ["order first", "both"], ["item first", "both"])
     alerts = [(order, 1, limit, carrier, 3 * 3600) for order in ("item first", "order first", "both")]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/alerts"), alerts)
+    assert_same_rows(item_checks.deadline_tables(spark, str(tmp_path)).read(item_checks.ALERTS), alerts)
 
 
 def test_screening_stores_the_outliers_whole_and_keeps_its_fences(spark, odd, tmp_path):
