@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to a new folder in ``output`` and read from there."""
+    """Apply the stages to ``documents``. Each is written as Parquet to a new folder in ``output`` and read back."""
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -44,7 +44,9 @@ class LeakCriteria:
     max_drift: int = 3
 
 
-def _windows_at(batch: pa.RecordBatch, reading: Reading, terms: Terms, firsts: np.ndarray, width: int) -> pa.RecordBatch:
+def _windows_at(
+    batch: pa.RecordBatch, reading: Reading, terms: Terms, firsts: np.ndarray, width: int
+) -> pa.RecordBatch:
     """The windows that start at ``firsts``, lie within one text, and have no more slots than fixed words."""
     texts = np.searchsorted(reading.text_bounds, terms.starts[firsts], "right") - 1
     members = firsts[:, None] + np.arange(width)
@@ -175,7 +177,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
         is_long = (F.col("coverage") >= criteria.min_coverage) | (F.col("matched_words") >= criteria.enough_words)
         details = ("start", "end", "matched_words", "coverage", "substitutions")
         best = F.min(F.struct(F.negate("matched_words"), F.struct(*details).alias("passage")))["passage"]
-        leaks = passages.filter(is_long & F.col("is_consistent")).groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best"))
+        leaking = passages.filter(is_long & F.col("is_consistent"))
+        leaks = leaking.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best"))
         return keep(leaks.select(*DOCUMENT_KEY, "item_id", "best.*"), "leaks")
 
 

@@ -32,7 +32,8 @@ TEXT_STATISTICS = f"""
         FROM ({_TEXTS})
     ),
     windows AS (
-        SELECT row_id, unnest(range(len(words) - 2)) AS place, unnest(list_zip(words, words[2:], words[3:], true)) AS three
+        SELECT row_id, unnest(range(len(words) - 2)) AS place,
+            unnest(list_zip(words, words[2:], words[3:], true)) AS three
         FROM split
     ),
     repeats AS (
@@ -82,7 +83,8 @@ SHINGLE_COMPONENTS = f"""
     reach(doc_id, other) AS (
         SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, target FROM reach JOIN links ON other = source
     )
-    SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id
+    SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id,
+        count(*) OVER (PARTITION BY component_id) AS component_size
     FROM documents LEFT JOIN sizes USING (doc_id)
     JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)"""
 
@@ -92,12 +94,25 @@ RESPONSES_AND_REVISITS = """
         if(row_number() OVER copies = 1, NULL, first_value(page_id) OVER copies) AS refers_to
     FROM pages WINDOW copies AS (PARTITION BY coalesce(html, '') ORDER BY page_id)"""
 
-CONVERSATION_DIGESTS = """
-    SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+
+def _escaped_length(text: str) -> str:
+    return rf"length({text}) + len(regexp_extract_all({text}, '<\\*(/?turn|say)>'))"
+
+
+CONVERSATION_DIGESTS = f"""
+    SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+        formatted_chars
     FROM (
         SELECT conv_id, count(*) AS n_turns,
+            sum(
+                length('<say>') + {_escaped_length("text")}
+                + if(continues, 0, length('<turn></turn>' || chr(10)) + {_escaped_length("role")})
+            )::BIGINT AS formatted_chars,
             string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS turns,
             coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '') AS loss
-        FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+        FROM (
+            SELECT *, role = lag(role) OVER (PARTITION BY conv_id ORDER BY turn, role, text) AS continues
+            FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+        )
         GROUP BY conv_id
     )"""

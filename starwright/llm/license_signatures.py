@@ -132,7 +132,7 @@ _NOTICES = (
     ("us-government-work", "government", "is a work of the (?:united states|u s|us) government"),
     ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}is (?:strictly )?prohibited"),
+    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){1,10}prohibited"),
     ("proprietary", "reproduced", "no part of this (?:book|publication|work|document) may be reproduced"),
     ("non-commercial", "commercial noncommercial", "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,17 +55,13 @@ class RandomnessModel:
         steps = samples.select("is_random", F.explode(_transitions(F.col("text"))).alias("transition"))
         counts = {(label, step): count for label, step, count in steps.groupBy(*steps.columns).count().collect()}
 
-        def log_probabilities(is_random: bool, state: int) -> list[float]:
-            row = [counts.get((is_random, state * _STATES + target), 0) + smoothing for target in range(_STATES)]
-            return [math.log(count / sum(row)) for count in row]
+        def log_probabilities(is_random: bool) -> Iterator[float]:
+            for state in range(_STATES):
+                row = [counts.get((is_random, state * _STATES + target), 0) + smoothing for target in range(_STATES)]
+                yield from (math.log(count / sum(row)) for count in row)
 
-        return cls(
-            tuple(
-                round(random - ordinary, 3)
-                for state in range(_STATES)
-                for random, ordinary in zip(log_probabilities(True, state), log_probabilities(False, state), strict=True)
-            )
-        )
+        chains = zip(log_probabilities(True), log_probabilities(False), strict=True)
+        return cls(tuple(round(random - ordinary, 3) for random, ordinary in chains))
 
     def score(self, text: Column) -> Column:
         """The log-likelihood ratio per transition, in nats. It is positive for random strings, and 0 without any."""
@@ -120,4 +117,5 @@ def labelled_samples(docs: DataFrame, per_class: int = 20_000, max_documents: in
     picks = (code_words[F.pmod(F.hash("id", F.lit(place)), F.size(code_words))] for place in range(3))
     code_phrases = spark.range(per_class // 2).select(F.concat_ws(" ", *picks))
     ordinary = phrases.union(code_phrases).select(_identifier(F.col("text")), F.lit(False))
-    return ordinary.union(spark.range(per_class).select(_random_key(F.col("id")), F.lit(True))).toDF("text", "is_random")
+    random = spark.range(per_class).select(_random_key(F.col("id")), F.lit(True))
+    return ordinary.union(random).toDF("text", "is_random")

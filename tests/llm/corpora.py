@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 from tests.support import arrow_table
 
@@ -27,11 +28,11 @@ AWKWARD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's 3.5 O'Clock!!! We'LL see... x'sy 's (a)b",
-    "a  b \n\n c  d  e  f 　\x85g\x1c h \x1f i  ",
-    "ΟΔΟΣ Σ İstanbul ǅ ß ẞ ﬁ é ́x Å ½ ² ª µ ­",
-    "漢字とかな 한글 한 😀👍🏽 ٣٤ \U0001e900 Ɤ \U00031350",
+    "a  b \n\n c\u00a0 d \u00a0e\u2028 f \u3000\x85g\x1c h \x1f i  ",
+    "ΟΔΟΣ Σ İstanbul ǅ ß ẞ ﬁ e\u0301 \u0301x Å ½ ² ª µ \u00ad",
+    "漢字とかな 한글 \u1112\u1161\u11ab 😀👍🏽 ٣٤ \U0001e900 \ua7cb \U00031350",
     "a<|endoftext|>b  <|endoftext|> <|startoftext|><|ENDOFTEXT|> <|endoftext",
-    "nul\x00byte \x7f ﻿ �",
+    "nul\x00byte \x7f \ufeff �",
     "ab" * 3000 + " " + "=" * 2000 + " " * 500 + "9" * 300,
 ]
 
@@ -61,6 +62,11 @@ def odd_documents() -> list[tuple]:
     return [*enumerate(texts), (4, texts[4]), (3, prose(20, 70)), (None, prose(21, 70)), (-5, texts[-1])]
 
 
+def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
+    """The ids that the tokenizers library gives a whole text."""
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write padded rows as the tables of a corpus folder."""
     for name, rows in tables.items():

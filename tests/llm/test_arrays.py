@@ -14,7 +14,7 @@ from starwright.llm.expressions import ascii_lower, running_sums
 from tests.support import values_of
 
 
-@given(st.lists(st.text("aZé \n ")), st.integers(0, 2))
+@given(st.lists(st.text("aZé \n\u00a0")), st.integers(0, 2))
 def test_words_never_cross_texts_even_in_a_sliced_array(texts, skipped):
     words = split_words(pa.array(texts, pa.string())[skipped:], lower=True)
     found = [words.values[start:stop].to_pylist() for start, stop in pairwise(words.bounds)]

@@ -14,7 +14,7 @@ from starwright.llm.arrays import TOKEN_ID
 from starwright.llm.corpus import read_table, tokenizer_path
 from starwright.llm.transducer import Lexicon, compile_lexicon
 from starwright.llm.word_bpe import WordBpe
-from tests.llm.corpora import odd_documents
+from tests.llm.corpora import library_ids, odd_documents
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -61,24 +61,24 @@ def test_words_share_their_endings(tmp_path):
     assert len(lexicon_of(entries, tmp_path).keys) - 1 == len(one_arc_each)
 
 
-@given(st.text() | st.text("aab'st.İΣ1 ́"))
+@given(st.text() | st.text("aab'st.İΣ1 \u0301"))
 @settings(deadline=None, max_examples=500)
 def test_splitting_and_merging_agree_with_the_library(tokenizer, rules, text):
     ids = [key for word in rules.split(text) for key in rules.merge(word.encode())]
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids == library_ids(tokenizer, text)
 
 
 def test_every_latin_character_is_treated_as_by_the_library(tokenizer, rules):
     for text in (f"a{chr(point)}b.{chr(point)}1" for point in range(0x300)):
         ids = [key for word in rules.split(text) for key in rules.merge(word.encode())]
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+        assert ids == library_ids(tokenizer, text), ascii(text)
 
 
 @pytest.mark.parametrize("corpus", ["sample", "odd_corpus"])
 def test_the_round_trip_agrees_with_the_library(spark, tokenizer, request, corpus):
     folder, expected = request.getfixturevalue(corpus), []
     for doc_id, text in rows_of(read_table(spark, folder, "documents").select("doc_id", "text")):
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        ids = library_ids(tokenizer, text)
         contents = packed(ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert_same_rows(jobs.bpe_round_trip(spark, folder), expected)
@@ -89,7 +89,7 @@ def test_a_lexicon_holds_the_most_frequent_words_and_serves_any_corpus(documents
     path = bpe.build_lexicon(counted, tokenizer_file, f"{tmp_path}/two-words.fst", max_chunks=2)
     known, _ = Lexicon.open(path).look_up(pa.array([b"often", b"sometimes", b"twice", b"once"]))
     assert known.tolist() == [True, True, False, False]
-    expected = [(key, packed(tokenizer.encode(text or "", add_special_tokens=False).ids)) for key, text in odd_documents()]
+    expected = [(key, packed(library_ids(tokenizer, text))) for key, text in odd_documents()]
     assert_same_rows(bpe.encode_documents(documents(odd_documents()), tokenizer_file, path).drop("n_tokens"), expected)
 
 

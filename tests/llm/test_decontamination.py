@@ -31,7 +31,7 @@ CASES = {
     "one number made two": (QUESTION.format("Bo", "Li", "2 km", "7").replace("eats 7", "eats 8"), None),
     "long excerpt": (" ".join(ITEMS[2].split()[20:33]), 2),
     "short excerpt": (" ".join(ITEMS[2].split()[20:28]), None),
-    "scattered excerpts": (f" {prose(5, 30)} ".join(" ".join(ITEMS[2].split()[at : at + 7]) for at in (0, 9, 20)), None),
+    "scattered": (f" {prose(5, 30)} ".join(" ".join(ITEMS[2].split()[at : at + 7]) for at in (0, 9, 20)), None),
     "with insertions": (re.sub(r"((?:\S+\s){8})", r"\1well ", ITEMS[2]), 2),
     "short item": (ITEMS[3], 3),
     "unspecific items": (f"{ITEMS[4]} 9 m 8 m 7 m 6 m 5 m 4 m 3 m", None),
@@ -62,7 +62,8 @@ def test_templates_have_typed_slots():
 
 
 def test_leaks_are_found_and_lookalikes_left_alone(leaks):
-    assert {name: leak.item_id for name, leak in leaks.items()} == {name: item for name, (_, item) in CASES.items() if item}
+    expected = {name: item for name, (_, item) in CASES.items() if item}
+    assert {name: leak.item_id for name, leak in leaks.items()} == expected
 
 
 def test_a_leak_names_its_place_and_its_substitutions(leaks, texts):
@@ -87,7 +88,7 @@ def test_every_whole_item_in_the_sample_is_found_and_nothing_without_a_long_comm
         {key: " ".join(re.findall(r"\w+", text.lower())) for key, text, *_ in rows_of(read_table(spark, sample, name))}
         for name in ("documents", "benchmark")
     )
-    contained = {(doc_id, item_id) for doc_id, text in docs.items() for item_id, item in benchmark.items() if item in text}
+    contained = {(doc_id, item_id) for doc_id in docs for item_id in benchmark if benchmark[item_id] in docs[doc_id]}
     found = set(rows_of(jobs.benchmark_leaks(spark, sample).select("doc_id", "item_id")))
     assert contained and contained <= found
     for doc_id, item_id in found - contained:

@@ -31,8 +31,8 @@ def all_pairs_groups(rows, join):
         common = len(sets[a] & sets[b])
         if common and common >= join.threshold * (len(sets[a]) + len(sets[b]) - common):
             labels = [labels[a] if label == labels[b] else label for label in labels]
-    members = {label: [key for (key, _), own in zip(rows, labels) if own == label and key is not None] for label in labels}
-    return [(key, len(shingles), min(members[label], default=None)) for (key, _), shingles, label in zip(rows, sets, labels)]
+    smallest = dict(sorted(((label, key) for (key, _), label in zip(rows, labels) if key is not None), reverse=True))
+    return [(key, len(shingles), smallest.get(label)) for (key, _), shingles, label in zip(rows, sets, labels)]
 
 
 def families():

@@ -48,7 +48,7 @@ def test_a_detection_at_the_end_of_a_long_text_has_its_place_in_words_and_code_p
     ],
 )
 def test_overlaps_are_resolved_by_priority_containment_and_order(documents, rules, expected):
-    signatures = [Signature(label, ("b",), pattern, Evidence("test", priority, 1.0)) for label, pattern, priority in rules]
+    signatures = [Signature(label, ("b",), pattern, Evidence("test", rank, 1.0)) for label, pattern, rank in rules]
     assert values_of(scan_licenses(documents(["a b c d"]), signatures), "detections.label") == [expected]
 
 

@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, values_of
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     footer, item = prose(900, 55, line_words=55), prose(901, 20)
-    clean = [*((seed, prose(seed, 100)) for seed in range(30)), (None, prose(30, 60_000)), (31, prose(31, 90), None, None)]
+    clean = [(seed, prose(seed, 100)) for seed in range(30)]
+    clean += [(None, prose(30, 60_000)), (31, prose(31, 90), None, None)]
     poor = [*enumerate(AWKWARD_TEXTS, 100), (120, prose(120, 100).replace(" ", "$$$ "))]
     with_footer = [(key, f"{prose(key, 60)}\n{footer}") for key in (200, 201, 202)]
     copies = [(300, prose(5, 99)), clean[6]]

@@ -52,4 +52,5 @@ def test_each_source_is_judged_by_its_own_habits_and_small_ones_together(documen
         (105, None, None, None),
     ]
     kept = quiet + loud + scattered + odd
-    assert_same_rows(without_poor_quality(documents(kept + rejected), QualityLimits(min_cohort=20)), document_rows(kept))
+    survivors = without_poor_quality(documents(kept + rejected), QualityLimits(min_cohort=20))
+    assert_same_rows(survivors, document_rows(kept))

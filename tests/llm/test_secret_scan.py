@@ -46,7 +46,7 @@ def known_spans(doc_id, text):
 
 def test_known_shapes_are_found_where_python_finds_them(spark, tmp_path):
     draw = random.Random(0)
-    fragments = ["token", "API_KEY", "ſecret", "Passwd", "=", " : ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f", " 😀", "\n"]
+    fragments = ["token", "API_KEY", "ſecret", "Passwd", " : ", "AKIA", "ABCD1234", "0a1b2c3d4e5f", *'="😀\n']
     texts = ["".join(draw.choices(fragments, k=60)) for _ in range(300)]
     texts += ["a" * 24, "AKIA" + "X" * 16, "token=" + "f" * 200_000, "é token=abcdef " * 20_000]
     rows = [*odd_documents(), *enumerate(texts, 100)]
@@ -80,4 +80,5 @@ def test_the_score_is_the_mean_log_likelihood_ratio(frame):
     samples = frame("text string, is_random boolean", [("aba", True), ("aaa", False), (None, True), ("ab", None)])
     tiny = RandomnessModel.train(samples, smoothing=1)
     expected = (np.log(2 / 69 / (1 / 70)) + np.log(2 / 69 / (1 / 68))) / 2
-    assert values_of(frame("text string", ["aba", "a", ""]), tiny.score(F.col("text"))) == pytest.approx([expected, 0, 0], abs=1e-3)
+    scores = values_of(frame("text string", ["aba", "a", ""]), tiny.score(F.col("text")))
+    assert scores == pytest.approx([expected, 0, 0], abs=1e-3)

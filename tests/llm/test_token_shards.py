@@ -19,10 +19,10 @@ from starwright.llm.corpus import tokenizer_path
 from starwright.llm.huffman import HuffmanCode, limited_code_lengths
 from starwright.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from starwright.llm.token_shards import Manifest, read_token_range, read_token_shards, write_token_shards
-from tests.llm.corpora import odd_documents
+from tests.llm.corpora import library_ids, odd_documents
 from tests.support import assert_same_rows, settings, values_of
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85 ᠎ 　—'.<|>aéZ1漢", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\u00a0\u180e\u2003\u3000—'.<|>aéZ1漢", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -81,12 +81,12 @@ def test_impossible_limits_and_other_tokenizers_are_refused():
 @hypothesis_settings(deadline=None, max_examples=400)
 def test_cutting_texts_changes_no_id(tokenizer, encoder, texts):
     found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
-    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found == [library_ids(tokenizer, text) for text in texts]
 
 
 def test_documents_come_back_in_id_order_without_gaps(spark, tokenizer, shards):
     rows = read_token_shards(spark, shards).orderBy("start").collect()
-    expected = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids + [0]) for key, text in odd_documents()]
+    expected = [(key, [*library_ids(tokenizer, text), 0]) for key, text in odd_documents()]
     assert_same_rows([(row.doc_id, np.frombuffer(row.ids, TOKEN_ID).tolist()) for row in rows], expected)
     assert [row.doc_id for row in rows] == [None, *sorted(key for key, _ in expected if key is not None)]
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]

@@ -57,7 +57,8 @@ def test_records_state_their_length_and_revisits_name_a_response(spark, archive)
         header, block = record.split(b"\r\n\r\n", 1)
         assert int(re.search(rb"\nContent-Length: (\d+)", header)[1]) == len(block) - 4
         assert header.count(b"\nWARC-Type: ") == 1
-    own, referred = (values_of(records, header_field(F.col("record"), f"WARC-{name}")) for name in ("Record-ID", "Refers-To"))
+    fields = (header_field(F.col("record"), name) for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    own, referred = (values_of(records, field) for field in fields)
     assert len(set(own)) == len(PAGES)
     assert set(referred) - {None} < {key for key, target in zip(own, referred) if target is None}
 
