@@ -5,7 +5,8 @@ A *chunk* is a stretch of text between ASCII white space. The tokenizer turns it
 
 from __future__ import annotations
 
-import posixpath
+import hashlib
+import os
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from pathlib import Path
@@ -13,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,7 @@ from starwright.llm.arrays import TOKEN_ID, WordMemo, bounds_of, concatenate_run
 from starwright.llm.corpus import texts_for_python, working_space
 from starwright.llm.transducer import Lexicon, compile_lexicon
 from starwright.llm.word_bpe import WordBpe
-from starwright.sources import files
-from starwright.sources.workspace import materialize, new_folder
+from starwright.sources.workspace import materialize
 
 # Longer chunks are merged wherever they occur. With the number of chunks, this bounds the size of a lexicon.
 _MAX_CHUNK_BYTES = 64
@@ -55,16 +55,25 @@ def _frequent_chunks(docs: DataFrame, limit: int) -> list[str]:
         return repeated.filter(F.col("level") > too_low).select("chunk").toArrow()["chunk"].to_pylist()
 
 
-def build_lexicon(docs: DataFrame, tokenizer_file: str, path: str | None = None, max_chunks: int = 2**17) -> str:
-    """Count all chunks of ``docs``, compile the words of the most frequent ``max_chunks``, and return the file's path.
+def build_lexicon(docs: DataFrame, tokenizer_file: str, max_chunks: int = 2**17) -> bytes:
+    """Count all chunks of ``docs``, and compile the words of the most frequent ``max_chunks``.
 
-    The file goes to ``path`` or to the shared scratch folder. It can serve any corpus with the same tokenizer.
+    By default that gives about 10 MB. It can be saved, and serves any corpus with the same tokenizer.
     """
-    spark, rules = docs.sparkSession, _load_rules(tokenizer_file)
+    rules = _load_rules(tokenizer_file)
     words = {word.encode() for chunk in _frequent_chunks(docs, max_chunks) for word in rules.split(chunk)}
-    path = path or f"{new_folder(spark, 'lexicon')}.fst"
-    files.write_bytes(spark, path, compile_lexicon({word: rules.merge(word) for word in words}))
-    return path
+    return compile_lexicon({word: rules.merge(word) for word in words})
+
+
+def _map_lexicon(compiled: Broadcast, digest: str) -> Lexicon:
+    """Map the executor's copy of a lexicon. The first worker that needs it puts it among the executor's files."""
+    path = Path(SparkFiles.getRootDirectory(), f"lexicon-{digest}")
+    if not path.exists():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        unfinished = path.with_suffix(f".{os.getpid()}")
+        unfinished.write_bytes(compiled.value)
+        unfinished.replace(path)
+    return Lexicon.open(str(path))
 
 
 class _Encoder:
@@ -89,22 +98,21 @@ class _Encoder:
         return concatenate_runs(self._ids_of_chunks(chunks.values), chunks.bounds)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = None) -> DataFrame:
     """``(doc_id, ids, n_tokens)`` for each row, with the ids as little-endian unsigned 32-bit integers.
 
-    Each executor fetches the lexicon once and maps it into memory; one is built from ``docs`` unless
-    ``lexicon_path`` is given. Words that it lacks are merged by the tokenizer's rules, so the lexicon changes
+    Each executor fetches the ``lexicon`` once and maps it into memory; unless one is given, it is built from
+    ``docs``. Words that it lacks are merged by the tokenizer's rules, so the lexicon changes
     the speed and never the result. Special tokens in a text get their ids, and none are added.
 
     A null or empty text has no ids, and no text or word is cut, however long. Every row gets its own result,
     whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    lexicon_path = lexicon_path or build_lexicon(docs, tokenizer_file)
-    docs.sparkSession.sparkContext.addFile(lexicon_path)
-    rules, lexicon_name = _load_rules(tokenizer_file), posixpath.basename(lexicon_path)
+    lexicon, rules = lexicon or build_lexicon(docs, tokenizer_file), _load_rules(tokenizer_file)
+    compiled, digest = docs.sparkSession.sparkContext.broadcast(lexicon), hashlib.sha256(lexicon).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(rules, Lexicon.open(SparkFiles.get(lexicon_name)))
+        encoder = _Encoder(rules, _map_lexicon(compiled, digest))
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 

@@ -44,9 +44,9 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
         yield keep
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, with null as the empty string."""
-    return F.coalesce(text, F.lit(""))
+def or_empty(column: str) -> Column:
+    """A column as text, with null as the empty string."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_key() -> Column:

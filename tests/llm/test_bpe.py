@@ -37,8 +37,8 @@ def packed(ids):
     return np.array(ids, TOKEN_ID).tobytes()
 
 
-def lexicon_of(entries, folder):
-    (folder / "lexicon").write_bytes(compile_lexicon(entries))
+def mapped(compiled, folder):
+    (folder / "lexicon").write_bytes(compiled)
     return Lexicon.open(str(folder / "lexicon"))
 
 
@@ -49,7 +49,8 @@ WORDS = st.text("abé", max_size=5).map(str.encode)
 @settings(deadline=None)
 def test_a_lexicon_knows_exactly_its_words(tmp_path_factory, entries, others):
     asked = [*entries, *others]
-    known, ids = lexicon_of(entries, tmp_path_factory.mktemp("lexicon")).look_up(pa.array(asked, pa.binary()))
+    lexicon = mapped(compile_lexicon(entries), tmp_path_factory.mktemp("lexicon"))
+    known, ids = lexicon.look_up(pa.array(asked, pa.binary()))
     assert known.tolist() == [word in entries for word in asked]
     assert ids.filter(known).to_pylist() == [packed(entries[word]) for word in asked if word in entries]
 
@@ -58,7 +59,7 @@ def test_words_share_their_endings(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2, b"jump": 3}, {b"ed": 7, b"ing": 8}
     entries = {stem + ending: [stems[stem], endings[ending]] for stem in stems for ending in endings}
     one_arc_each = ["w", "t", "j", *"alk", *"ump", *"ed", *"ing", "end of word"]
-    assert len(lexicon_of(entries, tmp_path).keys) - 1 == len(one_arc_each)
+    assert len(mapped(compile_lexicon(entries), tmp_path).keys) - 1 == len(one_arc_each)
 
 
 @given(st.text() | st.text("aab'st.İΣ1 \u0301"))
@@ -86,11 +87,12 @@ def test_the_round_trip_agrees_with_the_library(spark, tokenizer, request, corpu
 
 def test_a_lexicon_holds_the_most_frequent_words_and_serves_any_corpus(documents, tokenizer, tokenizer_file, tmp_path):
     counted = documents(["Often " * 9 + "sometimes " * 4 + "twice twice once"])
-    path = bpe.build_lexicon(counted, tokenizer_file, f"{tmp_path}/two-words.fst", max_chunks=2)
-    known, _ = Lexicon.open(path).look_up(pa.array([b"often", b"sometimes", b"twice", b"once"]))
+    compiled = bpe.build_lexicon(counted, tokenizer_file, max_chunks=2)
+    known, _ = mapped(compiled, tmp_path).look_up(pa.array([b"often", b"sometimes", b"twice", b"once"]))
     assert known.tolist() == [True, True, False, False]
     expected = [(key, packed(library_ids(tokenizer, text))) for key, text in odd_documents()]
-    assert_same_rows(bpe.encode_documents(documents(odd_documents()), tokenizer_file, path).drop("n_tokens"), expected)
+    encoded = bpe.encode_documents(documents(odd_documents()), tokenizer_file, compiled)
+    assert_same_rows(encoded.drop("n_tokens"), expected)
 
 
 def test_decoding_skips_unknown_ids(frame, tokenizer, tokenizer_file):
