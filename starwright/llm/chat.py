@@ -15,6 +15,8 @@ from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
 from starwright.sources.workspace import materialize
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -133,7 +135,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    max_turns: int = 1024,
+    max_turns: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, part, text, loss_spans)``.
 

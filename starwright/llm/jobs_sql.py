@@ -1,5 +1,7 @@
 """DuckDB statements of the results of :mod:`starwright.llm.jobs`, as far as SQL can state them, for the tests."""
 
+from starwright.llm.chat import TURNS_PER_PART
+
 _TEXTS = "SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS text FROM documents"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -111,8 +113,9 @@ CONVERSATION_DIGESTS = f"""
             string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS turns,
             coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '') AS loss
         FROM (
-            SELECT *, role = lag(role) OVER (PARTITION BY conv_id ORDER BY turn, role, text) AS continues
+            SELECT *, role = lag(role) OVER ordered AND row_number() OVER ordered % {TURNS_PER_PART} <> 1 AS continues
             FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+            WINDOW ordered AS (PARTITION BY conv_id ORDER BY turn, role, text)
         )
         GROUP BY conv_id
     )"""
