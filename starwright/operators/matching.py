@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.audit import AuditedTable
 from starwright.operators.components import connected_components
-from starwright.operators.joins import absent_keys, lookup
+from starwright.operators.joins import count_absent_keys, lookup
 from starwright.sources.workspace import materialize
 
 # From this similarity on there is at most one unmatched character per two matched ones, so pieces can be pairs.
@@ -62,9 +62,12 @@ def closest_names(values: DataFrame, names: DataFrame, cutoff: float = 0.8) -> D
 
 
 def find_corrections(frame: DataFrame, column: str, names: DataFrame, cutoff: float = 0.8) -> DataFrame:
-    """:func:`closest_names` for the distinct values of ``column`` that are not among the ``names``."""
-    unknown = absent_keys(frame, names.toDF(column), [column])
-    return materialize(closest_names(unknown, names, cutoff), "corrections")
+    """``(value, row_count, name, similarity)`` for each non-null value of ``column`` that is not among the ``names``.
+
+    The last two come from :func:`closest_names`, and are null where it finds none.
+    """
+    unknown = count_absent_keys(frame.dropna(subset=column), names.toDF(column), [column]).toDF("value", "row_count")
+    return materialize(lookup(unknown, closest_names(unknown.select("value"), names, cutoff), ["value"]), "corrections")
 
 
 def apply_corrections(table: AuditedTable, column: str, corrections: DataFrame) -> AuditedTable:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import all_labels, any_null, first_label
 from starwright.functions.numbers import nan_as_null, percent
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, stack
 
 # The percentage of missing values from which a column or a group counts as highly incomplete.
 HIGH_MISSING_PCT = 10
@@ -87,10 +87,19 @@ def missing_combinations(frame: DataFrame) -> DataFrame:
 
 def compare_missing(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Row counts and missing percent of each column in two states of a table."""
+    states = {"before": before, "after": after}
+    gaps = stack(
+        nan_as_null(frame).select(F.lit(state).alias("_state"), *(F.isnull(column).alias(column) for column in columns))
+        for state, frame in states.items()
+    )
+    rows = {state: F.count_if(F.col("_state") == state) for state in states}
 
-    def side(frame: DataFrame, suffix: str) -> DataFrame:
-        names = {"row_count": f"rows_{suffix}", "missing_pct": f"pct_{suffix}"}
-        return missing_shares(frame, columns).select("column_name", *names).withColumnsRenamed(names)
+    def compared(column: str) -> Column:
+        missing = {state: F.count_if((F.col("_state") == state) & F.col(column)) for state in states}
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            *(rows[state].alias(f"rows_{state}") for state in states),
+            *(percent(missing[state], rows[state]).alias(f"pct_{state}") for state in states),
+        )
 
-    both = side(before, "before").join(side(after, "after"), "column_name")
-    return both.select("column_name", "rows_before", "rows_after", "pct_before", "pct_after")
+    return gaps.agg(F.array(*map(compared, columns)).alias("columns")).select(F.inline("columns"))

@@ -29,21 +29,22 @@ _INHERITED = {
 
 
 def _deleted_parents(tables: Tables) -> tuple[DataFrame, bool]:
-    """``(parent, id, steps)`` for every deleted product, seller and customer, and whether a seller is among them."""
-    columns = ("parent", "id", "step")
+    """``(id, steps)`` for every deleted product, seller and customer, and whether a seller is among them.
+
+    Each step deletes from one of the three tables, so equal ids in different tables are never confused.
+    """
     deleted = stack(
-        tables[key.parent].removed().select(F.lit(key.parent), key.parent_column, "removed_in").toDF(*columns)
-        for key in _INHERITED
+        tables[key.parent].removed().select(F.col(key.parent_column).alias("id"), "removed_in") for key in _INHERITED
     )
-    grouped = deleted.groupBy("parent", "id").agg(F.collect_set("step").alias("steps"))
-    stored, measured = materialize_and_measure(grouped, "deleted-keys", sellers=F.count_if(F.col("parent") == m.SELLER))
+    grouped = deleted.groupBy("id").agg(F.collect_set("removed_in").alias("steps"))
+    sellers = F.count_if(F.array_contains("steps", steps.BLOCKED_SELLERS))
+    stored, measured = materialize_and_measure(grouped, "deleted-keys", sellers=sellers)
     return stored, bool(measured["sellers"])
 
 
 def _inherit(table: AuditedTable, deleted: DataFrame, key: ForeignKey) -> AuditedTable:
-    flags = [F.array_contains("steps", step).alias(step) for step in _INHERITED[key]]
-    own_parents = deleted.filter(F.col("parent") == key.parent).select(F.col("id").alias(key.column), *flags)
-    return table.transform(lambda rows: lookup(rows, own_parents, [key.column]))
+    with_steps = table.transform(lambda rows: lookup(rows, deleted.toDF(key.column, "steps"), [key.column]))
+    return with_steps.with_columns({step: F.array_contains("steps", step) for step in _INHERITED[key]}).drop("steps")
 
 
 def _flag(name: str) -> Column:
@@ -124,7 +125,7 @@ def _delete_items(items: AuditedTable, orders: AuditedTable) -> AuditedTable:
 
 
 def cascade_to_orders_and_items(tables: Tables) -> tuple[Tables, DataFrame]:
-    """Apply all steps from the first deletion to the last to orders and items, date repairs included.
+    """Apply every deletion to orders and items, and to the orders also the repairs of times that lie between them.
 
     Products, sellers and customers must have had their own deletions. Returns the tables, and the orders as they
     were before canceled ones were deleted and missing times filled.
@@ -136,4 +137,5 @@ def cascade_to_orders_and_items(tables: Tables) -> tuple[Tables, DataFrame]:
     with_gaps = orders.rows
     orders = steps.without_incomplete(steps.impute_order_times({m.ORDER: steps.without_canceled(orders)})[m.ORDER])
     orders = orders.remove_where(steps.UNCATEGORIZED_PRODUCTS, F.col("no_lasting_item"), lacks(m.ITEM))
-    return {**tables, m.ORDER: orders.drop("no_lasting_item"), m.ITEM: _delete_items(items, orders)}, with_gaps
+    orders = steps.repair_chronology({m.ORDER: orders.drop("no_lasting_item")})[m.ORDER].materialized()
+    return {**tables, m.ORDER: orders, m.ITEM: _delete_items(items, orders)}, with_gaps

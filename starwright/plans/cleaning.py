@@ -13,6 +13,7 @@ from starwright.functions.times import format_time
 from starwright.operators.audit import AuditedTable, audit_log, removal_counts, summarize_steps
 from starwright.operators.deletion import Tables
 from starwright.operators.joins import lookup, stack
+from starwright.operators.matching import apply_corrections
 from starwright.operators.missingness import compare_missing
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
@@ -69,9 +70,10 @@ def _apply(table: AuditedTable, *steps_in_order: Step) -> AuditedTable:
 
 def _clean_products(raw: Tables, tuning: Tuning) -> tuple[AuditedTable, DataFrame]:
     """The finished products, and their categories that the dictionary lacks even after correction."""
-    corrected = steps.correct_categories(raw, tuning)
-    unknown = steps.unknown_categories(corrected)
-    products = steps.without_uncategorized(steps.without_one_offs(corrected[m.PRODUCT], unknown))
+    corrections = steps.category_corrections(raw, tuning)
+    unknown = corrections.filter(F.isnull("name")).select(F.col("value").alias(m.CATEGORY_NAME), "row_count")
+    corrected = apply_corrections(raw[m.PRODUCT], m.CATEGORY_NAME, corrections)
+    products = steps.without_uncategorized(steps.without_one_offs(corrected, unknown))
     return _apply(products, steps.normalize_category_labels), unknown
 
 
@@ -107,7 +109,7 @@ def clean(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, winsorize
         items = tables[m.ITEM].materialized()
         if winsorize:
             items = _apply(items, partial(steps.winsorize_amounts, tuning=tuning))
-        return steps.repair_chronology({**tables, m.ITEM: items}), orders_with_gaps
+        return {**tables, m.ITEM: items}, orders_with_gaps
 
     dictionary, (tables, orders_with_gaps) = run_together(spark, clean_dictionary, clean_sales)
     return Cleaned({**tables, m.CATEGORY: dictionary}, orders_with_gaps)

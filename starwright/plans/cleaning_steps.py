@@ -13,9 +13,8 @@ from starwright.operators import deletion, repairs
 from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import orphan_values
 from starwright.operators.deletion import Tables
-from starwright.operators.duplicates import keep_first
 from starwright.operators.imputation import impute_mean_times
-from starwright.operators.joins import lookup
+from starwright.operators.joins import flag_members, lookup
 from starwright.operators.matching import apply_corrections, find_corrections
 from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
@@ -76,7 +75,9 @@ def with_promoted(dictionary: AuditedTable, unknown: DataFrame) -> AuditedTable:
 def without_one_offs(products: AuditedTable, unknown: DataFrame) -> AuditedTable:
     """Delete the products whose ``unknown`` category does not recur."""
     one_offs = unknown.filter(F.col("row_count") < PROMOTION_MINIMUM).select(m.CATEGORY_NAME)
-    return products.remove_keys(PROMOTE_OR_DROP, one_offs, "no other product has its unknown category")
+    flagged = products.transform(lambda rows: flag_members(rows, one_offs, "_one_off"))
+    reason = "no other product has its unknown category"
+    return flagged.remove_where(PROMOTE_OR_DROP, F.col("_one_off"), reason).drop("_one_off")
 
 
 def _drop_products(tables: Tables, unknown: DataFrame) -> Tables:
@@ -253,6 +254,11 @@ def repair_chronology(tables: Tables) -> Tables:
 
 
 def dedupe_categories(tables: Tables, count_as: str | None = None) -> Tables:
-    """Keep the first dictionary line of each category name."""
-    dictionary = keep_first(tables[m.CATEGORY], CATEGORY_DEDUPE, [m.CATEGORY_NAME], ["line_no"], count_as)
-    return {**tables, m.CATEGORY: dictionary}
+    """Keep the first dictionary line of each category name; ``count_as`` names a column for how many others go."""
+    dictionary = tables[m.CATEGORY]
+    lines = dictionary.rows.groupBy(m.CATEGORY_NAME).agg(
+        F.min("line_no").alias("_first_line"), (F.count("*") - 1).alias(count_as or "_others")
+    )
+    compared = dictionary.transform(lambda rows: lookup(rows, lines, [m.CATEGORY_NAME], nulls_match=True))
+    kept = compared.remove_where(CATEGORY_DEDUPE, F.col("line_no") > F.col("_first_line"), f"repeats {m.CATEGORY_NAME}")
+    return {**tables, m.CATEGORY: kept.drop("_first_line", "_others")}
