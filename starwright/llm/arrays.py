@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 TOKEN_ID = np.dtype("<u4")
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_WORDS_PER_CALL = 2**13
+
 
 def bounds_of(lengths: ArrayLike) -> np.ndarray:
     """The n + 1 borders of n consecutive runs with these lengths."""
@@ -28,6 +31,11 @@ def pack(values: np.ndarray, bounds: ArrayLike) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def pack_lists(lists: Sequence[Sequence[int]], dtype: DTypeLike) -> pa.BinaryArray:
+    """One binary value for each list of numbers."""
+    return pack(np.fromiter(chain.from_iterable(lists), dtype), bounds_of(list(map(len, lists))))
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of :func:`pack`, for binary values or strings; a null is an empty run."""
     whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -91,17 +99,19 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordMemo:
     """Applies a function of words once per distinct word, and remembers the first ``capacity`` results.
 
-    The words that a task meets first are mostly the frequent ones, so nothing is ever evicted.
+    The words that a task meets first are mostly the frequent ones, so nothing is ever evicted. The function gets
+    a few thousand words at a time, since it usually turns them into Python objects.
     """
 
-    def __init__(self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], capacity: int = 2**19) -> None:
+    def __init__(self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], capacity: int = 2**18) -> None:
         self._compute, self._capacity = compute, capacity
         self._words = self._results = pa.array([], pa.binary())
 
     def __call__(self, words: pa.BinaryArray) -> pa.BinaryArray:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = coded.dictionary[known:]
-        results = pa.concat_arrays([self._results, self._compute(unseen)]) if len(unseen) else self._results
+        starts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
+        unseen = (coded.dictionary.slice(start, _WORDS_PER_CALL) for start in starts)
+        results = pa.concat_arrays([self._results, *map(self._compute, unseen)])
         self._words, self._results = coded.dictionary[: self._capacity], results[: self._capacity]
         return results.take(coded.indices[known:])

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starwright.llm.arrays import WHITESPACE, WordMemo, bounds_of, concatenate_runs, pack, to_list, unpack
+from starwright.llm.arrays import WHITESPACE, WordMemo, concatenate_runs, pack, to_list, unpack
 
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_WORDS_PER_CALL = 256
+# Latin or Cyrillic letters after at most one space are never split further, so the model alone can encode them.
+_ONE_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]*"
+
+
+def byte_symbols() -> str:
+    """The character that stands for each byte: printable ones for themselves, the rest for U+0100 onwards."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    return "".join(chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256))
 
 
 def count_ids(definition: str) -> int:
@@ -28,8 +38,9 @@ def count_ids(definition: str) -> int:
     is_standard = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     alters_text = config["normalizer"] or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
     needs_context = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-    if not is_standard or alters_text or needs_context:
-        raise ValueError("Expected a byte-level BPE tokenizer that does not alter its input")
+    adds_words = any(re.fullmatch(_ONE_WORD, token["content"]) for token in added)
+    if not is_standard or alters_text or needs_context or adds_words:
+        raise ValueError("Expected a byte-level BPE tokenizer that does not alter its input and adds no plain words")
     return max([*model["vocab"].values(), *(token["id"] for token in added)]) + 1
 
 
@@ -41,17 +52,14 @@ class ByteLevelEncoder:
     """
 
     def __init__(self, definition: str, id_type: np.dtype) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = {key: token.content.encode() for key, token in self._tokenizer.get_added_tokens_decoder().items()}
-        tokens = {key: token for token, key in self._tokenizer.get_vocab().items()} | special
-        self._token_bytes = np.array([len(tokens.get(key, "")) for key in range(max(tokens) + 1)])
+        self._merge, self._symbols = self._tokenizer.model.tokenize, byte_symbols()
 
-        reserved = set(b"".join(special.values()))
-        uncertain = {*WHITESPACE, *_WIDE_SPACE_LEADS, *range(32), *(token[0] for token in special.values())}
+        special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        reserved = set(b"".join(special))
+        uncertain = {*WHITESPACE, *_WIDE_SPACE_LEADS, *range(32), *(token[0] for token in special)}
         classes = (
             set(WHITESPACE) - reserved,
             set(range(256)) - uncertain,
@@ -62,13 +70,17 @@ class ByteLevelEncoder:
         self._encode_words = WordMemo(self._ask_tokenizer)
 
     def _ask_tokenizer(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        strings = to_list(words.cast(pa.string()))
-        ids = []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            group = strings[start : start + _WORDS_PER_CALL]
-            ids += self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, self._id_type)
-        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(words)[1]))
+        data, bounds = unpack(words)
+        spelled = codecs.charmap_decode(data, "strict", self._symbols)[0]
+        are_plain = pc.match_substring_regex(words.cast(pa.string()), f"^{_ONE_WORD}$")
+        ids, id_bounds = [], [0]
+        for (start, stop), is_plain in zip(pairwise(bounds.tolist()), to_list(are_plain), strict=True):
+            if is_plain:
+                ids += [token.id for token in self._merge(spelled[start:stop])]
+            else:
+                ids += self._tokenizer.encode(str(data[start:stop], "utf-8"), add_special_tokens=False).ids
+            id_bounds.append(len(ids))
+        return pack(np.array(ids, self._id_type), id_bounds)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""

@@ -10,6 +10,8 @@ from itertools import pairwise
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from starwright.llm.byte_level import byte_symbols
+
 # The only text handling that is supported. None of it looks across white space, which lets it run word by word.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -26,12 +28,6 @@ _PRE_TOKENIZERS = [
 _LATIN = re.compile("[!-~¡-ɏ]+")
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte: printable ones for themselves, the rest for U+0100 onwards."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
-
-
 class WordBpe:
     """Splits text into words and merges a word's bytes into ids, exactly as the ``tokenizers`` library does.
 
@@ -57,8 +53,8 @@ class WordBpe:
         self._normalizers = normalizers.NFC(), normalizers.Lowercase()
         self._splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
 
-        self._inner_ids = [vocabulary[symbol] for symbol in _byte_symbols()]
-        self._last_ids = [vocabulary[symbol + suffix] for symbol in _byte_symbols()]
+        self._inner_ids = [vocabulary[symbol] for symbol in byte_symbols()]
+        self._last_ids = [vocabulary[symbol + suffix] for symbol in byte_symbols()]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         self._products = [vocabulary[left + right] for left, right in merges]
