@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.arrays import TOKEN_ID, WordMemo, bounds_of, concatenate_runs, pack, split_words, to_list, unpack
+from starwright.llm.arrays import TOKEN_ID, WordMemo, concatenate_runs, pack_lists, split_words, to_list, unpack
 from starwright.llm.corpus import texts_for_python, working_space
 from starwright.llm.transducer import Lexicon, compile_lexicon
 from starwright.llm.word_bpe import WordBpe
@@ -44,10 +45,10 @@ def _frequent_chunks(docs: DataFrame, limit: int) -> list[str]:
             chunks, counts = split_words(batch["text"]).values.value_counts().flatten()
             yield pa.record_batch({"chunk": chunks.cast(pa.string()), "count": counts})
 
-    partial = texts_for_python(docs).mapInArrow(count, "chunk string, count long")
+    per_batch = texts_for_python(docs).mapInArrow(count, "chunk string, count long")
     level = F.floor(F.log2(F.sum("count")) * _COUNT_LEVELS_PER_DOUBLING).alias("level")
     with working_space(docs.sparkSession):
-        counted = partial.filter(F.octet_length("chunk") <= _MAX_CHUNK_BYTES).groupBy("chunk").agg(level)
+        counted = per_batch.filter(F.octet_length("chunk") <= _MAX_CHUNK_BYTES).groupBy("chunk").agg(level)
         repeated = materialize(counted.filter(F.col("level") > 0), "chunk-counts")
         histogram = dict(sorted(repeated.groupBy("level").count().collect(), reverse=True))
         totals = zip(histogram, accumulate(histogram.values()), strict=True)
@@ -58,7 +59,7 @@ def _frequent_chunks(docs: DataFrame, limit: int) -> list[str]:
 def build_lexicon(docs: DataFrame, tokenizer_file: str, max_chunks: int = 2**17) -> bytes:
     """Count all chunks of ``docs``, and compile the words of the most frequent ``max_chunks``.
 
-    By default that gives about 10 MB. It can be saved, and serves any corpus with the same tokenizer.
+    By default that gives a few megabytes. It can be saved, and serves any corpus with the same tokenizer.
     """
     rules = _load_rules(tokenizer_file)
     words = {word.encode() for chunk in _frequent_chunks(docs, max_chunks) for word in rules.split(chunk)}
@@ -76,34 +77,35 @@ def _map_lexicon(compiled: Broadcast, digest: str) -> Lexicon:
     return Lexicon.open(str(path))
 
 
-class _Encoder:
-    """Encodes the batches of one task."""
+def _encode_chunks(rules: WordBpe, lexicon: Lexicon, chunks: pa.BinaryArray) -> pa.BinaryArray:
+    """Split chunks into words, look those up, and merge the ones that the lexicon lacks."""
+    words = pa.array(map(rules.split, to_list(chunks.cast(pa.string()))), pa.list_(pa.binary()))
+    known, ids = lexicon.look_up(words.values)
+    merged = pack_lists([rules.merge(word) for word in to_list(words.values.filter(~known))], TOKEN_ID)
+    return concatenate_runs(pc.replace_with_mask(ids, ~known, merged), words.offsets.to_numpy())
 
-    def __init__(self, rules: WordBpe, lexicon: Lexicon) -> None:
-        self._rules, self._lexicon = rules, lexicon
-        self._ids_of_chunks, self._ids_of_unseen = WordMemo(self._split_and_look_up), WordMemo(self._merge)
 
-    def _merge(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        merged = [self._rules.merge(word) for word in to_list(words)]
-        return pack(np.fromiter(chain.from_iterable(merged), TOKEN_ID), bounds_of(list(map(len, merged))))
+def _decoder(rules: WordBpe) -> Callable[[pa.Array], pa.Array]:
+    tokens = pa.array([*rules.tokens, None], pa.string())
 
-    def _split_and_look_up(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        split = pa.array(map(self._rules.split, to_list(chunks.cast(pa.string()))), pa.list_(pa.binary()))
-        known, ids = self._lexicon.look_up(split.values)
-        ids = pc.replace_with_mask(ids, ~known, self._ids_of_unseen(split.values.filter(~known)))
-        return concatenate_runs(ids, split.offsets.to_numpy())
+    def join_tokens(packed: pa.Array) -> pa.Array:
+        ids, bounds = unpack(packed, TOKEN_ID)
+        found = tokens.take(np.minimum(ids, len(tokens) - 1))
+        skipped = np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds - skipped, found.drop_null()), " ")
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        chunks = split_words(texts)
-        return concatenate_runs(self._ids_of_chunks(chunks.values), chunks.bounds)
+    return join_tokens
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = None, decode_again: bool = False
+) -> DataFrame:
     """``(doc_id, ids, n_tokens)`` for each row, with the ids as little-endian unsigned 32-bit integers.
 
     Each executor fetches the ``lexicon`` once and maps it into memory; unless one is given, it is built from
-    ``docs``. Words that it lacks are merged by the tokenizer's rules, so the lexicon changes
-    the speed and never the result. Special tokens in a text get their ids, and none are added.
+    ``docs``. Words that it lacks are merged by the tokenizer's rules, so the lexicon changes the speed and never
+    the result. Special tokens in a text get their ids, and none are added. ``decode_again`` adds the column
+    ``decoded`` in the same pass, where :func:`decode` would need a second Python worker per task.
 
     A null or empty text has no ids, and no text or word is cut, however long. Every row gets its own result,
     whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
@@ -112,11 +114,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None
     compiled, digest = docs.sparkSession.sparkContext.broadcast(lexicon), hashlib.sha256(lexicon).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(rules, _map_lexicon(compiled, digest))
+        ids_of, text_of = WordMemo(partial(_encode_chunks, rules, _map_lexicon(compiled, digest))), _decoder(rules)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+            chunks = split_words(batch["text"])
+            ids = concatenate_runs(ids_of(chunks.values), chunks.bounds)
+            result = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield result.append_column("decoded", text_of(ids)) if decode_again else result
 
-    encoded = texts_for_python(docs, F.col("doc_id").cast("long")).mapInArrow(encode, "doc_id long, ids binary")
+    columns = "doc_id long, ids binary" + (", decoded string" if decode_again else "")
+    encoded = texts_for_python(docs, F.col("doc_id").cast("long")).mapInArrow(encode, columns)
     return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
 
 
@@ -125,13 +131,4 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
 
     Special tokens and word-end marks stay, ids outside the vocabulary are skipped, and null decodes as empty.
     """
-    tokens = pa.array([*_load_rules(tokenizer_file).tokens, None], pa.string())
-
-    @F.arrow_udf("string")
-    def join_tokens(packed: pa.Array) -> pa.Array:
-        values, bounds = unpack(packed, TOKEN_ID)
-        found = tokens.take(np.minimum(values, len(tokens) - 1))
-        skipped = np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds - skipped, found.drop_null()), " ")
-
-    return join_tokens(ids)
+    return F.arrow_udf(_decoder(_load_rules(tokenizer_file)), "string")(ids)
