@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starwright.llm.arrays import unpack
 from starwright.llm.corpus import DOCUMENT_KEY, join_to_rows, working_space
 from starwright.llm.count_rtree import is_similar, merge_similar
-from starwright.llm.shingles import candidate_sets, survey_sets
+from starwright.llm.shingles import candidate_sets, describe_sets
 from starwright.operators.components import connected_components
 from starwright.operators.joins import lookup
 from starwright.sources.workspace import materialize
@@ -154,7 +154,7 @@ def find_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     different documents. Null ids rank last. Other columns are ignored, and no rows give no rows.
     """
     with working_space(docs.sparkSession) as keep:
-        rows, hot = survey_sets(docs, join.shingle_words)
+        rows, hot = describe_sets(docs, join.shingle_words)
         token_count = rows.agg(F.sum("size")).first()[0] or 0
         sets = materialize(candidate_sets(docs, join.shingle_words, join.threshold, hot, token_count), "shingle-sets")
         document = F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT_KEY)

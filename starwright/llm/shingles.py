@@ -75,7 +75,7 @@ def _key_of(tokens: np.ndarray) -> bytes:
     return len(tokens).to_bytes(_SIZE_BYTES) + xxhash.xxh3_128_digest(tokens.tobytes())[:_DIGEST_BYTES]
 
 
-def survey_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
+def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     """In one pass, ``(*DOCUMENT_KEY, size, key)`` per row, and a bounded ``(token, count)`` table of hot tokens.
 
     A token that is in enough documents to overload a task is bound to recur within single batches.
@@ -94,9 +94,9 @@ def survey_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     columns = """rows array<struct<doc_id long, text_key long, size long, key binary>>,
         hot array<struct<token long, count long>>"""
     texts = texts_for_python(docs, F.col("doc_id").cast("long"), text_key())
-    survey = materialize(texts.mapInArrow(describe, columns), "shingle-survey")
-    totals = survey.select(F.inline("hot")).groupBy("token").agg(F.sum("count").alias("count"))
-    return survey.select(F.inline("rows")), totals.orderBy(F.desc("count"), "token").limit(_MAX_HOT_TOKENS).toArrow()
+    described = materialize(texts.mapInArrow(describe, columns), "shingle-summaries")
+    totals = described.select(F.inline("hot")).groupBy("token").agg(F.sum("count").alias("count"))
+    return described.select(F.inline("rows")), totals.orderBy(F.desc("count"), "token").limit(_MAX_HOT_TOKENS).toArrow()
 
 
 def _parcels_of(sets: list[np.ndarray], batch: int, hot: pa.Table, buckets: int) -> pa.RecordBatch:
@@ -158,7 +158,7 @@ def candidate_sets(docs: DataFrame, width: int, threshold: Fraction, hot: pa.Tab
     ``prefix`` are the rarest of them. Of two similar sets, the smaller has among the first ``n_leading`` of its
     prefix a token that is in the prefix of the other (Xiao and others, 2008).
 
-    All ``token_count`` tokens are counted in buckets of even size, except the ``hot`` ones of :func:`survey_sets`.
+    All ``token_count`` tokens are counted in buckets of even size, except the ``hot`` ones of :func:`describe_sets`.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(token_count // _TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)

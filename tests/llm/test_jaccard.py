@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starwright.llm.count_rtree import CountVectorTree, merge_similar
 from starwright.llm.jaccard import JaccardJoin, find_near_duplicates, without_near_duplicates
-from starwright.llm.shingles import survey_sets
+from starwright.llm.shingles import describe_sets
 from tests.llm.corpora import document_rows, odd_documents, prose
 from tests.support import assert_same_rows, settings
 
@@ -80,7 +80,7 @@ def test_one_unchanged_row_of_each_group_stays(documents):
 
 
 def test_a_passage_in_many_documents_is_found_hot(documents):
-    _, hot = survey_sets(documents([f"{prose(seed, 30)} all rights are kept here" for seed in range(60)]), 5)
+    _, hot = describe_sets(documents([f"{prose(seed, 30)} all rights are kept here" for seed in range(60)]), 5)
     assert hot["count"].to_pylist() == [60]
 
 
