@@ -5,6 +5,7 @@ from starwright.plans import (
     assessment,
     audit_reports,
     cleaning,
+    cleaning_reports,
     csv_import,
     dashboards,
     deletions,
@@ -16,6 +17,7 @@ from starwright.plans import (
     missing_values,
     profiles,
     reconciled,
+    refresh,
     value_repairs,
     warehouse,
 )
@@ -26,6 +28,7 @@ _JOBS = (
     ingestion.ingest_item_csv,
     ingestion.ingest_seller_csv,
     assessment.assess_raw_tables,
+    assessment.assess_csv_exports,
     assessment.scorecard_orders,
     assessment.scorecard_order_items,
     assessment.scorecard_customers_sellers,
@@ -75,13 +78,16 @@ _JOBS = (
     amount_outliers.outlier_iqr_by_category,
     cleaning.clean_raw_tables,
     cleaning.cleaned_order_items,
-    cleaning.clean_audit_summary,
     cleaning.clean_step_counts,
     cleaning.quality_before_after,
+    cleaning_reports.clean_audit_summary,
+    cleaning_reports.order_lineage,
+    cleaning_reports.compare_job_settings,
     value_repairs.standardize_cities,
     value_repairs.canonicalize_cities,
     value_repairs.repair_seller_cities,
     value_repairs.city_spelling_clusters,
+    value_repairs.suggested_city_aliases,
     value_repairs.normalize_order_dates,
     value_repairs.repair_chronology,
     value_repairs.winsorize_amounts,
@@ -119,6 +125,7 @@ _JOBS = (
     dashboards.delivery_by_route,
     incremental.star_incremental_load,
     incremental.upsert_orders,
+    refresh.refresh_warehouse,
     end_to_end.raw_to_warehouse,
     csv_landing.stream_csv_landing,
     order_changes.stream_order_state,

@@ -14,7 +14,7 @@ from starwright.catalog import JOBS
 from starwright.plans.end_to_end import STAGES, run_stages
 from starwright.plans.tuning import Tuning
 from starwright.session import build_session
-from starwright.sources.exports import ExportFormat
+from starwright.sources.exports import MAX_RECORD_LINES
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import discard_scratch
 
@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and save its result in OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'starwright list'")
     run.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many result rows to print")
-    run.add_argument("--multi-line", action="store_true", help="import_csv_exports: fields may hold line breaks")
+    run.add_argument("--max-record-lines", type=int, default=MAX_RECORD_LINES, help="for import_csv_exports")
     run.set_defaults(action=_run)
 
     build = commands.add_parser("build", help="go from raw exports to the warehouse, skipping finished stages")
@@ -42,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
         for setting in fields(Tuning):
             option, meaning = f"--{setting.name.replace('_', '-')}", f"{setting.metadata['meaning']} (%(default)s)"
             kind = type(setting.default)
-            thresholds.add_argument(option, type=kind, default=setting.default, metavar="N", help=meaning)
+            parsing = {"action": "store_true"} if kind is bool else {"type": kind, "metavar": "VALUE"}
+            thresholds.add_argument(option, default=setting.default, help=meaning, **parsing)
     return parser
 
 
@@ -52,7 +53,7 @@ def _tuning(options: argparse.Namespace) -> Tuning:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    offered = {"output": options.output, "tuning": _tuning(options), "layout": ExportFormat(options.multi_line)}
+    offered = {"output": options.output, "tuning": _tuning(options), "max_record_lines": options.max_record_lines}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     write_table(job(spark, options.source, **taken), f"{options.output}/result").show(options.show, truncate=60)
 

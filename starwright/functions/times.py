@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import trim
 
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _MONTH_FIRST_DATE = r"\A(\d\d)/(\d\d)/(\d{4})"
@@ -37,12 +39,14 @@ def normalize_time(text: Column) -> Column:
     return F.when(is_time(text), text).otherwise(format_time(_cast_matching(year_first, f"{_DATE}([ T]{_CLOCK})?")))
 
 
-def format_time(time: Column) -> Column:
-    """Write a whole-second time as ``yyyy-MM-dd HH:mm:ss``.
+def format_time(time: Column, pattern: str = STANDARD_FORMAT) -> Column:
+    """Write a whole-second time by a Spark datetime pattern.
 
     ``date_format`` would pass through the session's zone and shift times inside a daylight saving gap.
     """
-    return time.cast("string")
+    if pattern == STANDARD_FORMAT:
+        return time.cast("string")
+    return F.get_json_object(F.to_json(F.struct(time.alias("time")), {"timestampNTZFormat": pattern}), "$.time")
 
 
 def month_of(text: Column) -> Column:

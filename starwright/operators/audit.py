@@ -272,10 +272,14 @@ def audit_log(tables: Iterable[AuditedTable], run_time: datetime | None = None)
     return stack(table.log() for table in tables).withColumn("run_time", stamp)
 
 
-def summarize_steps(log: DataFrame, *more_keys: str) -> DataFrame:
-    """The number of entries and the affected columns of each step, split by ``more_keys`` of the log."""
-    columns = F.array_join(F.array_sort(F.collect_set("column_name")), ", ")
-    return log.groupBy("step", *more_keys).agg(F.count("*").alias("changes"), columns.alias("columns_affected"))
+def affected_columns() -> Column:
+    """Aggregate log entries to the sorted list of the columns that they name."""
+    return F.array_join(F.array_sort(F.collect_set("column_name")), ", ")
+
+
+def summarize_steps(log: DataFrame) -> DataFrame:
+    """The number of entries and the affected columns of each step."""
+    return log.groupBy("step").agg(F.count("*").alias("changes"), affected_columns().alias("columns_affected"))
 
 
 def removal_counts(log: DataFrame) -> DataFrame:

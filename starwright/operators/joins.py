@@ -78,6 +78,6 @@ def within_range_of(frame: DataFrame, stored: DataFrame, column: str) -> DataFra
     return stored.filter(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def stack(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name; with ``fill``, those that a frame lacks are null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=fill), frames)

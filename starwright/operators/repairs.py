@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import text
 from starwright.functions.numbers import clip, number
-from starwright.functions.times import normalize_time
+from starwright.functions.times import STANDARD_FORMAT, format_time, normalize_time, parse_time
 from starwright.operators.audit import AuditedTable
 from starwright.operators.joins import lookup
 
@@ -67,18 +67,20 @@ def repair_place_names(table: AuditedTable, column: str) -> AuditedTable:
     )
 
 
-def normalize_dates(table: AuditedTable, columns: Sequence[str]) -> AuditedTable:
-    """Rewrite times of mixed formats as ``yyyy-MM-dd HH:mm:ss`` text; unreadable ones become null."""
+def normalize_dates(table: AuditedTable, columns: Sequence[str], pattern: str = STANDARD_FORMAT) -> AuditedTable:
+    """Rewrite times of mixed formats as text in one ``pattern``; unreadable ones become null."""
     values = {column: normalize_time(F.col(column)) for column in columns}
-    return table.update("normalize_dates", values, "times are written yyyy-MM-dd HH:mm:ss")
+    if pattern != STANDARD_FORMAT:
+        values = {column: format_time(parse_time(value), pattern) for column, value in values.items()}
+    return table.update("normalize_dates", values, f"times are written {pattern}")
 
 
-def winsorize(table: AuditedTable, bounds: Bounds, is_outlier: Column) -> AuditedTable:
+def winsorize(table: AuditedTable, bounds: Bounds, is_outlier: Column, cause: str = "outlier") -> AuditedTable:
     """Clip each column to its ``(low, high)`` bounds, but only in the rows where ``is_outlier`` is true."""
     values, reasons = {}, {}
     for column, (low, high) in bounds.items():
         values[column] = F.when(is_outlier, clip(F.col(column), number(low), number(high))).otherwise(F.col(column))
-        reasons[column] = f"outlier clipped to [{low}, {high}]"
+        reasons[column] = f"{cause} clipped to [{low}, {high}]"
     return table.update("winsorize", values, reasons)
 
 

@@ -13,11 +13,11 @@ from starwright.functions.times import month_of
 from starwright.operators.constraints import orphan_values
 from starwright.operators.deadlines import count_late_events
 from starwright.operators.duplicates import duplicate_rows, repeated_keys
-from starwright.operators.joins import stack
+from starwright.operators.joins import lookup, stack
 from starwright.operators.quality import COMPLETENESS, DIMENSIONS, SCORE_COLUMNS, UNIQUENESS, VALIDITY, check_counts
 from starwright.operators.quality_reports import compare_tables, overall_scores
 from starwright.plans import marketplace as m
-from starwright.plans.csv_import import parse_exports, save_faults
+from starwright.plans.csv_import import read_exports, save_faults
 from starwright.plans.quality_rules import Rulebook
 from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together, run_together
@@ -83,7 +83,7 @@ def assess_raw_tables(
         return scorecards
 
     with scratch_scope(spark):
-        if exports := parse_exports(spark, source):
+        if exports := read_exports(spark, source):
             save_faults(spark, exports, output)
         return run_together(
             spark,
@@ -94,6 +94,26 @@ def assess_raw_tables(
         )[0]
 
 
+def assess_csv_exports(
+    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
+) -> DataFrame:
+    """Read the six tables from CSV exports, and return their scores beside what was loaded, set aside or lost in casts.
+
+    Each export is parsed once. Writes ``scorecards``, ``quarantine``, ``failed_casts`` and ``csv_report``.
+    """
+    output, names = output or new_folder(spark, "assessment"), {f"raw_{m.STORED_NAMES[t]}": t for t in m.TABLES}
+    with scratch_scope(spark):
+        exports = dict(map_together(spark, lambda name: (name, m.read_export(spark, source, name)), names))
+        rulebook = Rulebook.of(spark, source, tuning, {names[name]: export.rows for name, export in exports.items()})
+        counts, _ = run_together(
+            spark,
+            lambda: save_faults(spark, exports, output),
+            lambda: write_scorecards(score_tables(spark, rulebook), f"{output}/scorecards"),
+        )
+    scores = saved_scorecards(spark, output).select("table_name", "dimension", "score", "issues")
+    return lookup(scores, counts.replace(names).withColumnRenamed("export_name", "table_name"), ["table_name"])
+
+
 def _scores(spark: SparkSession, source: str, *tables: str, tuning: Tuning = DEFAULTS) -> DataFrame:
     return score_tables(spark, Rulebook.of(spark, source, tuning), tables).select(*SCORE_COLUMNS)
 

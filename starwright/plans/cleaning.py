@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.times import format_time
+from starwright.functions.times import STANDARD_FORMAT, format_time
 from starwright.operators.audit import AuditedTable, audit_log, removal_counts, summarize_steps
 from starwright.operators.deletion import Tables
 from starwright.operators.joins import lookup, stack
@@ -22,6 +22,7 @@ from starwright.plans.cascade import cascade_to_orders_and_items
 from starwright.plans.quality_rules import Rulebook
 from starwright.plans.tuning import DEFAULTS, Tuning
 from starwright.session import map_together, run_together
+from starwright.sources import files
 from starwright.sources.csv_files import write_csv, write_report
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import materialize, new_folder, scratch_scope
@@ -51,15 +52,24 @@ ROW_COUNT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Cleaned:
-    """The six tables with their history, and the orders as they were before missing times were dealt with."""
+    """The result of cleaning.
+
+    Attributes:
+        tables: The six tables with their history.
+        orders_with_gaps: The orders as they were before missing times were dealt with.
+        voted_items: The surviving items with what winsorizing added to them, if it was run.
+        date_format: The pattern in which order times are to be saved.
+    """
 
     tables: Tables
     orders_with_gaps: DataFrame
+    voted_items: DataFrame
+    date_format: str
 
-    def rows(self) -> dict[str, DataFrame]:
+    def rows(self, date_format: str = STANDARD_FORMAT) -> dict[str, DataFrame]:
         """The surviving rows in the raw tables' layout, so with order times as text."""
         frames = {name: table.rows for name, table in self.tables.items()}
-        as_text = {time: format_time(F.col(time)) for time in m.ORDER_TIMES}
+        as_text = {time: format_time(F.col(time), date_format) for time in m.ORDER_TIMES}
         return {**frames, m.ORDER: frames[m.ORDER].withColumns(as_text)}
 
 
@@ -108,11 +118,12 @@ def clean(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, winsorize
         tables, orders_with_gaps = cascade_to_orders_and_items({**raw, **parents})
         items = tables[m.ITEM].materialized()
         if winsorize:
-            items = _apply(items, partial(steps.winsorize_amounts, tuning=tuning))
+            items = steps.winsorize_items(items, tuning)[0].materialized()
         return {**tables, m.ITEM: items}, orders_with_gaps
 
     dictionary, (tables, orders_with_gaps) = run_together(spark, clean_dictionary, clean_sales)
-    return Cleaned({**tables, m.CATEGORY: dictionary}, orders_with_gaps)
+    finished = {**tables, m.CATEGORY: dictionary, m.ITEM: tables[m.ITEM].drop(*steps.VOTE_COLUMNS)}
+    return Cleaned(finished, orders_with_gaps, tables[m.ITEM].rows, tuning.date_format)
 
 
 def save_audit_log(tables: Iterable[AuditedTable], output: str) -> DataFrame:
@@ -120,8 +131,9 @@ def save_audit_log(tables: Iterable[AuditedTable], output: str) -> DataFrame:
     return write_table(audit_log(tables), f"{output}/audit_log")
 
 
-def _save(spark: SparkSession, cleaned: Cleaned, output: str) -> None:
-    rows = cleaned.rows()
+def save_cleaned(spark: SparkSession, cleaned: Cleaned, output: str) -> None:
+    """Write the tables, the log and the reports that :func:`clean_raw_tables` lists."""
+    rows = cleaned.rows(cleaned.date_format)
 
     def save_log() -> None:
         log = save_audit_log(cleaned.tables.values(), output)
@@ -137,18 +149,11 @@ def _save(spark: SparkSession, cleaned: Cleaned, output: str) -> None:
 
     def save_tables() -> None:
         map_together(spark, lambda name: write_csv(rows[name], m.cleaned_path(output, name)), m.TABLES)
+        files.write_text(spark, m.time_format_path(output), cleaned.date_format)
 
     run_together(spark, save_tables, save_log, save_gaps)
 
 
-def write_cleaned(spark: SparkSession, source: str, output: str | None, tuning: Tuning) -> str:
-    """Run the cleaning job, free its intermediate tables, and return the folder that holds its output."""
-    output = output or new_folder(spark, "cleaning")
-    with scratch_scope(spark):
-        _save(spark, clean(spark, source, tuning), output)
-    return output
-
-
 def clean_raw_tables(
     spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
 ) -> DataFrame:
@@ -157,7 +162,9 @@ def clean_raw_tables(
     Writes ``cleaned_<table>.csv`` for all six, ``audit_log``, ``audit_summary``, ``rows_removed`` and
     ``missing_before_after``.
     """
-    output = write_cleaned(spark, source, output, tuning)
+    output = output or new_folder(spark, "cleaning")
+    with scratch_scope(spark):
+        save_cleaned(spark, clean(spark, source, tuning), output)
     orders, items = (m.read_cleaned(spark, output, table) for table in (m.ORDER, m.ITEM))
     item_counts = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return lookup(m.with_parsed_times(orders), item_counts, ["order_id"])
@@ -166,16 +173,11 @@ def clean_raw_tables(
 def cleaned_order_items(
     spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
 ) -> DataFrame:
-    """Run the whole cleaning job and return the surviving items as written, with their winsorized amounts."""
-    return m.read_cleaned(spark, write_cleaned(spark, source, output, tuning), m.ITEM)
-
-
-def clean_audit_summary(
-    spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
-) -> DataFrame:
-    """Run the whole cleaning job and count its audit entries per step, table and action."""
-    log = spark.read.parquet(f"{write_cleaned(spark, source, output, tuning)}/audit_log")
-    return summarize_steps(log, "table_name", "action")
+    """Run the whole cleaning job and return the surviving items, with their amounts both winsorized and raw."""
+    with scratch_scope(spark) as keep:
+        cleaned = clean(spark, source, tuning)
+        save_cleaned(spark, cleaned, output or new_folder(spark, "cleaning"))
+        return keep(cleaned.voted_items.select(*m.used_columns(m.ITEM), *steps.RAW_AMOUNTS), "items")
 
 
 def clean_step_counts(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:

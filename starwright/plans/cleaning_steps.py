@@ -15,7 +15,7 @@ from starwright.operators.constraints import orphan_values
 from starwright.operators.deletion import Tables
 from starwright.operators.imputation import impute_mean_times
 from starwright.operators.joins import flag_members, lookup
-from starwright.operators.matching import apply_corrections, find_corrections
+from starwright.operators.matching import find_corrections
 from starwright.operators.numbering import number_rows
 from starwright.operators.profiling import Distributions
 from starwright.plans import marketplace as m
@@ -37,6 +37,11 @@ CATEGORY_DEDUPE = "category_dedupe"
 SHIPPED_EARLY_REASON = "handed to the carrier before the purchase"
 _BLOCKED_REASON = "city is on the deny list"
 _UNCATEGORIZED_REASON = "has no category"
+BY_BOTH_RULES = "outlier by fences and modified z-score"
+
+# What winsorizing adds to the items.
+RAW_AMOUNTS = tuple(f"{name}_before" for name in m.AMOUNT_NAMES.values())
+VOTE_COLUMNS = (*RAW_AMOUNTS, *VOTERS, "votes", "is_outlier")
 
 # The number of products from which an unknown category counts as real.
 PROMOTION_MINIMUM = 2
@@ -50,12 +55,6 @@ def category_corrections(tables: Tables, tuning: Tuning = DEFAULTS) -> DataFrame
     return find_corrections(tables[m.PRODUCT].rows, m.CATEGORY_NAME, names, tuning.similarity_cutoff)
 
 
-def correct_categories(tables: Tables, tuning: Tuning = DEFAULTS) -> Tables:
-    """Correct misspelt product categories to the closest dictionary name."""
-    corrections = category_corrections(tables, tuning)
-    return {**tables, m.PRODUCT: apply_corrections(tables[m.PRODUCT], m.CATEGORY_NAME, corrections)}
-
-
 def unknown_categories(tables: Tables) -> DataFrame:
     """The product categories that the dictionary lacks, each with its ``row_count``."""
     unknown = orphan_values(tables[m.PRODUCT].rows, tables[m.CATEGORY].rows, m.PRODUCT_CATEGORY)
@@ -235,16 +234,14 @@ def normalize_category_labels(tables: Tables) -> Tables:
 
 
 def winsorize_items(items: AuditedTable, tuning: Tuning = DEFAULTS) -> tuple[AuditedTable, repairs.Bounds]:
-    """Clip both amounts of the items voted outliers; return the items with ``is_outlier``, and the bounds."""
+    """Clip both amounts of the items voted outliers; return the items with :data:`VOTE_COLUMNS`, and the bounds."""
     amounts = Distributions(items.rows, m.AMOUNTS, low=tuning.winsor_low, high=tuning.winsor_high)
-    voted = items.transform(lambda frame: vote_on_amounts(frame, amounts, tuning)).drop(*VOTERS, "votes")
+    items = items.with_columns(dict(zip(RAW_AMOUNTS, map(F.col, m.AMOUNTS))))
+    voted = items.transform(lambda frame: vote_on_amounts(frame, amounts, tuning))
     bounds = {column: (found.low, found.high) for column, found in amounts.quartiles.items()}
-    return repairs.winsorize(voted, bounds, F.col("is_outlier")), bounds
-
-
-def winsorize_amounts(tables: Tables, tuning: Tuning = DEFAULTS) -> Tables:
-    """Clip price and freight to their outer percentiles, but only in the items voted outliers."""
-    return {**tables, m.ITEM: winsorize_items(tables[m.ITEM], tuning)[0].drop("is_outlier")}
+    is_outlier, by_both = F.col("is_outlier"), F.col("by_iqr") & F.col("by_modified_z")
+    clipped = repairs.winsorize(voted, bounds, is_outlier & by_both, BY_BOTH_RULES)
+    return repairs.winsorize(clipped, bounds, is_outlier & ~by_both, "outlier by vote"), bounds
 
 
 def repair_chronology(tables: Tables) -> Tables:

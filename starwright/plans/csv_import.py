@@ -2,50 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starwright.operators.joins import stack
 from starwright.plans import marketplace as m
 from starwright.session import map_together
 from starwright.sources import files
-from starwright.sources.csv_files import write_report
-from starwright.sources.exports import ExportFormat, ParsedExport, parse_export
+from starwright.sources.csv_files import read_csv, write_report
+from starwright.sources.exports import MAX_RECORD_LINES, ParsedExport
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import new_folder, scratch_scope
 
-_REPORT = "export_name string, loaded_rows bigint, quarantined_lines bigint, failed_casts bigint"
 
-
-def parse_exports(spark: SparkSession, source: str, layout: ExportFormat = ExportFormat()) -> dict[str, ParsedExport]:
+def read_exports(spark: SparkSession, source: str, max_record_lines: int = MAX_RECORD_LINES) -> dict[str, ParsedExport]:
     """Every input table that ``source`` holds as ``<name>.csv``, by name."""
     present = [name for name in m.INPUT_SCHEMAS if files.exists(spark, f"{source}/{name}.csv")]
+    return dict(map_together(spark, lambda name: (name, m.read_export(spark, source, name, max_record_lines)), present))
 
-    def parse(name: str) -> tuple[str, ParsedExport]:
-        return name, parse_export(spark, f"{source}/{name}.csv", m.INPUT_SCHEMAS[name], layout)
 
-    return dict(map_together(spark, parse, present))
+def save_faults(spark: SparkSession, exports: Mapping[str, ParsedExport], output: str) -> DataFrame:
+    """Write the exports' ``quarantine``, ``failed_casts`` per column and counts in ``csv_report``; return the last."""
 
+    def of_each(part: Callable[[ParsedExport], DataFrame]) -> DataFrame:
+        return stack(part(export).select(F.lit(name).alias("export_name"), "*") for name, export in exports.items())
 
-def save_faults(spark: SparkSession, exports: Mapping[str, ParsedExport], output: str) -> DataFrame:
-    """Write the broken lines of each export to ``quarantine/<name>`` and the counts to ``csv_report``; return those."""
-    map_together(spark, lambda name: write_table(exports[name].quarantine, f"{output}/quarantine/{name}"), exports)
-    counts = [{"export_name": name, **export.counts} for name, export in exports.items()]
-    report = spark.createDataFrame(counts, _REPORT)
-    write_report(report, f"{output}/csv_report", "export_name")
-    return report
+    counts = of_each(ParsedExport.counts)
+    write_table(of_each(lambda export: export.quarantine), f"{output}/quarantine")
+    write_report(of_each(ParsedExport.failed_casts), f"{output}/failed_casts", "export_name", "column_name")
+    write_report(counts, f"{output}/csv_report", "export_name")
+    return read_csv(spark, f"{output}/csv_report", counts.schema)
 
 
 def import_csv_exports(
-    spark: SparkSession, source: str, output: str | None = None, layout: ExportFormat = ExportFormat()
+    spark: SparkSession, source: str, output: str | None = None, max_record_lines: int = MAX_RECORD_LINES
 ) -> DataFrame:
     """Convert the CSV exports to Parquet; return the loaded rows, broken lines and failed casts of each.
 
-    Writes ``<name>.parquet``, so that ``output`` can be the source of every other job, ``quarantine/<name>`` and
-    ``csv_report``.
+    Writes ``<name>.parquet``, so that ``output`` can be the source of every other job, and ``quarantine``,
+    ``failed_casts`` and ``csv_report``.
     """
     output = output or new_folder(spark, "import")
     with scratch_scope(spark):
-        exports = parse_exports(spark, source, layout)
+        exports = read_exports(spark, source, max_record_lines)
+        if not exports:
+            raise FileNotFoundError(f"{source} holds no CSV export")
         map_together(spark, lambda name: write_table(exports[name].rows, f"{output}/{name}.parquet"), exports)
         return save_faults(spark, exports, output)

@@ -15,10 +15,12 @@ PARSED_LINES = rf"""(
           FROM csv_lines)
     WHERE line_no <> 1 AND line <> ',')"""
 
-ITEM_RECORDS = rf"""
+
+def _item_records(limit: str) -> str:
+    return rf"""
 SELECT file_name, fields[1] AS order_id,
        CASE WHEN regexp_full_match(fields[2], '\d+') THEN try_cast(fields[2] AS BIGINT) END AS order_item_id,
-       fields[3] AS product_id, fields[4] AS seller_id, {time("fields[5]")} AS shipping_limit_date,
+       fields[3] AS product_id, fields[4] AS seller_id, {limit} AS shipping_limit_date,
        CASE WHEN regexp_full_match(fields[6], '-?\d+(\.\d+)?') THEN try_cast(fields[6] AS DOUBLE) END AS price,
        CASE WHEN regexp_full_match(fields[7], '-?\d+(\.\d+)?') THEN try_cast(fields[7] AS DOUBLE) END AS freight_value,
        (fields[2] IS NOT NULL AND order_item_id IS NULL)::INT
@@ -27,6 +29,10 @@ SELECT file_name, fields[1] AS order_id,
        AS failed_casts
 FROM {PARSED_LINES} WHERE feed = 'order_items' AND sound"""
 
+
+ITEM_RECORDS = _item_records(time("fields[5]"))
+ITEM_RECORDS_WITH_TEXT_LIMIT = _item_records("fields[5]")
+
 SELLER_RECORDS = f"""
 SELECT fields[1] AS seller_id, fields[2] AS seller_zip_code_prefix, fields[3] AS seller_city, fields[4] AS seller_state
 FROM {PARSED_LINES} WHERE feed = 'sellers' AND sound"""

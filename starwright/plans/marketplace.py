@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.functions.numbers import nan_as_null
-from starwright.functions.times import parse_time
+from starwright.functions.times import STANDARD_FORMAT, format_time, parse_time
 from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import Field, ForeignKey, TableSchema
 from starwright.session import JOIN_SETTINGS, set_defaults
 from starwright.sources import files
 from starwright.sources.csv_files import read_csv
-from starwright.sources.exports import parse_export
+from starwright.sources.exports import MAX_RECORD_LINES, ParsedExport, parse_export
+from starwright.sources.landing import Feed, data_lines, scan_landing
+from starwright.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +42,8 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIMES)
 SHIPPING_LIMIT = "shipping_limit_date"
 ITEM_KEY = ("order_id", "order_item_id")
 AMOUNTS = ("price", "freight_value")
+# What the amounts are called where their names are part of longer ones.
+AMOUNT_NAMES = dict(zip(AMOUNTS, ("price", "freight")))
 CATEGORY_NAME = "product_category_name"
 CATEGORY_TRANSLATION = "product_category_name_english"
 # The city and state columns of the tables that have an address.
@@ -56,6 +60,9 @@ STORED_NAMES = {
     ITEM: "order_items",
 }
 
+# A folder of CSV exports may hold further parts of them in this sub-folder, with one feed per stored name.
+LANDING = "landing"
+
 _ORDER_DDL = ", ".join(f"{column} string" for column in ORDER_COLUMNS)
 
 # The inputs as they are exported. Times are text, because they come in several formats.
@@ -161,15 +168,36 @@ def read_input_files(spark: SparkSession, name: str, table_path: str, paths: lis
     if table_path.endswith(".parquet"):
         partitioned_below = {"basePath": table_path} if files.is_folder(spark, table_path) else {}
         return nan_as_null(spark.read.schema(INPUT_SCHEMAS[name]).options(**partitioned_below).parquet(*paths))
-    export = parse_export(spark, paths, INPUT_SCHEMAS[name])
-    if export.counts["quarantined_lines"] or export.counts["failed_casts"]:
-        logger.warning("%s has faults, which import_csv_exports saves: %s", table_path, export.counts)
+    return _sound_rows(parse_export(spark, paths, INPUT_SCHEMAS[name]), table_path)
+
+
+def _sound_rows(export: ParsedExport, path: str) -> DataFrame:
+    counts = export.counts().first()
+    if counts.quarantined_lines or counts.failed_casts:
+        logger.warning("%s has faults, which import_csv_exports saves: %s", path, counts.asDict())
     return nan_as_null(export.rows)
 
 
+def read_export(spark: SparkSession, source: str, name: str, max_record_lines: int = MAX_RECORD_LINES) -> ParsedExport:
+    """The export ``<name>.csv`` together with its landed parts, in which no record spans lines."""
+    set_defaults(spark, JOIN_SETTINGS)
+    export = parse_export(spark, f"{source}/{name}.csv", INPUT_SCHEMAS[name], max_record_lines)
+    feed = Feed(name.removeprefix("raw_"), dict(export.rows.dtypes))
+    landed = f"{source}/{LANDING}/feed={feed.name}"
+    if not files.exists(spark, landed):
+        return export
+    lines = materialize(data_lines(scan_landing(spark.read, landed)), "lines")
+    return ParsedExport(
+        export.records.unionByName(feed.typed(lines).drop("file_name")),
+        export.quarantine.unionByName(lines.filter(~feed.accepts_line()).drop("feed")),
+    )
+
+
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of :data:`INPUT_SCHEMAS`, whole."""
+    """One of :data:`INPUT_SCHEMAS`, whole and read as by :func:`read_input_files`."""
     path = input_path(spark, source, name)
+    if path.endswith(".csv"):
+        return _sound_rows(read_export(spark, source, name), path)
     return read_input_files(spark, name, path, [path])
 
 
@@ -183,10 +211,24 @@ def cleaned_path(folder: str, table: str) -> str:
     return f"{folder}/cleaned_{STORED_NAMES[table]}.csv"
 
 
-def read_cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of the six tables as the cleaning job wrote it."""
+def used_schema(table: str) -> StructType:
+    """The declared types of :func:`used_columns`."""
     declared = StructType.fromDDL(INPUT_SCHEMAS[f"raw_{STORED_NAMES[table]}"])
-    return read_csv(spark, cleaned_path(folder, table), StructType([declared[name] for name in used_columns(table)]))
+    return StructType([declared[name] for name in used_columns(table)])
+
+
+def time_format_path(folder: str) -> str:
+    """Where the cleaning job notes the format in which it wrote the order times."""
+    return f"{cleaned_path(folder, ORDER)}/_TIME_FORMAT"
+
+
+def read_cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the six tables as the cleaning job wrote it, but with order times in the standard format."""
+    rows = read_csv(spark, cleaned_path(folder, table), used_schema(table))
+    pattern = files.read_text(spark, time_format_path(folder)) if table == ORDER else None
+    if pattern in (None, STANDARD_FORMAT):
+        return rows
+    return rows.withColumns({time: format_time(F.to_timestamp_ntz(time, F.lit(pattern))) for time in ORDER_TIMES})
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:

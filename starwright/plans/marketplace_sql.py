@@ -57,7 +57,8 @@ def mixed_time(text: str) -> str:
 
 def is_orphan(column: str, parent: str) -> str:
     """Whether a reference is empty or has no parent row; false for null."""
-    return f"({column} IS NOT NULL AND ({column} = '' OR {column} NOT IN (SELECT {column} FROM {parent})))"
+    known = f"SELECT {column} FROM {parent} WHERE {column} IS NOT NULL"
+    return f"({column} IS NOT NULL AND ({column} = '' OR {column} NOT IN ({known})))"
 
 
 def tally(condition: str) -> str:

@@ -82,11 +82,12 @@ class Rulebook:
         return [lambda value: value != "", OneOf(key.parent_keys(self.load(key.parent)))]
 
     def _order_rules(self) -> QualityRules:
+        last_year = None if self.tuning.allow_future else self.tuning.last_year
         return QualityRules(
             unique=["order_id"],
             validity={"customer_id": self._has_parent(m.ORDER_CUSTOMER), **{time: [is_time] for time in m.ORDER_TIMES}},
             consistency={"unique_key": Unique(["order_id"]), **chronology_rules()},
-            timeliness=YearRange(parse_time(F.col(m.PURCHASE)), self.tuning.first_year, self.tuning.last_year),
+            timeliness=YearRange(parse_time(F.col(m.PURCHASE)), self.tuning.first_year, last_year),
         )
 
     def _item_rules(self) -> QualityRules:

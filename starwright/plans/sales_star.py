@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null, first_label, holds
 from starwright.operators.constraints import Field
-from starwright.operators.joins import fan_out, flag_members, lookup, padded_for
+from starwright.operators.joins import fan_out, flag_members, lookup, padded_for, stack
 from starwright.operators.star import Dimension, Star
 from starwright.plans import marketplace as m
 from starwright.sources.workspace import materialize
@@ -132,6 +132,15 @@ def facts_of(groups: DataFrame) -> DataFrame:
     return groups.filter(F.isnull("outcome")).select(*SALES.grain, *m.AMOUNTS)
 
 
+def fact_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows that, summed per ``order_id``, give the ``fact_keys`` that it claims and the ``fact_count`` it wins."""
+    complete = candidate_rows(tables).filter(F.isnull("outcome"))
+    claims = materialize(complete.select(*SALES.grain, "order_id").distinct(), "fact-keys")
+    winners = claims.groupBy(*SALES.grain).agg(F.min("order_id").alias("order_id"))
+    sides = {"fact_keys": claims, "fact_count": winners}
+    return stack((rows.select("order_id", F.lit(1).alias(name)) for name, rows in sides.items()), fill=True)
+
+
 def _total_shares(groups: DataFrame, shares: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Totals per outcome, where ``shares`` divide each total of a complete group among further outcomes."""
 

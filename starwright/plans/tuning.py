@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
+from starwright.functions.times import STANDARD_FORMAT
 
-def _setting(default: float, meaning: str) -> Any:
+
+def _setting(default: float | str, meaning: str) -> Any:
     return field(default=default, metadata={"meaning": meaning})
 
 
@@ -19,6 +21,8 @@ class Tuning:
 
     first_year: int = _setting(2016, "orders bought before this year are untimely")
     last_year: int = _setting(2018, "orders bought after this year are untimely")
+    allow_future: bool = _setting(False, "no order is untimely for being bought too late")
+    date_format: str = _setting(STANDARD_FORMAT, "the Spark pattern in which cleaned order times are written")
     history_end_year: int = _setting(2018, "models that are fitted once learn from shipping limits before this year")
     fence_multiplier: float = _setting(3.0, "how many interquartile ranges the fences lie beyond the quartiles")
     z_threshold: float = _setting(3.0, "the z-score above which an amount is an outlier")
@@ -42,3 +46,22 @@ class Tuning:
 
 
 DEFAULTS = Tuning()
+STRICT = Tuning(
+    first_year=2017,
+    fence_multiplier=1.5,
+    modified_z_threshold=3.0,
+    forest_contamination=0.05,
+    min_votes=1,
+    winsor_low=0.05,
+    winsor_high=0.95,
+)
+LENIENT = Tuning(
+    first_year=2014,
+    last_year=2020,
+    fence_multiplier=4.5,
+    modified_z_threshold=5.0,
+    forest_contamination=0.01,
+    min_votes=3,
+    winsor_low=0.005,
+    winsor_high=0.995,
+)

@@ -16,6 +16,7 @@ from starwright.operators.imputation import Fill, flag_missing, impute, impute_c
 from starwright.operators.joins import lookup, stack
 from starwright.operators.matching import apply_corrections, cluster_spellings
 from starwright.operators.missingness import compare_missing
+from starwright.operators.numbering import number_rows
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
 from starwright.plans.cleaning import save_audit_log
@@ -85,6 +86,31 @@ def city_spelling_clusters(spark: SparkSession, source: str) -> DataFrame:
     return clusters.filter(F.col("city") != "").withColumnRenamed("canonical", "canonical_city")
 
 
+def suggested_city_aliases(spark: SparkSession, source: str) -> DataFrame:
+    """Turn the spelling clusters into new lines for the alias list, leaving out the spellings that it has already.
+
+    Aliases apply in every state, so a spelling that leads its cluster anywhere gets none, and any other gets the
+    target that most of its rows lead to.
+    """
+    aliases, rows = m.read_input(spark, source, "city_aliases"), F.col("row_count")
+    leads = city_spelling_clusters(spark, source).groupBy(F.col("city").alias("spelling"), "canonical_city")
+    variants = (
+        leads.agg(F.sum(rows).alias("row_count"))
+        .groupBy("spelling")
+        .agg(
+            F.min(F.struct(-rows, "canonical_city"))["canonical_city"].alias("canonical"),
+            F.sum(rows).alias("row_count"),
+            F.every(F.col("spelling") != F.col("canonical_city")).alias("is_variant"),
+        )
+        .filter("is_variant")
+    )
+    listed = aliases.select(text.fold(F.col("spelling")).alias("spelling"))
+    new = AuditedTable.of(lookup(variants, listed, ["spelling"], "left_anti"), "aliases", ["spelling"])
+    named = repairs.canonicalize(repairs.standardize_strings(new, ["canonical"], "title"), "canonical", aliases)
+    last_line = aliases.agg(F.max("line_no")).first()[0] or 0
+    return number_rows(named.rows.drop("is_variant"), "line_no", last_line + 1, ["spelling"])
+
+
 def normalize_order_dates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rewrite order times of mixed formats in one, counting those lost. Also writes ``failed_dates`` per column."""
     output = output or new_folder(spark, "repair")
@@ -109,13 +135,12 @@ def winsorize_amounts(
     spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
 ) -> DataFrame:
     """Clip the amounts of the items voted outliers; return every item's amounts before and after, and the bounds."""
-    originals = {f"_raw_{amount}": F.col(amount) for amount in m.AMOUNTS}
     raw = m.read_table(spark, source, m.ITEM).select(*m.ITEM_KEY, *m.AMOUNTS)
-    items, bounds = steps.winsorize_items(m.audited(raw, m.ITEM).with_columns(originals), tuning)
+    items, bounds = steps.winsorize_items(m.audited(raw, m.ITEM), tuning)
     items = items.materialized()
-    _log(spark, output, items)
+    _log(spark, output, items.drop(*steps.VOTE_COLUMNS))
     limits = [number(limit) for amount in m.AMOUNTS for limit in bounds[amount]]
-    return items.rows.select(*m.ITEM_KEY, *originals, *limits, "is_outlier", *m.AMOUNTS).toDF(
+    return items.rows.select(*m.ITEM_KEY, *steps.RAW_AMOUNTS, *limits, "is_outlier", *m.AMOUNTS).toDF(
         *m.ITEM_KEY,
         *m.AMOUNTS,
         *("price_low", "price_high", "freight_low", "freight_high"),

@@ -81,6 +81,17 @@ clusters AS (
 SELECT places.*, canonical_city, cluster_size
 FROM places JOIN clusters ON clusters.state = places.state AND origin = city"""
 
+SUGGESTED_ALIASES = f"""
+SELECT (SELECT coalesce(max(line_no), 0) FROM city_aliases) + row_number() OVER (ORDER BY city) AS line_no,
+       city AS spelling, {canonical_city("titled")} AS canonical, total::BIGINT AS row_count
+FROM (
+    SELECT *, {title_case("target")} AS titled
+    FROM (
+        SELECT city, first(canonical_city ORDER BY share DESC, canonical_city) AS target, sum(share) AS total
+        FROM (SELECT city, canonical_city, sum(row_count) AS share FROM ({SPELLING_CLUSTERS}) GROUP BY ALL)
+        GROUP BY city HAVING bool_and(city <> canonical_city)))
+WHERE city NOT IN (SELECT lower({trim("spelling")}) FROM city_aliases)"""
+
 NORMALIZED_ORDER_DATES = f"""
 SELECT order_id, {each(f"({mixed_time('@')})::VARCHAR AS @", m.ORDER_TIMES)},
        {each(f"(raw_orders.@ IS NOT NULL AND {mixed_time('raw_orders.@')} IS NULL)::INT", m.ORDER_TIMES, " + ")}

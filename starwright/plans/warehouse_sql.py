@@ -14,7 +14,8 @@ _PLACES = (*m.LOCATIONS[m.CUSTOMER], *m.LOCATIONS[m.SELLER])
 _GRAIN = ", ".join((m.CATEGORY_NAME, *_PLACES, *m.ORDER_TIMES, "order_item_id"))
 
 
-def _judged_items(tables: Mapping[str, str]) -> str:
+def judged_items(tables: Mapping[str, str]) -> str:
+    """Every joined item row with its ``outcome`` on the way into the fact table."""
     return f"""
     SELECT *, coalesce(fault, CASE WHEN row_number() OVER grain = 1 THEN 'loaded'
                                    WHEN order_id = first(order_id) OVER grain THEN 'repeated'
@@ -33,7 +34,7 @@ def _judged_items(tables: Mapping[str, str]) -> str:
 
 def facts(tables: Mapping[str, str]) -> str:
     """The facts with their natural values."""
-    return f"SELECT {_GRAIN}, price, freight_value FROM ({_judged_items(tables)}) WHERE outcome = 'loaded'"
+    return f"SELECT {_GRAIN}, price, freight_value FROM ({judged_items(tables)}) WHERE outcome = 'loaded'"
 
 
 def star_sizes(tables: Mapping[str, str]) -> str:
@@ -57,12 +58,12 @@ STAR_SIZES = star_sizes(RAW)
 ITEM_OUTCOMES = f"""
 SELECT outcome, count(*) AS row_count, coalesce(sum(price), 0) AS price_total,
        coalesce(sum(freight_value), 0) AS freight_total
-FROM ({_judged_items(RAW)}) GROUP BY outcome"""
+FROM ({judged_items(RAW)}) GROUP BY outcome"""
 
 WIDE_ITEMS = f"""
 SELECT order_id, order_item_id, product_id, seller_id, customer_id, order_status, product_category_name,
        {", ".join((*_PLACES, *m.ORDER_TIMES))}, price, freight_value
-FROM ({_judged_items(RAW)}) WHERE outcome <> 'no_order'"""
+FROM ({judged_items(RAW)}) WHERE outcome <> 'no_order'"""
 
 _HAS_ITEMS = among("order_id", "raw_order_items")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -23,7 +25,7 @@ _DIALECT = {
 }
 # Spark reads a quoted empty field as null unless nulls go by another name. This one is made of Unicode
 # noncharacters, which are reserved for such internal use.
-NULL_STAND_IN = "\uffff\ufffe\uffff"
+_NULL_STAND_IN = "\uffff\ufffe\uffff"
 # Either quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -46,7 +48,7 @@ def write_report(summary: DataFrame, path: str, *order: Column | str, split_by:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote; a header or value that does not fit ``schema`` is an error."""
-    options = {"multiLine": True, "lineSep": "\n", "nullValue": NULL_STAND_IN}
+    options = {"multiLine": True, "lineSep": "\n", "nullValue": _NULL_STAND_IN}
     return spark.read.options(**_DIALECT, **options).csv(path, schema, mode="FAILFAST", enforceSchema=False)
 
 
@@ -74,6 +76,12 @@ def cast_field(text: Column, field: StructField) -> Column:
     return text.try_cast(field.dataType).alias(field.name)
 
 
+def failed_columns(texts: Mapping[str, Column], values: Mapping[str, Column]) -> Column:
+    """The array ``failed_columns``: the names of the ``values`` that are null although their text was not."""
+    failures = (F.when(F.isnotnull(texts[name]) & F.isnull(value), name) for name, value in values.items())
+    return F.array_compact(F.array(*failures).cast("array<string>")).alias("failed_columns")
+
+
 def with_declared_types(fields: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns from text columns by name; null tokens and failed casts become null."""
     return fields.select(*(cast_field(null_tokens_as_null(F.col(field.name)), field) for field in schema))

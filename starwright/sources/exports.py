@@ -1,26 +1,29 @@
-"""Headed CSV exports of other systems. Every line ends up either as a row or in the quarantine."""
+"""Headed CSV exports of other systems. Every line ends up either in a row or in the quarantine.
+
+Files are read line by line, so they are split among tasks. Only the lines that are no record by themselves get
+a second look, in which neighbouring ones are joined if that makes a sound record. So quoted line breaks load, and
+yet an unclosed quote never swallows a sound line.
+"""
 
 from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from starwright.functions.logic import count_true
+from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
-from starwright.sources.csv_files import NULL_STAND_IN, NULL_TOKENS, cast_field, record_pattern
-from starwright.sources.workspace import materialize_and_measure
+from starwright.sources.csv_files import cast_field, failed_columns, null_tokens_as_null, record_pattern
+from starwright.sources.workspace import materialize, materialize_and_measure
 
 LINE_NUMBER = "line_no"
+MAX_RECORD_LINES = 16
 
-_QUOTING = {"escape": '"', "nullValue": NULL_STAND_IN}
-# With a separator that never occurs and no quoting, the CSV reader yields whole lines, and unlike the text reader
-# it drops the header of each file and checks that all headers agree.
-_WHOLE_LINES = {"sep": NULL_STAND_IN, "quote": "", "nullValue": NULL_STAND_IN}
 _PLACE = ("file_path", "file_block_start", "position")
+_LINE = ("file_path", "index")
 
 
 class MalformedExportError(Exception):
@@ -28,103 +31,139 @@ class MalformedExportError(Exception):
 
 
 @dataclass(frozen=True)
-class ExportFormat:
-    """How an export is written.
+class ParsedExport:
+    """An export that was parsed once into scratch tables.
 
     Attributes:
-        multi_line: Whether quoted fields may hold line breaks. If so, each file is read by one task, and a
-            malformed record fails the read, since nobody can tell where it ends. Otherwise files are split
-            among tasks, and a malformed line affects no other.
-        null_tokens: The texts that stand for a missing value. An unquoted empty field always does.
+        records: The sound records with their declared types, and their ``failed_columns``: those that are null
+            because the value did not fit the type.
+        quarantine: ``(file_name, line_text)`` for lines with broken quoting or the wrong number of fields.
     """
 
-    multi_line: bool = False
-    null_tokens: tuple[str, ...] = NULL_TOKENS
+    records: DataFrame
+    quarantine: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The records with the declared columns alone."""
+        return self.records.drop("failed_columns")
 
-@dataclass(frozen=True)
-class ParsedExport:
-    """An export that was parsed once into a scratch table.
+    def failed_casts(self) -> DataFrame:
+        """``(column_name, failed_casts)`` for the columns that have any."""
+        cells = self.records.select(F.explode("failed_columns").alias("column_name"))
+        return cells.groupBy("column_name").agg(F.count("*").alias("failed_casts"))
 
-    Attributes:
-        rows: The sound records with their declared types. A value that does not fit its type is null.
-        quarantine: ``(file_path, line_text)`` for lines with broken quoting or the wrong number of fields.
-        counts: The numbers of ``loaded_rows``, ``quarantined_lines`` and ``failed_casts``.
-    """
+    def counts(self) -> DataFrame:
+        """One row with the numbers of ``loaded_rows``, ``quarantined_lines`` and ``failed_casts``."""
+        lines = self.records.select("failed_columns").unionByName(self.quarantine, allowMissingColumns=True)
+        return lines.agg(
+            F.count("failed_columns").alias("loaded_rows"),
+            F.count("line_text").alias("quarantined_lines"),
+            F.zeroifnull(F.sum(F.array_size("failed_columns"))).alias("failed_casts"),
+        )
 
-    rows: DataFrame
-    quarantine: DataFrame
-    counts: dict[str, int]
 
+def _content(line: Column | str) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _typed(record: Column, names: list[str], declared: StructType) -> Column:
+    """A struct of the declared columns of a sound record whose fields have these ``names``, and its failed casts."""
+
+    def convert(fields: Column) -> Column:
+        present = [field for field in declared if field.name in names]
+        texts = {field.name: null_tokens_as_null(fields[f"_{names.index(field.name)}"]) for field in present}
+        values = {field.name: cast_field(texts[field.name], field) for field in present}
+        return F.struct(*values.values(), failed_columns(texts, values))
 
-def _field_schema(count: int) -> str:
-    return ", ".join(f"field_{index} string" for index in range(count))
+    as_text = ", ".join(f"_{index} string" for index in range(len(names)))
+    return F.transform(F.array(F.from_csv(record, as_text, {"escape": '"'})), convert)[0]
 
 
-def _place() -> list[Column | str]:
-    return ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position")]
+def _with_line_index(unsettled: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each line's ``index`` in its file, from the sizes of the splits in which all ``lines`` were read."""
+    split = ["file_path", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
+    shifted = lookup(unsettled, splits.select(*split, (before - F.col("first")).alias("shift")), split, "inner")
+    return shifted.select(*_PLACE, "line_text", (F.col("position") + F.col("shift")).alias("index"))
 
 
-def _line_records(spark: SparkSession, path: str | list[str], header: str, field_count: int) -> DataFrame:
-    reader = spark.read.options(**_WHOLE_LINES).schema(StructType().add(header, StringType()))
-    line = F.col(f"`{header.replace('`', '``')}`")
-    is_sound = line.rlike(record_pattern(field_count))
-    return reader.csv(path, header=True, enforceSchema=False).select(
-        *_place(),
-        F.when(is_sound, F.from_csv(line, _field_schema(field_count), _QUOTING)).alias("fields"),
-        F.when(~is_sound, line).alias("line_text"),
+def _join_lines(unsettled: DataFrame, field_count: int, max_lines: int) -> DataFrame:
+    """``(*_PLACE, index, size, record)`` for each run of ``size`` adjacent lines that makes a sound record."""
+    index, lines = F.col("index"), F.col("lines")
+    offered = unsettled.select(
+        "file_path",
+        F.explode(F.sequence(index - (max_lines - 1), index)).alias("index"),
+        F.struct(index, "line_text", "file_block_start", "position").alias("line"),
     )
+    adjacent = F.filter(F.sort_array(F.collect_list("line")), lambda line, offset: line["index"] == index + offset)
+    joins = F.transform(lines, lambda _, last: _content(F.array_join(F.slice("lines.line_text", 1, last + 1), "\n")))
+    size = F.array_position(F.transform("joins", lambda text: text.rlike(record_pattern(field_count))), True)
+    found = (
+        offered.groupBy(*_LINE)
+        .agg(adjacent.alias("lines"))
+        .withColumn("joins", joins)
+        .withColumn("size", size.cast("int"))
+        .filter(F.col("size") > 0)
+        .select(*_LINE, "size", F.get("joins", F.col("size") - 1).alias("record"), F.get(lines, 0).alias("first"))
+    )
+    runs = materialize(found.select("*", "first.file_block_start", "first.position").drop("first"), "joined-lines")
+    # No line may be used twice. Where runs overlap, an unclosed quote has run into the start of the later one.
+    inner = _covered(runs).filter(index > F.col("start"))
+    overrunning = lookup(inner, runs, _LINE, "left_semi").select("file_path", F.col("start").alias("index"))
+    return lookup(runs, overrunning, _LINE, "left_anti")
 
 
-def _multi_line_records(spark: SparkSession, path: str | list[str], header: str, field_count: int) -> DataFrame:
-    # The parser takes a quote that is never closed for a last field that runs to the end of the file.
-    quotes = F.sum(F.regexp_count("line_text", F.lit('"'))).alias("quotes")
-    counted = _line_records(spark, path, header, field_count).groupBy("file_path").agg(quotes)
-    if unclosed := counted.filter(F.col("quotes") % 2 == 1).first():
-        raise MalformedExportError(f"{unclosed.file_path} has a quote that is never closed")
-    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
-    reader = spark.read.schema(_field_schema(field_count)).options(**_QUOTING, **strict)
-    records = reader.csv(path, header=True, multiLine=True)
-    no_line = F.lit(None).cast("string").alias("line_text")
-    return records.select(*_place(), F.struct(*records.columns).alias("fields"), no_line)
+def _covered(runs: DataFrame) -> DataFrame:
+    """``(file_path, start, index)`` for every line of every run."""
+    start = F.col("index")
+    indexes = F.explode(F.sequence(start, start + F.col("size") - 1))
+    return runs.select("file_path", start.alias("start"), indexes.alias("index"))
 
 
 def parse_export(
-    spark: SparkSession, path: str | list[str], schema: str, layout: ExportFormat = ExportFormat()
+    spark: SparkSession, path: str | list[str], schema: str, max_record_lines: int = MAX_RECORD_LINES
 ) -> ParsedExport:
-    """Parse CSV files or folders of them, all with the same header, picking the columns of ``schema`` by name.
+    """Parse CSV files or folders of them, picking the columns of ``schema`` by name. Empty lines are skipped.
 
-    If ``schema`` has a ``line_no`` and the export has none, rows are numbered from 1 by file path and position.
+    The lines of a record that spans more than ``max_record_lines`` are quarantined. If ``schema`` has a ``line_no``
+    and the export has none, rows are numbered from 1 by file path and position.
 
     Raises:
-        MalformedExportError: If a declared column is absent.
+        MalformedExportError: If a declared column is absent, or the files' headers differ.
     """
-    first_line = spark.read.options(**_WHOLE_LINES).csv(path, "line string").first()
-    header = first_line.line if first_line else ""
+    scan, declared = spark.read.text(path, lineSep="\n"), StructType.fromDDL(schema)
+    text = _content("value")
+    header = (scan.select(text).first() or [""])[0]
     names = [name.lower() for name in next(csv.reader([header]), [])]
-    declared = StructType.fromDDL(schema)
     if absent := set(declared.names) - {*names, LINE_NUMBER}:
         raise MalformedExportError(f"{path} lacks the columns {sorted(absent)}")
 
-    values, failures = [], []
-    for field in (field for field in declared if field.name in names):
-        raw = F.col("fields")[f"field_{names.index(field.name)}"]
-        text = F.when(~raw.isin(*layout.null_tokens), raw)
-        values.append(cast_field(text, field))
-        failures.append(F.isnotnull(text) & F.isnull(values[-1]))
-    records = (_multi_line_records if layout.multi_line else _line_records)(spark, path, header, len(names))
-    typed = records.select(*_PLACE, "line_text", count_true(failures).alias("failures"), F.struct(*values).alias("row"))
-    stored, counts = materialize_and_measure(
-        typed,
-        "export",
-        loaded_rows=F.count_if(F.isnull("line_text")),
-        quarantined_lines=F.count("line_text"),
-        failed_casts=F.zeroifnull(F.sum("failures")),
+    is_settled = text.rlike(record_pattern(len(names))) & (text != header)
+    judged = scan.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.when(is_settled, _typed(text, names, declared)).alias("row"),
+        F.when(~is_settled, F.col("value")).alias("line_text"),
+    )
+    lines, measured = materialize_and_measure(judged, "export", unsettled=F.count("line_text"))
+    first_lines = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("line_text", "position"))
+    file_count, headed = first_lines.agg(F.count("*"), F.count_if(_content(first_lines[1]) == header)).first()
+    if headed < file_count:
+        raise MalformedExportError(f"The files of {path} have different headers")
+
+    records, broken = lines.filter(F.isnull("line_text")).drop("line_text"), lines.limit(0)
+    if measured["unsettled"] > file_count:
+        unsettled = _with_line_index(lines.dropna(subset="line_text"), lines).filter(F.col("index") > 0)
+        unsettled = materialize(unsettled, "unsettled-lines")
+        runs = _join_lines(unsettled, len(names), max_record_lines)
+        records = records.union(runs.select(*_PLACE, _typed(F.col("record"), names, declared)))
+        broken = lookup(unsettled, _covered(runs), _LINE, "left_anti")
+    numbered = LINE_NUMBER in declared.names and LINE_NUMBER not in names
+    records = (number_rows(records, LINE_NUMBER, 1, _PLACE) if numbered else records).drop(*_PLACE)
+    quarantine = broken.select("file_path", _content("line_text")).toDF("file_name", "line_text")
+    return ParsedExport(
+        records.select("*", "row.*").select(*declared.names, "failed_columns"), quarantine.filter("line_text != ''")
     )
-
-    sound = stored.filter(F.isnull("line_text"))
-    if LINE_NUMBER in declared.names and LINE_NUMBER not in names:
-        rows = number_rows(sound, LINE_NUMBER, 1, _PLACE).select(LINE_NUMBER, "row.*")
-    else:
-        rows = sound.select("row.*")
-    return ParsedExport(rows.select(*declared.names), stored.select("file_path", "line_text").dropna(), counts)

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starwright.functions.logic import count_true
 from starwright.functions.times import parse_time
-from starwright.sources.csv_files import null_tokens_as_null, record_pattern
+from starwright.sources.csv_files import failed_columns, null_tokens_as_null, record_pattern
 from starwright.sources.files import replacing_writer
 
 LINES_PER_PART = 1_000_000
@@ -44,14 +43,18 @@ class Feed:
 
     def records(self, lines: DataFrame) -> DataFrame:
         """Parse the accepted lines. Values that don't fit their type become null and count as failed casts."""
+        return self.typed(lines).withColumn("failed_casts", F.size("failed_columns")).drop("failed_columns")
+
+    def typed(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`records`, but with the names of the ``failed_columns`` in place of their number."""
         as_text = ", ".join(f"{name} string" for name in self.fields)
         parsed = lines.filter(self.accepts_line()).select(
             "file_name", F.inline(F.array(F.from_csv("line_text", as_text, {"escape": '"'})))
         )
         text = parsed.withColumns({name: null_tokens_as_null(F.col(name)) for name in self.fields})
         casts = {name: _strict_cast(F.col(name), kind) for name, kind in self.fields.items() if kind != "string"}
-        failures = count_true(F.isnotnull(name) & F.isnull(value) for name, value in casts.items())
-        return text.withColumns({**casts, "failed_casts": failures})
+        failures = failed_columns({name: F.col(name) for name in casts}, casts)
+        return text.withColumns({**casts, "failed_columns": failures})
 
 
 def _strict_cast(text: Column, kind: str) -> Column:

@@ -5,10 +5,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.catalog import JOBS
 from starwright.operators.audit import audit_log
-from starwright.plans import cleaning, cleaning_sql, deletions, value_repairs
+from starwright.operators.matching import apply_corrections
+from starwright.plans import cleaning, cleaning_reports, cleaning_sql, deletions, value_repairs
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
+from starwright.plans.tuning import Tuning
 from starwright.sources import files
 from starwright.sources.workspace import new_folder
 from tests import odd_marketplace
@@ -59,7 +62,8 @@ def test_outlying_amounts_are_clipped_and_logged_and_all_others_stay(spark, samp
     after = cleaning.cleaned_order_items(spark, sample, str(tmp_path)).toPandas()
     log = spark.read.parquet(f"{tmp_path}/audit_log").filter("step = 'winsorize'").toPandas()
     assert after.price.max() == pytest.approx(before.price.quantile(0.99)) != before.price.max()
-    for amount in m.AMOUNTS:
+    for amount, raw in zip(m.AMOUNTS, steps.RAW_AMOUNTS):
+        assert sorted(after[raw].dropna()) == sorted(before[amount].dropna())
         old, new = (log[log.column_name == amount][side].astype(float) for side in ("value_before", "value_after"))
         assert sorted([*after[amount].dropna(), *old]) == sorted([*before[amount].dropna(), *new])
         assert new.tolist() == pytest.approx(old.clip(*before[amount].quantile([0.01, 0.99])).tolist())
@@ -68,8 +72,8 @@ def test_outlying_amounts_are_clipped_and_logged_and_all_others_stay(spark, samp
 def test_the_fused_cascade_logs_what_the_single_steps_log_one_after_the_other(spark, odd, cleaned):
     blocked_cities, aliases = (m.read_input(spark, odd, name) for name in ("blocked_cities", "city_aliases"))
     tables = m.read_audited(spark, odd)
+    tables[m.PRODUCT] = apply_corrections(tables[m.PRODUCT], m.CATEGORY_NAME, steps.category_corrections(tables))
     for step in (
-        steps.correct_categories,
         steps.promote_or_drop_categories,
         steps.repair_seller_cities,
         steps.delete_invalid_customers,
@@ -84,7 +88,7 @@ def test_the_fused_cascade_logs_what_the_single_steps_log_one_after_the_other(sp
         steps.standardize_cities,
         partial(steps.canonicalize_cities, aliases=aliases),
         steps.normalize_category_labels,
-        steps.winsorize_amounts,
+        lambda tables: {**tables, m.ITEM: steps.winsorize_items(tables[m.ITEM])[0].drop(*steps.VOTE_COLUMNS)},
         steps.repair_chronology,
         steps.dedupe_categories,
     ):
@@ -93,13 +97,29 @@ def test_the_fused_cascade_logs_what_the_single_steps_log_one_after_the_other(sp
     assert_same_rows(fused.drop("run_time"), audit_log(tables.values()).drop("run_time"))
 
 
-def test_the_audit_summary_counts_the_log_and_the_job_frees_its_scratch_tables(spark, odd, tmp_path):
+def test_the_audit_summary_counts_the_log_and_the_job_frees_its_scratch_tables(spark, sample, tmp_path):
     scratch = new_folder(spark, "any").rpartition("/")[0]
     before = files.list_names(spark, scratch)
-    summary = cleaning.clean_audit_summary(spark, odd, str(tmp_path)).drop("columns_affected")
-    log = spark.read.parquet(f"{tmp_path}/audit_log")
-    assert_same_rows(summary, log.groupBy("step", "table_name", "action").count())
+    summary = cleaning_reports.clean_audit_summary(spark, sample, str(tmp_path)).toPandas()
     assert files.list_names(spark, scratch) == before
+    assert summary.entries.sum() == spark.read.parquet(f"{tmp_path}/audit_log").count()
+    assert summary.entries.is_monotonic_decreasing and set(summary.step) < set(JOBS) and summary.step.nunique() == 17
+    assert set(summary.action[summary.columns_affected.isna()]) == {"deleted", "promoted"}
+
+    amounts = duckdb_on(sample).sql(f"{cleaning_sql.WITH_CLEANING_STEPS} SELECT price, freight_value FROM items_7").df()
+    (low, q1, median, q3, high), tolerance = amounts.quantile([0.01, 0.25, 0.5, 0.75, 0.99]).to_numpy(), 1e-9
+    by_fences = ((amounts - (q1 + q3) / 2).abs() > 3.5 * (q3 - q1) + tolerance).any(axis=1)
+    by_z = (0.6745 * (amounts - median).abs() / (amounts - median).abs().median() > 3.5 + tolerance).any(axis=1)
+    clipped = ((amounts < low) | (amounts > high)).sum(axis=1)
+    (winsorizing,) = summary[summary.step == "winsorize_amounts"].itertuples()
+    assert clipped[by_fences & by_z].sum() == winsorizing.rule_entries <= winsorizing.entries
+    assert winsorizing.entries <= clipped[by_fences | by_z].sum()
+
+
+def test_order_times_can_be_written_in_another_format_and_still_be_read_back(spark, odd, tmp_path):
+    orders = cleaning.clean_raw_tables(spark, odd, str(tmp_path), Tuning(date_format="dd.MM.yyyy, HH:mm:ss"))
+    assert_matches_sql(orders, odd, cleaning_sql.CLEANED_ORDERS)
+    assert {row[m.PURCHASE][10:12] for row in read_report(tmp_path / "cleaned_orders.csv")} == {", "}
 
 
 def test_a_deletion_writes_survivors_in_which_a_second_pass_finds_nothing(spark, odd, tmp_path):

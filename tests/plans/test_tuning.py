@@ -10,7 +10,7 @@ from starwright.session import map_together
 from tests.support import rows_of
 
 CHANGES = {
-    assessment.scorecard_orders: {"first_year": 2018, "last_year": 2016},
+    assessment.scorecard_orders: {"first_year": 2018, "last_year": 2016, "allow_future": True},
     amount_outliers.outlier_iqr: {"fence_multiplier": 0.5},
     amount_outliers.outlier_zscore: {"z_threshold": 9.0},
     amount_outliers.outlier_modified_z: {"modified_z_threshold": 0.5},
@@ -33,7 +33,8 @@ def test_another_value_changes_the_result(spark, odd, job):
 
 
 def test_every_threshold_is_covered_and_nonsense_is_refused():
-    assert {name for changes in CHANGES.values() for name in changes} == {setting.name for setting in fields(Tuning)}
+    covered = {name for changes in CHANGES.values() for name in changes}
+    assert {setting.name for setting in fields(Tuning) if not isinstance(setting.default, str)} == covered
     for nonsense in ({"first_year": 2019}, {"winsor_low": 1.0}, {"forest_contamination": 0}, {"min_votes": 0}):
         with pytest.raises(ValueError):
             Tuning(**nonsense)

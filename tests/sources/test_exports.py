@@ -1,19 +1,20 @@
 """CSV exports lose no line unnoticed. The rows and their faults are made up for the tests."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from starwright.plans import csv_import
+from starwright.plans import assessment, csv_import
 from starwright.plans import marketplace as m
-from starwright.sources.csv_files import write_csv
-from starwright.sources.exports import ExportFormat, MalformedExportError, parse_export
+from starwright.plans.ingestion import ingest_seller_csv
+from starwright.plans.quality_rules import Rulebook
+from starwright.sources.csv_files import NULL_TOKENS, write_csv
+from starwright.sources.exports import MalformedExportError, parse_export
+from starwright.sources.landing import land_lines
+from tests import odd_marketplace
 from tests.support import assert_same_rows, read_report, rows_of, settings, values_of
 
 HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 SELLERS = m.INPUT_SCHEMAS["raw_sellers"]
 BROKEN = ['s1,01234,"rio,SP', "s2,01234,rio, claro,SP", "s3,01234,rio", 's4,01234,"rio"x,SP', 's5,01234,rio,"SP']
-MULTI_LINE = ExportFormat(multi_line=True, null_tokens=())
 
 
 def test_every_line_is_loaded_or_quarantined_even_if_the_file_is_split(spark, tmp_path, caplog):
@@ -30,7 +31,7 @@ def test_every_line_is_loaded_or_quarantined_even_if_the_file_is_split(spark, tm
     report = csv_import.import_csv_exports(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(report, [("raw_sellers", 1000, 5, 0)])
     assert_same_rows(m.read_input(spark, f"{tmp_path}/out", "raw_sellers"), sound)
-    assert sorted(values_of(spark.read.parquet(f"{tmp_path}/out/quarantine/raw_sellers"), "line_text")) == BROKEN
+    assert sorted(values_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "line_text")) == BROKEN
     assert read_report(tmp_path / "out/csv_report")[0]["quarantined_lines"] == "5"
 
 
@@ -39,7 +40,8 @@ def test_columns_are_picked_by_name_and_failed_casts_are_counted(spark, tmp_path
     path.write_text('Price,"un.used",zip,n\n"1,5",x,00123,12.0\n2.5,x,NA,1.5\nN/A,x,,\n')
     export = parse_export(spark, str(path), "zip string, n int, price double")
     assert_same_rows(export.rows, [("00123", 12, None), (None, None, 2.5), (None, None, None)])
-    assert export.counts == {"loaded_rows": 3, "quarantined_lines": 0, "failed_casts": 2}
+    assert_same_rows(export.counts(), [(3, 0, 2)])
+    assert_same_rows(export.failed_casts(), [("n", 1), ("price", 1)])
     with pytest.raises(MalformedExportError, match="weight"):
         parse_export(spark, str(path), "zip string, weight int")
 
@@ -58,20 +60,39 @@ def test_a_list_in_two_parts_is_numbered_by_file_name_not_by_size(spark, tmp_pat
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+    with pytest.raises(MalformedExportError, match="different headers"):
         parse_export(spark, str(tmp_path), "a int, b int")
 
 
-@pytest.mark.parametrize("line", BROKEN)
-def test_a_malformed_record_fails_a_multi_line_read(spark, tmp_path, line):
-    (tmp_path / "export.csv").write_text("\n".join([HEADER, 's0,1,"two\nlines",SP', line, "s9,1,rio,SP"]))
-    with pytest.raises((MalformedExportError, PySparkException, Py4JJavaError), match="never closed|FAILED_READ_FILE"):
-        parse_export(spark, str(tmp_path), SELLERS, MULTI_LINE)
+def test_quoted_line_breaks_load_across_splits_and_next_to_broken_lines(spark, tmp_path):
+    cities = ["two\nlines", "\nfirst", "last\n", 'a\r\n\n""b"",\nc'] * 10
+    lines = [HEADER]
+    for number, city in enumerate(cities):
+        lines += [f's{number},1,"{city}",SP', *BROKEN[number % 7 : number % 7 + 1]]
+    (tmp_path / "export.csv").write_bytes("\n".join([*lines, HEADER]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        export = parse_export(spark, str(tmp_path), SELLERS)
+    expected = [(f"s{number}", "1", city.replace('""', '"'), "SP") for number, city in enumerate(cities)]
+    assert_same_rows(export.rows, [*expected, tuple(HEADER.split(","))])
+    assert sorted(values_of(export.quarantine, "line_text")) == sorted(line for line in lines if line in BROKEN)
 
 
-@pytest.mark.parametrize("name", ["raw_customers", "raw_order_items", "raw_categories"])
-def test_a_table_survives_export_and_import(spark, odd, tmp_path, name):
-    table = m.read_input(spark, odd, name)
-    write_csv(table.repartition(2), f"{tmp_path}/{name}.csv")
-    csv_import.import_csv_exports(spark, str(tmp_path), f"{tmp_path}/out", MULTI_LINE)
-    assert_same_rows(m.read_input(spark, f"{tmp_path}/out", name), table)
+def test_a_record_with_more_lines_than_allowed_is_quarantined_whole(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\n1,"x\ny"\n2,"x\ny\nz"\n')
+    assert_same_rows(parse_export(spark, str(tmp_path), "a int, b string", max_record_lines=2).counts(), [(1, 3, 0)])
+
+
+def test_exports_with_landed_parts_score_like_the_same_rows_in_parquet(spark, odd, tmp_path):
+    source = odd_marketplace.write(tmp_path / "exports", {"state_codes": odd_marketplace.STATES})
+    for name in m.STORED_NAMES.values():
+        write_csv(m.read_input(spark, odd, f"raw_{name}").repartition(2), f"{source}/raw_{name}.csv")
+    land_lines(m.read_input(spark, odd, "csv_lines").filter("feed = 'sellers'"), f"{source}/{m.LANDING}")
+    tables = {name: rows.replace(list(NULL_TOKENS), None) for name, rows in m.read_tables(spark, odd).items()}
+    tables[m.SELLER] = tables[m.SELLER].union(ingest_seller_csv(spark, odd).select(*m.used_columns(m.SELLER)))
+
+    scores = assessment.assess_csv_exports(spark, source)
+
+    columns = ("table_name", "dimension", "score", "issues")
+    expected = assessment.score_tables(spark, Rulebook.of(spark, odd, tables=tables))
+    assert_same_rows(scores.select(*columns, "loaded_rows"), expected.select(*columns, "row_count"))
+    assert_same_rows(m.read_table(spark, source, m.SELLER), tables[m.SELLER])
