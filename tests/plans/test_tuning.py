@@ -22,9 +22,12 @@ CHANGES = {
 
 
 @pytest.mark.parametrize("job", CHANGES)
-def test_another_value_changes_the_result(spark, odd, job):
+def test_another_value_changes_the_result(spark, sample, odd, job):
+    # Only the generated tables have orders from after the last year.
+    source = sample if "allow_future" in CHANGES[job] else odd
+
     def rounded_result(tuning):
-        rows = rows_of(job(spark, odd, tuning=tuning))
+        rows = rows_of(job(spark, source, tuning=tuning))
         return [[f"{value:.5g}" if isinstance(value, float) else value for value in row] for row in rows]
 
     tunings = [Tuning(), *(Tuning(**{name: value}) for name, value in CHANGES[job].items())]

@@ -15,7 +15,7 @@ from tests import odd_marketplace
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report, rows_of, settings, values_of
 
 
-def stop(*arguments):
+def stop(*arguments, **options):
     raise InterruptedError
 
 
