@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.numbers import number
 from starwright.operators.constraints import ForeignKey, count_violations
 from starwright.operators.joins import absent_keys, fan_out, lookup, padded_with, stack
 from starwright.operators.star import Dimension
@@ -43,14 +42,21 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def describe_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per table its rows, and the range of its ids for a dimension or the sums of its amounts for the facts."""
-    no_id, no_amount = F.lit(None).cast("long"), number(None)
-    figures = {
-        dimension.name: [F.min(dimension.id_column), F.max(dimension.id_column), no_amount, no_amount]
-        for dimension in SALES.dimensions
-    }
-    figures[FACT_TABLE] = [no_id, no_id, *map(F.sum, m.AMOUNTS)]
-    names = ("table_name", "row_count", "min_id", "max_id", "price_total", "freight_total")
-    return stack(star[name].agg(F.lit(name), F.count("*"), *columns).toDF(*names) for name, columns in figures.items())
+    values = {dimension.name: [F.col(dimension.id_column).alias("id")] for dimension in SALES.dimensions}
+    values[FACT_TABLE] = m.AMOUNTS
+    rows = [m.labelled(star[name].select(F.lit(1).alias("row"), *columns), name) for name, columns in values.items()]
+    # One blank row per table keeps the empty ones in the result.
+    blanks = star[FACT_TABLE].sparkSession.range(1).select(F.explode(F.lit(list(values))).alias("table_name"))
+    return (
+        stack([*rows, blanks], fill=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("row").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            *(F.sum(amount).alias(f"{name}_total") for amount, name in m.AMOUNT_NAMES.items()),
+        )
+    )
 
 
 def build_star_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One large job compiles more than the default 100 classes, so each rerun or micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **JOIN_SETTINGS,
 }
 
