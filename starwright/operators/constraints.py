@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.constants import pick
 from starwright.functions.logic import any_null, any_of, first_label
 from starwright.functions.numbers import nan_as_null
 from starwright.functions.times import parse_time
@@ -118,41 +120,64 @@ class _Constraint(NamedTuple):
     constraint_kind: str
 
 
-def _report(frame: DataFrame, counts: Mapping[_Constraint, Column]) -> DataFrame:
-    """``(constraint, violations)`` for the rows of ``frame`` in which one of the counts is not null."""
-    listed = [F.struct(F.lit(list(name)).alias("constraint"), counts[name].alias("violations")) for name in counts]
-    return frame.filter(F.isnotnull(F.coalesce(*counts.values()))).select(F.inline(F.array(*listed)))
+class _KeyUse(NamedTuple):
+    """Columns that hold a key's values: the key itself, which need not be declared unique, or a reference to it."""
 
+    table: str
+    columns: Sequence[str]
+    constraint: _Constraint | None
 
-def _cell_violations(frame: DataFrame, schema: TableSchema) -> Iterator[DataFrame]:
-    nulls = {_Constraint(schema.name, f.name, "not_null"): F.isnull(f.name) for f in schema.fields if f.required}
-    lengths = {_Constraint(schema.name, name, "max_length"): fails for name, fails in _length_failures(schema).items()}
-    if nulls or lengths:
-        yield _report(frame, {constraint: F.when(fails, 1) for constraint, fails in (nulls | lengths).items()})
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
-def _key_violations(
-    tables: Mapping[str, DataFrame], schema: TableSchema, references: Sequence[ForeignKey]
-) -> Iterator[DataFrame]:
-    """Count each key's values together with the references to them: one shuffle per key, and no join."""
+
+def _cell_checks(schema: TableSchema) -> Iterator[tuple[_Constraint, str]]:
+    """Each constraint on single cells, with the SQL condition under which a row breaks it."""
+    for field in schema.fields:
+        column = _quoted(field.name)
+        if field.required:
+            yield _Constraint(schema.name, field.name, "not_null"), f"{column} IS NULL"
+        if field.max_length:
+            yield _Constraint(schema.name, field.name, "max_length"), f"length({column}) > {field.max_length}"
+
+
+def _keys(schema: TableSchema, foreign_keys: Sequence[ForeignKey]) -> Iterator[list[_KeyUse]]:
+    """The uses of each key of a table: its own first, then the references to it."""
     kinds = {tuple(columns): "unique" for columns in schema.unique} | {tuple(schema.primary_key): "primary_key"}
-    for columns in dict.fromkeys([*kinds, *((key.parent_column,) for key in references)]):
-        incoming = [key for key in references if (key.parent_column,) == columns]
-        sides = [tables[schema.name].select(*columns), *(tables[key.child].select(key.column) for key in incoming)]
-        tallies = (
-            stack(side.toDF(*columns).withColumn("_side", F.lit(index)) for index, side in enumerate(sides))
-            .groupBy(*columns)
-            .agg(*(F.count_if(F.col("_side") == index).alias(f"_rows_{index}") for index in range(len(sides))))
-        )
-        own = F.col("_rows_0")
-        absent = (own == 0) & F.isnotnull(columns[0])
-        counts = {
-            _Constraint(key.child, key.column, "foreign_key"): F.when(absent, F.col(f"_rows_{index}"))
-            for index, key in enumerate(incoming, start=1)
-        }
-        if columns in kinds:
-            counts[_Constraint(schema.name, columns[-1], kinds[columns])] = F.when(own > 1, own)
-        yield _report(tallies, counts)
+    references = defaultdict(list)
+    for key in foreign_keys:
+        if key.parent == schema.name:
+            use = _KeyUse(key.child, [key.column], _Constraint(key.child, key.column, "foreign_key"))
+            references[(key.parent_column,)].append(use)
+    for columns in kinds | references:
+        constraint = _Constraint(schema.name, columns[-1], kinds[columns]) if columns in kinds else None
+        yield [_KeyUse(schema.name, columns, constraint), *references[columns]]
+
+
+def _cell_violations(frame: DataFrame, checks: Mapping[int, str]) -> DataFrame:
+    """``(number, violations)`` for the rows that break one of the numbered checks."""
+    counts = ", ".join(f"{number}, if({fails}, 1L, 0L)" for number, fails in checks.items())
+    faulty = frame.filter(" OR ".join(checks.values()))
+    return faulty.selectExpr(f"stack({len(checks)}, {counts}) AS (number, violations)")
+
+
+def _key_violations(tables: Mapping[str, DataFrame], keys: Mapping[int, Sequence[_KeyUse]]) -> DataFrame:
+    """``(number, violations)`` for keys of the same types, each given by the number of its first use.
+
+    All their values are counted together with the references to them: one scan per table, one shuffle, no join.
+    """
+    entries = defaultdict(list)
+    for first, uses in keys.items():
+        for side, use in enumerate(uses):
+            values = ", ".join(f"{_quoted(column)} AS value_{place}" for place, column in enumerate(use.columns))
+            entries[use.table].append(f"struct({side} AS side, {first} AS first_number, {values})")
+    used = stack(tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in entries.items())
+    sides = range(max(map(len, keys.values())))
+    tallies = used.groupBy(*used.columns[1:]).agg(*(F.expr(f"count_if(side = {side}) AS n_{side}") for side in sides))
+    counts = ["n_0", *(f"if(n_0 = 0 AND value_0 IS NOT NULL, n_{side}, 0L)" for side in sides[1:])]
+    numbered = ", ".join(f"first_number + {side}, {count}" for side, count in enumerate(counts))
+    return tallies.filter("n_0 != 1").selectExpr(f"stack({len(counts)}, {numbered}) AS (number, violations)")
 
 
 def count_violations(tables: Mapping[str, DataFrame], schemas: Collection[TableSchema]) -> DataFrame:
@@ -163,12 +188,27 @@ def count_violations(tables: Mapping[str, DataFrame], schemas: Collection[TableS
     foreign_keys = [key for schema in schemas for key in schema.foreign_keys]
     if unknown := {key.parent for key in foreign_keys} - {schema.name for schema in schemas}:
         raise ValueError(f"No schema is given for the parent tables {sorted(unknown)}")
-    reports = []
+    constraints, reports, keys_by_types = [], [], defaultdict(dict)
+
+    def register(more: Iterable[_Constraint | None]) -> int:
+        first_number = len(constraints)
+        constraints.extend(more)
+        return first_number
+
+    def types_of(use: _KeyUse) -> tuple[str, ...]:
+        return tuple(tables[use.table].schema[column].dataType.simpleString() for column in use.columns)
+
     for schema in schemas:
-        reports += _cell_violations(tables[schema.name], schema)
-        reports += _key_violations(tables, schema, [key for key in foreign_keys if key.parent == schema.name])
-    names = [F.col("constraint")[index].alias(name) for index, name in enumerate(_Constraint._fields)]
-    return stack(reports).groupBy(*names).agg(F.sum("violations").alias("violations")).filter(F.col("violations") > 0)
+        if checks := {register([constraint]): fails for constraint, fails in _cell_checks(schema)}:
+            reports.append(_cell_violations(tables[schema.name], checks))
+        for uses in _keys(schema, foreign_keys):
+            keys_by_types[frozenset(map(types_of, uses))][register(use.constraint for use in uses)] = uses
+    reports += (_key_violations(tables, keys) for keys in keys_by_types.values())
+
+    totals = stack(reports).groupBy("number").agg(F.sum("violations").alias("violations"))
+    named = pick(constraints, "array<string>", "number")
+    broken = totals.filter(F.isnotnull(named) & (F.col("violations") > 0))
+    return broken.select(*(named[index].alias(name) for index, name in enumerate(_Constraint._fields)), "violations")
 
 
 def admit(frame: DataFrame, schema: TableSchema, parents: Mapping[str, DataFrame]) -> DataFrame:

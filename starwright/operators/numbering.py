@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.functions.constants import pick
 from starwright.operators.joins import lookup
 from starwright.sources.workspace import materialize
 
@@ -50,5 +50,4 @@ def number_rows(frame: DataFrame, name: str, first: int, order: Sequence[Column
     for partition, start, size in partitions:
         shifts[partition] = next_number - start
         next_number += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), "_partition")
-    return ordered.select((F.col("_position") + shift).alias(name), *frame.columns)
+    return ordered.select((F.col("_position") + pick(shifts, "long", "_partition")).alias(name), *frame.columns)

@@ -11,7 +11,7 @@ from starwright.operators.constraints import (
     count_violations,
     failed_casts,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 PARENT = TableSchema(
     "Parent", [Field("id", "string"), Field("code", "string", max_length=2)], ["id"], unique=[["code"]]
@@ -52,6 +52,21 @@ def test_each_constraint_is_counted_on_its_own(frame):
     )
 
 
+def test_keys_of_one_type_share_a_shuffle_but_not_their_values(frame):
+    ends = ("from", "to")
+    places = TableSchema("Place", [Field("id", "int"), Field("zone", "int")], ["id"])
+    references = [*(ForeignKey("Trip", end, "Place", "id") for end in ends), ForeignKey("Trip", "zone", "Place")]
+    trips = TableSchema("Trip", [Field(name, "int") for name in ("id", *ends, "zone")], ["id"], references)
+    tables = {
+        "Place": frame(places.ddl, [(1, 7), (2, 7)]),
+        "Trip": frame(trips.ddl, [(1, 1, 7, 7), (2, 3, 7, 1), (3, 2, 1, 7)]),
+    }
+    violations = count_violations(tables, [places, trips])
+    expected = {"from": 1, "to": 2, "zone": 1}
+    assert_same_rows(violations, [("Trip", column, "foreign_key", count) for column, count in expected.items()])
+    assert executed_plan(violations).count("Exchange hashpartitioning") == 2
+
+
 def test_a_row_gets_the_first_outcome_that_applies(frame):
     rows = [("a", 1, "ok")] * 3 + [("a", 1, "long"), (None, 1, "long"), ("z", 1, "x"), ("z", 1, "y"), ("z", 2, None)]
     assert_same_rows(
