@@ -20,14 +20,27 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of the first 1, 2, 3, … elements of an array, in O(n log n) by doubling the reach of each sum."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The first 1, 2, 3, … elements of an array combined, in O(n log n) by doubling the reach of each result.
+
+    ``combine`` is given a result and the one before its reach, which is null at the start of the array.
+    """
 
-    def double_reach(sums: Column, step: Column) -> Column:
+    def double_reach(results: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - reach)))
+        return F.transform(results, lambda own, index: combine(own, F.get(results, index - reach)))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, double_reach)
 
     return bind(numbers, scan)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 1, 2, 3, … elements of an array."""
+    return _running(numbers, lambda own, earlier: own + F.zeroifnull(earlier))
+
+
+def running_maxima(numbers: Column) -> Column:
+    """The greatest of the first 1, 2, 3, … elements of an array."""
+    return _running(numbers, F.greatest)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.logic import holds
 from starwright.llm.corpus import or_empty
-from starwright.llm.expressions import bind, running_sums
+from starwright.llm.expressions import bind, running_maxima, running_sums
 from starwright.llm.markov import RandomnessModel
 
 RANDOM_KIND = "random"
@@ -62,7 +62,7 @@ def scan_secrets(
     """``(doc_id, spans)`` for each row, where a span is ``(kind, start, end, score)`` in code points.
 
     Every match of ``shapes`` is a span. A token of at least ``min_random_chars`` key characters is one of kind
-    ``random`` if the model scores it at least ``min_score``, unless the span before it covers it. Spans are
+    ``random`` if the model scores it at least ``min_score``, unless an earlier span covers it. Spans are
     sorted by start, then by the order of their kinds. The scan is one projection without a shuffle.
 
     A null or empty text has no spans, and texts of any length are read whole. Every row gets its own result,
@@ -79,10 +79,13 @@ def scan_secrets(
     )
 
     def choose(spans: Column) -> Column:
-        def stays(span: Column, index: Column) -> Column:
-            is_covered = holds(F.get(spans, index - 1)["end"] >= span["end"])
+        def stays(span: Column, covered_until: Column) -> Column:
+            is_covered = holds(covered_until >= span["end"])
             return (span["kind"] != RANDOM_KIND) | ((span["score"] >= min_score) & ~is_covered)
 
-        return F.filter(spans, stays)
+        return bind(
+            running_maxima(spans["end"]),
+            lambda reach: F.filter(spans, lambda span, index: stays(span, F.get(reach, index - 1))),
+        )
 
     return docs.select("doc_id", F.explode(F.array(bind(scored, choose))).alias("spans"))

@@ -72,6 +72,14 @@ def test_the_model_adds_only_what_the_shapes_miss(documents, model):
     assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == [("random", key), ("hex", digest)]
 
 
+def test_the_parts_of_an_assigned_secret_are_not_reported_again(documents, model):
+    key = "q7Zp2XvK9mWb4TzR8cYh3NfJ"
+    dotted = ".".join([key, key[::-1], key.swapcase()])
+    text = f"token={dotted} {key}"
+    (spans,) = values_of(scan_secrets(documents([text]), model), "spans")
+    assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == [("assign", dotted), ("random", key)]
+
+
 def test_the_long_words_of_a_corpus_are_not_random(spark, sample):
     assert jobs.secret_report(spark, sample).filter("n_random > 0").count() <= 2
 
