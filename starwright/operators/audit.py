@@ -11,12 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.logic import any_of, count_true
+from starwright.functions.constants import pick
+from starwright.functions.logic import count_true
 from starwright.operators.joins import lookup, stack
 from starwright.sources.workspace import materialize
 
 _BOOKKEEPING = "_audit_"
 _REMOVAL = f"{_BOOKKEEPING}removal"
+_LOG_COLUMNS = ("step", "table_name", "row_key", "action", "column_name", "value_before", "value_after", "reason")
 
 CHANGED, ADDED, REMOVED, NOTED = "changed", "added", "removed", "noted"
 
@@ -189,46 +191,36 @@ class AuditedTable:
     def log(self) -> DataFrame:
         """One entry per changed cell, added row, deleted row and note; whole rows are given as JSON."""
         step, reason = self._removal_cause()
-        removal = _entry(step, REMOVED, None, _details(self._as_json(), F.lit(None), reason))
-        entries = {
-            _REMOVAL: removal,
-            **{e.slot: _entry(F.lit(e.step), e.action, e.column, F.col(e.slot)) for e in self._events},
-        }
-        present = F.array(*(F.when(F.isnotnull(slot), entry) for slot, entry in entries.items()))
+        removal = F.when(~is_alive(), _details(self._as_json(), F.lit(None), reason))
         # A filter for touched rows would be pushed below the repairs, and so compute each of them again.
-        if_touched = F.when(self._has_history(), present)
-        by_row = (
-            self.with_removals_marked()
-            ._frame.select(F.concat_ws("/", *self.key).alias("row_key"), F.explode(if_touched).alias("entry"))
-            .dropna(subset="entry")
+        if_touched = F.when(self._has_history(), F.array(removal, *(event.slot for event in self._events)))
+        entries = self.with_removals_marked()._frame.select(
+            F.concat_ws("/", *self.key).alias("row_key"), _REMOVAL, F.posexplode(if_touched).alias("event", "details")
         )
-        notes = [
-            self._frame.sparkSession.range(1).select(
-                _no_text().alias("row_key"),
-                _entry(F.lit(step), NOTED, column, _details(F.lit(None), F.lit(None), F.lit(why))).alias("entry"),
+        labels = [(None, REMOVED, None), *((event.step, event.action, event.column) for event in self._events)]
+        label = pick(labels, "array<string>", "event")
+        logs = [
+            entries.dropna(subset="details").select(
+                F.coalesce(label[0], step), F.lit(self.name), "row_key", label[1], label[2], "details.*"
             )
-            for step, column, why in self._notes
         ]
-        return stack([by_row, *notes]).select(
-            "entry.step",
-            F.lit(self.name).alias("table_name"),
-            "row_key",
-            "entry.action",
-            "entry.column_name",
-            "entry.details.*",
-        )
+        if notes := [(step, self.name, None, NOTED, column, None, None, why) for step, column, why in self._notes]:
+            note = pick(notes, "array<string>", F.col("id").cast("int"))
+            numbers = self._frame.sparkSession.range(len(notes), numPartitions=1)
+            logs.append(numbers.select(*(note[place] for place in range(len(_LOG_COLUMNS)))))
+        return stack(log.toDF(*_LOG_COLUMNS) for log in logs)
 
     def _has_history(self) -> Column:
-        return any_of(F.isnotnull(slot) for slot in (_REMOVAL, *(event.slot for event in self._events)))
+        slots = (_REMOVAL, *(event.slot for event in self._events))
+        return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
 
     def _as_json(self) -> Column:
         return F.to_json(F.struct(*self.columns), {"ignoreNullFields": "false"})
 
     def _removal_cause(self) -> tuple[Column, Column]:
         """The step and the reason that each row's removal marker stands for."""
-        steps = F.lit([removal.step for removal in self._removals]).cast("array<string>")
-        reasons = F.lit([removal.reason for removal in self._removals]).cast("array<string>")
-        return F.get(steps, _REMOVAL), F.get(reasons, _REMOVAL)
+        cause = pick([(removal.step, removal.reason) for removal in self._removals], "array<string>", _REMOVAL)
+        return cause[0], cause[1]
 
     def _deferred_keys(self) -> dict[tuple[str, ...], DataFrame]:
         """The keys of all deferred deletions by their columns, each with the number of its deletion."""
@@ -259,13 +251,6 @@ def _details(before: Column, after: Column, reason: Column) -> Column:
     return F.struct(before, after, reason).cast("struct<value_before: string, value_after: string, reason: string>")
 
 
-def _entry(step: Column, action: str, column: str | None, details: Column) -> Column:
-    column_name = _no_text() if column is None else F.lit(column)
-    return F.struct(
-        step.alias("step"), F.lit(action).alias("action"), column_name.alias("column_name"), details.alias("details")
-    )
-
-
 def audit_log(tables: Iterable[AuditedTable], run_time: datetime | None = None) -> DataFrame:
     """The logs of several tables as one, stamped with ``run_time``, by default now."""
     stamp = F.lit(run_time or datetime.now(timezone.utc))
