@@ -46,7 +46,7 @@ def fit_amount_fences(amounts: Distributions, tuning: Tuning = DEFAULTS) -> list
 
 def vote_on_amounts(items: DataFrame, amounts: Distributions, tuning: Tuning = DEFAULTS) -> DataFrame:
     """Add the flags of :data:`VOTERS`, ``votes``, and ``is_outlier`` where enough of them agree."""
-    fences = fit_amount_fences(amounts, tuning)
+    fences, _ = run_together(items.sparkSession, lambda: fit_amount_fences(amounts, tuning), lambda: amounts.moments)
     forest, modified_z_scores = run_together(
         items.sparkSession,
         lambda: fit_isolation_forest(amounts, tuning.forest_contamination),
