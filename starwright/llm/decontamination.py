@@ -3,6 +3,9 @@
 Windows of both sides are hashed twice, verbatim and as templates, and joined on the hash. Matches that line up
 form a passage. A template passage counts only if its slots are filled consistently: a value of the item is always
 replaced by the same value, and different names stay different.
+
+Every window with a fixed word is joined. A window of slots alone would match any list of numbers, so long runs of
+slots travel with the windows next to them and are compared where those match.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from starwright.llm.templates import KIND_NAMES, NAME, WORD, Canonicaliser, Read
 from starwright.operators.joins import lookup
 from starwright.sources.workspace import materialize
 
-_WINDOW = """id long, text_key long, is_template boolean, hash long, width long, n_words long, first_word long,
-    end_word long, start long, end long, slots array<struct<kind string, value string>>"""
+_TERMS = "array<struct<index long, kind string, value string, first_word long, end_word long, start long, end long>>"
+_WINDOW = f"""id long, text_key long, is_template boolean, hash long, width long, n_words long,
+    terms {_TERMS}, before {_TERMS}, after {_TERMS}"""
+_PAIR = (*DOCUMENT_KEY, "item_id", "item_key", "is_template")
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class LeakCriteria:
         window: The terms per window. An item with fewer is one window.
         min_item_terms: Items with fewer terms are too unspecific to match anything.
         min_coverage: A passage is a leak if it covers this share of an item's words, or ``enough_words`` of them.
-        max_drift: How many words may be put in or left out between two windows of one passage.
+        max_drift: How many terms may be put in or left out between two windows of one passage.
     """
 
     window: int = 6
@@ -44,34 +49,60 @@ class LeakCriteria:
     max_drift: int = 3
 
 
+def _term_lists(
+    reading: Reading, terms: Terms, texts: np.ndarray, firsts: np.ndarray, counts: np.ndarray, step: int = 1
+) -> pa.ListArray:
+    """For each of ``firsts``, its count of terms in the direction of ``step``, with their places in their text."""
+    bounds, texts = bounds_of(counts), np.repeat(texts, counts)
+    members = np.repeat(firsts - step * bounds[:-1], counts) + step * np.arange(bounds[-1])
+    kinds, starts, ends = terms.kinds[members], terms.starts[members], terms.ends[members]
+    is_slot, values = kinds != WORD, np.full(len(members), None)
+    values[is_slot] = [reading.joined[start:end].lower() for start, end in zip(starts[is_slot], ends[is_slot])]
+    first_words = np.searchsorted(reading.verbatim.starts, reading.text_bounds)[texts]
+    fields = {
+        "index": members - np.searchsorted(terms.starts, reading.text_bounds)[texts],
+        "kind": pa.array(KIND_NAMES).take(kinds),
+        "value": pa.array(values, pa.string()),
+        "first_word": terms.word_bounds[members] - first_words,
+        "end_word": terms.word_bounds[members + 1] - first_words,
+        "start": starts - reading.text_bounds[texts],
+        "end": ends - reading.text_bounds[texts],
+    }
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+
 def _windows_at(
-    batch: pa.RecordBatch, reading: Reading, terms: Terms, firsts: np.ndarray, width: int
+    batch: pa.RecordBatch, reading: Reading, terms: Terms, firsts: np.ndarray, width: int, reach: int | None = None
 ) -> pa.RecordBatch:
-    """The windows that start at ``firsts``, lie within one text, and have no more slots than fixed words."""
+    """The windows that start at ``firsts``, lie within one text, and have a fixed word.
+
+    Where a neighbouring window has none, ``before`` or ``after`` hold the rest of that run of slots, nearest first
+    and up to ``reach`` of them.
+    """
     texts = np.searchsorted(reading.text_bounds, terms.starts[firsts], "right") - 1
+    term_bounds = np.searchsorted(terms.starts, reading.text_bounds)
     members = firsts[:, None] + np.arange(width)
     is_slot = terms.kinds[members] != WORD
-    usable = (terms.ends[members[:, -1]] < reading.text_bounds[texts + 1]) & (2 * is_slot.sum(axis=1) <= width)
-    texts, members, is_slot = texts[usable], members[usable], is_slot[usable]
-    slots = [
-        {"kind": KIND_NAMES[terms.kinds[term]], "value": reading.joined[terms.starts[term] : terms.ends[term]].lower()}
-        for term in members[is_slot]
-    ]
-    slot_type = pa.struct({"kind": pa.string(), "value": pa.string()})
-    first_words = np.searchsorted(reading.verbatim.starts, reading.text_bounds)
+    usable = (firsts + width <= term_bounds[texts + 1]) & ~is_slot.all(axis=1)
+    texts, firsts, members, is_slot = texts[usable], firsts[usable], members[usable], is_slot[usable]
+    ends = firsts + width
+    fixed = np.flatnonzero(np.concatenate(([True], terms.kinds == WORD, [True]))) - 1
+    slots_before = firsts - np.maximum(fixed[np.searchsorted(fixed, firsts) - 1] + 1, term_bounds[texts])
+    slots_after = np.minimum(fixed[np.searchsorted(fixed, ends)], term_bounds[texts + 1]) - ends
+    n_before = slots_before.clip(0, reach) * is_slot[:, :-1].all(axis=1)
+    n_after = slots_after.clip(0, reach) * is_slot[:, 1:].all(axis=1)
+    widths = np.full(len(texts), width)
     return pa.record_batch(
         {
             "id": batch["id"].take(texts),
             "text_key": batch["text_key"].take(texts),
             "is_template": np.full(len(texts), terms is reading.template),
             "hash": hash_windows(terms.hashes[members.ravel()], width)[::width].view(np.int64),
-            "width": np.full(len(texts), width),
-            "n_words": np.diff(first_words)[texts],
-            "first_word": terms.word_bounds[members[:, 0]] - first_words[texts],
-            "end_word": terms.word_bounds[members[:, -1] + 1] - first_words[texts],
-            "start": terms.starts[members[:, 0]] - reading.text_bounds[texts],
-            "end": terms.ends[members[:, -1]] - reading.text_bounds[texts],
-            "slots": pa.ListArray.from_arrays(bounds_of(is_slot.sum(axis=1)), pa.array(slots, slot_type)),
+            "width": widths,
+            "n_words": np.diff(terms.word_bounds[term_bounds])[texts],
+            "terms": _term_lists(reading, terms, texts, firsts, widths),
+            "before": _term_lists(reading, terms, texts, firsts - 1, n_before, -1),
+            "after": _term_lists(reading, terms, texts, ends, n_after),
         }
     )
 
@@ -95,8 +126,11 @@ def _item_windows(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
     return _identified_texts(benchmark, "item_id").distinct().mapInArrow(cut, _WINDOW)
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int], wanted: BloomFilter) -> DataFrame:
-    """The windows of all texts that pass the filter, so that nearly nothing of a clean corpus is shuffled."""
+def _document_windows(docs: DataFrame, widths: Sequence[int], reach: int, wanted: BloomFilter) -> DataFrame:
+    """The windows of all texts that pass the filter, so that nearly nothing of a clean corpus is shuffled.
+
+    ``reach`` is the most slots that travel with any item's window; further ones would have nothing to match.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
@@ -105,7 +139,7 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], wanted: BloomFilte
             for terms in (reading.verbatim, reading.template):
                 for width in widths:
                     firsts = wanted.passing(hash_windows(terms.hashes, width).view(np.int64))
-                    yield _windows_at(batch, reading, terms, firsts, width)
+                    yield _windows_at(batch, reading, terms, firsts, width, reach)
 
     return _identified_texts(docs, "doc_id").mapInArrow(cut, _WINDOW).withColumnRenamed("id", "doc_id")
 
@@ -117,35 +151,59 @@ def _is_consistent(bindings: Column) -> Column:
     return (F.array_distinct(sources) == sources) & (F.array_distinct(new_names) == new_names)
 
 
-def _passages(windows: DataFrame, items: DataFrame, criteria: LeakCriteria) -> DataFrame:
+def _side_by_side(name: str) -> Column:
+    """The item's and the document's list of that name as ``(old, new)`` terms, for as long as their kinds agree."""
+    old, new = F.col(f"item.{name}"), F.col(name)
+    agree = F.array_append(F.zip_with(old["kind"], new["kind"], F.equal_null), False)
+    return F.slice(F.arrays_zip(old.alias("old"), new.alias("new")), 1, F.array_position(agree, False).cast("int") - 1)
+
+
+def _matched_terms(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each ``old`` term of an item and ``new`` term of a document that matching windows pair up."""
     item_side = items.select(
         "is_template",
         "hash",
         F.col("id").alias("item_id"),
         F.col("text_key").alias("item_key"),
-        F.struct("n_words", "first_word", "end_word", "slots").alias("item"),
+        F.struct("n_words", "terms", "before", "after").alias("item"),
     )
-    pair = [*DOCUMENT_KEY, "item_id", "item_key", "is_template"]
-    shift = F.col("first_word") - F.col("item.first_word")
-    by_shift = Window.partitionBy(*pair).orderBy("shift")
+    paired = F.concat(*map(_side_by_side, ("before", "terms", "after")))
+    matches = lookup(windows.distinct(), item_side, ["is_template", "hash"], "inner").repartition(*_PAIR)
+    return matches.select(*_PAIR, F.col("item.n_words").alias("item_words"), F.inline(paired)).distinct()
+
+
+def _one_to_one(aligned: DataFrame) -> DataFrame:
+    """Use each term once in a template passage, in the longest unbroken run that has it.
+
+    A repetitive template, such as a list, also matches itself a few terms further on. Those matches would give
+    a slot two values, and let a short list cover a long one.
+    """
+    run = F.col("old.index") - F.row_number().over(Window.partitionBy(*_PAIR, "shift").orderBy("old.index"))
+    length = F.count("*").over(Window.partitionBy(*_PAIR, "shift", "run"))
+    aligned = aligned.withColumn("run", run).withColumn("length", length)
+    for side in ("old", "new"):
+        rivals = Window.partitionBy(*_PAIR, "passage", f"{side}.index").orderBy(F.desc("length"), "shift")
+        aligned = aligned.withColumn("rank", F.row_number().over(rivals)).filter("rank = 1 OR NOT is_template")
+    return aligned
+
+
+def _passages(windows: DataFrame, items: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
     aligned = (
-        lookup(windows.distinct(), item_side, ["is_template", "hash"], "inner")
-        .withColumn("shift", shift)
+        _matched_terms(windows, items)
+        .withColumn("shift", F.col("new.index") - F.col("old.index"))
         .withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > criteria.max_drift)
         .withColumn("passage", F.count_if("jumps").over(by_shift))
+        .transform(_one_to_one)
     )
-    words = F.sequence("item.first_word", F.col("item.end_word") - 1)
-    bindings = F.zip_with(
-        "item.slots",
-        "slots",
-        lambda old, new: F.struct(old["kind"].alias("kind"), old["value"].alias("old"), new["value"].alias("new")),
-    )
-    passages = aligned.groupBy(*pair, "passage").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.max("item.n_words").alias("item_words"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(words)))).cast("long").alias("matched_words"),
-        F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
+    words = F.sequence("old.first_word", F.col("old.end_word") - 1)
+    filling = F.struct("old.kind", F.col("old.value").alias("old"), F.col("new.value").alias("new"))
+    passages = aligned.groupBy(*_PAIR, "passage").agg(
+        F.min("new.start").alias("start"),
+        F.max("new.end").alias("end"),
+        F.max("item_words").alias("item_words"),
+        F.size(F.flatten(F.collect_set(words))).cast("long").alias("matched_words"),
+        F.collect_set(F.when(F.col("old.kind") != KIND_NAMES[WORD], filling)).alias("bindings"),
     )
     return passages.select(
         *DOCUMENT_KEY,
@@ -172,8 +230,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     """
     with working_space(docs.sparkSession) as keep:
         items = materialize(_item_windows(benchmark, criteria), "item-windows")
-        widths = items.agg(F.collect_set("width")).first()[0]
-        passages = _passages(_document_windows(docs, widths, BloomFilter.of(items, "hash")), items, criteria)
+        widths, reach = items.agg(F.collect_set("width"), F.max(F.greatest(F.size("before"), F.size("after")))).first()
+        passages = _passages(_document_windows(docs, widths, reach, BloomFilter.of(items, "hash")), items, criteria)
         is_long = (F.col("coverage") >= criteria.min_coverage) | (F.col("matched_words") >= criteria.enough_words)
         details = ("start", "end", "matched_words", "coverage", "substitutions")
         best = F.min(F.struct(F.negate("matched_words"), F.struct(*details).alias("passage")))["passage"]

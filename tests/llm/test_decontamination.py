@@ -75,6 +75,41 @@ def test_a_leak_names_its_place_and_its_substitutions(leaks, texts):
     assert leak.coverage == leaks["copied"].coverage == 1 and not leaks["copied"].substitutions
 
 
+def test_stretches_dense_in_slots_count_and_must_be_consistent(frame, documents):
+    def listed(pattern, numbers, separator=", "):
+        return separator.join(map(pattern.format, numbers))
+
+    race = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who is faster?"
+    tally = "{} asks how much the whole crew has carried up the steep hill so far: 1 kg, 2 kg, 3 kg, {} 4 kg"
+    items = [
+        race.format("Tom", 5, 30, "Ann", 8, 45),
+        "Tom 5 kg, Ann 8 kg versus Joe 3 kg, Sue 4 kg",
+        f"sort {listed('{}', range(20))} please",
+        f"{listed('{} g', range(9))} total",
+        f"add {listed('{} m', range(8), ' and ')}",
+        f"{prose(1, 40)} {listed('Al {} h, 1 h or', range(4), ' ')} {prose(2, 40)}",
+        tally.format("Tom", "Tom"),
+    ]
+    cases = [
+        (race.format("Bob", 7, 40, "Eve", 9, 50), (0, 17)),
+        (race.format("Bob", 7, 40, "Bob", 9, 50), None),
+        ("Bob 1 lb, Eve 2 lb versus Kim 6 lb, Lee 7 lb", (1, 13)),
+        ("Bob 1 lb, Eve 2 lb beside Kim 6 lb, Lee 7 lb", None),
+        (f"sort {listed('1,{}.5', range(100, 120))} please", (2, 22)),
+        (f"sort {listed('{}', range(50, 71))} please", (2, 22)),
+        (f"sort {listed('{}', range(50, 58))} {listed('Al {}', range(9))}", None),
+        (f"{listed('{} oz', range(50, 90))} total", (3, 19)),
+        (f"add {listed('{} ft', range(50, 58), ' and ')}", (4, 24)),
+        (listed("{} ft", [50] * 3, " and "), None),
+        (listed("Bo {} s, 51 s or", range(50, 54), " "), (5, 24)),
+        (tally.format("Bob", "Bob").replace("kg", "lb"), (6, 24)),
+        (tally.format("Bob", "Eve").replace("kg", "lb"), (6, 15)),
+    ]
+    found = find_leaks(documents([text for text, _ in cases]), frame(SCHEMAS["benchmark"], padded([*enumerate(items)])))
+    expected = [(number, *leak) for number, (_, leak) in enumerate(cases) if leak]
+    assert_same_rows(found.select("doc_id", "item_id", "matched_words"), expected)
+
+
 def test_only_the_rows_with_a_leak_go(documents, items):
     halves = ITEMS[3].split(" largest ")
     clean = [*enumerate(AWKWARD_TEXTS), (None, "fine"), (20, f"{halves[0]} largest"), (21, halves[1])]
