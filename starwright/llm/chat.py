@@ -79,6 +79,7 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add ``part``, which cuts each conversation into stretches of at most ``max_turns`` turns.
 
     Only the turns of longer conversations have to be numbered, and that is done by a sort across tasks.
+    Further rows without a message tell each of their parts the ``role_before`` and the ``role_after`` it.
     """
     sizes = turns.groupBy("conv_id").count()
     long_ones = materialize(sizes.filter(F.col("count") > max_turns).drop("count"), "long-conversations")
@@ -87,10 +88,15 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     numbered = number_rows(long_turns, "number", 0, ["conv_id", "message"])
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    place, part, role = F.col("number") - F.col("first"), F.col("part"), F.col("message.role")
     parts = lookup(numbered, firsts, ["conv_id"], "inner", nulls_match=True).select(
-        "conv_id", "message", F.floor((F.col("number") - F.col("first")) / max_turns).alias("part")
+        "conv_id", "message", F.floor(place / max_turns).alias("part"), (place % max_turns).alias("place")
     )
-    return short_turns.withColumn("part", F.lit(0).cast("long")).unionByName(parts)
+    heads, tails = parts.filter("place = 0"), parts.filter(F.col("place") == max_turns - 1)
+    after = heads.select("conv_id", (part - 1).alias("part"), role.alias("role_after"))
+    before = tails.select("conv_id", (part + 1).alias("part"), role.alias("role_before"))
+    own = short_turns.withColumn("part", F.lit(0).cast("long")).unionByName(parts.drop("place"))
+    return own.unionByName(before, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
 
 
 def _merge_same_roles(messages: Column) -> Column:
@@ -106,8 +112,10 @@ def _merge_same_roles(messages: Column) -> Column:
     return F.aggregate(messages, F.array().cast("array<struct<role string, texts array<string>>>"), add)
 
 
-def _pieces(run: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    """The ``(text, trained)`` pieces that make up a formatted run."""
+def _pieces(
+    run: Column, is_resumed: Column, goes_on: Column, template: ChatTemplate, trained_roles: Sequence[str]
+) -> Column:
+    """The ``(text, trained)`` pieces of a formatted run, less the header or closing tag that another part has."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
@@ -116,10 +124,11 @@ def _pieces(run: Column, template: ChatTemplate, trained_roles: Sequence[str]) -
         return F.array(piece(F.lit(template.before_text)), piece(template.escape(text), is_trained))
 
     is_trained = run["role"].isin(*trained_roles)
+    header = F.concat(F.lit(template.opening), template.escape(run["role"]))
     return F.concat(
-        F.array(piece(F.concat(F.lit(template.opening), template.escape(run["role"])))),
+        F.array(piece(F.when(is_resumed, "").otherwise(header))),
         F.flatten(F.transform(run["texts"], said)),
-        F.array(piece(F.lit(template.closing))),
+        F.array(piece(F.when(goes_on, "").otherwise(template.closing))),
     )
 
 
@@ -143,22 +152,34 @@ def format_conversations(
     every turn back. ``loss_spans`` are the ``[start, end)`` code points of the texts of ``trained_roles``.
     A conversation is one row with part 0, unless it has more than ``max_turns`` turns: then it continues in
     parts 1, 2 and so on, and no task ever gathers more than that many turns. No text is cut, however long.
+    The parts joined in order are the text of the uncut conversation: a run that crosses a cut has one header
+    and one closing tag, so join the parts before parsing their roles.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored,
     and no rows give no rows.
     """
+
+    def pieces_of(runs: Column) -> Column:
+        def of_run(run: Column, index: Column) -> Column:
+            is_resumed = (index == 0) & (run["role"] == F.col("role_before"))
+            goes_on = (index == F.size(runs) - 1) & (run["role"] == F.col("role_after"))
+            return _pieces(run, is_resumed, goes_on, template, trained_roles)
+
+        return F.flatten(F.transform(runs, of_run))
+
     prepare_session(turns.sparkSession)
     message = F.struct(
         F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
+    neighbours = (F.max(name).alias(name) for name in ("role_before", "role_after"))
     collected = (
         _in_parts(turns.select("conv_id", message.alias("message")), max_turns)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
+        .agg(F.sort_array(F.collect_list("message")).alias("messages"), *neighbours)
+        .filter(F.size("messages") > 0)
     )
-    runs = _merge_same_roles(F.col("messages"))
-    pieces = F.flatten(F.transform(runs, lambda run: _pieces(run, template, trained_roles)))
+    pieces = bind(_merge_same_roles(F.col("messages")), pieces_of)
     return collected.withColumn("pieces", pieces).select(
         "conv_id",
         "part",

@@ -42,6 +42,17 @@ def test_a_long_conversation_continues_in_bounded_parts_and_a_sparse_one_does_no
     assert sum(parts, []) == [row[3] for row in long_one + sparse]
 
 
+@pytest.mark.parametrize("max_turns", [1, 3])
+def test_a_run_that_crosses_a_cut_has_one_header(frame, max_turns):
+    roles = ["user"] * 3 + ["assistant"] * 7 + [None] * 2
+    turns = frame(SCHEMAS["conversations"], padded([(None, number, role, "x") for number, role in enumerate(roles)]))
+    parts = format_conversations(turns, max_turns=max_turns).orderBy("part").collect()
+    runs = [f"<turn>{role}{'<say>x' * count}</turn>\n" for role, count in (("user", 3), ("assistant", 7), ("", 2))]
+    assert [part.part for part in parts] == list(range(len(roles) // max_turns))
+    assert "".join(part.text for part in parts) == "".join(runs)
+    assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == ["x"] * 7
+
+
 def test_odd_turns_are_read_back_as_given(spark, tmp_path):
     rows = [(1, number, "assistant", text) for number, text in enumerate([*AWKWARD_TEXTS, prose(0, 60_000)])]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "assistant", "a"), (2, None, None, "last")]
