@@ -12,12 +12,12 @@ from starwright.plans import marketplace as m
 from starwright.session import map_together
 from starwright.sources import files
 from starwright.sources.csv_files import read_csv, write_report
-from starwright.sources.exports import MAX_RECORD_LINES, ParsedExport
+from starwright.sources.exports import ParsedExport
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import new_folder, scratch_scope
 
 
-def read_exports(spark: SparkSession, source: str, max_record_lines: int = MAX_RECORD_LINES) -> dict[str, ParsedExport]:
+def read_exports(spark: SparkSession, source: str, max_record_lines: int | None = None) -> dict[str, ParsedExport]:
     """Every input table that ``source`` holds as ``<name>.csv``, by name."""
     present = [name for name in m.INPUT_SCHEMAS if files.exists(spark, f"{source}/{name}.csv")]
     return dict(map_together(spark, lambda name: (name, m.read_export(spark, source, name, max_record_lines)), present))
@@ -37,7 +37,7 @@ def save_faults(spark: SparkSession, exports: Mapping[str, ParsedExport], output
 
 
 def import_csv_exports(
-    spark: SparkSession, source: str, output: str | None = None, max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession, source: str, output: str | None = None, max_record_lines: int | None = None
 ) -> DataFrame:
     """Convert the CSV exports to Parquet; return the loaded rows, broken lines and failed casts of each.
 

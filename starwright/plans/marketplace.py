@@ -16,7 +16,7 @@ from starwright.operators.constraints import Field, ForeignKey, TableSchema
 from starwright.session import JOIN_SETTINGS, set_defaults
 from starwright.sources import files
 from starwright.sources.csv_files import read_csv
-from starwright.sources.exports import MAX_RECORD_LINES, ParsedExport, parse_export
+from starwright.sources.exports import ParsedExport, parse_export
 from starwright.sources.landing import Feed, data_lines, scan_landing
 from starwright.sources.workspace import materialize
 
@@ -178,7 +178,7 @@ def _sound_rows(export: ParsedExport, path: str) -> DataFrame:
     return nan_as_null(export.rows)
 
 
-def read_export(spark: SparkSession, source: str, name: str, max_record_lines: int = MAX_RECORD_LINES) -> ParsedExport:
+def read_export(spark: SparkSession, source: str, name: str, max_record_lines: int | None = None) -> ParsedExport:
     """The export ``<name>.csv`` together with its landed parts, in which no record spans lines."""
     set_defaults(spark, JOIN_SETTINGS)
     export = parse_export(spark, f"{source}/{name}.csv", INPUT_SCHEMAS[name], max_record_lines)

@@ -20,7 +20,6 @@ from starwright.sources.csv_files import cast_field, failed_columns, null_tokens
 from starwright.sources.workspace import materialize, materialize_and_measure
 
 LINE_NUMBER = "line_no"
-MAX_RECORD_LINES = 16
 
 _PLACE = ("file_path", "file_block_start", "position")
 _LINE = ("file_path", "index")
@@ -89,26 +88,44 @@ def _with_line_index(unsettled: DataFrame, lines: DataFrame) -> DataFrame:
     return shifted.select(*_PLACE, "line_text", (F.col("position") + F.col("shift")).alias("index"))
 
 
-def _join_lines(unsettled: DataFrame, field_count: int, max_lines: int) -> DataFrame:
-    """``(*_PLACE, index, size, record)`` for each run of ``size`` adjacent lines that makes a sound record."""
-    index, lines = F.col("index"), F.col("lines")
-    offered = unsettled.select(
-        "file_path",
-        F.explode(F.sequence(index - (max_lines - 1), index)).alias("index"),
-        F.struct(index, "line_text", "file_block_start", "position").alias("line"),
+def _quoted_stretches(unsettled: DataFrame) -> DataFrame:
+    """The lines from each that ``is_odd`` in its number of quotes to the next such line, numbered as ``stretch``.
+
+    A record with quoted line breaks is always one stretch: its first line leaves a quote open, the inner ones
+    keep one open, and the last closes it. An odd line could be a first or a last one, so it is in two stretches.
+    """
+    split, is_odd, opened = ["file_path", "file_block_start"], F.col("is_odd"), F.col("opened")
+    lines = unsettled.withColumn("is_odd", F.regexp_count("line_text", F.lit('"')) % 2 == 1)
+    splits = lines.groupBy(*split).agg(F.count_if(is_odd).alias("odd"))
+    before = F.sum("odd").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("odd")
+    within = F.count_if(is_odd).over(Window.partitionBy(*split).orderBy("index"))
+    return (
+        lookup(lines, splits.select(*split, before.alias("before")), split, "inner")
+        .withColumn("opened", F.col("before") + within)
+        .withColumn("stretch", F.explode(F.sequence(opened - is_odd.cast("long"), opened)))
     )
-    adjacent = F.filter(F.sort_array(F.collect_list("line")), lambda line, offset: line["index"] == index + offset)
-    joins = F.transform(lines, lambda _, last: _content(F.array_join(F.slice("lines.line_text", 1, last + 1), "\n")))
-    size = F.array_position(F.transform("joins", lambda text: text.rlike(record_pattern(field_count))), True)
-    found = (
-        offered.groupBy(*_LINE)
-        .agg(adjacent.alias("lines"))
-        .withColumn("joins", joins)
-        .withColumn("size", size.cast("int"))
-        .filter(F.col("size") > 0)
-        .select(*_LINE, "size", F.get("joins", F.col("size") - 1).alias("record"), F.get(lines, 0).alias("first"))
+
+
+def _join_lines(unsettled: DataFrame, field_count: int, max_lines: int | None) -> DataFrame:
+    """``(*_PLACE, index, size, record)`` for each run of ``size`` adjacent lines that makes a sound record."""
+    index, size, stretch = F.col("index"), F.count("*"), ["file_path", "stretch"]
+    stretches = _quoted_stretches(unsettled)
+    # Texts are gathered only for stretches that are closed and have no sound line in between.
+    is_whole = (F.count_if("is_odd") == 2) & (F.max(index) - F.min(index) + 1 == size)
+    is_wanted = is_whole if max_lines is None else is_whole & (size <= max_lines)
+    wanted = stretches.groupBy(*stretch).agg(is_wanted.alias("is_wanted")).filter("is_wanted")
+    texts = F.sort_array(F.collect_list(F.struct(index, "line_text")))["line_text"]
+    first = ("index", "file_block_start", "position")
+    joined = (
+        lookup(stretches, wanted, stretch, "left_semi")
+        .groupBy(*stretch)
+        .agg(F.min(F.struct(*first)).alias("first"), size.alias("size"), F.array_join(texts, "\n").alias("record"))
+        .select("file_path", "first.*", "size", "record")
     )
-    runs = materialize(found.select("*", "first.file_block_start", "first.position").drop("first"), "joined-lines")
+    # A repeated header is a record by itself.
+    alone = unsettled.select("file_path", *first, F.lit(1), "line_text")
+    found = joined.union(alone).withColumn("record", _content("record"))
+    runs = materialize(found.filter(F.col("record").rlike(record_pattern(field_count))), "joined-lines")
     # No line may be used twice. Where runs overlap, an unclosed quote has run into the start of the later one.
     inner = _covered(runs).filter(index > F.col("start"))
     overrunning = lookup(inner, runs, _LINE, "left_semi").select("file_path", F.col("start").alias("index"))
@@ -123,12 +140,12 @@ def _covered(runs: DataFrame) -> DataFrame:
 
 
 def parse_export(
-    spark: SparkSession, path: str | list[str], schema: str, max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession, path: str | list[str], schema: str, max_record_lines: int | None = None
 ) -> ParsedExport:
     """Parse CSV files or folders of them, picking the columns of ``schema`` by name. Empty lines are skipped.
 
-    The lines of a record that spans more than ``max_record_lines`` are quarantined. If ``schema`` has a ``line_no``
-    and the export has none, rows are numbered from 1 by file path and position.
+    A record may span any number of lines, unless ``max_record_lines`` is given: then longer ones are quarantined.
+    If ``schema`` has a ``line_no`` and the export has none, rows are numbered from 1 by file path and position.
 
     Raises:
         MalformedExportError: If a declared column is absent, or the files' headers differ.

@@ -77,6 +77,23 @@ def test_quoted_line_breaks_load_across_splits_and_next_to_broken_lines(spark, t
     assert sorted(values_of(export.quarantine, "line_text")) == sorted(line for line in lines if line in BROKEN)
 
 
+def test_records_of_any_number_of_lines_load_among_broken_lines(spark, tmp_path):
+    cities = ["\n".join(f'line ""{number}""' for number in range(count)) for count in (16, 17, 3000)]
+    lines = [HEADER]
+    for number, city in enumerate(cities):
+        lines += [*BROKEN * 20, f's{number},1,"{city}","S\nP"', f't{number},1,"{city}",SP']
+    (tmp_path / "raw_sellers.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        export = m.read_export(spark, str(tmp_path), "raw_sellers")
+    expected = [
+        (f"{key}{number}", "1", city.replace('""', '"'), state)
+        for number, city in enumerate(cities)
+        for key, state in (("s", "S\nP"), ("t", "SP"))
+    ]
+    assert_same_rows(export.rows, expected)
+    assert sorted(values_of(export.quarantine, "line_text")) == sorted(BROKEN * 60)
+
+
 def test_a_record_with_more_lines_than_allowed_is_quarantined_whole(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a,b\n1,"x\ny"\n2,"x\ny\nz"\n')
     assert_same_rows(parse_export(spark, str(tmp_path), "a int, b string", max_record_lines=2).counts(), [(1, 3, 0)])
