@@ -90,6 +90,16 @@ def _with_copies(sums: int, length: int, copies: int) -> int:
     return sums
 
 
+def _reachable_sums(stock: list[tuple[int, int]], room: int) -> list[int]:
+    """For each i, the bit set of the sums up to ``room`` that the first i ``(length, count)`` entries can make."""
+    reachable, every_sum = [1], (2 << room) - 1
+    for length, count in stock:
+        if (reachable[-1] ^ every_sum) >> length == 0:
+            break
+        reachable.append(_with_copies(reachable[-1], length, min(count, room // length)) & every_sum)
+    return reachable + reachable[-1:] * (len(stock) + 1 - len(reachable))
+
+
 class _Search:
     """Depth-first search in which a node fills bins around the longest piece that is left."""
 
@@ -137,11 +147,8 @@ class _Search:
         longest = int(np.flatnonzero(self._counts)[-1])
         room = self._capacity - longest
         others = self._counts[: room + 1] - (np.arange(room + 1) == longest)
-        stock = [(length, int(others[length])) for length in np.flatnonzero(others).tolist()]
-        # reachable[i] is the bit set of the sums that the i shortest lengths can make.
-        reachable = [1]
-        for length, count in stock:
-            reachable.append(_with_copies(reachable[-1], length, min(count, room // length)) & (2 << room) - 1)
+        stock = list(zip(np.flatnonzero(others).tolist(), others[others > 0].tolist(), strict=True))
+        reachable = _reachable_sums(stock, room)
         self._steps -= len(stock) + self._capacity // 8
         total = _total(self._counts)
         for waste in range(room + 1):
