@@ -26,8 +26,9 @@ _DIALECT = {
 # Spark reads a quoted empty field as null unless nulls go by another name. This one is made of Unicode
 # noncharacters, which are reserved for such internal use.
 _NULL_STAND_IN = "\uffff\ufffe\uffff"
-# Either quoted, with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A field is either quoted, with inner quotes doubled, or free of quotes and commas.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 
 
 def write_csv(frame: DataFrame, path: str, split_by: str | None = None) -> None:
@@ -57,6 +58,17 @@ def record_pattern(field_count: int) -> str:
     return rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"
 
 
+def count_separators(record: Column) -> Column:
+    """The number of commas outside quotes, or null if the record is not soundly quoted."""
+    unquoted = F.regexp_replace(record, _QUOTED, "")
+    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.regexp_count(unquoted, F.lit(",")))
+
+
+def without_line_end(line: Column | str) -> Column:
+    """A line that was cut at its line feed, without the carriage return that may have preceded that."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def null_tokens_as_null(text: Column) -> Column:
     """Null where the text is one of :data:`NULL_TOKENS`."""
     return F.when(~text.isin(*NULL_TOKENS), text)

@@ -1,8 +1,7 @@
 """Headed CSV exports of other systems. Every line ends up either in a row or in the quarantine.
 
-Files are read line by line, so they are split among tasks. Only the lines that are no record by themselves get
-a second look, in which neighbouring ones are joined if that makes a sound record. So quoted line breaks load, and
-yet an unclosed quote never swallows a sound line.
+Files are read line by line, so they are split among tasks. Lines that together make a sound record are joined before
+any is judged. So every valid file loads as a sequential parser would read it, and a stray quote costs one line.
 """
 
 from __future__ import annotations
@@ -10,19 +9,24 @@ from __future__ import annotations
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
-from starwright.sources.csv_files import cast_field, failed_columns, null_tokens_as_null, record_pattern
-from starwright.sources.workspace import materialize, materialize_and_measure
+from starwright.sources.csv_files import (
+    cast_field,
+    failed_columns,
+    null_tokens_as_null,
+    record_pattern,
+    without_line_end,
+)
+from starwright.sources.quoted_lines import SPLIT, join_quoted_lines
+from starwright.sources.workspace import materialize_and_measure, scratch_scope
 
 LINE_NUMBER = "line_no"
 
-_PLACE = ("file_path", "file_block_start", "position")
-_LINE = ("file_path", "index")
+_PLACE = (*SPLIT, "position")
 
 
 class MalformedExportError(Exception):
@@ -62,10 +66,6 @@ class ParsedExport:
         )
 
 
-def _content(line: Column | str) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
-
-
 def _typed(record: Column, names: list[str], declared: StructType) -> Column:
     """A struct of the declared columns of a sound record whose fields have these ``names``, and its failed casts."""
 
@@ -79,64 +79,30 @@ def _typed(record: Column, names: list[str], declared: StructType) -> Column:
     return F.transform(F.array(F.from_csv(record, as_text, {"escape": '"'})), convert)[0]
 
 
-def _with_line_index(unsettled: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each line's ``index`` in its file, from the sizes of the splits in which all ``lines`` were read."""
-    split = ["file_path", "file_block_start"]
-    splits = lines.groupBy(*split).agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
-    shifted = lookup(unsettled, splits.select(*split, (before - F.col("first")).alias("shift")), split, "inner")
-    return shifted.select(*_PLACE, "line_text", (F.col("position") + F.col("shift")).alias("index"))
-
-
-def _quoted_stretches(unsettled: DataFrame) -> DataFrame:
-    """The lines from each that ``is_odd`` in its number of quotes to the next such line, numbered as ``stretch``.
-
-    A record with quoted line breaks is always one stretch: its first line leaves a quote open, the inner ones
-    keep one open, and the last closes it. An odd line could be a first or a last one, so it is in two stretches.
-    """
-    split, is_odd, opened = ["file_path", "file_block_start"], F.col("is_odd"), F.col("opened")
-    lines = unsettled.withColumn("is_odd", F.regexp_count("line_text", F.lit('"')) % 2 == 1)
-    splits = lines.groupBy(*split).agg(F.count_if(is_odd).alias("odd"))
-    before = F.sum("odd").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("odd")
-    within = F.count_if(is_odd).over(Window.partitionBy(*split).orderBy("index"))
-    return (
-        lookup(lines, splits.select(*split, before.alias("before")), split, "inner")
-        .withColumn("opened", F.col("before") + within)
-        .withColumn("stretch", F.explode(F.sequence(opened - is_odd.cast("long"), opened)))
-    )
-
-
-def _join_lines(unsettled: DataFrame, field_count: int, max_lines: int | None) -> DataFrame:
-    """``(*_PLACE, index, size, record)`` for each run of ``size`` adjacent lines that makes a sound record."""
-    index, size, stretch = F.col("index"), F.count("*"), ["file_path", "stretch"]
-    stretches = _quoted_stretches(unsettled)
-    # Texts are gathered only for stretches that are closed and have no sound line in between.
-    is_whole = (F.count_if("is_odd") == 2) & (F.max(index) - F.min(index) + 1 == size)
-    is_wanted = is_whole if max_lines is None else is_whole & (size <= max_lines)
-    wanted = stretches.groupBy(*stretch).agg(is_wanted.alias("is_wanted")).filter("is_wanted")
-    texts = F.sort_array(F.collect_list(F.struct(index, "line_text")))["line_text"]
-    first = ("index", "file_block_start", "position")
-    joined = (
-        lookup(stretches, wanted, stretch, "left_semi")
-        .groupBy(*stretch)
-        .agg(F.min(F.struct(*first)).alias("first"), size.alias("size"), F.array_join(texts, "\n").alias("record"))
-        .select("file_path", "first.*", "size", "record")
-    )
-    # A repeated header is a record by itself.
-    alone = unsettled.select("file_path", *first, F.lit(1), "line_text")
-    found = joined.union(alone).withColumn("record", _content("record"))
-    runs = materialize(found.filter(F.col("record").rlike(record_pattern(field_count))), "joined-lines")
-    # No line may be used twice. Where runs overlap, an unclosed quote has run into the start of the later one.
-    inner = _covered(runs).filter(index > F.col("start"))
-    overrunning = lookup(inner, runs, _LINE, "left_semi").select("file_path", F.col("start").alias("index"))
-    return lookup(runs, overrunning, _LINE, "left_anti")
-
-
-def _covered(runs: DataFrame) -> DataFrame:
-    """``(file_path, start, index)`` for every line of every run."""
-    start = F.col("index")
-    indexes = F.explode(F.sequence(start, start + F.col("size") - 1))
-    return runs.select("file_path", start.alias("start"), indexes.alias("index"))
+def _data_lines(scan: DataFrame, header: str, field_count: int, max_record_lines: int | None) -> DataFrame:
+    """``(*_PLACE, text, is_record)`` for each record and broken line that is neither empty nor a file's header."""
+    text = without_line_end("line_text")
+    described = scan.select(
+        *(f"_metadata.{name}" for name in SPLIT),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    ).withColumn("is_record", text.rlike(record_pattern(field_count)) & ~text.isin(header, ""))
+    is_odd = ~F.col("is_record") & (F.regexp_count("line_text", F.lit('"')) % 2 == 1)
+    lines, measured = materialize_and_measure(described.withColumn("is_odd", is_odd), "lines", odd=F.count_if("is_odd"))
+
+    first_line = (F.min("position").alias("position"), F.min_by(text == header, "position").alias("is_header"))
+    first_lines = lines.filter("file_block_start = 0").groupBy("file_path").agg(*first_line)
+    other_file = F.min(F.when(~F.col("is_header"), F.col("file_path")))
+    headers, checked = materialize_and_measure(first_lines, "headers", other=other_file)
+    if checked["other"]:
+        raise MalformedExportError(f"The files of an export have different headers, such as {checked['other']}")
+
+    if measured["odd"] > 1:
+        lines = join_quoted_lines(lines, field_count, max_record_lines)
+    lines = lines.select(*_PLACE, text.alias("text"), "is_record")
+    others = lines.filter("NOT is_record AND text != ''").join(headers.select("position"), "position", "left_anti")
+    # A header that is repeated further down is a record like any other.
+    return lines.filter("is_record").unionByName(others.withColumn("is_record", F.col("text") == header))
 
 
 def parse_export(
@@ -151,36 +117,19 @@ def parse_export(
         MalformedExportError: If a declared column is absent, or the files' headers differ.
     """
     scan, declared = spark.read.text(path, lineSep="\n"), StructType.fromDDL(schema)
-    text = _content("value")
-    header = (scan.select(text).first() or [""])[0]
+    header = (scan.select(without_line_end("value")).first() or [""])[0]
     names = [name.lower() for name in next(csv.reader([header]), [])]
     if absent := set(declared.names) - {*names, LINE_NUMBER}:
         raise MalformedExportError(f"{path} lacks the columns {sorted(absent)}")
 
-    is_settled = text.rlike(record_pattern(len(names))) & (text != header)
-    judged = scan.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        F.when(is_settled, _typed(text, names, declared)).alias("row"),
-        F.when(~is_settled, F.col("value")).alias("line_text"),
-    )
-    lines, measured = materialize_and_measure(judged, "export", unsettled=F.count("line_text"))
-    first_lines = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("line_text", "position"))
-    file_count, headed = first_lines.agg(F.count("*"), F.count_if(_content(first_lines[1]) == header)).first()
-    if headed < file_count:
-        raise MalformedExportError(f"The files of {path} have different headers")
-
-    records, broken = lines.filter(F.isnull("line_text")).drop("line_text"), lines.limit(0)
-    if measured["unsettled"] > file_count:
-        unsettled = _with_line_index(lines.dropna(subset="line_text"), lines).filter(F.col("index") > 0)
-        unsettled = materialize(unsettled, "unsettled-lines")
-        runs = _join_lines(unsettled, len(names), max_record_lines)
-        records = records.union(runs.select(*_PLACE, _typed(F.col("record"), names, declared)))
-        broken = lookup(unsettled, _covered(runs), _LINE, "left_anti")
+    text, is_record = F.col("text"), F.col("is_record")
+    outcome = {"row": F.when(is_record, _typed(text, names, declared)), "text": F.when(~is_record, text)}
+    with scratch_scope(spark) as keep:
+        parsed = keep(_data_lines(scan, header, len(names), max_record_lines).withColumns(outcome), "export")
+    records = parsed.filter(is_record).select(*_PLACE, "row")
     numbered = LINE_NUMBER in declared.names and LINE_NUMBER not in names
     records = (number_rows(records, LINE_NUMBER, 1, _PLACE) if numbered else records).drop(*_PLACE)
-    quarantine = broken.select("file_path", _content("line_text")).toDF("file_name", "line_text")
     return ParsedExport(
-        records.select("*", "row.*").select(*declared.names, "failed_columns"), quarantine.filter("line_text != ''")
+        records.select("*", "row.*").select(*declared.names, "failed_columns"),
+        parsed.filter(~is_record).select("file_path", text).toDF("file_name", "line_text"),
     )

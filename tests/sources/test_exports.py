@@ -1,6 +1,11 @@
 """CSV exports lose no line unnoticed. The rows and their faults are made up for the tests."""
 
+import csv
+import io
+
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 
 from starwright.plans import assessment, csv_import
 from starwright.plans import marketplace as m
@@ -94,6 +99,54 @@ def test_records_of_any_number_of_lines_load_among_broken_lines(spark, tmp_path)
     assert sorted(values_of(export.quarantine, "line_text")) == sorted(BROKEN * 60)
 
 
+def test_a_record_wins_over_inner_lines_that_look_like_records(spark, tmp_path):
+    cities = ["Rua A\nap 1,bloco 2,centro,SP\nrio", f"\n{HEADER}\n" + "a,b,c,d\n" * 300]
+    lines = [HEADER, "s0,1,rio,RJ", *(f's{number},1,"{city}",RJ' for number, city in enumerate(cities, start=1))]
+    (tmp_path / "export.csv").write_text("\n".join([*lines, 's3,"1', '",",a,b,c",",', '"', "s4,1,rio,RJ"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        export = parse_export(spark, str(tmp_path), SELLERS)
+    expected = [(f"s{number}", "1", city, "RJ") for number, city in [*enumerate(["rio", *cities]), (4, "rio")]]
+    assert_same_rows(export.rows, [*expected, ("s3", "1\n", ",a,b,c", ",\n")])
+    assert export.quarantine.isEmpty()
+
+
+def test_stray_quotes_around_plain_lines_cost_one_line_each(spark, tmp_path):
+    plain, strays = [f"p{number},1,rio,SP" for number in range(100)], [BROKEN[0], BROKEN[4], 'x",1,rio,SP']
+    lines = [HEADER, strays[0], *plain, strays[1], *plain, 's,1,"\nboth\n",SP', *plain, strays[2]]
+    (tmp_path / "1.csv").write_text("\n".join(lines[:-101]))
+    (tmp_path / "2.csv").write_text("\n".join([HEADER, *lines[-102:]]))
+    export = parse_export(spark, str(tmp_path), SELLERS)
+    assert_same_rows(export.rows, [tuple(line.split(",")) for line in plain * 3] + [("s", "1", "\nboth\n", "SP")] * 2)
+    assert sorted(values_of(export.quarantine, "line_text")) == strays
+
+
+FIELDS = st.lists(st.sampled_from(['"', ",", "\n", "\r\n", "x", " ", "\\", "é", "\n1,2,3\n", '","']), max_size=5)
+RECORDS = st.lists(st.tuples(*[FIELDS.map("".join)] * 3), min_size=8, max_size=20)
+DIALECTS = st.tuples(st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), st.sampled_from(["\n", "\r\n"]))
+
+
+@hypothesis.settings(
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+@hypothesis.given(st.lists(st.tuples(RECORDS, DIALECTS), min_size=6, max_size=8), st.integers(100, 400))
+def test_valid_files_load_as_the_standard_library_reads_them(spark, tmp_path_factory, parts, split_bytes):
+    folder, expected = tmp_path_factory.mktemp("export"), []
+    for number, (records, (quoting, line_end)) in enumerate(parts):
+        text = io.StringIO(newline="")
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
+        (folder / f"{number}.csv").write_bytes(f"a,b,c{line_end}{text.getvalue()}".encode())
+        expected += csv.reader(io.StringIO(text.getvalue(), newline=""))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        export = parse_export(spark, str(folder), "line_no long, a string, b string, c string")
+    numbered = [(number, *(field or None for field in record)) for number, record in enumerate(expected, start=1)]
+    assert_same_rows(export.rows, numbered)
+    assert export.quarantine.isEmpty()
+
+
 def test_a_record_with_more_lines_than_allowed_is_quarantined_whole(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a,b\n1,"x\ny"\n2,"x\ny\nz"\n')
     assert_same_rows(parse_export(spark, str(tmp_path), "a int, b string", max_record_lines=2).counts(), [(1, 3, 0)])
