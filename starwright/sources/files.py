@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -43,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of the files at or below an existing path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of the files at or below the paths."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -60,6 +67,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all.
+
+    Raises:
+        FileExistsError: If the file is there already.
+    """
+    unfinished = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
+    write_text(spark, unfinished, text)
+    (file_system, source), (_, target) = locate(spark, unfinished), locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        file_system.delete(source, False)
+        raise FileExistsError(f"{path} was written by someone else")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = locate(spark, path)
