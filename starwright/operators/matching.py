@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -12,29 +12,42 @@ from pyspark.sql import functions as F
 from starwright.operators.audit import AuditedTable
 from starwright.operators.components import connected_components
 from starwright.operators.joins import count_absent_keys, lookup
+from starwright.operators.signatures import ROUNDING_SLACK, Signatures
+from starwright.session import estimated_bytes
 from starwright.sources.workspace import materialize
 
-# From this similarity on there is at most one unmatched character per two matched ones, so pieces can be pairs.
-_PAIRS_SURVIVE_FROM = 0.8
-_ROUNDING_SLACK = 1e-9
+# Longer keys meet fewer names, but a text has more of them. That pays from a few thousand names on.
+_SMALL_DICTIONARY_BYTES = 2**16
 
 
-def _pieces(text: Column, size: int, stride: int) -> Column:
-    """The distinct substrings of ``size`` characters at every ``stride``-th position of the framed text."""
-    framed = F.concat(F.lit("^"), text, F.lit("$")) if size > 1 else text
-    starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - (size - 1), F.lit(1)), F.lit(stride))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(framed, start, size)))
+def _with_keys(texts: DataFrame, keys_of: Callable[[str], list[str]]) -> DataFrame:
+    @F.pandas_udf("array<string>")
+    def keys(batch: pd.Series) -> pd.Series:
+        return batch.map(keys_of)
 
+    return texts.select("*", F.explode_outer(keys(texts[0])).alias("key"))
 
-def closest_names(values: DataFrame, names: DataFrame, cutoff: float = 0.8) -> DataFrame:
+
+def candidate_pairs(values: DataFrame, names: DataFrame, signatures: Signatures) -> DataFrame:
+    """``(value, name)`` once for each key that the two share. Every similar pair is among them."""
+    names = names.toDF("name").dropna().distinct()
+    longest = names.agg(F.max(F.length("name"))).scalar()
+    values = values.toDF("value").filter(F.length("value") * signatures.length_ratio <= longest)
+    sides = _with_keys(values, signatures.of_value), _with_keys(names, signatures.of_name)
+    return lookup(*sides, ["key"], "inner").drop("key")
+
+
+def closest_names(
+    values: DataFrame, names: DataFrame, cutoff: float = 0.8, grams_per_key: int | None = None
+) -> DataFrame:
     """``(value, name, similarity)`` for each value whose most similar name reaches the positive ``cutoff``.
 
     Both inputs have one text column. Similarity is Ratcliff and Obershelp's: twice the characters in matching
     blocks, over both lengths. The greatest name wins a tie.
 
-    Each name is cut into disjoint pieces. An unmatched character spoils one piece at most, and a similar
-    value has too few of them to spoil all, so joining on pieces finds every match. Lengths and edit distance,
-    which both bound the similarity, discard nearly all other candidates before Python scores the rest.
+    Values meet names on the keys of :class:`Signatures`, which lose no match whatever ``grams_per_key`` is. Lengths
+    and edit distance, which both bound the similarity, discard nearly all other candidates before Python scores
+    the rest.
     """
 
     @F.pandas_udf("double")
@@ -42,15 +55,13 @@ def closest_names(values: DataFrame, names: DataFrame, cutoff: float = 0.8) -> D
         return pd.Series([SequenceMatcher(None, *pair, autojunk=False).ratio() for pair in zip(names, values)])
 
     value, name = F.col("value"), F.col("name")
-    size = 2 if cutoff >= _PAIRS_SURVIVE_FROM else 1
-    value_pieces = values.toDF("value").dropna().withColumn("piece", F.explode(_pieces(value, size, 1)))
-    name_pieces = names.toDF("name").dropna().distinct().withColumn("piece", F.explode(_pieces(name, size, size)))
-    most_unmatched = (F.length(value) + F.length(name)) * (1 - cutoff) + _ROUNDING_SLACK
+    grams_per_key = grams_per_key or (2 if estimated_bytes(names) <= _SMALL_DICTIONARY_BYTES else 3)
+    most_unmatched = (F.length(value) + F.length(name)) * (1 - cutoff) + ROUNDING_SLACK
     return (
-        lookup(value_pieces, name_pieces, ["piece"], "inner")
+        candidate_pairs(values, names, Signatures(cutoff, grams_per_key))
         .filter(F.abs(F.length(value) - F.length(name)) <= most_unmatched)
         .groupBy(value, name)
-        # As an aggregate, the allowance keeps the costly filter from being pushed down to every shared piece.
+        # As an aggregate, the allowance keeps the costly filter from being pushed down to every shared key.
         .agg(F.max(most_unmatched).alias("allowance"))
         .filter(F.levenshtein(value, name) <= F.col("allowance"))
         .withColumn("similarity", similarity(name, value))

@@ -14,14 +14,14 @@ from starwright.operators.deletion import Tables
 from starwright.operators.duplicates import keep_first
 from starwright.operators.imputation import Fill, flag_missing, impute, impute_constants
 from starwright.operators.joins import lookup, stack
-from starwright.operators.matching import apply_corrections, cluster_spellings
+from starwright.operators.matching import apply_corrections, closest_names, cluster_spellings
 from starwright.operators.missingness import compare_missing
 from starwright.operators.numbering import number_rows
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
 from starwright.plans.cleaning import save_audit_log
-from starwright.session import run_together
 from starwright.plans.tuning import DEFAULTS, Tuning
+from starwright.session import run_together
 from starwright.sources.csv_files import write_csv, write_report
 from starwright.sources.workspace import materialize, new_folder
 
@@ -86,6 +86,16 @@ def city_spelling_clusters(spark: SparkSession, source: str) -> DataFrame:
     return clusters.filter(F.col("city") != "").withColumnRenamed("canonical", "canonical_city")
 
 
+def city_fuzzy_matches(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, trusted_rows: int = 3) -> DataFrame:
+    """Match each rare spelling of a customer city to the most similar one that ``trusted_rows`` rows or more use."""
+    cities = m.read_table(spark, source, m.CUSTOMER).select(F.col(m.CITIES[m.CUSTOMER]).alias("value")).dropna()
+    counted = materialize(cities.groupBy("value").agg(F.count("*").alias("row_count")), "city-counts")
+    is_trusted = F.col("row_count") >= trusted_rows
+    rare, trusted = counted.filter(~is_trusted), counted.filter(is_trusted)
+    matches = closest_names(rare.select("value"), trusted.select("value"), tuning.similarity_cutoff)
+    return lookup(rare, matches, ["value"]).toDF("city", "row_count", "closest_city", "similarity")
+
+
 def suggested_city_aliases(spark: SparkSession, source: str) -> DataFrame:
     """Turn the spelling clusters into new lines for the alias list, leaving out the spellings that it has already.
 

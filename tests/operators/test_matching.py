@@ -2,14 +2,19 @@
 
 import random
 from collections import Counter
-from difflib import SequenceMatcher
+from difflib import SequenceMatcher, get_close_matches
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starwright.operators.components import connected_components
-from starwright.operators.matching import closest_names, cluster_spellings
-from tests.support import assert_same_rows, rows_of
+from starwright.operators.matching import candidate_pairs, closest_names, cluster_spellings
+from starwright.operators.signatures import Signatures
+from starwright.plans import marketplace as m
+from starwright.plans.value_repairs import city_fuzzy_matches
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def words(seed, count, letters, lengths):
@@ -28,6 +33,47 @@ def test_no_similar_name_is_missed(frame, cutoff):
     assert_same_rows(closest_names(frame("value string", values), frame("name string", names), cutoff), expected)
 
 
+def misspelt(word, edits, draw, letters):
+    for _ in range(edits):
+        at = draw.randint(0, len(word))
+        word = word[:at] + draw.choice(["", draw.choice(letters)]) + word[at + draw.randint(0, 1) :]
+    return word
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text("abcdefgh^$é🏠", max_size=60), st.integers(0, 14), st.integers(1, 4), st.integers())
+def test_texts_share_a_key_at_exactly_their_similarity(name, edits, grams_per_key, seed):
+    value = misspelt(name, edits, random.Random(seed), "axyz")
+    if similarity := SequenceMatcher(None, name, value, autojunk=False).ratio():
+        signatures = Signatures(similarity, grams_per_key)
+        assert set(signatures.of_name(name)) & set(signatures.of_value(value))
+
+
+def closest_by_difflib(values, names):
+    for value in values:
+        for name in get_close_matches(value, names, 1, 0.8):
+            yield value, name, SequenceMatcher(None, name, value).ratio()
+
+
+def test_a_large_dictionary_gives_few_candidates_and_every_match(frame):
+    letters, draw = "abcdefghijklmnopqrstuvwxyz", random.Random(0)
+    names = words(3, 10_000, letters, range(8, 25))
+    values = sorted({misspelt(name, draw.randint(1, 5), draw, letters) for name in names[:100]})
+    sides = frame("value string", values), frame("name string", names)
+    joined, all_pairs = rows_of(candidate_pairs(*sides, Signatures(0.8, 3))), len(values) * len(names)
+    assert len(joined) < all_pairs / 50 and len(set(joined)) < all_pairs / 200
+    assert_same_rows(closest_names(*sides), closest_by_difflib(values, names))
+
+
+def test_rare_cities_are_matched_to_trusted_ones(spark, sample):
+    counts = Counter(values_of(m.read_table(spark, sample, m.CUSTOMER).dropna(subset="customer_city"), "customer_city"))
+    short = {city: count for city, count in counts.items() if len(city) < 200}
+    expected = closest_by_difflib([city for city in short if short[city] < 3], [it for it in counts if counts[it] >= 3])
+    # From 200 characters on, get_close_matches ignores frequent ones.
+    matches = city_fuzzy_matches(spark, sample).filter("length(city) < 200")
+    assert_same_rows(matches.drop("row_count").dropna(), expected)
+
+
 def test_the_cutoff_is_inclusive_and_long_texts_are_compared_whole(frame):
     long_name = "ab" * 150
     names, values = ["abcda", "abcdz", "wxyz", long_name], ["abcdx", "w-xy-z", f"c{long_name}", None]
