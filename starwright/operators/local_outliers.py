@@ -9,7 +9,7 @@ from starwright.functions.logic import holds
 from starwright.functions.numbers import number
 from starwright.operators.features import fit_scales
 from starwright.operators.joins import lookup
-from starwright.operators.neighbours import POINTS_PER_CELL, nearest_neighbours
+from starwright.operators.neighbours import POINTS_PER_CELL, NeighbourSearch
 from starwright.operators.profiling import Distributions
 from starwright.operators.quantiles import Histogram
 from starwright.sources.workspace import materialize, scratch_scope
@@ -38,11 +38,13 @@ def flag_local_outliers(
     neighbour_count: int = 20,
     contamination: float = 0.05,
     points_per_cell: int = POINTS_PER_CELL,
+    count_visits: bool = False,
 ) -> DataFrame:
     """Add the exact ``factor`` of every row, and ``is_outlier`` for the ``contamination`` share with the highest.
 
     The columns of ``distributions`` are median-filled and standardised first. Equal rows are searched once, as
     one weighted point, so a very common price costs no more than a rare one. A table's only row has no factor.
+    ``count_visits`` adds ``visited_cells``: in how many cells the row's neighbours had to be looked for.
     """
     scales = fit_scales(distributions)
     axes = {f"_axis_{index}": scale.feature() for index, scale in enumerate(scales)}
@@ -50,7 +52,10 @@ def flag_local_outliers(
     with scratch_scope(frame.sparkSession) as keep:
         points = placed.groupBy(*axes).agg(F.count("*").alias("weight"))
         points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
-        edges = materialize(nearest_neighbours(points, list(axes), neighbour_count, points_per_cell), "neighbours")
+        search = NeighbourSearch(points, list(axes), neighbour_count, points_per_cell)
+        if count_visits:
+            points = points.join(search.count_visits(), "point")
+        edges = materialize(search.edges(), "neighbours")
         factors = keep(points.join(_factors(edges), "point").drop("point"), "factors")
     cut = Histogram.of(factors, F.col("factor"), weight=F.col("weight")).quantiles(cut=1 - contamination).first().cut
     scored = lookup(placed, factors.drop("weight"), list(axes)).drop(*axes)

@@ -1,8 +1,8 @@
-"""Exact nearest neighbours of weighted points in a few dimensions, without comparing all pairs.
+"""Exact nearest neighbours of weighted points, without comparing all pairs.
 
 Space is cut into cells of a bounded number of points. Within its own cell, every point learns a radius
-that surely holds its neighbours. It then visits only the cells within that radius, which for most points
-is their own alone.
+that surely holds its neighbours. It then visits only the cells within that radius, which in two dimensions
+is mostly its own alone. Cells are boxes in a few dimensions, and lie around pivots in more.
 """
 
 from __future__ import annotations
@@ -13,18 +13,23 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.cells import Cells
+from starwright.operators.pivot_cells import PivotCells
+from starwright.sources.workspace import materialize
 
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 5_000
+MAX_BOX_DIMENSIONS = 3
 
 # Widens each radius a little, so that rounding cannot push a neighbour just outside it.
 _RADIUS_MARGIN = 1e-9
+# In many dimensions, a point's nearest ones are spread over a larger part of its cell.
+_WIDE_BLOCK_POINTS = 512
 
 
 def _halve(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
@@ -50,8 +55,8 @@ def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _safe_radii(points: np.ndarray, count: int) -> np.ndarray:
     """For each point, a distance within which ``count`` other points lie; infinite if there are too few."""
-    radii = np.full(len(points), np.inf)
-    for block in _compact_blocks(points, 3 * (count + 1)):
+    radii, is_wide = np.full(len(points), np.inf), points.shape[1] > MAX_BOX_DIMENSIONS
+    for block in _compact_blocks(points, max(3 * (count + 1), _WIDE_BLOCK_POINTS * is_wide)):
         if len(block) > count:
             radii[block] = np.partition(_distances(points[block], points[block]), count)[:, count]
     return radii
@@ -72,46 +77,70 @@ def _closest(
         yield block[rows], nearby[columns], distances[rows, columns]
 
 
-def nearest_neighbours(
-    points: DataFrame, axes: Sequence[str], count: int, points_per_cell: int = POINTS_PER_CELL
-) -> DataFrame:
-    """The ``count`` nearest other rows of each point, as ``(point, neighbour, distance, taken)``.
+class NeighbourSearch:
+    """The search for the ``count`` nearest other rows of each point.
 
     ``points`` holds distinct points: a unique ``point`` number, the finite ``axes``, and the ``weight`` of
-    rows at that spot. ``taken`` says how many of the neighbour's rows are among the nearest. A point with
-    several rows is its own neighbour at distance 0.
+    rows at that spot. ``kind`` chooses the cells, which changes the work but not the result.
+
+    Attributes:
+        visits: Each point with its ``home``, once for every ``cell`` in which it has to look.
     """
-    axes = list(axes)
-    cells = Cells.of(points.select("point", "weight", *axes), axes, points_per_cell, count)
-
-    def narrow_radii(cell: pd.DataFrame) -> pd.DataFrame:
-        radii = np.minimum(cell["radius"], _safe_radii(cell[axes].to_numpy(), count))
-        return cell.assign(radius=radii * (1 + _RADIUS_MARGIN) + _RADIUS_MARGIN)
-
-    def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
-        residents = visitors[visitors["home"] == visitors["cell"]]
-        radii = visitors["radius"].to_numpy()
-        found = _closest(visitors[axes].to_numpy(), radii, residents[axes].to_numpy(), count + 1)
-        seekers, neighbours, distances = map(np.concatenate, zip(*found))
-        return pd.DataFrame(
-            {
-                "point": visitors["point"].to_numpy()[seekers],
-                "neighbour": residents["point"].to_numpy()[neighbours],
-                "weight": residents["weight"].to_numpy()[neighbours],
-                "distance": distances,
-            }
-        )
-
-    # The work per cell is heavy for its few bytes, so the number of tasks is not left to adaptive coalescing.
-    tasks = min(2 * points.count() // points_per_cell + 1, 4 * points.sparkSession.sparkContext.defaultParallelism)
-    at_home = cells.placed.repartition(tasks, "cell").groupBy("cell").applyInPandas(narrow_radii, cells.placed.schema)
-    candidates = (
-        cells.reached_by(at_home.withColumnRenamed("cell", "home"))
-        .repartition(tasks, "cell")
-        .groupBy("cell")
-        .applyInPandas(search_cell, "point long, neighbour long, weight long, distance double")
-    )
-    available = F.col("weight") - (F.col("point") == F.col("neighbour")).cast("long")
-    closer = Window.partitionBy("point").orderBy("distance", "neighbour").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.least(available, count - F.zeroifnull(F.sum(available).over(closer)))
-    return candidates.select("point", "neighbour", "distance", taken.alias("taken")).filter(F.col("taken") > 0)
+
+    def __init__(
+        self,
+        points: DataFrame,
+        axes: Sequence[str],
+        count: int,
+        points_per_cell: int = POINTS_PER_CELL,
+        kind: type[Cells | PivotCells] | None = None,
+    ) -> None:
+        axes = self._axes = list(axes)
+        kind = kind or (Cells if len(axes) <= MAX_BOX_DIMENSIONS else PivotCells)
+        cells = kind.of(points.select("point", "weight", *axes), axes, points_per_cell, count)
+
+        def narrow_radii(cell: pd.DataFrame) -> pd.DataFrame:
+            radii = np.minimum(cell["radius"], _safe_radii(cell[axes].to_numpy(), count))
+            return cell.assign(radius=radii * (1 + _RADIUS_MARGIN) + _RADIUS_MARGIN)
+
+        # The work per cell is heavy for its few bytes, so the number of tasks is not left to adaptive coalescing.
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        self._count, self._tasks = count, min(2 * points.count() // points_per_cell + 1, 4 * cores)
+        at_home = self._by_cell(cells.placed).applyInPandas(narrow_radii, cells.placed.schema)
+        self.visits = cells.reached_by(at_home.withColumnRenamed("cell", "home"))
+
+    def _by_cell(self, points: DataFrame) -> GroupedData:
+        return points.repartition(self._tasks, "cell").groupBy("cell")
+
+    def count_visits(self) -> DataFrame:
+        """``(point, visited_cells)``. The visits are stored first, so that :meth:`edges` need not find them again."""
+        self.visits = materialize(self.visits, "visits")
+        return self.visits.groupBy("point").agg(F.count("*").alias("visited_cells"))
+
+    def edges(self) -> DataFrame:
+        """``(point, neighbour, distance, taken)``, where ``taken`` of the neighbour's rows are among the nearest.
+
+        A point with several rows is its own neighbour at distance 0.
+        """
+        axes, count = self._axes, self._count
+
+        def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
+            residents = visitors[visitors["home"] == visitors["cell"]]
+            radii = visitors["radius"].to_numpy()
+            found = _closest(visitors[axes].to_numpy(), radii, residents[axes].to_numpy(), count + 1)
+            seekers, neighbours, distances = map(np.concatenate, zip(*found))
+            return pd.DataFrame(
+                {
+                    "point": visitors["point"].to_numpy()[seekers],
+                    "neighbour": residents["point"].to_numpy()[neighbours],
+                    "weight": residents["weight"].to_numpy()[neighbours],
+                    "distance": distances,
+                }
+            )
+
+        columns = "point long, neighbour long, weight long, distance double"
+        candidates = self._by_cell(self.visits).applyInPandas(search_cell, columns)
+        available = F.col("weight") - (F.col("point") == F.col("neighbour")).cast("long")
+        closer = Window.partitionBy("point").orderBy("distance", "neighbour").rowsBetween(Window.unboundedPreceding, -1)
+        taken = F.least(available, count - F.zeroifnull(F.sum(available).over(closer)))
+        return candidates.select("point", "neighbour", "distance", taken.alias("taken")).filter(F.col("taken") > 0)

@@ -1,4 +1,4 @@
-"""Jobs that find implausible prices and freight values among the order items."""
+"""Jobs that find implausible prices and freight values among the order items, and oddly measured products."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ from starwright.sources.parquet import write_table
 from starwright.sources.workspace import new_folder
 
 TOP_COUNT = 10
+# With many columns a point looks into more cells, so small ones save comparisons.
+PRODUCTS_PER_CELL = 500
 
 VOTERS = {"by_iqr": outliers.UNIVARIATE, "by_modified_z": outliers.UNIVARIATE, "by_forest": outliers.MULTIVARIATE}
 
@@ -130,6 +132,15 @@ def outlier_local_factor(spark: SparkSession, source: str, tuning: Tuning = DEFA
     return flag_local_outliers(items, amounts, tuning.neighbour_count, tuning.local_contamination)
 
 
+def outlier_product_measures(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS) -> DataFrame:
+    """Flag the products whose seven listing and size measures are unusual together, by their local outlier factor."""
+    products = m.read_input(spark, source, "raw_products").drop(m.CATEGORY_NAME)
+    measures = Distributions(products, products.drop("product_id").columns)
+    return flag_local_outliers(
+        products, measures, tuning.neighbour_count, tuning.local_contamination, PRODUCTS_PER_CELL, count_visits=True
+    )
+
+
 def outlier_consensus(
     spark: SparkSession, source: str, output: str | None = None, tuning: Tuning = DEFAULTS
 ) -> DataFrame:

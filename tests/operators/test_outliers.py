@@ -11,7 +11,10 @@ from starwright.operators import outliers
 from starwright.operators.cells import Cells
 from starwright.operators.isolation_forest import IsolationForest, draw_samples, fit_isolation_forest
 from starwright.operators.local_outliers import flag_local_outliers
+from starwright.operators.neighbours import NeighbourSearch
+from starwright.operators.pivot_cells import PivotCells
 from starwright.operators.profiling import Distributions
+from starwright.plans.amount_outliers import outlier_product_measures
 from tests.brute_force import local_outlier_factors, standardized
 from tests.support import assert_same_rows, rows_of, values_of
 
@@ -126,6 +129,25 @@ def test_local_factors_equal_those_from_all_pairs(spark, size, columns, points_p
     assert (flagged.is_outlier == (flagged.factor > flagged.factor.quantile(0.95))).all()
 
 
+def test_local_factors_of_the_seven_product_measures_equal_those_from_all_pairs(spark, sample):
+    flagged = outlier_product_measures(spark, sample).toPandas()
+    measures = flagged.filter(regex="^product_(?!id)").astype(float)
+    assert measures.shape[1] == 7 and flagged.visited_cells.min() >= 1
+    assert flagged.factor.tolist() == pytest.approx(local_outlier_factors(measures, 20), rel=1e-6)
+
+
+def test_in_many_dimensions_pivots_find_the_same_neighbours_as_boxes_in_far_fewer_cells(spark):
+    draw, axes = np.random.default_rng(0), [f"x{axis}" for axis in range(12)]
+    values = draw.normal(size=(40, 12)).repeat(60, axis=0) + draw.normal(scale=0.2, size=(2400, 12))
+    points = spark.createDataFrame(pd.DataFrame(values, columns=axes).assign(point=range(2400), weight=1))
+    by_pivots, by_boxes = (NeighbourSearch(points, axes, 10, 60, kind) for kind in (PivotCells, Cells))
+    visits = [sum(values_of(search.count_visits(), "visited_cells")) for search in (by_pivots, by_boxes)]
+    assert visits[0] < visits[1] / 2
+    nearest = (np.argsort(np.linalg.norm(values - value, axis=1))[1:11] for value in values)
+    expected = [(point, neighbour) for point, own in enumerate(nearest) for neighbour in own.tolist()]
+    assert_same_rows(by_pivots.edges().select("point", "neighbour"), expected)
+
+
 @pytest.mark.parametrize("size", [300, 40_000])
 def test_no_cell_is_overfull_however_many_points_there_are(spark, size):
     crowded = F.when(F.col("id") % 3 > 0, 1e6).otherwise(F.exp(F.col("id") % 13))
