@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import all_of
+from starwright.session import estimated_bytes
+
+# One task copes with this much of a table, and with this many rows of one key.
+TASK_BYTES, TASK_ROWS_PER_KEY = 32 * 2**20, 1000
 
 
 def lookup(
@@ -50,14 +54,9 @@ def absent_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return count_absent_keys(frame, other, keys).drop("row_count")
 
 
-def padded_with(parents: DataFrame, absent: DataFrame) -> DataFrame:
-    """``parents`` with a blank row for each of the ``absent`` keys, for use in :func:`fan_out`."""
-    return parents.dropna(subset=absent.columns).unionByName(absent, allowMissingColumns=True)
-
-
 def padded_for(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``parents``, :func:`padded_with` the keys of ``children`` that they lack."""
-    return padded_with(parents, absent_keys(children, parents, keys))
+    """``parents`` with a blank row for each key of ``children`` that they lack, for use in :func:`fan_out`."""
+    return parents.dropna(subset=list(keys)).unionByName(absent_keys(children, parents, keys), allowMissingColumns=True)
 
 
 def fan_out(children: DataFrame, padded_parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,14 +67,36 @@ def fan_out(children: DataFrame, padded_parents: DataFrame, keys: Sequence[str])
     return lookup(children, padded_parents, keys, "inner", nulls_match=True)
 
 
-def within_range_of(frame: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """The rows of ``stored`` between the least and the greatest value of ``frame``, the only ones that can match.
+def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one key has too many rows for a task. A table that is small as a whole is not even read."""
+    if estimated_bytes(frame) <= TASK_BYTES:
+        return False
+    sizes = frame.dropna(subset=list(keys)).groupBy(*keys).count()
+    return not sizes.filter(F.col("count") > TASK_ROWS_PER_KEY).isEmpty()
+
+
+def with_parents(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that takes the further pass for :func:`fan_out` only if a key is hot among the parents."""
+    if has_hot_key(parents, keys):
+        return fan_out(children, padded_for(children, parents, keys), keys)
+    return lookup(children, parents, keys)
 
-    The bounds are literals, so the scan skips the files and row groups outside them.
+
+def ranges_of(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Per column, the condition of lying between its least and its greatest value in ``frame``.
+
+    The bounds are literals, so a scan skips the files and row groups outside them.
     """
-    kind = frame.schema[column].dataType
-    low, high = frame.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.filter(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    bounds = frame.agg(F.count("*"), *(F.array(F.min(it), F.max(it)).cast("array<string>") for it in columns)).first()
+    return {
+        column: F.col(column).between(*(F.lit(end).cast(frame.schema[column].dataType) for end in ends))
+        for column, ends in zip(columns, bounds[1:], strict=True)
+    }
+
+
+def within_range_of(frame: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The rows of ``stored`` within the range of ``frame``, the only ones that can match."""
+    return stored.filter(ranges_of(frame, [column])[column])
 
 
 def stack(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:

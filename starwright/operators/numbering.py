@@ -37,17 +37,27 @@ def running_total(
     )
 
 
-def number_rows(frame: DataFrame, name: str, first: int, order: Sequence[Column | str]) -> DataFrame:
-    """Put the column ``name`` in front, which numbers the rows by ``order`` from ``first`` on, without gaps.
+def number_groups(
+    frame: DataFrame, name: str, group: str, firsts: Sequence[int], order: Sequence[Column | str]
+) -> DataFrame:
+    """Put the column ``name`` in front, which numbers the rows with ``group`` i by ``order`` from ``firsts[i]`` on.
 
-    A sort across tasks gives each row a position within its partition. The partitions' sizes, which are all that
-    is collected, then tell how far each one's positions must be shifted.
+    One sort across tasks gives each row a position within its partition. The groups' sizes per partition, which are
+    all that is collected, then tell how far the positions must be shifted to leave no gaps.
     """
     positions = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    ordered = materialize(frame.orderBy(*order).withColumns(positions), "ordered")
-    partitions = sorted(ordered.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
-    shifts, next_number = [0] * (partitions[-1][0] + 1 if partitions else 0), first
-    for partition, start, size in partitions:
-        shifts[partition] = next_number - start
-        next_number += size
-    return ordered.select((F.col("_position") + pick(shifts, "long", "_partition")).alias(name), *frame.columns)
+    ordered = materialize(frame.orderBy(group, *order).withColumns(positions), "ordered")
+    runs = sorted(ordered.groupBy("_partition", group).agg(F.min("_position"), F.count("*")).collect())
+    shifts, rows_before, total = [0] * (runs[-1][0] + 1 if runs else 0), {}, 0
+    for partition, number, start, size in runs:
+        shifts[partition] = total - start
+        rows_before.setdefault(number, total)
+        total += size
+    restarts = [first - rows_before.get(number, 0) for number, first in enumerate(firsts)]
+    numbers = F.col("_position") + pick(shifts, "long", "_partition") + pick(restarts, "long", group)
+    return ordered.select(numbers.alias(name), *frame.columns)
+
+
+def number_rows(frame: DataFrame, name: str, first: int, order: Sequence[Column | str]) -> DataFrame:
+    """Put the column ``name`` in front, which numbers all rows by ``order`` from ``first`` on, without gaps."""
+    return number_groups(frame.withColumn("_group", F.lit(0)), name, "_group", [first], order).drop("_group")

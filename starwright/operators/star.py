@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.logic import any_null, any_of
 from starwright.operators.constraints import ConstraintError, Field, ForeignKey, TableSchema
-from starwright.operators.joins import lookup, within_range_of
-from starwright.operators.numbering import number_rows
+from starwright.operators.joins import lookup, ranges_of, stack
+from starwright.operators.numbering import number_groups
 from starwright.session import map_together
 
+_SET = "_set"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -34,6 +37,11 @@ class Dimension:
         """The names of the natural key's columns."""
         return [field.name for field in self.natural_key]
 
+    @property
+    def described_columns(self) -> list[str]:
+        """The names of the natural key's columns and of the attributes."""
+        return [field.name for field in (*self.natural_key, *self.attributes)]
+
     @property
     def id_column(self) -> str:
         """The name of the surrogate key, here and in the fact table."""
@@ -55,18 +63,81 @@ class Dimension:
             unique=[self.key_columns, *([attribute.name] for attribute in self.attributes)],
         )
 
-    def members(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The dimension rows for the non-null natural keys in ``rows``, numbered in the order of those keys.
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The dimension rows for the non-null natural keys in ``rows``, numbered in the order of those keys."""
+        return Members([self], rows).of(self)
 
-        Given the ``stored`` dimension, only keys that it lacks are returned, numbered on from its last id.
-        """
-        keys, first_id = self.key_columns, self.first_id
-        members = rows.select(*keys, *(attribute.name for attribute in self.attributes)).dropna(subset=keys).distinct()
-        if stored is not None:
-            members = members.join(within_range_of(members, stored, keys[0]), keys, "left_anti")
-            first_id += stored.count()
-        numbered = number_rows(members, self.id_column, first_id, keys)
-        return numbered.withColumns(dict(zip(self.calendar_columns, (F.month(keys[0]), F.year(keys[0])))))
+
+def _distinct_sets(rows: DataFrame, sets: Mapping[int, Sequence[str]]) -> DataFrame:
+    """The distinct values of several numbered column sets in one pass, each row with the number of its set."""
+    columns = list(dict.fromkeys(column for own in sets.values() for column in own))
+
+    def grouping_id(own: Sequence[str]) -> int:
+        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in own)
+
+    number = F.coalesce(*(F.when(F.grouping_id() == grouping_id(own), number) for number, own in sets.items()))
+    return rows.groupingSets(list(sets.values()), *columns).agg(number.alias(_SET))
+
+
+class Members:
+    """The members of several dimensions, found in one pass over ``rows`` and numbered by one sort across tasks.
+
+    Args:
+        catalogs: Rows for the dimensions that list all their members, whether they occur in ``rows`` or not.
+        stored: Earlier dimension tables. Only the keys that they lack are numbered, on from their last ids.
+        bundles: Groups of dimensions whose distinct :meth:`combinations` the same pass is to find.
+    """
+
+    def __init__(
+        self,
+        dimensions: Sequence[Dimension],
+        rows: DataFrame,
+        catalogs: Mapping[str, DataFrame] | None = None,
+        stored: Mapping[str, DataFrame] | None = None,
+        bundles: Sequence[Sequence[Dimension]] = (),
+    ) -> None:
+        self._sets = [each.described_columns for each in dimensions] + [_natural_keys(bundle) for bundle in bundles]
+        sources = {each.name: rows for each in dimensions} | dict(catalogs or {})
+        listed = [each for each in dimensions if sources[each.name] is not rows]
+        occurring = dict(enumerate(self._sets))
+        for dimension in listed:
+            del occurring[self._number(dimension)]
+        found = [self._tagged(each, sources[each.name]).distinct() for each in listed]
+        found = stack([*found, _distinct_sets(rows, occurring)] if occurring else found, fill=True)
+        found = found.filter(~any_of(self._holds(each) & any_null(each.key_columns) for each in dimensions))
+        firsts = [each.first_id for each in dimensions]
+        if stored:
+            ranges = ranges_of(rows, [each.key_columns[0] for each in dimensions if each not in listed])
+            near = {it.name: stored[it.name].filter(ranges.get(it.key_columns[0], F.lit(True))) for it in dimensions}
+            known = stack((self._tagged(each, near[each.name]) for each in dimensions), fill=True)
+            keys = [_SET, *_natural_keys(dimensions)]
+            found = lookup(found, known.select(*keys), keys, "left_anti", nulls_match=True)
+            sizes = map_together(rows.sparkSession, lambda each: stored[each.name].count(), dimensions)
+            firsts = [first + size for first, size in zip(firsts, sizes, strict=True)]
+        self._numbered = number_groups(found, "_id", _SET, firsts, _natural_keys(dimensions))
+
+    def of(self, dimension: Dimension) -> DataFrame:
+        """The rows of one dimension table."""
+        own, time = self._numbered.filter(self._holds(dimension)), dimension.key_columns[0]
+        members = own.select(F.col("_id").alias(dimension.id_column), *dimension.described_columns)
+        return members.withColumns(dict(zip(dimension.calendar_columns, (F.month(time), F.year(time)))))
+
+    def combinations(self, keys: list[str]) -> DataFrame:
+        """The distinct values of the natural key columns of one of the bundles."""
+        return self._numbered.filter(F.col(_SET) == self._sets.index(keys)).select(*keys)
+
+    def _number(self, dimension: Dimension) -> int:
+        return self._sets.index(dimension.described_columns)
+
+    def _holds(self, dimension: Dimension) -> Column:
+        return F.col(_SET) == self._number(dimension)
+
+    def _tagged(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(self._number(dimension)).alias(_SET), *dimension.described_columns)
+
+
+def _natural_keys(dimensions: Sequence[Dimension]) -> list[str]:
+    return [column for dimension in dimensions for column in dimension.key_columns]
 
 
 @dataclass(frozen=True)
@@ -87,8 +158,7 @@ class Star:
     @property
     def grain(self) -> list[str]:
         """The natural columns that identify a fact."""
-        natural = [column for dimension in self.dimensions for column in dimension.key_columns]
-        return [*natural, *(field.name for field in self.degenerate)]
+        return [*_natural_keys(self.dimensions), *(field.name for field in self.degenerate)]
 
     @property
     def fact_schema(self) -> TableSchema:
@@ -115,6 +185,8 @@ class Star:
     ) -> dict[str, DataFrame]:
         """Split ``facts``, which are distinct at the grain, into dimensions and a fact table, and save them.
 
+        The facts are read once for the members of all dimensions, and once more to be given their ids.
+
         Args:
             facts: The natural key of every dimension, the degenerate columns and the measures. Further columns
                 stay in the fact table.
@@ -125,25 +197,27 @@ class Star:
         Raises:
             ConstraintError: If a fact has no member in a dimension.
         """
-        catalogs, stored = catalogs or {}, stored or {}
+        members = Members(self.dimensions, facts, catalogs, stored, self.bundles)
 
         def save_dimension(dimension: Dimension) -> tuple[str, DataFrame]:
-            members = dimension.members(catalogs.get(dimension.name, facts), stored.get(dimension.name))
-            return dimension.name, save(dimension.name, members)
+            return dimension.name, save(dimension.name, members.of(dimension))
 
         added = dict(map_together(facts.sparkSession, save_dimension, self.dimensions))
         complete = {name: stored[name].unionByName(rows) if stored else rows for name, rows in added.items()}
-        keyed = self.with_ids(facts, complete)
+        keyed = self.with_ids(facts, complete, members)
         if stored:
             keyed = keyed.join(stored[self.fact_name], list(self.fact_schema.primary_key), "left_anti")
         added[self.fact_name] = save(self.fact_name, keyed)
         self._require_ids(added[self.fact_name])
         return added
 
-    def with_ids(self, facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The fact table's columns: natural keys replaced by ids, which are null where there is no member."""
+    def with_ids(self, facts: DataFrame, tables: Mapping[str, DataFrame], members: Members | None = None) -> DataFrame:
+        """The fact table's columns: natural keys replaced by ids, which are null where there is no member.
+
+        The ``members`` of these facts, if given, save a pass over them for each bundle.
+        """
         further = [column for column in facts.columns if column not in {*self.grain, *self.fact_schema.columns}]
-        keyed = self._attach(facts, tables, self.dimensions, lambda dimension: dimension.key_columns)
+        keyed = self._attach(facts, tables, self.dimensions, lambda dimension: dimension.key_columns, members)
         return keyed.select(*self.fact_schema.columns, *further)
 
     def joined(self, tables: Mapping[str, DataFrame], *dimensions: Dimension) -> DataFrame:
@@ -156,6 +230,7 @@ class Star:
         tables: Mapping[str, DataFrame],
         dimensions: Sequence[Dimension],
         keys_of: Callable[[Dimension], list[str]],
+        members: Members | None = None,
     ) -> DataFrame:
         def look_up_each(rows: DataFrame, wanted: Sequence[Dimension]) -> DataFrame:
             for dimension in wanted:
@@ -167,11 +242,14 @@ class Star:
         attached = look_up_each(facts, [each for each in dimensions if not any(each in bundle for bundle in bundles)])
         for bundle in bundles:
             keys = [key for dimension in bundle for key in keys_of(dimension)]
-            attached = lookup(attached, look_up_each(facts.select(*keys).distinct(), bundle), keys, nulls_match=True)
+            combinations = members.combinations(keys) if members else facts.select(*keys).distinct()
+            attached = lookup(attached, look_up_each(combinations, bundle), keys, nulls_match=True)
         return attached
 
     def _require_ids(self, facts: DataFrame) -> None:
-        unresolved = facts.agg(*(F.count_if(F.isnull(each.id_column)) for each in self.dimensions)).first()
+        ids = [dimension.id_column for dimension in self.dimensions]
+        # The filter is answered from the files' null counts, so no row of a sound table is read.
+        unresolved = facts.filter(any_null(ids)).agg(*(F.count_if(F.isnull(column)) for column in ids)).first()
         broken = [
             f"{self.fact_name}.{dimension.id_column} references {dimension.name}: {count} unresolved"
             for dimension, count in zip(self.dimensions, unresolved)

@@ -4,7 +4,7 @@ from starwright.plans import marketplace as m
 from starwright.plans.incremental_sql import MERGED_ORDERS
 from starwright.plans.ingestion_sql import ITEM_RECORDS_WITH_TEXT_LIMIT, SELLER_RECORDS
 from starwright.plans.marketplace_sql import RAW
-from starwright.plans.warehouse_sql import FACTS, facts
+from starwright.plans.warehouse_sql import FACTS, facts, wide_items
 
 _MERGED = RAW | {
     m.ORDER: f"(SELECT * EXCLUDE (outcome) FROM ({MERGED_ORDERS}))",
@@ -15,6 +15,8 @@ _MERGED = RAW | {
 
 REFRESHED_FACTS = facts(_MERGED)
 
+REFRESHED_WIDE_ITEMS = wide_items(_MERGED)
+
 CHANGED_FACTS = f"""
 WITH earlier AS MATERIALIZED ({FACTS}), later AS MATERIALIZED ({REFRESHED_FACTS})
 SELECT 'removed' AS change, * FROM (FROM earlier EXCEPT FROM later)

@@ -132,6 +132,17 @@ def facts_of(groups: DataFrame) -> DataFrame:
     return groups.filter(F.isnull("outcome")).select(*SALES.grain, *m.AMOUNTS)
 
 
+def facts_of_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`facts_of` for items that are joined to their orders already, with parsed times, and the other tables."""
+    names = parents[m.CATEGORY].select(m.CATEGORY_NAME)
+    usable = {**parents, m.PRODUCT: lookup(parents[m.PRODUCT], names, [m.CATEGORY_NAME], "left_semi")}
+    rows = sales.dropna(subset=[*m.ORDER_TIMES, *m.AMOUNTS])
+    for key in (m.ITEM_PRODUCT, m.ITEM_SELLER, m.ORDER_CUSTOMER):
+        rows = lookup(rows, usable[key.parent].dropna().distinct(), [key.column], "inner")
+    groups = _collapse(rows.withColumns({"outcome": F.lit(None).cast("string"), "copies": F.lit(1)}))
+    return materialize(facts_of(groups), "facts")
+
+
 def fact_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows that, summed per ``order_id``, give the ``fact_keys`` that it claims and the ``fact_count`` it wins."""
     complete = candidate_rows(tables).filter(F.isnull("outcome"))

@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.constraints import ForeignKey, count_violations
-from starwright.operators.joins import absent_keys, fan_out, lookup, padded_with, stack
-from starwright.operators.star import Dimension
+from starwright.operators.constraints import count_violations
+from starwright.operators.joins import lookup, stack, with_parents
+from starwright.operators.star import Dimension, Members
 from starwright.plans import marketplace as m
 from starwright.plans import sales_star
 from starwright.plans.sales_star import FACT_TABLE, SALES
 from starwright.session import map_together, run_together
 from starwright.sources.csv_files import read_csv, write_csv, write_report
 from starwright.sources.parquet import write_table
-from starwright.sources.workspace import materialize, new_folder, scratch_scope
+from starwright.sources.snapshots import Layout, Manifest, Snapshot, VersionedTables
+from starwright.sources.workspace import new_folder, scratch_scope
+
+STAR_LAYOUTS = {schema.name: Layout(schema.ddl) for schema in SALES.schemas}
 
 _LOCATION_COLUMNS = (*m.LOCATIONS[m.CUSTOMER], *m.LOCATIONS[m.SELLER])
+WIDE_COLUMNS = (
+    *m.ITEM_KEY,
+    *("product_id", "seller_id", "customer_id", "order_status", m.CATEGORY_NAME),
+    *_LOCATION_COLUMNS,
+    *m.ORDER_TIMES,
+    *m.AMOUNTS,
+)
 
 
 def _write_star(tables: Mapping[str, DataFrame], groups: DataFrame, output: str) -> dict[str, DataFrame]:
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{output}/{name}")
-
-    return SALES.load(sales_star.facts_of(groups), save, sales_star.category_catalog(tables))
+    with VersionedTables(groups.sparkSession, output, STAR_LAYOUTS).publishing("full build", Manifest()) as draft:
+        return SALES.load(sales_star.facts_of(groups), draft.append, sales_star.category_catalog(tables))
 
 
 def build_star(spark: SparkSession, source: str, output: str | None = None) -> dict[str, DataFrame]:
-    """Write the star's nine tables under ``output``, each by its name, and return them as stored."""
+    """Publish the star's nine tables together as the next version in ``output``, and return them as stored."""
     with scratch_scope(spark):
         tables = m.read_tables(spark, source)
         return _write_star(tables, sales_star.fact_groups(tables), output or new_folder(spark, "warehouse"))
 
 
-def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine tables that :func:`build_star` wrote."""
-    return {schema.name: spark.read.schema(schema.ddl).parquet(f"{folder}/{schema.name}") for schema in SALES.schemas}
+def star_of(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The nine tables of one version."""
+    return {name: snapshot.read(name) for name in STAR_LAYOUTS}
+
+
+def read_star(spark: SparkSession, folder: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The nine tables of the current or a numbered version, whether a build or a refresh published it."""
+    store = VersionedTables(spark, folder, STAR_LAYOUTS)
+    if not store.versions():
+        raise FileNotFoundError(f"No star has been published in {folder}")
+    return star_of(store.snapshot(version))
 
 
 def describe_star(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,8 +78,9 @@ def describe_star(star: Mapping[str, DataFrame]) -> DataFrame:
 def build_star_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build and check the star schema; return the size, id range and totals of each of its nine tables.
 
-    Writes the nine tables, ``reconciliation`` (rows left out or lost to the fact key) and
-    ``constraint_violations``. Raises ``ConstraintError`` if a fact's id cannot be resolved.
+    Publishes the nine tables as a new version for :func:`read_star`, and writes ``reconciliation`` (rows left out or
+    lost to the fact key) and ``constraint_violations``. If a fact's id cannot be resolved, it raises
+    ``ConstraintError`` and the earlier version stays current.
     """
     output = output or new_folder(spark, "warehouse")
     with scratch_scope(spark):
@@ -107,34 +124,13 @@ def fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return sales_star.reconcile(m.read_tables(spark, source))
 
 
-def _absent_parents(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
-    """``(column, id)`` for the references that have no parent row, from one pass over each table and one shuffle."""
-
-    def ids(frame: DataFrame, columns: list[str]) -> DataFrame:
-        return frame.unpivot([], columns, "column", "id")
-
-    children = dict.fromkeys(key.child for key in keys)
-    references = stack(ids(tables[child], [key.column for key in keys if key.child == child]) for child in children)
-    present = stack(ids(key.parent_keys(tables[key.parent]), [key.column]) for key in keys)
-    return materialize(absent_keys(references, present, ["column", "id"]), "absent-parents")
-
-
 def warehouse_base(spark: SparkSession, source: str) -> DataFrame:
     """Denormalise the items that have an order into one wide table; repeated parent ids multiply the rows."""
     tables = m.read_tables(spark, source, [m.ITEM, m.ORDER, m.PRODUCT, m.CUSTOMER, m.SELLER])
     joined = {m.ITEM: tables[m.ITEM], m.ORDER: m.with_parsed_times(tables[m.ORDER])}
-    keys = (m.ORDER_CUSTOMER, m.ITEM_PRODUCT, m.ITEM_SELLER)
-    absent = _absent_parents(tables, keys)
-    for key in keys:
-        blanks = absent.filter(F.col("column") == key.column).select(F.col("id").alias(key.column))
-        joined[key.child] = fan_out(joined[key.child], padded_with(tables[key.parent], blanks), [key.column])
-    return lookup(joined[m.ITEM], joined[m.ORDER], ["order_id"], "inner").select(
-        *m.ITEM_KEY,
-        *("product_id", "seller_id", "customer_id", "order_status", m.CATEGORY_NAME),
-        *_LOCATION_COLUMNS,
-        *m.ORDER_TIMES,
-        *m.AMOUNTS,
-    )
+    for key in (m.ORDER_CUSTOMER, m.ITEM_PRODUCT, m.ITEM_SELLER):
+        joined[key.child] = with_parents(joined[key.child], tables[key.parent], [key.column])
+    return lookup(joined[m.ITEM], joined[m.ORDER], ["order_id"], "inner").select(*WIDE_COLUMNS)
 
 
 def _referenced(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -146,10 +142,10 @@ def time_dimensions(spark: SparkSession, source: str, output: str | None = None)
     output = output or new_folder(spark, "warehouse")
     tables = m.read_tables(spark, source, [m.ORDER, m.ITEM])
     sold = _referenced(m.with_parsed_times(tables[m.ORDER]), tables[m.ITEM], "order_id")
-    times = materialize(sold.select(*m.ORDER_TIMES), "times")
+    members = Members(sales_star.TIME_DIMENSIONS, sold)
 
     def write(dimension: Dimension) -> DataFrame:
-        stored = write_table(dimension.members(times), f"{output}/{dimension.name}")
+        stored = write_table(members.of(dimension), f"{output}/{dimension.name}")
         return stored.select(
             F.lit(dimension.name), *dimension.key_columns, dimension.id_column, *dimension.calendar_columns
         ).toDF("dimension", "time_value", "time_id", "time_month", "time_year")

@@ -37,6 +37,14 @@ def facts(tables: Mapping[str, str]) -> str:
     return f"SELECT {_GRAIN}, price, freight_value FROM ({judged_items(tables)}) WHERE outcome = 'loaded'"
 
 
+def wide_items(tables: Mapping[str, str]) -> str:
+    """The items that have an order, with all that their parents say about them."""
+    return f"""
+    SELECT order_id, order_item_id, product_id, seller_id, customer_id, order_status, product_category_name,
+           {", ".join((*_PLACES, *m.ORDER_TIMES))}, price, freight_value
+    FROM ({judged_items(tables)}) WHERE outcome <> 'no_order'"""
+
+
 def star_sizes(tables: Mapping[str, str]) -> str:
     """The size, id range and totals of each table of the star."""
     dimensions = union_all(
@@ -60,10 +68,7 @@ SELECT outcome, count(*) AS row_count, coalesce(sum(price), 0) AS price_total,
        coalesce(sum(freight_value), 0) AS freight_total
 FROM ({judged_items(RAW)}) GROUP BY outcome"""
 
-WIDE_ITEMS = f"""
-SELECT order_id, order_item_id, product_id, seller_id, customer_id, order_status, product_category_name,
-       {", ".join((*_PLACES, *m.ORDER_TIMES))}, price, freight_value
-FROM ({judged_items(RAW)}) WHERE outcome <> 'no_order'"""
+WIDE_ITEMS = wide_items(RAW)
 
 _HAS_ITEMS = among("order_id", "raw_order_items")
 

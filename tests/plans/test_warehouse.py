@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators import joins, numbering
 from starwright.operators.constraints import ConstraintError
 from starwright.plans import end_to_end, incremental, sales_star, warehouse, warehouse_sql
 from starwright.plans import marketplace as m
 from starwright.plans.sales_star import SALES
 from starwright.plans.tuning import Tuning
 from starwright.sources.batches import BatchedTables
+from starwright.sources.snapshots import Draft
+from starwright.sources.workspace import materialize
 from tests import odd_marketplace
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_on, read_report, rows_of, settings, values_of
 
@@ -23,7 +26,7 @@ def test_the_built_star_comes_with_its_reconciliation_and_violations(spark, odd,
     sizes = dict(rows_of(warehouse.build_star_schema(spark, odd, str(tmp_path)).select("table_name", "row_count")))
     for schema in SALES.schemas:
         declared = [(field.name, field.type) for field in schema.fields]
-        assert spark.read.parquet(f"{tmp_path}/{schema.name}").dtypes == declared
+        assert spark.read.parquet(f"{tmp_path}/data/{schema.name}-*").dtypes == declared
     outcomes = {row["outcome"]: int(row["row_count"]) for row in read_report(tmp_path / "reconciliation")}
     expected = dict(duckdb_on(odd).sql(warehouse_sql.ITEM_OUTCOMES).select("outcome", "row_count").fetchall())
     expected["lost_to_key"] = expected.pop("repeated") + expected.pop("collapsed")
@@ -32,6 +35,18 @@ def test_the_built_star_comes_with_its_reconciliation_and_violations(spark, odd,
     assert kinds == {"max_length", "not_null", "unique"}
 
 
+def test_a_rebuild_that_stops_before_its_facts_leaves_the_old_star_whole(spark, odd, empty, tmp_path, monkeypatch):
+    append = Draft.append
+    warehouse.build_star(spark, odd, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "append", lambda *given: (stop if given[1] == SALES.fact_name else append)(*given))
+        warehouse.build_star(spark, empty, str(tmp_path))
+    facts = SALES.joined(warehouse.read_star(spark, str(tmp_path)), *SALES.dimensions)
+    warehouse.build_star(spark, empty, str(tmp_path))
+    assert_matches_sql(facts, odd, warehouse_sql.FACTS_WITH_IDS)
+    assert all(table.isEmpty() for table in warehouse.read_star(spark, str(tmp_path)).values())
+
+
 def test_location_ids_are_gapless_and_the_same_in_every_run(spark, odd):
     members = warehouse.location_dimensions(spark, odd)
     assert_same_rows(warehouse.location_dimensions(spark, odd), members)
@@ -92,6 +107,28 @@ def test_facts_are_shuffled_once_for_all_five_times(spark, odd, facts_and_catalo
         assert shuffles_carrying(plan_without_broadcasts(spark, build), "price") == others + 1
 
 
+def test_loading_scans_the_facts_twice_sorts_once_and_writes_each_table_once(facts_and_catalog, monkeypatch):
+    plans = []
+
+    def recording(frame, label):
+        plans.append((label, frame._jdf.queryExecution().optimizedPlan().toString()))
+        return materialize(frame, label)
+
+    monkeypatch.setattr(numbering, "materialize", recording)
+    SALES.load(facts_and_catalog[0], lambda name, rows: recording(rows, name), facts_and_catalog[1])
+    labels, everything = [label for label, _ in plans], "".join(plan for _, plan in plans)
+    assert sorted(labels) == sorted(["ordered", *(schema.name for schema in SALES.schemas)])
+    assert len(re.findall(r"Relation \[.*outcome#", everything)) == 2 and everything.count("Sort [") == 1
+
+
+def test_the_wide_table_is_the_same_if_parent_keys_count_as_hot(spark, odd, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_BYTES", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS_PER_KEY", 1)
+    assert joins.has_hot_key(m.read_table(spark, odd, m.SELLER), ["seller_id"])
+    assert not joins.has_hot_key(m.read_table(spark, odd, m.CATEGORY), ["line_no"])
+    assert_matches_sql(warehouse.warehouse_base(spark, odd), odd, warehouse_sql.WIDE_ITEMS)
+
+
 def test_the_wide_table_scans_each_input_once(spark, odd):
     plan = plan_without_broadcasts(spark, lambda: warehouse.warehouse_base(spark, odd))
     assert len(re.findall(r"FileScan parquet \[(?:order|product|seller|customer)_id", plan.toString())) == 5
