@@ -20,9 +20,11 @@ from starwright.plans import marketplace as m
 from starwright.plans.amount_outliers import fit_amount_fences, is_history
 from starwright.plans.quality_rules import Rulebook
 from starwright.plans.tuning import DEFAULTS, Tuning
-from starwright.session import map_together
+from starwright.session import map_together, run_together
 from starwright.sources import files
 from starwright.sources.batches import BatchedTables
+from starwright.sources.buckets import MIN_BUCKETS
+from starwright.sources.snapshots import Draft, Layout, Manifest, VersionedTables
 from starwright.sources.workspace import materialize, new_folder, scratch_scope
 from starwright.streaming.backfill import inbox_of
 from starwright.streaming.file_streams import Inbox, catch_up, first_arrivals
@@ -73,15 +75,15 @@ def stream_item_quarantine(spark: SparkSession, source: str, output: str | None
     )
 
 
-def deadline_tables(spark: SparkSession, output: str) -> BatchedTables:
+def deadline_tables(spark: SparkSession, output: str) -> VersionedTables:
     """The distinct deadlines and hand-overs that have arrived so far, and the alerts that they have raised."""
     deadline = f"order_id string, order_item_id bigint, {m.SHIPPING_LIMIT} timestamp_ntz"
-    schemas = {
-        DEADLINES: deadline,
-        HANDOVERS: f"order_id string, {m.CARRIER} timestamp_ntz",
-        ALERTS: f"{deadline}, {m.CARRIER} timestamp_ntz, seconds_late bigint",
+    layouts = {
+        DEADLINES: Layout(deadline, bucket_by="order_id"),
+        HANDOVERS: Layout(f"order_id string, {m.CARRIER} timestamp_ntz", bucket_by="order_id"),
+        ALERTS: Layout(f"{deadline}, {m.CARRIER} timestamp_ntz, seconds_late bigint"),
     }
-    return BatchedTables(spark, output, schemas)
+    return VersionedTables(spark, output, layouts)
 
 
 def deadline_alerts(deadlines: DataFrame, handovers: DataFrame) -> DataFrame:
@@ -91,25 +93,39 @@ def deadline_alerts(deadlines: DataFrame, handovers: DataFrame) -> DataFrame:
     return breaches.withColumn("seconds_late", seconds_between(limit, carrier))
 
 
-def raise_deadline_alerts(spark: SparkSession, items: Inbox, orders: Inbox, output: str) -> DataStreamWriter:
+def _add_events(draft: Draft, events: DataFrame) -> None:
+    """Store new deadlines and hand-overs, and the alerts that they raise with each other and with stored ones."""
+    spark = draft.store.spark
+    deadlines = events.filter(F.isnull(m.CARRIER)).drop(m.CARRIER)
+    handovers = events.select("order_id", m.CARRIER).dropna()
+    old_deadlines, old_handovers = run_together(
+        spark, lambda: draft.matching(DEADLINES, handovers), lambda: draft.matching(HANDOVERS, deadlines)
+    )
+    alerts = deadline_alerts(deadlines, handovers.union(old_handovers)).union(deadline_alerts(old_deadlines, handovers))
+    added = {DEADLINES: deadlines, HANDOVERS: handovers, ALERTS: alerts}
+    map_together(spark, lambda table: draft.append(table, added[table]), added)
+    map_together(spark, draft.limit_segments, added)
+
+
+def raise_deadline_alerts(
+    spark: SparkSession, items: Inbox, orders: Inbox, output: str, buckets: int | None = None
+) -> DataStreamWriter:
     """The stream that feeds :func:`deadline_tables`, whichever side of a breach arrives first.
 
-    A stateful join could not split a hot order, so each micro-batch is joined to the stored tables instead. It is
-    stored first: knowing its size, Spark shuffles the history only for a batch that is too large to broadcast.
+    A stateful join could not split a hot order, so each micro-batch is joined to the stored tables instead. Of those
+    it reads only the buckets of its own orders, and their small files are merged as they pile up. The first batch
+    fixes the number of ``buckets``, by default one per core.
     """
     store = deadline_tables(spark, output)
+    blank = Manifest(buckets=buckets or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism))
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
-        if store.is_committed(batch):
+        stored_batches = store.snapshot().manifest.version
+        if batch < stored_batches:
             drain(arrived)
             return
-        with scratch_scope(spark):
-            events = materialize(arrived, "arrivals")
-            deadlines = store.stage(DEADLINES, batch, events.filter(F.isnull(m.CARRIER)).drop(m.CARRIER))
-            handovers = store.stage(HANDOVERS, batch, events.select("order_id", m.CARRIER).dropna())
-        for_new_deadlines = deadline_alerts(deadlines, handovers.union(store.read(HANDOVERS)))
-        store.stage(ALERTS, batch, deadline_alerts(store.read(DEADLINES), handovers).union(for_new_deadlines))
-        store.commit(batch)
+        with scratch_scope(spark), store.publishing(f"batch {batch}", None if stored_batches else blank) as draft:
+            _add_events(draft, materialize(arrived, "arrivals"))
 
     sides = (
         items.read(spark, _ITEM_SCHEMA).select(*m.ITEM_KEY, m.SHIPPING_LIMIT),
@@ -126,7 +142,7 @@ def stream_deadline_breaches(spark: SparkSession, source: str, output: str | Non
     output = output or new_folder(spark, "deadline-alerts")
     items, orders = map_together(spark, lambda name: inbox_of(spark, source, name, output), [_ITEMS, _ORDERS])
     catch_up(spark, raise_deadline_alerts(spark, items, orders, output))
-    return deadline_tables(spark, output).read(ALERTS)
+    return deadline_tables(spark, output).snapshot().read(ALERTS)
 
 
 def saved_fences(history: DataFrame, path: str, tuning: Tuning = DEFAULTS) -> list[Fences]:

@@ -12,6 +12,7 @@ from starwright.plans.amount_outliers import is_history
 from starwright.plans.quality_rules import Rulebook
 from starwright.session import map_together
 from starwright.sources.batches import BatchedTables
+from starwright.sources.snapshots import VersionedTables
 from starwright.streaming import (
     csv_landing,
     csv_landing_sql,
@@ -47,17 +48,19 @@ STREAMED_TABLES = {
 @pytest.mark.parametrize("stream", STREAMS)
 def test_stopping_just_before_or_after_a_commit_loses_and_repeats_nothing(spark, odd, tmp_path, monkeypatch, stream):
     monkeypatch.setattr(sinks, "SNAPSHOT_INTERVAL", 2)
-    commit = BatchedTables.commit
+    kind = VersionedTables if stream is item_checks.stream_deadline_breaches else BatchedTables
+    commit = kind.commit
     for stop_after_commit in (False, True):
 
-        def stopping_commit(store, batch, stop_after_commit=stop_after_commit):
+        def stopping_commit(store, what, *rest, stop_after_commit=stop_after_commit):
+            batch = what.version - 1 if kind is VersionedTables else what
             if batch != 1 or stop_after_commit:
-                commit(store, batch)
+                commit(store, what, *rest)
             if batch == 1:
                 raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(BatchedTables, "commit", stopping_commit)
+            patch.setattr(kind, "commit", stopping_commit)
             stream(spark, odd, str(tmp_path))
     assert_matches_sql(stream(spark, odd, str(tmp_path)), odd, STREAMS[stream])
 
@@ -104,8 +107,14 @@ def test_either_side_of_a_breach_may_arrive_first_and_repeats_alert_once(spark,
 
     deliver("first", ["item first", "both"], ["order first", "both"])
     deliver("second", ["order first", "both"], ["item first", "both"])
-    alerts = [(order, 1, limit, carrier, 3 * 3600) for order in ("item first", "order first", "both")]
-    assert_same_rows(item_checks.deadline_tables(spark, str(tmp_path)).read(item_checks.ALERTS), alerts)
+    stored = item_checks.deadline_tables(spark, str(tmp_path))
+    (bucket,) = stored.snapshot().buckets_of(item_checks.DEADLINES, spark.sql("SELECT 'last' AS order_id"))
+    for path in tmp_path.glob("data/*/part=*/*.parquet"):
+        if path.parent.name != f"part={bucket}":
+            path.write_text("deliberately corrupted, since a batch may read only the buckets of its own orders")
+    deliver("third", ["last"], ["last"])
+    alerts = [(order, 1, limit, carrier, 3 * 3600) for order in ("item first", "order first", "both", "last")]
+    assert_same_rows(stored.snapshot().read(item_checks.ALERTS), alerts)
 
 
 def test_screening_stores_the_outliers_whole_and_keeps_its_fences(spark, odd, tmp_path):
