@@ -1,12 +1,13 @@
-"""Python values as columns."""
+"""Python values as columns and small tables."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def pick(values: Sequence, element_type: str, position: Column | str) -> Column:
@@ -15,3 +16,10 @@ def pick(values: Sequence, element_type: str, position: Column | str) -> Column:
     The values enter the plan as one literal, where ``lit`` would build an expression for each of them.
     """
     return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>"), position)
+
+
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of JSON values as a table. Unlike with ``createDataFrame``, reading it starts no Python worker."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))

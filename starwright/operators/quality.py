@@ -5,7 +5,7 @@ All rules of a table become boolean columns of one plan, and one aggregate turns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +34,9 @@ STATUS_FLOORS = {"green": 0.95, "yellow": 0.80, "red": 0.0}
 
 SCORE_COLUMNS = ("table_name", "dimension", "score", "issues", "status")
 
-_TALLY_TYPE = "struct<dimension: string, rows_affected: long, checks: array<struct<name: string, failures: long>>>"
+_TALLY = "dimension string, rows_affected long, checks array<struct<name string, failures long>>"
+TALLY_COLUMNS = f"table_name string, row_count long, {_TALLY}"
+
 _CELL_TYPE = "struct<column_name: string, text_value: string, number_value: double>"
 
 
@@ -49,6 +51,10 @@ class OneOf:
     normalize: Callable[[Column], Column] | None = None
     is_distinct: bool = False
 
+    def probe(self, column: str) -> Column:
+        """What is looked up for a column's value."""
+        return self.normalize(F.col(column)) if self.normalize else F.col(column)
+
     def values(self) -> DataFrame:
         """Each allowed value once."""
         return self.allowed if self.is_distinct else self.allowed.distinct()
@@ -95,6 +101,24 @@ class QualityRules:
     consistency: Mapping[str, Column | Unique] = field(default_factory=dict)
     timeliness: YearRange | None = None
 
+    def row_failures(
+        self, columns: Sequence[str], dimensions: Sequence[str] = DIMENSIONS
+    ) -> dict[str, dict[str, Column]]:
+        """Per dimension that is scored, its checks that need no other row, each as a never-null failure condition."""
+        scored = [dimension for dimension in dimensions if dimension != TIMELINESS or self.timeliness]
+        return {dimension: self._row_failures(columns, dimension) for dimension in scored}
+
+    def unique_checks(self, columns: Sequence[str]) -> Iterator[tuple[str, str, tuple[str, ...]]]:
+        """The dimension, name and key of each check that a key does not repeat."""
+        yield UNIQUENESS, "unique_key", tuple(self.unique or columns)
+        for name, rule in self.consistency.items():
+            if isinstance(rule, Unique):
+                yield CONSISTENCY, name, tuple(rule.columns)
+
+    def reference_checks(self) -> list[tuple[str, OneOf]]:
+        """Each validity rule that looks a value up, with its column."""
+        return [(column, rule) for column, rules in self.validity.items() for rule in rules if isinstance(rule, OneOf)]
+
     def with_stored_values(self, spark: SparkSession) -> QualityRules:
         """The same rules with the values of each :class:`OneOf` computed once, for checking many batches."""
 
@@ -103,6 +127,18 @@ class QualityRules:
 
         return replace(self, validity=dict(zip(self.validity, map_together(spark, store, self.validity.values()))))
 
+    def _row_failures(self, columns: Sequence[str], dimension: str) -> dict[str, Column]:
+        if dimension == COMPLETENESS:
+            return {column: F.isnull(column) for column in self.required or columns}
+        if dimension == VALIDITY:
+            return {column: _is_invalid(F.col(column), tests) for column, tests in self.validity.items()}
+        if dimension == CONSISTENCY:
+            return {name: ~holds(rule) for name, rule in self.consistency.items() if not isinstance(rule, Unique)}
+        if dimension == TIMELINESS:
+            years, year = self.timeliness, F.year(self.timeliness.time)
+            return {"stale": holds(year < years.first_year), "future": holds(year > F.lit(years.last_year))}
+        return {}
+
 
 class Assessment:
     """A table checked against its rules, in all ``dimensions`` or only some. NaN counts as null.
@@ -118,28 +154,18 @@ class Assessment:
         self.table_name = table_name
         self._table = nan_as_null(frame)
         self._duplicate_flags: dict[tuple[str, ...], str] = {}
-        self.checks: dict[str, dict[str, str]] = {
-            dimension: {} for dimension in dimensions if dimension != TIMELINESS or rules.timeliness
-        }
+        row_failures = rules.row_failures(frame.columns, dimensions)
+        self.checks: dict[str, dict[str, str]] = {dimension: {} for dimension in row_failures}
         # Checks within a row come first, so that the joins after them carry flags instead of whole rows.
         self.flagged = self._table.withColumns(
-            {
-                self._flag(dimension, name): failure
-                for dimension in self.checks
-                for name, failure in self._row_failures(dimension, rules).items()
-            }
+            {self._flag(dimension, name): own[name] for dimension, own in row_failures.items() for name in own}
         )
-        if UNIQUENESS in self.checks:
-            self._check_unique(UNIQUENESS, "unique_key", rules.unique or frame.columns)
-        if CONSISTENCY in self.checks:
-            for name, rule in rules.consistency.items():
-                if isinstance(rule, Unique):
-                    self._check_unique(CONSISTENCY, name, rule.columns)
+        for dimension, name, key in rules.unique_checks(frame.columns):
+            if dimension in self.checks:
+                self._check_unique(dimension, name, key)
         if VALIDITY in self.checks:
-            for column, value_rules in rules.validity.items():
-                for rule in value_rules:
-                    if isinstance(rule, OneOf):
-                        self._check_one_of(column, rule)
+            for column, rule in rules.reference_checks():
+                self._check_one_of(column, rule)
 
     def fails(self, dimension: str, *names: str) -> Column:
         """Whether a row of :attr:`flagged` fails any of the named checks, by default any of the dimension."""
@@ -175,31 +201,18 @@ class Assessment:
                 F.lit(dimension),
                 F.count_if(self.fails(dimension)),
                 F.array(*(F.struct(F.lit(name), F.count_if(flag)) for name, flag in flags.items())),
-            ).cast(_TALLY_TYPE)
+            ).cast(f"struct<{_TALLY}>")
             for dimension, flags in self.checks.items()
         ]
         counted = self.flagged.agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))
-        return _score(counted.select(F.lit(self.table_name).alias("table_name"), "row_count", F.inline("tallies")))
+        name = F.lit(self.table_name).alias("table_name")
+        return score_tallies(counted.select(name, "row_count", F.inline("tallies")))
 
     def _flag(self, dimension: str, name: str) -> str:
         flags = self.checks[dimension]
         return flags.setdefault(name, f"_fails_{dimension}_{len(flags)}")
 
-    def _row_failures(self, dimension: str, rules: QualityRules) -> dict[str, Column]:
-        """The dimension's checks that need no other row, each as a never-null failure condition."""
-        if dimension == COMPLETENESS:
-            return {column: F.isnull(column) for column in rules.required or self._table.columns}
-        if dimension == VALIDITY:
-            return {column: _is_invalid(F.col(column), tests) for column, tests in rules.validity.items()}
-        if dimension == CONSISTENCY:
-            return {name: ~holds(rule) for name, rule in rules.consistency.items() if not isinstance(rule, Unique)}
-        if dimension == TIMELINESS:
-            years, year = rules.timeliness, F.year(rules.timeliness.time)
-            return {"stale": holds(year < years.first_year), "future": holds(year > F.lit(years.last_year))}
-        return {}
-
-    def _check_unique(self, dimension: str, name: str, columns: Sequence[str]) -> None:
-        key = tuple(columns)
+    def _check_unique(self, dimension: str, name: str, key: tuple[str, ...]) -> None:
         if key not in self._duplicate_flags:
             flag = self._duplicate_flags[key] = self._flag(dimension, name)
             repeated = repeated_keys(self._table, key).select(*key)
@@ -207,8 +220,7 @@ class Assessment:
         self.checks[dimension][name] = self._duplicate_flags[key]
 
     def _check_one_of(self, column: str, rule: OneOf) -> None:
-        flag, value = self._flag(VALIDITY, column), F.col(column)
-        probed = self.flagged.withColumn("_probe", rule.normalize(value) if rule.normalize else value)
+        flag, probed = self._flag(VALIDITY, column), self.flagged.withColumn("_probe", rule.probe(column))
         self.flagged = (
             flag_members(probed, rule.values().toDF("_probe"), "_allowed")
             .withColumn(flag, F.col(flag) | (F.isnotnull("_probe") & ~F.col("_allowed")))
@@ -221,7 +233,8 @@ def _is_invalid(value: Column, rules: Sequence[ValueRule]) -> Column:
     return F.isnotnull(value) & ~holds(valid)
 
 
-def _score(tallies: DataFrame) -> DataFrame:
+def score_tallies(tallies: DataFrame) -> DataFrame:
+    """Turn rows of :data:`TALLY_COLUMNS` into those of :meth:`Assessment.scorecard`."""
     by_cell, rows = F.col("dimension") == COMPLETENESS, F.col("row_count")
     null_cells = F.expr("aggregate(checks.failures, 0L, (total, failures) -> total + failures)")
     issues = F.when(by_cell, null_cells).otherwise(F.col("rows_affected"))
