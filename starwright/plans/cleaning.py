@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.times import STANDARD_FORMAT, format_time
 from starwright.operators.audit import AuditedTable, audit_log, removal_counts, summarize_steps
+from starwright.operators.date_formats import DateReader
 from starwright.operators.deletion import Tables
 from starwright.operators.joins import lookup, stack
 from starwright.operators.matching import apply_corrections
@@ -96,6 +97,10 @@ def clean(spark: SparkSession, source: str, tuning: Tuning = DEFAULTS, winsorize
     """
     blocked_cities, aliases = (m.read_input(spark, source, name) for name in ("blocked_cities", "city_aliases"))
     raw = m.read_audited(spark, source)
+    if tuning.infer_dates:
+        reader = DateReader(tuning.added_date_formats)
+        orders = reader.rewrite(raw[m.ORDER], reader.infer(raw[m.ORDER].rows, m.ORDER_TIMES))
+        raw[m.ORDER] = orders.drop("failed_count", "ambiguous_count").materialized()
     city_steps = (steps.standardize_cities, partial(steps.canonicalize_cities, aliases=aliases))
 
     def clean_sellers() -> AuditedTable:

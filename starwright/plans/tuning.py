@@ -23,6 +23,8 @@ class Tuning:
     last_year: int = _setting(2018, "orders bought after this year are untimely")
     allow_future: bool = _setting(False, "no order is untimely for being bought too late")
     date_format: str = _setting(STANDARD_FORMAT, "the Spark pattern in which cleaned order times are written")
+    infer_dates: bool = _setting(False, "cleaning infers the format of each time column")
+    more_date_formats: str = _setting("", "further date formats to infer from, separated by |, such as dd.MM.yyyy")
     history_end_year: int = _setting(2018, "models that are fitted once learn from shipping limits before this year")
     fence_multiplier: float = _setting(3.0, "how many interquartile ranges the fences lie beyond the quartiles")
     z_threshold: float = _setting(3.0, "the z-score above which an amount is an outlier")
@@ -44,6 +46,11 @@ class Tuning:
         if not all(0 < share <= 1 for share in shares) or min(self.min_votes, self.neighbour_count) < 1:
             raise ValueError("Shares must lie in (0, 1], and counts must be at least 1")
 
+    @property
+    def added_date_formats(self) -> list[str]:
+        """The single patterns of ``more_date_formats``."""
+        return [pattern for pattern in self.more_date_formats.split("|") if pattern]
+
 
 DEFAULTS = Tuning()
 STRICT = Tuning(

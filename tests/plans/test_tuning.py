@@ -3,8 +3,12 @@
 from dataclasses import fields
 
 import pytest
+from pyspark.sql import functions as F
 
+from starwright.functions.times import is_time
 from starwright.plans import amount_outliers, assessment, value_repairs
+from starwright.plans import marketplace as m
+from starwright.plans.cleaning import clean
 from starwright.plans.tuning import Tuning
 from starwright.session import map_together
 from tests.support import rows_of
@@ -36,8 +40,20 @@ def test_another_value_changes_the_result(spark, sample, odd, job):
 
 
 def test_every_threshold_is_covered_and_nonsense_is_refused():
-    covered = {name for changes in CHANGES.values() for name in changes}
+    covered = {name for changes in CHANGES.values() for name in changes} | {"infer_dates"}
     assert {setting.name for setting in fields(Tuning) if not isinstance(setting.default, str)} == covered
     for nonsense in ({"first_year": 2019}, {"winsor_low": 1.0}, {"forest_contamination": 0}, {"min_votes": 0}):
         with pytest.raises(ValueError):
             Tuning(**nonsense)
+
+
+def test_cleaning_reads_day_first_dates_only_if_it_is_told_to_infer_them(spark, sample, tmp_path):
+    for name in m.INPUT_SCHEMAS.keys() - {"raw_orders"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+    orders = m.read_input(spark, sample, "raw_orders").filter(is_time(F.col(m.PURCHASE)))
+    day_first = F.regexp_replace(m.PURCHASE, "(....)-(..)-(..)", "$3/$2/$1")
+    orders.withColumn(m.PURCHASE, day_first).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    for infer_dates in (False, True):
+        cleaned = clean(spark, str(tmp_path), Tuning(infer_dates=infer_dates), winsorize=False).rows()[m.ORDER]
+        assert cleaned.join(orders, ["order_id", m.PURCHASE], "anti").isEmpty() == infer_dates
+        assert (cleaned.count() > orders.count() / 2) == infer_dates
