@@ -7,7 +7,9 @@ from starwright.plans import (
     cleaning,
     cleaning_reports,
     csv_import,
+    dashboard_refresh,
     dashboards,
+    date_inference,
     deletions,
     diagnosis,
     end_to_end,
@@ -15,7 +17,9 @@ from starwright.plans import (
     ingestion,
     line_items,
     missing_values,
+    monitoring,
     profiles,
+    publishing,
     reconciled,
     refresh,
     value_repairs,
@@ -43,6 +47,7 @@ _JOBS = (
     assessment.orphan_references,
     assessment.duplicate_key_rows,
     assessment.quality_by_month,
+    monitoring.assess_deliveries,
     line_items.scorecard_custom_rules,
     audit_reports.quality_findings,
     audit_reports.audit_documents,
@@ -71,6 +76,7 @@ _JOBS = (
     amount_outliers.outlier_isolation_forest,
     amount_outliers.outlier_forest_reuse,
     amount_outliers.outlier_local_factor,
+    amount_outliers.outlier_product_measures,
     amount_outliers.outlier_consensus,
     amount_outliers.outlier_scorecard,
     amount_outliers.outlier_all_methods,
@@ -87,8 +93,10 @@ _JOBS = (
     value_repairs.canonicalize_cities,
     value_repairs.repair_seller_cities,
     value_repairs.city_spelling_clusters,
+    value_repairs.city_fuzzy_matches,
     value_repairs.suggested_city_aliases,
     value_repairs.normalize_order_dates,
+    date_inference.infer_date_formats,
     value_repairs.repair_chronology,
     value_repairs.winsorize_amounts,
     value_repairs.impute_global,
@@ -126,6 +134,9 @@ _JOBS = (
     incremental.star_incremental_load,
     incremental.upsert_orders,
     refresh.refresh_warehouse,
+    refresh.refreshed_warehouse_base,
+    dashboard_refresh.refresh_rollups,
+    publishing.warehouse_versions,
     end_to_end.raw_to_warehouse,
     csv_landing.stream_csv_landing,
     order_changes.stream_order_state,
