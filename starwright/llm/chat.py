@@ -11,11 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.corpus import or_empty, prepare_session
 from starwright.llm.expressions import bind, running_sums
-from starwright.operators.joins import lookup
-from starwright.operators.numbering import number_rows
-from starwright.sources.workspace import materialize
-
-TURNS_PER_PART = 1024
+from starwright.llm.turns import in_parts, whole
 
 
 @dataclass(frozen=True)
@@ -70,52 +66,38 @@ class ChatTemplate:
         return F.flatten(F.transform(runs, lambda run: bind(F.split(run, re.escape(self.before_text)), turns_of)))
 
     def text_under(self, formatted: Column, spans: Column) -> Column:
-        """What the spans cover, unescaped and with nothing in between."""
-        covered = F.transform(spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-        return F.array_join(F.transform(covered, lambda text: self.unescape(text)), "")
+        """What the spans cover, unescaped and with nothing in between.
 
+        Spans are cut from a copy with four bytes per code point, where no offset has to be searched for. Each takes
+        the character before it along, since decoding would drop a byte order mark at its start.
+        """
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``, which cuts each conversation into stretches of at most ``max_turns`` turns.
+        def covered(wide: Column, span: Column) -> Column:
+            cut = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"] + 1))
+            return self.unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
 
-    Only the turns of longer conversations have to be numbered, and that is done by a sort across tasks.
-    Further rows without a message tell each of their parts the ``role_before`` and the ``role_after`` it.
-    """
-    sizes = turns.groupBy("conv_id").count()
-    long_ones = materialize(sizes.filter(F.col("count") > max_turns).drop("count"), "long-conversations")
-    short_turns, long_turns = (
-        lookup(turns, long_ones, ["conv_id"], how, nulls_match=True) for how in ("left_anti", "left_semi")
-    )
-    numbered = number_rows(long_turns, "number", 0, ["conv_id", "message"])
-    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-    place, part, role = F.col("number") - F.col("first"), F.col("part"), F.col("message.role")
-    parts = lookup(numbered, firsts, ["conv_id"], "inner", nulls_match=True).select(
-        "conv_id", "message", F.floor(place / max_turns).alias("part"), (place % max_turns).alias("place")
-    )
-    heads, tails = parts.filter("place = 0"), parts.filter(F.col("place") == max_turns - 1)
-    after = heads.select("conv_id", (part - 1).alias("part"), role.alias("role_after"))
-    before = tails.select("conv_id", (part + 1).alias("part"), role.alias("role_before"))
-    own = short_turns.withColumn("part", F.lit(0).cast("long")).unionByName(parts.drop("place"))
-    return own.unionByName(before, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
+        encoded = F.encode(F.concat(F.lit(" "), formatted), "UTF-32")
+        return F.array_join(bind(encoded, lambda wide: F.transform(spans, lambda span: covered(wide, span))), "")
 
 
 def _merge_same_roles(messages: Column) -> Column:
-    """Fold sorted messages into ``(role, texts)`` runs."""
+    """Gather sorted messages into ``(role, texts)`` runs. Each run is found by its borders and sliced once."""
+
+    def role_at(index: Column) -> Column:
+        return F.get(messages, index)["role"]
 
-    def add(runs: Column, message: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        extended = last.withField("texts", F.array_append(last["texts"], message["text"]))
-        fresh = F.struct(message["role"].alias("role"), F.array(message["text"]).alias("texts"))
-        continued = F.array_append(F.slice(runs, 1, F.size(runs) - 1), extended)
-        return F.when(last["role"] == message["role"], continued).otherwise(F.concat(runs, F.array(fresh)))
+    def run(start: Column, end: Column) -> Column:
+        return F.struct(role_at(start).alias("role"), F.slice(messages, start + 1, end - start)["text"].alias("texts"))
 
-    return F.aggregate(messages, F.array().cast("array<struct<role string, texts array<string>>>"), add)
+    def runs(ends: Column) -> Column:
+        return F.transform(ends, lambda end, number: run(F.zeroifnull(F.get(ends, number - 1)), end))
 
+    places = F.sequence(F.lit(1), F.size(messages))
+    return bind(F.filter(places, lambda index: ~F.equal_null(role_at(index - 1), role_at(index))), runs)
 
-def _pieces(
-    run: Column, is_resumed: Column, goes_on: Column, template: ChatTemplate, trained_roles: Sequence[str]
-) -> Column:
-    """The ``(text, trained)`` pieces of a formatted run, less the header or closing tag that another part has."""
+
+def _pieces(run: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+    """The ``(text, trained)`` pieces of a formatted run."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
@@ -124,11 +106,10 @@ def _pieces(
         return F.array(piece(F.lit(template.before_text)), piece(template.escape(text), is_trained))
 
     is_trained = run["role"].isin(*trained_roles)
-    header = F.concat(F.lit(template.opening), template.escape(run["role"]))
     return F.concat(
-        F.array(piece(F.when(is_resumed, "").otherwise(header))),
+        F.array(piece(F.concat(F.lit(template.opening), template.escape(run["role"])))),
         F.flatten(F.transform(run["texts"], said)),
-        F.array(piece(F.when(goes_on, "").otherwise(template.closing))),
+        F.array(piece(F.lit(template.closing))),
     )
 
 
@@ -144,42 +125,28 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    max_turns: int = TURNS_PER_PART,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, part, text, loss_spans)``.
 
     Adjacent turns of one role share a header, but stay distinguishable, so :meth:`ChatTemplate.parse` gives
     every turn back. ``loss_spans`` are the ``[start, end)`` code points of the texts of ``trained_roles``.
-    A conversation is one row with part 0, unless it has more than ``max_turns`` turns: then it continues in
-    parts 1, 2 and so on, and no task ever gathers more than that many turns. No text is cut, however long.
-    The parts joined in order are the text of the uncut conversation: a run that crosses a cut has one header
-    and one closing tag, so join the parts before parsing their roles.
+    A conversation of any length is one row with part 0. Where one may be too long for a row or a task, choose
+    ``max_turns``: each so many turns are then a part that is formatted, and parses, on its own. No text is cut.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored,
     and no rows give no rows.
     """
-
-    def pieces_of(runs: Column) -> Column:
-        def of_run(run: Column, index: Column) -> Column:
-            is_resumed = (index == 0) & (run["role"] == F.col("role_before"))
-            goes_on = (index == F.size(runs) - 1) & (run["role"] == F.col("role_after"))
-            return _pieces(run, is_resumed, goes_on, template, trained_roles)
-
-        return F.flatten(F.transform(runs, of_run))
-
     prepare_session(turns.sparkSession)
     message = F.struct(
         F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    neighbours = (F.max(name).alias(name) for name in ("role_before", "role_after"))
-    collected = (
-        _in_parts(turns.select("conv_id", message.alias("message")), max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"), *neighbours)
-        .filter(F.size("messages") > 0)
-    )
-    pieces = bind(_merge_same_roles(F.col("messages")), pieces_of)
+    messages = turns.select("conv_id", message.alias("message"))
+    parts = whole(messages) if max_turns is None else in_parts(messages, max_turns)
+    collected = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    runs = bind(F.col("messages"), _merge_same_roles)
+    pieces = F.flatten(F.transform(runs, lambda run: _pieces(run, template, trained_roles)))
     return collected.withColumn("pieces", pieces).select(
         "conv_id",
         "part",

@@ -1,6 +1,8 @@
 """Chat formatting. The turns are made up for the tests."""
 
 import random
+import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,15 +44,34 @@ def test_a_long_conversation_continues_in_bounded_parts_and_a_sparse_one_does_no
     assert sum(parts, []) == [row[3] for row in long_one + sparse]
 
 
-@pytest.mark.parametrize("max_turns", [1, 3])
-def test_a_run_that_crosses_a_cut_has_one_header(frame, max_turns):
-    roles = ["user"] * 3 + ["assistant"] * 7 + [None] * 2
-    turns = frame(SCHEMAS["conversations"], padded([(None, number, role, "x") for number, role in enumerate(roles)]))
-    parts = format_conversations(turns, max_turns=max_turns).orderBy("part").collect()
-    runs = [f"<turn>{role}{'<say>x' * count}</turn>\n" for role, count in (("user", 3), ("assistant", 7), ("", 2))]
-    assert [part.part for part in parts] == list(range(len(roles) // max_turns))
-    assert "".join(part.text for part in parts) == "".join(runs)
-    assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == ["x"] * 7
+def plain_format(turns):
+    """The text and loss spans of ``(role, text)`` turns."""
+    text, spans = "", []
+    for role, run in groupby(turns, key=lambda turn: turn[0]):
+        text += f"<turn>{role}"
+        for _, said in run:
+            escaped = re.sub(r"<(?=\\*(/?turn|say)>)", r"<\\", said)
+            text += f"<say>{escaped}"
+            spans += [(len(text) - len(escaped), len(text))] * (role == "assistant")
+        text += "</turn>\n"
+    return text, spans
+
+
+@pytest.mark.parametrize("max_turns", [None, 1000])
+def test_conversations_of_any_length_are_formatted_alike_and_every_row_parses_alone(frame, max_turns):
+    draw, texts = random.Random(1), ["x", "", "\ufeff😀", r"\### Assistant: </turn> ok"]
+    conversations = {
+        size: [(draw.choice(["user", "assistant", "assistant", ""]), draw.choice(texts)) for _ in range(size)]
+        for size in (1, 1024, 1025, 50_000)
+    }
+    rows = [(size, number, *turn) for size, turns in conversations.items() for number, turn in enumerate(turns)]
+    formatted = format_conversations(frame(SCHEMAS["conversations"], padded(rows)), max_turns=max_turns)
+    template, text = ChatTemplate(), F.col("text")
+    parts = formatted.select("*", template.parse(text), template.text_under(text, F.col("loss_spans"))).collect()
+    assert len(parts) == (55 if max_turns else 4)
+    for size, part, *result in parts:
+        turns = conversations[size][part * 1000 :][:max_turns]
+        assert result == [*plain_format(turns), turns, "".join(said for role, said in turns if role == "assistant")]
 
 
 def test_odd_turns_are_read_back_as_given(spark, tmp_path):
