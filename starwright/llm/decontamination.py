@@ -1,220 +1,166 @@
 """Benchmark items in a corpus, whether copied or re-parameterised with other numbers, names and units.
 
-Windows of both sides are hashed twice, verbatim and as templates, and joined on the hash. Matches that line up
-form a passage. A template passage counts only if its slots are filled consistently: a value of the item is always
-replaced by the same value, and different names stay different.
+Windows of both sides are hashed twice, verbatim and as templates, and joined on the hash. An item takes part only with
+its *anchors*: it leaves out the windows that it shares with most other items, as long as those cover too few of its
+words to make a leak. So every leak holds an anchor, but a stem that thousands of questions share meets no document.
 
-Every window with a fixed word is joined. A window of slots alone would match any list of numbers, so long runs of
-slots travel with the windows next to them and are compared where those match.
+The join carries nothing but numbers. Each item is then aligned once with each *excerpt*, the stretch of a document
+around its anchors, and a template passage counts only if its slots are filled consistently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.alignment import LeakCriteria, Side, leaking_passages
 from starwright.llm.arrays import bounds_of, hash_windows, to_list
 from starwright.llm.bloom import BloomFilter
 from starwright.llm.corpus import DOCUMENT_KEY, text_key, texts_for_python, without_documents, working_space
-from starwright.llm.templates import KIND_NAMES, NAME, WORD, Canonicaliser, Reading, Terms
+from starwright.llm.templates import WORD, Canonicaliser, Reading, Terms
 from starwright.operators.joins import lookup
 from starwright.sources.workspace import materialize
 
-_TERMS = "array<struct<index long, kind string, value string, first_word long, end_word long, start long, end long>>"
-_WINDOW = f"""id long, text_key long, is_template boolean, hash long, width long, n_words long,
-    terms {_TERMS}, before {_TERMS}, after {_TERMS}"""
-_PAIR = (*DOCUMENT_KEY, "item_id", "item_key", "is_template")
-
-
-@dataclass(frozen=True)
-class LeakCriteria:
-    """What counts as a leak.
-
-    Attributes:
-        window: The terms per window. An item with fewer is one window.
-        min_item_terms: Items with fewer terms are too unspecific to match anything.
-        min_coverage: A passage is a leak if it covers this share of an item's words, or ``enough_words`` of them.
-        max_drift: How many terms may be put in or left out between two windows of one passage.
-    """
-
-    window: int = 6
-    min_item_terms: int = 4
-    min_coverage: float = 0.7
-    enough_words: int = 13
-    max_drift: int = 3
-
-
-def _term_lists(
-    reading: Reading, terms: Terms, texts: np.ndarray, firsts: np.ndarray, counts: np.ndarray, step: int = 1
-) -> pa.ListArray:
-    """For each of ``firsts``, its count of terms in the direction of ``step``, with their places in their text."""
-    bounds, texts = bounds_of(counts), np.repeat(texts, counts)
-    members = np.repeat(firsts - step * bounds[:-1], counts) + step * np.arange(bounds[-1])
-    kinds, starts, ends = terms.kinds[members], terms.starts[members], terms.ends[members]
-    is_slot, values = kinds != WORD, np.full(len(members), None)
-    values[is_slot] = [reading.joined[start:end].lower() for start, end in zip(starts[is_slot], ends[is_slot])]
-    first_words = np.searchsorted(reading.verbatim.starts, reading.text_bounds)[texts]
-    fields = {
-        "index": members - np.searchsorted(terms.starts, reading.text_bounds)[texts],
-        "kind": pa.array(KIND_NAMES).take(kinds),
-        "value": pa.array(values, pa.string()),
-        "first_word": terms.word_bounds[members] - first_words,
-        "end_word": terms.word_bounds[members + 1] - first_words,
-        "start": starts - reading.text_bounds[texts],
-        "end": ends - reading.text_bounds[texts],
+_WINDOW = "item long, is_template boolean, hash long, first_word long, end_word long, needed long, n_terms long"
+_EXCERPT = "doc_id long, text_key long, offset long, core_start long, core_end long, excerpt string, hashes array<long>"
+_DETAILS = ("start", "end", "matched_words", "coverage", "substitutions")
+_PASSAGE = pa.struct(
+    {
+        **dict.fromkeys((*DOCUMENT_KEY, "item_id", *_DETAILS[:3]), pa.int64()),
+        "coverage": pa.float64(),
+        "substitutions": pa.list_(pa.struct(dict.fromkeys(("kind", "old", "new"), pa.string()))),
     }
-    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-
+)
+_PASSAGE_COLUMNS = """doc_id long, text_key long, item_id long, start long, end long, matched_words long,
+    coverage double, substitutions array<struct<kind string, old string, new string>>"""
+
+
+def _per_text(reading: Reading, terms: Terms) -> list[Terms]:
+    return [terms.cut(*bounds) for bounds in pairwise(np.searchsorted(terms.starts, reading.text_bounds))]
+
+
+def _windows_of(item: int, is_template: bool, terms: Terms, criteria: LeakCriteria) -> pa.RecordBatch:
+    """An item's windows that have a fixed word, each with the words that it and the slots next to it can cover."""
+    size, width = len(terms.hashes), min(len(terms.hashes), criteria.window)
+    fixed, firsts = np.flatnonzero([True, *(terms.kinds == WORD), True]) - 1, np.arange(size - width + 1)
+    inside, after = np.searchsorted(fixed, firsts), np.searchsorted(fixed, firsts + width)
+    columns = {
+        "item": item,
+        "is_template": is_template,
+        "hash": hash_windows(terms.hashes, width).view(np.int64),
+        "first_word": terms.word_bounds[fixed[inside - 1] + 1],
+        "end_word": terms.word_bounds[fixed[after]],
+        "needed": criteria.needed_words(np.ptp(terms.word_bounds)),
+        "n_terms": size,
+    }
+    windows = pa.record_batch({name: np.full(len(firsts), values) for name, values in columns.items()})
+    return windows.filter(after > inside)
 
-def _windows_at(
-    batch: pa.RecordBatch, reading: Reading, terms: Terms, firsts: np.ndarray, width: int, reach: int | None = None
-) -> pa.RecordBatch:
-    """The windows that start at ``firsts``, lie within one text, and have a fixed word.
 
-    Where a neighbouring window has none, ``before`` or ``after`` hold the rest of that run of slots, nearest first
-    and up to ``reach`` of them.
-    """
-    texts = np.searchsorted(reading.text_bounds, terms.starts[firsts], "right") - 1
-    term_bounds = np.searchsorted(terms.starts, reading.text_bounds)
-    members = firsts[:, None] + np.arange(width)
-    is_slot = terms.kinds[members] != WORD
-    usable = (firsts + width <= term_bounds[texts + 1]) & ~is_slot.all(axis=1)
-    texts, firsts, members, is_slot = texts[usable], firsts[usable], members[usable], is_slot[usable]
-    ends = firsts + width
-    fixed = np.flatnonzero(np.concatenate(([True], terms.kinds == WORD, [True]))) - 1
-    slots_before = firsts - np.maximum(fixed[np.searchsorted(fixed, firsts) - 1] + 1, term_bounds[texts])
-    slots_after = np.minimum(fixed[np.searchsorted(fixed, ends)], term_bounds[texts + 1]) - ends
-    n_before = slots_before.clip(0, reach) * is_slot[:, :-1].all(axis=1)
-    n_after = slots_after.clip(0, reach) * is_slot[:, 1:].all(axis=1)
-    widths = np.full(len(texts), width)
-    return pa.record_batch(
-        {
-            "id": batch["id"].take(texts),
-            "text_key": batch["text_key"].take(texts),
-            "is_template": np.full(len(texts), terms is reading.template),
-            "hash": hash_windows(terms.hashes[members.ravel()], width)[::width].view(np.int64),
-            "width": widths,
-            "n_words": np.diff(terms.word_bounds[term_bounds])[texts],
-            "terms": _term_lists(reading, terms, texts, firsts, widths),
-            "before": _term_lists(reading, terms, texts, firsts - 1, n_before, -1),
-            "after": _term_lists(reading, terms, texts, ends, n_after),
-        }
-    )
-
-
-def _identified_texts(frame: DataFrame, id_column: str) -> DataFrame:
-    return texts_for_python(frame, F.col(id_column).cast("long").alias("id"), text_key())
-
-
-def _item_windows(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
+def _item_windows(items: DataFrame, criteria: LeakCriteria) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
         for batch in batches:
             reading = canonicaliser.read(to_list(batch["text"]))
-            for terms in (reading.verbatim, reading.template):
-                everywhere = np.arange(len(terms.hashes) - criteria.window + 1)
-                yield _windows_at(batch, reading, terms, everywhere, criteria.window)
-                bounds = np.searchsorted(terms.starts, reading.text_bounds)
-                for width in range(criteria.min_item_terms, criteria.window):
-                    yield _windows_at(batch, reading, terms, bounds[:-1][np.diff(bounds) == width], width)
+            for all_terms in (reading.verbatim, reading.template):
+                for item, terms in zip(batch["item"].to_pylist(), _per_text(reading, all_terms), strict=True):
+                    if len(terms.hashes) >= max(criteria.min_item_terms, 1):
+                        yield _windows_of(item, all_terms is reading.template, terms, criteria)
+
+    return items.mapInArrow(cut, _WINDOW)
 
-    return _identified_texts(benchmark, "item_id").distinct().mapInArrow(cut, _WINDOW)
 
+def _anchors(windows: DataFrame) -> DataFrame:
+    """``(item, hash)`` for the windows that are no more widely shared than is needed to cover a leak's words."""
+    form = ["item", "is_template"]
+    sharing = windows.groupBy("hash").agg(F.count_distinct("item").alias("items"))
+    ranked = lookup(windows, sharing, ["hash"], "inner")
+    words = ranked.withColumn("word", F.explode(F.sequence("first_word", F.col("end_word") - 1)))
+    by_word = words.groupBy(*form, "needed", "word").agg(F.max("items").alias("items"))
+    limit = F.get(F.sort_array(F.collect_list("items"), asc=False), F.col("needed").cast("int") - 1)
+    limited = lookup(ranked.drop("needed"), by_word.groupBy(*form, "needed").agg(limit.alias("limit")), form, "inner")
+    return limited.filter(F.col("items") <= F.col("limit")).select("item", "hash").distinct()
 
-def _document_windows(docs: DataFrame, widths: Sequence[int], reach: int, wanted: BloomFilter) -> DataFrame:
-    """The windows of all texts that pass the filter, so that nearly nothing of a clean corpus is shuffled.
 
-    ``reach`` is the most slots that travel with any item's window; further ones would have nothing to match.
+def _excerpts_at(batch: pa.RecordBatch, reading: Reading, words: np.ndarray, hashes: np.ndarray, reach: int) -> dict:
+    """One excerpt per core of ``reach`` template terms in which windows with these first words and hashes start.
+
+    It goes on for two reaches on either side, which holds every passage that touches the core.
     """
+    template, verbatim, text_bounds = reading.template, reading.verbatim, reading.text_bounds
+    term_bounds = np.searchsorted(template.starts, text_bounds)
+    terms = np.searchsorted(template.word_bounds, words, "right") - 1
+    cores = terms - (terms - term_bounds[np.searchsorted(term_bounds, terms, "right") - 1]) % reach
+    firsts, sizes = np.unique(cores, return_counts=True)
+    texts = np.searchsorted(term_bounds, firsts, "right") - 1
+
+    def border(reaches: int) -> np.ndarray:
+        term = firsts + reaches * reach
+        place = verbatim.starts.take(template.word_bounds.take(term, mode="clip"), mode="clip")
+        beyond = [term <= term_bounds[texts], term >= term_bounds[texts + 1] - 1]
+        return np.select(beyond, [text_bounds[texts], text_bounds[texts + 1] - 1], place)
+
+    start, core_start, core_end, end = map(border, (-2, 0, 1, 3))
+    return {
+        **{name: batch[name].take(texts) for name in DOCUMENT_KEY},
+        "offset": start - text_bounds[texts],
+        "core_start": core_start - start,
+        "core_end": core_end - start,
+        "excerpt": [reading.joined[first:last] for first, last in zip(start, end, strict=True)],
+        "hashes": pa.ListArray.from_arrays(bounds_of(sizes), hashes[np.argsort(cores)]),
+    }
+
+
+def _excerpts(docs: DataFrame, widths: Sequence[int], reach: int, anchors: BloomFilter) -> DataFrame:
+    """The excerpts around all windows that pass the filter, so that nearly nothing of a clean corpus is kept."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
         for batch in batches:
-            reading = canonicaliser.read(to_list(batch["text"]))
+            reading, words, hashes = canonicaliser.read(to_list(batch["text"])), [], []
             for terms in (reading.verbatim, reading.template):
-                for width in widths:
-                    firsts = wanted.passing(hash_windows(terms.hashes, width).view(np.int64))
-                    yield _windows_at(batch, reading, terms, firsts, width, reach)
-
-    return _identified_texts(docs, "doc_id").mapInArrow(cut, _WINDOW).withColumnRenamed("id", "doc_id")
-
-
-def _is_consistent(bindings: Column) -> Column:
-    """Whether distinct ``(kind, old, new)`` bindings give each old value one new one, and each new name one old one."""
-    sources = F.transform(bindings, lambda binding: F.concat_ws(" ", binding["kind"], binding["old"]))
-    new_names = F.filter(bindings, lambda binding: binding["kind"] == KIND_NAMES[NAME])["new"]
-    return (F.array_distinct(sources) == sources) & (F.array_distinct(new_names) == new_names)
-
-
-def _side_by_side(name: str) -> Column:
-    """The item's and the document's list of that name as ``(old, new)`` terms, for as long as their kinds agree."""
-    old, new = F.col(f"item.{name}"), F.col(name)
-    agree = F.array_append(F.zip_with(old["kind"], new["kind"], F.equal_null), False)
-    return F.slice(F.arrays_zip(old.alias("old"), new.alias("new")), 1, F.array_position(agree, False).cast("int") - 1)
-
-
-def _matched_terms(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each ``old`` term of an item and ``new`` term of a document that matching windows pair up."""
-    item_side = items.select(
-        "is_template",
-        "hash",
-        F.col("id").alias("item_id"),
-        F.col("text_key").alias("item_key"),
-        F.struct("n_words", "terms", "before", "after").alias("item"),
-    )
-    paired = F.concat(*map(_side_by_side, ("before", "terms", "after")))
-    matches = lookup(windows.distinct(), item_side, ["is_template", "hash"], "inner").repartition(*_PAIR)
-    return matches.select(*_PAIR, F.col("item.n_words").alias("item_words"), F.inline(paired)).distinct()
-
-
-def _one_to_one(aligned: DataFrame) -> DataFrame:
-    """Use each term once in a template passage, in the longest unbroken run that has it.
+                for windows in (hash_windows(terms.hashes, width).view(np.int64) for width in widths):
+                    firsts = anchors.passing(windows)
+                    words.append(terms.word_bounds[firsts])
+                    hashes.append(windows[firsts])
+            if any(map(len, words)):
+                yield pa.record_batch(_excerpts_at(batch, reading, *map(np.concatenate, (words, hashes)), reach))
+
+    return texts_for_python(docs, F.col("doc_id").cast("long"), text_key()).mapInArrow(cut, _EXCERPT)
+
+
+def _candidates(excerpts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The distinct ``(number, item)`` of the excerpts and items that have an anchor in common."""
+    windows = excerpts.select("number", F.explode(F.array_distinct("hashes")).alias("hash"))
+    return lookup(windows, anchors, ["hash"], "inner").drop("hash").distinct()
+
+
+def _align(pairs: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    """The leaking passages of rows that hold an item's ``text`` and an excerpt."""
+
+    def passages_of(batch: pa.RecordBatch, canonicaliser: Canonicaliser) -> Iterator[tuple]:
+        readings = [canonicaliser.read(to_list(batch[name])) for name in ("text", "excerpt")]
+        rows = list(zip(batch.drop_columns(["text", "excerpt"]).to_pylist(), readings[1].text_bounds.tolist()))
+        for is_template in (False, True):
+            forms = (_per_text(it, it.template if is_template else it.verbatim) for it in readings)
+            for (row, origin), *terms in zip(rows, *forms, strict=True):
+                sides = map(Side, terms, (reading.joined for reading in readings))
+                core, shift = range(origin + row["core_start"], origin + row["core_end"]), row["offset"] - origin
+                for start, end, *rest in leaking_passages(*sides, is_template, core, criteria):
+                    yield row["doc_id"], row["text_key"], row["item_id"], start + shift, end + shift, *rest
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        canonicaliser = None
+        for batch in batches:
+            canonicaliser = canonicaliser or Canonicaliser()
+            yield pa.RecordBatch.from_struct_array(pa.array(list(passages_of(batch, canonicaliser)), _PASSAGE))
 
-    A repetitive template, such as a list, also matches itself a few terms further on. Those matches would give
-    a slot two values, and let a short list cover a long one.
-    """
-    run = F.col("old.index") - F.row_number().over(Window.partitionBy(*_PAIR, "shift").orderBy("old.index"))
-    length = F.count("*").over(Window.partitionBy(*_PAIR, "shift", "run"))
-    aligned = aligned.withColumn("run", run).withColumn("length", length)
-    for side in ("old", "new"):
-        rivals = Window.partitionBy(*_PAIR, "passage", f"{side}.index").orderBy(F.desc("length"), "shift")
-        aligned = aligned.withColumn("rank", F.row_number().over(rivals)).filter("rank = 1 OR NOT is_template")
-    return aligned
-
-
-def _passages(windows: DataFrame, items: DataFrame, criteria: LeakCriteria) -> DataFrame:
-    by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
-    aligned = (
-        _matched_terms(windows, items)
-        .withColumn("shift", F.col("new.index") - F.col("old.index"))
-        .withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > criteria.max_drift)
-        .withColumn("passage", F.count_if("jumps").over(by_shift))
-        .transform(_one_to_one)
-    )
-    words = F.sequence("old.first_word", F.col("old.end_word") - 1)
-    filling = F.struct("old.kind", F.col("old.value").alias("old"), F.col("new.value").alias("new"))
-    passages = aligned.groupBy(*_PAIR, "passage").agg(
-        F.min("new.start").alias("start"),
-        F.max("new.end").alias("end"),
-        F.max("item_words").alias("item_words"),
-        F.size(F.flatten(F.collect_set(words))).cast("long").alias("matched_words"),
-        F.collect_set(F.when(F.col("old.kind") != KIND_NAMES[WORD], filling)).alias("bindings"),
-    )
-    return passages.select(
-        *DOCUMENT_KEY,
-        "item_id",
-        "start",
-        "end",
-        "matched_words",
-        (F.col("matched_words") / F.col("item_words")).alias("coverage"),
-        F.sort_array(F.filter("bindings", lambda binding: binding["old"] != binding["new"])).alias("substitutions"),
-        _is_consistent(F.col("bindings")).alias("is_consistent"),
-    )
+    return pairs.mapInArrow(align, _PASSAGE_COLUMNS)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -229,14 +175,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     ignored, and if either table is empty, so is the result.
     """
     with working_space(docs.sparkSession) as keep:
-        items = materialize(_item_windows(benchmark, criteria), "item-windows")
-        widths, reach = items.agg(F.collect_set("width"), F.max(F.greatest(F.size("before"), F.size("after")))).first()
-        passages = _passages(_document_windows(docs, widths, reach, BloomFilter.of(items, "hash")), items, criteria)
-        is_long = (F.col("coverage") >= criteria.min_coverage) | (F.col("matched_words") >= criteria.enough_words)
-        details = ("start", "end", "matched_words", "coverage", "substitutions")
-        best = F.min(F.struct(F.negate("matched_words"), F.struct(*details).alias("passage")))["passage"]
-        leaking = passages.filter(is_long & F.col("is_consistent"))
-        leaks = leaking.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best"))
+        items = texts_for_python(benchmark, F.col("item_id").cast("long")).distinct()
+        items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
+        windows = materialize(_item_windows(items, criteria), "item-windows")
+        anchors = materialize(_anchors(windows), "anchors")
+        widths, reach = windows.agg(F.collect_set(F.least("n_terms", F.lit(criteria.window))), F.max("n_terms")).first()
+        excerpts = _excerpts(docs, widths, reach, BloomFilter.of(anchors, "hash"))
+        excerpts = materialize(excerpts.withColumn("number", F.monotonically_increasing_id()), "excerpts")
+        pairs = lookup(_candidates(excerpts, anchors), items, ["item"], "inner")
+        passages = _align(lookup(pairs, excerpts.drop("hashes"), ["number"], "inner"), criteria)
+        best = F.min(F.struct(F.negate("matched_words"), F.struct(*_DETAILS).alias("passage")))["passage"]
+        leaks = passages.groupBy(*DOCUMENT_KEY, "item_id").agg(best.alias("best"))
         return keep(leaks.select(*DOCUMENT_KEY, "item_id", "best.*"), "leaks")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -16,24 +17,34 @@ from starwright.llm.arrays import bounds_of, hash_words, pack
 WORD, NUMBER, NAME, UNIT = range(4)
 KIND_NAMES = ("word", "number", "name", "unit")
 
-_NUMBER_WORDS = """
+_SMALL_NUMBERS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+    eighteen nineteen twenty
 """
-# These count as units only directly after a number.
-_UNIT_WORDS = """
-    mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
-    kilometres inch inches foot feet ft yard yards mile miles mph kph mg g kg gram grams kilogram kilograms ton tons
-    tonne tonnes ounce ounces oz pound pounds lb lbs ml l liter liters litre litres gallon gallons pint pints cup cups
-    ms s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years dollar
-    dollars cent cents euro euros yen rupee rupees usd eur gbp percent degree degrees volt volts watt watts kb mb gb
+_LARGE_NUMBERS = "thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
+# The spellings of each unit, its canonical one first. They count as units only right beside a number.
+_UNITS = """
+    mm millimeter millimeters, cm centimeter centimeters, m meter meters metre metres,
+    km kilometer kilometers kilometre kilometres, inch inches, foot feet ft, yard yards, mile miles, mph, kph,
+    mg, g gram grams, kg kilogram kilograms, ton tons tonne tonnes, ounce ounces oz, pound pounds lb lbs gbp £,
+    ml, l liter liters litre litres, gallon gallons, pint pints, cup cups,
+    ms, second seconds sec s, minute minutes min, hour hours hr hrs h, day days, week weeks, month months, year years,
+    dollar dollars usd $, cent cents ¢, euro euros eur €, yen ¥, rupee rupees ₹,
+    percent %, degree degrees °, volt volts, watt watts, kb, mb, gb
 """
-# These start sentences often, and are no names even when they are capitalised.
+# Signs may follow their number, and these may also precede it.
+_LEADING_SIGNS = "$€£¥₹"
+# These say little about a text, and are no names even when they are capitalised.
 _COMMON_WORDS = """
-    a after all an and as at before but by calculate each every find for from given he her his how i if in it its of
-    on she so that the their then there these they this to we what when where which while who why with you
+    a after all an and are as at before but by calculate each every find for from given he her his how i if in is it
+    its of on or she so that the their then there these they this to was we were what when where which while who why
+    with you
 """
 
+_UNIT_OF = {spelling: group.split()[0] for group in _UNITS.split(",") for spelling in group.split()}
+_SIGNS = [sign for sign in _UNIT_OF if not sign.isalpha()]
+_CANONICAL = {UNIT: _UNIT_OF, NUMBER: {word: str(value) for value, word in enumerate(_SMALL_NUMBERS.split())}}
+
 _GAP, _LETTER, _DIGIT, _IDEOGRAPH = range(4)
 # Beyond the first two planes of Unicode, all letters are ideographs.
 _ALPHABETS_END, _IDEOGRAPHS_END = 0x20000, 0x40000
@@ -45,16 +56,22 @@ class Terms(NamedTuple):
     Attributes:
         hashes: The hash of the lower-cased word, or a constant for each kind of slot.
         kinds: ``WORD`` or the kind of slot.
+        is_common: Whether the term is a word that says little.
         starts, ends: The code points that the term covers in the joined texts.
-        word_bounds: The first word of each term, and the number of all words at the end.
+        word_bounds: The first word of each term, and the number of all words at the end. A sign is no word.
     """
 
     hashes: np.ndarray
     kinds: np.ndarray
+    is_common: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     word_bounds: np.ndarray
 
+    def cut(self, first: int, end: int) -> Terms:
+        """The terms from ``first`` to just before ``end``."""
+        return Terms(*(values[first:end] for values in self[:-1]), self.word_bounds[first : end + 1])
+
 
 class Reading(NamedTuple):
     """A batch of texts joined by line feeds, with where each starts, and its terms both verbatim and as template."""
@@ -65,6 +82,11 @@ class Reading(NamedTuple):
     template: Terms
 
 
+def canonical_value(kind: int, written: str) -> str:
+    """What fills a slot, such that ``hours`` equals ``h``, ``$`` equals ``dollars`` and ``five`` equals ``5``."""
+    return _CANONICAL.get(kind, {}).get(written.lower(), written.lower())
+
+
 def _character_class(character: str) -> int:
     category = unicodedata.category(character)
     if category == "Lo" and unicodedata.east_asian_width(character) == "W":
@@ -72,11 +94,34 @@ def _character_class(character: str) -> int:
     return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category[0], _GAP)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _slot_hashes() -> np.ndarray:
+    return hash_words(pa.array(KIND_NAMES, pa.binary()))
+
+
+def _with_signs(terms: Terms, points: np.ndarray) -> Terms:
+    """Put a unit after each number that has none but stands beside a sign, so that $5 reads like 5 dollars."""
+
+    def holds(places: np.ndarray, characters: Sequence[str]) -> np.ndarray:
+        return np.isin(points.take(places, mode="wrap"), list(map(ord, characters)))
+
+    numbers = np.flatnonzero((terms.kinds == NUMBER) & (np.roll(terms.kinds, -1) != UNIT))
+    before, after = terms.starts[numbers] - 1, terms.ends[numbers]
+    is_spaced = holds(after, " ") & holds(after + 1, _SIGNS) & ~holds(after + 2, string.digits)
+    signs = np.select([holds(before, _LEADING_SIGNS), holds(after, _SIGNS), is_spaced], [before, after, after + 1], -1)
+    places, signs = numbers[signs >= 0] + 1, signs[signs >= 0]
+    added = Terms(_slot_hashes()[UNIT], UNIT, False, signs, signs + 1, terms.word_bounds[places])
+    return Terms(*(np.insert(values, places, more) for values, more in zip(terms, added, strict=True)))
+
+
 class Canonicaliser:
     """Reads texts as words: runs of letters, runs of digits, or single ideographs. Case and all else is ignored.
 
-    A name is a capitalised word that is not a common one. That takes in many first words of sentences, which is
-    harmless: a copy has the same slot there, filled with the same word.
+    A name is a word that starts with a capital, acronyms included, and is not a common one. That takes in many first
+    words of sentences, which is harmless: a copy has the same slot there, filled with the same word.
     """
 
     def __init__(self) -> None:
@@ -86,29 +131,29 @@ class Canonicaliser:
         self._classes[_ALPHABETS_END:_IDEOGRAPHS_END] = _IDEOGRAPH
         self._lower = np.arange(sys.maxunicode + 1, dtype=np.uint32)
         self._lower[:_ALPHABETS_END] = [ord(character.upper().lower()[0]) for character in characters]
-        lists = {NUMBER: _NUMBER_WORDS, UNIT: _UNIT_WORDS, WORD: _COMMON_WORDS}
-        hashes = {kind: self._words(words)[0].hashes for kind, words in lists.items()}
+        lists = {NUMBER: f"{_SMALL_NUMBERS} {_LARGE_NUMBERS}", UNIT: _UNITS, WORD: _COMMON_WORDS}
+        hashes = {kind: self._words(_code_points(words))[0].hashes for kind, words in lists.items()}
         self._listed = pa.array(np.concatenate(list(hashes.values())))
         self._listed_kinds = np.repeat([*hashes, NAME], [*map(len, hashes.values()), 1]).astype(np.uint8)
 
-    def _words(self, text: str) -> tuple[Terms, np.ndarray, np.ndarray]:
+    def _words(self, points: np.ndarray) -> tuple[Terms, np.ndarray, np.ndarray]:
         """The verbatim terms, which of them are digits, and which are capitalised."""
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         classes, lower = self._classes.take(points), self._lower.take(points)
         inside, alone = classes != _GAP, classes == _IDEOGRAPH
         changes = np.concatenate(([True], classes[1:] != classes[:-1], [True]))
         starts, lasts = (np.flatnonzero(inside & (edge | alone)) for edge in (changes[:-1], changes[1:]))
         hashes = hash_words(pack(lower[inside], bounds_of(lasts + 1 - starts)))
-        is_upper = lower != points
-        terms = Terms(hashes, np.full(len(starts), WORD, np.uint8), starts, lasts + 1, np.arange(len(starts) + 1))
-        return terms, classes[starts] == _DIGIT, is_upper[starts] & ~is_upper[lasts]
+        kinds, is_common = np.full(len(starts), WORD, np.uint8), np.zeros(len(starts), bool)
+        terms = Terms(hashes, kinds, is_common, starts, lasts + 1, np.arange(len(starts) + 1))
+        return terms, classes[starts] == _DIGIT, lower[starts] != points[starts]
 
     def read(self, texts: Sequence[str]) -> Reading:
         """Read one or more texts. Slots of one kind that a single character parts, as in 3.5, become one."""
         joined, text_bounds = "\n".join([*texts, ""]), bounds_of([len(text) + 1 for text in texts])
-        words, is_digits, is_capitalised = self._words(joined)
+        points = _code_points(joined)
+        words, is_digits, is_capitalised = self._words(points)
         kinds = self._listed_kinds[pc.index_in(words.hashes, self._listed).fill_null(-1).to_numpy()]
-        kinds[is_digits] = NUMBER
+        kinds[is_digits], is_common = NUMBER, kinds == WORD
         follows_closely = np.concatenate(([False], words.starts[1:] - words.ends[:-1] <= 1, [False]))
         follows_closely[np.searchsorted(words.starts, text_bounds)] = False
         follows_closely = follows_closely[: len(kinds)]
@@ -118,6 +163,7 @@ class Canonicaliser:
         continues = follows_closely & (kinds != WORD) & (kinds == np.roll(kinds, 1))
         word_bounds = np.flatnonzero(np.append(~continues, True))
         firsts, lasts = word_bounds[:-1], word_bounds[1:] - 1
-        hashes = np.where(kinds == WORD, words.hashes, hash_words(pa.array(KIND_NAMES, pa.binary()))[kinds])
-        template = Terms(hashes[firsts], kinds[firsts], words.starts[firsts], words.ends[lasts], word_bounds)
-        return Reading(joined, text_bounds, words, template)
+        hashes = np.where(kinds == WORD, words.hashes, _slot_hashes()[kinds])
+        of_firsts = (values[firsts] for values in (hashes, kinds, is_common, words.starts))
+        template = Terms(*of_firsts, words.ends[lasts], word_bounds)
+        return Reading(joined, text_bounds, words, _with_signs(template, points))

@@ -1,12 +1,14 @@
 """Finding benchmark items in documents. The items and documents are made up."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from starwright.llm import jobs
+from starwright.llm import decontamination, jobs
 from starwright.llm.corpus import read_table
-from starwright.llm.decontamination import find_leaks, without_leaks
+from starwright.llm.decontamination import LeakCriteria, find_leaks, without_leaks
 from starwright.llm.templates import KIND_NAMES, WORD, Canonicaliser
 from tests.llm.corpora import AWKWARD_TEXTS, SCHEMAS, document_rows, padded, prose
 from tests.support import assert_same_rows, rows_of
@@ -110,6 +112,79 @@ def test_stretches_dense_in_slots_count_and_must_be_consistent(frame, documents)
     assert_same_rows(found.select("doc_id", "item_id", "matched_words"), expected)
 
 
+def test_acronyms_signs_and_plurals_are_slots_and_slots_alone_prove_nothing(frame, documents):
+    sale = "{0} sold {1} units to {2} and {3} units to {4}. How many did {0} sell?"
+    train = "A train goes {} in {}. How far does it go in {}?"
+    shop = "{} pays {} for a pen and {} for a book. How much does he spend?"
+    pairs = [
+        (sale.format("IBM", 40, "NASA", 25, "Tom"), sale.format("AMD", 70, "CERN", 15, "Bob")),
+        (train.format("60 miles", "2 hours", "5 hours"), train.format("90 km", "3 hours", "1 hour")),
+        (shop.format("Tom", "$5", "$8"), shop.format("Bob", "6 dollars", "9 dollars")),
+        ("€20 grows by five percent, and 5 € more", "30 dollars grows by 7%, and $7 more"),
+        ("Tom and Ann in Paris", "The treaty was signed by Germany and Italy in Rome last spring."),
+        (None, shop.format("Bob", "$6", "9 €")),
+    ]
+    items, texts = zip(*pairs)
+    found = find_leaks(documents(texts), frame(SCHEMAS["benchmark"], padded([*enumerate(items)])))
+    assert_same_rows(found.select("doc_id", "item_id", "coverage"), [(number, number, 1.0) for number in range(4)])
+
+
+SLOT_VALUES = {"name": ["Tom", "Ann", "IBM", "Li"], "number": ["3", "70", "1,200", "2.5"], "unit": ["km", "kg", "day"]}
+KIND_OF = {value: kind for kind, values in SLOT_VALUES.items() for value in values}
+
+
+def is_instance(item, words):
+    """Whether the words are the item's with its slots filled consistently."""
+    bindings = {pair for pair in zip(item, words) if pair[0] in KIND_OF}
+    names = [new for old, new in bindings if KIND_OF[old] == "name"]
+    same_template = [KIND_OF.get(word, word) for word in item] == [KIND_OF.get(word, word) for word in words]
+    return same_template and len(dict(bindings)) == len(bindings) and len(set(names)) == len(names)
+
+
+def test_random_re_parameterisations_are_found_as_by_trying_every_place(frame, documents):
+    draw = random.Random(0)
+
+    def filled(words):
+        return [draw.choice(SLOT_VALUES.get(KIND_OF.get(word, word), [word])) for word in words]
+
+    def sentence():
+        slots = [[], ["name"], ["number"], ["number", "unit"]]
+        return filled(word for _ in range(6) for word in [*draw.choice(slots), draw.choice(["buys", "sees", "owes"])])
+
+    def reworded(item):
+        shuffled = {old: new for own in SLOT_VALUES.values() for old, new in zip(own, draw.sample(own, len(own)))}
+        return draw.choice([[shuffled.get(word, word) for word in item], filled(item), sentence()])
+
+    items = [sentence() for _ in range(40)]
+    texts = [sum([*(sentence() for _ in range(draw.randrange(9))), reworded(item)], []) for item in items * 10]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if any(is_instance(item, words[at : at + len(item)]) for at in range(len(words)))
+    }
+    docs = documents(list(map(" ".join, texts)))
+    benchmark = frame(SCHEMAS["benchmark"], padded([*enumerate(map(" ".join, items))]))
+    whole = find_leaks(docs, benchmark, LeakCriteria(min_coverage=1.0, enough_words=99, max_drift=0))
+    assert set(rows_of(whole.select("doc_id", "item_id"))) == expected and len(expected) > 150
+    assert set(rows_of(find_leaks(docs, benchmark).select("doc_id", "item_id"))) >= expected
+
+
+def test_a_stem_of_many_items_and_documents_does_not_form_their_product(spark, frame, monkeypatch):
+    stem, sizes, candidates = "which of the following statements is true about", [], decontamination._candidates
+    items = [(number, f"{stem} {prose(number, 14).lower()}") for number in range(1000)]
+    tail = F.when(F.col("id") == 7, items[3][1]).otherwise(F.concat(F.lit(f"{stem} entry "), "id"))
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), tail.alias("text"))
+
+    def counting(excerpts, anchors):
+        sizes.extend([excerpts.count(), candidates(excerpts, anchors).count()])
+        return candidates(excerpts, anchors)
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    assert_same_rows(find_leaks(docs, frame("item_id long, text string", items)).select("doc_id", "item_id"), [(7, 3)])
+    assert sizes[0] < 100 and sizes[1] < 20
+
+
 def test_only_the_rows_with_a_leak_go(documents, items):
     halves = ITEMS[3].split(" largest ")
     clean = [*enumerate(AWKWARD_TEXTS), (None, "fine"), (20, f"{halves[0]} largest"), (21, halves[1])]
