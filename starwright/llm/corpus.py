@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.sieve import may_be_among
 from starwright.operators.joins import lookup
 from starwright.session import JOIN_SETTINGS, set_defaults, temporary_defaults
 from starwright.sources.workspace import scratch_scope
@@ -66,7 +67,14 @@ def join_to_rows(docs: DataFrame, facts: DataFrame, how: str, more_keys: Sequenc
     return lookup(keyed, facts, [*DOCUMENT_KEY, *more_keys], how, nulls_match=True)
 
 
+def may_be_listed(keys: DataFrame) -> Column:
+    """A condition on rows of documents that holds for all whose :data:`DOCUMENT_KEY` is in ``keys``, and few others."""
+    doc_id = F.col("doc_id").try_cast("long")
+    return may_be_among(F.xxhash64(doc_id, text_key()), keys.select(F.xxhash64(doc_id, "text_key")))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
-    """The unchanged rows of ``docs`` whose key is not in ``unwanted``."""
-    keys = unwanted.select(*DOCUMENT_KEY, *more_keys).distinct()
-    return join_to_rows(docs, keys, "left_anti", more_keys).select("row.*")
+    """The unchanged rows of ``docs`` whose key is not in ``unwanted``. Rows that a filter clears skip the join."""
+    keys, is_suspect = unwanted.select(*DOCUMENT_KEY, *more_keys).distinct(), may_be_listed(unwanted)
+    spared = join_to_rows(docs.filter(is_suspect), keys, "left_anti", more_keys)
+    return docs.filter(~is_suspect).union(spared.select("row.*"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import unpack
-from starwright.llm.corpus import DOCUMENT_KEY, join_to_rows, working_space
+from starwright.llm.corpus import DOCUMENT_KEY, join_to_rows, may_be_listed, without_documents, working_space
 from starwright.llm.count_rtree import is_similar, merge_similar
 from starwright.llm.shingles import candidate_sets, describe_sets
 from starwright.operators.components import connected_components
@@ -174,5 +174,11 @@ def find_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One unchanged row for each group of :func:`find_near_duplicates`: its first, and that once if it is repeated."""
-    firsts = find_near_duplicates(docs, join).filter("is_first").select(*DOCUMENT_KEY).distinct()
-    return join_to_rows(docs, firsts, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")
+    grouped = find_near_duplicates(docs, join).filter(F.col("component_size") > 1)
+    counted = grouped.groupBy(*DOCUMENT_KEY, "is_first").count()
+    affected = materialize(counted.filter(~F.col("is_first") | (F.col("count") > 1)), "redundant-documents")
+    kept, repeated = without_documents(docs, affected), affected.filter("is_first").select(*DOCUMENT_KEY)
+    if repeated.isEmpty():
+        return kept
+    copies = join_to_rows(docs.filter(may_be_listed(repeated)), repeated, "left_semi")
+    return kept.union(copies.dropDuplicates(DOCUMENT_KEY).select("row.*"))

@@ -1,5 +1,7 @@
 """The corpus pipeline from end to end. All texts are made up."""
 
+import pytest
+
 import corpus_pipeline
 from starwright.llm.corpus import read_table
 from tests.llm.corpora import AWKWARD_TEXTS, document_rows, padded, prose, write_tables
@@ -30,3 +32,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_takes_the_odd_rows_that_the_first_would_remove(spark, documents, tmp_path, name, stage):
+    rows = [(1, None, None, None), (2, ""), (None, " \n"), (3, "same id"), *[(3, prose(3, 30))] * 2]
+    result = stage(spark, documents(rows), write_tables(tmp_path, benchmark=padded([(1, prose(4, 20))])))
+    if name == "bpe_encoding":
+        assert_same_rows(result.selectExpr("doc_id", "n_tokens > 0"), [(row[0], row[0] == 3) for row in rows])
+    else:
+        assert_same_rows(result, document_rows(rows[:-1] if name == "jaccard_join" else rows))
