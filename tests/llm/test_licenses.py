@@ -1,5 +1,6 @@
 """License signatures, their prefilter and the resolution of overlaps."""
 
+import random
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from starwright.llm import jobs, jobs_sql
 from starwright.llm.license_signatures import SIGNATURES, Evidence, Signature
 from starwright.llm.licenses import scan_licenses
 from tests.llm.corpora import document_rows, prose, write_tables
-from tests.support import assert_matches_sql, values_of
+from tests.support import assert_matches_sql, assert_same_rows, values_of
 
 STATEMENTS = {
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0-or-later"],
@@ -68,3 +69,32 @@ def test_the_prefilter_never_hides_a_match():
             assert set(signature.keywords) & set(match.split(" "))
 
         holds_a_keyword()
+
+
+def detections_by_all_rules(text):
+    """``(label, first_word, end_word)`` without the prefilter, checking each match against all that precede it."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    line, matches, accepted = f" {' '.join(words)} ", [], []
+    for number, rule in enumerate(SIGNATURES):
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", line):
+            first, end = (line.count(" ", 0, place) for place in match.span())
+            matches.append((-rule.evidence.priority, first - end, number, set(range(first, end))))
+    for rank, _, number, own in sorted(matches, key=lambda match: match[:3]):
+        is_beaten = any(own <= other or (own & other and other_rank < rank) for other_rank, other in accepted)
+        if SIGNATURES[number].evidence.always_reported or not is_beaten:
+            accepted.append((rank, own))
+            if SIGNATURES[number].label:
+                yield SIGNATURES[number].label, min(own), max(own) + 1
+
+
+def test_spliced_statements_get_the_detections_of_trying_every_rule(documents):
+    draw, statements = random.Random(0), [statement.split() for statement in STATEMENTS]
+
+    def fragment():
+        return " ".join(draw.choice(statements)[draw.randint(0, 2) : draw.randint(3, 14)])
+
+    texts = [" ".join(fragment() for _ in range(5)) for _ in range(300)]
+    expected = [(doc_id, *found) for doc_id, text in enumerate(texts) for found in detections_by_all_rules(text)]
+    found = scan_licenses(documents(texts)).selectExpr("doc_id", "inline(detections)")
+    assert len(expected) > 500
+    assert_same_rows(found.select("doc_id", "label", "first_word", "end_word"), expected)

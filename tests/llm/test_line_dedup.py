@@ -1,5 +1,7 @@
 """Removal of repeated lines. All texts are made up."""
 
+import random
+
 from starwright.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpora import CLASHING
 from tests.support import assert_same_rows
@@ -31,3 +33,27 @@ def test_rewriting_keeps_nulls_and_all_other_columns(documents):
     assert rewritten.columns == docs.columns
     expected = [(0, None, None), (1, "a", len(FOOTER) + 2), (2, FOOTER, len(FOOTER))]
     assert_same_rows(rewritten, [(key, text, "en", "web", size, *CLASHING) for key, text, size in expected])
+
+
+def test_random_documents_lose_the_lines_that_plain_counting_drops(documents):
+    draw = random.Random(0)
+
+    def line():
+        core = f"{draw.choice('éÉxX')}{draw.randrange(40)}".ljust(draw.choice([19, 20]), "😀")
+        return draw.choice(["", " ", "\u00a0"]) + core + draw.choice(["", "\r", "\t\x0b"])
+
+    def key_of(text):
+        return text.encode().strip().lower().decode()
+
+    rows = [(draw.randrange(150), [line() for _ in range(draw.randint(1, 9))]) for _ in range(200)]
+    holders = {}
+    for doc_id, lines in rows:
+        for text in lines:
+            holders.setdefault(key_of(text), set()).add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 20 and len(ids) >= 3}
+    expected = []
+    for doc_id, lines in rows:
+        kept = [text for text in lines if keepers.get(key_of(text), doc_id) == doc_id]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    assert len(keepers) > 30
+    assert_same_rows(dedup_lines(documents([(doc_id, "\n".join(lines)) for doc_id, lines in rows])), expected)

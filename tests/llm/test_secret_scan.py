@@ -9,6 +9,7 @@ import random
 import re
 import string
 import unittest
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm import jobs
 from starwright.llm.corpus import read_table
-from starwright.llm.markov import RandomnessModel, labelled_samples
+from starwright.llm.markov import ALPHABET, RandomnessModel, labelled_samples
 from starwright.llm.secret_scan import scan_secrets
 from tests.llm.corpora import document_rows, odd_documents, write_tables
 from tests.support import assert_same_rows, values_of
@@ -90,3 +91,26 @@ def test_the_score_is_the_mean_log_likelihood_ratio(frame):
     expected = (np.log(2 / 69 / (1 / 70)) + np.log(2 / 69 / (1 / 68))) / 2
     scores = values_of(frame("text string", ["aba", "a", ""]), tiny.score(F.col("text")))
     assert scores == pytest.approx([expected, 0, 0], abs=1e-3)
+
+
+def test_random_spans_are_those_that_plain_scoring_finds(documents, model):
+    draw, expected = random.Random(3), []
+
+    def score(token):
+        steps = pairwise(ALPHABET.index(character) + 1 for character in token)
+        return sum(model.log_ratios[first * (len(ALPHABET) + 1) + second] for first, second in steps) / (len(token) - 1)
+
+    def piece():
+        key = "".join(draw.choices(draw.choice([ALPHABET, "0123456789abcdef"]), k=draw.randint(15, 40)))
+        return draw.choice(["", "", "token=", "AKIA"]) + draw.choice([key, "get_default_connection_pool"])
+
+    texts = ["".join(piece() + draw.choice([" ", ".", "😀", "", "\n"]) for _ in range(6)) for _ in range(150)]
+    for doc_id, text in enumerate(texts):
+        matches = ((match, least) for shape, least in SHAPES.values() for match in re.finditer(shape, text))
+        known = [match.span(1) for match, least in matches if len(match[1]) >= least]
+        for token in re.finditer("[A-Za-z0-9+/_-]{20,}", text):
+            if score(token[0]) >= 0.5 and not any(start <= token.start() < token.end() <= end for start, end in known):
+                expected.append((doc_id, "random", *token.span(), score(token[0])))
+    spans = scan_secrets(documents(texts), model).select("doc_id", F.inline("spans"))
+    assert len(expected) > 50
+    assert_same_rows(spans.filter("kind = 'random'"), expected)
