@@ -53,7 +53,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its BPE ids, with digests of them and of their decoded text. A null text has no ids."""
+    """Give every row its BPE ids, with digests of them and of their decoded text.
+
+    A null or empty text has no ids. Every row gets its own result, whether its id is null or repeated.
+    """
     return bpe_round_trip_of(docs)
 
 
