@@ -5,6 +5,7 @@ Uses Spark expressions only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from starwright.llm.corpus import DOCUMENT_KEY, or_empty, text_key, without_documents, working_space
 from starwright.llm.expressions import bind
 from starwright.llm.robust_covariance import RobustCovariance, chi_square_quantile
-from starwright.operators.joins import flag_members
 from starwright.sources.workspace import materialize
 
 ORIGIN = ("lang", "source")
@@ -33,6 +33,7 @@ _SHARES = (
 )
 _LOG_WORD_LENGTH_RESOLUTION = 0.08
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -43,44 +44,59 @@ class QualityLimits:
         min_words: Fewer words fail outright.
         max_repeat_percent: A larger share of words in repeated three-word windows fails outright.
         confidence: The share of a normally distributed cohort that lies within the accepted distance.
-        min_cohort: Sources with fewer documents in a language are judged together, as one cohort per language.
+        mean_prior, spread_prior: With this many documents, a cohort's own mean or covariance counts as much as that
+            of the wider cohort: the language for a source, and the whole corpus for a language.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     confidence: float = 0.9999
-    min_cohort: int = 50
+    mean_prior: float = 5
+    spread_prior: float = 10
+
+
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key occurs twice or more. Sorting must make equal keys neighbours."""
+
+    def keep_twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
+
+    return bind(F.sort_array(values), keep_twins)
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs twice or more.
 
-    def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + offset] for offset in range(_WINDOW_WORDS)))
-        return F.struct(content.cast("binary").alias("content"), start.alias("start"))
+    All windows are sorted as numbers, a hash followed by the start. Only those whose hash repeats are compared as text.
+    """
 
-    def repeated(windows: Column) -> Column:
-        return F.filter(
-            windows,
-            lambda window, index: (window["content"] == F.get(windows, index - 1)["content"])
-            | (window["content"] == F.get(windows, index + 1)["content"]),
-        )
+    def words_at(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(_WINDOW_WORDS)]
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_at))
-    places = F.transform(bind(windows, repeated)["start"], lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), _START_BITS) + start
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).cast("binary").alias("content"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), as_number)
+    suspects = F.transform(_repeated(numbers, lambda number: F.shiftright(number, _START_BITS)), as_text)
+    starts = _repeated(suspects, lambda window: window["content"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
     return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of the :data:`STATISTICS` of a whole text. Words end at ASCII white space; blank lines don't count."""
 
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(words: Column, lines: Column, unusual: Column) -> Column:
         values = (
             F.size(words),
             F.length(F.array_join(words, "")),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            F.regexp_count(text, F.lit(r"\p{Lu}")),
-            F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+            F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
+            F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            F.regexp_count(unusual, F.lit(r"[^\p{L}\s\p{M}]")),
             F.size(lines),
             F.size(lines) - F.size(F.array_distinct(lines)),
             _count_repeat_words(words),
@@ -88,9 +104,11 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(STATISTICS, values, strict=True)))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    # Most of a text is dropped in one quick pass, before three kinds of characters are counted in the rest.
+    rest = F.regexp_replace(text, "[a-z ]++", "")
     return bind(
         F.regexp_extract_all(text, F.lit(r"\S+"), 0),
-        lambda words: bind(worded_lines, lambda lines: measure(words, lines)),
+        lambda words: bind(worded_lines, lambda lines: bind(rest, lambda unusual: measure(words, lines, unusual))),
     )
 
 
@@ -100,21 +118,17 @@ def _features() -> list[tuple[Column, float]]:
     return [(F.ln(F.col("word_chars") / F.col("n_words")), _LOG_WORD_LENGTH_RESOLUTION), *shares]
 
 
-def _with_cohort(points: DataFrame, min_cohort: int) -> DataFrame:
-    """Add ``is_large`` and ``large_source``, which name a document's cohort together with its language."""
-    sizes = points.groupBy(*ORIGIN).agg(F.count("vector").alias("size"))
-    large = materialize(sizes.filter(F.col("size") >= min_cohort).drop("size"), "large-sources")
-    flagged = flag_members(points, large, "is_large", nulls_match=True)
-    return flagged.withColumn("large_source", F.when(F.col("is_large"), F.col("source")))
-
-
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """For each ``(doc_id, text, lang, source)`` row: its :data:`STATISTICS`, ``base_failed``, ``distance``, ``kept``.
 
     ``base_failed`` marks documents that are too short or too repetitive. All the others are described by word
     length and the shares of symbols, capitals, non-letters, repeated lines and repeated words. ``distance`` is
-    their Mahalanobis distance from the minimum covariance determinant estimate of their cohort, which holds
-    while less than half of the cohort is junk. Texts are read once and never shuffled.
+    their Mahalanobis distance from the minimum covariance determinant estimate of their language and source, which
+    holds while less than half of that cohort is junk. Texts are read once and never shuffled.
+
+    The smaller a cohort, the more it is judged by its language and by the corpus. A lone document is thus kept only
+    if it is ordinary for the corpus, while a few dozen alike set a standard of their own. A corpus of one document
+    keeps it, unless it is too short or too repetitive.
 
     A null or empty text has no words and fails, with a null distance. Texts of any length are read whole.
     A null language or source is a value like any other. Every row counts and gets its own result, whether its id
@@ -123,15 +137,15 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     too_short = F.col("n_words") < max(limits.min_words, 1)
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     features, resolutions = zip(*_features(), strict=True)
-    estimator = RobustCovariance(["lang", "is_large", "large_source"], resolutions)
+    estimator = RobustCovariance(ORIGIN, resolutions)
     is_near = F.col("squared_distance") <= chi_square_quantile(limits.confidence, len(features))
     with working_space(docs.sparkSession) as keep:
         measured = docs.select("doc_id", text_key(), *ORIGIN, F.inline(F.array(text_statistics(or_empty("text")))))
         screened = materialize(measured, "text-statistics").withColumn("base_failed", too_short | too_repetitive)
         vector = F.when(~F.col("base_failed"), F.array(*features))
-        points = _with_cohort(screened.withColumn("vector", vector), limits.min_cohort)
-        points = materialize(points, "quality-vectors")
-        verdicts = estimator.with_distance(points, estimator.fit(points)).select(
+        points = materialize(screened.withColumn("vector", vector), "quality-vectors")
+        model = estimator.fit_nested(points, limits.mean_prior, limits.spread_prior)
+        verdicts = estimator.with_distance(points, model).select(
             *DOCUMENT_KEY,
             *ORIGIN,
             *STATISTICS,

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
-from starwright.sources.workspace import materialize, scratch_scope
+from starwright.sources.workspace import materialize, materialize_and_measure, scratch_scope
 
 _BANDS_PER_DOUBLING = 16
-_MAX_STEPS = 20
-# Steps end when no group's log determinant falls by more than this per dimension.
+# A group's steps end when its log determinant falls by no more than this per dimension.
 _TOLERANCE = 0.005
 _REWEIGHTING_SHARE = 0.975
 
@@ -51,12 +50,12 @@ class RobustCovariance:
     ``resolutions`` give, per dimension, a difference that is too small to matter. Their squares are added to the
     variances, which keeps distances finite where most of a group has the same value.
 
-    A fitted model has one row per group with ``mean_i`` and ``cov_i_j`` (i <= j). The covariance is stored after
-    Gaussian elimination, so its determinant is the product of the diagonal and a distance needs no inverse.
+    A fitted model has one row per group with its ``size``, ``mean_i`` and ``cov_i_j`` (i <= j). The covariance is
+    stored after Gaussian elimination: its diagonal multiplies to the determinant, and a distance needs no inverse.
     """
 
     def __init__(self, keys: Sequence[str], resolutions: Sequence[float]) -> None:
-        self._keys, self._axes = list(keys), range(len(resolutions))
+        self._keys, self._resolutions, self._axes = list(keys), resolutions, range(len(resolutions))
         self._pairs = list(combinations_with_replacement(self._axes, 2))
         self._ridge = {(i, j): resolutions[i] ** 2 * (i == j) for i, j in self._pairs}
         self._products = {
@@ -65,8 +64,8 @@ class RobustCovariance:
             **{f"sum_{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in self._pairs},
         }
 
-    def _moments(self) -> list[Column]:
-        return [F.expr(f"sum({product}) AS {name}") for name, product in self._products.items()]
+    def _moments(self, weight: str = "1") -> list[Column]:
+        return [F.expr(f"sum({weight} * {product}) AS {name}") for name, product in self._products.items()]
 
     def _estimate(self, moments: DataFrame, factor: float) -> DataFrame:
         """Turn summed moments into a model, with the covariance widened by ``factor``. Other columns stay."""
@@ -88,9 +87,9 @@ class RobustCovariance:
             )
         return model.withColumn("log_det", F.expr(" + ".join(f"ln(cov_{i}_{i})" for i in self._axes)))
 
-    def with_distance(self, points: DataFrame, model: DataFrame) -> DataFrame:
+    def with_distance(self, points: DataFrame, model: DataFrame, how: str = "left") -> DataFrame:
         """Join each point to its group's model and add ``squared_distance``, which is null without either."""
-        joined = lookup(points, model, self._keys, nulls_match=True)
+        joined = lookup(points, model, self._keys, how, nulls_match=True)
         joined = joined.withColumns({f"rest_{i}": F.expr(f"vector[{i}] - mean_{i}") for i in self._axes})
         for k in self._axes[:-1]:
             joined = joined.withColumns(
@@ -101,7 +100,8 @@ class RobustCovariance:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         medians = F.array(*(F.percentile_approx(F.col("vector")[i], 0.5) for i in self._axes))
-        classical = self._estimate(points.groupBy(*self._keys).agg(*self._moments(), medians.alias("medians")), 1.0)
+        moments = points.groupBy(*self._keys).agg(*self._moments(), medians.alias("medians"))
+        classical = self._estimate(moments.withColumn("size", F.col("n")), 1.0)
         median_ball = {
             **{f"mean_{i}": F.col("medians")[i] for i in self._axes},
             **{f"cov_{i}_{j}": F.lit(ridge) for (i, j), ridge in self._ridge.items()},
@@ -111,36 +111,80 @@ class RobustCovariance:
         both = both.withColumns(
             {name: F.when(from_median, value).otherwise(F.col(name)) for name, value in median_ball.items()}
         )
-        return both.drop("medians").withColumn("log_det", F.lit(math.inf))
+        return both.drop("medians").withColumns({"log_det": F.lit(math.inf), "is_moving": F.lit(True)})
 
     def _concentrate(self, points: DataFrame, model: DataFrame) -> DataFrame:
-        """Estimate anew from the (n + dimensions + 1) / 2 nearest points. The band at the border counts in part."""
-        trial = [*self._keys, "start", "last_log_det"]
+        """Estimate anew from the nearest points that make a majority. The band at the border counts in part.
+
+        The usual (n + dimensions + 1) / 2 points would be nearly all of a small group, outliers included. The
+        resolutions keep the covariance of fewer points regular.
+        """
+        trial = [*self._keys, "size", "start", "last_log_det"]
         band = F.floor(F.log2(1 + F.col("squared_distance") * 100) * _BANDS_PER_DOUBLING).alias("band")
-        measured = self.with_distance(points, model.withColumn("last_log_det", F.col("log_det")))
+        measured = self.with_distance(points, model.withColumn("last_log_det", F.col("log_det")), "inner")
         bands = measured.groupBy(*trial, band).agg(*self._moments())
-        whole = Window.partitionBy(*trial)
-        wanted = F.floor((F.sum("n").over(whole) + len(self._axes) + 1) / 2)
-        nearer = F.sum("n").over(whole.orderBy("band")) - F.col("n")
+        wanted = F.floor(F.col("size") / 2) + 1
+        nearer = F.sum("n").over(Window.partitionBy(*trial).orderBy("band")) - F.col("n")
         weighted = bands.withColumn("share", F.least((wanted - nearer) / F.col("n"), F.lit(1.0))).filter("share > 0")
         moments = weighted.groupBy(*trial).agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in self._products))
-        return self._estimate(moments, _consistency_factor(0.5, len(self._axes)))
+        estimate = self._estimate(moments, _consistency_factor(0.5, len(self._axes)))
+        gain = F.col("last_log_det") - F.col("log_det")
+        return estimate.withColumn("is_moving", gain.between(_TOLERANCE * len(self._axes), math.inf))
 
-    def fit(self, points: DataFrame) -> DataFrame:
-        """The model of each group; null is a key like any other. ``points`` is read several times.
+    def fit_core(self, points: DataFrame) -> DataFrame:
+        """The model of each group's most concentrated half, before reweighting. No vector may be null.
 
-        A group with no more points than dimensions plus one is estimated from all of them.
+        Each group takes steps until it has converged and is then left alone, so its estimate depends on no other.
+        The resolutions bound the determinant from below, so all do converge.
         """
+        trials, is_moving = materialize(self._starts(points), "covariances"), F.col("is_moving")
+        measured = {"moving": True}
+        while measured["moving"]:
+            stepped = self._concentrate(points, trials.filter(is_moving)).select(*trials.columns)
+            stepped = stepped.union(trials.filter(~is_moving))
+            trials, measured = materialize_and_measure(stepped, "covariances", moving=F.count_if(is_moving))
+        rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("log_det", "start"))
+        return trials.withColumn("rank", rank).filter("rank = 1")
+
+    def fit(self, points: DataFrame) -> DataFrame:
+        """The model of each group; null is a key like any other. ``points`` is read several times."""
         dimensions = len(self._axes)
         points = points.select(*self._keys, "vector").dropna(subset="vector")
+        is_near = F.col("squared_distance") <= chi_square_quantile(_REWEIGHTING_SHARE, dimensions)
         with scratch_scope(points.sparkSession) as keep:
-            trials = materialize(self._starts(points), "covariances")
-            for _ in range(_MAX_STEPS):
-                trials = materialize(self._concentrate(points, trials), "covariances")
-                if trials.filter(F.col("last_log_det") - F.col("log_det") > _TOLERANCE * dimensions).isEmpty():
-                    break
-            rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("log_det", "start"))
-            best = trials.withColumn("rank", rank).filter("rank = 1")
-            is_near = F.col("squared_distance") <= chi_square_quantile(_REWEIGHTING_SHARE, dimensions)
-            moments = self.with_distance(points, best).filter(is_near).groupBy(*self._keys).agg(*self._moments())
+            # As a filter, the distance would be pushed into the join, and there written out without shared terms.
+            weighted = self.with_distance(points, self.fit_core(points)).withColumn("weight", is_near.cast("int"))
+            moments = weighted.groupBy(*self._keys, "size").agg(*self._moments("weight"))
             return keep(self._estimate(moments, _consistency_factor(_REWEIGHTING_SHARE, dimensions)), "covariances")
+
+    def fit_nested(self, points: DataFrame, mean_prior: float, spread_prior: float) -> DataFrame:
+        """:meth:`fit`, with each estimate drawn towards that of the wider group without its last key, up to all points.
+
+        A group of n points gives its own mean the weight n / (n + ``mean_prior``), and its own covariance the weight
+        n / (n + ``spread_prior``). So one rule holds at every size, and a few odd points cannot vouch for themselves.
+        Covariances are blended as the logarithms of their pivots and their elimination factors. In a plain mean, a
+        wide one would drown a narrow one even with little weight.
+        """
+        depth, size = F.col("depth"), F.col("size")
+        copies = points.withColumn("depth", F.explode(F.lit(list(range(len(self._keys) + 1)))))
+        nested = copies.withColumns({key: F.when(depth > place, F.col(key)) for place, key in enumerate(self._keys)})
+        own = RobustCovariance(["depth", *self._keys], self._resolutions).fit(nested)
+        own = self._convert(own, "ln({pivot})", "{entry} / {pivot}")
+        priors = {f"mean_{i}": mean_prior for i in self._axes} | {f"cov_{i}_{j}": spread_prior for i, j in self._pairs}
+        blend = {it: (size * F.col(it) + prior * F.col(f"wider_{it}")) / (size + prior) for it, prior in priors.items()}
+        model = own.filter(depth == 0).agg(*(F.max(name).alias(name) for name in priors))
+        for level in range(len(self._keys)):
+            wider = model.select(*self._keys[:level], *(F.col(name).alias(f"wider_{name}") for name in priors))
+            groups = own.filter(depth == level + 1)
+            if level:
+                groups = lookup(groups, wider, self._keys[:level], "inner", nulls_match=True)
+            else:
+                groups = groups.select("*", F.inline(wider.select(F.array(F.struct("*"))).scalar()))
+            model = groups.withColumns(blend)
+        model = self._convert(model.select(*self._keys, "size", *priors), "exp({pivot})", "{entry} * exp({pivot})")
+        return materialize(model, "covariances")
+
+    def _convert(self, model: DataFrame, on_diagonal: str, beside_it: str) -> DataFrame:
+        """Replace each ``entry`` of the covariance by a formula of itself and the ``pivot`` of its row."""
+        formulas = {f"cov_{i}_{j}": (on_diagonal if i == j else beside_it, f"cov_{i}_{i}") for i, j in self._pairs}
+        return model.withColumns({it: F.expr(sql.format(entry=it, pivot=row)) for it, (sql, row) in formulas.items()})

@@ -1,10 +1,12 @@
 """Robust covariance against NumPy, and quality verdicts against labels. The junk texts are made up."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from starwright.llm.corpus import read_table
-from starwright.llm.quality import QualityLimits, judge_quality, without_poor_quality
+from starwright.llm.quality import judge_quality, without_poor_quality
 from starwright.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tests.llm.corpora import document_rows, prose
 from tests.support import assert_same_rows, values_of
@@ -31,6 +33,35 @@ def test_the_estimate_ignores_a_tight_cluster_of_two_fifths_outliers(frame):
     assert single == pytest.approx(0, abs=1e-6) and outliers.min() > 10
 
 
+def test_small_groups_reach_the_half_with_the_least_determinant_whatever_their_neighbours_do(frame):
+    draw, estimator = np.random.default_rng(1), RobustCovariance(["name"], [1e-4] * 2)
+    groups = [np.vstack([draw.normal(size=(8, 2)), draw.normal(scale=300, size=(6, 2))]) for _ in range(10)]
+    rows = [(name, point.tolist()) for name, points in enumerate(groups) for point in points]
+    slow = [(99, point.tolist()) for point in draw.exponential(size=(3000, 2)) ** 3]
+    halves = (map(np.array, combinations(points, 8)) for points in groups)
+    means = [min(own, key=lambda half: np.linalg.det(np.cov(half.T))).mean(axis=0) for own in halves]
+    for others in ([], slow):
+        fitted = estimator.fit_core(frame("name int, vector array<double>", rows + others)).filter("name < 99")
+        assert_same_rows(fitted.select("name", "mean_0", "mean_1"), [(name, *mean) for name, mean in enumerate(means)])
+
+
+def test_one_rule_holds_for_cohorts_of_any_size_and_sees_correlations(documents):
+    def marked(seed, capitals, digits):
+        """300 words, of which so many are upper case and so many are numbers."""
+        words = prose(seed, 300).lower().split()
+        numbers = [str(int.from_bytes(word.encode()))[-len(word) :] for word in words[:digits]]
+        return " ".join([*map(str.upper, words[:capitals]), *words[capitals : 300 - digits], *numbers])
+
+    rows = [(0, prose(seed, 90), "en", "web") for seed in range(600)]
+    rows += [(size, prose(seed, 90).upper(), "en", f"loud {size}") for size in (49, 50) for seed in range(size)]
+    rows += [(1, prose(1, 90).replace(" ", " #$%&| "), "xx", "alone"), (2, prose(2, 90), "yy", "alone")]
+    rows += [(3, marked(seed, seed % 150, seed % 150), "zz", "catalogues") for seed in range(300)]
+    rows += [(4, marked(0, 135, 0), "zz", "catalogues")]
+    verdicts = judge_quality(documents(rows)).toPandas().groupby("doc_id")
+    assert verdicts.kept.mean().to_dict() == {0: 1, 49: 1, 50: 1, 1: 0, 2: 1, 3: 1, 4: 0}
+    assert verdicts.distance.mean()[49] == pytest.approx(verdicts.distance.mean()[50], rel=0.05)
+
+
 def test_verdicts_agree_with_labels_that_the_estimate_never_saw(spark, sample):
     verdicts = judge_quality(read_table(spark, sample, "documents")).filter("NOT base_failed")
     labelled = verdicts.join(read_table(spark, sample, "labels"), "doc_id").toPandas()
@@ -38,7 +69,7 @@ def test_verdicts_agree_with_labels_that_the_estimate_never_saw(spark, sample):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
-def test_each_source_is_judged_by_its_own_habits_and_small_ones_together(documents):
+def test_each_source_is_judged_by_its_own_habits_and_small_ones_by_their_language(documents):
     quiet = [(seed, prose(seed, 90), "en", None) for seed in range(30)]
     loud = [(seed, prose(seed, 90).upper(), "en", "telegrams") for seed in range(30, 60)]
     scattered = [(seed, prose(seed, 90), None, f"blog {seed}") for seed in range(60, 90)]
@@ -52,5 +83,5 @@ def test_each_source_is_judged_by_its_own_habits_and_small_ones_together(documen
         (105, None, None, None),
     ]
     kept = quiet + loud + scattered + odd
-    survivors = without_poor_quality(documents(kept + rejected), QualityLimits(min_cohort=20))
+    survivors = without_poor_quality(documents(kept + rejected))
     assert_same_rows(survivors, document_rows(kept))
