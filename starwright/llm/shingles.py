@@ -7,16 +7,16 @@ that exact copies have one key and keys sort by size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import bounds_of, hash_windows, hash_words, pack, split_words, unpack
@@ -30,8 +30,12 @@ _HOT_IN_BATCH = 8
 _MAX_HOT_TOKENS = 2**18
 _TOKENS_PER_BUCKET = 2**20
 _BUCKETS_PER_PARTITION = 4
+_COUNT_LEVELS_PER_DOUBLING = 8
+# A batch is never cut into more parcels than this, so each still holds dozens of tokens.
+_MAX_FAN_OUT = 2**13
 
-# A parcel carries the tokens of one batch of sets to one bucket, and the shared ones among them back.
+# A parcel carries the tokens of one batch of sets to one bucket, and the shared ones among them back. Between
+# relays it holds tokens of many batches, and then names each one's in ``origins``.
 _PARCEL = pa.schema(
     {
         "bucket": pa.int64(),
@@ -40,9 +44,12 @@ _PARCEL = pa.schema(
         "tokens": pa.binary(),
         "counts": pa.binary(),
         "keys": pa.list_(pa.binary()),
+        "origins": pa.binary(),
     }
 )
-_PARCEL_COLUMNS = "bucket long, batch long, owners binary, tokens binary, counts binary, keys array<binary>"
+_PARCEL_COLUMNS = """bucket long, batch long, owners binary, tokens binary, counts binary, keys array<binary>,
+    origins binary"""
+_CONTENTS = {"owners": np.int32, "tokens": np.int64, "counts": np.float32, "origins": np.int64}
 _CANDIDATE = pa.schema(
     {
         "key": pa.binary(),
@@ -96,7 +103,15 @@ def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     texts = texts_for_python(docs, F.col("doc_id").cast("long"), text_key())
     described = materialize(texts.mapInArrow(describe, columns), "shingle-summaries")
     totals = described.select(F.inline("hot")).groupBy("token").agg(F.sum("count").alias("count"))
-    return described.select(F.inline("rows")), totals.orderBy(F.desc("count"), "token").limit(_MAX_HOT_TOKENS).toArrow()
+    return described.select(F.inline("rows")), _hottest(materialize(totals, "hot-tokens"))
+
+
+def _hottest(totals: DataFrame) -> pa.Table:
+    """The most frequent tokens, cut by a histogram. A top-k sort would send every partition's best to one task."""
+    level = F.floor(F.log2("count") * _COUNT_LEVELS_PER_DOUBLING)
+    histogram = dict(sorted(totals.groupBy(level).count().collect(), reverse=True))
+    too_low = (lowest for lowest, tokens in zip(histogram, accumulate(histogram.values())) if tokens > _MAX_HOT_TOKENS)
+    return totals.filter(level > next(too_low, -1)).toArrow()
 
 
 def _parcels_of(sets: list[np.ndarray], batch: int, hot: pa.Table, buckets: int) -> pa.RecordBatch:
@@ -116,10 +131,58 @@ def _parcels_of(sets: list[np.ndarray], batch: int, hot: pa.Table, buckets: int)
         pack(tokens[order], bounds),
         [hot["count"].take(hot_places.drop_null()).to_numpy().astype(np.float32).tobytes(), *blanks],
         [list(distinct), *blanks],
+        [None, *blanks],
     ]
     return pa.record_batch(columns, _PARCEL)
 
 
+def _pack_some(values: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values at some places as the contents of parcels, or nulls if the parcels have no such contents."""
+    return pack(values[places], bounds) if len(values) else pa.nulls(len(bounds) - 1, pa.binary())
+
+
+def _repack(parcels: pa.Table, address_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """Put the tokens of some parcels into one new parcel per address, which is a function of token and batch."""
+    loose = parcels.filter(parcels["keys"].is_null())
+    contents = {name: unpack(loose[name], dtype)[0] for name, dtype in _CONTENTS.items()}
+    if not len(contents["origins"]):
+        contents["origins"] = np.repeat(loose["batch"].to_numpy(), np.diff(unpack(loose["tokens"], np.int64)[1]))
+    addresses = address_of(contents["tokens"], contents["origins"])
+    order, (buckets, sizes) = np.argsort(addresses, kind="stable"), np.unique(addresses, return_counts=True)
+    bounds = bounds_of(sizes)
+    columns = {name: _pack_some(values, order, bounds) for name, values in contents.items()}
+    columns |= {"bucket": buckets, "batch": contents["origins"][order[bounds[:-1]]], "keys": [None] * len(buckets)}
+    return pa.concat_tables([parcels.filter(parcels["keys"].is_valid()), pa.table(columns, parcels.schema)])
+
+
+def _count_tokens(parcels: DataFrame, lanes: int) -> DataFrame:
+    """The parcels with only their shared tokens, where each ``bucket`` stands for as many buckets as there are lanes.
+
+    With several lanes, each batch uses one. A relay merges a lane's parcels and deals their tokens to the buckets,
+    and another undoes that on the way back. So parcels stay full, however many buckets a corpus needs.
+    """
+
+    def lane_of(batch: Column | np.ndarray) -> Column | np.ndarray:
+        return batch % 1_000_003 % lanes
+
+    def first_bucket(group: pa.Table) -> int:
+        return group["bucket"][0].as_py() // lanes * lanes
+
+    def to_buckets(group: pa.Table) -> pa.Table:
+        return _repack(group, lambda tokens, _: first_bucket(group) + (tokens >> 32) % lanes)
+
+    def to_relays(group: pa.Table) -> pa.Table:
+        return _repack(_keep_shared_tokens(group), lambda _, batches: first_bucket(group) + lane_of(batches))
+
+    def to_batches(group: pa.Table) -> pa.Table:
+        return _repack(group, lambda _, batches: batches)
+
+    parcels = parcels.withColumn("bucket", F.col("bucket") * lanes + lane_of(F.col("batch")))
+    for hop in (to_buckets, to_relays, to_batches) if lanes > 1 else (_keep_shared_tokens,):
+        parcels = parcels.groupBy("bucket").applyInArrow(hop, _PARCEL_COLUMNS)
+    return parcels
+
+
 def _keep_shared_tokens(parcels: pa.Table) -> pa.Table:
     """Count the tokens of one bucket, and leave in each parcel only those that occur more than once."""
     uncounted = parcels.filter(parcels["keys"].is_null())
@@ -129,15 +192,15 @@ def _keep_shared_tokens(parcels: pa.Table) -> pa.Table:
     shared = np.flatnonzero(counts > 1)
     bounds = np.searchsorted(shared, bounds)
     contents = (pack(values[shared], bounds) for values in (owners, tokens, counts))
-    counted = pa.table([uncounted["bucket"], uncounted["batch"], *contents, uncounted["keys"]], parcels.schema)
+    origins = _pack_some(unpack(uncounted["origins"], np.int64)[0], shared, bounds)
+    counted = pa.table([uncounted["bucket"], uncounted["batch"], *contents, uncounted["keys"], origins], parcels.schema)
     return pa.concat_tables([parcels.filter(parcels["keys"].is_valid()), counted.filter(np.diff(bounds) > 0)])
 
 
 def _candidates_of(parcels: pa.Table, threshold: Fraction) -> pa.Table:
     """The sets of one batch that share enough tokens to be similar to any other."""
     (keys,) = parcels["keys"].drop_null().to_pylist()
-    layout = {"owners": np.int32, "tokens": np.int64, "counts": np.float32}
-    owners, tokens, counts = (unpack(parcels[name], dtype)[0] for name, dtype in layout.items())
+    owners, tokens, counts, _ = (unpack(parcels[name], dtype)[0] for name, dtype in _CONTENTS.items())
     by_owner = np.argsort(owners, kind="stable")
     rows = []
     for key, (start, stop) in zip(keys, pairwise(bounds_of(np.bincount(owners)).tolist()), strict=False):
@@ -162,18 +225,18 @@ def candidate_sets(docs: DataFrame, width: int, threshold: Fraction, hot: pa.Tab
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(token_count // _TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
+    fan_out = min(buckets, _MAX_FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-            yield _parcels_of(shingle_sets(batch["text"], width), number, hot, buckets)
+            yield _parcels_of(shingle_sets(batch["text"], width), number, hot, fan_out)
 
     # The sort brings exact copies into one batch, and makes a rerun of a lost task form the very same batches.
     return (
         texts_for_python(docs)
         .sortWithinPartitions(F.xxhash64("text"), "text")
         .mapInArrow(send, _PARCEL_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(_keep_shared_tokens, _PARCEL_COLUMNS)
+        .transform(_count_tokens, math.ceil(buckets / fan_out))
         .groupBy("batch")
         .applyInArrow(lambda parcels: _candidates_of(parcels, threshold), _CANDIDATE_COLUMNS)
         .dropDuplicates(["key"])

@@ -10,11 +10,12 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from starwright.llm import shingles
 from starwright.llm.count_rtree import CountVectorTree, merge_similar
 from starwright.llm.jaccard import JaccardJoin, find_near_duplicates, without_near_duplicates
-from starwright.llm.shingles import describe_sets
+from starwright.llm.shingles import candidate_sets, describe_sets
 from tests.llm.corpora import document_rows, odd_documents, prose
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, rows_of, settings
 
 FOUR_FIFTHS = Fraction(4, 5)
 
@@ -84,6 +85,17 @@ def test_a_passage_in_many_documents_is_found_hot(documents):
     assert hot["count"].to_pylist() == [60]
 
 
+def test_tokens_that_travel_through_relays_are_counted_alike(spark, documents, monkeypatch):
+    docs = documents([*families(), (None, None), (None, "once")])
+    monkeypatch.setattr(shingles, "_MAX_HOT_TOKENS", 60)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        _, hot = describe_sets(docs, 5)
+        direct = rows_of(candidate_sets(docs, 5, FOUR_FIFTHS, hot, 0))
+        monkeypatch.setattr(shingles, "_MAX_FAN_OUT", 3)
+        assert rows_of(candidate_sets(docs, 5, FOUR_FIFTHS, hot, 0)) == direct
+    assert len(direct) > 100 and 0 < len(hot) <= 60
+
+
 @given(st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=90))
 @hypothesis_settings(deadline=None, max_examples=50)
 def test_no_similar_pair_is_pruned(sets):
