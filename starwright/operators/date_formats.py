@@ -141,5 +141,5 @@ def format_report(spark: SparkSession, found: Mapping[str, ColumnFormats]) -> Da
         for column, it in found.items():
             yield from ((column, *counted, it.order, it.ambiguous, it.failed) for counted in it.cells.items())
 
-    columns = "column_name string, format string, cells long, date_order string, ambiguous_cells long, failed_cells long"
-    return table_of(spark, rows(), columns)
+    of_column = "date_order string, ambiguous_cells long, failed_cells long"
+    return table_of(spark, rows(), f"column_name string, format string, cells long, {of_column}")

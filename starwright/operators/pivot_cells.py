@@ -27,7 +27,7 @@ def _distance(first: Sequence[Column], second: Column) -> Column:
 
 
 def _with_distances(points: DataFrame, level: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Add the level's columns, the ``distances`` to the cell's pivots and the ``nearest`` one's number, if it is cut."""
+    """Where a cell is cut, add the level's columns, the ``distances`` to the pivots, and which is ``nearest``."""
     distances = F.transform("pivots", lambda pivot: _distance(list(map(F.col, axes)), pivot))
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     return lookup(points, level, ["cell"]).withColumn("distances", distances).withColumn("nearest", nearest)
