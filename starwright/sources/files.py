@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -67,6 +69,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _claim(file_system: Any, source: Any, target: Any) -> bool:
+    """Give a file the name ``target`` unless that is taken. A local rename would overwrite, but a hard link cannot."""
+    if file_system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(file_system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            return True
+    return not file_system.exists(target) and file_system.rename(source, target)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all.
 
@@ -76,8 +87,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     unfinished = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
     write_text(spark, unfinished, text)
     (file_system, source), (_, target) = locate(spark, unfinished), locate(spark, path)
-    if file_system.exists(target) or not file_system.rename(source, target):
-        file_system.delete(source, False)
+    is_claimed = _claim(file_system, source, target)
+    file_system.delete(source, False)
+    if not is_claimed:
         raise FileExistsError(f"{path} was written by someone else")
 
 
