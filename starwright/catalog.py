@@ -23,6 +23,7 @@ from starwright.plans import (
     reconciled,
     refresh,
     value_repairs,
+    version_changes,
     warehouse,
 )
 from starwright.streaming import csv_landing, item_checks, order_changes
@@ -137,6 +138,7 @@ _JOBS = (
     refresh.refreshed_warehouse_base,
     dashboard_refresh.refresh_rollups,
     publishing.warehouse_versions,
+    version_changes.warehouse_changes,
     end_to_end.raw_to_warehouse,
     csv_landing.stream_csv_landing,
     order_changes.stream_order_state,

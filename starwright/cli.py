@@ -1,4 +1,4 @@
-"""The command line: ``starwright list``, ``starwright run`` and ``starwright build``."""
+"""The command line: ``starwright list``, ``run``, ``build`` and ``versions``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from starwright.catalog import JOBS
 from starwright.plans.end_to_end import STAGES, run_stages
+from starwright.plans.refresh import open_warehouse
 from starwright.plans.tuning import Tuning
+from starwright.plans.version_changes import compare_versions
 from starwright.session import build_session
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import discard_scratch
@@ -34,6 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--force", action="store_true", help="run finished stages again")
     build.set_defaults(action=_build)
 
+    versions = commands.add_parser("versions", help="list a warehouse's versions, after comparing or changing them")
+    versions.add_argument("output", metavar="warehouse", help="the folder in which the star was published")
+    choice = versions.add_mutually_exclusive_group()
+    choice.add_argument("--compare", type=int, nargs=2, metavar=("OLD", "NEW"), help="count the rows that differ")
+    choice.add_argument("--roll-back", type=int, metavar="VERSION", help="publish an earlier version again")
+    choice.add_argument("--compact", action="store_true", help="merge the segments of the current version")
+    choice.add_argument("--buckets", type=int, metavar="COUNT", help="deal the stored sources into so many buckets")
+    versions.set_defaults(action=_versions)
+
     for command in (run, build):
         command.add_argument("source", help="the folder of input tables")
         command.add_argument("output", help="the folder for everything that is written")
@@ -64,6 +75,27 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{stage}: {'done' if had_to_run else 'already finished'}")
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = open_warehouse(spark, options.output)
+    if not store.versions():
+        raise SystemExit(f"No star has been published in {options.output}")
+    if unknown := {*(options.compare or ()), options.roll_back} - {*store.versions(), None}:
+        raise SystemExit(f"{options.output} has no version {min(unknown)}")
+    if options.compare:
+        compare_versions(*map(store.snapshot, options.compare)).orderBy("table_name", "change").show(truncate=False)
+    elif options.roll_back:
+        store.roll_back(options.roll_back)
+    elif options.compact:
+        store.compact()
+    elif options.buckets is not None:
+        store.rebucket(options.buckets)
+    readable = store.versions()
+    states = dict.fromkeys(readable, "readable") | {readable[-1]: "current"}
+    for manifest in store.history():
+        state = states.get(manifest.version, "given up")
+        print(f"{manifest.version:>5}  {manifest.published_at}  {state:8}  {manifest.action}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Spark's own settings, such as the master, come from ``spark-submit`` or its defaults."""
     options = _parser().parse_args(arguments)

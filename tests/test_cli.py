@@ -4,6 +4,8 @@ import pytest
 
 from starwright import cli
 from starwright.catalog import JOBS
+from starwright.plans.refresh import open_warehouse
+from starwright.plans.sales_star import CATEGORIES
 
 
 @pytest.fixture
@@ -34,6 +36,23 @@ def test_thresholds_can_be_given_as_options(spark, odd, tmp_path, discarded):
     assert spark.read.parquet(f"{tmp_path}/result").filter("dimension = 'Timeliness'").first().issues == 0
 
 
+def test_versions_are_listed_compared_and_rolled_back(spark, frame, tmp_path, capsys, discarded):
+    def versions(*options):
+        cli.main(["versions", str(tmp_path), *options])
+        return capsys.readouterr().out
+
+    with pytest.raises(SystemExit, match="No star"):
+        versions()
+    for number, name in enumerate(("toys", "tools")):
+        with open_warehouse(spark, str(tmp_path)).publishing(f"add {name}") as draft:
+            draft.append(CATEGORIES.name, frame(CATEGORIES.schema.ddl, [(number, name, name)]))
+    assert f"|{CATEGORIES.name}|removed|1 " in versions("--compare", "2", "1")
+    assert versions("--compact").endswith("current   add tools\n")
+    assert versions("--roll-back", "1").endswith("current   rollback to version 1\n")
+    with pytest.raises(SystemExit, match="no version 9"):
+        versions("--roll-back", "9")
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "nothing", "in", "out"])
