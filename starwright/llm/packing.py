@@ -111,6 +111,19 @@ def _places(spark: SparkSession, packing: Packing) -> DataFrame:
     return spark.createDataFrame(pa.table([length, np.cumsum(places) - places, places, *others], _PLACE_COLUMNS))
 
 
+def candidate_places(numbered: DataFrame, packing: Packing) -> DataFrame:
+    """Each piece beside the runs of places that reach into its block of numbers. One of them holds its ``number``.
+
+    A block is as long as the mean run, so that gives at most two rows per piece on average. A join on the length
+    would repeat the pieces of a frequent length for every filling that uses it.
+    """
+    runs = [repeats * copies for filling, repeats in packing.bins for _, copies in filling]
+    size = sum(runs) // len(runs) if runs else 1
+    blocks = F.expr(f"explode(sequence(first_number DIV {size}, (first_number + places - 1) DIV {size}))")
+    places = _places(numbered.sparkSession, packing).withColumn("block", blocks)
+    return lookup(numbered.withColumn("block", F.expr(f"number DIV {size}")), places, ["block"], "inner")
+
+
 def pack_documents(
     encoded: DataFrame, capacity: int = 2048, end_id: int = 0, search_steps: int = SEARCH_STEPS
 ) -> PackedCorpus:
@@ -132,7 +145,7 @@ def pack_documents(
         numbered = number_rows(pieces.drop("ids"), "number", 0, ["length", "doc_id", "piece", "content", "row"])
         rank = F.col("rank")
         placed = (
-            lookup(numbered, _places(spark, packing), ["length"], "inner")
+            candidate_places(numbered.select("row", "number"), packing)
             .withColumn("rank", F.col("number") - F.col("first_number"))
             .filter((rank >= 0) & (rank < F.col("places")))
             .select(

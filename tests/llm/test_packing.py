@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from starwright.llm import jobs
 from starwright.llm.bin_completion import pack_lengths
 from starwright.llm.corpus import read_table, tokenizer_path
-from starwright.llm.packing import pack_documents
+from starwright.llm.packing import candidate_places, pack_documents
 from tests.llm.corpora import library_ids
 from tests.support import assert_same_rows, rows_of
 
@@ -76,6 +76,16 @@ def test_trillions_of_pieces_are_packed_within_the_budget():
     assert packing.lower_bound <= packing.size < 0.98 * checked_packing(counts, 300, search_steps=0).size
 
 
+def test_pieces_of_a_frequent_length_do_not_meet_every_filling_that_uses_it(spark):
+    counts = Counter({7: 40_000, **dict.fromkeys(range(1100, 1600), 1)})
+    packing = pack_lengths(counts, 2048, search_steps=0)
+    assert sum(counts[length] for filling, _ in packing.bins for length, _ in filling) > 400 * counts.total()
+    candidates = candidate_places(spark.range(counts.total()).toDF("number"), packing)
+    assert candidates.count() <= 2 * counts.total()
+    own = candidates.filter("number BETWEEN first_number AND first_number + places - 1")
+    assert dict(own.groupBy("length").count().collect()) == counts
+
+
 @pytest.mark.parametrize("corpus", ["sample", "odd_corpus"])
 def test_pieces_hold_the_ids_of_the_library_and_fill_their_sequences_without_gaps(spark, request, corpus):
     folder, tokenizer = request.getfixturevalue(corpus), Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
