@@ -6,12 +6,13 @@ then deals the pieces of each length to the places that the packing has for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,8 @@ from starwright.operators.joins import lookup
 from starwright.operators.numbering import number_rows
 
 _PLACE_COLUMNS = ("length", "first_number", "places", "copies", "first_sequence", "first_offset")
+# Letters that normalising leaves as they are, and the punctuation that most often follows a word.
+_LETTERS, _MARKS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", ".,:;!?"
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,17 @@ class PackedCorpus:
         return self.pieces.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, *lists)
 
 
+def _split_chunks(chunks: pa.StringArray, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """What ``split`` gives for each chunk. Most are Latin letters and perhaps punctuation, and Arrow splits those."""
+    bare, word_lists = pc.ascii_lower(pc.ascii_trim_whitespace(chunks)), pa.list_(pa.binary())
+    letters, marks = pc.ascii_rtrim(bare, _MARKS), pc.utf8_ltrim(bare, _LETTERS)
+    is_plain = pc.match_substring_regex(letters, f"^[{_LETTERS}]+$")
+    spaced = pc.ascii_rtrim_whitespace(pc.binary_join_element_wise(letters, marks, " ").filter(is_plain))
+    others = pa.array(map(split, to_list(chunks.filter(pc.invert(is_plain)))), word_lists)
+    places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+    return pa.concat_arrays([others, pc.split_pattern(spaced, " ").cast(word_lists)]).take(places)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, ids)`` for each row, by a word-end BPE model of the ``tokenizers`` library. Null has no ids.
 
@@ -70,7 +84,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
         def encode_chunks(chunks: pa.BinaryArray) -> pa.BinaryArray:
             coded = chunks.dictionary_encode()
-            words = pa.array(map(split, to_list(coded.dictionary.cast(pa.string()))), pa.list_(pa.binary()))
+            words = _split_chunks(coded.dictionary.cast(pa.string()), split)
             return concatenate_runs(of_words(words.values), words.offsets.to_numpy()).take(coded.indices)
 
         for batch in batches:

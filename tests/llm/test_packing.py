@@ -4,16 +4,18 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from starwright.llm import jobs
 from starwright.llm.bin_completion import pack_lengths
 from starwright.llm.corpus import read_table, tokenizer_path
-from starwright.llm.packing import candidate_places, pack_documents
+from starwright.llm.packing import _split_chunks, candidate_places, pack_documents
+from starwright.llm.word_bpe import WordBpe
 from tests.llm.corpora import library_ids
 from tests.support import assert_same_rows, rows_of
 
@@ -76,6 +78,14 @@ def test_trillions_of_pieces_are_packed_within_the_budget():
     assert packing.lower_bound <= packing.size < 0.98 * checked_packing(counts, 300, search_steps=0).size
 
 
+def test_arrow_splits_every_short_chunk_as_the_tokenizer_does():
+    split = WordBpe(Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER)).to_str()).split
+    chunks = ["".join(chunk) for size in range(5) for chunk in product("sZßéÉ\u0301.?'1 \n\0", repeat=size)]
+    expected = [[word.encode() for word in split(chunk)] for chunk in chunks]
+    assert _split_chunks(pa.array(chunks), split).to_pylist() == expected
+    assert len(_split_chunks(pa.array([], pa.string()), split)) == 0
+
+
 def test_pieces_of_a_frequent_length_do_not_meet_every_filling_that_uses_it(spark):
     counts = Counter({7: 40_000, **dict.fromkeys(range(1100, 1600), 1)})
     packing = pack_lengths(counts, 2048, search_steps=0)
