@@ -30,6 +30,7 @@ from starwright.streaming import csv_landing, item_checks, order_changes
 
 _JOBS = (
     csv_import.import_csv_exports,
+    csv_import.csv_faults,
     ingestion.ingest_item_csv,
     ingestion.ingest_seller_csv,
     assessment.assess_raw_tables,

@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and save its result in OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'starwright list'")
     run.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many result rows to print")
-    run.add_argument("--max-record-lines", type=int, help="for import_csv_exports; no limit by default")
+    run.add_argument("--max-record-lines", type=int, help="for import_csv_exports and csv_faults; no limit by default")
     run.set_defaults(action=_run)
 
     build = commands.add_parser("build", help="go from raw exports to the warehouse, skipping finished stages")

@@ -1,4 +1,4 @@
-"""The job that turns CSV exports of the input tables into Parquet, and accounts for every line."""
+"""The jobs that turn CSV exports of the input tables into Parquet, and account for every line."""
 
 from __future__ import annotations
 
@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import stack
 from starwright.plans import marketplace as m
-from starwright.session import map_together
+from starwright.session import JOIN_SETTINGS, map_together, set_defaults
 from starwright.sources import files
 from starwright.sources.csv_files import read_csv, write_report
-from starwright.sources.exports import ParsedExport
+from starwright.sources.exports import ParsedExport, export_faults
+from starwright.sources.landing import delivered_name, scan_landing
 from starwright.sources.parquet import write_table
 from starwright.sources.workspace import new_folder, scratch_scope
 
 
+def _exported(spark: SparkSession, source: str) -> list[str]:
+    return [name for name in m.INPUT_SCHEMAS if files.exists(spark, f"{source}/{name}.csv")]
+
+
 def read_exports(spark: SparkSession, source: str, max_record_lines: int | None = None) -> dict[str, ParsedExport]:
     """Every input table that ``source`` holds as ``<name>.csv``, by name."""
-    present = [name for name in m.INPUT_SCHEMAS if files.exists(spark, f"{source}/{name}.csv")]
+    present = _exported(spark, source)
     return dict(map_together(spark, lambda name: (name, m.read_export(spark, source, name, max_record_lines)), present))
 
 
@@ -51,3 +56,24 @@ def import_csv_exports(
             raise FileNotFoundError(f"{source} holds no CSV export")
         map_together(spark, lambda name: write_table(exports[name].rows, f"{output}/{name}.parquet"), exports)
         return save_faults(spark, exports, output)
+
+
+def csv_faults(spark: SparkSession, source: str, max_record_lines: int | None = None) -> DataFrame:
+    """List each broken line and unreadable cell of the CSV exports by file and line, so that its sender can mend it.
+
+    Returns ``(export_name, file_name, file_path, line_no, fault, column_name, text)``: a row for every line that
+    the import would quarantine and every cast that would fail, landed parts included. ``line_no`` counts the lines
+    of ``file_path``, which is one part if the delivery ``file_name`` came in several.
+    """
+
+    def faults_of(name: str) -> DataFrame:
+        faults = export_faults(spark, f"{source}/{name}.csv", m.INPUT_SCHEMAS[name], max_record_lines)
+        feed, landed = m.landed_parts(source, name)
+        if files.exists(spark, landed):
+            faults = faults.union(feed.faults(scan_landing(spark.read, landed)))
+        return faults.select(F.lit(name).alias("export_name"), delivered_name(), "*")
+
+    if not (present := _exported(spark, source)):
+        raise FileNotFoundError(f"{source} holds no CSV export")
+    set_defaults(spark, JOIN_SETTINGS)
+    return stack(map_together(spark, faults_of, present))

@@ -6,7 +6,7 @@ from starwright.sources.csv_files import NULL_TOKENS
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
 
 PARSED_LINES = rf"""(
-    SELECT feed, file_name,
+    SELECT feed, file_name, line_no, line[:-2] AS text,
            regexp_full_match(line, '(?:{_FIELD})+') AND len(quoted) = if(feed = 'order_items', 7, 4) AS sound,
            [if(field IN {NULL_TOKENS}, NULL, field)
             FOR field IN [if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell) FOR cell IN quoted]] AS fields

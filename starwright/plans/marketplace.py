@@ -178,12 +178,18 @@ def _sound_rows(export: ParsedExport, path: str) -> DataFrame:
     return nan_as_null(export.rows)
 
 
+def landed_parts(source: str, name: str) -> tuple[Feed, str]:
+    """The feed that may bring further parts of the export ``<name>.csv``, and the folder in which they land."""
+    fields = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(INPUT_SCHEMAS[name])}
+    feed = Feed(name.removeprefix("raw_"), fields)
+    return feed, f"{source}/{LANDING}/feed={feed.name}"
+
+
 def read_export(spark: SparkSession, source: str, name: str, max_record_lines: int | None = None) -> ParsedExport:
     """The export ``<name>.csv`` together with its landed parts, in which no record spans lines."""
     set_defaults(spark, JOIN_SETTINGS)
     export = parse_export(spark, f"{source}/{name}.csv", INPUT_SCHEMAS[name], max_record_lines)
-    feed = Feed(name.removeprefix("raw_"), dict(export.rows.dtypes))
-    landed = f"{source}/{LANDING}/feed={feed.name}"
+    feed, landed = landed_parts(source, name)
     if not files.exists(spark, landed):
         return export
     lines = materialize(data_lines(scan_landing(spark.read, landed)), "lines")

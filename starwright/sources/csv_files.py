@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,7 @@ _DIALECT = {
 # Spark reads a quoted empty field as null unless nulls go by another name. This one is made of Unicode
 # noncharacters, which are reserved for such internal use.
 _NULL_STAND_IN = "\uffff\ufffe\uffff"
-# A field is either quoted, with inner quotes doubled, or free of quotes and commas.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 
 
 def write_csv(frame: DataFrame, path: str, split_by: str | None = None) -> None:
@@ -53,15 +52,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**_DIALECT, **options).csv(path, schema, mode="FAILFAST", enforceSchema=False)
 
 
-def record_pattern(field_count: int) -> str:
+def _field(separator: str) -> str:
+    """A field is either quoted, with inner quotes doubled, or free of quotes and separators."""
+    return rf'(?:{_QUOTED}|[^"{re.escape(separator)}]*+)'
+
+
+def record_pattern(field_count: int, separator: str = ",") -> str:
     """The regular expression for a soundly quoted line with that many fields."""
-    return rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"
+    return rf"\A{_field(separator)}(?:{re.escape(separator)}{_field(separator)}){{{field_count - 1}}}\z"
 
 
-def count_separators(record: Column) -> Column:
-    """The number of commas outside quotes, or null if the record is not soundly quoted."""
-    unquoted = F.regexp_replace(record, _QUOTED, "")
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.regexp_count(unquoted, F.lit(",")))
+def count_separators(record: Column, separator: str = ",") -> Column:
+    """The number of separators outside quotes, or null if the record is not soundly quoted."""
+    unquoted, field, between = F.regexp_replace(record, _QUOTED, ""), _field(separator), re.escape(separator)
+    return F.when(record.rlike(rf"\A{field}(?:{between}{field})*+\z"), F.regexp_count(unquoted, F.lit(between)))
 
 
 def without_line_end(line: Column | str) -> Column:

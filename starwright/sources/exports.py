@@ -7,6 +7,7 @@ any is judged. So every valid file loads as a sequential parser would read it, a
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,13 @@ from starwright.sources.csv_files import (
     record_pattern,
     without_line_end,
 )
+from starwright.sources.faults import INVALID_ENCODING, failed_cells, line_fault, locate_faults, whole_line
 from starwright.sources.quoted_lines import SPLIT, join_quoted_lines
 from starwright.sources.workspace import materialize_and_measure, scratch_scope
 
 LINE_NUMBER = "line_no"
+# What may stand between fields, in order of preference.
+SEPARATORS = (",", ";", "\t", "|")
 
 _PLACE = (*SPLIT, "position")
 
@@ -66,43 +70,82 @@ class ParsedExport:
         )
 
 
-def _typed(record: Column, names: list[str], declared: StructType) -> Column:
-    """A struct of the declared columns of a sound record whose fields have these ``names``, and its failed casts."""
+@dataclass(frozen=True)
+class _Header:
+    """The first line of an export, read with one of the :data:`SEPARATORS`."""
+
+    text: str
+    separator: str
+
+    @property
+    def names(self) -> list[str]:
+        return [name.lower() for name in next(csv.reader([self.text], delimiter=self.separator), [])]
+
+    def lacks(self, declared: StructType) -> list[str]:
+        return sorted(set(declared.names) - {*self.names, LINE_NUMBER})
+
+
+def _open(spark: SparkSession, path: str | list[str], declared: StructType) -> tuple[DataFrame, _Header]:
+    """The scan of an export's lines, and its header with the first separator that yields all declared columns."""
+    scan = spark.read.text(path, lineSep="\n")
+    text = (scan.select(without_line_end("value")).first() or [""])[0]
+    header = min((_Header(text, separator) for separator in SEPARATORS), key=lambda it: len(it.lacks(declared)))
+    if absent := header.lacks(declared):
+        raise MalformedExportError(f"{path} lacks the columns {absent}")
+    return scan, header
+
+
+def _converted(
+    record: Column, header: _Header, declared: StructType, describe: Callable[[Mapping, Mapping], Column]
+) -> Column:
+    """What ``describe`` makes of the texts and the typed values of a sound record's declared columns."""
+    names = header.names
 
     def convert(fields: Column) -> Column:
         present = [field for field in declared if field.name in names]
         texts = {field.name: null_tokens_as_null(fields[f"_{names.index(field.name)}"]) for field in present}
-        values = {field.name: cast_field(texts[field.name], field) for field in present}
-        return F.struct(*values.values(), failed_columns(texts, values))
+        return describe(texts, {field.name: cast_field(texts[field.name], field) for field in present})
 
     as_text = ", ".join(f"_{index} string" for index in range(len(names)))
-    return F.transform(F.array(F.from_csv(record, as_text, {"escape": '"'})), convert)[0]
+    return F.transform(F.array(F.from_csv(record, as_text, {"escape": '"', "sep": header.separator})), convert)[0]
 
 
-def _data_lines(scan: DataFrame, header: str, field_count: int, max_record_lines: int | None) -> DataFrame:
-    """``(*_PLACE, text, is_record)`` for each record and broken line that is neither empty nor a file's header."""
-    text = without_line_end("line_text")
+def _as_row(texts: Mapping[str, Column], values: Mapping[str, Column]) -> Column:
+    return F.struct(*values.values(), failed_columns(texts, values))
+
+
+def _physical_lines(scan: DataFrame, header: _Header) -> tuple[DataFrame, int]:
+    """All lines, stored as :func:`join_quoted_lines` takes them, and how many have an odd number of quotes."""
+    text, pattern = without_line_end("line_text"), record_pattern(len(header.names), header.separator)
     described = scan.select(
         *(f"_metadata.{name}" for name in SPLIT),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
-    ).withColumn("is_record", text.rlike(record_pattern(field_count)) & ~text.isin(header, ""))
+    ).withColumn("is_record", text.rlike(pattern) & ~text.isin(header.text, ""))
     is_odd = ~F.col("is_record") & (F.regexp_count("line_text", F.lit('"')) % 2 == 1)
     lines, measured = materialize_and_measure(described.withColumn("is_odd", is_odd), "lines", odd=F.count_if("is_odd"))
+    return lines, measured["odd"]
+
 
-    first_line = (F.min("position").alias("position"), F.min_by(text == header, "position").alias("is_header"))
+def _data_lines(lines: DataFrame, odd_lines: int, header: _Header, max_record_lines: int | None) -> DataFrame:
+    """``(*_PLACE, text, is_record, is_utf8)`` for each record and broken line, but for headers and empty lines."""
+    is_header = without_line_end("line_text") == header.text
+    first_line = (F.min("position").alias("position"), F.min_by(is_header, "position").alias("is_header"))
     first_lines = lines.filter("file_block_start = 0").groupBy("file_path").agg(*first_line)
     other_file = F.min(F.when(~F.col("is_header"), F.col("file_path")))
     headers, checked = materialize_and_measure(first_lines, "headers", other=other_file)
     if checked["other"]:
         raise MalformedExportError(f"The files of an export have different headers, such as {checked['other']}")
 
-    if measured["odd"] > 1:
-        lines = join_quoted_lines(lines, field_count, max_record_lines)
-    lines = lines.select(*_PLACE, text.alias("text"), "is_record")
+    if odd_lines > 1:
+        lines = join_quoted_lines(lines, len(header.names), header.separator, max_record_lines)
+    raw, is_utf8 = F.col("line_text"), F.is_valid_utf8("line_text")
+    text = without_line_end(F.when(is_utf8, raw).otherwise(F.decode(raw.cast("binary"), "ISO-8859-1")))
+    described = {"text": text, "is_record": F.col("is_record") & is_utf8, "is_utf8": is_utf8}
+    lines = lines.withColumns(described).select(*_PLACE, *described)
     others = lines.filter("NOT is_record AND text != ''").join(headers.select("position"), "position", "left_anti")
     # A header that is repeated further down is a record like any other.
-    return lines.filter("is_record").unionByName(others.withColumn("is_record", F.col("text") == header))
+    return lines.filter("is_record").unionByName(others.withColumn("is_record", F.col("text") == header.text))
 
 
 def parse_export(
@@ -110,26 +153,43 @@ def parse_export(
 ) -> ParsedExport:
     """Parse CSV files or folders of them, picking the columns of ``schema`` by name. Empty lines are skipped.
 
-    A record may span any number of lines, unless ``max_record_lines`` is given: then longer ones are quarantined.
+    The header tells which of the :data:`SEPARATORS` is used. A record may span any number of lines, unless
+    ``max_record_lines`` is given: then longer ones are quarantined. A record that is not UTF-8 is quarantined
+    whole, with its text read as ISO-8859-1, which keeps every byte.
     If ``schema`` has a ``line_no`` and the export has none, rows are numbered from 1 by file path and position.
 
     Raises:
         MalformedExportError: If a declared column is absent, or the files' headers differ.
     """
-    scan, declared = spark.read.text(path, lineSep="\n"), StructType.fromDDL(schema)
-    header = (scan.select(without_line_end("value")).first() or [""])[0]
-    names = [name.lower() for name in next(csv.reader([header]), [])]
-    if absent := set(declared.names) - {*names, LINE_NUMBER}:
-        raise MalformedExportError(f"{path} lacks the columns {sorted(absent)}")
-
-    text, is_record = F.col("text"), F.col("is_record")
-    outcome = {"row": F.when(is_record, _typed(text, names, declared)), "text": F.when(~is_record, text)}
+    declared, text, is_record = StructType.fromDDL(schema), F.col("text"), F.col("is_record")
+    scan, header = _open(spark, path, declared)
+    outcome = {"row": F.when(is_record, _converted(text, header, declared, _as_row)), "text": F.when(~is_record, text)}
     with scratch_scope(spark) as keep:
-        parsed = keep(_data_lines(scan, header, len(names), max_record_lines).withColumns(outcome), "export")
+        lines = _data_lines(*_physical_lines(scan, header), header, max_record_lines)
+        parsed = keep(lines.withColumns(outcome), "export")
     records = parsed.filter(is_record).select(*_PLACE, "row")
-    numbered = LINE_NUMBER in declared.names and LINE_NUMBER not in names
+    numbered = LINE_NUMBER in declared.names and LINE_NUMBER not in header.names
     records = (number_rows(records, LINE_NUMBER, 1, _PLACE) if numbered else records).drop(*_PLACE)
     return ParsedExport(
         records.select("*", "row.*").select(*declared.names, "failed_columns"),
         parsed.filter(~is_record).select("file_path", text).toDF("file_name", "line_text"),
     )
+
+
+def export_faults(
+    spark: SparkSession, path: str | list[str], schema: str, max_record_lines: int | None = None
+) -> DataFrame:
+    """``(file_path, line_no, fault, column_name, text)`` for all that :func:`parse_export` would not load.
+
+    A quarantined line has one row without a column. A failed cast has one with the cell's text, and the number of
+    the line on which its record starts. Lines are counted as an editor does, however the file was split.
+    """
+    declared, text = StructType.fromDDL(schema), F.col("text")
+    scan, header = _open(spark, path, declared)
+    fault = F.when(F.col("is_utf8"), line_fault(text, len(header.names), header.separator)).otherwise(INVALID_ENCODING)
+    cells = _converted(text, header, declared, failed_cells)
+    faults = F.when(F.col("is_record"), cells).otherwise(whole_line(fault, text))
+    with scratch_scope(spark) as keep:
+        lines, odd_lines = _physical_lines(scan, header)
+        judged = _data_lines(lines, odd_lines, header, max_record_lines).withColumn("faults", faults)
+        return keep(locate_faults(judged, lines), "faults")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starwright.functions.times import parse_time
-from starwright.sources.csv_files import failed_columns, null_tokens_as_null, record_pattern
+from starwright.sources.csv_files import failed_columns, null_tokens_as_null, record_pattern, without_line_end
+from starwright.sources.faults import failed_cells, line_fault, locate_faults, whole_line
 from starwright.sources.files import replacing_writer
+from starwright.sources.workspace import materialize, scratch_scope
 
 LINES_PER_PART = 1_000_000
 
@@ -47,15 +49,33 @@ class Feed:
 
     def typed(self, lines: DataFrame) -> DataFrame:
         """Like :meth:`records`, but with the names of the ``failed_columns`` in place of their number."""
-        as_text = ", ".join(f"{name} string" for name in self.fields)
-        parsed = lines.filter(self.accepts_line()).select(
-            "file_name", F.inline(F.array(F.from_csv("line_text", as_text, {"escape": '"'})))
-        )
+        parsed = lines.filter(self.accepts_line()).select("file_name", F.inline(self._split(F.col("line_text"))))
         text = parsed.withColumns({name: null_tokens_as_null(F.col(name)) for name in self.fields})
         casts = {name: _strict_cast(F.col(name), kind) for name, kind in self.fields.items() if kind != "string"}
         failures = failed_columns({name: F.col(name) for name in casts}, casts)
         return text.withColumns({**casts, "failed_columns": failures})
 
+    def faults(self, scan: DataFrame) -> DataFrame:
+        """``(file_path, line_no, fault, column_name, text)`` for a :func:`scan_landing` of this feed's folder.
+
+        There is a row for each data line that is not accepted, and for each failed cast in the others.
+        """
+
+        def cells(fields: Column) -> Column:
+            texts = {name: null_tokens_as_null(fields[name]) for name, kind in self.fields.items() if kind != "string"}
+            return failed_cells(texts, {name: _strict_cast(text, self.fields[name]) for name, text in texts.items()})
+
+        line, field_count = without_line_end("value"), len(self.fields)
+        if_sound = F.when(line.rlike(record_pattern(field_count)), F.transform(self._split(line), cells)[0])
+        faults = if_sound.when(line != "", whole_line(line_fault(line, field_count), line))
+        with scratch_scope(scan.sparkSession) as keep:
+            lines = materialize(scan.withColumn("position", F.monotonically_increasing_id()), "lines")
+            return keep(locate_faults(lines.withColumn("faults", faults), lines).filter("line_no > 1"), "faults")
+
+    def _split(self, line: Column) -> Column:
+        """An array of one struct, which holds the fields of a sound line as text."""
+        return F.array(F.from_csv(line, ", ".join(f"{name} string" for name in self.fields), {"escape": '"'}))
+
 
 def _strict_cast(text: Column, kind: str) -> Column:
     if kind == "timestamp_ntz":
@@ -103,14 +123,18 @@ def data_lines(scan: DataFrame) -> DataFrame:
     )
     lines = numbered.join(headers.select("position"), "position", "left_anti").select(
         _folder_value("feed").alias("feed"),
-        F.coalesce(_folder_value("file_name"), _unescape(F.substring_index("file_path", "/", -1))).alias(
-            "file_name"
-        ),
+        delivered_name(),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
     return lines.filter(F.col("line_text") != "")
 
 
+def delivered_name() -> Column:
+    """The ``file_name`` under which the file or part at ``file_path`` was delivered."""
+    own_name = _unescape(F.substring_index("file_path", "/", -1))
+    return F.coalesce(_folder_value("file_name"), own_name).alias("file_name")
+
+
 def _folder_value(name: str) -> Column:
     """The value of a ``name=value`` folder in the path: escaped once as a folder name and once as a URI."""
     escaped = F.regexp_extract("file_path", f"/{name}=([^/]+)/", 1)

@@ -45,26 +45,26 @@ def _landmarks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _separators(opens: Column, closes: Column) -> Column:
+def _separators(opens: Column, closes: Column, separator: str) -> Column:
     """The separators that a line adds to its stretch, found by supplying the quotes that the other lines hold."""
     quote, text = F.lit('"'), F.col("line_text")
     closed = F.when(closes, without_line_end(text)).otherwise(F.concat(text, quote))
-    return count_separators(F.concat(F.when(opens, "").otherwise(quote), closed))
+    return count_separators(F.concat(F.when(opens, "").otherwise(quote), closed), separator)
 
 
-def _in_stretches(landmarks: DataFrame) -> DataFrame:
+def _in_stretches(landmarks: DataFrame, separator: str) -> DataFrame:
     """Each landmark with its ``stretch`` and ``separators``. An odd line closes one stretch and opens the next."""
     opened, is_odd = F.col("opened"), F.col("is_odd")
     closes = F.col("stretch") < opened
     return (
         landmarks.withColumn("stretch", F.explode(F.sequence(opened - is_odd.cast("long"), opened)))
-        .withColumn("separators", _separators(is_odd & ~closes, closes))
+        .withColumn("separators", _separators(is_odd & ~closes, closes, separator))
         .withColumn("gap", F.when(~closes, F.col("gap")))
         .drop("opened")
     )
 
 
-def _lines_in_gaps(members: DataFrame, lines: DataFrame) -> DataFrame:
+def _lines_in_gaps(members: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
     """The record lines between the landmarks of some stretches, as further members of them."""
     position = F.col("position")
     gaps = members.filter(F.col("gap") > 0).select(
@@ -74,7 +74,8 @@ def _lines_in_gaps(members: DataFrame, lines: DataFrame) -> DataFrame:
     records = lines.filter("is_record").withColumn("block", F.shiftright(position, _BLOCK_BITS))
     near = lookup(records, gaps.withColumn("block", blocks), ["block"], "inner")
     inside = near.filter(position.between(F.col("first"), F.col("last")))
-    return inside.select(*lines.columns, "stretch", _separators(F.lit(False), F.lit(False)).alias("separators"))
+    separators = _separators(F.lit(False), F.lit(False), separator)
+    return inside.select(*lines.columns, "stretch", separators.alias("separators"))
 
 
 def _well_quoted(members: DataFrame) -> DataFrame:
@@ -107,16 +108,16 @@ def _without_overlaps(sound: DataFrame) -> DataFrame:
     return winners.filter(stretch % 2 == F.col("parity")).select(*_STRETCH)
 
 
-def join_quoted_lines(lines: DataFrame, field_count: int, max_lines: int | None = None) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, field_count: int, separator: str, max_lines: int | None = None) -> DataFrame:
     """The lines, with those of each sound record of up to ``max_lines`` lines made one, at the place of the first."""
-    members = _in_stretches(_landmarks(lines))
+    members = _in_stretches(_landmarks(lines), separator)
     possible = _well_quoted(members).filter(F.col("fields") <= field_count)
     members = lookup(members, possible, _STRETCH, "left_semi")
     members, measured = materialize_and_measure(members, "stretches", lines=F.count("*"), in_gaps=F.sum("gap"))
     if not measured["lines"]:
         return lines
     if measured["in_gaps"]:
-        inner = materialize(_lines_in_gaps(members, lines), "inner-lines")
+        inner = materialize(_lines_in_gaps(members, lines, separator), "inner-lines")
         members = members.unionByName(inner, allowMissingColumns=True)
     sound = _well_quoted(members).filter(F.col("fields") == field_count)
     sound = materialize(sound if max_lines is None else sound.filter(F.col("size") <= max_lines), "sound-stretches")
