@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.operators.audit import AuditedTable
 from starwright.operators.components import connected_components
 from starwright.operators.joins import count_absent_keys, lookup
-from starwright.operators.signatures import ROUNDING_SLACK, Signatures
+from starwright.operators.signatures import ROUNDING_SLACK, Signatures, character_bits
 from starwright.session import estimated_bytes
 from starwright.sources.workspace import materialize
 
@@ -25,11 +25,16 @@ def _with_keys(texts: DataFrame, keys_of: Callable[[str], list[str]]) -> DataFra
     def keys(batch: pd.Series) -> pd.Series:
         return batch.map(keys_of)
 
-    return texts.select("*", F.explode_outer(keys(texts[0])).alias("key"))
+    @F.pandas_udf("long")
+    def bits(batch: pd.Series) -> pd.Series:
+        return batch.map(character_bits)
+
+    described = texts.withColumns({f"{texts.columns[0]}_bits": bits(texts[0]), "key": keys(texts[0])})
+    return described.withColumn("key", F.explode_outer("key"))
 
 
 def candidate_pairs(values: DataFrame, names: DataFrame, signatures: Signatures) -> DataFrame:
-    """``(value, name)`` once for each key that the two share. Every similar pair is among them."""
+    """``(value, value_bits, name, name_bits)`` once for each key that two texts share. No similar pair is absent."""
     names = names.toDF("name").dropna().distinct()
     longest = names.agg(F.max(F.length("name"))).scalar()
     values = values.toDF("value").filter(F.length("value") * signatures.length_ratio <= longest)
@@ -37,6 +42,20 @@ def candidate_pairs(values: DataFrame, names: DataFrame, signatures: Signatures)
     return lookup(*sides, ["key"], "inner").drop("key")
 
 
+def _most_unmatched(cutoff: float) -> Column:
+    return (F.length("value") + F.length("name")) * (1 - cutoff) + ROUNDING_SLACK
+
+
+def plausible_pairs(candidates: DataFrame, cutoff: float) -> DataFrame:
+    """The ``(value, name)`` of those :func:`candidate_pairs` whose lengths and character counts allow the ``cutoff``.
+
+    Spark makes both tests part of the join, so the other candidates are never shuffled.
+    """
+    differing_bits = F.bit_count(F.col("value_bits").bitwiseXOR(F.col("name_bits")))
+    surely_unmatched = F.greatest(differing_bits, F.abs(F.length("value") - F.length("name")))
+    return candidates.filter(surely_unmatched <= _most_unmatched(cutoff)).select("value", "name")
+
+
 def closest_names(
     values: DataFrame, names: DataFrame, cutoff: float = 0.8, grams_per_key: int | None = None
 ) -> DataFrame:
@@ -45,9 +64,9 @@ def closest_names(
     Both inputs have one text column. Similarity is Ratcliff and Obershelp's: twice the characters in matching
     blocks, over both lengths. The greatest name wins a tie.
 
-    Values meet names on the keys of :class:`Signatures`, which lose no match whatever ``grams_per_key`` is. Lengths
-    and edit distance, which both bound the similarity, discard nearly all other candidates before Python scores
-    the rest.
+    Values meet names on the keys of :class:`Signatures`, which lose no match whatever ``grams_per_key`` is. Lengths,
+    character counts and edit distance, which all bound the similarity, discard nearly all other candidates before
+    Python scores the rest.
     """
 
     @F.pandas_udf("double")
@@ -56,13 +75,11 @@ def closest_names(
 
     value, name = F.col("value"), F.col("name")
     grams_per_key = grams_per_key or (2 if estimated_bytes(names) <= _SMALL_DICTIONARY_BYTES else 3)
-    most_unmatched = (F.length(value) + F.length(name)) * (1 - cutoff) + ROUNDING_SLACK
     return (
-        candidate_pairs(values, names, Signatures(cutoff, grams_per_key))
-        .filter(F.abs(F.length(value) - F.length(name)) <= most_unmatched)
+        plausible_pairs(candidate_pairs(values, names, Signatures(cutoff, grams_per_key)), cutoff)
         .groupBy(value, name)
         # As an aggregate, the allowance keeps the costly filter from being pushed down to every shared key.
-        .agg(F.max(most_unmatched).alias("allowance"))
+        .agg(F.max(_most_unmatched(cutoff)).alias("allowance"))
         .filter(F.levenshtein(value, name) <= F.col("allowance"))
         .withColumn("similarity", similarity(name, value))
         .groupBy(value)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import sys
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +29,19 @@ ROUNDING_SLACK = 1e-9
 _PAIRS_SURVIVE_FROM = 0.75
 
 
+def character_bits(text: str) -> int:
+    """A sketch of a text's character counts that fits a signed 64-bit integer.
+
+    The n-th occurrence of a character always flips the same bit. So two texts' sketches differ in no more bits than
+    the texts have characters without a partner. Successive occurrences lie an alphabet apart, to collide rarely.
+    """
+    bits = 0
+    for character, count in Counter(text).items():
+        for occurrence in range(count):
+            bits ^= 1 << (ord(character) + 26 * occurrence) % 63
+    return bits
+
+
 def _subsequences(grams: list[str], size: int) -> Iterator[str]:
     """The distinct subsequences of that size, joined. Each is found once, so repetitive text gives few."""
     if size < 2:

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starwright.operators.components import connected_components
-from starwright.operators.matching import candidate_pairs, closest_names, cluster_spellings
-from starwright.operators.signatures import Signatures
+from starwright.operators.matching import candidate_pairs, closest_names, cluster_spellings, plausible_pairs
+from starwright.operators.signatures import Signatures, character_bits
 from starwright.plans import marketplace as m
 from starwright.plans.value_repairs import city_fuzzy_matches
 from tests.support import assert_same_rows, rows_of, values_of
@@ -49,6 +49,15 @@ def test_texts_share_a_key_at_exactly_their_similarity(name, edits, grams_per_ke
         assert set(signatures.of_name(name)) & set(signatures.of_value(value))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abcz \0é🏠", max_size=200), st.integers(0, 14), st.integers())
+def test_sketches_differ_in_no_more_bits_than_characters_are_unmatched(name, edits, seed):
+    value = misspelt(name, edits, random.Random(seed), "axyz")
+    matched = sum(block.size for block in SequenceMatcher(None, name, value, autojunk=False).get_matching_blocks())
+    assert (character_bits(name) ^ character_bits(value)).bit_count() <= len(name) + len(value) - 2 * matched
+    assert 0 <= character_bits(name) < 2**63
+
+
 def closest_by_difflib(values, names):
     for value in values:
         for name in get_close_matches(value, names, 1, 0.8):
@@ -60,8 +69,10 @@ def test_a_large_dictionary_gives_few_candidates_and_every_match(frame):
     names = words(3, 10_000, letters, range(8, 25))
     values = sorted({misspelt(name, draw.randint(1, 5), draw, letters) for name in names[:100]})
     sides = frame("value string", values), frame("name string", names)
-    joined, all_pairs = rows_of(candidate_pairs(*sides, Signatures(0.8, 3))), len(values) * len(names)
+    candidates = candidate_pairs(*sides, Signatures(0.8, 3))
+    joined, all_pairs = rows_of(candidates), len(values) * len(names)
     assert len(joined) < all_pairs / 50 and len(set(joined)) < all_pairs / 200
+    assert plausible_pairs(candidates, 0.8).distinct().count() < 2 * len(values)
     assert_same_rows(closest_names(*sides), closest_by_difflib(values, names))
 
 
