@@ -19,6 +19,8 @@ from starwright.llm.expressions import bind
 from starwright.llm.turn_edits import END, START, UNUSABLE, EditCosts, Transition, TurnEditor, chained
 from starwright.llm.turns import in_parts
 from starwright.operators.joins import lookup
+from starwright.operators.numbering import running_total
+from starwright.sources.workspace import materialize
 
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
@@ -26,6 +28,7 @@ TURNS_PER_PART = 2048
 
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _REMEMBERED_SHAPES = 512
+_PARTS_PER_BUCKET = 1024
 
 
 def _is_divided() -> Column:
@@ -170,3 +173,24 @@ def repair_conversations(
             bind(F.col("rows"), _messages).alias("messages"),
         )
     )
+
+
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as ``(conv_id, turn, role, text, source_turn)`` rows.
+
+    Turns are numbered anew from 0 without gaps, so the rows can go wherever the unrepaired ones would have gone.
+    Only the sizes of a long conversation's parts are brought together for that. ``source_turn`` is null for an
+    inserted or unnumbered turn. A conversation that lost all its turns has no rows, and a null id stays null.
+    """
+    size, bucket = F.col("size"), F.floor(F.col("part") / _PARTS_PER_BUCKET)
+    parts = repaired.select("conv_id", "part", "n_parts", "messages", F.size("messages").alias("size"))
+    parts = materialize(parts, "repaired-parts")
+    divided = parts.filter(_is_divided())
+    ends = running_total(divided.select("conv_id", "part", size), "end", size, bucket, ["part"], ["conv_id"])
+    starts = ends.select("conv_id", "part", (F.col("end") - size).alias("start"))
+    return (
+        lookup(divided, starts, ["conv_id", "part"], "inner", nulls_match=True)
+        .unionByName(parts.filter(~_is_divided()).withColumn("start", F.lit(0)))
+        .select("conv_id", "start", F.posexplode("messages").alias("place", "it"))
+        .select("conv_id", (F.col("start") + F.col("place")).alias("turn"), "it.role", "it.text", "it.source_turn")
+    )
