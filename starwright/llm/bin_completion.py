@@ -20,6 +20,8 @@ Bins = list[tuple[Filling, int]]
 SEARCH_STEPS = 3_000_000
 # Best fit costs as much as many nodes, so it completes only every so many partial packings.
 _NODES_PER_BEST_FIT = 64
+# Rounding lengths to finer shares of a bin than this hardly ever raises the bound.
+_FINEST_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,20 @@ def _least_bins(counts: np.ndarray) -> int:
     return -(-(_total(counts) + _unavoidable_waste(counts)) // (len(counts) - 1))
 
 
+def _least_bins_by_shares(counts: np.ndarray, shares: int) -> int:
+    """A bound for waste that no small piece can fill, such as that beside two pieces of just over a third of a bin.
+
+    A piece of more than i / (``shares`` + 1) of a bin weighs i / ``shares``, and no bin can hold a weight above 1
+    (Fekete and Schepers, 2001). The argument of :func:`_unavoidable_waste` then applies to the weights.
+    """
+    capacity = len(counts) - 1
+    lengths, full = np.arange(capacity + 1), shares * capacity
+    exceeded, rest = np.divmod(lengths * (shares + 1), capacity)
+    weights, small = np.where(rest, exceeded * capacity, lengths * shares), lengths[: (capacity + 1) // 2]
+    waste = np.cumsum(counts[capacity - small] * (full - weights[capacity - small]) - counts[small] * weights[small])
+    return -(-int(counts @ weights + waste.max()) // full)
+
+
 def _with_copies(sums: int, length: int, copies: int) -> int:
     """The bit set of ``sums``, each with up to ``copies`` times ``length`` added."""
     batch = 1
@@ -111,7 +127,8 @@ class _Search:
         self._best = _count(self._incumbent)
 
     def run(self) -> Packing:
-        bound, branches, nodes = _least_bins(self._counts), [self._branches()], 0
+        by_shares = (_least_bins_by_shares(self._counts, shares) for shares in range(1, _FINEST_SHARE + 1))
+        bound, branches, nodes = max(_least_bins(self._counts), *by_shares), [self._branches()], 0
         while branches and self._best > bound and self._steps > 0:
             if len(self._path) == len(branches):
                 self._take(*self._path.pop(), sign=-1)

@@ -59,11 +59,18 @@ def test_small_packings_are_proven_best_and_often_beat_best_fit():
         lengths = [draw.randint(shortest, longest) for _ in range(draw.randint(1, 12))]
         packing, greedy = checked_packing(Counter(lengths), capacity), best_fit_bins(lengths, capacity)
         assert packing.size == packing.lower_bound == fewest_bins(lengths, capacity)
-        assert checked_packing(Counter(lengths), capacity, search_steps=0).size == greedy
+        unsearched = checked_packing(Counter(lengths), capacity, search_steps=0)
+        assert unsearched.size == greedy and unsearched.lower_bound <= packing.size
         gains += packing.size < greedy
     assert gains >= 5
 
 
+def test_waste_that_no_piece_can_fill_is_proven_without_a_search():
+    for lengths, per_bin in ((range(683, 1024), 2), (range(513, 682), 3), (range(98, 103), 20)):
+        packing = checked_packing(Counter(dict.fromkeys(lengths, 6 * 10**9)), 2048, search_steps=0)
+        assert packing.size == packing.lower_bound == 6 * 10**9 * len(lengths) // per_bin
+
+
 def test_the_search_finds_exact_fillings_that_best_fit_misses():
     draw, lengths = random.Random(1), []
     for _ in range(15):
