@@ -36,16 +36,28 @@ class PackedCorpus:
     """Documents in their sequences.
 
     Attributes:
-        pieces: ``(doc_id, piece, start, length, ids, sequence_id, offset)``. ``start`` counts the ids of the document
-            before the piece, and ``offset`` those of the sequence.
+        contents: The stored pieces, as ``(row, doc_id, piece, start, length, ids)``. ``start`` counts the ids of the
+            document before the piece.
+        places: ``(row, sequence_id, offset)`` for each of them. ``offset`` counts the ids of the sequence before it.
         n_sequences: The sequences are numbered from 0 to just below this.
         least_sequences: No packing has fewer sequences than this.
     """
 
-    pieces: DataFrame
+    contents: DataFrame
+    places: DataFrame
     n_sequences: int
     least_sequences: int
 
+    @property
+    def pieces(self) -> DataFrame:
+        """``(doc_id, piece, start, length, ids, sequence_id, offset)``."""
+        return self.layout(F.col("ids"))
+
+    def layout(self, *summaries: Column) -> DataFrame:
+        """The :attr:`pieces` with some ``summaries`` of their ids instead. These are taken first, so no ids move."""
+        described = self.contents.select("row", "doc_id", "piece", "start", "length", *summaries)
+        return described.join(self.places, "row").drop("row")
+
     def sequences(self) -> DataFrame:
         """``(sequence_id, ids, doc_ids, offsets)``: each sequence's ids, and whose pieces start where in it."""
         pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
@@ -170,5 +182,5 @@ def pack_documents(
         )
         placed = keep(placed, "places")
     start = (F.col("piece").cast("long") * capacity).alias("start")
-    described = pieces.join(placed, "row").select("doc_id", "piece", start, "length", "ids", "sequence_id", "offset")
-    return PackedCorpus(described, packing.size, packing.lower_bound)
+    contents = pieces.select("row", "doc_id", "piece", start, "length", "ids")
+    return PackedCorpus(contents, placed, packing.size, packing.lower_bound)
