@@ -17,6 +17,7 @@ from starwright.plans.tuning import Tuning
 from starwright.plans.version_changes import compare_versions
 from starwright.session import build_session
 from starwright.sources.parquet import write_table
+from starwright.sources.snapshots import DamagedVersionError
 from starwright.sources.workspace import discard_scratch
 
 
@@ -40,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     versions.add_argument("output", metavar="warehouse", help="the folder in which the star was published")
     choice = versions.add_mutually_exclusive_group()
     choice.add_argument("--compare", type=int, nargs=2, metavar=("OLD", "NEW"), help="count the rows that differ")
+    choice.add_argument("--verify", action="store_true", help="fail if a readable version has lost or resized files")
     choice.add_argument("--roll-back", type=int, metavar="VERSION", help="publish an earlier version again")
     choice.add_argument("--compact", action="store_true", help="merge the segments of the current version")
     choice.add_argument("--buckets", type=int, metavar="COUNT", help="deal the stored sources into so many buckets")
@@ -83,6 +85,9 @@ def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.output} has no version {min(unknown)}")
     if options.compare:
         compare_versions(*map(store.snapshot, options.compare)).orderBy("table_name", "change").show(truncate=False)
+    elif options.verify:
+        for version in reversed(store.versions()):
+            store.snapshot(version).verify()
     elif options.roll_back:
         store.roll_back(options.roll_back)
     elif options.compact:
@@ -109,5 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(f"{options.output}/_scratch")
     try:
         options.action(spark, options)
+    except DamagedVersionError as damage:
+        raise SystemExit(str(damage)) from damage
     finally:
         discard_scratch(spark)

@@ -51,6 +51,11 @@ def test_versions_are_listed_compared_and_rolled_back(spark, frame, tmp_path, ca
     assert versions("--roll-back", "1").endswith("current   rollback to version 1\n")
     with pytest.raises(SystemExit, match="no version 9"):
         versions("--roll-back", "9")
+    assert versions("--verify") == versions()
+    for path in tmp_path.glob("data/*/*.parquet"):
+        path.write_bytes(b"")
+    with pytest.raises(SystemExit, match="Version 3 is damaged"):
+        versions("--verify")
 
 
 def test_an_unknown_job_is_refused(capsys):
