@@ -32,23 +32,25 @@ KNOWN_SHAPES = (
 )
 
 
-def _find(text: Column, shape: SecretShape, rank: int) -> Column:
+def _find(text: Column, shape: SecretShape, rank: int, whole_matches: bool) -> Column:
     """``(start, rank, end, kind, value)`` for the leftmost non-overlapping matches that are long enough.
 
     Spark does not tell where matches are, but the matches and the gaps between them add up to the text.
     """
     pattern = F.lit(shape.pattern)
 
-    def locate(value: Column, end: Column) -> Column:
-        start, kind = (end - F.length(value)).alias("start"), F.lit(shape.kind).alias("kind")
+    def locate(found: Column, end: Column) -> Column:
+        value, spanned = found["value"], found["match" if whole_matches else "value"]
+        start, kind = (end - F.length(spanned)).alias("start"), F.lit(shape.kind).alias("kind")
         return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind, value.alias("value"))
 
-    def locate_all(values: Column) -> Column:
-        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+    def locate_all(matches: Column) -> Column:
+        gaps, values = F.split(text, pattern), F.regexp_extract_all(text, pattern, 1)
+        found = F.zip_with(matches, values, lambda match, value: F.struct(match.alias("match"), value.alias("value")))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, locate)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.zip_with(found, ends, locate)).otherwise(F.array())
 
-    located = bind(F.regexp_extract_all(text, pattern, 1), locate_all)
+    located = bind(F.regexp_extract_all(text, pattern, 0), locate_all)
     return F.filter(located, lambda span: F.length(span["value"]) >= shape.min_chars)
 
 
@@ -58,6 +60,7 @@ def scan_secrets(
     shapes: Sequence[SecretShape] = KNOWN_SHAPES,
     min_random_chars: int = 20,
     min_score: float = 0.5,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``(doc_id, spans)`` for each row, where a span is ``(kind, start, end, score)`` in code points.
 
@@ -65,12 +68,16 @@ def scan_secrets(
     ``random`` if the model scores it at least ``min_score``, unless an earlier span covers it. Spans are
     sorted by start, then by the order of their kinds. The scan is one projection without a shuffle.
 
+    A span covers the secret alone, or with ``whole_matches`` also what leads up to it, such as ``password=``. The
+    score is always that of the secret.
+
     A null or empty text has no spans, and texts of any length are read whole. Every row gets its own result,
     whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     key_character = "[A-Za-z0-9+/_-]"
     token = SecretShape(RANDOM_KIND, f"(?<!{key_character})({key_character}{{{min_random_chars},}})")
-    found = F.concat(*(_find(or_empty("text"), shape, rank) for rank, shape in enumerate([*shapes, token])))
+    ranked = enumerate([*shapes, token])
+    found = F.concat(*(_find(or_empty("text"), shape, rank, whole_matches) for rank, shape in ranked))
     scored = F.transform(
         F.sort_array(found),
         lambda span: F.struct(

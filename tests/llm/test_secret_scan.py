@@ -36,7 +36,7 @@ def model(spark, sample):
 
 def known_spans(doc_id, text):
     found = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, least)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -81,6 +81,13 @@ def test_the_parts_of_an_assigned_secret_are_not_reported_again(documents, model
     assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == [("assign", dotted), ("random", key)]
 
 
+def test_a_whole_match_starts_at_the_name_and_keeps_the_score_of_its_secret(documents, model):
+    docs = documents([f'😀 Api_Key": "{"0a" * 12}"'])
+    (whole,), (secrets,) = (values_of(scan_secrets(docs, model, whole_matches=it), "spans") for it in (True, False))
+    assert [(span["kind"], span["start"], span["end"]) for span in whole] == [("assign", 2, 37), ("hex", 13, 37)]
+    assert [span["score"] for span in whole] == [span["score"] for span in secrets]
+
+
 def test_the_long_words_of_a_corpus_are_not_random(spark, sample):
     assert jobs.secret_report(spark, sample).filter("n_random > 0").count() <= 2
 
