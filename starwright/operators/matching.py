@@ -29,6 +29,8 @@ def _with_keys(texts: DataFrame, keys_of: Callable[[str], list[str]]) -> DataFra
     def bits(batch: pd.Series) -> pd.Series:
         return batch.map(character_bits)
 
+    # A text has far more bytes in keys than of its own, so the number of tasks is not left to its size.
+    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, texts[0])
     described = texts.withColumns({f"{texts.columns[0]}_bits": bits(texts[0]), "key": keys(texts[0])})
     return described.withColumn("key", F.explode_outer("key"))
 
@@ -38,7 +40,8 @@ def candidate_pairs(values: DataFrame, names: DataFrame, signatures: Signatures)
     names = names.toDF("name").dropna().distinct()
     longest = names.agg(F.max(F.length("name"))).scalar()
     values = values.toDF("value").filter(F.length("value") * signatures.length_ratio <= longest)
-    sides = _with_keys(values, signatures.of_value), _with_keys(names, signatures.of_name)
+    # Spark takes the keys to be as small as their texts, and would collect them all for a broadcast.
+    sides = _with_keys(values, signatures.of_value), _with_keys(names, signatures.of_name).hint("merge")
     return lookup(*sides, ["key"], "inner").drop("key")
 
 

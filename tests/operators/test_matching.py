@@ -14,7 +14,8 @@ from starwright.operators.matching import candidate_pairs, closest_names, cluste
 from starwright.operators.signatures import Signatures, character_bits
 from starwright.plans import marketplace as m
 from starwright.plans.value_repairs import city_fuzzy_matches
-from tests.support import assert_same_rows, rows_of, values_of
+from starwright.sources.workspace import materialize
+from tests.support import assert_same_rows, executed_plan, rows_of, values_of
 
 
 def words(seed, count, letters, lengths):
@@ -76,6 +77,11 @@ def test_a_large_dictionary_gives_few_candidates_and_every_match(frame):
     assert_same_rows(closest_names(*sides), closest_by_difflib(values, names))
 
 
+def test_the_keys_of_small_tables_are_not_collected_for_a_broadcast(frame):
+    texts = materialize(frame("text string", words(4, 20, "abcdefgh", [40])), "texts")
+    assert "BroadcastExchange" not in executed_plan(candidate_pairs(texts, texts, Signatures(0.8, 3)))
+
+
 def test_rare_cities_are_matched_to_trusted_ones(spark, sample):
     counts = Counter(values_of(m.read_table(spark, sample, m.CUSTOMER).dropna(subset="customer_city"), "customer_city"))
     short = {city: count for city, count in counts.items() if len(city) < 200}
