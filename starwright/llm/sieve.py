@@ -1,38 +1,5 @@
-"""A Bloom filter that is built and asked with Spark expressions alone."""
+"""The Bloom filter that the corpus operators share with the rest of the library."""
 
-from __future__ import annotations
+from starwright.operators.sieve import may_be_among
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from starwright.functions.logic import all_of
-from starwright.sources.workspace import materialize
-
-# Spark's bitmaps have 2 ** 15 bits, and the filter at most 32 MiB. Beyond 16 million hashes it lets more through.
-_PAGE_BITS, _MAX_ADDRESS_BITS = 15, 28
-_BITS_PER_HASH = 16
-# Each probe takes its address from another part of the hash.
-_PROBE_SHIFTS = (0, 32)
-
-
-def may_be_among(value: Column, hashes: DataFrame) -> Column:
-    """A condition that holds if a 64-bit hash is in the single column of ``hashes``, and rarely otherwise."""
-    hashes = hashes.toDF("hash")
-    address_bits = min(max((hashes.count() * _BITS_PER_HASH).bit_length(), _PAGE_BITS), _MAX_ADDRESS_BITS)
-    page_count = 2 ** (address_bits - _PAGE_BITS)
-
-    def address(hash_value: Column, shift: int) -> tuple[Column, Column]:
-        page = F.shiftright(hash_value, shift + _PAGE_BITS).bitwiseAND(page_count - 1)
-        return page.alias("page"), F.shiftright(hash_value, shift).bitwiseAND(2**_PAGE_BITS - 1).alias("bit")
-
-    addresses = hashes.select(F.inline(F.array(*(F.struct(*address(F.col("hash"), it)) for it in _PROBE_SHIFTS))))
-    every_page = hashes.sparkSession.range(page_count, numPartitions=1).select("id", F.lit(None))
-    pages = addresses.union(every_page).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    in_order = F.sort_array(F.collect_list(F.struct("page", "bits")))["bits"]
-    bitmaps = materialize(pages.agg(in_order.alias("pages")), "sieve")
-
-    def is_set(page: Column, bit: Column) -> Column:
-        byte = F.substring(F.get(bitmaps.scalar(), page.cast("int")), F.shiftright(bit, 3).cast("int") + 1, 1)
-        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
-
-    return all_of(is_set(*address(value, shift)) for shift in _PROBE_SHIFTS)
+__all__ = ["may_be_among"]
