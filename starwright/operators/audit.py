@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starwright.functions.constants import pick
 from starwright.functions.logic import count_true
 from starwright.operators.joins import lookup, stack
+from starwright.sources.parquet import COMPACT
 from starwright.sources.workspace import materialize
 
 _BOOKKEEPING = "_audit_"
@@ -154,7 +155,7 @@ class AuditedTable:
     def materialized(self) -> AuditedTable:
         """The same table and history, computed once and stored."""
         table = self.with_removals_marked()
-        return replace(table, _frame=materialize(table._frame, self.name))
+        return replace(table, _frame=materialize(table._frame, self.name, **COMPACT))
 
     def touched(self) -> AuditedTable:
         """The part of the table that was changed, added or deleted; its log is that of the whole."""

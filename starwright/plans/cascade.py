@@ -15,10 +15,10 @@ from starwright.functions.times import normalize_time, parse_time
 from starwright.operators.audit import AuditedTable
 from starwright.operators.constraints import ForeignKey
 from starwright.operators.deletion import Tables, lacks, parent_deleted
-from starwright.operators.joins import lookup, stack
+from starwright.operators.joins import lookup_rare, stack
 from starwright.plans import cleaning_steps as steps
 from starwright.plans import marketplace as m
-from starwright.sources.workspace import materialize_and_measure
+from starwright.sources.workspace import materialize, materialize_and_measure
 
 # The deletions that start at a parent table. A row that descends from a deleted parent gets a flag named by the step.
 _INHERITED = {
@@ -42,9 +42,11 @@ def _deleted_parents(tables: Tables) -> tuple[DataFrame, bool]:
     return stored, bool(measured["sellers"])
 
 
-def _inherit(table: AuditedTable, deleted: DataFrame, key: ForeignKey) -> AuditedTable:
-    with_steps = table.transform(lambda rows: lookup(rows, deleted.toDF(key.column, "steps"), [key.column]))
-    return with_steps.with_columns({step: F.array_contains("steps", step) for step in _INHERITED[key]}).drop("steps")
+def _inherit(table: AuditedTable, deleted: DataFrame, *keys: ForeignKey) -> AuditedTable:
+    names = {key: f"{key.column}_steps" for key in keys}
+    parents = [(deleted.toDF(key.column, name), [key.column]) for key, name in names.items()]
+    flags = {step: F.array_contains(name, step) for key, name in names.items() for step in _INHERITED[key]}
+    return table.transform(lambda rows: lookup_rare(rows, *parents)).with_columns(flags).drop(*names.values())
 
 
 def _flag(name: str) -> Column:
@@ -86,7 +88,7 @@ def _delete_orders(orders: AuditedTable, outlook: DataFrame, lost_one_offs: bool
         return F.isnull("order_id") | _flag(flag)
 
     orders = (
-        orders.transform(lambda rows: lookup(rows, outlook, ["order_id"]))
+        orders.transform(lambda rows: lookup_rare(rows, (outlook, ["order_id"])))
         .remove_where(steps.PROMOTE_OR_DROP, emptied("no_listed_item") & lost_one_offs, lacks(m.ITEM))
         .remove_where(steps.INVALID_CUSTOMERS, F.col(steps.INVALID_CUSTOMERS), parent_deleted(m.CUSTOMER))
         .remove_where(steps.BLOCKED_SELLERS, emptied("no_unblocked_item") & lost_sellers, lacks(m.ITEM))
@@ -99,8 +101,8 @@ def _delete_orders(orders: AuditedTable, outlook: DataFrame, lost_one_offs: bool
     )
 
 
-def _delete_items(items: AuditedTable, orders: AuditedTable) -> AuditedTable:
-    """The items after all deletions, given the orders after all of theirs."""
+def _lost_orders(orders: AuditedTable, items: DataFrame) -> DataFrame:
+    """Flags for the order ids whose items have to go, given the orders after all of their deletions."""
     step = F.col("removed_in")
     is_complete = F.isnull(step) | (step == steps.UNCATEGORIZED_PRODUCTS)
     fates = {
@@ -109,18 +111,28 @@ def _delete_items(items: AuditedTable, orders: AuditedTable) -> AuditedTable:
         "uncanceled_order": is_complete | (step == steps.INCOMPLETE_ORDERS),
         "complete_order": is_complete,
     }
-    in_any_row = [F.some(fate).alias(name) for name, fate in fates.items()]
-    by_order = orders.with_removal_causes().groupBy("order_id").agg(*in_any_row)
+    judged = orders.with_removal_causes().withColumns(fates).select("order_id", *fates)
+    in_any_row = [holds(F.some(name)).alias(name) for name in fates]
+    by_order = stack([judged, items.select("order_id")], fill=True).groupBy("order_id").agg(*in_any_row)
+    return materialize(by_order.filter("homeless_order OR early_order OR NOT complete_order"), "lost-orders")
+
+
+def _delete_items(items: AuditedTable, lost_orders: DataFrame) -> AuditedTable:
+    """The items after all deletions."""
+
+    def has_no(order: str) -> Column:
+        return F.isnull("order_id") | holds(~F.col(order))
+
     return (
-        items.transform(lambda rows: lookup(rows, by_order, ["order_id"]))
+        items.transform(lambda rows: lookup_rare(rows, (lost_orders, ["order_id"])))
         .remove_where(steps.PROMOTE_OR_DROP, F.col(steps.PROMOTE_OR_DROP), parent_deleted(m.PRODUCT))
         .remove_where(steps.INVALID_CUSTOMERS, F.col("homeless_order"), parent_deleted(m.ORDER))
         .remove_where(steps.BLOCKED_SELLERS, F.col(steps.BLOCKED_SELLERS), parent_deleted(m.SELLER))
         .remove_where(steps.SHIPPED_BEFORE_PURCHASE, F.col("early_order"), parent_deleted(m.ORDER))
-        .remove_where(steps.CANCELED_ORDERS, ~_flag("uncanceled_order"), lacks(m.ORDER))
-        .remove_where(steps.INCOMPLETE_ORDERS, ~_flag("complete_order"), lacks(m.ORDER))
+        .remove_where(steps.CANCELED_ORDERS, has_no("uncanceled_order"), lacks(m.ORDER))
+        .remove_where(steps.INCOMPLETE_ORDERS, has_no("complete_order"), lacks(m.ORDER))
         .remove_where(steps.UNCATEGORIZED_PRODUCTS, F.col(steps.UNCATEGORIZED_PRODUCTS), parent_deleted(m.PRODUCT))
-        .drop(*fates, *_INHERITED[m.ITEM_PRODUCT], *_INHERITED[m.ITEM_SELLER])
+        .drop(*lost_orders.drop("order_id").columns, *_INHERITED[m.ITEM_PRODUCT], *_INHERITED[m.ITEM_SELLER])
     )
 
 
@@ -132,10 +144,11 @@ def cascade_to_orders_and_items(tables: Tables) -> tuple[Tables, DataFrame]:
     """
     deleted, lost_sellers = _deleted_parents(tables)
     orders = _inherit(tables[m.ORDER], deleted, m.ORDER_CUSTOMER)
-    items = _inherit(_inherit(tables[m.ITEM], deleted, m.ITEM_PRODUCT), deleted, m.ITEM_SELLER)
+    items = _inherit(tables[m.ITEM], deleted, m.ITEM_PRODUCT, m.ITEM_SELLER)
     orders = _delete_orders(orders, *_order_outlook(orders.all_rows, items.all_rows), lost_sellers)
     with_gaps = orders.rows
     orders = steps.without_incomplete(steps.impute_order_times({m.ORDER: steps.without_canceled(orders)})[m.ORDER])
     orders = orders.remove_where(steps.UNCATEGORIZED_PRODUCTS, F.col("no_lasting_item"), lacks(m.ITEM))
     orders = steps.repair_chronology({m.ORDER: orders.drop("no_lasting_item")})[m.ORDER].materialized()
-    return {**tables, m.ORDER: orders, m.ITEM: _delete_items(items, orders)}, with_gaps
+    items = _delete_items(items, _lost_orders(orders, tables[m.ITEM].all_rows))
+    return {**tables, m.ORDER: orders, m.ITEM: items}, with_gaps
