@@ -87,3 +87,6 @@ class Cells:
         for level in self.levels:
             reached = _descend(reached, level, self.axes, F.col("radius")).select(*reached.columns)
         return reached
+
+    def inner_cuts(self) -> None:
+        """No cuts are left for a task to walk, since :meth:`reached_by` goes through them all."""

@@ -8,7 +8,7 @@ is mostly its own alone. Cells are boxes in a few dimensions, and lie around piv
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.cells import Cells
-from starwright.operators.pivot_cells import PivotCells
+from starwright.operators.pivot_cells import Cut, PivotCells, cuts_of, distances_between, walk
 from starwright.sources.workspace import materialize
 
 # Tasks receive this module's helpers with their closures, so executors need not have the package installed.
@@ -30,6 +30,8 @@ MAX_BOX_DIMENSIONS = 3
 _RADIUS_MARGIN = 1e-9
 # In many dimensions, a point's nearest ones are spread over a larger part of its cell.
 _WIDE_BLOCK_POINTS = 512
+# These bound the memory of a task's search, however many points visit it.
+_VISITORS_AT_ONCE, _PAIRS_AT_ONCE = 2**16, 2**19
 
 
 def _halve(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
@@ -49,16 +51,12 @@ def _compact_blocks(points: np.ndarray, least_size: int) -> Iterator[np.ndarray]
             open_blocks += _halve(points, members)
 
 
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(first.T, second.T)))
-
-
 def _safe_radii(points: np.ndarray, count: int) -> np.ndarray:
     """For each point, a distance within which ``count`` other points lie; infinite if there are too few."""
     radii, is_wide = np.full(len(points), np.inf), points.shape[1] > MAX_BOX_DIMENSIONS
     for block in _compact_blocks(points, max(3 * (count + 1), _WIDE_BLOCK_POINTS * is_wide)):
         if len(block) > count:
-            radii[block] = np.partition(_distances(points[block], points[block]), count)[:, count]
+            radii[block] = np.partition(distances_between(points[block], points[block]), count)[:, count]
     return radii
 
 
@@ -70,13 +68,65 @@ def _closest(
         reach = radii[block, np.newaxis]
         low, high = (visitors[block] - reach).min(axis=0), (visitors[block] + reach).max(axis=0)
         nearby = np.flatnonzero(((residents >= low) & (residents <= high)).all(axis=1))
-        distances = _distances(visitors[block], residents[nearby])
+        distances = distances_between(visitors[block], residents[nearby])
         if len(nearby) > count:
             reach = np.minimum(reach, np.partition(distances, count - 1)[:, [count - 1]])
         rows, columns = np.nonzero(distances <= reach)
         yield block[rows], nearby[columns], distances[rows, columns]
 
 
+def _closest_in_many_dimensions(
+    visitors: np.ndarray, radii: np.ndarray, residents: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`_closest` where boxes rule out little. A matrix product, with some slack, picks the pairs to measure."""
+    centre = residents.mean(axis=0)
+    first, second = visitors - centre, residents - centre
+    own, theirs = ((side * side).sum(axis=1) * (1 - _RADIUS_MARGIN) for side in (first, second))
+    limits, step = radii * radii * (1 + _RADIUS_MARGIN) - own, _PAIRS_AT_ONCE // len(residents) + 1
+    for start in range(0, len(visitors), step):
+        block = np.arange(start, min(start + step, len(visitors)))
+        is_near = first[block] @ (-2 * second.T) + theirs <= limits[block, np.newaxis]
+        crowded = np.flatnonzero(np.count_nonzero(is_near, axis=1) > count)
+        if len(crowded):
+            distances = distances_between(visitors[block[crowded]], residents)
+            is_near[crowded] = distances <= np.partition(distances, count - 1)[:, [count - 1]]
+        rows, columns = np.divmod(np.flatnonzero(is_near), len(residents))
+        seekers = block[rows]
+        distances = np.sqrt(sum(offset**2 for offset in (visitors[seekers] - residents[columns]).T))
+        within = distances <= radii[seekers]
+        yield seekers[within], columns[within], distances[within]
+
+
+def _among_closest(seekers: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each seeker's ``count`` least distances, and of those that tie with them."""
+    order = np.lexsort((distances, seekers))
+    _, starts, sizes = np.unique(seekers[order], return_index=True, return_counts=True)
+    limits = distances[order[starts + np.minimum(sizes, count) - 1]]
+    return order[distances[order] <= limits.repeat(sizes)]
+
+
+def _search(visitors: pd.DataFrame, cuts: Mapping[str, Cut], axes: list[str], count: int) -> Iterator[pd.DataFrame]:
+    """The ``count`` closest residents of a cell for each visitor, and a row without weight for its ``visits`` there."""
+    points, radii = visitors[axes].to_numpy(), visitors["radius"].to_numpy()
+    numbers, weights = visitors["point"].to_numpy(), visitors["weight"].to_numpy()
+    homes = visitors.groupby("home").indices
+    closest = _closest if len(axes) <= MAX_BOX_DIMENSIONS else _closest_in_many_dimensions
+    for chunk in np.array_split(np.arange(len(points)), len(points) // _VISITORS_AT_ONCE + 1):
+        visits, found = np.zeros(len(chunk), dtype=np.int64), []
+        for cell, members in walk(cuts, visitors["cell"].iloc[0], points[chunk], radii[chunk]):
+            visits[members] += 1
+            if cell in homes:
+                guests, residents = chunk[members], homes[cell]
+                for rows, columns, distances in closest(points[guests], radii[guests], points[residents], count):
+                    found.append((guests[rows], residents[columns], distances))
+        yield pd.DataFrame({"point": numbers[chunk], "neighbour": -1, "weight": 0, "distance": 0.0, "visits": visits})
+        if found:
+            seekers, neighbours, distances = map(np.concatenate, zip(*found))
+            best = _among_closest(seekers, distances, count)
+            pairs = {"point": numbers[seekers[best]], "neighbour": numbers[neighbours[best]]}
+            yield pd.DataFrame({**pairs, "weight": weights[neighbours[best]], "distance": distances[best], "visits": 0})
+
+
 class NeighbourSearch:
     """The search for the ``count`` nearest other rows of each point.
 
@@ -84,7 +134,7 @@ class NeighbourSearch:
     rows at that spot. ``kind`` chooses the cells, which changes the work but not the result.
 
     Attributes:
-        visits: Each point with its ``home``, once for every ``cell`` in which it has to look.
+        visits: Each point with its ``home``, once for every ``cell`` or district of cells in which it has to look.
     """
 
     def __init__(
@@ -108,38 +158,34 @@ class NeighbourSearch:
         self._count, self._tasks = count, min(2 * points.count() // points_per_cell + 1, 4 * cores)
         at_home = self._by_cell(cells.placed).applyInPandas(narrow_radii, cells.placed.schema)
         self.visits = cells.reached_by(at_home.withColumnRenamed("cell", "home"))
+        self._found = self._search_cells(cells.inner_cuts())
 
-    def _by_cell(self, points: DataFrame) -> GroupedData:
-        return points.repartition(self._tasks, "cell").groupBy("cell")
+    def _by_cell(self, rows: DataFrame, key: str = "cell") -> GroupedData:
+        return rows.repartition(self._tasks, key).groupBy(key)
+
+    def _search_cells(self, inner_cuts: DataFrame | None) -> DataFrame:
+        axes, count = self._axes, self._count
+
+        def search_cell(visitors: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+            return pd.concat(_search(visitors, cuts_of(cuts.itertuples()), axes, count + 1), ignore_index=True)
+
+        columns = "point long, neighbour long, weight long, distance double, visits long"
+        by_cell = self._by_cell(self.visits)
+        if inner_cuts is None:
+            return by_cell.applyInPandas(lambda visitors: search_cell(visitors, pd.DataFrame()), columns)
+        return by_cell.cogroup(self._by_cell(inner_cuts, "district")).applyInPandas(search_cell, columns)
 
     def count_visits(self) -> DataFrame:
-        """``(point, visited_cells)``. The visits are stored first, so that :meth:`edges` need not find them again."""
-        self.visits = materialize(self.visits, "visits")
-        return self.visits.groupBy("point").agg(F.count("*").alias("visited_cells"))
+        """``(point, visited_cells)``. The search is stored first, so that :meth:`edges` need not do it again."""
+        self._found = materialize(self._found, "candidates")
+        return self._found.filter(F.col("visits") > 0).groupBy("point").agg(F.sum("visits").alias("visited_cells"))
 
     def edges(self) -> DataFrame:
         """``(point, neighbour, distance, taken)``, where ``taken`` of the neighbour's rows are among the nearest.
 
         A point with several rows is its own neighbour at distance 0.
         """
-        axes, count = self._axes, self._count
-
-        def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
-            residents = visitors[visitors["home"] == visitors["cell"]]
-            radii = visitors["radius"].to_numpy()
-            found = _closest(visitors[axes].to_numpy(), radii, residents[axes].to_numpy(), count + 1)
-            seekers, neighbours, distances = map(np.concatenate, zip(*found))
-            return pd.DataFrame(
-                {
-                    "point": visitors["point"].to_numpy()[seekers],
-                    "neighbour": residents["point"].to_numpy()[neighbours],
-                    "weight": residents["weight"].to_numpy()[neighbours],
-                    "distance": distances,
-                }
-            )
-
-        columns = "point long, neighbour long, weight long, distance double"
-        candidates = self._by_cell(self.visits).applyInPandas(search_cell, columns)
+        candidates, count = self._found.filter(F.col("weight") > 0), self._count
         available = F.col("weight") - (F.col("point") == F.col("neighbour")).cast("long")
         closer = Window.partitionBy("point").orderBy("distance", "neighbour").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.least(available, count - F.zeroifnull(F.sum(available).over(closer)))

@@ -3,25 +3,86 @@
 A cell that is too full draws some of its points as pivots, and each point goes to the nearest, again and again. Unlike
 a slab, which is thin in one dimension only, such a cell is compact in all of them, and the triangle inequality rules
 most cells out from the distances to their pivots alone.
+
+A point still has to look in many cells, and in more the more points there are. So it is not sent to each of them, but
+only to the *districts* that hold them: the coarsest cells that fit a task, which then walks the cuts below.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, stack
 from starwright.sources.workspace import materialize
 
+# Tasks receive this module's helpers with their closures, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A district holds at most as many points as this many full cells.
+CELLS_PER_DISTRICT = 128
+
 _MAX_PIVOTS = 32
 # Keeps rounding from ruling out a cell that a radius just touches.
 _SLACK = 1 + 1e-9
 
 
+def distances_between(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The distance of each of the ``first`` points to each of the ``second``."""
+    return np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(first.T, second.T)))
+
+
+class Cut(NamedTuple):
+    """The ``pivots`` of a cell, and for those that got points their ``numbers`` and how far the farthest lies."""
+
+    pivots: np.ndarray
+    numbers: np.ndarray
+    covers: np.ndarray
+
+    def reached(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Per point and ball: whether the radius touches it, and crosses the plane halfway from the nearest pivot."""
+        distances, radius = distances_between(points, self.pivots), radii[:, np.newaxis]
+        near, far = distances.min(axis=1, keepdims=True), distances[:, self.numbers]
+        apart = distances_between(self.pivots, self.pivots[self.numbers])[distances.argmin(axis=1)]
+        # An infinite radius times the nearest pivot's distance to itself is NaN, which rules nothing out.
+        with np.errstate(invalid="ignore"):
+            beyond_plane = far * far > (near * near + 2 * radius * apart) * _SLACK
+        return (far <= (self.covers + radius) * _SLACK) & ~beyond_plane
+
+
+def cuts_of(rows: Iterable) -> dict[str, Cut]:
+    """The cut of each cell among some rows of :attr:`PivotCells.levels`."""
+
+    def cut(pivots: Sequence, balls: Sequence) -> Cut:
+        return Cut(np.stack(pivots), *(np.array([ball[name] for ball in balls]) for name in ("number", "cover")))
+
+    return {row.cell: cut(row.pivots, row.balls) for row in rows}
+
+
+def walk(
+    cuts: Mapping[str, Cut], start: str, points: np.ndarray, radii: np.ndarray
+) -> Iterator[tuple[str, np.ndarray]]:
+    """Each cell at which points end on their ways down the ``cuts`` from ``start``, with the positions of those."""
+    open_cells = [(start, np.arange(len(points)))]
+    while open_cells:
+        cell, members = open_cells.pop()
+        if cell in cuts:
+            reached = cuts[cell].reached(points[members], radii[members])
+            open_cells += [(f"{cell}.{n}", members[own]) for n, own in zip(cuts[cell].numbers, reached.T) if own.any()]
+            members = members[~reached.any(axis=1)]
+        if len(members):
+            yield cell, members
+
+
 def _distance(first: Sequence[Column], second: Column) -> Column:
     return F.sqrt(sum((value - second[axis]) * (value - second[axis]) for axis, value in enumerate(first)))
 
@@ -59,11 +120,13 @@ class PivotCells:
     Attributes:
         placed: The points with their ``cell``, and a ``radius`` that holds as many others as were asked for.
         levels: The pivots and balls of the cells that were cut, coarsest first.
+        upper_cuts: Those above the districts: the first, and one for each cell that is too large to be a district.
     """
 
     placed: DataFrame
     levels: Sequence[DataFrame]
     axes: Sequence[str]
+    upper_cuts: Mapping[str, Cut]
 
     @classmethod
     def of(cls, points: DataFrame, axes: Sequence[str], capacity: int, others: int) -> PivotCells:
@@ -81,20 +144,26 @@ class PivotCells:
                 "cell": F.concat_ws(".", "cell", "nearest"),
             }
             placed = lookup(assigned, levels[-1], ["cell"]).withColumns(deeper).select(*placed.columns)
-        return cls(placed, levels, axes)
+        size = F.aggregate("balls.size", F.lit(0).cast("long"), lambda total, own: total + own)
+        is_upper = (F.col("cell") == "0") | (size > CELLS_PER_DISTRICT * capacity)
+        return cls(placed, levels, axes, cuts_of(stack(levels).filter(is_upper).collect() if levels else []))
 
     def reached_by(self, points: DataFrame) -> DataFrame:
-        """Each point once for every ``cell`` that may hold a point within its ``radius``."""
-        reached = points.withColumn("cell", F.lit("0"))
-        for level in self.levels:
-            numbers = F.explode_outer(F.filter("balls", lambda ball: self._is_reached(ball))["number"])
-            deeper = _with_distances(reached, level, self.axes).withColumn("number", numbers)
-            reached = deeper.withColumn("cell", F.concat_ws(".", "cell", "number")).select(*reached.columns)
-        return reached
-
-    def _is_reached(self, ball: Column) -> Column:
-        """Whether the radius touches a pivot's ball, and crosses the plane halfway from the nearest pivot to it."""
-        radius, near, far = F.col("radius"), F.get("distances", "nearest"), F.get("distances", ball["number"])
-        own = [F.get("pivots", "nearest")[axis] for axis in range(len(self.axes))]
-        apart = _distance(own, F.get("pivots", ball["number"]))
-        return (far <= (ball["cover"] + radius) * _SLACK) & (far * far <= (near * near + 2 * radius * apart) * _SLACK)
+        """Each point once for every district, as its ``cell``, that may hold a point within its ``radius``."""
+        cuts, axes = self.upper_cuts, list(self.axes)
+
+        def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if ends := dict(walk(cuts, "0", batch[axes].to_numpy(), batch["radius"].to_numpy())):
+                    districts = np.array(list(ends), dtype=object).repeat(list(map(len, ends.values())))
+                    yield batch.iloc[np.concatenate(list(ends.values()))].assign(cell=districts)
+
+        return points.mapInPandas(send, points.withColumn("cell", F.lit(None).cast("string")).schema)
+
+    def inner_cuts(self) -> DataFrame | None:
+        """The rows of the levels that lie in a ``district``; None if nothing was cut."""
+        if not self.levels:
+            return None
+        path = F.array(*(F.substring_index("cell", ".", depth + 1) for depth in range(len(self.levels))))
+        district = F.get(F.filter(path, lambda cell: ~cell.isin(list(self.upper_cuts))), 0)
+        return stack(self.levels).withColumn("district", district).dropna(subset="district")
