@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 from starwright.functions.logic import all_of, any_of, first_label, holds
 from starwright.functions.numbers import nan_as_null
 from starwright.operators.duplicates import repeated_keys
-from starwright.operators.joins import flag_members
+from starwright.operators.joins import absent_keys, flag_rare, may_repeat
 from starwright.session import map_together
 from starwright.sources.workspace import materialize
 
@@ -153,19 +153,13 @@ class Assessment:
     ):
         self.table_name = table_name
         self._table = nan_as_null(frame)
-        self._duplicate_flags: dict[tuple[str, ...], str] = {}
         row_failures = rules.row_failures(frame.columns, dimensions)
         self.checks: dict[str, dict[str, str]] = {dimension: {} for dimension in row_failures}
         # Checks within a row come first, so that the joins after them carry flags instead of whole rows.
         self.flagged = self._table.withColumns(
             {self._flag(dimension, name): own[name] for dimension, own in row_failures.items() for name in own}
         )
-        for dimension, name, key in rules.unique_checks(frame.columns):
-            if dimension in self.checks:
-                self._check_unique(dimension, name, key)
-        if VALIDITY in self.checks:
-            for column, rule in rules.reference_checks():
-                self._check_one_of(column, rule)
+        self._check_across_rows(rules)
 
     def fails(self, dimension: str, *names: str) -> Column:
         """Whether a row of :attr:`flagged` fails any of the named checks, by default any of the dimension."""
@@ -212,20 +206,23 @@ class Assessment:
         flags = self.checks[dimension]
         return flags.setdefault(name, f"_fails_{dimension}_{len(flags)}")
 
-    def _check_unique(self, dimension: str, name: str, key: tuple[str, ...]) -> None:
-        if key not in self._duplicate_flags:
-            flag = self._duplicate_flags[key] = self._flag(dimension, name)
-            repeated = repeated_keys(self._table, key).select(*key)
-            self.flagged = flag_members(self.flagged, repeated, flag, nulls_match=True)
-        self.checks[dimension][name] = self._duplicate_flags[key]
-
-    def _check_one_of(self, column: str, rule: OneOf) -> None:
-        flag, probed = self._flag(VALIDITY, column), self.flagged.withColumn("_probe", rule.probe(column))
-        self.flagged = (
-            flag_members(probed, rule.values().toDF("_probe"), "_allowed")
-            .withColumn(flag, F.col(flag) | (F.isnotnull("_probe") & ~F.col("_allowed")))
-            .drop("_probe", "_allowed")
-        )
+    def _check_across_rows(self, rules: QualityRules) -> None:
+        """Find the keys that repeat and the values that are not allowed from those columns alone; flag their rows."""
+        faults, flag_of_key, merged = {}, {}, {}
+        for dimension, name, key in rules.unique_checks(self._table.columns):
+            if dimension in self.checks:
+                self.checks[dimension][name] = flag_of_key.setdefault(key, self._flag(dimension, name))
+        for key, flag in flag_of_key.items():
+            repeated = repeated_keys(self._table.filter(may_repeat(self._table, key)), key)
+            faults[flag] = list(map(F.col, key)), repeated.select(*key)
+        references = rules.reference_checks() if VALIDITY in self.checks else []
+        refusals = [f"_refused_{number}" for number in range(len(references))]
+        for refusal, (column, rule) in zip(refusals, references):
+            probe, flag = rule.probe(column), self._flag(VALIDITY, column)
+            probes = self._table.select(probe.alias("_probe")).filter(F.isnotnull("_probe"))
+            faults[refusal] = [probe], absent_keys(probes, rule.allowed.toDF("_probe"), ["_probe"])
+            merged[flag] = merged.get(flag, F.col(flag)) | F.col(refusal)
+        self.flagged = flag_rare(self.flagged, faults).withColumns(merged).drop(*refusals)
 
 
 def _is_invalid(value: Column, rules: Sequence[ValueRule]) -> Column:
