@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.logic import holds
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, narrowed_to, split_by_keys
 from starwright.operators.numbering import running_total
 from starwright.sources.workspace import materialize
 
@@ -27,9 +27,10 @@ def count_late_events(deadlines: DataFrame, events: DataFrame, key: str, due: st
     deadline, timed, first, last = F.col(due), F.col("_timed"), F.col("_first"), F.col("_last")
     undecided = holds((first <= deadline) & (deadline < last))
     conflicting = materialize(spans.filter(first < last), "event-spans")
-    between = materialize(lookup(deadlines, conflicting, [key], "inner").filter(undecided), "deadlines")
+    contested = lookup(narrowed_to(deadlines, conflicting, [key]), conflicting, [key], "inner")
+    between = materialize(contested.filter(undecided), "deadlines")
 
-    their_events = lookup(events.filter(F.isnotnull(happened)), between.select(key).distinct(), [key], "left_semi")
+    their_events, _ = split_by_keys(events.filter(F.isnotnull(happened)), between, [key])
     timeline = (
         their_events.select(key, F.col(happened).alias(due), F.lit(1).alias("_events"))
         .unionByName(between.select(key, due, F.lit(0).alias("_events")))

@@ -13,7 +13,7 @@ from starwright.functions.times import month_of
 from starwright.operators.constraints import orphan_values
 from starwright.operators.deadlines import count_late_events
 from starwright.operators.duplicates import duplicate_rows, repeated_keys
-from starwright.operators.joins import lookup, stack
+from starwright.operators.joins import lookup, may_repeat, stack
 from starwright.operators.quality import COMPLETENESS, DIMENSIONS, SCORE_COLUMNS, UNIQUENESS, VALIDITY, check_counts
 from starwright.operators.quality_reports import compare_tables, overall_scores
 from starwright.plans import marketplace as m
@@ -186,7 +186,8 @@ def consistency_breakdown(spark: SparkSession, source: str) -> DataFrame:
     too_early = m.with_parsed_times(tables[m.ORDER]).agg(*(F.count_if(rules[name]).alias(name) for name in rules))
     counts = [(m.ORDER, too_early)]
     for table, frame in tables.items():
-        repeated = repeated_keys(frame, m.RECONCILED[table].primary_key)
+        key = m.RECONCILED[table].primary_key
+        repeated = repeated_keys(frame.filter(may_repeat(frame, key)), key)
         counts.append((table, repeated.agg(F.zeroifnull(F.sum("copies")).alias("duplicate_key"))))
     return stack(m.labelled(wide.unpivot([], wide.columns, "rule_name", "violations"), table) for table, wide in counts)
 

@@ -9,6 +9,7 @@ from starwright.operators.changes import upsert
 from starwright.operators.deadlines import count_late_events
 from starwright.operators.joins import absent_keys, fan_out, flag_members, lookup, padded_for
 from starwright.operators.numbering import number_rows, running_total
+from tests.shuffles import with_shuffled_rows
 from tests.support import assert_same_rows, settings
 
 
@@ -54,6 +55,15 @@ def test_late_events_are_counted_as_if_all_pairs_were_formed(frame):
     assert_same_rows(count_late_events(*sides, "key", "due", "at"), expected)
 
 
+def test_deadlines_of_keys_with_one_event_are_shuffled_once(spark):
+    day = "timestampadd(DAY, {}, TIMESTAMP_NTZ '2018-01-01 00:00:00')".format
+    deadlines = spark.range(1000).selectExpr("id AS key", f"{day(1)} AS due", "-id AS payload")
+    events = spark.range(1001).selectExpr("id % 1000 AS key", f"{day('2 * (id div 1000)')} AS at")
+    late, moved = with_shuffled_rows(spark, "payload", lambda: count_late_events(deadlines, events, "key", "due", "at"))
+    assert_same_rows(late.select("key", "late_count"), [(key, int(key == 0)) for key in range(1000)])
+    assert 1000 <= moved < 1100
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_by_its_latest_change(frame):
     target = frame("key string, value string", [("a", "1"), ("a", "2"), ("b", "3"), ("b", "3")])
     rows = [("a", "x", 1, 9), ("a", None, 2, 2), ("a", "y", 2, 1)]
