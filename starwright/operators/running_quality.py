@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from starwright.functions.constants import table_of
 from starwright.functions.logic import all_labels, any_of
 from starwright.functions.numbers import nan_as_null
-from starwright.operators.joins import absent_keys, flag_members, lookup, stack
+from starwright.operators.joins import absent_keys, flag_rare, split_by_keys, stack
 from starwright.operators.quality import TALLY_COLUMNS, VALIDITY, OneOf, QualityRules, score_tallies
 from starwright.session import map_together, run_together
 from starwright.sources.buckets import bucket_count_for
+from starwright.sources.parquet import COMPACT
 from starwright.sources.snapshots import Draft, Layout, VersionedTables
 from starwright.sources.workspace import materialize, scratch_scope
 
@@ -132,15 +133,16 @@ def _replace_rows(draft: Draft, state: str, arrived: DataFrame) -> DataFrame:
     earlier = materialize(_folded(draft.matching(state, arrived)), "earlier-marks")
     rivals = earlier.unionByName(arrived)
     latest = rivals.dropna(subset="version").groupBy("identity").agg(F.max(F.struct("version", *_MARK)).alias("mark"))
-    unchanged = lookup(rivals, latest.select("identity"), ["identity"], "left_anti")
+    latest = materialize(latest, "latest-marks", **COMPACT)
+    _, unchanged = split_by_keys(rivals, latest, ["identity"])
     current = unchanged.union(latest.select("identity", "mark.*", F.lit(1)))
     return draft.append(state, _folded(current.unionByName(earlier.withColumn("weight", -F.col("weight")))))
 
 
 def _settle_keys(draft: Draft, marks: DataFrame) -> dict[int, int]:
     """Store the marks' keys, and count the rows, old and new, whose key starts or ceases to repeat."""
-    changes = materialize(_folded(marks.select(F.explode("keys").alias("key"), "failed", "weight")), "key-changes")
-    stored = draft.matching(KEY_COUNTS, changes).withColumn("before", F.col("weight"))
+    changes = draft.append(KEY_COUNTS, _folded(marks.select(F.explode("keys").alias("key"), "failed", "weight")))
+    stored = draft.store.snapshot().matching(KEY_COUNTS, changes).withColumn("before", F.col("weight"))
     sums = (F.zeroifnull(F.sum(weight)).alias(weight) for weight in ("before", "weight"))
     # A key has one row here per set of failed counters, however many rows it stands for.
     totals = stored.unionByName(changes, allowMissingColumns=True).groupBy("key", "failed").agg(*sums)
@@ -149,25 +151,23 @@ def _settle_keys(draft: Draft, marks: DataFrame) -> dict[int, int]:
         return F.when(F.sum(weight).over(Window.partitionBy("key")) > 1, F.col(weight)).otherwise(0)
 
     findings = {"found": _counters_of(F.col("key")), "weight": if_repeated("weight") - if_repeated("before")}
-    actions = (partial(_count, totals.withColumns(findings)), partial(draft.append, KEY_COUNTS, changes))
-    return run_together(draft.store.spark, *actions)[0]
+    return _count(totals.withColumns(findings))
 
 
 def _settle_references(draft: Draft, marks: DataFrame, checklist: _Checklist) -> dict[int, int]:
     """Store the new parents, and count the rows that are left without one, less those that have found theirs."""
     waiting = draft.read(OPEN_REFERENCES)
     offered = stack([draft.read(ALLOWED_VALUES, []), *checklist.offered_values()])
-    offered, probe = materialize(offered.distinct(), "offered-values"), F.explode("probes").alias("probe")
+    offered, probe = materialize(offered.distinct(), "offered-values", **COMPACT), F.explode("probes").alias("probe")
     known = materialize(draft.matching(ALLOWED_VALUES, marks.select(probe).union(offered)), "known-values")
     pending = waiting.unionByName(marks.select(*waiting.columns))
     missing, _ = run_together(
         draft.store.spark,
         lambda: materialize(absent_keys(pending.select(probe).dropna(), known.union(offered), ["probe"]), "missing"),
-        lambda: draft.append(ALLOWED_VALUES, absent_keys(offered, known, ["probe"])),
+        lambda: draft.append(ALLOWED_VALUES, split_by_keys(offered, known, ["probe"])[1]),
     )
     lacks = {f"lacks_{place}": F.get("probes", place) for place in range(checklist.max_probes)}
-    for flag, value in lacks.items():
-        pending = flag_members(pending.withColumn("probe", value), missing, flag)
+    pending = flag_rare(pending, {flag: ([value], missing) for flag, value in lacks.items()})
     unresolved = F.array_compact(F.array(*(F.when(F.col(flag), value) for flag, value in lacks.items())))
     pending = pending.filter(any_of(map(F.col, lacks))).withColumn("probes", unresolved.cast("array<string>"))
     still_waiting = draft.replace(OPEN_REFERENCES, _folded(pending.select(*waiting.columns)))
@@ -206,10 +206,10 @@ class RunningAssessment:
     def _marks(self, draft: Draft, checklist: _Checklist, table: str, rows: DataFrame) -> DataFrame:
         rows, mark = nan_as_null(rows), checklist.mark(table)
         if table not in self._replacements:
-            return materialize(rows.select(*mark), "marks")
+            return materialize(rows.select(*mark), "marks", **COMPACT)
         key, order = self._replacements[table].key, self._replacements[table].order
         version = F.when(any_of(map(F.isnotnull, order)), F.struct(*order)).alias("version")
-        arrived = materialize(rows.select(_as_text(key).alias("identity"), version, *mark), "marks")
+        arrived = materialize(rows.select(_as_text(key).alias("identity"), version, *mark), "marks", **COMPACT)
         return _replace_rows(draft, f"{table}_versions", arrived).select(*_MARK, "weight")
 
     def _take_in(self, rows: Mapping[str, DataFrame], rules: Mapping[str, QualityRules], draft: Draft) -> None:

@@ -9,6 +9,7 @@ from starwright.operators.joins import stack
 from starwright.operators.quality import Assessment, OneOf, QualityRules, Unique
 from starwright.operators.running_quality import Replacement, RunningAssessment
 from starwright.sources import snapshots
+from tests.shuffles import with_shuffled_rows
 from tests.support import assert_same_rows, rows_of
 
 SCHEMAS = {"shops": "shop string, region int", "sales": "id int, shop string, region int, amount double, serial long"}
@@ -89,6 +90,16 @@ def test_a_stopped_or_repeated_delivery_changes_nothing(assessment, deliver, mon
         assessment.apply("other", {"shops": assessment.history()}, {"shops": QualityRules()})
 
 
+def test_a_delivery_does_not_shuffle_the_marks_of_rows_that_it_leaves_alone(spark, assessment):
+    def apply(name, ids, serial):
+        return assessment.apply(name, {"sales": ids.selectExpr("id", f"{serial} AS serial")}, {"sales": QualityRules()})
+
+    apply("first", spark.range(3000), "bigint(NULL)")
+    scores, moved = with_shuffled_rows(spark, "probes", lambda: apply("second", spark.range(2980, 3020), "1L"))
+    assert_same_rows(scores.select("row_count", "issues").distinct(), [(3020, 0)])
+    assert 0 < moved < 300
+
+
 def test_two_keys_in_one_dimension_are_refused(frame, assessment):
     rules = QualityRules(consistency={"first": Unique(["shop"]), "second": Unique(["region"])})
     with pytest.raises(ValueError, match="one unique key"):
