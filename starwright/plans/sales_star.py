@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null, first_label, holds
 from starwright.operators.constraints import Field
-from starwright.operators.joins import fan_out, flag_members, lookup, padded_for, stack
+from starwright.operators.joins import fan_out, flag_members, lookup, may_repeat, padded_for, stack
 from starwright.operators.star import Dimension, Star
 from starwright.plans import marketplace as m
+from starwright.sources.parquet import COMPACT
 from starwright.sources.workspace import materialize
 
 FACT_TABLE = "FactTable"
@@ -146,9 +147,11 @@ def facts_of_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 def fact_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows that, summed per ``order_id``, give the ``fact_keys`` that it claims and the ``fact_count`` it wins."""
     complete = candidate_rows(tables).filter(F.isnull("outcome"))
-    claims = materialize(complete.select(*SALES.grain, "order_id").distinct(), "fact-keys")
+    keys = materialize(complete.select(*SALES.grain, "order_id"), "fact-keys", **COMPACT)
+    is_shared = may_repeat(keys, SALES.grain)
+    claims, alone = keys.filter(is_shared).distinct(), keys.filter(~is_shared)
     winners = claims.groupBy(*SALES.grain).agg(F.min("order_id").alias("order_id"))
-    sides = {"fact_keys": claims, "fact_count": winners}
+    sides = {"fact_keys": claims.union(alone), "fact_count": winners.union(alone)}
     return stack((rows.select("order_id", F.lit(1).alias(name)) for name, rows in sides.items()), fill=True)
 
 
