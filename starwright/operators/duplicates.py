@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.audit import AuditedTable, is_alive
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, may_repeat
 from starwright.sources.workspace import materialize
 
 
@@ -21,6 +21,13 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
+def count_copies(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each distinct row with its number of copies in ``name``. Only rows whose ``keys`` may repeat are shuffled."""
+    is_suspect = may_repeat(frame, keys)
+    counted = frame.filter(is_suspect).groupBy(*frame.columns).agg(F.count("*").alias(name))
+    return counted.union(frame.filter(~is_suspect).withColumn(name, F.lit(1)))
+
+
 def duplicate_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, with the key's ``copies`` (all rows) and ``versions`` (different rows)."""
     repeated = (

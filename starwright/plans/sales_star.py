@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.logic import any_null, first_label, holds
 from starwright.operators.constraints import Field
+from starwright.operators.duplicates import count_copies
 from starwright.operators.joins import fan_out, flag_members, lookup, may_repeat, padded_for, stack
 from starwright.operators.star import Dimension, Star
 from starwright.plans import marketplace as m
@@ -72,12 +73,9 @@ def _versions(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
 
     An order id can have any number of versions, so orders are padded for a join that splits hot keys on both sides.
     """
-    copies = f"{table}_copies"
-    rows = m.with_parsed_times(tables[table]).drop("order_status")
-    counted = rows.withColumn(copies, F.lit(1))
-    if table == m.ORDER:
-        counted = padded_for(tables[m.ITEM], counted, ["order_id"])
-    return counted.groupBy(*rows.columns).agg(F.sum(copies).alias(copies))
+    rows, key = m.with_parsed_times(tables[table]).drop("order_status"), m.RECONCILED[table].primary_key
+    counted = count_copies(rows, key, f"{table}_copies")
+    return padded_for(tables[m.ITEM], counted, key) if table == m.ORDER else counted
 
 
 def candidate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,9 +118,18 @@ def _collapse(candidates: DataFrame, *more_keys: str) -> DataFrame:
     return candidates.groupBy(*_GROUP_KEY, *more_keys).agg(*(first[name].alias(name) for name in m.AMOUNTS), *totals)
 
 
+def _stored_groups(candidates: DataFrame) -> DataFrame:
+    """:func:`_collapse`, computed once. Most rows are alone at their grain, and are a group without being shuffled."""
+    rows = materialize(candidates.select(*_GROUP_KEY, "order_id", *m.AMOUNTS, "copies"), "candidates", **COMPACT)
+    is_shared = may_repeat(rows, _GROUP_KEY)
+    totals = [F.zeroifnull(F.col("copies") * weight).alias(name) for name, weight in _weights().items()]
+    alone = rows.filter(~is_shared).select(*_GROUP_KEY, *m.AMOUNTS, *totals)
+    return materialize(_collapse(rows.filter(is_shared)), "facts").unionByName(alone)
+
+
 def fact_groups(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All joined item rows, grouped and stored once for both :func:`facts_of` and :func:`losses_of`."""
-    return materialize(_collapse(candidate_rows(tables)), "facts")
+    return _stored_groups(candidate_rows(tables))
 
 
 def facts_of(groups: DataFrame) -> DataFrame:
@@ -140,8 +147,7 @@ def facts_of_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
     rows = sales.dropna(subset=[*m.ORDER_TIMES, *m.AMOUNTS])
     for key in (m.ITEM_PRODUCT, m.ITEM_SELLER, m.ORDER_CUSTOMER):
         rows = lookup(rows, usable[key.parent].dropna().distinct(), [key.column], "inner")
-    groups = _collapse(rows.withColumns({"outcome": F.lit(None).cast("string"), "copies": F.lit(1)}))
-    return materialize(facts_of(groups), "facts")
+    return facts_of(_stored_groups(rows.withColumns({"outcome": F.lit(None).cast("string"), "copies": F.lit(1)})))
 
 
 def fact_shares(tables: Mapping[str, DataFrame]) -> DataFrame:

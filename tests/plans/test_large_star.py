@@ -17,3 +17,10 @@ def test_only_shared_keys_are_shuffled_to_find_their_winner(spark, monkeypatch):
     expected = [(str(order), 1, None if order == 1 else 1) for order in range(ORDERS)]
     assert_same_rows(shares.groupBy("order_id").sum("fact_keys", "fact_count"), expected)
     assert 0 < moved < ORDERS / 10
+
+
+def test_only_shared_keys_are_shuffled_to_be_collapsed(spark, monkeypatch):
+    groups, moved = with_shuffled_candidates(spark, monkeypatch, sales_star.fact_groups)
+    expected = [(2000.0, 2, 3999.0), *((2000.0 - order, 1, 2000.0 - order) for order in range(2, ORDERS))]
+    assert_same_rows(groups.select("price", "row_count", "price_total"), expected)
+    assert 0 < moved < ORDERS / 10
