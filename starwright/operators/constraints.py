@@ -14,8 +14,9 @@ from starwright.functions.constants import pick
 from starwright.functions.logic import any_null, any_of, first_label
 from starwright.functions.numbers import nan_as_null
 from starwright.functions.times import parse_time
-from starwright.operators.duplicates import repeated_keys
-from starwright.operators.joins import count_absent_keys, flag_members, stack
+from starwright.operators.duplicates import count_copies, repeated_keys
+from starwright.operators.joins import absent_keys, count_absent_keys, flag_rare, may_repeat, stack
+from starwright.sources.parquet import COMPACT
 from starwright.sources.workspace import materialize
 
 LOADED = "loaded"
@@ -220,14 +221,17 @@ def admit(frame: DataFrame, schema: TableSchema, parents: Mapping[str, DataFrame
     """
     required = [field.name for field in schema.fields if field.required]
     own_fault = first_label({"null_value": any_null(required), "too_long": any_of(_length_failures(schema).values())})
-    versions = conform(frame, schema).groupBy(*schema.columns).agg(F.count("*").alias("copies"))
-    versions = materialize(versions.withColumn("outcome", own_fault), schema.name)
+    versions = count_copies(conform(frame, schema), schema.primary_key, "copies")
+    versions = materialize(versions.withColumn("outcome", own_fault), schema.name, **COMPACT)
 
-    contested = repeated_keys(versions.filter(F.isnull("outcome")), schema.primary_key)
-    judged = flag_members(versions, contested.select(*schema.primary_key), "_contested")
+    primary_key, sound = schema.primary_key, versions.filter(F.isnull("outcome"))
+    contested = repeated_keys(sound.filter(may_repeat(sound, primary_key)), primary_key)
+    faults = {"_contested": (list(map(F.col, primary_key)), contested.select(*primary_key).dropna())}
     for key in schema.foreign_keys:
-        judged = flag_members(judged, key.parent_keys(parents[key.parent]), f"_has_{key.column}")
-    orphaned = any_of(~F.col(f"_has_{key.column}") for key in schema.foreign_keys)
+        orphans = absent_keys(sound, key.parent_keys(parents[key.parent]), [key.column])
+        faults[f"_lacks_{key.column}"] = [F.col(key.column)], orphans
+    judged = flag_rare(versions, faults)
+    orphaned = any_of(F.col(f"_lacks_{key.column}") for key in schema.foreign_keys)
     outcome = F.coalesce("outcome", first_label({"duplicate_key": F.col("_contested"), "no_parent": orphaned}, LOADED))
 
     shares = F.array(

@@ -10,7 +10,7 @@ from starwright.operators.joins import stack
 from starwright.plans import marketplace as m
 from starwright.session import map_together, run_together
 from starwright.sources.csv_files import write_report
-from starwright.sources.parquet import write_table
+from starwright.sources.parquet import COMPACT, write_table
 from starwright.sources.workspace import materialize, new_folder
 
 # Tables in the order in which they can be loaded: each group refers only to earlier ones.
@@ -39,7 +39,7 @@ def load_reconciled_layer(spark: SparkSession, source: str, output: str | None =
     loaded: dict[str, DataFrame] = {}
 
     def load(table: str) -> DataFrame:
-        judged = materialize(admit(m.read_table(spark, source, table), m.RECONCILED[table], loaded), table)
+        judged = materialize(admit(m.read_table(spark, source, table), m.RECONCILED[table], loaded), table, **COMPACT)
         accepted = F.col("outcome") == LOADED
         loaded[table], _ = run_together(
             spark,
