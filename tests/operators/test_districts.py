@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, values_of
 
 def test_districts_of_any_depth_find_the_exact_neighbours_with_fewer_rows_than_visits(spark, monkeypatch):
     monkeypatch.setattr(pivot_cells, "CELLS_PER_DISTRICT", 4)
-    values, axes = np.random.default_rng(0).normal(size=(1500, 6)), list("abcdef")
-    points = spark.createDataFrame(pd.DataFrame(values, columns=axes).assign(point=range(1500), weight=1))
+    values, axes = np.random.default_rng(0).normal(size=(2500, 6)), list("abcdef")
+    points = spark.createDataFrame(pd.DataFrame(values, columns=axes).assign(point=range(2500), weight=1))
     search = NeighbourSearch(points, axes, 5, 25)
     districts = values_of(search.visits, "cell")
     assert {1, 2} <= {district.count(".") for district in districts}
