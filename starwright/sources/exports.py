@@ -23,6 +23,7 @@ from starwright.sources.csv_files import (
     without_line_end,
 )
 from starwright.sources.faults import INVALID_ENCODING, failed_cells, line_fault, locate_faults, whole_line
+from starwright.sources.parquet import COMPACT_SORTED
 from starwright.sources.quoted_lines import SPLIT, join_quoted_lines
 from starwright.sources.workspace import materialize_and_measure, scratch_scope
 
@@ -123,7 +124,8 @@ def _physical_lines(scan: DataFrame, header: _Header) -> tuple[DataFrame, int]:
         F.col("value").alias("line_text"),
     ).withColumn("is_record", text.rlike(pattern) & ~text.isin(header.text, ""))
     is_odd = ~F.col("is_record") & (F.regexp_count("line_text", F.lit('"')) % 2 == 1)
-    lines, measured = materialize_and_measure(described.withColumn("is_odd", is_odd), "lines", odd=F.count_if("is_odd"))
+    described = described.withColumn("is_odd", is_odd)
+    lines, measured = materialize_and_measure(described, "lines", COMPACT_SORTED, odd=F.count_if("is_odd"))
     return lines, measured["odd"]
 
 
@@ -166,7 +168,7 @@ def parse_export(
     outcome = {"row": F.when(is_record, _converted(text, header, declared, _as_row)), "text": F.when(~is_record, text)}
     with scratch_scope(spark) as keep:
         lines = _data_lines(*_physical_lines(scan, header), header, max_record_lines)
-        parsed = keep(lines.withColumns(outcome), "export")
+        parsed = keep(lines.withColumns(outcome), "export", **COMPACT_SORTED)
     records = parsed.filter(is_record).select(*_PLACE, "row")
     numbered = LINE_NUMBER in declared.names and LINE_NUMBER not in header.names
     records = (number_rows(records, LINE_NUMBER, 1, _PLACE) if numbered else records).drop(*_PLACE)

@@ -12,6 +12,8 @@ from starwright.sources import files
 ROW_GROUP_BYTES = 16 * 2**20
 # Options for large tables of ids. The default codec only shortens repeats, of which an id has none.
 COMPACT = {"compression": "zstd"}
+# For scratch tables with sorted values or row positions, of which only the differences are then stored.
+COMPACT_SORTED = {**COMPACT, "parquet.writer.version": "v2"}
 
 
 def _save(frame: DataFrame, writer: DataFrameWriter, path: str) -> DataFrame:

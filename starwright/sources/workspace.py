@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -66,15 +66,17 @@ def materialize(frame: DataFrame, label: str, **options: str) -> DataFrame:
     return _store(_scoped_tables.get(), frame, label, **options)
 
 
-def materialize_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    frame: DataFrame, label: str, options: Mapping[str, str] | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with the values of some aggregates over all rows, taken in the same pass."""
     observation = Observation()
-    table = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
-    return table, observation.get
+    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, label, **(options or {})), observation.get
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` made in it.
 
     The block is given a function like :func:`materialize` for the results that must outlive it.
